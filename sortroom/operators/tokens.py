@@ -1,0 +1,132 @@
+"""Token rows for the entity tagger: their tags, their features and the blocks they travel in."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from sortroom.functions.spans import alignment_flags
+from sortroom.functions.text import shape_outline, tokens, word_shape
+from sortroom.operators.block_math import OUTSIDE, PRIOR_FEATURE
+from sortroom.operators.scaling import join_lookup
+
+BLOCK = ("use_case_id", "block")
+BLOCK_CHARS = 200_000
+UNUSABLE = "-"
+
+# What the tagger knows about a token. Each feature combines properties of the tokens at some
+# distances from it. Changing this list invalidates saved taggers.
+FEATURES = (
+    (("word", 0),),
+    (("word", -1),),
+    (("word", 0), ("word", 1)),
+    (("word", -3), ("word", -2)),
+    (("word", -2), ("word", -1), ("outline", 0)),
+    (("word", -2), ("outline", -1), ("outline", 0)),
+    (("shape", -1), ("shape", 0)),
+    (("shape", 0), ("shape", 1)),
+)
+
+
+def tagged_tokens(documents: DataFrame, keys: Sequence[str] = ("example_id",)) -> DataFrame:
+    """One row per token, with its BILUO ``tag``, or '-' where it touches an unusable span.
+
+    A document's spans and tokens are laid on one line: a span at its first character and a token at
+    its last. Of the spans before a token, only the one that reaches farthest can matter to it, so
+    one scan does what would otherwise be a range join. ``keys`` identify a document; if the input
+    is partitioned by some of them, the tokens are not shuffled.
+    """
+
+    def event(place: Column, token_pos: Column, token: Column, span: Column) -> Column:
+        fields = {"place": place, "token_pos": token_pos, "piece": token, "span": span}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def span_event(s: Column) -> Column:
+        usable = ~(s.bad_start | s.bad_end | s.overlapping)
+        fields = (s[name].alias(name) for name in ("end_pos", "start_pos", "label"))
+        return event(s.start_pos, F.lit(-1), F.lit(None), F.struct(*fields, usable.alias("usable")))
+
+    def token_event(token: Column, position: Column) -> Column:
+        return event(token.end_pos - 1, position, token, F.lit(None))
+
+    sentence = F.col("sentence")
+    events = F.concat(
+        F.transform(alignment_flags(F.col("entities"), sentence), span_event),
+        F.transform(tokens(sentence), token_event),
+    )
+    line = Window.partitionBy(*keys).orderBy("place", "token_pos")
+    reach, start, end = F.col("reach"), F.col("piece.start_pos"), F.col("piece.end_pos")
+    opens, closes = start == reach.start_pos, end == reach.end_pos
+    role = F.when(opens & closes, "U-").when(opens, "B-").when(closes, "L-").otherwise("I-")
+    tag = (
+        F.when(reach.isNull() | (reach.end_pos <= start), OUTSIDE)
+        .when(reach.usable, F.concat(role, reach.label))
+        .otherwise(UNUSABLE)
+    )
+    return (
+        documents.select(*keys, F.inline(events))
+        .withColumn("reach", F.max("span").over(line.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("token_pos") >= 0)
+        .select(*keys, "token_pos", "piece.*", tag.alias("tag"))
+    )
+
+
+def _in_blocks(texts: DataFrame, block_chars: int) -> DataFrame:
+    """Deal each use case's texts out to as many blocks as its size calls for, and shuffle by block.
+
+    The partition count is fixed because the texts are small next to the work they cause, which
+    would mislead adaptive coalescing.
+    """
+    size = F.sum(F.length("sentence") + 1)
+    counts = texts.groupBy("use_case_id").agg(F.ceil(size / block_chars).alias("blocks"))
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        join_lookup(texts, counts, "use_case_id", spread_by="example_id")
+        .withColumn("block", F.pmod(F.xxhash64("example_id"), F.col("blocks")))
+        .repartition(partitions, *BLOCK)
+    )
+
+
+def _with_features(token_rows: DataFrame, *kept: Column) -> DataFrame:
+    line = Window.partitionBy(*BLOCK, "example_id").orderBy("token_pos")
+    is_glued = F.lag("end_pos").over(line).eqNullSafe(F.col("start_pos"))
+    shape = word_shape(F.col("token"))
+    described = token_rows.withColumns(
+        {
+            "word": F.xxhash64(F.lower("token")),
+            "shape": F.xxhash64(shape, is_glued),
+            "outline": F.xxhash64(shape_outline(shape), is_glued),
+        }
+    )
+
+    def part(name: str, distance: int) -> Column:
+        return F.lead(name, distance, 0).over(line) if distance else F.col(name)
+
+    features = F.array(
+        F.lit(PRIOR_FEATURE).cast("long"),
+        *(F.xxhash64(F.lit(i), *(part(*p) for p in parts)) for i, parts in enumerate(FEATURES)),
+    )
+    return described.select(
+        *BLOCK, "example_id", "start_pos", "end_pos", features.alias("features"), *kept
+    )
+
+
+def text_features(texts: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The tokens of (example_id, use_case_id, sentence) rows with their hashed ``features``.
+
+    Only the texts are shuffled. Their far larger token rows are made inside the block's partition
+    and stay there.
+    """
+    blocked = _in_blocks(texts.select("example_id", "use_case_id", "sentence"), block_chars)
+    pieces = F.posexplode(tokens(F.col("sentence"))).alias("token_pos", "piece")
+    return _with_features(blocked.select(*BLOCK, "example_id", pieces).select("*", "piece.*"))
+
+
+def training_features(documents: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """As ``text_features``, for the tokens that can be learnt from, with a ``tag`` of O, B or I."""
+    tagged = tagged_tokens(_in_blocks(documents, block_chars), [*BLOCK, "example_id"])
+    role = F.translate(F.substring("tag", 1, 1), "UL", "BI")
+    featured = _with_features(tagged, F.overlay("tag", role, 1, 1).alias("tag"))
+    return featured.where(F.col("tag") != UNUSABLE)

@@ -1,0 +1,84 @@
+"""Folders on whatever file system Spark is set up for, and the shared folder for working data."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SHARED_SETTING = "spark.checkpoint.dir"
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A folder that every executor can reach. It need not exist yet."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted relative paths below this folder that match a pattern."""
+        depth = pattern.count("/") + 1
+        found = self._files.globStatus(self._locate(pattern)) or []
+        return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
+
+    def touch(self, name: str) -> None:
+        """Create an empty file."""
+        self._files.create(self._locate(name), False).close()
+
+    def move(self, source: str, target: str) -> None:
+        """Move something within this folder to a place that is still free."""
+        destination = self._locate(target)
+        self._files.mkdirs(destination.getParent())
+        if not self._files.rename(self._locate(source), destination):
+            raise OSError(f"could not move {source} to {target} in {self.path}")
+
+    @cached_property
+    def _hadoop_path(self):
+        return self.spark._jvm.org.apache.hadoop.fs.Path
+
+    @cached_property
+    def _files(self):
+        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return self._hadoop_path(self.path).getFileSystem(settings)
+
+    def _locate(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+
+def new_shared_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A fresh folder below ``spark.checkpoint.dir``, grouped by Spark application.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(_SHARED_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"set {_SHARED_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="sortroom-"))
+        root = context.getCheckpointDir()
+    name = f"sortroom-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return Folder(spark, root.rstrip("/")) / name
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared folder and read them back.
+
+    This computes them once, cuts their lineage and survives the loss of any executor. Unlike a
+    checkpoint it also lets each reader prune columns, and tells the planner their true size.
+    """
+    path = new_shared_folder(rows.sparkSession, "scratch").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

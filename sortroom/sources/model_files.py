@@ -1,0 +1,59 @@
+"""Saved models: one folder of Parquet parameters for each application or use case."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sortroom.sources.folders import Folder
+from sortroom.sources.versions import Versions, read_parquet, write_parquet
+
+_MOVE_THREADS = 8
+
+
+class ModelFiles:
+    """All models of one kind, each in ``<layout>/<version>`` with its owner's id in the layout.
+
+    A save writes any number of models in one Spark job, moves each into its owner's folder and then
+    commits them together. It leaves other owners' models alone, and until the commit every owner's
+    earlier model is the one that loads.
+    """
+
+    def __init__(self, root: Folder, kind: str, layout: str, owner: str, schema: str):
+        self._root = root
+        self._layout = layout
+        self._owner = owner
+        self._schema = schema
+        self._saves_path = f"saves/{kind}"
+        self.saves = Versions(root / self._saves_path)
+
+    def save(self, rows: DataFrame, token: str | None = None) -> None:
+        """Replace the models of the owners in ``rows``, unless the token is already in."""
+        if self.saves.has(token):
+            return
+        with self.saves.new_version(token) as version:
+            write_parquet(rows.withColumn("owner", F.col(self._owner)), version, "owner")
+
+            def publish(partition: str) -> None:
+                home = self._layout.replace("{}", partition.removeprefix("owner="))
+                staged = f"{self._saves_path}/{version.name}/{partition}"
+                self._root.move(staged, f"{home}/{version.name}")
+
+            with ThreadPoolExecutor(_MOVE_THREADS) as pool:
+                list(pool.map(publish, version.glob("owner=*")))
+
+    def load(self, owners: Collection[int] | None = None, token: str | None = None) -> DataFrame:
+        """The rows of the newest models of some owners or of all, or of those saved with a token."""
+        committed = set(self.saves.committed(token))
+        home = r"(-?\d+)".join(map(re.escape, self._layout.split("{}")))
+        newest = {}
+        for path in self._root.glob(self._layout.replace("{}", "*") + "/v*"):
+            found = re.fullmatch(rf"{home}/(?P<version>.+)", path)
+            if found and found["version"] in committed:
+                newest[int(found[1])] = path
+        wanted = [path for owner, path in newest.items() if owners is None or owner in owners]
+        return read_parquet(self._root, wanted, self._schema)
