@@ -1,7 +1,8 @@
 """What the jobs return, stated once more in plain DuckDB SQL for the tests to compare with.
 
-Each ``sql/<name>.sql`` beside the jobs is one SELECT over the input tables. A line
-``-- uses: a, b`` names the other files that it reads as if they were tables.
+Each ``sql/<name>.sql`` beside the jobs is one SELECT over the input tables, written for clarity and
+not for scale. A line ``-- uses: a, b as c`` names the other files that it reads like tables; ``as``
+supplies a file under the name that a later one expects.
 """
 
 from __future__ import annotations
@@ -24,10 +25,13 @@ def _texts() -> dict[str, str]:
     }
 
 
-def _in_order_of_use(name: str) -> list[str]:
+def _common_tables(use: str) -> dict[str, str]:
+    name, _, alias = use.partition(" as ")
     listed = _USES.search(_texts()[name])
-    direct = listed[1].split(", ") if listed else []
-    return [*dict.fromkeys(used for part in direct for used in _in_order_of_use(part)), name]
+    tables = {}
+    for used in listed[1].split(", ") if listed else []:
+        tables |= _common_tables(used)
+    return tables | {alias or name: _texts()[name]}
 
 
 def exists(name: str) -> bool:
@@ -37,5 +41,5 @@ def exists(name: str) -> bool:
 
 def statement(name: str) -> str:
     """A file's SELECT as a complete statement, with everything it uses as common tables."""
-    parts = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in _in_order_of_use(name))
+    parts = ",\n".join(f"{table} AS (\n{text})" for table, text in _common_tables(name).items())
     return f"WITH {parts}\nSELECT * FROM {name}"
