@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sortroom.functions.arrays import bind, sorted_distinct
-from sortroom.functions.text import ends_token, slice_text, starts_token
+from sortroom.functions.text import ends_token, fixed_width, slice_text, starts_token
 
 # The label under which evaluation files whatever matches no annotation; annotators may not use it.
 OTHERS = "others"
@@ -57,40 +57,45 @@ def spans_fit(spans: Column, text: Column) -> Column:
     return F.coalesce(bind(F.length(text), all_within), F.lit(False))
 
 
-def with_texts(spans: Column, text: Column) -> Column:
-    """Turn spans into entities by slicing the text."""
-    return F.transform(
-        spans,
-        lambda s: entity(slice_text(text, s.start_pos, s.end_pos), s.label, s.start_pos, s.end_pos),
-    )
+def with_texts(spans: Column, wide: Column) -> Column:
+    """Turn spans into entities by slicing a ``fixed_width`` text."""
+
+    def cut_from(text: Column) -> Column:
+        def named(s: Column) -> Column:
+            return entity(slice_text(text, s.start_pos, s.end_pos), s.label, s.start_pos, s.end_pos)
+
+        return F.transform(spans, named)
 
+    return bind(wide, cut_from)
 
-def span_set(entities: Column) -> Column:
-    """The distinct spans of some entities, sorted, so that equal sets compare equal."""
-    return sorted_distinct(F.transform(entities, lambda e: span(e.start_pos, e.end_pos, e.label)))
+
+def span_keys(entities: Column) -> Column:
+    """The set of some entities' spans as sorted strings, on which Spark's set functions hash."""
+    keys = F.transform(entities, lambda e: F.concat_ws(":", e.start_pos, e.end_pos, e.label))
+    return F.sort_array(F.array_distinct(keys))
 
 
 def alignment_flags(entities: Column, text: Column) -> Column:
-    """The distinct spans, each with ``bad_start``, ``bad_end`` and ``overlapping``.
+    """The distinct spans, each with ``ent_text``, ``bad_start``, ``bad_end`` and ``overlapping``.
 
     With spans sorted by start and their ends sorted separately, the i spans before a span have all
     ended exactly if the i-th smallest end is not past its start. So no pairs need comparing.
     """
 
-    def flagged(spans: Column, ends: Column) -> Column:
-        def flag(s: Column, i: Column) -> Column:
+    def flagged(wide: Column, spans: Column) -> Column:
+        def flag(s: Column, i: Column, ends: Column) -> Column:
             meets_earlier = F.get(ends, i - 1) > s.start_pos
             meets_later = F.get(spans, i + 1).start_pos < s.end_pos
             return F.struct(
                 *(s[name].alias(name) for name in ("start_pos", "end_pos", "label")),
-                (~starts_token(text, s.start_pos)).alias("bad_start"),
-                (~ends_token(text, s.end_pos)).alias("bad_end"),
+                slice_text(wide, s.start_pos, s.end_pos).alias("ent_text"),
+                (~starts_token(wide, s.start_pos)).alias("bad_start"),
+                (~ends_token(wide, s.end_pos)).alias("bad_end"),
                 F.coalesce(meets_earlier | meets_later, F.lit(False)).alias("overlapping"),
             )
 
-        return F.transform(spans, flag)
+        sorted_ends = F.sort_array(spans["end_pos"])
+        return bind(sorted_ends, lambda ends: F.transform(spans, lambda s, i: flag(s, i, ends)))
 
-    return bind(
-        span_set(entities),
-        lambda spans: bind(F.sort_array(spans["end_pos"]), lambda ends: flagged(spans, ends)),
-    )
+    distinct = sorted_distinct(F.transform(entities, lambda e: span(e.start_pos, e.end_pos, e.label)))
+    return bind(fixed_width(text), lambda wide: bind(distinct, lambda spans: flagged(wide, spans)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,23 +41,30 @@ def tokens(text: Column) -> Column:
     return F.zip_with(bare, end_offsets(spaced), located)
 
 
-def slice_text(text: Column, start: Column, end: Column) -> Column:
-    """The characters from ``start`` up to but excluding ``end``."""
-    return text.substr(start + 1, end - start)
+def fixed_width(text: Column) -> Column:
+    """The text at four bytes per code point, the form that ``slice_text`` cuts.
+
+    Cutting a string scans all of it, which makes a long text with many spans quadratic.
+    """
+    return F.encode(text, "UTF-32")
 
 
-def _cuts_word(text: Column, offset: Column) -> Column:
-    return (offset > 0) & slice_text(text, offset - 1, offset + 1).rlike(f"{_WORD}{{2}}")
+def slice_text(wide: Column, start: Column, end: Column) -> Column:
+    """The characters of a ``fixed_width`` text from ``start`` up to but excluding ``end``."""
+    piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+    # The decoder drops one leading byte order mark, so it gets one that is not part of the text.
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
 
-def starts_token(text: Column, offset: Column) -> Column:
-    """Whether a token starts at ``offset``, which must lie inside the text."""
-    return ~(slice_text(text, offset, offset + 1).rlike(_SPACE) | _cuts_word(text, offset))
+def starts_token(wide: Column, offset: Column) -> Column:
+    """Whether a token starts at the offset of a character of a ``fixed_width`` text."""
+    around = slice_text(wide, F.greatest(offset - 1, F.lit(0)), offset + 1)
+    return ~around.rlike(rf"{_SPACE}\z|{_WORD}{{2}}")
 
 
-def ends_token(text: Column, offset: Column) -> Column:
-    """Whether a token ends at ``offset``, which must follow a character of the text."""
-    return ~(slice_text(text, offset - 1, offset).rlike(_SPACE) | _cuts_word(text, offset))
+def ends_token(wide: Column, offset: Column) -> Column:
+    """Whether a token ends at the offset just after a character of a ``fixed_width`` text."""
+    return ~slice_text(wide, offset - 1, offset + 1).rlike(rf"\A{_SPACE}|{_WORD}{{2}}")
 
 
 def word_shape(token: Column) -> Column:

@@ -7,7 +7,7 @@ module is sent to the workers with the tasks, so it imports nothing from the res
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,32 @@ TEMPER = 0.5
 UNIT = 1 << 16
 
 _CHUNK_TOKENS = 512
+_MAX_SCORES = 1 << 22
+
+
+def in_parts(
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Make ``work`` take a block a few texts at a time where tokens times tags would be too many."""
+
+    def bounded(tokens: pa.Table, parameters: pa.Table) -> pa.Table:
+        limit = _MAX_SCORES // (1 + pc.count_distinct(parameters["tag"]).as_py())
+        if len(tokens) <= limit:
+            return work(tokens, parameters)
+        _, text_of, lengths = _texts(tokens)
+        part_of = (np.cumsum(lengths) // limit)[text_of]
+        results = []
+        for part in (tokens.filter(part_of == number) for number in np.unique(part_of)):
+            is_used = pc.is_in(parameters["feature"], pc.list_flatten(part["features"]))
+            results.append(work(part, parameters.filter(is_used)))
+        return pa.concat_tables(results)
+
+    return bounded
+
+
+def _texts(tokens: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' ids, each token's place among those, and the texts' numbers of tokens."""
+    return np.unique(tokens["example_id"].to_numpy(), return_inverse=True, return_counts=True)
 
 
 class _Block:
@@ -35,20 +61,22 @@ class _Block:
         known = pc.unique(self.parameters["feature"])
         self.shape = (len(known) + 1, len(self.tags))
         self.rows = pc.index_in(self.parameters["feature"], known).to_numpy()
-        self.columns = self.tag_index(self.parameters)
+        self.columns = pc.index_in(self.parameters["tag"], pa.array(self.tags)).to_numpy()
         used = pc.index_in(pc.list_flatten(self.tokens["features"]), known).fill_null(len(known))
         self.token_rows = used.to_numpy().reshape(len(tokens), -1)
 
-    def tag_index(self, table: pa.Table) -> np.ndarray:
-        return pc.index_in(table["tag"], pa.array(self.tags)).to_numpy()
+    def true_tags(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the tokens that have a tag to learn, and those tags."""
+        truth = pc.index_in(self.tokens["tag"], pa.array(self.tags)).fill_null(-1).to_numpy()
+        return np.flatnonzero(truth >= 0), truth[truth >= 0]
 
-    def count_weights(self, n: np.ndarray, alpha: np.ndarray | float) -> np.ndarray:
+    def count_weights(self, n: np.ndarray, alpha: np.ndarray) -> np.ndarray:
         """How far each count lifts its tag above the tag's overall share, smoothed by ``alpha``."""
-        is_prior = self.parameters["feature"].to_numpy() == PRIOR_FEATURE
-        sizes = 1 + np.bincount(self.columns[is_prior], n[is_prior], len(self.tags))
-        share = (sizes / sizes.sum())[self.columns]
-        weights = TEMPER * np.log1p(n / (alpha * share))
-        weights[is_prior] = np.log1p(n[is_prior])
+        priors = np.flatnonzero(self.parameters["feature"].to_numpy() == PRIOR_FEATURE)
+        sizes = 1 + np.bincount(self.columns[priors], n[priors], len(self.tags))
+        lift = (n * (sizes.sum() / sizes)[self.columns]).astype(alpha.dtype)
+        weights = TEMPER * np.log1p(lift / alpha)
+        weights[..., priors] = np.log1p(n[priors])
         return weights
 
     def scores(self) -> np.ndarray:
@@ -81,41 +109,37 @@ def _in_units(values: np.ndarray) -> np.ndarray:
     return np.rint(values * UNIT).astype(np.int64)
 
 
-def _loss_row(block: _Block, losses: np.ndarray) -> pa.Table:
-    use_case, tokens = block.tokens["use_case_id"][:1], [len(block.tokens)]
-    return pa.table({"use_case_id": use_case, "tokens": tokens, "losses": [_in_units(losses)]})
-
-
-def log_loss(tokens: pa.Table, parameters: pa.Table) -> pa.Table:
-    """The block's summed negative log-probability of the true tags."""
-    block = _Block(tokens, parameters)
-    return _loss_row(block, _summed_loss(block.scores(), block.tag_index(block.tokens)).ravel())
+def _loss_row(block: _Block, count: int, losses: np.ndarray) -> pa.Table:
+    use_case, units = block.tokens["use_case_id"][:1], _in_units(losses.ravel())
+    return pa.table({"use_case_id": use_case, "tokens": [count], "losses": [units]})
 
 
 def grid_losses(tokens: pa.Table, parameters: pa.Table, alphas: Sequence[float]) -> pa.Table:
-    """The block's summed loss for each alpha and each of the alternative counts in ``kept``."""
+    """The summed loss for each alpha and each of the alternative counts in ``kept``."""
     block = _Block(tokens, parameters)
-    truth = block.tag_index(block.tokens)
+    learnable, truth = block.true_tags()
+    token_rows = block.token_rows[learnable]
+    if not len(truth):
+        return _loss_row(block, 0, np.zeros(0))
     kept = pc.list_flatten(block.parameters["kept"]).to_numpy().reshape(len(block.rows), -1)
     losses = np.zeros((len(alphas), kept.shape[1]))
     table = np.zeros((*block.shape, len(alphas)), np.float32)
     for level, n in enumerate(kept.T):
-        weights = [block.count_weights(n, alpha) for alpha in alphas]
-        table[block.rows, block.columns] = np.stack(weights, axis=1)
+        table[block.rows, block.columns] = block.count_weights(n, np.float32(alphas)[:, None]).T
         for first in range(0, len(truth), _CHUNK_TOKENS):
             chunk = slice(first, first + _CHUNK_TOKENS)
-            losses[:, level] += _summed_loss(_sum_rows(table, block.token_rows[chunk]), truth[chunk])
-    return _loss_row(block, losses.ravel())
+            losses[:, level] += _summed_loss(_sum_rows(table, token_rows[chunk]), truth[chunk])
+    return _loss_row(block, len(truth), losses)
 
 
-def tag_expectations(tokens: pa.Table, parameters: pa.Table) -> pa.Table:
+def _expectations(block: _Block, scores: np.ndarray) -> pa.Table:
     """Per parameter, how often its feature has its tag here and how often the model expects that."""
-    block = _Block(tokens, parameters)
-    scores = block.scores()
+    learnable, truth = block.true_tags()
+    scores, token_rows = scores[learnable], block.token_rows[learnable]
     probabilities = np.exp(scores - _log_partition(scores)[:, None])
     observed = np.zeros(block.shape)
-    np.add.at(observed, (block.token_rows, block.tag_index(block.tokens)[:, None]), 1)
-    uses, per_token = block.token_rows.ravel(), block.token_rows.shape[1]
+    np.add.at(observed, (token_rows, truth[:, None]), 1)
+    uses, per_token = token_rows.ravel(), token_rows.shape[1]
     expected = np.stack(
         [np.bincount(uses, p.repeat(per_token), block.shape[0]) for p in probabilities.T], axis=1
     )
@@ -125,6 +149,16 @@ def tag_expectations(tokens: pa.Table, parameters: pa.Table) -> pa.Table:
     return sums
 
 
+def examine(tokens: pa.Table, parameters: pa.Table) -> pa.Table:
+    """All that a training pass wants to know, stacked: loss, expectations and best taggings."""
+    block = _Block(tokens, parameters)
+    scores = block.scores()
+    learnable, truth = block.true_tags()
+    loss = _loss_row(block, len(truth), _summed_loss(scores[learnable], truth))
+    findings = [loss, _expectations(block, scores), _taggings(block, scores)]
+    return pa.concat_tables(findings, promote_options="default")
+
+
 def best_paths(
     scores: np.ndarray, lengths: np.ndarray, tags: Sequence[str], width: int, max_gap: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -132,15 +166,36 @@ def best_paths(
 
     ``scores`` holds integer scores for the tokens of consecutive texts of the given ``lengths``.
     Returns the tag of every token in every sequence, and each sequence's gap to its text's best;
-    a gap above ``max_gap`` marks an unused place. A backward pass finds the best completion of each
-    prefix, so ranking prefixes by it is exact, and the first sequence is the same at any width.
-    All texts advance together, one token position per step.
+    a gap above ``max_gap`` marks an unused place.
+
+    Most tokens are settled beforehand: turning any other tag into O, and a following I-x into B-x,
+    would gain more than ``max_gap``. Of a run of such tokens only the first needs searching.
     """
     index = {tag: i for i, tag in enumerate(tags)}
-    inner = np.array([index.get("I" + tag[1:], 0) for tag in tags])
-    is_free = np.array([not tag.startswith("I") for tag in tags])
+    opening, inner = (np.array([index.get(role + tag[1:], 0) for tag in tags]) for role in "BI")
+    bond = np.roll(np.maximum(scores[:, inner] - scores[:, opening], 0) * (inner > 0), -1, axis=0)
+    is_settled = ((scores + bond)[:, 1:] < scores[:, :1] - max_gap).all(axis=1)
+    firsts = np.cumsum(lengths) - lengths
+    is_searched = ~(is_settled & np.roll(is_settled, 1))
+    is_searched[firsts] = True
+    paths = np.zeros((len(scores), width), np.int64)
+    shortened = np.add.reduceat(is_searched, firsts, dtype=np.int64)
+    paths[is_searched], gaps = _search(scores[is_searched], shortened, inner, width, max_gap)
+    return paths, gaps
+
+
+def _search(
+    scores: np.ndarray, lengths: np.ndarray, inner: np.ndarray, width: int, max_gap: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Beam search over all texts at once; ``inner`` is the I tag that may follow each tag, or 0.
+
+    A backward pass finds the best completion of every prefix. Ranking prefixes by it makes the
+    search exact, and its first sequence the same at any width.
+    """
+    tags = np.arange(len(inner))
+    is_free = (inner != tags) | (tags == 0)
     hopeless = max_gap + 1
-    barred = np.where(is_free | (inner[:, None] == np.arange(len(tags))), 0, 1 << 60)
+    barred = np.where(is_free | (inner[:, None] == tags), 0, 1 << 60)
 
     longest_first = np.argsort(-lengths, kind="stable")
     firsts = (np.cumsum(lengths) - lengths)[longest_first]
@@ -180,11 +235,13 @@ def decode(tokens: pa.Table, parameters: pa.Table, width: int, density: float) -
     Taggings less probable than ``density`` times the best are left out.
     """
     block = _Block(tokens, parameters)
-    ids, text_of, lengths = np.unique(
-        block.tokens["example_id"].to_numpy(), return_inverse=True, return_counts=True
-    )
-    max_gap = int(-np.log(density) * UNIT)
-    paths, gaps = best_paths(_in_units(block.scores()), lengths, block.tags, width, max_gap)
+    return _taggings(block, block.scores(), width, density)
+
+
+def _taggings(block: _Block, scores: np.ndarray, width: int = 1, density: float = 1.0) -> pa.Table:
+    ids, text_of, lengths = _texts(block.tokens)
+    max_gap = int(-np.log(density) * UNIT) if width > 1 else 0
+    paths, gaps = best_paths(_in_units(scores), lengths, block.tags, width, max_gap)
     is_used = gaps <= max_gap
     odds = np.exp(-gaps / UNIT) * is_used
 

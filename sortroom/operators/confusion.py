@@ -19,7 +19,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sortroom.functions.arrays import bind, or_empty, runs, sorted_distinct, sorted_list
+from sortroom.functions.arrays import bind, list_by, or_empty, runs, sorted_distinct, sorted_list
 from sortroom.functions.hypotheses import sound_hypotheses
 from sortroom.functions.numbers import f1_percent, fraction_key, percent, sum_if
 from sortroom.functions.spans import OTHERS
@@ -35,24 +35,35 @@ _PLACE = ("use_case_id", "ent_text", "start_pos", "end_pos")
 _SCOPE_KEYS = {"corpus": (), "document": ("example_id",)}
 
 
-def match_entities(
-    entities: DataFrame, documents: DataFrame, scope: Scope = "corpus"
-) -> DataFrame:
-    """Add ``is_annotated`` and ``matches``, the matches' labels in order of first appearance."""
-    place = [*_PLACE, *_SCOPE_KEYS[scope]]
-    first_seen = F.min(F.struct("example_id", "ent_pos")).alias("first_seen")
-    matches = (
+def annotated_places(documents: DataFrame, scope: Scope = "corpus") -> DataFrame:
+    """Per annotated text and offsets, its labels as ``matches``."""
+    places = gold_spans(documents).groupBy(*_PLACE, *_SCOPE_KEYS[scope])
+    return places.agg(F.collect_set("label").alias("matches"))
+
+
+def places_in_label_order(documents: DataFrame) -> DataFrame:
+    """As ``annotated_places``, with each place's labels in the order of their first appearance."""
+    return (
         gold_spans(documents)
-        .groupBy(*place, "label")
-        .agg(first_seen)
-        .groupBy(*place)
-        .agg(sorted_list(F.struct("first_seen", "label"))["label"].alias("matches"))
+        .groupBy(*_PLACE, "label")
+        .agg(F.min(F.struct("example_id", "ent_pos")).alias("first_seen"))
+        .groupBy(*_PLACE)
+        .agg(list_by("first_seen", F.col("label")).alias("matches"))
     )
-    labelled = join_lookup(
-        entities, label_counts(documents), ["use_case_id", "label"], "left", spread_by="prediction_id"
+
+
+def match_entities(
+    entities: DataFrame, documents: DataFrame, places: DataFrame, salts: int = FEW_SALTS
+) -> DataFrame:
+    """Add the ``matches`` of ``places``, and whether the label ``is_annotated`` in the use case."""
+    labels = label_counts(documents)
+    labelled = (
+        join_lookup(entities, labels, ["use_case_id", "label"], "left", spread_by="prediction_id")
+        .withColumn("is_annotated", F.col("spans").isNotNull())
+        .drop("spans")
     )
-    labelled = labelled.withColumn("is_annotated", F.col("spans").isNotNull()).drop("spans")
-    return join_lookup(labelled, matches, place, "left", spread_by="prediction_id", salts=FEW_SALTS)
+    place = [name for name in places.columns if name != "matches"]
+    return join_lookup(labelled, places, place, "left", spread_by="prediction_id", salts=salts)
 
 
 def cells_of_entity() -> Column:
@@ -116,8 +127,9 @@ def cell_entries(
     """
     levels = F.array("threshold") if thresholds is None else thresholds
     entities = _mentions(predictions, models.withColumn("thresholds", levels), scope)
+    # Merging has removed the copies that make a place hot, so the places need not be copied.
     return (
-        match_entities(entities, documents, scope)
+        match_entities(entities, documents, annotated_places(documents, scope), salts=1)
         .select("model_id", "prediction_id", "ent_text", "reach", "n", F.inline(cells_of_entity()))
         .groupBy(*CELL, "prediction_id", "ent_text", "n")
         .agg(F.max("reach").alias("reach"))

@@ -80,8 +80,9 @@ def model_metrics(documents: DataFrame, predictions: DataFrame, models: DataFram
     entry = ("prediction_id", "ent_text", "row_label", "column_label")
     is_correct = confusion.is_correct_cell()
     correct = _distinct_estimate(is_correct, *entry)
+    places = confusion.annotated_places(documents)
     totals = (
-        confusion.match_entities(kept_entities(predictions, models), documents)
+        confusion.match_entities(kept_entities(predictions, models), documents, places)
         .select("model_id", "prediction_id", "ent_text", F.inline(confusion.cells_of_entity()))
         .groupBy("model_id")
         .agg(

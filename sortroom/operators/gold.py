@@ -11,24 +11,29 @@ from pyspark.sql import functions as F
 
 from sortroom.functions.arrays import or_empty
 from sortroom.functions.spans import OTHERS, alignment_flags, parse_spans, spans_fit, with_texts
-from sortroom.functions.text import slice_text
+from sortroom.functions.text import fixed_width
 from sortroom.operators.scaling import add_up, with_computed
 
 ENTITY_FIELDS = ("ent_text", "label", "start_pos", "end_pos")
 
 
 def check_examples(examples: DataFrame) -> DataFrame:
-    """Add the parsed ``spans`` and ``reject_reason``, which is null for a sound example."""
-    spans = F.col("spans")
+    """Add ``reject_reason`` and, where that is null, the parsed ``spans`` with their texts."""
+    parsed, sentence = F.col("parsed"), F.col("sentence")
     reason = (
         F.when(F.col("use_case_id").isNull(), "no_use_case")
-        .when(F.col("sentence").isNull(), "no_sentence")
-        .when(spans.isNull(), "bad_literal")
-        .when(~spans_fit(spans, F.col("sentence")), "bad_offsets")
-        .when(F.array_contains(spans["label"], OTHERS), "reserved_label")
+        .when(sentence.isNull(), "no_sentence")
+        .when(parsed.isNull(), "bad_literal")
+        .when(~spans_fit(parsed, sentence), "bad_offsets")
+        .when(F.array_contains(parsed["label"], OTHERS), "reserved_label")
+    )
+    spans = F.when(F.col("reject_reason").isNull(), with_texts(parsed, fixed_width(sentence)))
+    return (
+        with_computed(examples, parsed=parse_spans(F.col("entities")))
+        .withColumn("reject_reason", reason)
+        .withColumn("spans", spans)
+        .drop("parsed")
     )
-    parsed = with_computed(examples, spans=parse_spans(F.col("entities")))
-    return parsed.withColumn("reject_reason", reason)
 
 
 def rejected_examples(checked: DataFrame) -> DataFrame:
@@ -38,11 +43,8 @@ def rejected_examples(checked: DataFrame) -> DataFrame:
 
 def accepted_documents(checked: DataFrame) -> DataFrame:
     """The checked examples that are sound, as annotated documents."""
-    return (
-        checked.where(F.col("reject_reason").isNull())
-        .withColumn("entities", with_texts(F.col("spans"), F.col("sentence")))
-        .drop("spans", "reject_reason")
-    )
+    sound = checked.where(F.col("reject_reason").isNull())
+    return sound.withColumn("entities", F.col("spans")).drop("spans", "reject_reason")
 
 
 def annotated_documents(examples: DataFrame) -> DataFrame:
@@ -80,15 +82,11 @@ def label_sets(documents: DataFrame) -> DataFrame:
 
 def misaligned_spans(documents: DataFrame) -> DataFrame:
     """The distinct spans that cut a word, start or end on white space, or overlap another."""
-    sentence = F.col("sentence")
     unusable = F.filter(
-        alignment_flags(F.col("entities"), sentence),
+        alignment_flags(F.col("entities"), F.col("sentence")),
         lambda s: s.bad_start | s.bad_end | s.overlapping,
     )
-    described = F.transform(
-        unusable, lambda s: s.withField("ent_text", slice_text(sentence, s.start_pos, s.end_pos))
-    )
-    return documents.select("example_id", "use_case_id", F.inline(described)).select(
+    return documents.select("example_id", "use_case_id", F.inline(unusable)).select(
         *("example_id", "start_pos", "end_pos", "label", "use_case_id", "ent_text"),
         *("bad_start", "bad_end", "overlapping"),
     )

@@ -6,10 +6,10 @@ model_id, use_case_id and a threshold that is never null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sortroom.functions.arrays import or_empty, runs, sorted_distinct
+from sortroom.functions.arrays import or_empty
 from sortroom.functions.hypotheses import DEFECTS, defect, ranked_hypotheses, sound_hypotheses
 from sortroom.operators.gold import ENTITY_FIELDS, gold_spans
 from sortroom.operators.scaling import FEW_SALTS, join_lookup, top_rows
@@ -108,25 +108,19 @@ def attach_by_text(documents: DataFrame, predictions: DataFrame, models: DataFra
 
 
 def entity_confidence(predictions: DataFrame) -> DataFrame:
-    """Per prediction and entity, the summed scores of the sound hypotheses that contain it.
-
-    Everything about an entity lies in one row, so this needs no shuffle.
-    """
-
-    def votes_of(hypothesis: Column, rank: Column) -> Column:
-        fields = rank.alias("rank"), hypothesis.score.alias("score")
-        return F.transform(hypothesis.entities, lambda e: F.struct(e.alias("entity"), *fields))
-
-    all_votes = F.flatten(F.transform(ranked_hypotheses(F.col("beams")), votes_of))
-    by_entity = F.explode(runs(sorted_distinct(all_votes), "entity"))
-    votes = F.col("votes")
-    return predictions.select("prediction_id", "model_id", by_entity.alias("votes")).select(
-        "prediction_id",
-        *(votes[0].entity[name].alias(name) for name in ENTITY_FIELDS),
-        "model_id",
-        F.size(votes).alias("hypotheses"),
-        F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote.score).alias("confidence"),
-        (votes[0]["rank"] == 0).alias("in_best"),
+    """Per prediction and entity, the summed scores of the sound hypotheses that contain it."""
+    ranked = F.posexplode(ranked_hypotheses(F.col("beams"))).alias("rank", "hypothesis")
+    # One shuffle of the nested rows serves both groupings of the flat ones.
+    votes = (
+        predictions.repartition("prediction_id")
+        .select("prediction_id", "model_id", ranked)
+        .select("prediction_id", "model_id", "rank", "hypothesis.score", F.inline("hypothesis.entities"))
+        .distinct()
+    )
+    return votes.groupBy("prediction_id", *ENTITY_FIELDS, "model_id").agg(
+        F.count("*").cast("int").alias("hypotheses"),
+        F.sum("score").alias("confidence"),
+        (F.min("rank") == 0).alias("in_best"),
     )
 
 

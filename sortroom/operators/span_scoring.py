@@ -1,7 +1,7 @@
 """Judging a model's latest prediction for a document against that document's own annotations.
 
-Spans are compared as sets of (start_pos, end_pos, label). Once ``scored_examples`` has brought
-prediction and annotations into one row, every comparison is a sort and a scan within that row.
+A *scored example* holds both in one row: the annotated ``entities`` and the ``hypotheses``, best
+first. Spans are compared as sets of (start_pos, end_pos, label).
 """
 
 from __future__ import annotations
@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sortroom.functions.arrays import bind, or_empty, runs, sorted_list
+from sortroom.functions.arrays import or_empty, sorted_list
 from sortroom.functions.hypotheses import ranked_hypotheses
 from sortroom.functions.numbers import f1_percent, percent
-from sortroom.functions.spans import span, span_set
+from sortroom.functions.spans import span_keys
 from sortroom.operators.gold import declared_labels
 from sortroom.operators.predictions import latest_predictions, with_model
 from sortroom.operators.scaling import add_up, join_lookup, with_computed
@@ -20,63 +20,55 @@ from sortroom.operators.scaling import add_up, join_lookup, with_computed
 BEAM_DEPTHS = (1, 2, 4, 8, 16)
 TOTAL_LABEL = "ALL"
 _COUNTS = ("tp", "fp", "fn")
+_EXAMPLE = ("model_id", "use_case_id", "example_id")
+_SPAN = ("start_pos", "end_pos", "label")
 
 
-def scored_examples(documents: DataFrame, predictions: DataFrame, models: DataFrame) -> DataFrame:
-    """Per model and document it has scored: ``entities`` and the latest ranked ``hypotheses``."""
-    known = with_model(predictions.drop("sentence"), models, "use_case_id", "threshold")
-    annotated = documents.select("example_id", "use_case_id", "entities")
-    return (
-        latest_predictions(known)
-        .join(annotated, ["example_id", "use_case_id"])
-        .select(
-            *("model_id", "use_case_id", "example_id", "threshold", "entities"),
-            ranked_hypotheses(F.col("beams")).alias("hypotheses"),
-        )
+def scored_examples(
+    documents: DataFrame, predictions: DataFrame, models: DataFrame, depth: int | None = None
+) -> DataFrame:
+    """One row per model and document it has scored, with the ``depth`` best hypotheses or all."""
+    ranked = ranked_hypotheses(F.col("beams"))
+    known = with_model(predictions.drop("sentence"), models, "use_case_id", "threshold").select(
+        *(*_EXAMPLE, "prediction_id", "threshold"),
+        (ranked if depth is None else F.slice(ranked, 1, depth)).alias("hypotheses"),
     )
+    annotated = documents.select("example_id", "use_case_id", "entities")
+    return latest_predictions(known).join(annotated, ["example_id", "use_case_id"])
 
 
-def _outcomes(entities: Column, hypotheses: Column) -> Column:
-    """One element per distinct span on either side.
+def _outcomes(scored: DataFrame, *carried: str) -> DataFrame:
+    """One row per scored example and distinct span that is ``annotated``, ``proposed`` or both.
 
-    ``ent_text`` is null unless the span is annotated. ``rank``, from 1, and ``score`` are those of
-    the first hypothesis that contains it, and null if none does.
+    ``score`` is that of the best hypothesis with the span, and ``ent_text`` the annotated text. The
+    grouping lies within an example, so it reuses the partitioning of ``scored_examples``.
     """
-
-    def sightings(found: Column, rank: Column) -> Column:
-        return F.transform(
-            found,
-            lambda e: F.struct(
-                span(e.start_pos, e.end_pos, e.label).alias("span"),
-                rank.alias("rank"),
-                e.ent_text.alias("ent_text"),
-            ),
+    truth = F.struct(F.lit(None).cast("double").alias("score"), "entities")
+    proposals = F.transform(
+        "hypotheses", lambda h: F.struct(h.score.alias("score"), h.entities.alias("entities"))
+    )
+    is_annotation = F.col("score").isNull()
+    return (
+        scored.select(*_EXAMPLE, *carried, F.inline(F.concat(F.array(truth), proposals)))
+        .select(*_EXAMPLE, *carried, "score", F.inline("entities"))
+        .groupBy(*_EXAMPLE, *carried, *_SPAN)
+        .agg(
+            F.bool_or(is_annotation).alias("annotated"),
+            F.bool_or(~is_annotation).alias("proposed"),
+            F.max(F.when(is_annotation, F.col("ent_text"))).alias("ent_text"),
+            F.max("score").alias("score"),
         )
-
-    def compare(ranked: Column) -> Column:
-        def outcome(seen: Column) -> Column:
-            first, rank = seen[0], F.array_min(seen["rank"])
-            return F.struct(
-                *(first.span[name].alias(name) for name in ("start_pos", "end_pos", "label")),
-                F.when(first["rank"].isNull(), first.ent_text).alias("ent_text"),
-                rank.alias("rank"),
-                F.get(ranked, rank - 1).score.alias("score"),
-            )
-
-        annotated = sightings(entities, F.lit(None).cast("int"))
-        proposed = F.flatten(F.transform(ranked, lambda h, i: sightings(h.entities, i + 1)))
-        return F.transform(runs(F.sort_array(F.concat(annotated, proposed)), "span"), outcome)
-
-    return bind(hypotheses, compare)
+    )
 
 
-def _annotation_outcomes() -> Column:
-    outcomes = _outcomes(F.col("entities"), F.col("hypotheses"))
-    return F.filter(outcomes, lambda outcome: outcome.ent_text.isNotNull())
+def _best_outcomes(scored: DataFrame) -> DataFrame:
+    return _outcomes(scored.withColumn("hypotheses", F.slice("hypotheses", 1, 1)))
 
 
-def _best_only() -> Column:
-    return F.slice("hypotheses", 1, 1)
+def _annotation_outcomes(scored: DataFrame) -> DataFrame:
+    """The outcomes of the annotated spans, with whether a kept hypothesis has ``found`` them."""
+    found = (F.col("score") >= F.col("threshold")).eqNullSafe(True)
+    return _outcomes(scored, "threshold").where("annotated").withColumn("found", found)
 
 
 def limit_to_catalog(scored: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -87,13 +79,19 @@ def limit_to_catalog(scored: DataFrame, catalog: DataFrame) -> DataFrame:
     return joined.withColumn("entities", wanted).drop("declared")
 
 
+def _best_entities() -> Column:
+    return or_empty(F.get("hypotheses", 0).entities)
+
+
 def example_tallies(scored: DataFrame) -> DataFrame:
     """Add ``tp``, ``fp`` and ``fn`` of the best hypothesis to every scored example."""
-    compared = with_computed(scored, outcomes=_outcomes(F.col("entities"), _best_only()))
-    fp = F.size(F.filter("outcomes", lambda outcome: outcome.ent_text.isNull()))
-    fn = F.size(F.filter("outcomes", lambda outcome: outcome["rank"].isNull()))
-    tallies = {"tp": F.size("outcomes") - fp - fn, "fp": fp, "fn": fn}
-    return compared.withColumns(tallies).drop("outcomes")
+    wanted, proposed = span_keys(F.col("entities")), span_keys(_best_entities())
+    tp = F.size(F.array_intersect("wanted", "proposed"))
+    return (
+        with_computed(scored, wanted=wanted, proposed=proposed)
+        .withColumns({"tp": tp, "fp": F.size("proposed") - tp, "fn": F.size("wanted") - tp})
+        .drop("wanted", "proposed")
+    )
 
 
 def with_span_figures(tallies: DataFrame) -> DataFrame:
@@ -115,9 +113,9 @@ def span_totals(scored: DataFrame, key: str) -> DataFrame:
 
 def span_scores(scored: DataFrame, models: DataFrame) -> DataFrame:
     """The best hypotheses' exact-span figures per label, and a total row for every model."""
-    annotated, proposed = F.col("ent_text").isNotNull(), F.col("rank").isNotNull()
+    annotated, proposed = F.col("annotated"), F.col("proposed")
     by_label = (
-        scored.select("model_id", F.inline(_outcomes(F.col("entities"), _best_only())))
+        _best_outcomes(scored)
         .groupBy("model_id", "label")
         .agg(
             F.count_if(annotated & proposed).alias("tp"),
@@ -150,14 +148,10 @@ def scores_as_json(scores: DataFrame) -> DataFrame:
 
 
 def missed_annotations(scored: DataFrame) -> DataFrame:
-    """The annotated spans that no kept hypothesis contains, with the best score of one that does."""
-    return (
-        scored.select("model_id", "example_id", "threshold", F.inline(_annotation_outcomes()))
-        .where(F.col("score").isNull() | (F.col("score") < F.col("threshold")))
-        .select(
-            *("model_id", "example_id", "start_pos", "end_pos", "label", "ent_text"),
-            F.col("score").alias("best_score"),
-        )
+    """The annotated spans that no kept hypothesis contains, and the best score of one that does."""
+    missed = _annotation_outcomes(scored).where(~F.col("found"))
+    return missed.select(
+        "model_id", "example_id", *_SPAN, "ent_text", F.col("score").alias("best_score")
     )
 
 
@@ -166,31 +160,24 @@ def regressions(
 ) -> DataFrame:
     """Per use case and label, which of two named models find the spans that both have scored."""
     sides = {"first_model_id": first, "second_model_id": second}
+    model_id = F.col("model_id")
     lowest_ids = (
-        F.min(F.when(F.col("model_name") == name, F.col("model_id"))).alias(side)
+        F.min(F.when(F.col("model_name") == name, model_id)).alias(side)
         for side, name in sides.items()
     )
     pairs = models.groupBy("use_case_id").agg(*lowest_ids).dropna()
-    rivals = pairs.select(F.posexplode(F.array(*sides)).alias("side", "model_id"))
-    scored = scored_examples(documents, predictions, models.join(rivals, "model_id", "semi"))
-
-    def finding(outcome: Column) -> Column:
-        found = F.coalesce(outcome.score >= F.col("threshold"), F.lit(False))
-        return F.struct(outcome.label.alias("label"), found.alias("found"))
-
-    # Both models list a document's annotated spans in the same order, so the lists zip.
-    findings = F.transform(_annotation_outcomes(), finding).alias("findings")
-    by_model = scored.select("model_id", "use_case_id", "example_id", findings)
-    by_first, by_second = F.col("first.found"), F.col("second.found")
-    counts = (
-        join_lookup(by_model, rivals, "model_id", spread_by="example_id")
-        .groupBy("use_case_id", "example_id")
+    rivals = models.join(pairs.select(F.explode(F.array(*sides)).alias("model_id")), "model_id", "semi")
+    outcomes = _annotation_outcomes(scored_examples(documents, predictions, rivals))
+    by_first, by_second = F.col("by_first"), F.col("by_second")
+    return (
+        join_lookup(outcomes, pairs, "use_case_id", spread_by="example_id")
+        .groupBy("use_case_id", *sides, "example_id", *_SPAN)
         .agg(
-            F.max(F.when(F.col("side") == 0, F.col("findings"))).alias("first"),
-            F.max(F.when(F.col("side") == 1, F.col("findings"))).alias("second"),
+            F.max(F.when(model_id == F.col("first_model_id"), F.col("found"))).alias("by_first"),
+            F.max(F.when(model_id == F.col("second_model_id"), F.col("found"))).alias("by_second"),
         )
-        .select("use_case_id", F.inline(F.arrays_zip("first", "second")))
-        .groupBy("use_case_id", F.col("first.label").alias("label"))
+        .dropna(subset=["by_first", "by_second"])
+        .groupBy("use_case_id", "label", *sides)
         .agg(
             F.count_if(by_first & by_second).alias("found_by_both"),
             F.count_if(by_first & ~by_second).alias("only_first"),
@@ -198,28 +185,33 @@ def regressions(
             F.count_if(~by_first & ~by_second).alias("found_by_neither"),
         )
     )
-    return counts.join(pairs, "use_case_id").select(
-        "use_case_id", "label", *sides, *counts.columns[2:]
-    )
 
 
 def recall_by_depth(scored: DataFrame) -> DataFrame:
     """Per model and depth k, what the k best hypotheses find between them."""
-    candidates = F.transform("hypotheses", lambda hypothesis: span_set(hypothesis.entities))
-    ranks = with_computed(
+    compared = with_computed(
         scored,
-        span_ranks=_annotation_outcomes()["rank"],
-        perfect_rank=F.array_position(candidates, span_set(F.col("entities"))),
+        wanted=span_keys(F.col("entities")),
+        candidates=F.transform("hypotheses", lambda hypothesis: span_keys(hypothesis.entities)),
     )
-    k = F.col("k")
+
+    def at_depth(k: Column) -> Column:
+        best = F.slice("candidates", 1, k)
+        return F.struct(
+            k.alias("k"),
+            F.size(F.array_intersect("wanted", F.flatten(best))).alias("found"),
+            F.array_contains(best, F.col("wanted")).alias("is_perfect"),
+        )
+
+    depths = F.inline(F.transform(F.lit(list(BEAM_DEPTHS)), at_depth))
     return (
-        ranks.withColumn("k", F.explode(F.lit(list(BEAM_DEPTHS))))
+        compared.select("model_id", F.size("wanted").alias("gold_spans"), depths)
         .groupBy("model_id", "k")
         .agg(
             F.count("*").alias("examples"),
-            F.sum(F.size("span_ranks")).alias("gold_spans"),
-            F.sum(F.size(F.filter("span_ranks", lambda rank: rank <= k))).alias("found"),
-            F.count_if(F.col("perfect_rank").between(1, k)).alias("perfect"),
+            F.sum("gold_spans").alias("gold_spans"),
+            F.sum("found").alias("found"),
+            F.count_if("is_perfect").alias("perfect"),
         )
         .withColumn("recall_pct", percent(F.col("found"), F.col("gold_spans")))
     )
@@ -227,12 +219,11 @@ def recall_by_depth(scored: DataFrame) -> DataFrame:
 
 def calibration(scored: DataFrame) -> DataFrame:
     """Per model and tenth of the score range, how often the best hypothesis is wholly right."""
-    score = F.col("best.score")
+    score = F.get("hypotheses", 0).score
     edges = F.lit([tenth / 10 for tenth in range(1, 10)])
-    is_right = span_set(F.col("best.entities")) == span_set(F.col("entities"))
+    is_right = span_keys(_best_entities()) == span_keys(F.col("entities"))
     return (
-        with_computed(scored, best=F.get("hypotheses", 0))
-        .where(F.col("best").isNotNull())
+        scored.where(score.isNotNull())
         .withColumn("score_bin", F.size(F.filter(edges, lambda edge: edge <= score)))
         .groupBy("model_id", "score_bin")
         .agg(
@@ -250,7 +241,7 @@ def _overlaps(wanted: Column, *peers: str) -> Column:
     In order of start it is enough to know the farthest end so far and the next start.
     """
     start, end = F.col("start_pos"), F.col("end_pos")
-    so_far = Window.partitionBy("model_id", "example_id", *peers).rangeBetween(
+    so_far = Window.partitionBy(*_EXAMPLE, *peers).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     counts = wanted & (start < end)
@@ -261,8 +252,8 @@ def _overlaps(wanted: Column, *peers: str) -> Column:
 
 def error_kinds(scored: DataFrame) -> DataFrame:
     """Per model and label, how many spans are exact, wrong in label or boundary, or unmatched."""
-    annotated, proposed = F.col("ent_text").isNotNull(), F.col("rank").isNotNull()
-    same_place = Window.partitionBy("model_id", "example_id", "start_pos", "end_pos")
+    annotated, proposed = F.col("annotated"), F.col("proposed")
+    same_place = Window.partitionBy(*_EXAMPLE, "start_pos", "end_pos")
     kind = (
         F.when(~proposed, F.when(~_overlaps(proposed), "missed"))
         .when(annotated, "exact")
@@ -271,9 +262,8 @@ def error_kinds(scored: DataFrame) -> DataFrame:
         .when(_overlaps(annotated), "wrong_both")
         .otherwise("spurious")
     )
-    spans = F.inline(_outcomes(F.col("entities"), _best_only()))
     return (
-        scored.select("model_id", "example_id", spans)
+        _best_outcomes(scored)
         .select("model_id", "label", kind.alias("kind"))
         .where(F.col("kind").isNotNull())
         .groupBy("model_id", "label", "kind")

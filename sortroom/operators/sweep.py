@@ -7,9 +7,8 @@ are counted once for the whole grid and scored in one more pass.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,12 +37,9 @@ def _dropout_counts(token_rows: DataFrame, seed: int) -> DataFrame:
 
 
 def _grid_losses(token_rows: DataFrame, candidates: Taggers) -> DataFrame:
-    alphas = ALPHAS
-
-    def losses(tokens: pa.Table, parameters: pa.Table) -> pa.Table:
-        return block_math.grid_losses(tokens, parameters, alphas)
-
-    sums = tagger.apply_to_blocks(token_rows, candidates, losses, tagger.LOSSES_SCHEMA)
+    fetched = tagger.fetch_parameters(tagger.wanted_features(token_rows), candidates)
+    losses = partial(block_math.grid_losses, alphas=ALPHAS)
+    sums = tagger.apply_to_blocks(token_rows, fetched, losses, tagger.LOSSES_SCHEMA)
     return tagger.mean_losses(sums).withColumnRenamed("setting", "grid_index")
 
 
@@ -78,7 +74,8 @@ def sweep(documents: DataFrame, iterations: int = 1) -> tuple[DataFrame, Taggers
     """
     if iterations < 1:
         raise ValueError("a sweep needs at least one iteration")
-    token_rows, profiles = training_features(documents), tagger.describe(documents)
+    token_rows = training_features(documents).dropna(subset="tag")
+    profiles = tagger.describe(documents)
     counts, losses = [], []
     for iteration in range(iterations):
         counted = materialize(_dropout_counts(token_rows, iteration))

@@ -3,7 +3,7 @@
 A parameter belongs to a use case, a token feature and a tag that were seen together. Its weight has
 two parts. The first follows from its count ``n``, as in naive Bayes, so a first pass is a single
 ``groupBy`` and a saved tagger is continued by adding counts. The second is a ``correction`` that
-further passes adjust by iterative scaling (Darroch and Ratcliff, 1972).
+further passes adjust; see ``passes``.
 
 No task holds a whole use case or a whole tagger. Texts are dealt out to blocks of even size, and
 each block is joined with the parameters of just the features that occur in it.
@@ -12,19 +12,20 @@ each block is joined with the parameters of just the features that occur in it.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sortroom.functions.arrays import or_empty
-from sortroom.functions.numbers import summable
+from sortroom.functions.arrays import bind, or_empty
 from sortroom.functions.spans import with_texts
+from sortroom.functions.text import fixed_width
 from sortroom.operators import block_math
 from sortroom.operators.scaling import join_lookup
-from sortroom.operators.tokens import BLOCK, FEATURES, text_features, training_features
+from sortroom.operators.tokens import BLOCK, text_features, training_features
 
 cloudpickle.register_pickle_by_value(block_math)
 
@@ -38,10 +39,7 @@ BASE_ALPHA = 30.0
 
 LOSSES_SCHEMA = "use_case_id bigint, tokens bigint, losses array<bigint>"
 _SPANS = "array<struct<start_pos:int,end_pos:int,label:string>>"
-_DECODED_SCHEMA = f"example_id bigint, hypotheses array<struct<score:double,spans:{_SPANS}>>"
-_EXPECTATIONS_SCHEMA = (
-    "use_case_id bigint, feature bigint, tag string, observed bigint, expected bigint"
-)
+DECODED_SCHEMA = f"example_id bigint, hypotheses array<struct<score:double,spans:{_SPANS}>>"
 
 
 @dataclass(frozen=True)
@@ -80,13 +78,14 @@ def describe(documents: DataFrame) -> DataFrame:
 
 def feature_uses(token_rows: DataFrame) -> DataFrame:
     """One row for each feature of each token."""
-    return token_rows.withColumn("feature", F.explode("features")).drop("features")
+    # For a plain explode, Spark would hash all features once more to check that there are any.
+    return token_rows.withColumn("feature", F.explode_outer("features")).drop("features")
 
 
 def fit(documents: DataFrame, alpha: float = DEFAULT_ALPHA) -> Taggers:
     """Train a fresh tagger for every use case in one pass."""
     parameters = (
-        feature_uses(training_features(documents))
+        feature_uses(training_features(documents).dropna(subset="tag"))
         .groupBy(*PARAMETER)
         .agg(F.count("*").alias("n"), F.lit(alpha).alias("alpha"), F.lit(0.0).alias("correction"))
     )
@@ -115,12 +114,13 @@ def continue_from(saved: Taggers, fresh: Taggers) -> Taggers:
         join_lookup(saved.parameters, retrained, "use_case_id", "semi", spread_by="feature")
         .unionByName(fresh.parameters)
         .groupBy(*PARAMETER)
-        .agg(*_merged_parameter())
+        .agg(*merged_parameter())
     )
     return Taggers(profiles, parameters, saved.base)
 
 
-def _merged_parameter(step: Column | float = 0.0) -> list[Column]:
+def merged_parameter(step: Column | float = 0.0) -> list[Column]:
+    """Aggregates that join the rows of one parameter and move its correction by ``step``."""
     correction = F.sum("correction") + step
     return [F.sum("n").alias("n"), F.max("alpha").alias("alpha"), correction.alias("correction")]
 
@@ -139,51 +139,39 @@ def pretrain(taggers: Taggers, min_use_cases: int) -> DataFrame:
     )
 
 
-def apply_to_blocks(
-    token_rows: DataFrame,
-    taggers: Taggers,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Run ``work(tokens, parameters)`` on every block, with the parameters that its tokens use.
+def wanted_features(token_rows: DataFrame) -> DataFrame:
+    """The distinct features of each block.
 
     A block asks for each feature once, so the commonest feature of the largest use case is no
     hotter a join key than that use case has blocks.
     """
-    wanted = feature_uses(token_rows).select(*BLOCK, "feature").distinct()
-    fetched = wanted.join(taggers.parameters, ["use_case_id", "feature"])
-    if taggers.base is not None:
-        heirs = taggers.profiles.where("pretrained").select("use_case_id")
-        inherited = join_lookup(wanted, heirs, "use_case_id", "semi", spread_by="feature")
-        fetched = fetched.unionByName(inherited.join(taggers.base, "feature"))
-    tokens, parameters = (rows.toDF(*rows.columns).groupBy(*BLOCK) for rows in (token_rows, fetched))
-    return tokens.cogroup(parameters).applyInArrow(work, schema)
+    return feature_uses(token_rows).select(*BLOCK, "feature").distinct()
 
 
-def refine(documents: DataFrame, taggers: Taggers) -> Taggers:
-    """One more pass: move every weight so that its expected count nears the observed one.
+def fetch_parameters(wanted: DataFrame, taggers: Taggers) -> DataFrame:
+    """Per block, the parameters of the features it wants.
 
-    With a step of one over the number of features per token, no pass can raise the loss.
+    Spark estimates both sides from the texts they stem from, a hundredth of their size, so it is
+    told not to broadcast them.
     """
-    expectations = apply_to_blocks(
-        training_features(documents), taggers, block_math.tag_expectations, _EXPECTATIONS_SCHEMA
-    )
-    damping = F.max("alpha") * block_math.UNIT
-    observed, expected = (F.zeroifnull(F.sum(name)) + damping for name in ("observed", "expected"))
-    step = summable(F.log(observed / expected) / (len(FEATURES) + 1))
-    parameters = (
-        taggers.parameters.unionByName(expectations, allowMissingColumns=True)
-        .groupBy(*PARAMETER)
-        .agg(*_merged_parameter(step))
-        .where(F.col("n").isNotNull())
-    )
-    passed = documents.groupBy("use_case_id").count()
-    profiles = (
-        taggers.profiles.join(passed, "use_case_id", "left")
-        .withColumn("examples_seen", F.col("examples_seen") + F.zeroifnull("count"))
-        .drop("count")
-    )
-    return replace(taggers, profiles=profiles, parameters=parameters)
+    fetched = wanted.hint("merge").join(taggers.parameters, ["use_case_id", "feature"])
+    if taggers.base is None:
+        return fetched
+    heirs = taggers.profiles.where("pretrained").select("use_case_id")
+    inherited = join_lookup(wanted, heirs, "use_case_id", "semi", spread_by="feature")
+    return fetched.unionByName(inherited.hint("merge").join(taggers.base, "feature"))
+
+
+def apply_to_blocks(
+    token_rows: DataFrame,
+    fetched: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Run ``work(tokens, parameters)`` on every block."""
+    # Both sides stem from the same texts; fresh column ids keep Spark from confusing their keys.
+    tokens, parameters = (rows.toDF(*rows.columns).groupBy(*BLOCK) for rows in (token_rows, fetched))
+    return tokens.cogroup(parameters).applyInArrow(block_math.in_parts(work), schema)
 
 
 def mean_losses(block_losses: DataFrame) -> DataFrame:
@@ -196,11 +184,18 @@ def mean_losses(block_losses: DataFrame) -> DataFrame:
     )
 
 
-def training_loss(documents: DataFrame, taggers: Taggers) -> DataFrame:
-    """Per use case that has tokens, the mean negative log-probability of a token's true tag."""
-    token_rows = training_features(documents)
-    sums = apply_to_blocks(token_rows, taggers, block_math.log_loss, LOSSES_SCHEMA)
-    return mean_losses(sums).drop("setting")
+def with_hypotheses(texts: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Attach the blocks' taggings to their texts, with each span's text filled in."""
+
+    def spelled_out(wide: Column) -> Column:
+        def with_entities(h: Column) -> Column:
+            return F.struct(h.score.alias("score"), with_texts(h.spans, wide).alias("entities"))
+
+        nothing = F.struct(F.lit(1.0).alias("score"), F.array().cast(_SPANS).alias("spans"))
+        return F.transform(F.coalesce("hypotheses", F.array(nothing)), with_entities)
+
+    hypotheses = bind(fixed_width(F.col("sentence")), spelled_out)
+    return texts.join(decoded, "example_id", "left").withColumn("hypotheses", hypotheses)
 
 
 def hypothesize(
@@ -211,18 +206,10 @@ def hypothesize(
     ``texts`` needs a unique example_id, and a use_case_id and sentence that are not null. A text
     without tokens, or whose use case has no tagger, gets one hypothesis without entities.
     """
-
-    def decode(tokens: pa.Table, parameters: pa.Table) -> pa.Table:
-        return block_math.decode(tokens, parameters, width, density)
-
-    def spelled_out(hypothesis: Column) -> Column:
-        entities = with_texts(hypothesis.spans, F.col("sentence"))
-        return F.struct(hypothesis.score.alias("score"), entities.alias("entities"))
-
-    decoded = apply_to_blocks(text_features(texts), taggers, decode, _DECODED_SCHEMA)
-    nothing = F.array(F.struct(F.lit(1.0).alias("score"), F.array().cast(_SPANS).alias("spans")))
-    hypotheses = F.transform(F.coalesce("hypotheses", nothing), spelled_out)
-    return texts.join(decoded, "example_id", "left").withColumn("hypotheses", hypotheses)
+    token_rows = text_features(texts)
+    fetched = fetch_parameters(wanted_features(token_rows), taggers)
+    decode = partial(block_math.decode, width=width, density=density)
+    return with_hypotheses(texts, apply_to_blocks(token_rows, fetched, decode, DECODED_SCHEMA))
 
 
 def tag(texts: DataFrame, taggers: Taggers) -> DataFrame:

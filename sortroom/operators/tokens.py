@@ -13,8 +13,11 @@ from sortroom.operators.block_math import OUTSIDE, PRIOR_FEATURE
 from sortroom.operators.scaling import join_lookup
 
 BLOCK = ("use_case_id", "block")
-BLOCK_CHARS = 200_000
-UNUSABLE = "-"
+# A use case's blocks grow with the root of its size, between these numbers of characters. Small
+# blocks spread the work, and large ones fetch fewer parameters per token.
+_SMALLEST_BLOCK = 20_000
+_LARGEST_BLOCK = 500_000
+_UNUSABLE = "-"
 
 # What the tagger knows about a token. Each feature combines properties of the tokens at some
 # distances from it. Changing this list invalidates saved taggers.
@@ -63,7 +66,7 @@ def tagged_tokens(documents: DataFrame, keys: Sequence[str] = ("example_id",)) -
     tag = (
         F.when(reach.isNull() | (reach.end_pos <= start), OUTSIDE)
         .when(reach.usable, F.concat(role, reach.label))
-        .otherwise(UNUSABLE)
+        .otherwise(_UNUSABLE)
     )
     return (
         documents.select(*keys, F.inline(events))
@@ -73,14 +76,15 @@ def tagged_tokens(documents: DataFrame, keys: Sequence[str] = ("example_id",)) -
     )
 
 
-def _in_blocks(texts: DataFrame, block_chars: int) -> DataFrame:
+def _in_blocks(texts: DataFrame) -> DataFrame:
     """Deal each use case's texts out to as many blocks as its size calls for, and shuffle by block.
 
     The partition count is fixed because the texts are small next to the work they cause, which
     would mislead adaptive coalescing.
     """
     size = F.sum(F.length("sentence") + 1)
-    counts = texts.groupBy("use_case_id").agg(F.ceil(size / block_chars).alias("blocks"))
+    blocks = F.ceil(F.greatest(F.sqrt(size / _SMALLEST_BLOCK), size / _LARGEST_BLOCK))
+    counts = texts.groupBy("use_case_id").agg(blocks.alias("blocks"))
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         join_lookup(texts, counts, "use_case_id", spread_by="example_id")
@@ -113,20 +117,21 @@ def _with_features(token_rows: DataFrame, *kept: Column) -> DataFrame:
     )
 
 
-def text_features(texts: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def text_features(texts: DataFrame) -> DataFrame:
     """The tokens of (example_id, use_case_id, sentence) rows with their hashed ``features``.
 
     Only the texts are shuffled. Their far larger token rows are made inside the block's partition
     and stay there.
     """
-    blocked = _in_blocks(texts.select("example_id", "use_case_id", "sentence"), block_chars)
+    blocked = _in_blocks(texts.select("example_id", "use_case_id", "sentence"))
     pieces = F.posexplode(tokens(F.col("sentence"))).alias("token_pos", "piece")
     return _with_features(blocked.select(*BLOCK, "example_id", pieces).select("*", "piece.*"))
 
 
-def training_features(documents: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """As ``text_features``, for the tokens that can be learnt from, with a ``tag`` of O, B or I."""
-    tagged = tagged_tokens(_in_blocks(documents, block_chars), [*BLOCK, "example_id"])
-    role = F.translate(F.substring("tag", 1, 1), "UL", "BI")
-    featured = _with_features(tagged, F.overlay("tag", role, 1, 1).alias("tag"))
-    return featured.where(F.col("tag") != UNUSABLE)
+def training_features(documents: DataFrame) -> DataFrame:
+    """As ``text_features``, with a ``tag`` of O, B-x or I-x, or null where none can be given."""
+    tagged = tagged_tokens(_in_blocks(documents), [*BLOCK, "example_id"])
+    tag = F.col("tag")
+    simplified = F.overlay(tag, F.translate(F.substring(tag, 1, 1), "UL", "BI"), 1, 1)
+    learnable = F.when(tag == OUTSIDE, tag).when(tag != _UNUSABLE, simplified)
+    return _with_features(tagged, learnable.alias("tag"))

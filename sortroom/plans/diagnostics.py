@@ -10,8 +10,8 @@ from sortroom.plans import inputs
 from sortroom.sources.tables import Data, read_table
 
 
-def _scored(spark: SparkSession, data: Data) -> DataFrame:
-    return span_scoring.scored_examples(*inputs.evaluation(spark, data))
+def _scored(spark: SparkSession, data: Data, depth: int | None = 1) -> DataFrame:
+    return span_scoring.scored_examples(*inputs.evaluation(spark, data), depth)
 
 
 def _scored_on_catalog(spark: SparkSession, data: Data) -> DataFrame:
@@ -39,12 +39,12 @@ def span_error_kinds(spark: SparkSession, data: Data) -> DataFrame:
 
 def missed_annotations(spark: SparkSession, data: Data) -> DataFrame:
     """List the annotations that a model misses, and whether a lower threshold would find them."""
-    return span_scoring.missed_annotations(_scored(spark, data))
+    return span_scoring.missed_annotations(_scored(spark, data, depth=None))
 
 
 def beam_recall_at_k(spark: SparkSession, data: Data) -> DataFrame:
     """Measure how much is gained by looking at more than the single best tagging."""
-    return span_scoring.recall_by_depth(_scored(spark, data))
+    return span_scoring.recall_by_depth(_scored(spark, data, max(span_scoring.BEAM_DEPTHS)))
 
 
 def score_calibration(spark: SparkSession, data: Data) -> DataFrame:

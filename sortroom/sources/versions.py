@@ -11,13 +11,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sortroom.sources.folders import Folder
 
 _MARKER = "_COMMITTED"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def content_token(rows: DataFrame) -> str:
@@ -27,6 +28,19 @@ def content_token(rows: DataFrame) -> str:
     return f"{count}x{int(total or 0) % 2**64:016x}"
 
 
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """List folders with a task per core, not one per folder, unless the session says otherwise."""
+    is_unset = spark.conf.get(_LISTING_TASKS, None) is None
+    if is_unset:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_LISTING_TASKS)
+
+
 def read_parquet(folder: Folder, names: list[str], schema: StructType | str | None) -> DataFrame:
     """Read some subfolders as one table. With a schema, no subfolders make an empty table."""
     spark = folder.spark
@@ -35,7 +49,8 @@ def read_parquet(folder: Folder, names: list[str], schema: StructType | str | No
             raise FileNotFoundError(f"nothing has been written to {folder.path}")
         return spark.createDataFrame([], schema).limit(0)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(*(f"{folder.path}/{name}" for name in names))
+    with _few_listing_tasks(spark):
+        return reader.parquet(*(f"{folder.path}/{name}" for name in names))
 
 
 def write_parquet(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> None:

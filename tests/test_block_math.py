@@ -74,7 +74,7 @@ DAY_ODDS = math.sqrt(41) / 3
 def test_losses_match_the_hand_calculation():
     with_feature = math.log(1 + 1 / DAY_ODDS) + math.log(4 / 3)
     without = math.log(4) + math.log(4 / 3)
-    (single,) = block_math.log_loss(TOKENS, PARAMETERS)["losses"].to_pylist()
+    (single,) = block_math.examine(TOKENS, PARAMETERS)["losses"].drop_null().to_pylist()
     (grid,) = block_math.grid_losses(TOKENS, PARAMETERS, [0.1])["losses"].to_pylist()
     assert np.array(single + grid) / block_math.UNIT == pytest.approx(
         [with_feature, with_feature, without], abs=1e-4

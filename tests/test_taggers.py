@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sortroom.operators import gold, sweep, tagger
+from sortroom.operators.passes import TrainingSet
 from sortroom.plans import inbox, inputs, taggers
 from sortroom.sources.models import TaggerStore
 from sortroom.sources.workspace import Workspace
@@ -183,13 +184,13 @@ def test_sweep_keeps_the_tagger_whose_loss_it_reports(case):
     documents = inputs.documents(spark, data)
     grid, best = sweep.sweep(documents)
     repeated = keyed(rows(sweep.sweep(documents, iterations=2)[0]), "use_case_id", "grid_index")
-    actual = keyed(rows(tagger.training_loss(documents, best)), "use_case_id")
+    actual = keyed(rows(TrainingSet(documents).examine(best).report()), "use_case_id")
     grids = grouped(rows(grid), "use_case_id")
     for use_case, points in grids.items():
         assert sorted(point["grid_index"] for point in points) == list(range(160))
         lowest = min(points, key=lambda point: (point["loss"], point["grid_index"]))
         assert [point for point in points if point["is_best"]] == [lowest]
-        assert lowest["loss"] == pytest.approx(actual.get(use_case, {"loss": 0})["loss"], abs=1e-4)
+        assert lowest["loss"] == pytest.approx(actual[use_case]["loss"], abs=1e-4)
         for point in points:
             i, j = divmod(point["grid_index"], 16)
             assert (point["alpha"], point["dropout"]) == (0.001 + 0.01 * i, 0.10 + 0.05 * j)
