@@ -72,8 +72,3 @@ def word_shape(token: Column) -> Column:
     capitals = F.regexp_replace(token, r"\p{Lu}", "X")
     letters = F.regexp_replace(capitals, r"[\p{Ll}\p{Lo}\p{M}]+", "x")
     return F.regexp_replace(letters, r"\p{N}", "d")
-
-
-def shape_outline(shape: Column) -> Column:
-    """A word shape without its repeats: 'Xd' for 'XXddd'."""
-    return F.regexp_replace(shape, r"(.)\1++", "$1")

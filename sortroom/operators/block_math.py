@@ -1,82 +1,111 @@
-"""The arithmetic that a task does on one block of tokens and the parameters that those tokens use.
+"""The arithmetic that a task does on a *block*: some texts of one use case, and their tagger.
 
-Spark tokenises, counts, fetches each block's parameters and adds up what the blocks return. What is
-left here is dense: summing weights per tag, the softmax, and the search for the best taggings. This
-module is sent to the workers with the tasks, so it imports nothing from the rest of the package.
+Spark tokenises, hashes features, counts, brings texts and parameters together and adds up what the
+blocks return. What is left here is dense: summing weights per tag, the softmax, and the search for
+the best taggings. The module is sent with the tasks, so the workers need not have it installed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-OUTSIDE = "O"
-# Every token has this feature, so its counts are the sizes of the tags.
-PRIOR_FEATURE = 0
+from sortroom.functions.features import PRIOR_FEATURE
+from sortroom.functions.tags import OUTSIDE
+
 # A token's features overlap, so each one's evidence counts half.
 TEMPER = 0.5
-# Sums leave a block as whole multiples of 1/UNIT, which add up alike in any order.
-UNIT = 1 << 16
-
-_CHUNK_TOKENS = 512
-_MAX_SCORES = 1 << 22
-
-
-def in_parts(
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Make ``work`` take a block a few texts at a time where tokens times tags would be too many."""
-
-    def bounded(tokens: pa.Table, parameters: pa.Table) -> pa.Table:
-        limit = _MAX_SCORES // (1 + pc.count_distinct(parameters["tag"]).as_py())
-        if len(tokens) <= limit:
-            return work(tokens, parameters)
-        _, text_of, lengths = _texts(tokens)
-        part_of = (np.cumsum(lengths) // limit)[text_of]
-        results = []
-        for part in (tokens.filter(part_of == number) for number in np.unique(part_of)):
-            is_used = pc.is_in(parameters["feature"], pc.list_flatten(part["features"]))
-            results.append(work(part, parameters.filter(is_used)))
-        return pa.concat_tables(results)
-
-    return bounded
-
-
-def _texts(tokens: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' ids, each token's place among those, and the texts' numbers of tokens."""
-    return np.unique(tokens["example_id"].to_numpy(), return_inverse=True, return_counts=True)
-
-
-class _Block:
-    """Tokens in text order, with their features and the parameters indexed into one table."""
-
-    def __init__(self, tokens: pa.Table, parameters: pa.Table):
-        self.tokens = tokens.sort_by([("example_id", "ascending"), ("start_pos", "ascending")])
-        sized = parameters["tag"].filter(pc.equal(parameters["feature"], PRIOR_FEATURE))
+# Per-token values are rounded to multiples of 1/UNIT, which add up alike in any order.
+UNIT = 1 << 20
+
+_CACHED_SCORES = 1 << 16
+_BLOCK_SCORES = 1 << 21
+
+
+class _Tagger:
+    """Parameters in order of feature, from which a block picks the few that it uses."""
+
+    def __init__(self, shards: Sequence[pa.StructArray]):
+        self.parameters = pa.Table.from_struct_array(pa.concat_arrays(shards)).sort_by("feature")
+        self._features = self.parameters["feature"].to_numpy()
+        self.tag_count = np.count_nonzero(self._features == PRIOR_FEATURE)
+
+    def pick(self, features: np.ndarray) -> pa.Table:
+        firsts, ends = np.searchsorted(self._features, [features, features + 1])
+        sizes = ends - firsts
+        skipped = np.repeat(ends - np.cumsum(sizes), sizes)
+        return self.parameters.take(np.arange(len(skipped)) + skipped)
+
+
+def _by_use_case(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, pa.RecordBatch]]:
+    for batch in batches:
+        runs = pc.run_end_encode(batch["use_case_id"])
+        ends = runs.run_ends.to_pylist()
+        for use_case, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield use_case, batch[start:end]
+
+
+def _blocks(texts: pa.RecordBatch, own: _Tagger, shared: _Tagger | None) -> Iterator[Block]:
+    """Take so few texts at a time that their scores, tokens times tags, stay small."""
+    sizes = pc.list_value_length(texts["features"]).to_numpy().astype(np.int64)
+    _, starts = np.unique(np.cumsum(sizes) * own.tag_count // _BLOCK_SCORES, return_index=True)
+    taggers = [own, shared] if shared and texts["pretrained"][0].as_py() else [own]
+    for start, end in zip(starts, [*starts[1:], len(texts)]):
+        yield Block(texts[start:end], taggers)
+
+
+def map_blocks(
+    batches: Iterable[pa.RecordBatch], work: Callable[[Block], pa.Table]
+) -> Iterator[pa.RecordBatch]:
+    """Run ``work`` over one partition of ``placement.side_by_side``, one tagger at a time."""
+    current, shards, own, shared = None, [], None, None
+    for use_case, rows in _by_use_case(batches):
+        if use_case != current:
+            shared = _Tagger(shards) if current is None and shards else shared
+            current, shards, own = use_case, [], None
+        texts = rows[len(rows) - rows["parameters"].null_count :]
+        if own is None:
+            shards.append(rows["parameters"].flatten())
+        if len(texts):
+            own = own or _Tagger(shards)
+            for block in _blocks(texts, own, shared):
+                yield from work(block).to_batches()
+
+
+class Block:
+    """Texts whose features are indexed into a table with a row per feature and a column per tag."""
+
+    def __init__(self, texts: pa.RecordBatch, taggers: Sequence[_Tagger]):
+        self.texts = texts
+        self.lengths = pc.list_value_length(texts["features"]).to_numpy()
+        uses = texts["features"].flatten().flatten().dictionary_encode()
+        tokens = int(self.lengths.sum())
+        self.token_rows = uses.indices.to_numpy().reshape(tokens, -1 if tokens else 1)
+
+        used = pa.concat_tables(tagger.pick(uses.dictionary.to_numpy()) for tagger in taggers)
+        sized = used["tag"].filter(pc.equal(used["feature"], PRIOR_FEATURE))
         self.tags = [OUTSIDE, *sorted(set(sized.to_pylist()) - {OUTSIDE})]
-        self.parameters = parameters.filter(pc.is_in(parameters["tag"], pa.array(self.tags)))
-        known = pc.unique(self.parameters["feature"])
-        self.shape = (len(known) + 1, len(self.tags))
-        self.rows = pc.index_in(self.parameters["feature"], known).to_numpy()
+        self.parameters = used.filter(pc.is_in(used["tag"], pa.array(self.tags)))
+        self.shape = (len(uses.dictionary), len(self.tags))
+        self.rows = pc.index_in(self.parameters["feature"], uses.dictionary).to_numpy()
         self.columns = pc.index_in(self.parameters["tag"], pa.array(self.tags)).to_numpy()
-        used = pc.index_in(pc.list_flatten(self.tokens["features"]), known).fill_null(len(known))
-        self.token_rows = used.to_numpy().reshape(len(tokens), -1)
+        self._priors = np.flatnonzero(self.parameters["feature"].to_numpy() == PRIOR_FEATURE)
 
     def true_tags(self) -> tuple[np.ndarray, np.ndarray]:
         """The places of the tokens that have a tag to learn, and those tags."""
-        truth = pc.index_in(self.tokens["tag"], pa.array(self.tags)).fill_null(-1).to_numpy()
+        known = pc.index_in(self.texts["tags"].flatten(), pa.array(self.tags))
+        truth = known.fill_null(-1).to_numpy()
         return np.flatnonzero(truth >= 0), truth[truth >= 0]
 
     def count_weights(self, n: np.ndarray, alpha: np.ndarray) -> np.ndarray:
         """How far each count lifts its tag above the tag's overall share, smoothed by ``alpha``."""
-        priors = np.flatnonzero(self.parameters["feature"].to_numpy() == PRIOR_FEATURE)
-        sizes = 1 + np.bincount(self.columns[priors], n[priors], len(self.tags))
+        sizes = 1 + np.bincount(self.columns[self._priors], n[self._priors], len(self.tags))
         lift = (n * (sizes.sum() / sizes)[self.columns]).astype(alpha.dtype)
         weights = TEMPER * np.log1p(lift / alpha)
-        weights[..., priors] = np.log1p(n[priors])
+        weights[..., self._priors] = np.log1p(n[self._priors])
         return weights
 
     def scores(self) -> np.ndarray:
@@ -86,6 +115,11 @@ class _Block:
         np.add.at(table, (self.rows, self.columns), self.count_weights(n, alpha) + correction)
         return _sum_rows(table, self.token_rows)
 
+    def labelled(self, columns: dict) -> pa.Table:
+        """Result rows under the block's use case."""
+        size = len(next(iter(columns.values())))
+        return pa.table({"use_case_id": pa.repeat(self.texts["use_case_id"][0], size), **columns})
+
 
 def _sum_rows(table: np.ndarray, token_rows: np.ndarray) -> np.ndarray:
     total = table.take(token_rows[:, 0], axis=0)
@@ -97,66 +131,58 @@ def _sum_rows(table: np.ndarray, token_rows: np.ndarray) -> np.ndarray:
 def _log_partition(scores: np.ndarray) -> np.ndarray:
     by_tag = np.moveaxis(scores, 1, 0).copy()
     top = by_tag.max(axis=0)
-    return top + np.log(np.exp(by_tag - top).sum(axis=0))
+    by_tag -= top
+    return top + np.log(np.exp(by_tag, out=by_tag).sum(axis=0))
 
 
-def _summed_loss(scores: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    losses = _log_partition(scores) - scores[np.arange(len(truth)), truth]
-    return losses.sum(axis=0, dtype=np.float64)
-
+def _rounded(values: np.ndarray) -> np.ndarray:
+    return np.rint(values * UNIT) / UNIT
 
-def _in_units(values: np.ndarray) -> np.ndarray:
-    return np.rint(values * UNIT).astype(np.int64)
 
-
-def _loss_row(block: _Block, count: int, losses: np.ndarray) -> pa.Table:
-    use_case, units = block.tokens["use_case_id"][:1], _in_units(losses.ravel())
-    return pa.table({"use_case_id": use_case, "tokens": [count], "losses": [units]})
+def _summed_loss(scores: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    losses = _log_partition(scores) - scores[np.arange(len(truth)), truth]
+    return _rounded(losses).sum(axis=0, dtype=np.float64)
 
 
-def grid_losses(tokens: pa.Table, parameters: pa.Table, alphas: Sequence[float]) -> pa.Table:
+def grid_losses(block: Block, alphas: Sequence[float]) -> pa.Table:
     """The summed loss for each alpha and each of the alternative counts in ``kept``."""
-    block = _Block(tokens, parameters)
     learnable, truth = block.true_tags()
-    token_rows = block.token_rows[learnable]
     if not len(truth):
-        return _loss_row(block, 0, np.zeros(0))
+        return block.labelled({"tokens": [0], "losses": [np.zeros(0)]})
+    token_rows = block.token_rows[learnable]
     kept = pc.list_flatten(block.parameters["kept"]).to_numpy().reshape(len(block.rows), -1)
     losses = np.zeros((len(alphas), kept.shape[1]))
     table = np.zeros((*block.shape, len(alphas)), np.float32)
+    step = 1 + _CACHED_SCORES // table[0].size
     for level, n in enumerate(kept.T):
         table[block.rows, block.columns] = block.count_weights(n, np.float32(alphas)[:, None]).T
-        for first in range(0, len(truth), _CHUNK_TOKENS):
-            chunk = slice(first, first + _CHUNK_TOKENS)
+        for first in range(0, len(truth), step):
+            chunk = slice(first, first + step)
             losses[:, level] += _summed_loss(_sum_rows(table, token_rows[chunk]), truth[chunk])
-    return _loss_row(block, len(truth), losses)
+    return block.labelled({"tokens": [len(truth)], "losses": [losses.ravel()]})
 
 
-def _expectations(block: _Block, scores: np.ndarray) -> pa.Table:
-    """Per parameter, how often its feature has its tag here and how often the model expects that."""
-    learnable, truth = block.true_tags()
-    scores, token_rows = scores[learnable], block.token_rows[learnable]
-    probabilities = np.exp(scores - _log_partition(scores)[:, None])
-    observed = np.zeros(block.shape)
-    np.add.at(observed, (token_rows, truth[:, None]), 1)
+def _expectations(block: Block, scores: np.ndarray, token_rows: np.ndarray) -> pa.Table:
+    """Per parameter, how often the tagger expects its feature to have its tag here."""
+    probabilities = _rounded(np.exp(scores - _log_partition(scores)[:, None]))
     uses, per_token = token_rows.ravel(), token_rows.shape[1]
-    expected = np.stack(
-        [np.bincount(uses, p.repeat(per_token), block.shape[0]) for p in probabilities.T], axis=1
-    )
-    sums = block.parameters.select(["use_case_id", "feature", "tag"])
-    for name, table in (("observed", observed), ("expected", expected)):
-        sums = sums.append_column(name, pa.array(_in_units(table[block.rows, block.columns])))
-    return sums
+    by_tag = [np.bincount(uses, p.repeat(per_token), block.shape[0]) for p in probabilities.T]
+    expected = np.array(by_tag, np.float64)[block.columns, block.rows]
+    keys = {name: block.parameters[name] for name in ("feature", "tag")}
+    return block.labelled({**keys, "expected": expected})
 
 
-def examine(tokens: pa.Table, parameters: pa.Table) -> pa.Table:
+def examine(block: Block) -> pa.Table:
     """All that a training pass wants to know, stacked: loss, expectations and best taggings."""
-    block = _Block(tokens, parameters)
     scores = block.scores()
     learnable, truth = block.true_tags()
-    loss = _loss_row(block, len(truth), _summed_loss(scores[learnable], truth))
-    findings = [loss, _expectations(block, scores), _taggings(block, scores)]
-    return pa.concat_tables(findings, promote_options="default")
+    loss = _summed_loss(scores[learnable], truth)
+    findings = [
+        block.labelled({"tokens": [len(truth)], "losses": [[loss]]}),
+        _expectations(block, scores[learnable], block.token_rows[learnable]),
+        block.labelled({"text": block.texts["text"], "hypotheses": _taggings(block, scores)}),
+    ]
+    return pa.concat_tables(findings, promote_options="default").combine_chunks()
 
 
 def best_paths(
@@ -175,15 +201,23 @@ def best_paths(
     opening, inner = (np.array([index.get(role + tag[1:], 0) for tag in tags]) for role in "BI")
     bond = np.roll(np.maximum(scores[:, inner] - scores[:, opening], 0) * (inner > 0), -1, axis=0)
     is_settled = ((scores + bond)[:, 1:] < scores[:, :1] - max_gap).all(axis=1)
-    firsts = np.cumsum(lengths) - lengths
+    has_tokens = lengths > 0
+    firsts = (np.cumsum(lengths) - lengths)[has_tokens]
     is_searched = ~(is_settled & np.roll(is_settled, 1))
     is_searched[firsts] = True
     paths = np.zeros((len(scores), width), np.int64)
+    gaps = _opening_gaps(len(lengths), width, max_gap)
     shortened = np.add.reduceat(is_searched, firsts, dtype=np.int64)
-    paths[is_searched], gaps = _search(scores[is_searched], shortened, inner, width, max_gap)
+    found = _search(scores[is_searched], shortened, inner, width, max_gap)
+    paths[is_searched], gaps[has_tokens] = found
     return paths, gaps
 
 
+def _opening_gaps(texts: int, width: int, max_gap: int) -> np.ndarray:
+    """Before its first token, a text has one sequence: the empty one."""
+    return np.tile(np.where(np.arange(width) == 0, 0, max_gap + 1), (texts, 1))
+
+
 def _search(
     scores: np.ndarray, lengths: np.ndarray, inner: np.ndarray, width: int, max_gap: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -207,8 +241,7 @@ def _search(
         ahead = totals[at]
         totals[at - 1] += np.maximum(ahead[:, is_free].max(axis=1, keepdims=True), ahead[:, inner])
 
-    gaps = np.full((len(lengths), width), hopeless)
-    gaps[:, 0] = 0
+    gaps = _opening_gaps(len(lengths), width, max_gap)
     last = np.zeros_like(gaps)
     promised = totals[firsts][:, is_free].max(axis=1, keepdims=True)
     choices = np.zeros((len(scores), width), np.int64)
@@ -229,22 +262,23 @@ def _search(
     return paths, gaps[np.argsort(longest_first)]
 
 
-def decode(tokens: pa.Table, parameters: pa.Table, width: int, density: float) -> pa.Table:
-    """Per text, its best taggings as (score, spans), with scores that add up to 1.
+def decode(block: Block, width: int, density: float) -> pa.Table:
+    """Per text, its best taggings as (score, entities), with scores that add up to 1.
 
     Taggings less probable than ``density`` times the best are left out.
     """
-    block = _Block(tokens, parameters)
-    return _taggings(block, block.scores(), width, density)
+    hypotheses = _taggings(block, block.scores(), width, density)
+    return pa.table({"text": block.texts["text"], "hypotheses": hypotheses})
 
 
-def _taggings(block: _Block, scores: np.ndarray, width: int = 1, density: float = 1.0) -> pa.Table:
-    ids, text_of, lengths = _texts(block.tokens)
+def _taggings(block: Block, scores: np.ndarray, width: int = 1, density: float = 1) -> pa.ListArray:
     max_gap = int(-np.log(density) * UNIT) if width > 1 else 0
-    paths, gaps = best_paths(_in_units(scores), lengths, block.tags, width, max_gap)
+    units = np.rint(scores * UNIT).astype(np.int64)
+    paths, gaps = best_paths(units, block.lengths, block.tags, width, max_gap)
     is_used = gaps <= max_gap
     odds = np.exp(-gaps / UNIT) * is_used
 
+    text_of = np.repeat(np.arange(len(gaps)), block.lengths)
     roles = np.array([tag[0] for tag in block.tags])[paths * is_used[text_of]].T
     continues = np.roll(roles == "I", -1, axis=1)
     beam, first = np.nonzero(roles == "B")
@@ -252,18 +286,18 @@ def _taggings(block: _Block, scores: np.ndarray, width: int = 1, density: float
     owner = text_of[first] * width + beam
     spans = pa.table(
         {
-            "start_pos": block.tokens["start_pos"].take(first),
-            "end_pos": block.tokens["end_pos"].take(final),
+            "start_pos": block.texts["starts"].flatten().take(first),
+            "end_pos": block.texts["ends"].flatten().take(final),
             "label": pa.array([tag[2:] for tag in block.tags]).take(paths[first, beam]),
         }
     ).take(np.argsort(owner, kind="stable"))
     hypotheses = pa.table(
         {
             "score": (odds / odds.sum(axis=1, keepdims=True))[is_used],
-            "spans": _nest(spans, np.bincount(owner, minlength=gaps.size)[is_used.ravel()]),
+            "entities": _nest(spans, np.bincount(owner, minlength=gaps.size)[is_used.ravel()]),
         }
     )
-    return pa.table({"example_id": ids, "hypotheses": _nest(hypotheses, is_used.sum(axis=1))})
+    return _nest(hypotheses, is_used.sum(axis=1))
 
 
 def _nest(rows: pa.Table, sizes: np.ndarray) -> pa.ListArray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sortroom.operators.scaling import join_lookup
+from sortroom.operators.scaling import join_summary
 
 # The names by which a request asks for the intent classifier, the plain tagger and the swept one.
 CLASSIFIER = "classifier"
@@ -34,7 +34,7 @@ def plan_steps(requests: DataFrame, intent_rows: DataFrame, documents: DataFrame
         ("use_case_id", documents, "documents"),
     ):
         sizes = rows.groupBy(key).agg(F.count("*").alias(size))
-        steps = join_lookup(steps, sizes, key, "left", spread_by="build_id")
+        steps = join_summary(steps, sizes, key, "left", spread_by="build_id")
 
     name = F.col("model_name")
     size = F.when(name == CLASSIFIER, F.col("intent_rows")).otherwise(F.col("documents"))

@@ -25,7 +25,7 @@ from sortroom.functions.numbers import f1_percent, fraction_key, percent, sum_if
 from sortroom.functions.spans import OTHERS
 from sortroom.operators.gold import gold_spans, label_counts
 from sortroom.operators.predictions import with_model
-from sortroom.operators.scaling import FEW_SALTS, join_lookup, top_rows
+from sortroom.operators.scaling import join_lookup, join_summary, top_rows
 
 # Where an entity's matches may lie: in any document of the use case, or only in its own.
 Scope = Literal["corpus", "document"]
@@ -53,12 +53,12 @@ def places_in_label_order(documents: DataFrame) -> DataFrame:
 
 
 def match_entities(
-    entities: DataFrame, documents: DataFrame, places: DataFrame, salts: int = FEW_SALTS
+    entities: DataFrame, documents: DataFrame, places: DataFrame, salts: int = 4
 ) -> DataFrame:
     """Add the ``matches`` of ``places``, and whether the label ``is_annotated`` in the use case."""
     labels = label_counts(documents)
     labelled = (
-        join_lookup(entities, labels, ["use_case_id", "label"], "left", spread_by="prediction_id")
+        join_summary(entities, labels, ["use_case_id", "label"], "left", spread_by="prediction_id")
         .withColumn("is_annotated", F.col("spans").isNotNull())
         .drop("spans")
     )
@@ -154,7 +154,7 @@ def full_matrix(cells: DataFrame, documents: DataFrame, models: DataFrame) -> Da
     others = F.struct(F.lit(OTHERS).alias("column_label"), F.lit(0).cast("long").alias("annotated"))
     axes = label_counts(documents).groupBy("use_case_id").agg(sorted_list(axis_entry).alias("axis"))
     squares = (
-        join_lookup(models, axes, "use_case_id", "left", spread_by="model_id")
+        join_summary(models, axes, "use_case_id", "left", spread_by="model_id")
         .select("model_id", F.array_append(or_empty("axis"), others).alias("axis"))
         .select("model_id", "axis", F.explode("axis.column_label").alias("row_label"))
         .select("model_id", "row_label", F.inline("axis"))
@@ -191,7 +191,7 @@ def top_confused_texts(entries: DataFrame, limit: int) -> DataFrame:
 def with_annotated(models: DataFrame, documents: DataFrame) -> DataFrame:
     """Add ``annotated``, the number of annotated spans in the model's use case."""
     spans = documents.groupBy("use_case_id").agg(F.sum(F.size("entities")).alias("annotated"))
-    joined = join_lookup(models, spans, "use_case_id", "left", spread_by="model_id")
+    joined = join_summary(models, spans, "use_case_id", "left", spread_by="model_id")
     return joined.fillna({"annotated": 0})
 
 

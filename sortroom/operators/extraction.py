@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sortroom.operators import intents, tagger
-from sortroom.operators.scaling import join_lookup
+from sortroom.operators import routing, tagger
+from sortroom.operators.scaling import join_summary
 from sortroom.sources.folders import materialize
 
 
-def route_and_extract(mails: DataFrame, counts: DataFrame, taggers: tagger.Taggers) -> DataFrame:
+def route_and_extract(
+    mails: DataFrame, classifiers: routing.Classifiers, taggers: tagger.Taggers
+) -> DataFrame:
     """For distinct mails: the use case, whether it has a tagger, and if so the body's entities."""
     mails = mails.select("mail_id", "application_id", "body")
     served = taggers.profiles.select("use_case_id", F.lit(True).alias("tagged"))
-    routes = intents.route(mails, counts).select("mail_id", "use_case_id")
-    routes = join_lookup(routes, served, "use_case_id", "left", spread_by="mail_id")
+    routes = routing.route(mails, classifiers).select("mail_id", "use_case_id")
+    routes = join_summary(routes, served, "use_case_id", "left", spread_by="mail_id")
     routed = materialize(mails.join(routes, "mail_id").fillna({"tagged": False}))
     texts = routed.where("tagged").withColumnsRenamed({"mail_id": "example_id", "body": "sentence"})
     return (

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from sortroom.functions.arrays import or_empty
 from sortroom.functions.spans import OTHERS, alignment_flags, parse_spans, spans_fit, with_texts
-from sortroom.functions.text import fixed_width
+from sortroom.functions.tags import biluo_tags
+from sortroom.functions.text import fixed_width, tokens
 from sortroom.operators.scaling import add_up, with_computed
 
 ENTITY_FIELDS = ("ent_text", "label", "start_pos", "end_pos")
@@ -80,6 +81,18 @@ def label_sets(documents: DataFrame) -> DataFrame:
     )
 
 
+def tagged_tokens(documents: DataFrame) -> DataFrame:
+    """One row per token, with its BILUO ``tag``. Nothing is shuffled."""
+    sentence = F.col("sentence")
+    tags = biluo_tags(F.col("tokens"), F.col("entities"), sentence)
+    pairs = F.posexplode(F.arrays_zip("tokens", tags.alias("tag"))).alias("token_pos", "pair")
+    return (
+        with_computed(documents, tokens=tokens(sentence))
+        .select("example_id", pairs)
+        .select("example_id", "token_pos", "pair.tokens.*", "pair.tag")
+    )
+
+
 def misaligned_spans(documents: DataFrame) -> DataFrame:
     """The distinct spans that cut a word, start or end on white space, or overlap another."""
     unusable = F.filter(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from sortroom.functions.numbers import f1_percent, percent
 from sortroom.functions.times import utc_quarter
 from sortroom.operators import intents, splits
-from sortroom.operators.scaling import add_up, join_lookup
+from sortroom.operators.routing import Classifiers, classify
+from sortroom.operators.scaling import add_up, join_summary
 from sortroom.sources.folders import materialize
 
 # Ten weak smoothing strengths and the default one.
@@ -30,7 +31,7 @@ def predict(
 ) -> DataFrame:
     """Classify the labelled rows for which there is a classifier."""
     texts = rows.select("example_id", *keys, "use_case_id", "sentence")
-    classified = intents.classify(texts, counts, keys=keys, alphas=alphas)
+    classified = classify(texts, Classifiers.from_counts(counts, keys), alphas=alphas)
     return classified.where(F.col("trained").isNotNull())
 
 
@@ -91,7 +92,9 @@ def smoothing_errors(
     )
 
 
-def _accuracy_by_part(rows: DataFrame, part: str, trains_for) -> DataFrame:
+def _accuracy_by_part(
+    rows: DataFrame, part: str, trains_for: Callable[[Column, Column], Column]
+) -> DataFrame:
     """Test every part of an application's rows with a classifier fitted on some other parts.
 
     The texts are counted once, part by part. Each classifier is then a sum of those counts:
@@ -101,7 +104,7 @@ def _accuracy_by_part(rows: DataFrame, part: str, trains_for) -> DataFrame:
     parts = rows.groupBy("application_id").agg(F.collect_set(part).alias("parts"))
     served = F.filter("parts", lambda tested: trains_for(F.col(part), tested))
     counts = (
-        join_lookup(intents.fit(rows, keys), parts, "application_id", spread_by="term")
+        join_summary(intents.fit(rows, keys), parts, "application_id", spread_by="term")
         .withColumn(part, F.explode(served))
         .groupBy(*keys, "use_case_id", "term", "alpha")
         .agg(F.sum("n").alias("n"))

@@ -1,4 +1,4 @@
-"""One-against-rest multinomial naive Bayes, which routes a text to a use case of its application.
+"""One-against-rest multinomial naive Bayes, which tells an application's use cases apart.
 
 A classifier is nothing but a table of *counts*: how often each term occurs in each class. The empty
 term is counted once per training row and so holds the class sizes. Counts add up, so fitting is one
@@ -15,22 +15,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sortroom.functions.arrays import bind, sorted_list
-from sortroom.functions.numbers import fraction_key, sum_if, summable
+from sortroom.functions.arrays import sorted_list
+from sortroom.functions.numbers import fraction_key, sum_if
 from sortroom.functions.text import terms
-from sortroom.operators.scaling import FEW_SALTS, join_lookup, top_rows
+from sortroom.operators.scaling import join_summary, top_rows
 
 APPLICATION = ("application_id",)
 COUNT_KEY = ("application_id", "use_case_id", "term")
 ROW_TERM = ""
 DEFAULT_ALPHA = 1.0
-TIE_TOLERANCE = 1e-9
 
 
 def with_application(examples: DataFrame, use_cases: DataFrame, how: str = "inner") -> DataFrame:
     """Add the application that owns the example's use case. An inner join drops unowned rows."""
     owned = use_cases.where(F.col("application_id").isNotNull())
-    return join_lookup(examples, owned, "use_case_id", how, spread_by="example_id")
+    return join_summary(examples, owned, "use_case_id", how, spread_by="example_id")
 
 
 def check_rows(rows: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def merge(saved: DataFrame, update: DataFrame) -> DataFrame:
     )
     both = saved.unionByName(update).drop("alpha")
     return (
-        join_lookup(both, alphas, "application_id", spread_by="term")
+        join_summary(both, alphas, "application_id", spread_by="term")
         .groupBy(*COUNT_KEY)
         .agg(F.sum("n").alias("n"), F.max("alpha").alias("alpha"))
     )
@@ -87,32 +86,34 @@ def _class_sizes(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_class_sizes(counts: DataFrame) -> DataFrame:
     """The counts of real terms, each with its class's training rows and term occurrences."""
     real = counts.where(F.col("term") != ROW_TERM).select(*COUNT_KEY, "n")
-    return join_lookup(real, _class_sizes(counts, APPLICATION), COUNT_KEY[:2], spread_by="term")
+    return join_summary(real, _class_sizes(counts, APPLICATION), COUNT_KEY[:2], spread_by="term")
 
 
-def _profiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per classifier: its sorted ``classes`` with their sizes, its totals and its vocabulary size."""
+def profiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per classifier: its sorted ``classes`` with their sizes, its totals and vocabulary size."""
     vocabularies = counts.groupBy(*keys).agg((F.count_distinct("term") - 1).alias("vocabulary"))
+    sizes = F.struct("use_case_id", "class_docs", "class_terms")
     return (
         _class_sizes(counts, [*keys, "alpha"])
+        .unionByName(vocabularies, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(
-            sorted_list(F.struct("use_case_id", "class_docs", "class_terms")).alias("classes"),
+            sorted_list(F.when(F.col("use_case_id").isNotNull(), sizes)).alias("classes"),
             F.sum("class_docs").alias("trained"),
             F.sum("class_terms").alias("all_terms"),
             F.max("alpha").alias("alpha"),
+            F.max("vocabulary").alias("vocabulary"),
         )
-        .join(vocabularies, list(keys))
     )
 
 
-def _evidence(n: Column, rest_n: Column, alpha: Column) -> Column:
+def evidence(n: Column, rest_n: Column, alpha: Column) -> Column:
     """The part of a term's weight that depends on the term."""
     return F.log((n + alpha) / (rest_n + alpha))
 
 
-def _size_penalty(class_terms: Column, alpha: Column) -> Column:
-    """The part of a term's weight that depends only on the class."""
+def size_penalty(class_terms: Column, alpha: Column) -> Column:
+    """The part of a term's weight that depends only on the class, over a classifier's profile."""
     padding = alpha * F.col("vocabulary")
     return F.log((F.col("all_terms") - class_terms + padding) / (class_terms + padding))
 
@@ -122,14 +123,14 @@ def term_weights(counts: DataFrame) -> DataFrame:
 
     A class without terms gets one row with the empty term, ``n`` 0 and no weight.
     """
-    classes = _profiles(counts, APPLICATION).select(
+    classes = profiles(counts, APPLICATION).select(
         "application_id", "vocabulary", "all_terms", F.inline("classes")
     )
     n, alpha, is_term = F.col("n"), F.col("alpha"), F.col("term") != ROW_TERM
     rest_n = F.sum(n).over(Window.partitionBy("application_id", "term")) - n
-    weight = _evidence(n, F.col("rest_n"), alpha) + _size_penalty(F.col("class_terms"), alpha)
+    weight = evidence(n, F.col("rest_n"), alpha) + size_penalty(F.col("class_terms"), alpha)
     return (
-        join_lookup(counts.withColumn("rest_n", rest_n), classes, COUNT_KEY[:2], spread_by="term")
+        join_summary(counts.withColumn("rest_n", rest_n), classes, COUNT_KEY[:2], spread_by="term")
         .where(is_term | (F.col("class_terms") == 0))
         .select(
             *COUNT_KEY,
@@ -145,112 +146,8 @@ def top_terms(counts: DataFrame, limit: int) -> DataFrame:
     class_counts = counts.where(F.col("term") == ROW_TERM).groupBy("application_id").count()
     contested = class_counts.where(F.col("count") > 1).select("application_id")
     weights = term_weights(counts).where(F.col("term") != ROW_TERM)
-    weights = join_lookup(weights, contested, "application_id", "semi", spread_by="term")
+    weights = join_summary(weights, contested, "application_id", "semi", spread_by="term")
     order = [fraction_key(F.col("n") + 1, F.col("rest_n") + 1).desc(), "term"]
     return top_rows(weights, ["application_id", "use_case_id"], order, limit, "term_rank").select(
         "use_case_id", "term_rank", "application_id", "term", "n", "rest_n", "weight"
     )
-
-
-def _sum_evidence(
-    texts: DataFrame, counts: DataFrame, keys: Sequence[str], alphas: Sequence[Column]
-) -> DataFrame:
-    """Replace each text's ``terms`` by sums over those that its classifier knows.
-
-    ``known`` counts them. ``base`` is their evidence for a class that has seen none of them, and
-    ``gains`` maps a class to what it gets on top; both hold one value per alpha. So only the pairs
-    of term and class that occurred in training are ever touched, and they are spelled out after
-    the last shuffle.
-    """
-    carried = [name for name in texts.columns if name != "terms"]
-    vocabulary = (
-        counts.where(F.col("term") != ROW_TERM)
-        .groupBy(*keys, "term")
-        .agg(
-            F.collect_list(F.struct(F.col("use_case_id").alias("class_id"), "n")).alias("seen"),
-            F.sum("n").alias("term_n"),
-            F.max("alpha").alias("alpha"),
-        )
-    )
-    n, term_n, once = F.col("seen.n"), F.col("term_n"), F.col("position") == 0
-    unseen = [_evidence(F.lit(0), term_n, alpha) for alpha in alphas]
-    gains = [_evidence(n, term_n - n, alpha) - base for alpha, base in zip(alphas, unseen)]
-    class_gain = F.when(F.col("class_id").isNotNull(), F.struct("class_id", "gain"))
-    occurrences = texts.select(*carried, F.explode_outer("terms").alias("term"))
-    return (
-        join_lookup(
-            occurrences, vocabulary, [*keys, "term"], "left", spread_by=carried, salts=FEW_SALTS
-        )
-        .repartition(*carried)
-        .select(*carried, "term_n", "alpha", F.posexplode_outer("seen").alias("position", "seen"))
-        .groupBy(*carried, "seen.class_id")
-        .agg(
-            F.count_if(once).alias("known"),
-            F.array(*(sum_if(once, summable(base)) for base in unseen)).alias("base"),
-            F.array(*(F.sum(summable(gain)) for gain in gains)).alias("gain"),
-        )
-        .groupBy(*carried)
-        .agg(
-            F.sum("known").alias("known"),
-            F.array(*(F.sum(F.col("base")[i]) for i in range(len(alphas)))).alias("base"),
-            F.map_from_entries(F.collect_list(class_gain)).alias("gains"),
-        )
-    )
-
-
-def _class_scores(index: int, alpha: Column) -> Column:
-    def score(c: Column) -> Column:
-        prior = F.log(c.class_docs / (F.col("trained") - c.class_docs))
-        penalty = F.when(F.col("known") > 0, _size_penalty(c.class_terms, alpha)).otherwise(0.0)
-        gain = F.coalesce(F.try_element_at("gains", c.use_case_id)[index], F.lit(0.0))
-        log_odds = prior + F.col("known") * penalty + F.col("base")[index] + gain
-        return F.struct(
-            c.use_case_id.alias("use_case_id"),
-            F.when(F.size("classes") > 1, log_odds).alias("log_odds"),
-        )
-
-    return F.when(F.col("has_text"), F.transform("classes", score))
-
-
-def _choose(scores: Column) -> Column:
-    """The best class. A tie goes to the highest id, but between two classes to the lower."""
-
-    def tied_with(best: Column) -> Column:
-        return F.filter(scores, lambda s: best.isNull() | (s.log_odds >= best - TIE_TOLERANCE))
-
-    tied = bind(F.array_max(scores["log_odds"]), tied_with)
-    return F.element_at(tied, F.when(F.size(scores) == 2, 1).otherwise(-1))
-
-
-def classify(
-    texts: DataFrame,
-    counts: DataFrame,
-    text: str = "sentence",
-    keys: Sequence[str] = APPLICATION,
-    alphas: Sequence[float] | None = None,
-) -> DataFrame:
-    """Replace the column ``text`` by ``scores``, one per class, and the ``choice`` among them.
-
-    Both are null without a text or a classifier, and a lone class has no log-odds. ``trained``
-    counts the classifier's training rows. The other columns of ``texts`` must identify a row and
-    travel with each of its terms, so pass only a few. With ``alphas``, a text is scored once for
-    each of these smoothing strengths, told apart by ``alpha_index``, in place of the saved one.
-    """
-    carried = [name for name in texts.columns if name != text]
-    strengths = [F.col("alpha")] if alphas is None else [F.lit(alpha) for alpha in alphas]
-    bags = texts.select(
-        *carried, F.col(text).isNotNull().alias("has_text"), terms(F.col(text)).alias("terms")
-    )
-    summed = _sum_evidence(bags, counts, keys, strengths)
-    scores = F.array(*(_class_scores(i, alpha) for i, alpha in enumerate(strengths)))
-    return (
-        join_lookup(summed, _profiles(counts, keys), keys, "left", spread_by=carried)
-        .select(*carried, "trained", F.posexplode(scores).alias("alpha_index", "scores"))
-        .withColumn("choice", _choose(F.col("scores")))
-    )
-
-
-def route(mails: DataFrame, counts: DataFrame) -> DataFrame:
-    """Replace the body of distinct mails by the chosen ``use_case_id`` and its ``log_odds``."""
-    kept = [name for name in mails.columns if name != "body"]
-    return classify(mails, counts, text="body").select(*kept, "choice.*")

@@ -6,13 +6,13 @@ model_id, use_case_id and a threshold that is never null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sortroom.functions.arrays import or_empty
+from sortroom.functions.arrays import or_empty, runs, sorted_distinct
 from sortroom.functions.hypotheses import DEFECTS, defect, ranked_hypotheses, sound_hypotheses
 from sortroom.operators.gold import ENTITY_FIELDS, gold_spans
-from sortroom.operators.scaling import FEW_SALTS, join_lookup, top_rows
+from sortroom.operators.scaling import join_lookup, join_summary, top_rows
 
 # The threshold of a registered model that has none stored.
 DEFAULT_THRESHOLD = 0.10
@@ -27,13 +27,13 @@ def registered_models(registry: DataFrame) -> DataFrame:
 def with_model(predictions: DataFrame, models: DataFrame, *columns: str) -> DataFrame:
     """The predictions of known models, with some of their model's columns."""
     lookup = models.select("model_id", *columns)
-    return join_lookup(predictions, lookup, "model_id", spread_by="prediction_id")
+    return join_summary(predictions, lookup, "model_id", spread_by="prediction_id")
 
 
 def per_model(documents: DataFrame, models: DataFrame) -> DataFrame:
     """Each document once for every model of its use case."""
     lookup = models.select("model_id", "use_case_id")
-    return join_lookup(documents, lookup, "use_case_id", spread_by="example_id")
+    return join_summary(documents, lookup, "use_case_id", spread_by="example_id")
 
 
 def latest_predictions(predictions: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def matched_counts(documents: DataFrame, predictions: DataFrame, models: DataFra
     annotated = gold_spans(documents).groupBy(*keys).agg(F.count("*").alias("annotated_n"))
     predicted = predicted_counts(predictions, models).withColumnRenamed("n", "predicted_n")
     matched = join_lookup(
-        predicted, annotated, keys, spread_by=["model_id", "start_pos"], salts=FEW_SALTS
+        predicted, annotated, keys, spread_by=["model_id", "start_pos"]
     )
     pairs = F.col("predicted_n") * F.col("annotated_n")
     return matched.select(
@@ -100,7 +100,7 @@ def attach_by_text(documents: DataFrame, predictions: DataFrame, models: DataFra
     )
     texts = per_model(documents.withColumn("digest", digest), models)
     attached = join_lookup(
-        texts, by_text, ["model_id", "digest"], "left", spread_by="example_id", salts=FEW_SALTS
+        texts, by_text, ["model_id", "digest"], "left", spread_by="example_id"
     )
     return attached.fillna({"candidates": 0}).select(
         "model_id", "example_id", "candidates", "last.*"
@@ -108,19 +108,25 @@ def attach_by_text(documents: DataFrame, predictions: DataFrame, models: DataFra
 
 
 def entity_confidence(predictions: DataFrame) -> DataFrame:
-    """Per prediction and entity, the summed scores of the sound hypotheses that contain it."""
-    ranked = F.posexplode(ranked_hypotheses(F.col("beams"))).alias("rank", "hypothesis")
-    # One shuffle of the nested rows serves both groupings of the flat ones.
-    votes = (
-        predictions.repartition("prediction_id")
-        .select("prediction_id", "model_id", ranked)
-        .select("prediction_id", "model_id", "rank", "hypothesis.score", F.inline("hypothesis.entities"))
-        .distinct()
-    )
-    return votes.groupBy("prediction_id", *ENTITY_FIELDS, "model_id").agg(
-        F.count("*").cast("int").alias("hypotheses"),
-        F.sum("score").alias("confidence"),
-        (F.min("rank") == 0).alias("in_best"),
+    """Per prediction and entity, the summed scores of the sound hypotheses that contain it.
+
+    The grouping happens inside each row, without a shuffle.
+    """
+
+    def votes_of(hypothesis: Column, rank: Column) -> Column:
+        fields = rank.alias("rank"), hypothesis.score.alias("score")
+        return F.transform(hypothesis.entities, lambda e: F.struct(e.alias("entity"), *fields))
+
+    all_votes = F.flatten(F.transform(ranked_hypotheses(F.col("beams")), votes_of))
+    by_entity = F.explode(runs(sorted_distinct(all_votes), "entity")).alias("votes")
+    first = F.col("votes")[0]
+    return predictions.select("prediction_id", "model_id", by_entity).select(
+        "prediction_id",
+        *(first.entity[name].alias(name) for name in ENTITY_FIELDS),
+        "model_id",
+        F.size("votes").alias("hypotheses"),
+        F.aggregate("votes", F.lit(0.0), lambda total, v: total + v.score).alias("confidence"),
+        (first.rank == 0).alias("in_best"),
     )
 
 
@@ -130,7 +136,7 @@ def hypothesis_tally(predictions: DataFrame, models: DataFrame) -> DataFrame:
     judged = predictions.select("prediction_id", "model_id", verdicts.alias("verdicts"))
     known = models.select("model_id", F.lit(True).alias("known"))
     total = F.size("verdicts")
-    return join_lookup(judged, known, "model_id", "left", spread_by="prediction_id").select(
+    return join_summary(judged, known, "model_id", "left", spread_by="prediction_id").select(
         "prediction_id",
         "model_id",
         F.col("known").isNotNull().alias("known_model"),

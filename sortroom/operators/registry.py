@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sortroom.functions.matrix_json import matrix_from_json
 from sortroom.functions.times import whole_seconds
-from sortroom.operators.scaling import FEW_SALTS, join_lookup, running_total, with_computed
+from sortroom.operators.scaling import join_lookup, running_total, with_computed
 
 MODEL_KEY = ["use_case_id", "model_name"]
 # Registered paths are relative to the folder of this name.
@@ -53,7 +53,7 @@ def _save_order() -> Column:
 def mark_inserts(saves: DataFrame, registry: DataFrame) -> DataFrame:
     """Add ``inserts``, which says that the save's model is not in the registry."""
     known = registry.select(*MODEL_KEY, F.lit(False).alias("inserts")).distinct()
-    marked = join_lookup(saves, known, MODEL_KEY, "left", spread_by="save_id", salts=FEW_SALTS)
+    marked = join_lookup(saves, known, MODEL_KEY, "left", spread_by="save_id")
     return marked.fillna({"inserts": True})
 
 

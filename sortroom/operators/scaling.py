@@ -9,25 +9,68 @@ from pyspark.sql import functions as F
 
 from sortroom.sources.folders import materialize
 
-# How many ways a key is spread. Each salt costs a copy of the lookup, so a lookup with a row per
-# model or use case gets many and one with a row per term or annotation gets few.
-MANY_SALTS = 32
-FEW_SALTS = 4
+# How many ways a key is spread. Each salt costs a copy of the other side, so a summary with a row
+# per model or use case gets many, and a lookup with a row per term or annotation gets few.
+_SUMMARY_SALTS = 32
+_LOOKUP_SALTS = 4
+# Spark reads a file in splits of at least this size, though parsing far less already fills a task.
+_SMALLEST_SPLIT = 4 << 20
+_BYTES_WORTH_A_TASK = 256 << 10
 
+Names = str | Sequence[str]
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+def _listed(names: Names) -> list[str]:
+    return [names] if isinstance(names, str) else list(names)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The parallelism that the session has chosen for shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner puts the rows within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
+def measured(summary: DataFrame) -> DataFrame:
+    """A summary whose true size the planner knows, where that might allow a broadcast.
+
+    Spark estimates an aggregate from its input. By the time adaptive execution sees how small it
+    is, the large side of the join has been shuffled already. Writing it out first avoids that.
+    """
+    is_in_doubt = 0 < _broadcast_limit(summary) < _estimated_bytes(summary)
+    return materialize(summary) if is_in_doubt else summary
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Deal out by its first column a table that is too small to be read by all cores.
+
+    This comes ahead of costly work on each row. A large table is left as it is.
+    """
+    size, cores = _estimated_bytes(table), table.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    splits = 1 + size // _SMALLEST_SPLIT
+    return table.repartition(tasks, table.columns[0]) if tasks > splits else table
 
 
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
-    on: str | Sequence[str],
+    on: Names,
     how: str = "inner",
     *,
-    spread_by: str | Sequence[str],
-    salts: int = MANY_SALTS,
+    spread_by: Names,
+    salts: int = _LOOKUP_SALTS,
 ) -> DataFrame:
     """Join rows whose key may be hot with a lookup that has few rows per key.
 
@@ -36,13 +79,18 @@ def join_lookup(
     also gives both sides a shuffle of their own, which adaptive execution needs in order to split
     any partition that is still too large. ``how`` is inner, left, semi or anti.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(lookup):
-        return rows.join(lookup, keys, how)
-    spread = [spread_by] if isinstance(spread_by, str) else spread_by
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
+    if fits_broadcast(lookup):
+        return rows.join(lookup, _listed(on), how)
+    salt = F.pmod(F.xxhash64(*_listed(spread_by)), F.lit(salts)).cast("int")
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return rows.withColumn("_salt", salt).join(copies, [*_listed(on), "_salt"], how).drop("_salt")
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: Names, how: str = "inner", *, spread_by: Names
+) -> DataFrame:
+    """As ``join_lookup``, for a table with a few rows per model, use case or application."""
+    return join_lookup(rows, measured(summary), on, how, spread_by=spread_by, salts=_SUMMARY_SALTS)
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sortroom.functions.arrays import list_by, or_empty, sorted_list
 from sortroom.functions.numbers import sum_if
 from sortroom.operators import confusion
-from sortroom.operators.scaling import join_lookup, running_total, top_rows
+from sortroom.operators.scaling import join_summary, running_total, top_rows
 
 THRESHOLD_STEPS = 20
 _OWN_STEP = -1
@@ -122,7 +122,7 @@ def stale_models(documents: DataFrame, models: DataFrame) -> DataFrame:
     new_uses = F.filter("first_uses", lambda use: updated.isNull() | (use.since > updated))
     is_stale = F.col("status").eqNullSafe(True) & (F.col("new_examples") > 0)
     return (
-        join_lookup(models, first_uses, "use_case_id", "left", spread_by="model_id")
+        join_summary(models, first_uses, "use_case_id", "left", spread_by="model_id")
         .join(_examples_since_save(documents, models), "model_id")
         .select(
             *("model_id", "use_case_id", "examples", "new_examples"),

@@ -15,7 +15,7 @@ from sortroom.functions.numbers import f1_percent, percent
 from sortroom.functions.spans import span_keys
 from sortroom.operators.gold import declared_labels
 from sortroom.operators.predictions import latest_predictions, with_model
-from sortroom.operators.scaling import add_up, join_lookup, with_computed
+from sortroom.operators.scaling import add_up, join_summary, with_computed
 
 BEAM_DEPTHS = (1, 2, 4, 8, 16)
 TOTAL_LABEL = "ALL"
@@ -75,7 +75,7 @@ def limit_to_catalog(scored: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep only the annotations whose label is declared for the use case."""
     declared = declared_labels(catalog).select("use_case_id", F.col("labels").alias("declared"))
     wanted = F.filter("entities", lambda e: F.array_contains(or_empty("declared"), e.label))
-    joined = join_lookup(scored, declared, "use_case_id", "left", spread_by="example_id")
+    joined = join_summary(scored, declared, "use_case_id", "left", spread_by="example_id")
     return joined.withColumn("entities", wanted).drop("declared")
 
 
@@ -170,7 +170,7 @@ def regressions(
     outcomes = _annotation_outcomes(scored_examples(documents, predictions, rivals))
     by_first, by_second = F.col("by_first"), F.col("by_second")
     return (
-        join_lookup(outcomes, pairs, "use_case_id", spread_by="example_id")
+        join_summary(outcomes, pairs, "use_case_id", spread_by="example_id")
         .groupBy("use_case_id", *sides, "example_id", *_SPAN)
         .agg(
             F.max(F.when(model_id == F.col("first_model_id"), F.col("found"))).alias("by_first"),

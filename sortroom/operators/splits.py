@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sortroom.operators.scaling import join_lookup, running_total
+from sortroom.operators.scaling import join_summary, running_total
 
 FOLDS = 5
 HELD_OUT_FOLD = 3
@@ -46,5 +46,5 @@ def random_split(rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
             F.col("draw").alias("cut"),
         )
     )
-    marked = join_lookup(rows, cuts, "application_id", spread_by="example_id")
+    marked = join_summary(rows, cuts, "application_id", spread_by="example_id")
     return marked.withColumn("is_test", draw <= F.col("cut")).drop("cut")

@@ -12,10 +12,10 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortroom.functions.features import PRIOR_FEATURE
 from sortroom.operators import block_math, tagger
-from sortroom.operators.scaling import join_lookup
+from sortroom.operators.scaling import join_summary
 from sortroom.operators.tagger import Taggers
-from sortroom.operators.tokens import training_features
 from sortroom.sources.folders import materialize
 
 # The grid. Its single learning rate is recorded with the results; counting takes no steps.
@@ -24,22 +24,23 @@ ALPHAS = tuple(0.001 + 0.01 * step for step in range(10))
 DROPOUTS = tuple(0.10 + 0.05 * step for step in range(16))
 
 
-def _dropout_counts(token_rows: DataFrame, seed: int) -> DataFrame:
+def _dropout_counts(documents: DataFrame, seed: int) -> DataFrame:
     """Per parameter, ``kept`` lists the uses that survive each dropout rate."""
-    draw = F.xxhash64(F.lit(seed), "example_id", "start_pos", "feature") / 2.0**64 + 0.5
-    is_prior = F.col("feature") == block_math.PRIOR_FEATURE
+    draw = F.xxhash64(F.lit(seed), "example_id", "token_pos", "feature") / 2.0**64 + 0.5
+    is_prior = F.col("feature") == PRIOR_FEATURE
     return (
-        tagger.feature_uses(token_rows)
+        tagger.feature_uses(documents)
         .withColumn("draw", F.when(is_prior, 1.0).otherwise(draw))
         .groupBy(*tagger.PARAMETER)
         .agg(F.array(*(F.count_if(F.col("draw") >= rate) for rate in DROPOUTS)).alias("kept"))
     )
 
 
-def _grid_losses(token_rows: DataFrame, candidates: Taggers) -> DataFrame:
-    fetched = tagger.fetch_parameters(tagger.wanted_features(token_rows), candidates)
+def _grid_losses(documents: DataFrame, candidates: Taggers) -> DataFrame:
     losses = partial(block_math.grid_losses, alphas=ALPHAS)
-    sums = tagger.apply_to_blocks(token_rows, fetched, losses, tagger.LOSSES_SCHEMA)
+    sums = tagger.apply_to_blocks(
+        documents, candidates, losses, tagger.LOSSES_SCHEMA, tags=tagger.true_tags()
+    )
     return tagger.mean_losses(sums).withColumnRenamed("setting", "grid_index")
 
 
@@ -74,19 +75,18 @@ def sweep(documents: DataFrame, iterations: int = 1) -> tuple[DataFrame, Taggers
     """
     if iterations < 1:
         raise ValueError("a sweep needs at least one iteration")
-    token_rows = training_features(documents).dropna(subset="tag")
     profiles = tagger.describe(documents)
     counts, losses = [], []
     for iteration in range(iterations):
-        counted = materialize(_dropout_counts(token_rows, iteration))
-        scored = _grid_losses(token_rows, Taggers(profiles, counted))
+        counted = materialize(_dropout_counts(documents, iteration))
+        scored = _grid_losses(documents, Taggers(profiles, counted))
         counts.append(counted.withColumn("iteration", F.lit(iteration)))
         losses.append(scored.withColumn("iteration", F.lit(iteration)))
     counts, losses = (reduce(lambda a, b: a.unionByName(b), parts) for parts in (counts, losses))
     grid = materialize(_ranked_grid(profiles, losses))
     best = grid.where("is_best").select("use_case_id", "iteration", "grid_index", "alpha")
     parameters = (
-        join_lookup(counts, best, ["use_case_id", "iteration"], spread_by="feature")
+        join_summary(counts, best, ["use_case_id", "iteration"], spread_by="feature")
         .select(*tagger.PARAMETER, F.col("kept")[_dropout_index()].alias("n"), "alpha")
         .withColumn("correction", F.lit(0.0))
         .where(F.col("n") > 0)

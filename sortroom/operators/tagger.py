@@ -5,8 +5,8 @@ two parts. The first follows from its count ``n``, as in naive Bayes, so a first
 ``groupBy`` and a saved tagger is continued by adding counts. The second is a ``correction`` that
 further passes adjust; see ``passes``.
 
-No task holds a whole use case or a whole tagger. Texts are dealt out to blocks of even size, and
-each block is joined with the parameters of just the features that occur in it.
+Features are hashed to a fixed range, so a tagger's size is bounded however many texts it has seen.
+To apply taggers, Spark deals the texts out evenly and sends each task the taggers of its share.
 """
 
 from __future__ import annotations
@@ -19,13 +19,17 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from sortroom.functions.arrays import bind, or_empty
+from sortroom.functions.features import PRIOR_FEATURE, token_features
 from sortroom.functions.spans import with_texts
-from sortroom.functions.text import fixed_width
+from sortroom.functions.tags import bio_tags
+from sortroom.functions.text import fixed_width, tokens
 from sortroom.operators import block_math
-from sortroom.operators.scaling import join_lookup
-from sortroom.operators.tokens import BLOCK, text_features, training_features
+from sortroom.operators.placement import side_by_side
+from sortroom.operators.scaling import join_summary, shuffle_partitions, top_rows, with_computed
+from sortroom.sources.folders import materialize
 
 cloudpickle.register_pickle_by_value(block_math)
 
@@ -36,10 +40,13 @@ BEAM_WIDTH = 16
 BEAM_DENSITY = 0.0001
 # Counts from other use cases are smoothed more heavily, so that a use case's own outweigh them.
 BASE_ALPHA = 30.0
+# A general tagger remembers this many tags per feature, so its size does not grow with the labels.
+BASE_TAGS = 16
 
-LOSSES_SCHEMA = "use_case_id bigint, tokens bigint, losses array<bigint>"
-_SPANS = "array<struct<start_pos:int,end_pos:int,label:string>>"
-DECODED_SCHEMA = f"example_id bigint, hypotheses array<struct<score:double,spans:{_SPANS}>>"
+LOSSES_SCHEMA = "use_case_id bigint, tokens bigint, losses array<double>"
+TAGGINGS_TYPE = (
+    "array<struct<score:double,entities:array<struct<start_pos:int,end_pos:int,label:string>>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -58,6 +65,10 @@ class Taggers:
     parameters: DataFrame
     base: DataFrame | None = None
 
+    def materialized(self) -> Taggers:
+        """The same taggers, computed or gathered once for repeated use."""
+        return Taggers(materialize(self.profiles), materialize(self.parameters), self.base)
+
 
 def describe(documents: DataFrame) -> DataFrame:
     """The profiles of taggers that have been trained once on these documents."""
@@ -76,19 +87,40 @@ def describe(documents: DataFrame) -> DataFrame:
     )
 
 
-def feature_uses(token_rows: DataFrame) -> DataFrame:
-    """One row for each feature of each token."""
-    # For a plain explode, Spark would hash all features once more to check that there are any.
-    return token_rows.withColumn("feature", F.explode_outer("features")).drop("features")
+def _with_tokens(texts: DataFrame) -> DataFrame:
+    return with_computed(texts, tokens=tokens(F.col("sentence")))
+
+
+def true_tags() -> Column:
+    """The tags to learn for the ``tokens`` of an annotated document."""
+    return bio_tags(F.col("tokens"), F.col("entities"), F.col("sentence"))
+
+
+def feature_uses(documents: DataFrame) -> DataFrame:
+    """One row for each ``feature`` of each token that has a ``tag`` to learn.
+
+    The documents are first cut into even ranges of use case and id. That splits a large use case
+    and keeps a small one together, so that counting the rows mostly happens before the shuffle.
+    """
+    ranges = documents.select("use_case_id", "example_id", "sentence", "entities")
+    ranges = ranges.repartitionByRange(shuffle_partitions(documents), "use_case_id", "example_id")
+    described = F.arrays_zip(
+        true_tags().alias("tag"), token_features(F.col("tokens")).alias("features")
+    )
+    return (
+        _with_tokens(ranges)
+        .select("use_case_id", "example_id", F.posexplode(described).alias("token_pos", "token"))
+        .select("use_case_id", "example_id", "token_pos", "token.*")
+        .where(F.col("tag").isNotNull())
+        .withColumn("feature", F.explode("features"))
+        .drop("features")
+    )
 
 
 def fit(documents: DataFrame, alpha: float = DEFAULT_ALPHA) -> Taggers:
     """Train a fresh tagger for every use case in one pass."""
-    parameters = (
-        feature_uses(training_features(documents).dropna(subset="tag"))
-        .groupBy(*PARAMETER)
-        .agg(F.count("*").alias("n"), F.lit(alpha).alias("alpha"), F.lit(0.0).alias("correction"))
-    )
+    counts = feature_uses(documents).groupBy(*PARAMETER).agg(F.count("*").alias("n"))
+    parameters = counts.withColumns({"alpha": F.lit(alpha), "correction": F.lit(0.0)})
     return Taggers(describe(documents), parameters)
 
 
@@ -111,7 +143,7 @@ def continue_from(saved: Taggers, fresh: Taggers) -> Taggers:
     )
     retrained = fresh.profiles.select("use_case_id")
     parameters = (
-        join_lookup(saved.parameters, retrained, "use_case_id", "semi", spread_by="feature")
+        join_summary(saved.parameters, retrained, "use_case_id", "semi", spread_by="feature")
         .unionByName(fresh.parameters)
         .groupBy(*PARAMETER)
         .agg(*merged_parameter())
@@ -127,75 +159,60 @@ def merged_parameter(step: Column | float = 0.0) -> list[Column]:
 
 def pretrain(taggers: Taggers, min_use_cases: int) -> DataFrame:
     """A general tagger: the pooled counts of the features on which enough use cases agree."""
-    specific = taggers.parameters.where(F.col("feature") != block_math.PRIOR_FEATURE)
+    specific = taggers.parameters.where(F.col("feature") != PRIOR_FEATURE)
     pooled = specific.groupBy("feature", "tag").agg(
         F.sum("n").alias("n"), F.count("*").alias("use_cases")
     )
     return (
-        pooled.withColumn("reach", F.max("use_cases").over(Window.partitionBy("feature")))
+        top_rows(pooled, ["feature"], [F.desc("n"), "tag"], BASE_TAGS, "place")
+        .withColumn("reach", F.max("use_cases").over(Window.partitionBy("feature")))
         .where(F.col("reach") >= min_use_cases)
         .select("feature", "tag", "n", F.lit(BASE_ALPHA).alias("alpha"))
         .withColumn("correction", F.lit(0.0))
     )
 
 
-def wanted_features(token_rows: DataFrame) -> DataFrame:
-    """The distinct features of each block.
-
-    A block asks for each feature once, so the commonest feature of the largest use case is no
-    hotter a join key than that use case has blocks.
-    """
-    return feature_uses(token_rows).select(*BLOCK, "feature").distinct()
-
-
-def fetch_parameters(wanted: DataFrame, taggers: Taggers) -> DataFrame:
-    """Per block, the parameters of the features it wants.
-
-    Spark estimates both sides from the texts they stem from, a hundredth of their size, so it is
-    told not to broadcast them.
-    """
-    fetched = wanted.hint("merge").join(taggers.parameters, ["use_case_id", "feature"])
-    if taggers.base is None:
-        return fetched
-    heirs = taggers.profiles.where("pretrained").select("use_case_id")
-    inherited = join_lookup(wanted, heirs, "use_case_id", "semi", spread_by="feature")
-    return fetched.unionByName(inherited.hint("merge").join(taggers.base, "feature"))
-
-
 def apply_to_blocks(
-    token_rows: DataFrame,
-    fetched: DataFrame,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    texts: DataFrame,
+    taggers: Taggers,
+    work: Callable[[block_math.Block], pa.Table],
+    schema: StructType | str,
+    **columns: Column,
 ) -> DataFrame:
-    """Run ``work(tokens, parameters)`` on every block."""
-    # Both sides stem from the same texts; fresh column ids keep Spark from confusing their keys.
-    tokens, parameters = (rows.toDF(*rows.columns).groupBy(*BLOCK) for rows in (token_rows, fetched))
-    return tokens.cogroup(parameters).applyInArrow(block_math.in_parts(work), schema)
+    """Run ``work`` on every block. It gets the texts' features and offsets, and ``columns``."""
+    if taggers.base is not None:
+        origins = taggers.profiles.select("use_case_id", "pretrained")
+        texts = join_summary(texts, origins, "use_case_id", "left", spread_by="example_id")
+        columns["pretrained"] = F.col("pretrained")
+    rows = _with_tokens(side_by_side(texts, taggers.parameters, taggers.base)).select(
+        "use_case_id",
+        "parameters",
+        token_features(F.col("tokens")).alias("features"),
+        F.col("tokens.start_pos").alias("starts"),
+        F.col("tokens.end_pos").alias("ends"),
+        *(column.alias(name) for name, column in columns.items()),
+    )
+    return rows.mapInArrow(partial(block_math.map_blocks, work=work), schema)
 
 
 def mean_losses(block_losses: DataFrame) -> DataFrame:
     """Per use case and ``setting``, the place in ``losses``, the mean ``loss`` of a token."""
-    total = F.sum(F.col("units").cast("decimal(28,0)")).cast("double")
     return (
-        block_losses.select("use_case_id", "tokens", F.posexplode("losses").alias("setting", "units"))
+        block_losses.select("use_case_id", "tokens", F.posexplode("losses").alias("setting", "sum"))
         .groupBy("use_case_id", "setting")
-        .agg((total / block_math.UNIT / F.sum("tokens")).alias("loss"))
+        .agg(F.try_divide(F.sum("sum"), F.sum("tokens")).alias("loss"))
     )
 
 
-def with_hypotheses(texts: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Attach the blocks' taggings to their texts, with each span's text filled in."""
-
-    def spelled_out(wide: Column) -> Column:
-        def with_entities(h: Column) -> Column:
-            return F.struct(h.score.alias("score"), with_texts(h.spans, wide).alias("entities"))
+def _spelled_out(hypotheses: Column, text: Column) -> Column:
+    """The hypotheses with each span's text filled in."""
 
-        nothing = F.struct(F.lit(1.0).alias("score"), F.array().cast(_SPANS).alias("spans"))
-        return F.transform(F.coalesce("hypotheses", F.array(nothing)), with_entities)
+    def cut_from(wide: Column) -> Column:
+        return F.transform(
+            hypotheses, lambda h: h.withField("entities", with_texts(h.entities, wide))
+        )
 
-    hypotheses = bind(fixed_width(F.col("sentence")), spelled_out)
-    return texts.join(decoded, "example_id", "left").withColumn("hypotheses", hypotheses)
+    return bind(fixed_width(text), cut_from)
 
 
 def hypothesize(
@@ -203,13 +220,15 @@ def hypothesize(
 ) -> DataFrame:
     """Add ``hypotheses``, the exact ``width`` best taggings as (score, entities), best first.
 
-    ``texts`` needs a unique example_id, and a use_case_id and sentence that are not null. A text
-    without tokens, or whose use case has no tagger, gets one hypothesis without entities.
+    ``texts`` needs an example_id, and a use_case_id and sentence that are not null. A text without
+    tokens, or whose use case has no tagger, gets one hypothesis without entities.
     """
-    token_rows = text_features(texts)
-    fetched = fetch_parameters(wanted_features(token_rows), taggers)
     decode = partial(block_math.decode, width=width, density=density)
-    return with_hypotheses(texts, apply_to_blocks(token_rows, fetched, decode, DECODED_SCHEMA))
+    schema = StructType().add("text", texts.schema.toNullable())
+    schema = schema.add("hypotheses", DataType.fromDDL(TAGGINGS_TYPE))
+    decoded = apply_to_blocks(texts, taggers, decode, schema, text=F.struct(*texts.columns))
+    hypotheses = _spelled_out(F.col("hypotheses"), F.col("text.sentence"))
+    return decoded.select("text.*", hypotheses.alias("hypotheses"))
 
 
 def tag(texts: DataFrame, taggers: Taggers) -> DataFrame:

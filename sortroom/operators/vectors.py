@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sortroom.functions.arrays import list_by, runs
 from sortroom.functions.text import terms
-from sortroom.operators.scaling import FEW_SALTS, join_lookup, running_total
+from sortroom.operators.scaling import join_lookup, join_summary, running_total
 
 
 def term_counts(rows: DataFrame, *carried: str) -> DataFrame:
@@ -39,12 +39,11 @@ def count_vectors(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
         ["application_id", "term"],
         "left",
         spread_by="example_id",
-        salts=FEW_SALTS,
     )
     entries = list_by("term_index", F.struct("term_index", "n"))
     vectors = indexed.groupBy(*row).agg(
         entries["term_index"].alias("indices"), entries["n"].alias("counts")
     )
     sizes = vocabulary.groupBy("application_id").agg(F.count("*").alias("vocabulary_size"))
-    sized = join_lookup(vectors, sizes, "application_id", "left", spread_by="example_id")
+    sized = join_summary(vectors, sizes, "application_id", "left", spread_by="example_id")
     return sized.fillna({"vocabulary_size": 0}).select(*row, "vocabulary_size", "indices", "counts")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortroom.operators import intent_quality, intents, splits
-from sortroom.operators.scaling import add_up, join_lookup
+from sortroom.operators.routing import Classifiers, classify
+from sortroom.operators.scaling import add_up, join_summary
 from sortroom.plans import inputs
 from sortroom.plans.inputs import Ids, TrainingSource
 from sortroom.sources.folders import materialize
@@ -38,12 +39,14 @@ def _fit(spark: SparkSession, data: Data) -> tuple[DataFrame, DataFrame]:
     return held_out, materialize(intents.fit(training))
 
 
-def saved_classifiers(workspace: Workspace, data: Data) -> DataFrame:
+def saved_classifiers(workspace: Workspace, data: Data) -> Classifiers:
     """The workspace's classifiers, which are trained first if it has none."""
     store = classifier_store(workspace)
     if store.saves.committed():
-        return store.load()
-    return _train(workspace.spark, data, workspace, "tables", None)[0]
+        counts = store.load()
+    else:
+        counts, _ = _train(workspace.spark, data, workspace, "tables", None)
+    return Classifiers.from_counts(counts)
 
 
 def train_intent_classifiers(
@@ -68,7 +71,7 @@ def train_intent_classifiers_from_csv(
     """Train and save classifiers from the CSV exports, and try them on the held-out records."""
     counts, held_out = _train(spark, data, Workspace(spark, output_dir), "csv", application_ids)
     record = [F.col("example_id").alias("record_id"), "application_id", "use_case_id"]
-    return intents.classify(held_out.select(*record, "sentence"), counts).select(
+    return classify(held_out.select(*record, "sentence"), Classifiers.from_counts(counts)).select(
         *("record_id", "application_id", "use_case_id"),
         F.col("choice.use_case_id").alias("predicted_use_case_id"),
         "choice.log_odds",
@@ -144,7 +147,7 @@ def intent_smoothing_sweep(
     errors = intent_quality.smoothing_errors(held_out, counts)
     errors = workspace.table("smoothing_sweep").replace(errors)
     best = errors.where("is_best").select("application_id", F.col("alpha").alias("best"))
-    tuned = join_lookup(counts, best, "application_id", "left", spread_by="term")
+    tuned = join_summary(counts, best, "application_id", "left", spread_by="term")
     tuned = tuned.withColumn("alpha", F.coalesce("best", "alpha")).drop("best")
     classifier_store(workspace).save(tuned)
     return errors

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortroom.operators import extraction, intents
+from sortroom.operators import extraction, routing
 from sortroom.plans.classifiers import saved_classifiers
 from sortroom.plans.taggers import saved_taggers
 from sortroom.sources.folders import materialize
@@ -35,7 +35,7 @@ def route_mails(spark: SparkSession, data: Data, *, output_dir: OutputDir = None
     The classifiers in ``output_dir`` are used, and trained first if there are none.
     """
     workspace = Workspace(spark, output_dir)
-    routes = intents.route(_distinct_mails(spark, data), saved_classifiers(workspace, data))
+    routes = routing.route(_distinct_mails(spark, data), saved_classifiers(workspace, data))
     return _deliver(routes, workspace, "routed_mails")
 
 

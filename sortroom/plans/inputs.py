@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sortroom.functions.times import instant
 from sortroom.operators import csv_import, gold, intents, predictions
+from sortroom.operators.scaling import spread
 from sortroom.sources.folders import materialize
 from sortroom.sources.tables import Data, read_table
 from sortroom.sources.workspace import Workspace
@@ -48,22 +49,32 @@ def keep_accepted(checked: DataFrame, workspace: Workspace, name: str) -> DataFr
     return checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
+def stored_examples(spark: SparkSession, data: Data) -> DataFrame:
+    """The table of raw training examples."""
+    return spread(read_table(spark, data, "training_examples"))
+
+
+def stored_predictions(spark: SparkSession, data: Data) -> DataFrame:
+    """The table of what the registered taggers have proposed."""
+    return spread(read_table(spark, data, "predicted_docs"))
+
+
 def examples(
     spark: SparkSession, data: Data, workspace: Workspace, source: TrainingSource
 ) -> DataFrame:
     """The raw examples of a source. A CSV record's id serves as its example_id."""
     if source == "tables":
-        return read_table(spark, data, "training_examples")
+        return stored_examples(spark, data)
     if source != "csv":
         raise ValueError(f"the source must be 'tables' or 'csv', not {source!r}")
-    records = materialize(csv_import.parse_training_records(read_table(spark, data, "training_csv")))
-    accepted = keep_accepted(records, workspace, "training_csv")
+    records = csv_import.parse_training_records(read_table(spark, data, "training_csv"))
+    accepted = keep_accepted(materialize(records), workspace, "training_csv")
     return accepted.withColumnRenamed("record_id", "example_id").drop("csv_text")
 
 
 def documents(spark: SparkSession, data: Data) -> DataFrame:
     """The sound training examples as annotated documents, parsed anew by each use."""
-    return gold.annotated_documents(read_table(spark, data, "training_examples"))
+    return gold.annotated_documents(stored_examples(spark, data))
 
 
 def screened_documents(
@@ -82,10 +93,8 @@ def screened_documents(
 
 def intent_rows(spark: SparkSession, data: Data) -> DataFrame:
     """The examples that have a sentence and an application, held out or not."""
-    owned = intents.with_application(
-        read_table(spark, data, "training_examples"), read_table(spark, data, "use_cases")
-    )
-    return intents.usable_rows(owned)
+    use_cases = read_table(spark, data, "use_cases")
+    return intents.usable_rows(intents.with_application(stored_examples(spark, data), use_cases))
 
 
 def models(spark: SparkSession, data: Data) -> DataFrame:
@@ -95,8 +104,7 @@ def models(spark: SparkSession, data: Data) -> DataFrame:
 
 def evaluation(spark: SparkSession, data: Data) -> Evaluation:
     """Inputs for an evaluation that reads the annotations once."""
-    stored = read_table(spark, data, "predicted_docs")
-    return Evaluation(documents(spark, data), stored, models(spark, data))
+    return Evaluation(documents(spark, data), stored_predictions(spark, data), models(spark, data))
 
 
 def matrix_evaluation(spark: SparkSession, data: Data) -> Evaluation:
@@ -107,6 +115,6 @@ def matrix_evaluation(spark: SparkSession, data: Data) -> Evaluation:
 
 def screened_evaluation(spark: SparkSession, data: Data, workspace: Workspace) -> Evaluation:
     """Inputs for an evaluation, after quarantining the examples and hypotheses it cannot use."""
-    stored = read_table(spark, data, "predicted_docs")
+    stored = stored_predictions(spark, data)
     workspace.quarantine("hypotheses", predictions.rejected_hypotheses(stored))
     return Evaluation(screened_documents(spark, data, workspace), stored, models(spark, data))

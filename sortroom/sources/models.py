@@ -10,34 +10,45 @@ from pyspark.sql import functions as F
 from sortroom.operators.registry import MODELS_FOLDER
 from sortroom.operators.tagger import Taggers
 from sortroom.sources.model_files import ModelFiles
+from sortroom.sources.versions import Versions
 from sortroom.sources.workspace import Workspace
 
 _COUNTS = "application_id bigint, use_case_id bigint, term string, n bigint, alpha double"
-_PARAMETERS = "feature bigint, tag string, n bigint, alpha double, correction double"
+_PARAMETERS = "feature int, tag string, n bigint, alpha double, correction double"
 _PROFILE = (
     "struct<labels:array<string>,new_labels:array<string>,"
     "trained_on:bigint,examples_seen:bigint,runs:int,pretrained:boolean>"
 )
+_TAGGER_ROWS = f"use_case_id bigint, {_PARAMETERS}, profile {_PROFILE}"
 
 
 def classifier_store(workspace: Workspace) -> ModelFiles:
     """The classifiers' counts, each under ``classifiers/app-<id>-classifier.model``."""
-    layout = "classifiers/app-{}-classifier.model"
-    return ModelFiles(workspace.root / MODELS_FOLDER, "classifier", layout, "application_id", _COUNTS)
+    root, layout = workspace.root / MODELS_FOLDER, "classifiers/app-{}-classifier.model"
+    return ModelFiles(root, "classifier", layout, "application_id", _COUNTS)
 
 
-class TaggerStore:
-    """The taggers of one name, each under ``usecases/<id>/<name>/usecase_<id>.model``.
+def _to_rows(taggers: Taggers) -> DataFrame:
+    """Taggers as one table: their parameters, and one more row for each profile."""
+    details = F.struct(*taggers.profiles.drop("use_case_id").columns)
+    profiles = taggers.profiles.select("use_case_id", details.alias("profile"))
+    return taggers.parameters.unionByName(profiles, allowMissingColumns=True)
+
+
+def _from_rows(rows: DataFrame, base: DataFrame | None = None) -> Taggers:
+    is_profile = F.col("feature").isNull()
+    profiles = rows.where(is_profile).select("use_case_id", "profile.*")
+    return Taggers(profiles, rows.where(~is_profile).drop("profile"), base)
 
-    A tagger's folder holds its parameters and one more row with its profile.
-    """
+
+class TaggerStore:
+    """The taggers of one name, each under ``usecases/<id>/<name>/usecase_<id>.model``."""
 
     def __init__(self, workspace: Workspace, model_name: str):
-        self.model_name = model_name
-        self._root = workspace.root / MODELS_FOLDER
+        root = workspace.root / MODELS_FOLDER
         layout = f"usecases/{{}}/{model_name}/usecase_{{}}.model"
-        schema = f"use_case_id bigint, {_PARAMETERS}, profile {_PROFILE}"
-        self._files = ModelFiles(self._root, model_name, layout, "use_case_id", schema)
+        self._files = ModelFiles(root, model_name, layout, "use_case_id", _TAGGER_ROWS)
+        self.model_name = model_name
         self.saves = self._files.saves
         self.base = workspace.table(f"{MODELS_FOLDER}/pretrained/{model_name}")
 
@@ -48,20 +59,27 @@ class TaggerStore:
 
     def save(self, taggers: Taggers, token: str | None = None) -> None:
         """Replace the taggers of these use cases, unless the token is already in."""
-        details = [name for name in taggers.profiles.columns if name != "use_case_id"]
-        profiles = taggers.profiles.select("use_case_id", F.struct(*details).alias("profile"))
-        self._files.save(taggers.parameters.unionByName(profiles, allowMissingColumns=True), token)
+        self._files.save(_to_rows(taggers), token)
 
-    def load(self, use_case_ids: Collection[int] | None = None, token: str | None = None) -> Taggers:
+    def load(self, owners: Collection[int] | None = None, token: str | None = None) -> Taggers:
         """The newest taggers of some use cases or of all, or those saved with a token."""
-        rows = self._files.load(use_case_ids, token)
-        is_profile = F.col("feature").isNull()
-        return Taggers(
-            profiles=rows.where(is_profile).select("use_case_id", "profile.*"),
-            parameters=rows.where(~is_profile).drop("profile"),
-            base=self.load_base(),
-        )
+        return _from_rows(self._files.load(owners, token), self.load_base())
 
     def load_base(self) -> DataFrame | None:
         """The general tagger that pretrained taggers of this name build on, if there is one."""
         return self.base.read(_PARAMETERS) if self.base.committed() else None
+
+
+class TaggerDrafts:
+    """Taggers that are still in training and not yet served, each state of them as one table."""
+
+    def __init__(self, workspace: Workspace, run: str):
+        self._states = Versions(workspace.root / f"{MODELS_FOLDER}/drafts/{run}")
+
+    def save(self, taggers: Taggers, token: str) -> None:
+        """Store a state, unless its token is already in."""
+        self._states.write(_to_rows(taggers), token)
+
+    def load(self, token: str) -> Taggers:
+        """The state that was saved with a token."""
+        return _from_rows(self._states.read_version(token, _TAGGER_ROWS))

@@ -83,6 +83,18 @@ class Versions:
         yield version
         version.touch(_MARKER)
 
+    def write(
+        self, rows: DataFrame, token: str | None = None, partition_by: str | None = None
+    ) -> None:
+        """Commit rows as a new version, unless the token is already in."""
+        if not self.has(token):
+            with self.new_version(token) as version:
+                write_parquet(rows, version, partition_by)
+
+    def read_version(self, token: str, schema: StructType | str) -> DataFrame:
+        """The rows that were written with a token."""
+        return read_parquet(self.folder, self.committed(token), schema)
+
 
 class SnapshotTable(Versions):
     """A table whose content is its newest version. It allows one writer at a time."""
@@ -95,9 +107,7 @@ class SnapshotTable(Versions):
         self, rows: DataFrame, token: str | None = None, partition_by: str | None = None
     ) -> DataFrame:
         """Make ``rows`` the content, unless the token is already in, and read the table back."""
-        if not self.has(token):
-            with self.new_version(token) as version:
-                write_parquet(rows, version, partition_by)
+        self.write(rows, token, partition_by)
         return self.read(rows.schema).select(rows.columns)
 
 
@@ -110,6 +120,4 @@ class AppendTable(Versions):
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add rows, unless the token is already in."""
-        if not self.has(token):
-            with self.new_version(token) as version:
-                write_parquet(rows, version)
+        self.write(rows, token)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sortroom.operators.scaling import add_up
 from sortroom.sources.schemas import SCHEMAS
 from sortroom.sources.tables import Data, read_table
-from sortroom.sources.versions import SnapshotTable, Versions, read_parquet
+from sortroom.sources.versions import SnapshotTable, Versions
 from sortroom.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
@@ -55,10 +55,8 @@ def start(
         if arrivals.has(token):
             # Stateful steps commit their state only when the batch is read.
             batch.write.format("noop").mode("append").save()
-        else:
-            with arrivals.new_version(token) as folder:
-                batch.write.parquet(folder.path)
-        handle(read_parquet(arrivals.folder, arrivals.committed(token), batch.schema), token)
+        arrivals.write(batch, token)
+        handle(arrivals.read_version(token, batch.schema), token)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sortroom.operators import extraction, intents
+from sortroom.operators import extraction, routing
 from sortroom.plans.classifiers import saved_classifiers
 from sortroom.plans.taggers import saved_taggers
 from sortroom.sources.folders import materialize
@@ -33,10 +33,10 @@ def start_routing(
     mails: DataFrame, data: Data, workspace: Workspace, interval: str | None = None
 ) -> StreamingQuery:
     """Append every new mail, with the use case it is routed to, to ``ROUTED_TABLE``."""
-    counts = saved_classifiers(workspace, data)
+    classifiers = saved_classifiers(workspace, data).materialized()
 
     def handle(batch: DataFrame, token: str) -> None:
-        workspace.log(ROUTED_TABLE).append(intents.route(batch.drop("sent_at"), counts), token)
+        workspace.log(ROUTED_TABLE).append(routing.route(batch.drop("sent_at"), classifiers), token)
 
     return start(_first_deliveries(mails), workspace, "routing", handle, interval)
 
@@ -45,10 +45,11 @@ def start_extraction(
     mails: DataFrame, data: Data, workspace: Workspace, interval: str | None = None
 ) -> StreamingQuery:
     """Append every new mail's entities to ``ENTITIES_TABLE``, or the mail to ``UNTAGGED_TABLE``."""
-    counts, taggers = saved_classifiers(workspace, data), saved_taggers(workspace, data)
+    classifiers = saved_classifiers(workspace, data).materialized()
+    taggers = saved_taggers(workspace, data).materialized()
 
     def handle(batch: DataFrame, token: str) -> None:
-        results = materialize(extraction.route_and_extract(batch, counts, taggers))
+        results = materialize(extraction.route_and_extract(batch, classifiers, taggers))
         tagged = results.where("tagged").select("mail_id", "use_case_id", "entities")
         untagged = results.where(~F.col("tagged")).select("mail_id", "application_id", "use_case_id")
         workspace.log(ENTITIES_TABLE).append(tagged, token)
@@ -60,7 +61,7 @@ def start_extraction(
 def _hourly_volume(routed: DataFrame) -> DataFrame:
     """A mail is doubtful if even its best class is less likely than not."""
     hour = F.window(F.coalesce("sent_at", "received_at"), "1 hour").start
-    is_doubtful = F.col("log_odds") < -intents.TIE_TOLERANCE
+    is_doubtful = F.col("log_odds") < -routing.TIE_TOLERANCE
     is_late = F.col("received_at") > F.col("sent_at") + F.expr("INTERVAL 1 HOUR")
     return (
         routed.where(F.col("use_case_id").isNotNull())
@@ -78,10 +79,10 @@ def start_volume_counts(
     mails: DataFrame, data: Data, workspace: Workspace, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``VOLUME_TABLE`` current: routed mails per use case and hour of sending."""
-    counts = saved_classifiers(workspace, data)
+    classifiers = saved_classifiers(workspace, data).materialized()
 
     def handle(batch: DataFrame, token: str) -> None:
-        volume = _hourly_volume(intents.route(batch, counts))
+        volume = _hourly_volume(routing.route(batch, classifiers))
         add_to_totals(workspace.table(VOLUME_TABLE), volume, _HOUR_KEY, token)
 
     return start(_first_deliveries(mails), workspace, "volume", handle, interval)

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sortroom.functions.features import PRIOR_FEATURE
 from sortroom.operators import block_math
 
 TAG_SETS = [["O"], ["O", "B-a"], ["O", "B-a", "B-b", "I-a"], ["O", "B-", "B-b", "I-", "I-b"]]
@@ -22,7 +24,7 @@ def is_valid(path, tags):
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
 @given(
     tags=st.sampled_from(TAG_SETS),
-    lengths=st.lists(st.integers(1, 5), min_size=1, max_size=4),
+    lengths=st.lists(st.integers(0, 5), min_size=1, max_size=4),
     width=st.sampled_from([1, 3, 16]),
     max_gap=st.integers(0, 12),
     spread=st.sampled_from([2, 6, 40]),
@@ -36,7 +38,8 @@ def test_best_paths_are_the_exact_best(tags, lengths, width, max_gap, spread, se
     for text, (end, length) in enumerate(zip(np.cumsum(lengths), lengths)):
         own = scores[end - length : end]
         every = itertools.product(range(len(tags)), repeat=length)
-        totals = {p: own[range(length), p].sum() for p in every if is_valid(p, tags)}
+        valid = (path for path in every if is_valid(path, tags))
+        totals = {path: sum(own[i, tag] for i, tag in enumerate(path)) for path in valid}
         best = max(totals.values())
         expected = sorted(best - total for total in totals.values() if best - total <= max_gap)
         used = np.flatnonzero(gaps[text] <= max_gap)
@@ -46,43 +49,68 @@ def test_best_paths_are_the_exact_best(tags, lengths, width, max_gap, spread, se
         assert len(set(found)) == len(found)
 
 
-TOKENS = pa.table(
-    {
-        "use_case_id": [1, 1],
-        "example_id": [5, 5],
-        "start_pos": pa.array([4, 0], pa.int32()),
-        "end_pos": pa.array([7, 3], pa.int32()),
-        "features": [[0, 11], [0, 99]],
-        "tag": ["B-Day", "O"],
-    }
-)
-PARAMETERS = pa.table(
-    {
-        "use_case_id": [1, 1, 1],
-        "feature": [0, 0, 11],
-        "tag": ["O", "B-Day", "B-Day"],
-        "n": [5, 1, 1],
-        "kept": [[5, 5], [1, 1], [1, 0]],
-        "alpha": [0.1] * 3,
-        "correction": [0.0] * 3,
-    }
-)
+def parameter(feature, tag, n, kept):
+    return {"feature": feature, "tag": tag, "n": n, "kept": kept, "alpha": 0.1, "correction": 0.0}
+
+
+SIZES = [parameter(PRIOR_FEATURE, "O", 5, [5, 5]), parameter(PRIOR_FEATURE, "B-Day", 1, [1, 1])]
+DAY_FEATURE = [parameter(11, "B-Day", 1, [1, 0])]
 # Sizes 6 and 2 give the odds 1/3; feature 11 multiplies them by the root of 1 + 1 / (0.1 * 2/8).
 DAY_ODDS = math.sqrt(41) / 3
+DAY = {"start_pos": 4, "end_pos": 7, "label": "Day"}
+
+
+def text_row(use_case, pretrained=False):
+    return {
+        "use_case_id": use_case,
+        "parameters": None,
+        "features": [[PRIOR_FEATURE, 99], [PRIOR_FEATURE, 11]],
+        "starts": [0, 4],
+        "ends": [3, 7],
+        "tags": ["O", "B-Day"],
+        "text": "for Mon",
+        "pretrained": pretrained,
+    }
+
+
+def tagger_row(use_case, parameters):
+    return dict.fromkeys(text_row(use_case)) | {"use_case_id": use_case, "parameters": parameters}
+
+
+def run(work, rows=(tagger_row(1, SIZES + DAY_FEATURE), text_row(1)), batch_size=100):
+    batches = pa.Table.from_pylist(rows).to_batches(batch_size)
+    return [row for batch in block_math.map_blocks(batches, work) for row in batch.to_pylist()]
 
 
 def test_losses_match_the_hand_calculation():
     with_feature = math.log(1 + 1 / DAY_ODDS) + math.log(4 / 3)
     without = math.log(4) + math.log(4 / 3)
-    (single,) = block_math.examine(TOKENS, PARAMETERS)["losses"].drop_null().to_pylist()
-    (grid,) = block_math.grid_losses(TOKENS, PARAMETERS, [0.1])["losses"].to_pylist()
-    assert np.array(single + grid) / block_math.UNIT == pytest.approx(
-        [with_feature, with_feature, without], abs=1e-4
-    )
+    (grid,) = run(partial(block_math.grid_losses, alphas=[0.1]))
+    assert run(block_math.examine)[0]["losses"] == pytest.approx([with_feature], abs=1e-4)
+    assert grid["losses"] == pytest.approx([with_feature, without], abs=1e-4)
+
+
+def test_expectations_add_up_the_probabilities_of_a_features_tokens():
+    found = {(r["feature"], r["tag"]): r["expected"] for r in run(block_math.examine) if r["tag"]}
+    day = DAY_ODDS / (1 + DAY_ODDS)
+    sizes = {(PRIOR_FEATURE, "B-Day"): 0.25 + day, (PRIOR_FEATURE, "O"): 1.75 - day}
+    assert found == pytest.approx({(11, "B-Day"): day, **sizes}, abs=1e-4)
 
 
 def test_decoding_gives_the_probability_of_the_whole_tagging():
-    (hypotheses,) = block_math.decode(TOKENS, PARAMETERS, 16, 0.0001)["hypotheses"].to_pylist()
-    assert len(hypotheses) == 4
-    assert hypotheses[0]["spans"] == [{"start_pos": 4, "end_pos": 7, "label": "Day"}]
-    assert hypotheses[0]["score"] == pytest.approx(0.75 * DAY_ODDS / (1 + DAY_ODDS), abs=1e-4)
+    (row,) = run(partial(block_math.decode, width=16, density=0.0001))
+    best, *others = row["hypotheses"]
+    assert (best["entities"], len(others)) == ([DAY], 3)
+    assert best["score"] == pytest.approx(0.75 * DAY_ODDS / (1 + DAY_ODDS), abs=1e-4)
+
+
+@pytest.mark.parametrize("batch_size", [1, 2, 3, 100])
+@pytest.mark.parametrize("block_scores", [1, 1000])
+def test_each_text_meets_its_own_tagger_however_rows_are_cut(monkeypatch, batch_size, block_scores):
+    monkeypatch.setattr(block_math, "_BLOCK_SCORES", block_scores)
+    rows = [tagger_row(None, DAY_FEATURE)]
+    rows += [tagger_row(1, SIZES), tagger_row(1, DAY_FEATURE), text_row(1), text_row(1)]
+    rows += [tagger_row(2, SIZES + DAY_FEATURE), text_row(3)]
+    rows += [tagger_row(4, SIZES), text_row(4), tagger_row(5, SIZES), text_row(5, pretrained=True)]
+    decoded = run(partial(block_math.decode, width=1, density=1.0), rows, batch_size)
+    assert [row["hypotheses"][0]["entities"] for row in decoded] == [[DAY], [DAY], [], [], [DAY]]

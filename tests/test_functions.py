@@ -52,7 +52,6 @@ def test_tokens_carry_code_point_offsets(spark):
 def test_word_shapes(spark):
     words = ["Monday", "AB123", "größe", "-", "7"]
     assert apply(spark, text.word_shape, words) == ["Xx", "XXddd", "x", "-", "d"]
-    assert apply(spark, text.shape_outline, ["XXddd", "Xx"]) == ["Xd", "Xx"]
 
 
 def test_annotation_literals(spark):

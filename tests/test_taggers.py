@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sortroom.operators import gold, sweep, tagger
-from sortroom.operators.passes import TrainingSet
+from sortroom.operators.passes import examine
 from sortroom.plans import inbox, inputs, taggers
 from sortroom.sources.models import TaggerStore
 from sortroom.sources.workspace import Workspace
@@ -184,7 +184,7 @@ def test_sweep_keeps_the_tagger_whose_loss_it_reports(case):
     documents = inputs.documents(spark, data)
     grid, best = sweep.sweep(documents)
     repeated = keyed(rows(sweep.sweep(documents, iterations=2)[0]), "use_case_id", "grid_index")
-    actual = keyed(rows(TrainingSet(documents).examine(best).report()), "use_case_id")
+    actual = keyed(rows(examine(documents, best).report()), "use_case_id")
     grids = grouped(rows(grid), "use_case_id")
     for use_case, points in grids.items():
         assert sorted(point["grid_index"] for point in points) == list(range(160))
