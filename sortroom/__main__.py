@@ -31,13 +31,15 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in all_jobs().items():
         description, hints = inspect.getdoc(job), typing.get_type_hints(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.partition("\n")[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data", help="the folder that holds the input tables")
         command.add_argument("--result", help="a new folder for the result, which is else shown")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, **_option(hints[parameter.name]))
+                option = _option(hints[parameter.name])
+                command.add_argument(flag, default=parameter.default, **option)
     return parser
 
 

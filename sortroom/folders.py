@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -30,8 +31,13 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths below this folder that match a pattern."""
         depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._locate(pattern)) or []
-        return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
+        found = self._files.globStatus(self._locate(pattern))
+        if not found:
+            return []
+        # One text for all paths saves a call into the JVM for each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        lines = self._java("scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
+        return sorted("/".join(line.split("/")[-depth:]) for line in lines)
 
     def touch(self, name: str) -> None:
         """Create an empty file."""
@@ -39,14 +45,32 @@ class Folder:
 
     def move(self, source: str, target: str) -> None:
         """Move something within this folder to a place that is still free."""
-        destination = self._locate(target)
-        self._files.mkdirs(destination.getParent())
-        if not self._files.rename(self._locate(source), destination):
+        self._make_folder(target.rpartition("/")[0])
+        if not self._files.rename(self._locate(source), self._locate(target)):
             raise OSError(f"could not move {source} to {target} in {self.path}")
 
+    def remove_on_exit(self) -> None:
+        """Have a folder that this application has made for itself removed when it ends."""
+        self._files.deleteOnExit(self._hadoop_path(self.path))
+
+    def _make_folder(self, name: str) -> None:
+        # On a mounted file system, Hadoop would start a process for every level of the path.
+        if self._mounted_path:
+            os.makedirs(f"{self._mounted_path}/{name}", exist_ok=True)
+        else:
+            self._files.mkdirs(self._locate(name))
+
+    @cached_property
+    def _mounted_path(self) -> str | None:
+        uri = self._files.makeQualified(self._hadoop_path(self.path)).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path
+        return self._java("org.apache.hadoop.fs.Path")
 
     @cached_property
     def _files(self):
@@ -77,8 +101,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This computes them once, cuts their lineage and survives the loss of any executor. Unlike a
-    checkpoint it also lets each reader prune columns, and tells the planner their true size.
+    checkpoint it also lets each reader prune columns, and tells the planner their true size. The
+    folder that is made for them goes when the application ends.
     """
-    path = new_shared_folder(rows.sparkSession, "scratch").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    scratch = new_shared_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(scratch.path, mode="errorifexists")
+    scratch.remove_on_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(scratch.path)

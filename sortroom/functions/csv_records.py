@@ -17,7 +17,7 @@ _ZONED_TIME = (
 
 
 def record_fields(record: Column, width: int) -> Column:
-    """The unquoted fields, empty ones null; null unless the text is a record of ``width`` fields."""
+    """The unquoted fields of a record of ``width`` fields, empty ones null; else null."""
 
     def unquoted(field: Column) -> Column:
         value = F.regexp_replace(field, r'\A"|"\z|"(")', "$1")

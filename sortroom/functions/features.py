@@ -1,4 +1,8 @@
-"""What an entity tagger knows about a token. Changing any of this invalidates saved taggers."""
+"""What an entity tagger knows about a token. Changing any of this invalidates saved taggers.
+
+A *template* is one way of looking at a token, such as "the word before it". What it sees is hashed
+to one of its ``SLOTS``, and the number of a *feature* is ``template * SLOTS + slot``.
+"""
 
 from __future__ import annotations
 
@@ -8,40 +12,43 @@ from pyspark.sql import functions as F
 from sortroom.functions.arrays import bind
 from sortroom.functions.text import word_shape
 
-# Features are hashed to this many bits, which bounds a tagger's size however much it has read.
-FEATURE_BITS = 18
-# Every token has this feature, so its counts are the sizes of the tags.
-PRIOR_FEATURE = -1
-
-# The other features: the token's word, the three words before it, and the shapes on either side.
-# Each names a property, and the distances of the tokens whose values it combines.
-_TEMPLATES = (
-    ("word", (0,)),
-    ("word", (-1,)),
-    ("word", (-2,)),
-    ("word", (-3,)),
-    ("shape", (-1, 0)),
-    ("shape", (0, 1)),
-)
-FEATURES_PER_TOKEN = 1 + len(_TEMPLATES)
+# This bounds a tagger's size, however much it has read.
+SLOTS = 1 << 16
+# The first template sees nothing. So every token has this feature, and its counts size the tags.
+PRIOR_FEATURE = 0
+_WORDS_BACK = 3
+TEMPLATES = 4 + _WORDS_BACK
 
 
-def _combine(properties: dict[str, Column]) -> Column:
-    def slot(template: int, i: Column) -> Column:
-        name, distances = _TEMPLATES[template]
-        values = (F.get(properties[name], i + distance) for distance in distances)
-        return F.shiftrightunsigned(F.hash(F.lit(template), *values), 32 - FEATURE_BITS)
+def _slot(*values: Column) -> Column:
+    return F.hash(*values).bitwiseAND(SLOTS - 1)
 
-    def features(_: Column, i: Column) -> Column:
-        return F.array(F.lit(PRIOR_FEATURE), *(slot(t, i) for t in range(len(_TEMPLATES))))
 
-    return F.transform(properties["word"], features)
+def word_slots(tokens: Column) -> Column:
+    """The slot of each token's word, whatever its case."""
+    return F.transform(tokens, lambda token: _slot(F.lower(token)))
 
 
-def token_features(tokens: Column) -> Column:
-    """For each of a text's tokens, an array of its ``FEATURES_PER_TOKEN`` features."""
-    words = F.transform(tokens, lambda token: F.hash(F.lower(token.token)))
+def border_slots(tokens: Column) -> Column:
+    """For the place before each token and after the last, the slot of the two shapes around it."""
     # No token holds a blank, so all of them can be reshaped in one go.
-    shape_texts = F.split(word_shape(F.array_join(tokens["token"], " ")), " ")
-    shapes = F.transform(shape_texts, lambda shape: F.hash(shape))
-    return bind(words, lambda w: bind(shapes, lambda s: _combine({"word": w, "shape": s})))
+    spaced = F.concat(F.array_join(tokens, " "), F.lit(" "))
+
+    def pair_up(shapes: Column) -> Column:
+        return F.transform(shapes, lambda shape, i: _slot(F.get(shapes, i - 1), shape))
+
+    return bind(F.split(word_shape(spaced), " "), pair_up)
+
+
+def template_slots(words: Column, borders: Column) -> list[Column]:
+    """Per template, an array with each token's slot.
+
+    They are the prior, the token's word and the words before it, and its two borders.
+    """
+    count = F.array_size(words)
+    padded = F.concat(F.array_repeat(F.lit(0), _WORDS_BACK), words)
+    return [
+        F.array_repeat(F.lit(PRIOR_FEATURE), count),
+        *(F.slice(padded, 1 + shift, count) for shift in range(1 + _WORDS_BACK)),
+        *(F.slice(borders, 1 + shift, count) for shift in (0, 1)),
+    ]

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sortroom.functions.arrays import bind, sorted_distinct
-from sortroom.functions.text import ends_token, fixed_width, slice_text, starts_token
+from sortroom.functions.text import ends_token, slice_text, starts_token
 
 # The label under which evaluation files whatever matches no annotation; annotators may not use it.
 OTHERS = "others"
@@ -75,20 +75,20 @@ def span_keys(entities: Column) -> Column:
     return F.sort_array(F.array_distinct(keys))
 
 
-def alignment_flags(entities: Column, text: Column) -> Column:
-    """The distinct spans, each with ``ent_text``, ``bad_start``, ``bad_end`` and ``overlapping``.
+def alignment_flags(entities: Column, wide: Column) -> Column:
+    """The sorted distinct spans, with ``bad_start``, ``bad_end`` and ``overlapping``.
 
-    With spans sorted by start and their ends sorted separately, the i spans before a span have all
-    ended exactly if the i-th smallest end is not past its start. So no pairs need comparing.
+    ``wide`` is a ``fixed_width`` text that is already computed. With spans sorted by start and
+    their ends sorted separately, the i spans before a span have all ended exactly if the i-th
+    smallest end is not past its start. So no pairs need comparing.
     """
 
-    def flagged(wide: Column, spans: Column) -> Column:
+    def flagged(spans: Column) -> Column:
         def flag(s: Column, i: Column, ends: Column) -> Column:
             meets_earlier = F.get(ends, i - 1) > s.start_pos
             meets_later = F.get(spans, i + 1).start_pos < s.end_pos
             return F.struct(
                 *(s[name].alias(name) for name in ("start_pos", "end_pos", "label")),
-                slice_text(wide, s.start_pos, s.end_pos).alias("ent_text"),
                 (~starts_token(wide, s.start_pos)).alias("bad_start"),
                 (~ends_token(wide, s.end_pos)).alias("bad_end"),
                 F.coalesce(meets_earlier | meets_later, F.lit(False)).alias("overlapping"),
@@ -97,5 +97,10 @@ def alignment_flags(entities: Column, text: Column) -> Column:
         sorted_ends = F.sort_array(spans["end_pos"])
         return bind(sorted_ends, lambda ends: F.transform(spans, lambda s, i: flag(s, i, ends)))
 
-    distinct = sorted_distinct(F.transform(entities, lambda e: span(e.start_pos, e.end_pos, e.label)))
-    return bind(fixed_width(text), lambda wide: bind(distinct, lambda spans: flagged(wide, spans)))
+    spans = F.transform(entities, lambda e: span(e.start_pos, e.end_pos, e.label))
+    return bind(sorted_distinct(spans), flagged)
+
+
+def is_misaligned(flagged: Column) -> Column:
+    """Whether a span of ``alignment_flags`` is of no use to a token tagger."""
+    return flagged.bad_start | flagged.bad_end | flagged.overlapping

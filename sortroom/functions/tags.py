@@ -1,4 +1,8 @@
-"""Per-token tags from annotated character spans, worked out inside the row in linear time."""
+"""Per-token tags from annotated character spans, worked out inside the row.
+
+The text is cut into the stretches between spans and within them. Counting each stretch's tokens
+gives the runs of equal tags, so the work is done per span and no token is compared with any.
+"""
 
 from __future__ import annotations
 
@@ -8,70 +12,81 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sortroom.functions.arrays import bind
-from sortroom.functions.spans import alignment_flags
+from sortroom.functions.spans import alignment_flags, is_misaligned
+from sortroom.functions.text import cuts_word, fixed_width, slice_text, tokens, width_of
 
 OUTSIDE = "O"
 UNUSABLE = "-"
-_NO_SPAN = -1
+
+# Gives the tags of a span's tokens from the span, with its alignment flags, and their number.
+SpanTags = Callable[[Column, Column], Column]
 
 
-def _character_owners(spans: Column) -> Column:
-    """For each character up to the last span's end, the position of a sorted span that holds it.
+def _tag_runs(wide: Column, spans: Column, ends: Column, span_tags: SpanTags) -> Column:
+    """Tag a text whose ``spans`` are sorted by start, and their ``ends`` on their own.
 
-    Pairing the sorted starts with the sorted ends covers the same characters as the spans do. It
-    swaps owners only among spans that overlap, and those are all unusable anyway.
+    Pairing those starts with those ends covers the same characters as the spans do. It mixes up
+    only spans that overlap, and these are all unusable anyway.
     """
 
-    def stretches(ends: Column) -> Column:
-        def stretch(span: Column, i: Column) -> Column:
-            done = F.zeroifnull(F.get(ends, i - 1))
-            first = F.greatest(span.start_pos, done)
-            gap = F.array_repeat(F.lit(_NO_SPAN), first - done)
-            return F.concat(gap, F.array_repeat(i, ends[i] - first))
+    def token_count(start: Column, end: Column) -> Column:
+        return F.size(tokens(slice_text(wide, start, end)))
+
+    def whole_tokens(start: Column, end: Column) -> Column:
+        """The tokens wholly between two offsets; negative if both lie inside the same word."""
+        cuts = cuts_word(wide, start).cast("int") + cuts_word(wide, end).cast("int")
+        return token_count(start, end) - cuts
+
+    def end_before(i: Column) -> Column:
+        return F.zeroifnull(F.get(ends, i - 1))
+
+    def up_to_end_of(span: Column, i: Column) -> Column:
+        start = F.greatest(span.start_pos, end_before(i))
+
+        def with_gap(gap: Column) -> Column:
+            own = token_count(start, ends[i]) - (gap < 0).cast("int")
+            return F.concat(F.array_repeat(F.lit(OUTSIDE), gap), span_tags(span, own))
 
-        return F.flatten(F.transform(spans, stretch))
+        return bind(whole_tokens(end_before(i), start), with_gap)
 
-    return bind(F.sort_array(spans["end_pos"]), stretches)
+    rest = F.array_repeat(F.lit(OUTSIDE), whole_tokens(end_before(F.size(ends)), width_of(wide)))
+    return F.concat(F.flatten(F.transform(spans, up_to_end_of)), rest)
 
 
-def _tags(
-    tokens: Column, entities: Column, text: Column, name: Callable[[Column, Column], Column]
-) -> Column:
-    """O for a token that touches no span, ``name(token, span)`` in a usable one, and else null."""
+def _tags(entities: Column, text: Column, span_tags: SpanTags) -> Column:
+    def of_text(wide: Column) -> Column:
+        def of_spans(spans: Column) -> Column:
+            ends = F.sort_array(spans["end_pos"])
+            return bind(ends, lambda sorted_ends: _tag_runs(wide, spans, sorted_ends, span_tags))
 
-    def tag(token: Column, span: Column) -> Column:
-        is_usable = ~(span.bad_start | span.bad_end | span.overlapping)
-        return F.when(span.isNull(), OUTSIDE).when(is_usable, name(token, span))
+        return bind(alignment_flags(entities, wide), of_spans)
 
-    def tag_all(spans: Column, owners: Column) -> Column:
-        def tag_one(token: Column) -> Column:
-            touched = F.slice(owners, token.start_pos + 1, token.end_pos - token.start_pos)
-            return bind(F.get(spans, F.array_max(touched)), lambda span: tag(token, span))
+    return bind(fixed_width(text), of_text)
 
-        return F.transform(tokens, tag_one)
 
-    return bind(
-        alignment_flags(entities, text),
-        lambda spans: bind(_character_owners(spans), lambda owners: tag_all(spans, owners)),
-    )
+def _role(role: str, span: Column, count: Column | int = 1) -> Column:
+    return F.array_repeat(F.concat(F.lit(f"{role}-"), span.label), count)
 
 
-def biluo_tags(tokens: Column, entities: Column, text: Column) -> Column:
+def biluo_tags(entities: Column, text: Column) -> Column:
     """Each token's tag: B-, I-, L- or U- and a label, O outside all spans, - in an unusable one."""
 
-    def name(token: Column, span: Column) -> Column:
-        opens, closes = token.start_pos == span.start_pos, token.end_pos == span.end_pos
-        role = F.when(opens & closes, "U-").when(opens, "B-").when(closes, "L-").otherwise("I-")
-        return F.concat(role, span.label)
+    def span_tags(span: Column, count: Column) -> Column:
+        return (
+            F.when(is_misaligned(span), F.array_repeat(F.lit(UNUSABLE), count))
+            .when(count == 1, _role("U", span))
+            .otherwise(F.concat(_role("B", span), _role("I", span, count - 2), _role("L", span)))
+        )
 
-    tags = _tags(tokens, entities, text, name)
-    return F.transform(tags, lambda tag: F.coalesce(tag, F.lit(UNUSABLE)))
+    return _tags(entities, text, span_tags)
 
 
-def bio_tags(tokens: Column, entities: Column, text: Column) -> Column:
+def bio_tags(entities: Column, text: Column) -> Column:
     """The tags that a tagger learns: B- or I- and a label, O, or null in an unusable span."""
 
-    def name(token: Column, span: Column) -> Column:
-        return F.concat(F.when(token.start_pos == span.start_pos, "B-").otherwise("I-"), span.label)
+    def span_tags(span: Column, count: Column) -> Column:
+        unknown = F.array_repeat(F.lit(None).cast("string"), count)
+        known = F.concat(_role("B", span), _role("I", span, count - 1))
+        return F.when(is_misaligned(span), unknown).otherwise(known)
 
-    return _tags(tokens, entities, text, name)
+    return _tags(entities, text, span_tags)

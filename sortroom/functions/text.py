@@ -12,7 +12,7 @@ from sortroom.functions.arrays import end_offsets
 _SPACE = r"\p{IsWhite_Space}"
 _WORD = r"[\p{L}\p{N}\p{M}_]"
 _TERM = r"[\p{L}\p{N}_]{2,}"
-_SPACED_TOKEN = rf"\G{_SPACE}*+({_WORD}++|[^{_SPACE}])"
+_TOKEN = rf"{_WORD}++|[^{_SPACE}]"
 
 
 def _normalise(text: Column) -> Column:
@@ -31,14 +31,18 @@ def terms(text: Column) -> Column:
 
 
 def tokens(text: Column) -> Column:
-    """The words and other visible characters of a text, as (token, start_pos, end_pos)."""
+    """The words and other visible characters of a text."""
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
-    def located(token: Column, end: Column) -> Column:
-        start = end - F.length(token)
-        return F.struct(token.alias("token"), start.alias("start_pos"), end.alias("end_pos"))
 
-    spaced, bare = (F.regexp_extract_all(text, F.lit(_SPACED_TOKEN), group) for group in (0, 1))
-    return F.zip_with(bare, end_offsets(spaced), located)
+def spaced_tokens(text: Column) -> Column:
+    """The tokens, each with the white space before it, so that their lengths add up to offsets."""
+    return F.regexp_extract_all(text, F.lit(rf"\G{_SPACE}*+(?:{_TOKEN})"), 0)
+
+
+def token_ends(text: Column) -> Column:
+    """The offset at which each token ends."""
+    return end_offsets(spaced_tokens(text))
 
 
 def fixed_width(text: Column) -> Column:
@@ -56,15 +60,28 @@ def slice_text(wide: Column, start: Column, end: Column) -> Column:
     return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
 
+def width_of(wide: Column) -> Column:
+    """The number of characters in a ``fixed_width`` text."""
+    return F.shiftright(F.octet_length(wide), 2)
+
+
+def _around(wide: Column, offset: Column) -> Column:
+    return slice_text(wide, F.greatest(offset - 1, F.lit(0)), offset + 1)
+
+
+def cuts_word(wide: Column, offset: Column) -> Column:
+    """Whether an offset lies inside a word of a ``fixed_width`` text."""
+    return _around(wide, offset).rlike(rf"{_WORD}{{2}}")
+
+
 def starts_token(wide: Column, offset: Column) -> Column:
     """Whether a token starts at the offset of a character of a ``fixed_width`` text."""
-    around = slice_text(wide, F.greatest(offset - 1, F.lit(0)), offset + 1)
-    return ~around.rlike(rf"{_SPACE}\z|{_WORD}{{2}}")
+    return ~_around(wide, offset).rlike(rf"{_SPACE}\z|{_WORD}{{2}}")
 
 
 def ends_token(wide: Column, offset: Column) -> Column:
     """Whether a token ends at the offset just after a character of a ``fixed_width`` text."""
-    return ~slice_text(wide, offset - 1, offset + 1).rlike(rf"\A{_SPACE}|{_WORD}{{2}}")
+    return ~_around(wide, offset).rlike(rf"\A{_SPACE}|{_WORD}{{2}}")
 
 
 def word_shape(token: Column) -> Column:

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from sortroom.plans import (
+    build_queue,
     classifiers,
     corpus,
     dashboards,
@@ -24,9 +25,9 @@ from sortroom.plans import (
 from sortroom.streaming import examples, mail, model_events
 
 _MODULES = (
-    *(corpus, exchange, training_sets, classifiers, taggers, releases, inbox),
-    *(model_output, evaluation, diagnostics, dashboards, registry_upkeep),
-    *(examples, mail, model_events),
+    corpus, exchange, training_sets, classifiers, taggers, releases, build_queue, inbox,
+    model_output, evaluation, diagnostics, dashboards, registry_upkeep,
+    examples, mail, model_events,
 )
 
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sortroom.functions.features import PRIOR_FEATURE
+from sortroom.functions.features import PRIOR_FEATURE, SLOTS
 from sortroom.functions.tags import OUTSIDE
 
 # A token's features overlap, so each one's evidence counts half.
@@ -50,7 +50,7 @@ def _by_use_case(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None
 
 def _blocks(texts: pa.RecordBatch, own: _Tagger, shared: _Tagger | None) -> Iterator[Block]:
     """Take so few texts at a time that their scores, tokens times tags, stay small."""
-    sizes = pc.list_value_length(texts["features"]).to_numpy().astype(np.int64)
+    sizes = pc.list_value_length(texts["token_sizes"]).to_numpy().astype(np.int64)
     _, starts = np.unique(np.cumsum(sizes) * own.tag_count // _BLOCK_SCORES, return_index=True)
     taggers = [own, shared] if shared and texts["pretrained"][0].as_py() else [own]
     for start, end in zip(starts, [*starts[1:], len(texts)]):
@@ -80,10 +80,11 @@ class Block:
 
     def __init__(self, texts: pa.RecordBatch, taggers: Sequence[_Tagger]):
         self.texts = texts
-        self.lengths = pc.list_value_length(texts["features"]).to_numpy()
-        uses = texts["features"].flatten().flatten().dictionary_encode()
-        tokens = int(self.lengths.sum())
-        self.token_rows = uses.indices.to_numpy().reshape(tokens, -1 if tokens else 1)
+        self.lengths = pc.list_value_length(texts["token_sizes"]).to_numpy()
+        slots = np.stack([lists.flatten().to_numpy() for lists in texts["slots"].flatten()], axis=1)
+        numbers = slots + SLOTS * np.arange(slots.shape[1], dtype=slots.dtype)
+        uses = pa.array(numbers.ravel()).dictionary_encode()
+        self.token_rows = uses.indices.to_numpy().reshape(slots.shape)
 
         used = pa.concat_tables(tagger.pick(uses.dictionary.to_numpy()) for tagger in taggers)
         sized = used["tag"].filter(pc.equal(used["feature"], PRIOR_FEATURE))
@@ -94,6 +95,13 @@ class Block:
         self.columns = pc.index_in(self.parameters["tag"], pa.array(self.tags)).to_numpy()
         self._priors = np.flatnonzero(self.parameters["feature"].to_numpy() == PRIOR_FEATURE)
 
+    def offsets(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each token starts and ends in its text."""
+        passed = np.cumsum(np.append(0, self.texts["spaced_sizes"].flatten().to_numpy()))
+        origins = passed[np.cumsum(self.lengths) - self.lengths].repeat(self.lengths)
+        ends = (passed[1:] - origins).astype(np.int32)
+        return ends - self.texts["token_sizes"].flatten().to_numpy(), ends
+
     def true_tags(self) -> tuple[np.ndarray, np.ndarray]:
         """The places of the tokens that have a tag to learn, and those tags."""
         known = pc.index_in(self.texts["tags"].flatten(), pa.array(self.tags))
@@ -284,10 +292,11 @@ def _taggings(block: Block, scores: np.ndarray, width: int = 1, density: float =
     beam, first = np.nonzero(roles == "B")
     _, final = np.nonzero((roles != OUTSIDE) & ~continues)
     owner = text_of[first] * width + beam
+    starts, ends = block.offsets()
     spans = pa.table(
         {
-            "start_pos": block.texts["starts"].flatten().take(first),
-            "end_pos": block.texts["ends"].flatten().take(final),
+            "start_pos": starts[first],
+            "end_pos": ends[final],
             "label": pa.array([tag[2:] for tag in block.tags]).take(paths[first, beam]),
         }
     ).take(np.argsort(owner, kind="stable"))

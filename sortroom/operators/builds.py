@@ -48,7 +48,7 @@ def plan_steps(requests: DataFrame, intent_rows: DataFrame, documents: DataFrame
     first_failure = F.min(F.when(problem.isNotNull(), step)).over(Window.partitionBy("build_id"))
     outcome = F.when(step == stop, "failed").when(step > stop, "not_run").otherwise("built")
     return steps.withColumn("stop", first_failure).select(
-        *("build_id", "step", "model_name", "use_case_id", "application_id"),
+        "build_id", "step", "model_name", "use_case_id", "application_id",
         outcome.alias("outcome"),
         F.when(outcome == "built", size).alias("trained_on"),
         F.when(outcome == "failed", problem).alias("reason"),
@@ -70,7 +70,7 @@ def status_records(work: DataFrame, event: str) -> DataFrame:
     """A 'started' or 'finished' record for each of some builds or steps."""
     is_over = F.lit(event == "finished")
     return work.select(
-        *("build_id", "step", "model_name"),
+        "build_id", "step", "model_name",
         F.lit(event).alias("event"),
         *(F.when(is_over, F.col(name)).alias(name) for name in ("outcome", "reason")),
         F.current_timestamp().alias("recorded_at"),

@@ -118,6 +118,7 @@ def f1_intervals(tallies: DataFrame, draws: int = BOOTSTRAP_DRAWS) -> DataFrame:
         row = {"model_id": model_id, "examples": n.sum(), "f1_pct": f1[0]}
         return pa.Table.from_pylist([{**row, "f1_low": low, "f1_high": high}])
 
-    histograms = tallies.groupBy("model_id", "tp", (F.col("fp") + F.col("fn")).alias("wrong")).count()
+    mistakes = (F.col("fp") + F.col("fn")).alias("wrong")
+    histograms = tallies.groupBy("model_id", "tp", mistakes).count()
     schema = "model_id bigint, examples bigint, f1_pct double, f1_low double, f1_high double"
     return histograms.groupBy("model_id").applyInArrow(resample, schema)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sortroom.folders import materialize
 from sortroom.operators import routing, tagger
 from sortroom.operators.scaling import join_summary
-from sortroom.sources.folders import materialize
 
 
 def route_and_extract(

@@ -6,35 +6,39 @@ An *annotated document* is a sound example whose ``entities`` are parsed into an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sortroom.functions.arrays import or_empty
-from sortroom.functions.spans import OTHERS, alignment_flags, parse_spans, spans_fit, with_texts
+from sortroom.functions import spans, text
+from sortroom.functions.arrays import bind, or_empty
 from sortroom.functions.tags import biluo_tags
-from sortroom.functions.text import fixed_width, tokens
 from sortroom.operators.scaling import add_up, with_computed
 
 ENTITY_FIELDS = ("ent_text", "label", "start_pos", "end_pos")
 
 
-def check_examples(examples: DataFrame) -> DataFrame:
-    """Add ``reject_reason`` and, where that is null, the parsed ``spans`` with their texts."""
+def _judged(examples: DataFrame) -> DataFrame:
+    """Add the ``parsed`` literal and the ``reject_reason``."""
     parsed, sentence = F.col("parsed"), F.col("sentence")
     reason = (
         F.when(F.col("use_case_id").isNull(), "no_use_case")
         .when(sentence.isNull(), "no_sentence")
         .when(parsed.isNull(), "bad_literal")
-        .when(~spans_fit(parsed, sentence), "bad_offsets")
-        .when(F.array_contains(parsed["label"], OTHERS), "reserved_label")
-    )
-    spans = F.when(F.col("reject_reason").isNull(), with_texts(parsed, fixed_width(sentence)))
-    return (
-        with_computed(examples, parsed=parse_spans(F.col("entities")))
-        .withColumn("reject_reason", reason)
-        .withColumn("spans", spans)
-        .drop("parsed")
+        .when(~spans.spans_fit(parsed, sentence), "bad_offsets")
+        .when(F.array_contains(parsed["label"], spans.OTHERS), "reserved_label")
     )
+    with_spans = with_computed(examples, parsed=spans.parse_spans(F.col("entities")))
+    return with_spans.withColumn("reject_reason", reason)
+
+
+def _parsed_entities() -> Column:
+    return spans.with_texts(F.col("parsed"), text.fixed_width(F.col("sentence")))
+
+
+def check_examples(examples: DataFrame) -> DataFrame:
+    """Add ``reject_reason`` and, where that is null, the parsed ``spans`` with their texts."""
+    entities = F.when(F.col("reject_reason").isNull(), _parsed_entities())
+    return _judged(examples).withColumn("spans", entities).drop("parsed")
 
 
 def rejected_examples(checked: DataFrame) -> DataFrame:
@@ -50,15 +54,14 @@ def accepted_documents(checked: DataFrame) -> DataFrame:
 
 def annotated_documents(examples: DataFrame) -> DataFrame:
     """The sound examples as annotated documents."""
-    return accepted_documents(check_examples(examples))
+    sound = _judged(examples).where(F.col("reject_reason").isNull())
+    return sound.withColumn("entities", _parsed_entities()).drop("parsed", "reject_reason")
 
 
 def gold_spans(documents: DataFrame) -> DataFrame:
     """One row per annotated entity; ``ent_pos`` is its place in the document's list."""
-    spans = documents.select(
-        "example_id", "use_case_id", F.posexplode("entities").alias("ent_pos", "entity")
-    )
-    return spans.select("example_id", "ent_pos", "use_case_id", "entity.*")
+    exploded = documents.select("*", F.posexplode("entities").alias("ent_pos", "entity"))
+    return exploded.select("example_id", "ent_pos", "use_case_id", "entity.*")
 
 
 def label_counts(documents: DataFrame) -> DataFrame:
@@ -82,31 +85,40 @@ def label_sets(documents: DataFrame) -> DataFrame:
 
 
 def tagged_tokens(documents: DataFrame) -> DataFrame:
-    """One row per token, with its BILUO ``tag``. Nothing is shuffled."""
+    """One row per token, with its offsets and its BILUO ``tag``. Nothing is shuffled."""
     sentence = F.col("sentence")
-    tags = biluo_tags(F.col("tokens"), F.col("entities"), sentence)
-    pairs = F.posexplode(F.arrays_zip("tokens", tags.alias("tag"))).alias("token_pos", "pair")
+    described = F.arrays_zip(
+        text.tokens(sentence).alias("token"),
+        text.token_ends(sentence).alias("end_pos"),
+        biluo_tags(F.col("entities"), sentence).alias("tag"),
+    )
+    start = (F.col("end_pos") - F.length("token")).alias("start_pos")
     return (
-        with_computed(documents, tokens=tokens(sentence))
-        .select("example_id", pairs)
-        .select("example_id", "token_pos", "pair.tokens.*", "pair.tag")
+        documents.select("example_id", F.posexplode(described).alias("token_pos", "item"))
+        .select("example_id", "token_pos", "item.*")
+        .select("example_id", "token_pos", "token", start, "end_pos", "tag")
     )
 
 
 def misaligned_spans(documents: DataFrame) -> DataFrame:
     """The distinct spans that cut a word, start or end on white space, or overlap another."""
-    unusable = F.filter(
-        alignment_flags(F.col("entities"), F.col("sentence")),
-        lambda s: s.bad_start | s.bad_end | s.overlapping,
-    )
-    return documents.select("example_id", "use_case_id", F.inline(unusable)).select(
-        *("example_id", "start_pos", "end_pos", "label", "use_case_id", "ent_text"),
-        *("bad_start", "bad_end", "overlapping"),
+
+    def unusable(wide: Column) -> Column:
+        def with_text(span: Column) -> Column:
+            return span.withField("ent_text", text.slice_text(wide, span.start_pos, span.end_pos))
+
+        flagged = spans.alignment_flags(F.col("entities"), wide)
+        return F.transform(F.filter(flagged, spans.is_misaligned), with_text)
+
+    found = F.inline(bind(text.fixed_width(F.col("sentence")), unusable))
+    return documents.select("example_id", "use_case_id", found).select(
+        "example_id", "start_pos", "end_pos", "label", "use_case_id", "ent_text",
+        "bad_start", "bad_end", "overlapping",
     )
 
 
 def declared_labels(catalog: DataFrame) -> DataFrame:
-    """Per use case, the sorted distinct ``labels`` of its catalogue and its number of ``entries``."""
+    """Per use case, its catalogue's sorted distinct ``labels`` and number of ``entries``."""
     return catalog.groupBy("use_case_id").agg(
         F.sort_array(F.collect_set("entity_name")).alias("labels"), F.count("*").alias("entries")
     )

@@ -7,12 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortroom.folders import materialize
 from sortroom.functions.numbers import f1_percent, percent
 from sortroom.functions.times import utc_quarter
 from sortroom.operators import intents, splits
 from sortroom.operators.routing import Classifiers, classify
 from sortroom.operators.scaling import add_up, join_summary
-from sortroom.sources.folders import materialize
 
 # Ten weak smoothing strengths and the default one.
 SMOOTHING_GRID = (*(0.001 + 0.01 * step for step in range(10)), intents.DEFAULT_ALPHA)
@@ -83,12 +83,12 @@ def smoothing_errors(
         .groupBy("application_id", F.col("alpha_index").alias("grid_index"))
         .agg(F.count("*").alias("tested"), F.count_if(~is_correct()).alias("errors"))
     )
-    place = F.row_number().over(Window.partitionBy("application_id").orderBy("errors", "grid_index"))
+    fewest_first = Window.partitionBy("application_id").orderBy("errors", "grid_index")
     return errors.select(
-        *("application_id", "grid_index"),
+        "application_id", "grid_index",
         F.lit(list(alphas))[F.col("grid_index")].alias("alpha"),
-        *("tested", "errors"),
-        (place == 1).alias("is_best"),
+        "tested", "errors",
+        (F.row_number().over(fewest_first) == 1).alias("is_best"),
     )
 
 
@@ -124,7 +124,7 @@ def cross_validate(rows: DataFrame) -> DataFrame:
 
 
 def backtest(rows: DataFrame) -> DataFrame:
-    """Per application and UTC quarter, the accuracy of the classifier fitted on all earlier rows."""
+    """Per application and UTC quarter, the accuracy of a classifier fitted on all earlier rows."""
     dated = rows.where(F.col("created").isNotNull())
     dated = dated.withColumn("quarter_start", utc_quarter(F.col("created")))
     return _accuracy_by_part(dated, "quarter_start", lambda trained, tested: trained < tested)

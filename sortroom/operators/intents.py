@@ -135,7 +135,7 @@ def term_weights(counts: DataFrame) -> DataFrame:
         .select(
             *COUNT_KEY,
             F.when(is_term, n).otherwise(0).alias("n"),
-            *("rest_n", "class_docs", "class_terms"),
+            "rest_n", "class_docs", "class_terms",
             F.when(is_term, weight).alias("weight"),
         )
     )

@@ -18,8 +18,8 @@ MODELS_FOLDER = "modelfiles"
 SAVE_DESCRIPTION = "Using the Old Parameters itself"
 # What a save copies into its registry row.
 SAVED_FIELDS = (
-    *("threshold", "precision_percentage", "efficiency", "recall_percentage"),
-    *("evaluation_score", "model_matrix", "model_summary", "model_path"),
+    "threshold", "precision_percentage", "efficiency", "recall_percentage",
+    "evaluation_score", "model_matrix", "model_summary", "model_path",
 )
 
 
@@ -97,8 +97,8 @@ def upsert(registry: DataFrame, saves: DataFrame, history: DataFrame) -> DataFra
     """The registry after some valid, distinct saves, as if applied one by one in time order.
 
     A known model keeps its row and gains 0.1 of a version per save. A new one gets the next free id
-    and version 1.0. ``history`` tells of the saves applied earlier: a save that is older than one of
-    those raises the version but overwrites nothing.
+    and version 1.0. ``history`` tells of the saves applied earlier: a save that is older than one
+    of those raises the version but overwrites nothing.
     """
     change = F.col("change")
     is_touched = change.isNotNull()

@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sortroom.folders import materialize
 from sortroom.functions.arrays import bind
 from sortroom.functions.numbers import sum_if, summable
 from sortroom.functions.text import terms
 from sortroom.operators.intents import APPLICATION, ROW_TERM, evidence, profiles, size_penalty
 from sortroom.operators.scaling import fits_broadcast, join_lookup, join_summary, shuffle_partitions
-from sortroom.sources.folders import materialize
 
 TIE_TOLERANCE = 1e-9
 
@@ -51,7 +51,7 @@ class Classifiers:
 def _look_up_terms(texts: DataFrame, classifiers: Classifiers) -> DataFrame:
     """One row per term in each ``text``, with its vocabulary entry; a text's rows lie together.
 
-    A vocabulary that is small enough to broadcast lets the texts be shuffled in place of their terms.
+    Where the vocabulary can be broadcast, the texts are shuffled in place of their terms.
     """
     carried, partitions = texts.drop("text").columns, shuffle_partitions(texts)
 
@@ -65,7 +65,9 @@ def _look_up_terms(texts: DataFrame, classifiers: Classifiers) -> DataFrame:
     return look_up(texts).repartition(partitions, *carried)
 
 
-def _sum_evidence(texts: DataFrame, classifiers: Classifiers, alphas: Sequence[Column]) -> DataFrame:
+def _sum_evidence(
+    texts: DataFrame, classifiers: Classifiers, alphas: Sequence[Column]
+) -> DataFrame:
     """Replace each ``text`` by sums over those of its terms that its classifier knows.
 
     ``known`` counts them. ``base`` is their evidence for a class that has seen none of them, and
@@ -76,7 +78,8 @@ def _sum_evidence(texts: DataFrame, classifiers: Classifiers, alphas: Sequence[C
     carried = texts.drop("text").columns
     n, term_n, once = F.col("seen.n"), F.col("term_n"), F.col("position") == 0
     unseen = [evidence(F.lit(0), term_n, alpha) for alpha in alphas]
-    gains = [evidence(n, term_n - n, alpha) - base for alpha, base in zip(alphas, unseen)]
+    # The evidence beyond ``unseen``, as a single logarithm because it is taken so often.
+    gains = [F.log((n + alpha) / (term_n - n + alpha) * (term_n / alpha + 1)) for alpha in alphas]
     class_gain = F.when(F.col("class_id").isNotNull(), F.struct("class_id", "gain"))
     return (
         _look_up_terms(texts, classifiers)

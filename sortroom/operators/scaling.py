@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sortroom.sources.folders import materialize
+from sortroom.folders import materialize
 
 # How many ways a key is spread. Each salt costs a copy of the other side, so a summary with a row
 # per model or use case gets many, and a lookup with a row per term or annotation gets few.

@@ -28,7 +28,7 @@ def _figures_by_step(documents: DataFrame, predictions: DataFrame, models: DataF
         confusion.with_annotated(models, documents)
         .join(by_reach, "model_id", "left")
         .select(
-            *("model_id", "annotated", "reach", "correct", "total"),
+            "model_id", "annotated", "reach", "correct", "total",
             F.posexplode(thresholds).alias("position", "threshold"),
         )
         .withColumn("step", F.col("position") + _OWN_STEP)
@@ -100,7 +100,8 @@ def _examples_since_save(documents: DataFrame, models: DataFrame) -> DataFrame:
         "model_id",
     )
     events = arrivals.unionByName(saves, allowMissingColumns=True)
-    timeline = running_total(events, ["use_case_id"], ["time", "turn", "model_id"], F.col("arrived"))
+    order = ["time", "turn", "model_id"]
+    timeline = running_total(events, ["use_case_id"], order, F.col("arrived"))
     return timeline.where(F.col("model_id").isNotNull()).select(
         "model_id",
         F.col("total").alias("examples"),
@@ -125,7 +126,7 @@ def stale_models(documents: DataFrame, models: DataFrame) -> DataFrame:
         join_summary(models, first_uses, "use_case_id", "left", spread_by="model_id")
         .join(_examples_since_save(documents, models), "model_id")
         .select(
-            *("model_id", "use_case_id", "examples", "new_examples"),
+            "model_id", "use_case_id", "examples", "new_examples",
             or_empty(new_uses["label"]).alias("new_labels"),
             is_stale.alias("needs_retraining"),
         )

@@ -30,7 +30,7 @@ def scored_examples(
     """One row per model and document it has scored, with the ``depth`` best hypotheses or all."""
     ranked = ranked_hypotheses(F.col("beams"))
     known = with_model(predictions.drop("sentence"), models, "use_case_id", "threshold").select(
-        *(*_EXAMPLE, "prediction_id", "threshold"),
+        *_EXAMPLE, "prediction_id", "threshold",
         (ranked if depth is None else F.slice(ranked, 1, depth)).alias("hypotheses"),
     )
     annotated = documents.select("example_id", "use_case_id", "entities")
@@ -166,7 +166,8 @@ def regressions(
         for side, name in sides.items()
     )
     pairs = models.groupBy("use_case_id").agg(*lowest_ids).dropna()
-    rivals = models.join(pairs.select(F.explode(F.array(*sides)).alias("model_id")), "model_id", "semi")
+    rival_ids = pairs.select(F.explode(F.array(*sides)).alias("model_id"))
+    rivals = models.join(rival_ids, "model_id", "semi")
     outcomes = _annotation_outcomes(scored_examples(documents, predictions, rivals))
     by_first, by_second = F.col("by_first"), F.col("by_second")
     return (

@@ -12,11 +12,11 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortroom.folders import materialize
 from sortroom.functions.features import PRIOR_FEATURE
 from sortroom.operators import block_math, tagger
 from sortroom.operators.scaling import join_summary
 from sortroom.operators.tagger import Taggers
-from sortroom.sources.folders import materialize
 
 # The grid. Its single learning rate is recorded with the results; counting takes no steps.
 LEARN_RATE = 0.001
@@ -59,7 +59,7 @@ def _ranked_grid(profiles: DataFrame, losses: DataFrame) -> DataFrame:
     return (
         points.join(lowest, ["use_case_id", "grid_index"], "left")
         .select(
-            *("use_case_id", "grid_index", F.lit(LEARN_RATE).alias("learn_rate"), "alpha"),
+            "use_case_id", "grid_index", F.lit(LEARN_RATE).alias("learn_rate"), "alpha",
             F.lit(list(DROPOUTS))[_dropout_index()].alias("dropout"),
             "lowest.*",
         )

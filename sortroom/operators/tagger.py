@@ -21,15 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from sortroom.folders import materialize
+from sortroom.functions import features
 from sortroom.functions.arrays import bind, or_empty
-from sortroom.functions.features import PRIOR_FEATURE, token_features
 from sortroom.functions.spans import with_texts
 from sortroom.functions.tags import bio_tags
-from sortroom.functions.text import fixed_width, tokens
+from sortroom.functions.text import fixed_width, spaced_tokens, tokens
 from sortroom.operators import block_math
 from sortroom.operators.placement import side_by_side
 from sortroom.operators.scaling import join_summary, shuffle_partitions, top_rows, with_computed
-from sortroom.sources.folders import materialize
 
 cloudpickle.register_pickle_by_value(block_math)
 
@@ -87,13 +87,17 @@ def describe(documents: DataFrame) -> DataFrame:
     )
 
 
-def _with_tokens(texts: DataFrame) -> DataFrame:
-    return with_computed(texts, tokens=tokens(F.col("sentence")))
+def _with_slots(texts: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The texts, and over them each template's array of the tokens' slots."""
+    split = texts.withColumn("tokens", tokens(F.col("sentence")))
+    words, borders = features.word_slots(F.col("tokens")), features.border_slots(F.col("tokens"))
+    hashed = with_computed(split, words=words, borders=borders)
+    return hashed, features.template_slots(F.col("words"), F.col("borders"))
 
 
 def true_tags() -> Column:
-    """The tags to learn for the ``tokens`` of an annotated document."""
-    return bio_tags(F.col("tokens"), F.col("entities"), F.col("sentence"))
+    """The tags to learn for the tokens of an annotated document."""
+    return bio_tags(F.col("entities"), F.col("sentence"))
 
 
 def feature_uses(documents: DataFrame) -> DataFrame:
@@ -102,18 +106,16 @@ def feature_uses(documents: DataFrame) -> DataFrame:
     The documents are first cut into even ranges of use case and id. That splits a large use case
     and keeps a small one together, so that counting the rows mostly happens before the shuffle.
     """
-    ranges = documents.select("use_case_id", "example_id", "sentence", "entities")
-    ranges = ranges.repartitionByRange(shuffle_partitions(documents), "use_case_id", "example_id")
-    described = F.arrays_zip(
-        true_tags().alias("tag"), token_features(F.col("tokens")).alias("features")
-    )
+    ids = ["use_case_id", "example_id"]
+    ranges, slots = _with_slots(documents.repartitionByRange(shuffle_partitions(documents), *ids))
+    zipped = F.arrays_zip("tags", *(array.alias(f"slot_{i}") for i, array in enumerate(slots)))
+    numbers = (i * features.SLOTS + F.col(f"token.slot_{i}") for i in range(len(slots)))
     return (
-        _with_tokens(ranges)
-        .select("use_case_id", "example_id", F.posexplode(described).alias("token_pos", "token"))
-        .select("use_case_id", "example_id", "token_pos", "token.*")
+        with_computed(ranges, tags=true_tags())
+        .select(*ids, F.posexplode(zipped).alias("token_pos", "token"))
+        .withColumn("tag", F.col("token.tags"))
         .where(F.col("tag").isNotNull())
-        .withColumn("feature", F.explode("features"))
-        .drop("features")
+        .select(*ids, "token_pos", "tag", F.explode(F.array(*numbers)).alias("feature"))
     )
 
 
@@ -159,7 +161,7 @@ def merged_parameter(step: Column | float = 0.0) -> list[Column]:
 
 def pretrain(taggers: Taggers, min_use_cases: int) -> DataFrame:
     """A general tagger: the pooled counts of the features on which enough use cases agree."""
-    specific = taggers.parameters.where(F.col("feature") != PRIOR_FEATURE)
+    specific = taggers.parameters.where(F.col("feature") != features.PRIOR_FEATURE)
     pooled = specific.groupBy("feature", "tag").agg(
         F.sum("n").alias("n"), F.count("*").alias("use_cases")
     )
@@ -179,17 +181,18 @@ def apply_to_blocks(
     schema: StructType | str,
     **columns: Column,
 ) -> DataFrame:
-    """Run ``work`` on every block. It gets the texts' features and offsets, and ``columns``."""
+    """Run ``work`` on every block. It gets the texts' slots and token sizes, and ``columns``."""
     if taggers.base is not None:
         origins = taggers.profiles.select("use_case_id", "pretrained")
         texts = join_summary(texts, origins, "use_case_id", "left", spread_by="example_id")
         columns["pretrained"] = F.col("pretrained")
-    rows = _with_tokens(side_by_side(texts, taggers.parameters, taggers.base)).select(
+    placed, slots = _with_slots(side_by_side(texts, taggers.parameters, taggers.base))
+    rows = placed.select(
         "use_case_id",
         "parameters",
-        token_features(F.col("tokens")).alias("features"),
-        F.col("tokens.start_pos").alias("starts"),
-        F.col("tokens.end_pos").alias("ends"),
+        F.struct(*slots).alias("slots"),
+        F.transform("tokens", F.length).alias("token_sizes"),
+        F.transform(spaced_tokens(F.col("sentence")), F.length).alias("spaced_sizes"),
         *(column.alias(name) for name, column in columns.items()),
     )
     return rows.mapInArrow(partial(block_math.map_blocks, work=work), schema)

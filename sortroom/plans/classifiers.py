@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortroom.folders import materialize
 from sortroom.operators import intent_quality, intents, splits
 from sortroom.operators.routing import Classifiers, classify
 from sortroom.operators.scaling import add_up, join_summary
 from sortroom.plans import inputs
 from sortroom.plans.inputs import Ids, TrainingSource
-from sortroom.sources.folders import materialize
 from sortroom.sources.models import classifier_store
 from sortroom.sources.tables import Data, read_table
 from sortroom.sources.versions import content_token
@@ -72,7 +72,7 @@ def train_intent_classifiers_from_csv(
     counts, held_out = _train(spark, data, Workspace(spark, output_dir), "csv", application_ids)
     record = [F.col("example_id").alias("record_id"), "application_id", "use_case_id"]
     return classify(held_out.select(*record, "sentence"), Classifiers.from_counts(counts)).select(
-        *("record_id", "application_id", "use_case_id"),
+        "record_id", "application_id", "use_case_id",
         F.col("choice.use_case_id").alias("predicted_use_case_id"),
         "choice.log_odds",
     )
@@ -118,9 +118,9 @@ def intent_top_terms(spark: SparkSession, data: Data, *, limit: int = 20) -> Dat
 def intent_holdout_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Score every held-out sentence against every use case of its application."""
     predicted = intent_quality.predict(*_fit(spark, data))
-    is_predicted = F.col("use_case_id") == F.col("choice.use_case_id")
+    is_predicted = (F.col("use_case_id") == F.col("choice.use_case_id")).alias("is_predicted")
     return predicted.select("example_id", "application_id", "choice", F.inline("scores")).select(
-        "example_id", "use_case_id", "application_id", "log_odds", is_predicted.alias("is_predicted")
+        "example_id", "use_case_id", "application_id", "log_odds", is_predicted
     )
 
 

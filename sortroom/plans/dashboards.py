@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortroom.folders import materialize
 from sortroom.functions.numbers import f1_percent, percent
 from sortroom.operators import estimates, intent_quality, intents, selection, splits
 from sortroom.operators.scaling import add_up
 from sortroom.plans import inputs
-from sortroom.sources.folders import materialize
 from sortroom.sources.tables import Data, read_table
 
 
@@ -38,7 +38,7 @@ def application_scorecard(spark: SparkSession, data: Data) -> DataFrame:
         "application_id",
         F.lit(1).alias("use_case_count"),
         F.col("model_id").isNotNull().cast("int").alias("served"),
-        *("annotated", "correct", "total"),
+        "annotated", "correct", "total",
     )
     training, held_out = splits.hold_out(inputs.intent_rows(spark, data))
     routing = intent_quality.predict(held_out, materialize(intents.fit(training))).select(
@@ -50,7 +50,7 @@ def application_scorecard(spark: SparkSession, data: Data) -> DataFrame:
     return add_up([tagging, routing], ["application_id"]).select(
         *tagging.columns,
         f1_percent(F.col("correct"), F.col("annotated"), F.col("total")).alias("efficiency"),
-        *("intent_tested", "intent_correct"),
+        "intent_tested", "intent_correct",
         F.when(tested > 0, percent(F.col("intent_correct"), tested)).alias("intent_accuracy_pct"),
     )
 
@@ -66,7 +66,9 @@ def approx_score_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     return estimates.score_quantiles(stored, inputs.models(spark, data))
 
 
-def approx_frequent_entity_texts(spark: SparkSession, data: Data, *, share: float = 0.01) -> DataFrame:
+def approx_frequent_entity_texts(
+    spark: SparkSession, data: Data, *, share: float = 0.01
+) -> DataFrame:
     """Find the texts that make up at least ``share`` of what is extracted under a label."""
     stored = read_table(spark, data, "predicted_docs")
     return estimates.frequent_texts(stored, inputs.models(spark, data), share)

@@ -40,8 +40,8 @@ def top_confused_texts(spark: SparkSession, data: Data, *, limit: int = 5) -> Da
 def model_metrics(spark: SparkSession, data: Data, *, scope: Scope = "corpus") -> DataFrame:
     """Compute each model's headline figures."""
     return confusion.model_metrics(*inputs.matrix_evaluation(spark, data), scope).select(
-        *("model_id", "use_case_id", "threshold", "annotated", "correct", "total", "errors"),
-        *("precision_pct", "error_pct", "correct_share_pct", "efficiency"),
+        "model_id", "use_case_id", "threshold", "annotated", "correct", "total", "errors",
+        "precision_pct", "error_pct", "correct_share_pct", "efficiency",
     )
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sortroom.folders import materialize
 from sortroom.operators import csv_import
 from sortroom.plans import inputs
 from sortroom.sources import csv_files
-from sortroom.sources.folders import materialize
 from sortroom.sources.tables import Data, read_table
 from sortroom.sources.versions import Versions
 from sortroom.sources.workspace import OutputDir, Workspace

@@ -9,10 +9,10 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortroom.folders import materialize
 from sortroom.functions.times import instant
 from sortroom.operators import csv_import, gold, intents, predictions
 from sortroom.operators.scaling import spread
-from sortroom.sources.folders import materialize
 from sortroom.sources.tables import Data, read_table
 from sortroom.sources.workspace import Workspace
 

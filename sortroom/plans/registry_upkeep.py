@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortroom.folders import materialize
 from sortroom.functions.times import utc_text
 from sortroom.operators import registry, reports, selection
 from sortroom.operators.predictions import registered_models
 from sortroom.plans import inputs
 from sortroom.sources.database import Database
-from sortroom.sources.folders import materialize
 from sortroom.sources.registry_store import RegistryStore
 from sortroom.sources.tables import Data, read_table
 from sortroom.sources.workspace import OutputDir, Workspace
@@ -35,7 +35,7 @@ def registry_lookup(spark: SparkSession, data: Data) -> DataFrame:
 def model_path_suffix(spark: SparkSession, data: Data) -> DataFrame:
     """Turn each save's folder and time into the relative path and text that the registry stores."""
     return registry.check_saves(read_table(spark, data, "model_saves")).select(
-        *("save_id", "model_path"),
+        "save_id", "model_path",
         F.col("reject_reason").isNotNull().alias("rejected"),
         utc_text(F.col("saved_at")).alias("saved_text"),
     )
@@ -65,12 +65,15 @@ def refresh_registry_metrics(
     models = registered_models(before).join(scoring, "model_id", "semi")
     figures = reports.registry_figures(reports.basic_view(documents, predictions, models))
     updates = figures.select("model_id", *_FIGURES, "model_matrix", "model_summary")
+    previous = before.select("model_id", F.col("efficiency").alias("previous_efficiency"))
     return (
         store.replace(registry.overwrite_columns(before, updates))
-        .join(before.select("model_id", F.col("efficiency").alias("previous_efficiency")), "model_id")
+        .join(previous, "model_id")
         .join(models.select("model_id", F.lit(True).alias("refreshed")), "model_id", "left")
         .fillna({"refreshed": False})
-        .select("model_id", "refreshed", "model_version", "threshold", *_FIGURES, "previous_efficiency")
+        .select(
+            "model_id", "refreshed", "model_version", "threshold", *_FIGURES, "previous_efficiency"
+        )
     )
 
 

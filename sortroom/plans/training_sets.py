@@ -42,8 +42,8 @@ def count_vectors(spark: SparkSession, data: Data, *, output_dir: OutputDir = No
     table = Workspace(spark, output_dir).table("vocabularies")
     vocabulary = table.replace(vectors.numbered_vocabulary(training), partition_by="application_id")
     return vectors.count_vectors(rows, vocabulary).select(
-        *("example_id", "application_id", splits.is_held_out().alias("held_out")),
-        *("vocabulary_size", "indices", "counts"),
+        "example_id", "application_id", splits.is_held_out().alias("held_out"),
+        "vocabulary_size", "indices", "counts",
     )
 
 

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sortroom.sources.folders import Folder
+from sortroom.folders import Folder
 from sortroom.sources.versions import Versions, read_parquet, write_parquet
 
 _MOVE_THREADS = 8
@@ -47,7 +47,7 @@ class ModelFiles:
                 list(pool.map(publish, version.glob("owner=*")))
 
     def load(self, owners: Collection[int] | None = None, token: str | None = None) -> DataFrame:
-        """The rows of the newest models of some owners or of all, or of those saved with a token."""
+        """The newest models of some owners or of all, or those saved with a token."""
         committed = set(self.saves.committed(token))
         home = r"(-?\d+)".join(map(re.escape, self._layout.split("{}")))
         newest = {}

@@ -9,7 +9,9 @@ from sortroom.sources.schemas import SCHEMAS
 from sortroom.sources.versions import Versions, read_parquet, write_parquet
 from sortroom.sources.workspace import Workspace
 
-_APPLIED = "save_id bigint, saved_at timestamp, use_case_id bigint, model_name string, inserts boolean"
+_APPLIED = """
+    save_id bigint, saved_at timestamp, use_case_id bigint, model_name string, inserts boolean
+"""
 
 
 class RegistryStore:
@@ -45,7 +47,7 @@ class RegistryStore:
         return self.read()
 
     def apply(self, saves: DataFrame) -> DataFrame:
-        """Upsert those of some valid, distinct saves that are new here, and read the result back."""
+        """Upsert valid, distinct saves, except those applied before, and read the result back."""
         present = self.read()
         unapplied = registry.mark_inserts(saves.join(self._applied(), "save_id", "anti"), present)
         with self._versions.new_version() as version:

@@ -21,6 +21,11 @@ class TableSource(Protocol):
 Data = str | PathLike | TableSource
 
 
+def is_folder(data: Data) -> bool:
+    """Whether the tables are Parquet files in a folder."""
+    return isinstance(data, str | PathLike)
+
+
 def table_path(folder: str | PathLike, name: str) -> str:
     """The Parquet file or folder of a table."""
     return f"{folder}/{name}.parquet"
@@ -28,6 +33,6 @@ def table_path(folder: str | PathLike, name: str) -> str:
 
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """The named table, with its declared schema."""
-    if isinstance(data, str | PathLike):
+    if is_folder(data):
         return spark.read.schema(SCHEMAS[name]).parquet(table_path(data, name))
     return data.read(spark, name)

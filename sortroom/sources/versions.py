@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sortroom.sources.folders import Folder
+from sortroom.folders import Folder
 
 _MARKER = "_COMMITTED"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

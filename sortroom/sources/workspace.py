@@ -6,7 +6,7 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sortroom.sources.folders import Folder, new_shared_folder
+from sortroom.folders import Folder, new_shared_folder
 from sortroom.sources.versions import AppendTable, SnapshotTable
 
 # Where a job writes; None stands for a fresh folder below ``spark.checkpoint.dir``.

@@ -1,7 +1,7 @@
 """Continuous jobs.
 
-Each ``start_*`` function takes any streaming DataFrame with the table's schema and keeps tables in a
-workspace up to date. Each ``stream_*`` job feeds it a stored table in several batches and returns
+Each ``start_*`` function takes any streaming DataFrame with the table's schema and keeps tables in
+a workspace up to date. Each ``stream_*`` job feeds it a stored table in several batches and returns
 the result. A batch's writes carry the batch's token, so one that is replayed after a stop changes
 nothing twice. No watermark is set: a row counts however late it comes.
 """

@@ -3,38 +3,64 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from sortroom.folders import Folder
 from sortroom.operators.scaling import add_up
 from sortroom.sources.schemas import SCHEMAS
-from sortroom.sources.tables import Data, read_table
+from sortroom.sources.tables import Data, is_folder, read_table, table_path
 from sortroom.sources.versions import SnapshotTable, Versions
 from sortroom.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
 
 
-def replay_table(workspace: Workspace, data: Data, name: str, batches: int) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches.
+def _files_to_replay(workspace: Workspace, data: Data, name: str, batches: int) -> Folder:
+    """The table's own folder if it has enough files, and else a copy that has.
 
-    A file is the smallest unit of a file stream, so the table is first landed in the workspace in
-    files small enough. That happens once; a restarted stream finds the same files.
+    The copy is made once, so a restarted stream finds the same files.
     """
     landing = Versions(workspace.root / f"landing/{name}")
     if not landing.committed():
+        if is_folder(data):
+            own = Folder(workspace.spark, table_path(data, name))
+            if len(own.glob("*.parquet")) >= batches:
+                return own
         rows = read_table(workspace.spark, data, name)
         with landing.new_version() as folder:
             rows_per_file = math.ceil(rows.count() / batches)
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
-    folder = landing.folder / landing.committed()[0]
-    files_per_batch = max(1, len(folder.glob("*.parquet")) // batches)
+    return landing.folder / landing.committed()[0]
+
+
+def replay_table(workspace: Workspace, data: Data, name: str, batches: int) -> DataFrame:
+    """A stored table as a file stream of about ``batches`` batches."""
+    folder = _files_to_replay(workspace, data, name, batches)
+    files_per_batch = max(1, round(len(folder.glob("*.parquet")) / batches))
     reader = workspace.spark.readStream.schema(SCHEMAS[name])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder.path)
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """The stream without the rows whose ``key``, which is never null, has come before.
+
+    Spark keeps the keys in its state store but does not combine copies before it shuffles them. So
+    each task first drops the copies it sees itself, lest a flood of them all go to one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def start(
     stream: DataFrame,
     workspace: Workspace,

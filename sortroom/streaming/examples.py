@@ -60,7 +60,8 @@ def start_intent_training(
     use_cases, store = read_table(workspace.spark, data, "use_cases"), classifier_store(workspace)
 
     def handle(batch: DataFrame, token: str) -> None:
-        training, _ = splits.hold_out(intents.usable_rows(intents.with_application(batch, use_cases)))
+        rows = intents.usable_rows(intents.with_application(batch, use_cases))
+        training, _ = splits.hold_out(rows)
         store.save(intents.merge(store.load(), intents.fit(training)), token)
 
     return start(examples.drop("entities"), workspace, "intent-training", handle, interval)

@@ -10,13 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sortroom.folders import materialize
 from sortroom.operators import extraction, routing
 from sortroom.plans.classifiers import saved_classifiers
 from sortroom.plans.taggers import saved_taggers
-from sortroom.sources.folders import materialize
 from sortroom.sources.tables import Data
 from sortroom.sources.workspace import OutputDir, Workspace
-from sortroom.streaming.batches import REPLAY_BATCHES, add_to_totals, replay_table, start
+from sortroom.streaming.batches import (
+    REPLAY_BATCHES,
+    add_to_totals,
+    first_deliveries,
+    replay_table,
+    start,
+)
 
 ROUTED_TABLE = "live/routed_mails"
 ENTITIES_TABLE = "live/mail_entities"
@@ -25,10 +31,6 @@ VOLUME_TABLE = "live/routing_volume"
 _HOUR_KEY = ("use_case_id", "hour_start", "application_id")
 
 
-def _first_deliveries(mails: DataFrame) -> DataFrame:
-    return mails.dropDuplicates(["mail_id"])
-
-
 def start_routing(
     mails: DataFrame, data: Data, workspace: Workspace, interval: str | None = None
 ) -> StreamingQuery:
@@ -38,7 +40,7 @@ def start_routing(
     def handle(batch: DataFrame, token: str) -> None:
         workspace.log(ROUTED_TABLE).append(routing.route(batch.drop("sent_at"), classifiers), token)
 
-    return start(_first_deliveries(mails), workspace, "routing", handle, interval)
+    return start(first_deliveries(mails, "mail_id"), workspace, "routing", handle, interval)
 
 
 def start_extraction(
@@ -51,11 +53,11 @@ def start_extraction(
     def handle(batch: DataFrame, token: str) -> None:
         results = materialize(extraction.route_and_extract(batch, classifiers, taggers))
         tagged = results.where("tagged").select("mail_id", "use_case_id", "entities")
-        untagged = results.where(~F.col("tagged")).select("mail_id", "application_id", "use_case_id")
+        untagged = results.where(~F.col("tagged")).drop("tagged", "entities")
         workspace.log(ENTITIES_TABLE).append(tagged, token)
         workspace.log(UNTAGGED_TABLE).append(untagged, token)
 
-    return start(_first_deliveries(mails), workspace, "extraction", handle, interval)
+    return start(first_deliveries(mails, "mail_id"), workspace, "extraction", handle, interval)
 
 
 def _hourly_volume(routed: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ def start_volume_counts(
         volume = _hourly_volume(routing.route(batch, classifiers))
         add_to_totals(workspace.table(VOLUME_TABLE), volume, _HOUR_KEY, token)
 
-    return start(_first_deliveries(mails), workspace, "volume", handle, interval)
+    return start(first_deliveries(mails, "mail_id"), workspace, "volume", handle, interval)
 
 
 def stream_route_mails(

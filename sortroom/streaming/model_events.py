@@ -12,7 +12,13 @@ from sortroom.plans import inputs
 from sortroom.sources.registry_store import RegistryStore
 from sortroom.sources.tables import Data, read_table
 from sortroom.sources.workspace import OutputDir, Workspace
-from sortroom.streaming.batches import REPLAY_BATCHES, add_to_totals, replay_table, start
+from sortroom.streaming.batches import (
+    REPLAY_BATCHES,
+    add_to_totals,
+    first_deliveries,
+    replay_table,
+    start,
+)
 
 CELLS_TABLE = "live/confusion_cells"
 REJECTED_HYPOTHESES_TABLE = "live/quarantine/hypotheses"
@@ -30,7 +36,7 @@ def start_registry_upserts(
         workspace.log(REJECTED_SAVES_TABLE).append(checked.where(~is_valid), token)
         store.apply(checked.where(is_valid))
 
-    return start(saves.dropDuplicates(["save_id"]), workspace, "registry", handle, interval)
+    return start(first_deliveries(saves, "save_id"), workspace, "registry", handle, interval)
 
 
 def start_confusion_counts(
@@ -63,9 +69,9 @@ def stream_registry_upsert(
         rows.join(registry.registered_rows(rows), "model_id", "semi")
         .join(store.history(), registry.MODEL_KEY)
         .select(
-            *(*registry.MODEL_KEY, "inserted", "saves", "model_version", "created", "updated"),
+            *registry.MODEL_KEY, "inserted", "saves", "model_version", "created", "updated",
             F.col("latest.save_id").alias("last_save_id"),
-            *("threshold", "efficiency", "model_path"),
+            "threshold", "efficiency", "model_path",
         )
     )
 

@@ -16,33 +16,33 @@ BIG = 2**40
 OWNERS = {1: 1, 2: 1, 3: 1, -4: -2, 5: -2, BIG: BIG, 7: None, 8: 4, 9: 5, 10: 5, 11: 5, 12: 6}
 WORDS = [
     *"fee Fee ticket down Mon refund IR77 AB-12 7:15 it's \"full\" a\\b x:-:y a,b".split(),
-    *["İz", "ΟΔΟΣ", "café", "😀", "𝒜𝒷", "٣٤", "m²", "_"],
+    "İz", "ΟΔΟΣ", "café", "😀", "𝒜𝒷", "٣٤", "m²", "_",
 ]
 GAPS = [" "] * 6 + ["\n", "\r\n", "\r", "\t", " ", " ", ", ", ""]
 LABELS = ["Fee", "fee", "Day", "Payer's Ref", 'Sum (1, 2, "x")', "ALL", "größe\\", "", "zone"]
 SCORES = [1.0, 0.9, 0.615, 0.5, 0.5, 0.3, 0.3, 0.125, 0.1, 0.05, 0.005, 0.0]
 BAD_LITERALS = [
-    *[None, "", "garbage", "[(1,2)]", "[,]", "[(0,1,'a'])", "[(-1,2,'a')]", "[(0.0,1,'a')]"],
-    *["[(0,1,'a')(0,1,'a')]", "[(0,1,'a')] x", "[(0,1,'a',,)]", "[(0, 1,'a')]"],
-    *["[(1,1,'a')]", "[(0,999,'a')]", f"[(0,{10**25},'others')]", "[(0,1,'oth\\ers')]"],
+    None, "", "garbage", "[(1,2)]", "[,]", "[(0,1,'a'])", "[(-1,2,'a')]", "[(0.0,1,'a')]",
+    "[(0,1,'a')(0,1,'a')]", "[(0,1,'a')] x", "[(0,1,'a',,)]", "[(0, 1,'a')]",
+    "[(1,1,'a')]", "[(0,999,'a')]", f"[(0,{10**25},'others')]", "[(0,1,'oth\\ers')]",
 ]
 TIMES = [
-    *[None, utc(2023, 3, 31, 23, 30), utc(2023, 4, 1), utc(2023, 12, 31, 23, 59, 59, 999999)],
-    *[utc(2024, 1, 1), utc(2024, 6, 30, 20, 0, 0, 500000), utc(2024, 11, 3, 6, 30)],
+    None, utc(2023, 3, 31, 23, 30), utc(2023, 4, 1), utc(2023, 12, 31, 23, 59, 59, 999999),
+    utc(2024, 1, 1), utc(2024, 6, 30, 20, 0, 0, 500000), utc(2024, 11, 3, 6, 30),
 ]
 MATRICES = [
-    *[None, "null", "{}", '{"a": {}}', '{"a": {"a": 1, "b\\u00e9\\"": -0}, "": {" A": -7}}\n'],
-    *['{"a": {"a": 1}', '{"a": {"a": 1}} x', '{"a": {"a": 1.0}}', '{"a": {"a": 1e2}}'],
-    *['{"a": {"a": "1"}}', '{"a": {"a": null}}', '{"a": null}', "{'a': {'a': 1}}"],
-    *['{"a": {"a": 1, "\\u0061": 2}}', '{"a": {"a": 1}, "a": {"b": 1}}', '{"a": {"a": 01}}'],
+    None, "null", "{}", '{"a": {}}', '{"a": {"a": 1, "b\\u00e9\\"": -0}, "": {" A": -7}}\n',
+    '{"a": {"a": 1}', '{"a": {"a": 1}} x', '{"a": {"a": 1.0}}', '{"a": {"a": 1e2}}',
+    '{"a": {"a": "1"}}', '{"a": {"a": null}}', '{"a": null}', "{'a': {'a': 1}}",
+    '{"a": {"a": 1, "\\u0061": 2}}', '{"a": {"a": 1}, "a": {"b": 1}}', '{"a": {"a": 01}}',
     *[f'{{"a": {{"a": 1, "b": {n}}}, "c": {{"d": 2}}}}' for n in (2**63 - 1, 2**63, -(2**63))],
-    *['[{"a": {"a": 1}}]', '{"a": {"a": 1,}}', '{"a": {"a": true}}', ""],
+    '[{"a": {"a": 1}}]', '{"a": {"a": 1,}}', '{"a": {"a": true}}', "",
 ]
 CSV_TIMES = [
     *["2023-05-04 09:12:00.25+05:30", "2024-02-29 23:59:59.999999-08", "2023-05-04 09:12:00+18"] * 9,
-    *["", "2023-02-29 00:00:00+00", "2023-05-04 09:12:00", "2023-05-04 24:00:00+00"],
-    *["2023-05-04 09:12:60+00", "2023-05-04 09:12:00+18:01", "2023-05-04T09:12:00+00"],
-    *["2023-05-04 09:12:00.1234567+00", "2023-05-04 09:12:00+00\n"],
+    "", "2023-02-29 00:00:00+00", "2023-05-04 09:12:00", "2023-05-04 24:00:00+00",
+    "2023-05-04 09:12:60+00", "2023-05-04 09:12:00+18:01", "2023-05-04T09:12:00+00",
+    "2023-05-04 09:12:00.1234567+00", "2023-05-04 09:12:00+00\n",
 ]
 BAD_RECORDS = ["", "1,2", '1,"open,[],2', '1,a"b,[],2', '1,"a"b,[],2', "1,a\nb,[],2", ",,,,,,,"]
 BAD_INTEGERS = ["", "-1", "+1", " 1", "1\n", "1.0", "٣", str(2**63), "007"]
@@ -91,7 +91,7 @@ def _beam(rng: random.Random, sentence: str, annotated: list[tuple]) -> dict | N
     name, place = {"ent_text": "x", "label": "Fee"}, {"start_pos": 0, "end_pos": 1}
     damages = [
         *({"score": score} for score in (None, float("nan"), 1.5, -0.1)),
-        *({"ents": None}, {"locs": None}, {"ents": None, "locs": None}, {"ents": [name], "locs": []}),
+        {"ents": None}, {"locs": None}, {"ents": None, "locs": None}, {"ents": [name], "locs": []},
         *({"ents": [e], "locs": [place]} for e in (None, {"label": "Fee"}, {"ent_text": "x"})),
         *({"ents": [name], "locs": [s]} for s in (None, {"start_pos": 0}, {"end_pos": 1})),
     ]

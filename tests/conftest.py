@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(home / "checkpoints"),
         "spark.driver.memory": "6g",
+        # On small tables, the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
     }

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sortroom.functions.features import PRIOR_FEATURE
+from sortroom.functions.features import PRIOR_FEATURE, SLOTS
 from sortroom.operators import block_math
 
 TAG_SETS = [["O"], ["O", "B-a"], ["O", "B-a", "B-b", "I-a"], ["O", "B-", "B-b", "I-", "I-b"]]
@@ -54,8 +54,8 @@ def parameter(feature, tag, n, kept):
 
 
 SIZES = [parameter(PRIOR_FEATURE, "O", 5, [5, 5]), parameter(PRIOR_FEATURE, "B-Day", 1, [1, 1])]
-DAY_FEATURE = [parameter(11, "B-Day", 1, [1, 0])]
-# Sizes 6 and 2 give the odds 1/3; feature 11 multiplies them by the root of 1 + 1 / (0.1 * 2/8).
+DAY_FEATURE = [parameter(SLOTS + 11, "B-Day", 1, [1, 0])]
+# Sizes 6 and 2 give the odds 1/3; word slot 11 multiplies them by the root of 1 + 1 / (0.1 * 2/8).
 DAY_ODDS = math.sqrt(41) / 3
 DAY = {"start_pos": 4, "end_pos": 7, "label": "Day"}
 
@@ -64,9 +64,9 @@ def text_row(use_case, pretrained=False):
     return {
         "use_case_id": use_case,
         "parameters": None,
-        "features": [[PRIOR_FEATURE, 99], [PRIOR_FEATURE, 11]],
-        "starts": [0, 4],
-        "ends": [3, 7],
+        "slots": {"prior": [0, 0], "word": [99, 11]},
+        "token_sizes": [3, 3],
+        "spaced_sizes": [3, 4],
         "tags": ["O", "B-Day"],
         "text": "for Mon",
         "pretrained": pretrained,
@@ -94,7 +94,7 @@ def test_expectations_add_up_the_probabilities_of_a_features_tokens():
     found = {(r["feature"], r["tag"]): r["expected"] for r in run(block_math.examine) if r["tag"]}
     day = DAY_ODDS / (1 + DAY_ODDS)
     sizes = {(PRIOR_FEATURE, "B-Day"): 0.25 + day, (PRIOR_FEATURE, "O"): 1.75 - day}
-    assert found == pytest.approx({(11, "B-Day"): day, **sizes}, abs=1e-4)
+    assert found == pytest.approx({(SLOTS + 11, "B-Day"): day, **sizes}, abs=1e-4)
 
 
 def test_decoding_gives_the_probability_of_the_whole_tagging():

@@ -10,7 +10,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from sortroom.functions import arrays, csv_records, numbers, spans, text, times
+from sortroom.functions import arrays, csv_records, numbers, spans, tags, text, times
 from tests.support import rows, utc
 
 ALPHABET = "aB zİΣß_09٣½²é́\n\r\t  \x85\x1c\x00'\"’,\\:-😀𝒜"
@@ -44,9 +44,41 @@ def test_cleaning_and_terms(spark):
 
 def test_tokens_carry_code_point_offsets(spark):
     texts = random_texts()
-    for sentence, found in zip(texts, apply(spark, text.tokens, texts)):
-        expected = [(match[0], *match.span()) for match in regex.finditer(TOKEN, sentence)]
-        assert [tuple(token.values()) for token in found] == expected
+    matches = [list(regex.finditer(TOKEN, sentence)) for sentence in texts]
+    assert apply(spark, text.tokens, texts) == [[match[0] for match in own] for own in matches]
+    assert apply(spark, text.token_ends, texts) == [[match.end() for match in own] for own in matches]
+
+
+def tags_by_comparing_all(sentence, annotated):
+    places = [match.span() for match in regex.finditer(TOKEN, sentence)]
+    starts, ends = {start for start, _ in places}, {end for _, end in places}
+
+    def touching(start, end):
+        return [span for span in set(annotated) if span[0] < end and start < span[1]]
+
+    def tag(token_start, token_end):
+        for start, end, label in touching(token_start, token_end):
+            if start not in starts or end not in ends or len(touching(start, end)) > 1:
+                return "-"
+            return "ILBU"[2 * (start == token_start) + (end == token_end)] + "-" + label
+        return "O"
+
+    return [tag(*place) for place in places]
+
+
+def test_tags_equal_those_from_comparing_every_token_with_every_span(spark):
+    rng, documents = random.Random(0), []
+    for _ in range(4_000):
+        sentence = "".join(rng.choices("aaé𝒜  .", k=rng.randint(1, 16)))
+        places = (sorted(rng.sample(range(len(sentence) + 1), 2)) for _ in range(rng.randint(0, 4)))
+        annotated = [(a, min(b, a + rng.choice([1, 2, 9])), rng.choice("xy")) for a, b in places]
+        documents.append((sentence, annotated))
+    kind = "struct<text:string,spans:array<struct<start_pos:int,end_pos:int,label:string>>>"
+    expected = [tags_by_comparing_all(*document) for document in documents]
+    assert apply(spark, lambda x: tags.biluo_tags(x.spans, x.text), documents, kind) == expected
+    to_bio = str.maketrans("UL", "BI")
+    learnable = [[None if tag == "-" else tag.translate(to_bio) for tag in own] for own in expected]
+    assert apply(spark, lambda x: tags.bio_tags(x.spans, x.text), documents, kind) == learnable
 
 
 def test_word_shapes(spark):

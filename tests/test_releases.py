@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from sortroom.plans import releases
+from sortroom.plans import build_queue, releases
 from sortroom.sources.models import TaggerStore, classifier_store
 from sortroom.sources.registry_store import RegistryStore
 from sortroom.sources.tables import read_table
@@ -87,7 +87,7 @@ def test_sweep_releases_its_best_tagger(spark, sample_data, tmp_path):
 
 
 def test_builds_save_what_they_built_and_tell_of_each_step(spark, awkward_data, tmp_path):
-    steps = rows(releases.run_model_builds(spark, awkward_data, output_dir=tmp_path))
+    steps = rows(build_queue.run_model_builds(spark, awkward_data, output_dir=tmp_path))
     workspace, requests = Workspace(spark, tmp_path), table_rows(awkward_data, "build_requests")
     requested = keyed(requests, "build_id")
     built = grouped([step for step in steps if step["outcome"] == "built"], "model_name")

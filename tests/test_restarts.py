@@ -5,8 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sortroom.folders import Folder
 from sortroom.jobs import all_jobs
-from sortroom.sources.folders import Folder
 from sortroom.sources.models import TaggerStore
 from sortroom.sources.workspace import Workspace
 from sortroom.streaming import examples, mail, model_events
