@@ -11,11 +11,13 @@ from sortroom.folders import materialize
 from sortroom.functions.numbers import f1_percent, percent
 from sortroom.functions.times import utc_quarter
 from sortroom.operators import intents, splits
-from sortroom.operators.routing import Classifiers, classify
+from sortroom.operators.routing import Classifiers, classify, falls_short
 from sortroom.operators.scaling import add_up, join_summary
 
 # Ten weak smoothing strengths and the default one.
 SMOOTHING_GRID = (*(0.001 + 0.01 * step for step in range(10)), intents.DEFAULT_ALPHA)
+# The log-odds below which a mail might be handed to a person instead of being routed.
+HANDOVER_CUTS = (-8.0, -4.0, -2.0, 0.0, 2.0, 4.0, 8.0, 16.0)
 
 
 def is_correct() -> Column:
@@ -46,12 +48,14 @@ def confusion(predicted: DataFrame) -> DataFrame:
     return pairs.withColumn("share", F.col("n") / support)
 
 
+def _training_rows(counts: DataFrame) -> DataFrame:
+    sizes = counts.where(F.col("term") == intents.ROW_TERM)
+    return sizes.select("use_case_id", "application_id", F.col("n").alias("trained"))
+
+
 def class_report(predicted: DataFrame, counts: DataFrame) -> DataFrame:
     """Precision, recall and F1 of every use case, beside its application's accuracy."""
     key = ["use_case_id", "application_id"]
-    trained = counts.where(F.col("term") == intents.ROW_TERM).select(
-        *key, F.col("n").alias("trained")
-    )
     roles = F.posexplode(F.array("use_case_id", "choice.use_case_id"))
     is_actual = F.col("role") == 0
     tested = predicted.select(
@@ -64,7 +68,7 @@ def class_report(predicted: DataFrame, counts: DataFrame) -> DataFrame:
     )
     support, chosen, correct = F.col("support"), F.col("predicted"), F.col("correct")
     peers = Window.partitionBy("application_id")
-    return add_up([trained, tested], key).withColumns(
+    return add_up([_training_rows(counts), tested], key).withColumns(
         {
             "precision_pct": percent(correct, chosen),
             "recall_pct": percent(correct, support),
@@ -74,6 +78,42 @@ def class_report(predicted: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def handover_curve(predicted: DataFrame, cuts: Sequence[float] = HANDOVER_CUTS) -> DataFrame:
+    """Per application and cut, the rows whose log-odds reach it and how many of them are right."""
+    is_routed = ~falls_short(F.col("choice.log_odds"), F.col("min_log_odds"))
+    routed = F.col("routed")
+    return (
+        predicted.withColumn("min_log_odds", F.explode(F.lit(list(cuts))))
+        .groupBy("application_id", "min_log_odds")
+        .agg(
+            F.count("*").alias("tested"),
+            F.count_if(is_routed).alias("routed"),
+            F.count_if(is_routed & is_correct()).alias("correct"),
+        )
+        .withColumn("routed_pct", percent(routed, F.col("tested")))
+        .withColumn("accuracy_pct", F.when(routed > 0, percent(F.col("correct"), routed)))
+    )
+
+
+def drift(routes: DataFrame, classifiers: Classifiers) -> DataFrame:
+    """Per use case, its share of the application's training rows and of its routed mails."""
+    key = ["application_id", "use_case_id"]
+    classes = classifiers.profiles.select("application_id", F.inline("classes"))
+    trained = classes.select(*key, F.col("class_docs").alias("trained"))
+    doubtful = falls_short(F.col("log_odds")).cast("int").alias("doubtful")
+    routed = routes.dropna(subset="use_case_id").select(*key, F.lit(1).alias("routed"), doubtful)
+
+    def share(name: str) -> Column:
+        whole = F.sum(name).over(Window.partitionBy("application_id"))
+        return F.try_divide(F.col(name) * 100.0, whole)
+
+    return (
+        add_up([trained, routed], key)
+        .withColumns({"trained_pct": share("trained"), "routed_pct": share("routed")})
+        .withColumn("shift_pct", F.col("routed_pct") - F.col("trained_pct"))
+    )
+
+
 def smoothing_errors(
     rows: DataFrame, counts: DataFrame, alphas: Sequence[float] = SMOOTHING_GRID
 ) -> DataFrame:

@@ -148,6 +148,11 @@ def classify(
     )
 
 
+def falls_short(log_odds: Column, least: Column | float = 0.0) -> Column:
+    """Whether a choice is in doubt: by default, less likely than not. A lone class never is."""
+    return (log_odds < least - TIE_TOLERANCE).eqNullSafe(True)
+
+
 def route(mails: DataFrame, classifiers: Classifiers) -> DataFrame:
     """Replace the body of distinct mails by the chosen ``use_case_id`` and its ``log_odds``."""
     return classify(mails, classifiers, text="body").select(*mails.drop("body").columns, "choice.*")

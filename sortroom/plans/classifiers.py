@@ -68,7 +68,11 @@ def train_intent_classifiers(
 def train_intent_classifiers_from_csv(
     spark: SparkSession, data: Data, *, application_ids: Ids = None, output_dir: OutputDir = None
 ) -> DataFrame:
-    """Train and save classifiers from the CSV exports, and try them on the held-out records."""
+    """Train and save classifiers from the CSV exports, and try them on the held-out records.
+
+    Returns each held-out record with its own use case, the predicted one and that one's log-odds.
+    Rejected records are quarantined.
+    """
     counts, held_out = _train(spark, data, Workspace(spark, output_dir), "csv", application_ids)
     record = [F.col("example_id").alias("record_id"), "application_id", "use_case_id"]
     return classify(held_out.select(*record, "sentence"), Classifiers.from_counts(counts)).select(
@@ -89,6 +93,9 @@ def merge_intent_counts(
 
     If none are saved yet, they are first trained on the earlier examples. An update is known by its
     content, so merging the same one again changes nothing.
+
+    Pass the time up to which the classifiers are trained. Returns each term's count before the
+    update, in it and after it.
     """
     store = classifier_store(Workspace(spark, output_dir))
     training, _ = splits.hold_out(inputs.intent_rows(spark, data))
@@ -110,13 +117,21 @@ def merge_intent_counts(
 
 
 def intent_top_terms(spark: SparkSession, data: Data, *, limit: int = 20) -> DataFrame:
-    """Explain each intent by the terms that speak most for it."""
+    """Explain each intent by the terms that speak most for it.
+
+    Terms rank by their weight against the application's other use cases, ties by term. A use case
+    without a rival has no such terms.
+    """
     _, counts = _fit(spark, data)
     return intents.top_terms(counts, limit)
 
 
 def intent_holdout_scores(spark: SparkSession, data: Data) -> DataFrame:
-    """Score every held-out sentence against every use case of its application."""
+    """Score every held-out sentence against every use case of its application.
+
+    ``log_odds`` weighs a use case against all the others, and ``is_predicted`` marks the best. A
+    tie goes to the highest id, but between just two use cases to the lower.
+    """
     predicted = intent_quality.predict(*_fit(spark, data))
     is_predicted = (F.col("use_case_id") == F.col("choice.use_case_id")).alias("is_predicted")
     return predicted.select("example_id", "application_id", "choice", F.inline("scores")).select(
@@ -125,16 +140,32 @@ def intent_holdout_scores(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def intent_holdout_confusion(spark: SparkSession, data: Data) -> DataFrame:
-    """Show which use cases the classifiers mix up on held-out sentences."""
+    """Show which use cases the classifiers mix up on held-out sentences.
+
+    Returns the pairs of actual and predicted use case that occur, with their count and their share
+    of the actual one's sentences.
+    """
     return intent_quality.confusion(intent_quality.predict(*_fit(spark, data)))
 
 
 def intent_class_report(spark: SparkSession, data: Data) -> DataFrame:
-    """Report each use case's held-out precision, recall and F1 and its application's accuracy."""
+    """Report each use case's held-out precision, recall and F1 and its application's accuracy.
+
+    The counts behind the percentages come along, so that a figure from few sentences can be told.
+    """
     held_out, counts = _fit(spark, data)
     return intent_quality.class_report(intent_quality.predict(held_out, counts), counts)
 
 
+def intent_handover_curve(spark: SparkSession, data: Data) -> DataFrame:
+    """Show what is gained by handing the mails that a classifier is unsure of to a person.
+
+    Returns per application and least log-odds the share of held-out sentences that would still be
+    routed, and the accuracy on those.
+    """
+    return intent_quality.handover_curve(intent_quality.predict(*_fit(spark, data)))
+
+
 def intent_smoothing_sweep(
     spark: SparkSession, data: Data, *, output_dir: OutputDir = None
 ) -> DataFrame:
@@ -154,10 +185,18 @@ def intent_smoothing_sweep(
 
 
 def intent_cross_validation(spark: SparkSession, data: Data) -> DataFrame:
-    """Estimate each application's routing accuracy by five-fold cross-validation."""
+    """Estimate each application's routing accuracy by five-fold cross-validation.
+
+    An example's fold is its id modulo 5. Returns one row per application and fold that has both
+    training and test rows.
+    """
     return intent_quality.cross_validate(inputs.intent_rows(spark, data))
 
 
 def intent_quarterly_backtest(spark: SparkSession, data: Data) -> DataFrame:
-    """Show how well a classifier trained on all earlier examples would have routed each quarter."""
+    """Show how well a classifier trained on all earlier examples would have routed each quarter.
+
+    Falling accuracy says that quarterly retraining is too rare. Quarters are in UTC, and examples
+    without a time of creation are left out.
+    """
     return intent_quality.backtest(inputs.intent_rows(spark, data))

@@ -14,24 +14,39 @@ from sortroom.sources.tables import Data, read_table
 
 
 def threshold_curve(spark: SparkSession, data: Data) -> DataFrame:
-    """Show how each model's figures change as its threshold moves from 0 to 1."""
+    """Show how each model's figures change as its threshold moves from 0 to 1.
+
+    Returns the figures of ``model_metrics`` in 21 steps of 0.05, from one pass over the
+    predictions.
+    """
     return selection.threshold_curve(*inputs.matrix_evaluation(spark, data))
 
 
 def champion_models(spark: SparkSession, data: Data) -> DataFrame:
-    """Choose the active model to serve for each use case, and name its closest rival."""
+    """Choose the active model to serve for each use case, and name its closest rival.
+
+    Models rank by their efficiency on today's annotations, and a tie goes to the lower id.
+    """
     champions = selection.champions(*inputs.matrix_evaluation(spark, data))
     return champions.drop("annotated", "correct", "total")
 
 
 def stale_models(spark: SparkSession, data: Data) -> DataFrame:
-    """Find the models that need retraining because examples or labels have arrived since."""
+    """Find the models that need retraining because examples or labels have arrived since.
+
+    Returns per model the examples created after its last save and the labels that only those have.
+    Just active models are marked for retraining.
+    """
     documents = materialize(inputs.documents(spark, data).drop("sentence"))
     return selection.stale_models(documents, inputs.models(spark, data))
 
 
 def application_scorecard(spark: SparkSession, data: Data) -> DataFrame:
-    """Give each application one line on its routing accuracy and on the taggers it would serve."""
+    """Give each application one line on its routing accuracy and on the taggers it would serve.
+
+    Tagging figures are pooled over the application's ``champion_models``, and routing is judged on
+    its held-out sentences.
+    """
     owned = read_table(spark, data, "use_cases").dropna(subset="application_id")
     champions = selection.champions(*inputs.matrix_evaluation(spark, data))
     tagging = owned.join(champions, "use_case_id", "left").select(
@@ -56,12 +71,19 @@ def application_scorecard(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def approx_model_metrics(spark: SparkSession, data: Data) -> DataFrame:
-    """Estimate every model's totals and efficiency to about one percent."""
+    """Estimate every model's totals and efficiency to about one percent.
+
+    Sketches count the distinct entries that ``model_metrics`` counts exactly.
+    """
     return estimates.model_metrics(*inputs.matrix_evaluation(spark, data))
 
 
 def approx_score_quantiles(spark: SparkSession, data: Data) -> DataFrame:
-    """Summarise how sure each model is of its best taggings, as a guide to its threshold."""
+    """Summarise how sure each model is of its best taggings, as a guide to its threshold.
+
+    Returns estimates of the 10th, 50th and 90th percentile of the best scores, and the exact number
+    below the threshold.
+    """
     stored = read_table(spark, data, "predicted_docs")
     return estimates.score_quantiles(stored, inputs.models(spark, data))
 
@@ -69,12 +91,20 @@ def approx_score_quantiles(spark: SparkSession, data: Data) -> DataFrame:
 def approx_frequent_entity_texts(
     spark: SparkSession, data: Data, *, share: float = 0.01
 ) -> DataFrame:
-    """Find the texts that make up at least ``share`` of what is extracted under a label."""
+    """Find the texts that make up at least ``share`` of what is extracted under a label.
+
+    Kept entities of all models are pooled. Counts are estimates, and no text under half that share
+    is reported.
+    """
     stored = read_table(spark, data, "predicted_docs")
     return estimates.frequent_texts(stored, inputs.models(spark, data), share)
 
 
 def approx_vocabulary_sizes(spark: SparkSession, data: Data) -> DataFrame:
-    """Estimate each application's vocabulary and classifier size before training."""
+    """Estimate each application's vocabulary and classifier size before training.
+
+    Training rows and term occurrences are exact. The distinct terms, and pairs of use case and
+    term, are good to about one percent.
+    """
     training, _ = splits.hold_out(inputs.intent_rows(spark, data))
     return estimates.vocabulary_sizes(training)

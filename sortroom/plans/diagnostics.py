@@ -20,40 +20,66 @@ def _scored_on_catalog(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def span_scores(spark: SparkSession, data: Data) -> DataFrame:
-    """Score each model's best taggings by exact spans, against annotations with declared labels."""
+    """Score each model's best taggings by exact spans, against annotations with declared labels.
+
+    Returns precision, recall and F1 per model and label, and a total row for each model. Only the
+    latest prediction for an example counts, and no threshold applies.
+    """
     return span_scoring.span_scores(_scored_on_catalog(spark, data), inputs.models(spark, data))
 
 
 def bootstrap_span_scores(
     spark: SparkSession, data: Data, *, draws: int = estimates.BOOTSTRAP_DRAWS
 ) -> DataFrame:
-    """Put a 95 percent interval on each model's span F1, to tell real differences from noise."""
+    """Put a 95 percent interval on each model's span F1, to tell real differences from noise.
+
+    The model's scored examples are resampled ``draws`` times, alike on every run.
+    """
     tallies = span_scoring.example_tallies(_scored_on_catalog(spark, data))
     return estimates.f1_intervals(tallies, draws)
 
 
 def span_error_kinds(spark: SparkSession, data: Data) -> DataFrame:
-    """Split each model's mistakes into wrong labels, wrong boundaries, inventions and omissions."""
+    """Split each model's mistakes into wrong labels, wrong boundaries, inventions and omissions.
+
+    A span of the best tagging is exact, wrong_label, wrong_boundary, wrong_both or spurious. An
+    annotation that none overlaps is missed. Returns counts per model, label and kind.
+    """
     return span_scoring.error_kinds(_scored(spark, data))
 
 
 def missed_annotations(spark: SparkSession, data: Data) -> DataFrame:
-    """List the annotations that a model misses, and whether a lower threshold would find them."""
+    """List the annotations that a model misses, and whether a lower threshold would find them.
+
+    ``best_score`` is the highest threshold at which the span would be found, null if none would do.
+    """
     return span_scoring.missed_annotations(_scored(spark, data, depth=None))
 
 
 def beam_recall_at_k(spark: SparkSession, data: Data) -> DataFrame:
-    """Measure how much is gained by looking at more than the single best tagging."""
+    """Measure how much is gained by looking at more than the single best tagging.
+
+    Returns per model and depth k the annotated spans that the k best taggings contain, and the
+    examples for which one of them is ``perfect``.
+    """
     return span_scoring.recall_by_depth(_scored(spark, data, max(span_scoring.BEAM_DEPTHS)))
 
 
 def score_calibration(spark: SparkSession, data: Data) -> DataFrame:
-    """Compare each model's probabilities with how often its best tagging is wholly right."""
+    """Compare each model's probabilities with how often its best tagging is wholly right.
+
+    Returns one row per model and tenth of the score range. The scores can be trusted where
+    ``mean_score`` is near ``right_share``.
+    """
     return span_scoring.calibration(_scored(spark, data))
 
 
 def model_regressions(
     spark: SparkSession, data: Data, *, first: str = PLAIN_TAGGER, second: str = SWEPT_TAGGER
 ) -> DataFrame:
-    """Count the annotations that the second model of a use case gains and loses on the first."""
+    """Count the annotations that the second model of a use case gains and loses on the first.
+
+    Only examples that both have scored count, each model at its own threshold. Of several models
+    with one name, the lowest id is taken.
+    """
     return span_scoring.regressions(*inputs.evaluation(spark, data), first, second)

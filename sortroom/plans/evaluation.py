@@ -13,17 +13,29 @@ from sortroom.sources.workspace import OutputDir, Workspace
 
 
 def confusion_matrix(spark: SparkSession, data: Data, *, scope: Scope = "corpus") -> DataFrame:
-    """Count which labels each model confuses with which, zeros included."""
+    """Count which labels each model confuses with which, zeros included.
+
+    Returns every cell of a square over the use case's annotated labels and 'others';
+    ``operators.confusion`` gives the rules. With the scope 'corpus', an entity may match an
+    annotation in any of the use case's texts.
+    """
     return confusion.confusion_matrix(*inputs.matrix_evaluation(spark, data), scope)
 
 
 def confusion_matrix_wide(spark: SparkSession, data: Data, *, scope: Scope = "corpus") -> DataFrame:
-    """Lay each model's confusion matrix out row by row, for a heat map."""
+    """Lay each model's confusion matrix out row by row, for a heat map.
+
+    Each row has parallel lists of column labels and counts, with 'others' last.
+    """
     return confusion.matrix_rows(confusion_matrix(spark, data, scope=scope))
 
 
 def confusion_matrix_by_document(spark: SparkSession, data: Data) -> DataFrame:
-    """Count confusions with matches in an entity's own text only, beside the corpus-wide count."""
+    """Count confusions with matches in an entity's own text only, beside the corpus-wide count.
+
+    The gap between ``n`` and ``corpus_n`` shows how much a model owes to annotations of other
+    texts.
+    """
     given = inputs.matrix_evaluation(spark, data)
     strict = confusion.cell_counts(*given, "document")
     lenient = confusion.cell_counts(*given, "corpus").withColumnRenamed("n", "corpus_n")
@@ -32,13 +44,21 @@ def confusion_matrix_by_document(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def top_confused_texts(spark: SparkSession, data: Data, *, limit: int = 5) -> DataFrame:
-    """Show the entity texts that are most often behind each error cell."""
+    """Show the entity texts that are most often behind each error cell.
+
+    Texts rank by the number of predictions that put them into the cell, ties by text.
+    """
     entries = confusion.cell_entries(*inputs.matrix_evaluation(spark, data))
     return confusion.top_confused_texts(entries, limit)
 
 
 def model_metrics(spark: SparkSession, data: Data, *, scope: Scope = "corpus") -> DataFrame:
-    """Compute each model's headline figures."""
+    """Compute each model's headline figures.
+
+    ``correct`` is the diagonal of its confusion matrix without 'others', and ``total`` all cells.
+    ``precision_pct`` relates correct to the annotated spans, ``error_pct`` the errors to the total,
+    and ``efficiency`` is F1. Resent predictions count again, so a figure can pass 100.
+    """
     return confusion.model_metrics(*inputs.matrix_evaluation(spark, data), scope).select(
         "model_id", "use_case_id", "threshold", "annotated", "correct", "total", "errors",
         "precision_pct", "error_pct", "correct_share_pct", "efficiency",
@@ -46,18 +66,29 @@ def model_metrics(spark: SparkSession, data: Data, *, scope: Scope = "corpus") -
 
 
 def entity_summary(spark: SparkSession, data: Data) -> DataFrame:
-    """Tell per model and label how many annotations were recognised, and what went wrong."""
+    """Tell per model and label how many annotations were recognised, and what went wrong.
+
+    ``predicted`` is the label's diagonal cell, and ``incorrect`` lists the rest of its column.
+    """
     return reports.entity_summary(*inputs.matrix_evaluation(spark, data))
 
 
 def evaluation_json(spark: SparkSession, data: Data) -> DataFrame:
-    """Render each model's matrix and label summary as the JSON texts that the registry stores."""
+    """Render each model's matrix and label summary as the JSON texts that the registry stores.
+
+    The matrix is an object of rows, each an object of counts. The summary is a list with an object
+    per label.
+    """
     figures = reports.registry_figures(reports.basic_view(*inputs.matrix_evaluation(spark, data)))
     return figures.select("model_id", "label_count", "model_matrix", "model_summary")
 
 
 def prediction_detail(spark: SparkSession, data: Data) -> DataFrame:
-    """Give a verdict on every kept entity."""
+    """Give a verdict on every kept entity.
+
+    ``is_annotated`` says that its label is in use and ``is_predicted`` that an annotation agrees
+    with it. ``annotated_label`` is what annotators call that text and place, or 'others'.
+    """
     return reports.prediction_detail(*inputs.matrix_evaluation(spark, data))
 
 
@@ -88,7 +119,11 @@ def advanced_view(
 
 
 def compare_view(spark: SparkSession, data: Data, *, model_ids: inputs.Ids = None) -> DataFrame:
-    """Compare the models of each use case side by side: all of them, or those listed."""
+    """Compare the models of each use case side by side: all of them, or those listed.
+
+    Returns one row per use case with parallel lists in order of model_id. The figures are those of
+    ``model_metrics``, not the ones stored in the registry.
+    """
     documents, predictions, models = inputs.matrix_evaluation(spark, data)
     chosen = (inputs.only(rows, "model_id", model_ids) for rows in (predictions, models))
     return reports.compare_view(documents, *chosen)

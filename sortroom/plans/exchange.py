@@ -23,7 +23,11 @@ def _store_import(parsed: DataFrame, workspace: Workspace, name: str) -> DataFra
 def import_training_csv(
     spark: SparkSession, data: Data, *, output_dir: OutputDir = None
 ) -> DataFrame:
-    """Load the exported training sets into a typed table and quarantine the bad records."""
+    """Load the exported training sets into a typed table and quarantine the bad records.
+
+    Returns every record but the headers. A rejected one has no values and the reason bad_record or
+    bad_use_case. Sentences keep all their characters, so that annotation offsets still fit.
+    """
     parsed = csv_import.parse_training_records(read_table(spark, data, "training_csv"))
     return _store_import(parsed, Workspace(spark, output_dir), "training_csv")
 
@@ -31,7 +35,11 @@ def import_training_csv(
 def import_catalog_csv(
     spark: SparkSession, data: Data, *, output_dir: OutputDir = None
 ) -> DataFrame:
-    """Load the exported label catalogues into a typed table and quarantine the bad records."""
+    """Load the exported label catalogues into a typed table and quarantine the bad records.
+
+    Returns every record but the headers, with zoned times as instants. A rejected one has no values
+    and the reason bad_record, bad_number, bad_status or bad_time.
+    """
     parsed = csv_import.parse_catalog_records(read_table(spark, data, "catalog_csv"))
     return _store_import(parsed, Workspace(spark, output_dir), "catalog_csv")
 
@@ -39,7 +47,10 @@ def import_catalog_csv(
 def training_csv_round_trip(
     spark: SparkSession, data: Data, *, output_dir: OutputDir = None
 ) -> DataFrame:
-    """Export all training examples as CSV files and return what those files hold."""
+    """Export all training examples as CSV files and return what those files hold.
+
+    Reading them back shows that the export is lossless, except that an empty text becomes null.
+    """
     exports = Versions(Workspace(spark, output_dir).root / "exported/training_csv")
     with exports.new_version() as folder:
         csv_files.write_training_files(read_table(spark, data, "training_examples"), folder.path)

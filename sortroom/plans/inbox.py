@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortroom.folders import materialize
-from sortroom.operators import extraction, routing
+from sortroom.operators import extraction, intent_quality, routing
 from sortroom.plans.classifiers import saved_classifiers
 from sortroom.plans.taggers import saved_taggers
 from sortroom.sources.tables import Data, read_table
@@ -39,6 +39,17 @@ def route_mails(spark: SparkSession, data: Data, *, output_dir: OutputDir = None
     return _deliver(routes, workspace, "routed_mails")
 
 
+def routing_drift(spark: SparkSession, data: Data, *, output_dir: OutputDir = None) -> DataFrame:
+    """Find the use cases whose share of the mail has moved away from their share of the training.
+
+    A large ``shift_pct`` or many doubtful mails call for fresh examples. The classifiers in
+    ``output_dir`` are used, and trained first if there are none.
+    """
+    classifiers = saved_classifiers(Workspace(spark, output_dir), data)
+    routes = routing.route(_distinct_mails(spark, data), classifiers)
+    return intent_quality.drift(routes, classifiers)
+
+
 def route_and_extract_mails(
     spark: SparkSession, data: Data, *, output_dir: OutputDir = None
 ) -> DataFrame:

@@ -13,34 +13,57 @@ from sortroom.sources.workspace import OutputDir, Workspace
 def validate_hypotheses(
     spark: SparkSession, data: Data, *, output_dir: OutputDir = None
 ) -> DataFrame:
-    """Count each prediction's sound and faulty hypotheses, and quarantine the faulty ones."""
+    """Count each prediction's sound and faulty hypotheses, and quarantine the faulty ones.
+
+    A hypothesis counts under its first fault: a score outside 0 to 1, lists of entities and offsets
+    that do not pair up, or a null in them.
+    """
     stored = read_table(spark, data, "predicted_docs")
     Workspace(spark, output_dir).quarantine("hypotheses", predictions.rejected_hypotheses(stored))
     return predictions.hypothesis_tally(stored, inputs.models(spark, data))
 
 
 def kept_entities(spark: SparkSession, data: Data) -> DataFrame:
-    """List every entity of the hypotheses that reach their model's threshold."""
+    """List every entity of the hypotheses that reach their model's threshold.
+
+    ``beam_pos`` and ``ent_pos`` are the stored positions. Predictions of unknown models give no
+    rows.
+    """
     stored = read_table(spark, data, "predicted_docs")
     return predictions.kept_entities(stored, inputs.models(spark, data)).drop("use_case_id")
 
 
 def predicted_counts(spark: SparkSession, data: Data) -> DataFrame:
-    """Count how often each model proposes each entity at the same offsets."""
+    """Count how often each model proposes each entity at the same offsets.
+
+    Every kept hypothesis of every prediction counts, resent ones too.
+    """
     stored = read_table(spark, data, "predicted_docs")
     return predictions.predicted_counts(stored, inputs.models(spark, data)).drop("use_case_id")
 
 
 def matched_prediction_counts(spark: SparkSession, data: Data) -> DataFrame:
-    """Count the pairs of proposed and annotated entities that agree in text and label."""
+    """Count the pairs of proposed and annotated entities that agree in text and label.
+
+    Offsets play no part in the match, so this finds right values in unexpected places. ``n`` is the
+    product of the proposals and the use case's annotations.
+    """
     return predictions.matched_counts(*inputs.evaluation(spark, data))
 
 
 def attach_predictions_by_text(spark: SparkSession, data: Data) -> DataFrame:
-    """Attach predictions to annotated documents by equal text, for output without usable ids."""
+    """Attach predictions to annotated documents by equal text, for output without usable ids.
+
+    Returns per model and document the number of predictions with just that text, the last of them,
+    and how many hypotheses it keeps.
+    """
     return predictions.attach_by_text(*inputs.evaluation(spark, data))
 
 
 def entity_confidence(spark: SparkSession, data: Data) -> DataFrame:
-    """Give each proposed entity the summed probability of the taggings that contain it."""
+    """Give each proposed entity the summed probability of the taggings that contain it.
+
+    An entity on which the alternatives agree is safe even where the best tagging is not. All sound
+    hypotheses of all predictions count, without a threshold.
+    """
     return predictions.entity_confidence(read_table(spark, data, "predicted_docs"))

@@ -26,14 +26,20 @@ def _store(workspace: Workspace, data: Data) -> RegistryStore:
 
 
 def registry_lookup(spark: SparkSession, data: Data) -> DataFrame:
-    """Find the registry row and present version of every model that is about to be saved."""
+    """Find the registry row and present version of every model that is about to be saved.
+
+    A model is a use case and an exact name. Of several rows for one, the lowest model_id counts.
+    """
     return registry.look_up(
         read_table(spark, data, "model_saves"), read_table(spark, data, "model_registry")
     )
 
 
 def model_path_suffix(spark: SparkSession, data: Data) -> DataFrame:
-    """Turn each save's folder and time into the relative path and text that the registry stores."""
+    """Turn each save's folder and time into the relative path and text that the registry stores.
+
+    The path is what follows 'modelfiles' in the folder. A save without that word is ``rejected``.
+    """
     return registry.check_saves(read_table(spark, data, "model_saves")).select(
         "save_id", "model_path",
         F.col("reject_reason").isNotNull().alias("rejected"),
@@ -78,7 +84,11 @@ def refresh_registry_metrics(
 
 
 def tune_thresholds(spark: SparkSession, data: Data, *, output_dir: OutputDir = None) -> DataFrame:
-    """Find the threshold that gives each model its highest efficiency and store it."""
+    """Find the threshold that gives each model its highest efficiency and store it.
+
+    The candidates are the steps of ``threshold_curve``, the lowest winning a tie. A threshold
+    changes only for a strictly better one, so a second run changes nothing.
+    """
     workspace = Workspace(spark, output_dir)
     store = _store(workspace, data)
     before = store.read()
@@ -93,7 +103,10 @@ def tune_thresholds(spark: SparkSession, data: Data, *, output_dir: OutputDir =
 def stored_matrix_cells(
     spark: SparkSession, data: Data, *, output_dir: OutputDir = None
 ) -> DataFrame:
-    """Unpack the confusion matrices stored as JSON, and quarantine the unreadable ones."""
+    """Unpack the confusion matrices stored as JSON, and quarantine the unreadable ones.
+
+    This makes past evaluations open to queries, with one row per model and stored cell.
+    """
     checked = registry.check_matrices(read_table(spark, data, "model_registry"))
     workspace = Workspace(spark, output_dir)
     return registry.matrix_cells(inputs.keep_accepted(checked, workspace, "model_matrices"))

@@ -15,7 +15,10 @@ from sortroom.sources.workspace import OutputDir, Workspace
 def training_rows_by_application(
     spark: SparkSession, data: Data, *, output_dir: OutputDir = None
 ) -> DataFrame:
-    """Store the raw examples by application, so that one application's can be read alone."""
+    """Store the raw examples by application, so that one application's can be read alone.
+
+    Examples whose use case belongs to no application are left out. Nothing else is checked.
+    """
     rows = intents.with_application(
         read_table(spark, data, "training_examples"), read_table(spark, data, "use_cases")
     ).select("example_id", "application_id", "use_case_id", "sentence", "entities")
@@ -24,19 +27,31 @@ def training_rows_by_application(
 
 
 def clean_sentences(spark: SparkSession, data: Data) -> DataFrame:
-    """Normalise every sentence the way the intent classifier reads it."""
+    """Normalise every sentence the way the intent classifier reads it.
+
+    The text is lower-cased, loses its line breaks and ASCII quotes, has each digit spelled 'digit'
+    and is stripped. A null sentence stays null.
+    """
     examples = read_table(spark, data, "training_examples")
     return examples.select("example_id", clean_text(F.col("sentence")).alias("cleaned"))
 
 
 def term_counts(spark: SparkSession, data: Data) -> DataFrame:
-    """Turn every sentence into its bag of words."""
+    """Turn every sentence into its bag of words.
+
+    Returns one row per example and term with its count ``n``. A term is a run of two or more
+    letters, numbers or underscores in the cleaned sentence.
+    """
     examples = read_table(spark, data, "training_examples")
     return vectors.term_counts(examples, "example_id").dropna(subset="term")
 
 
 def count_vectors(spark: SparkSession, data: Data, *, output_dir: OutputDir = None) -> DataFrame:
-    """Save each application's training vocabulary and encode all its sentences over it."""
+    """Save each application's training vocabulary and encode all its sentences over it.
+
+    Returns a sparse vector per example, held out or not, for use with other learners. Terms are
+    numbered in code point order, and those unseen in training are dropped.
+    """
     rows = inputs.intent_rows(spark, data)
     training, _ = splits.hold_out(rows)
     table = Workspace(spark, output_dir).table("vocabularies")
@@ -50,7 +65,11 @@ def count_vectors(spark: SparkSession, data: Data, *, output_dir: OutputDir = No
 def train_test_split(
     spark: SparkSession, data: Data, *, seed: int = splits.SPLIT_SEED, output_dir: OutputDir = None
 ) -> DataFrame:
-    """Draw a repeatable 80/20 split of each application's rows and store the two sets apart."""
+    """Draw a repeatable 80/20 split of each application's rows and store the two sets apart.
+
+    Exactly a fifth of the rows, rounded up, is drawn for testing. The draw depends on the seed and
+    the application's example ids alone.
+    """
     marked = splits.random_split(inputs.intent_rows(spark, data), seed)
     workspace = Workspace(spark, output_dir)
     training = workspace.table("split/training").replace(marked.where(~F.col("is_test")))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
@@ -39,7 +38,7 @@ class ModelFiles:
             write_parquet(rows.withColumn("owner", F.col(self._owner)), version, "owner")
 
             def publish(partition: str) -> None:
-                home = self._layout.replace("{}", partition.removeprefix("owner="))
+                home = self._home(partition.removeprefix("owner="))
                 staged = f"{self._saves_path}/{version.name}/{partition}"
                 self._root.move(staged, f"{home}/{version.name}")
 
@@ -49,11 +48,13 @@ class ModelFiles:
     def load(self, owners: Collection[int] | None = None, token: str | None = None) -> DataFrame:
         """The newest models of some owners or of all, or those saved with a token."""
         committed = set(self.saves.committed(token))
-        home = r"(-?\d+)".join(map(re.escape, self._layout.split("{}")))
+        homes = [self._home(owner) for owner in (["*"] if owners is None else owners)]
         newest = {}
-        for path in self._root.glob(self._layout.replace("{}", "*") + "/v*"):
-            found = re.fullmatch(rf"{home}/(?P<version>.+)", path)
-            if found and found["version"] in committed:
-                newest[int(found[1])] = path
-        wanted = [path for owner, path in newest.items() if owners is None or owner in owners]
-        return read_parquet(self._root, wanted, self._schema)
+        for path in (path for home in homes for path in self._root.glob(f"{home}/v*")):
+            home, _, version = path.rpartition("/")
+            if version in committed:
+                newest[home] = path
+        return read_parquet(self._root, list(newest.values()), self._schema)
+
+    def _home(self, owner: int | str) -> str:
+        return self._layout.replace("{}", str(owner))

@@ -70,7 +70,11 @@ def start_intent_training(
 def stream_annotation_intake(
     spark: SparkSession, data: Data, *, batches: int = REPLAY_BATCHES, output_dir: OutputDir = None
 ) -> DataFrame:
-    """Validate the examples as a stream, and tally the outcomes per use case."""
+    """Validate the examples as a stream, and tally the outcomes per use case.
+
+    Sound examples are stored with their spans and the others quarantined. An outcome is 'accepted'
+    or the reason for rejection.
+    """
     workspace = Workspace(spark, output_dir)
     examples = replay_table(workspace, data, "training_examples", batches)
     start_intake(examples, workspace).awaitTermination()
@@ -80,7 +84,10 @@ def stream_annotation_intake(
 def stream_intent_counts(
     spark: SparkSession, data: Data, *, batches: int = REPLAY_BATCHES, output_dir: OutputDir = None
 ) -> DataFrame:
-    """Train the intent classifiers from the examples as a stream, and return their counts."""
+    """Train the intent classifiers from the examples as a stream, and return their counts.
+
+    The counts are those of a single fit, however the examples are ordered or batched.
+    """
     workspace = Workspace(spark, output_dir)
     examples = replay_table(workspace, data, "training_examples", batches)
     start_intent_training(examples, data, workspace).awaitTermination()

@@ -61,9 +61,8 @@ def start_extraction(
 
 
 def _hourly_volume(routed: DataFrame) -> DataFrame:
-    """A mail is doubtful if even its best class is less likely than not."""
     hour = F.window(F.coalesce("sent_at", "received_at"), "1 hour").start
-    is_doubtful = F.col("log_odds") < -routing.TIE_TOLERANCE
+    is_doubtful = routing.falls_short(F.col("log_odds"))
     is_late = F.col("received_at") > F.col("sent_at") + F.expr("INTERVAL 1 HOUR")
     return (
         routed.where(F.col("use_case_id").isNotNull())
@@ -93,7 +92,10 @@ def start_volume_counts(
 def stream_route_mails(
     spark: SparkSession, data: Data, *, batches: int = REPLAY_BATCHES, output_dir: OutputDir = None
 ) -> DataFrame:
-    """Route the inbox as a stream, each mail exactly once despite redeliveries and restarts."""
+    """Route the inbox as a stream, each mail exactly once despite redeliveries and restarts.
+
+    Returns what ``route_mails`` does, with each mail's time of receipt.
+    """
     workspace = Workspace(spark, output_dir)
     mails = replay_table(workspace, data, "inbox_mails", batches)
     start_routing(mails, data, workspace).awaitTermination()
@@ -103,7 +105,10 @@ def stream_route_mails(
 def stream_extract_entities(
     spark: SparkSession, data: Data, *, batches: int = REPLAY_BATCHES, output_dir: OutputDir = None
 ) -> DataFrame:
-    """Route the inbox as a stream and extract the entities of every mail that reaches a tagger."""
+    """Route the inbox as a stream and extract the entities of every mail that reaches a tagger.
+
+    Returns the tagged mails of ``route_and_extract_mails``. The others go to a table of their own.
+    """
     workspace = Workspace(spark, output_dir)
     mails = replay_table(workspace, data, "inbox_mails", batches)
     start_extraction(mails, data, workspace).awaitTermination()
@@ -113,7 +118,11 @@ def stream_extract_entities(
 def stream_routing_volume(
     spark: SparkSession, data: Data, *, batches: int = REPLAY_BATCHES, output_dir: OutputDir = None
 ) -> DataFrame:
-    """Count the streamed inbox per use case and hour, with the doubtful and the late mails."""
+    """Count the streamed inbox per use case and hour, with the doubtful and the late mails.
+
+    A mail counts in the hour it was sent, however late it comes. It is late if it took over an
+    hour, and doubtful if its use case is less likely than not.
+    """
     workspace = Workspace(spark, output_dir)
     mails = replay_table(workspace, data, "inbox_mails", batches)
     start_volume_counts(mails, data, workspace).awaitTermination()

@@ -59,7 +59,10 @@ def start_confusion_counts(
 def stream_registry_upsert(
     spark: SparkSession, data: Data, *, batches: int = REPLAY_BATCHES, output_dir: OutputDir = None
 ) -> DataFrame:
-    """Apply the save requests as a stream, and return the registry rows that they changed."""
+    """Apply the save requests as a stream, and return the registry rows that they changed.
+
+    Each save raises its model's version once. One that comes late overwrites no newer figures.
+    """
     workspace = Workspace(spark, output_dir)
     store = RegistryStore(workspace, read_table(spark, data, "model_registry"))
     saves = replay_table(workspace, data, "model_saves", batches)
@@ -79,7 +82,10 @@ def stream_registry_upsert(
 def stream_confusion_matrix(
     spark: SparkSession, data: Data, *, batches: int = REPLAY_BATCHES, output_dir: OutputDir = None
 ) -> DataFrame:
-    """Count the predictions into confusion matrices as a stream, and return the non-empty cells."""
+    """Count the predictions into confusion matrices as a stream, and return the non-empty cells.
+
+    The cells are those of ``confusion_matrix``, however the predictions are ordered or batched.
+    """
     workspace = Workspace(spark, output_dir)
     predictions = replay_table(workspace, data, "predicted_docs", batches)
     start_confusion_counts(predictions, data, workspace).awaitTermination()

@@ -13,6 +13,8 @@ from sortroom.sources.tables import read_table
 from sortroom.sources.workspace import Workspace
 from tests.support import grouped, keyed, rows, sql_rows, table_rows, utc, values, write_tables
 
+CLOCK = utc(2025, 2, 3, 4, 5, 6, 700000)
+
 
 def released_tables(spark, data, folder, model_name):
     """The input tables, with the registry and predictions that a release wrote."""
@@ -33,8 +35,8 @@ def first_rows(data, model_name):
 
 
 def test_registered_figures_agree_with_the_written_hypotheses(large_scale_spark, awkward_data, tmp_path):
-    spark, clock = large_scale_spark, utc(2025, 2, 3, 4, 5, 6, 700000)
-    job = releases.train_evaluate_register(spark, awkward_data, saved_at=clock, output_dir=tmp_path)
+    spark = large_scale_spark
+    job = releases.train_evaluate_register(spark, awkward_data, saved_at=CLOCK, output_dir=tmp_path)
     after = released_tables(spark, awkward_data, tmp_path, "Model1")
     before, stored = first_rows(awkward_data, "Model1"), first_rows(after, "Model1")
     metrics = keyed(sql_rows(after, "model_metrics"), "model_id")
@@ -49,7 +51,7 @@ def test_registered_figures_agree_with_the_written_hypotheses(large_scale_spark,
         assert result["was_registered"] == (use_case in before)
         assert result["model_version"] == row["model_version"] == version
         assert result["model_path"] == row["model_path"] == f"/usecases/{use_case}/Model1"
-        assert (row["threshold"], row["updated"]) == (0.3, clock.replace(microsecond=0))
+        assert (row["threshold"], row["updated"]) == (0.3, CLOCK.replace(microsecond=0))
         assert all(result[name] == expected[name] for name in ("annotated", "correct", "total"))
         for figures in (result, row):
             assert figures["precision_percentage"] == pytest.approx(expected["precision_pct"])
@@ -71,6 +73,15 @@ def test_a_later_release_continues_and_raises_the_version(spark, awkward_data, t
     assert values(profiles, "use_case_id", "runs") == [(10, 2)]
 
 
+def test_releases_of_other_use_cases_at_the_same_time_stay_apart(spark, awkward_data, tmp_path):
+    for use_case in (1, 2):
+        releases.train_evaluate_register(
+            spark, awkward_data, use_case_ids=[use_case], saved_at=CLOCK, output_dir=tmp_path
+        )
+    profiles = TaggerStore(Workspace(spark, tmp_path), "Model1").load().profiles
+    assert values(profiles, "use_case_id", "runs") == [(1, 1), (2, 1)]
+
+
 def test_sweep_releases_its_best_tagger(spark, sample_data, tmp_path):
     grid = rows(releases.sweep_entity_taggers(spark, sample_data, output_dir=tmp_path))
     after = released_tables(spark, sample_data, tmp_path, "Model2")

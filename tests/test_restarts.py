@@ -13,6 +13,7 @@ from sortroom.streaming import examples, mail, model_events
 from tests.support import assert_same_rows, keyed, rows, sql_rows, utc
 
 JOBS = all_jobs()
+CLOCK = utc(2025, 1, 1)
 
 
 class Stop(Exception):
@@ -102,8 +103,9 @@ def test_extraction_loses_and_repeats_no_mail(awkward_data, run_with_stops, work
     ("name", "outputs", "options"),
     [
         ("warm_start_entity_taggers", ["saves/Model1"], {}),
-        ("tagger_training_passes", ["saves/Model1", "training_passes"], {"passes": 3}),
-        ("train_evaluate_register", ["model_registry", "predicted_docs"], {"saved_at": utc(2025, 1, 1)}),
+        ("tagger_training_passes", ["drafts", "saves/Model1", "training_passes"], {"passes": 3}),
+        ("train_evaluate_register", ["model_registry", "predicted_docs"], {"saved_at": CLOCK}),
+        ("train_evaluate_register", ["predicted_docs"], {}),
     ],
 )
 def test_training_ends_as_if_never_stopped(

@@ -1,32 +1,47 @@
 """Every job whose result SQL can state returns exactly what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from sortroom import statements
 from sortroom.jobs import all_jobs
-from tests.support import assert_same_rows, rows, sql_table
+from tests.support import assert_same_rows, sql_table
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if statements.exists(name)]
+# The session with which each set of tables is read.
+SESSIONS = {"sample_data": "spark", "awkward_data": "large_scale_spark", "empty_data": "spark"}
 
 
-def check(spark, data, name):
-    result, expected = JOBS[name](spark, data), sql_table(data, name)
-    assert result.columns == expected.column_names
-    assert expected.num_rows > 0
-    assert_same_rows(rows(result), expected.to_pylist())
+@pytest.fixture(scope="module")
+def runs(request):
+    """The jobs of all selected tests, started ahead: one small job leaves most cores idle."""
 
+    def run(name, session, data):
+        return JOBS[name](session, data).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_data, name):
-    check(spark, sample_data, name)
+    pool, started = ThreadPoolExecutor(5), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+            given = map(request.getfixturevalue, (SESSIONS[tables], tables))
+            started[name, tables] = pool.submit(run, name, *given)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_without_broadcasts(large_scale_spark, awkward_data, name):
-    check(large_scale_spark, awkward_data, name)
+@pytest.mark.parametrize("tables", ["sample_data", "awkward_data"])
+def test_result_equals_the_statement(request, runs, tables, name):
+    expected = sql_table(request.getfixturevalue(tables), name)
+    result = runs[name, tables].result()
+    assert result.column_names == expected.column_names
+    assert expected.num_rows > 0
+    assert_same_rows(result.to_pylist(), expected.to_pylist())
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_an_empty_result(spark, empty_data, name):
-    assert rows(JOBS[name](spark, empty_data)) == []
+@pytest.mark.parametrize("tables", ["empty_data"])
+def test_empty_tables_give_an_empty_result(runs, tables, name):
+    assert runs[name, tables].result().num_rows == 0
