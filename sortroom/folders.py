@@ -49,8 +49,8 @@ class Folder:
         if not self._files.rename(self._locate(source), self._locate(target)):
             raise OSError(f"could not move {source} to {target} in {self.path}")
 
-    def remove_on_exit(self) -> None:
-        """Have a folder that this application has made for itself removed when it ends."""
+    def _remove_on_exit(self) -> None:
+        """Only for a scratch folder that this application has just made for itself."""
         self._files.deleteOnExit(self._hadoop_path(self.path))
 
     def _make_folder(self, name: str) -> None:
@@ -106,5 +106,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     scratch = new_shared_folder(rows.sparkSession, "scratch")
     rows.write.parquet(scratch.path, mode="errorifexists")
-    scratch.remove_on_exit()
+    scratch._remove_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(scratch.path)

@@ -21,8 +21,9 @@ TEMPER = 0.5
 # Per-token values are rounded to multiples of 1/UNIT, which add up alike in any order.
 UNIT = 1 << 20
 
+# How many scores fit in a processor's cache, and how many a block may have.
 _CACHED_SCORES = 1 << 16
-_BLOCK_SCORES = 1 << 21
+_BLOCK_SCORES = 1 << 22
 
 
 class _Tagger:
@@ -48,31 +49,34 @@ def _by_use_case(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None
             yield use_case, batch[start:end]
 
 
-def _blocks(texts: pa.RecordBatch, own: _Tagger, shared: _Tagger | None) -> Iterator[Block]:
-    """Take so few texts at a time that their scores, tokens times tags, stay small."""
+def _cut(texts: pa.RecordBatch, scores_per_token: int) -> Iterator[pa.RecordBatch]:
+    """Take so few texts at a time that the scores of all their tokens fit in memory with ease."""
     sizes = pc.list_value_length(texts["token_sizes"]).to_numpy().astype(np.int64)
-    _, starts = np.unique(np.cumsum(sizes) * own.tag_count // _BLOCK_SCORES, return_index=True)
-    taggers = [own, shared] if shared and texts["pretrained"][0].as_py() else [own]
-    for start, end in zip(starts, [*starts[1:], len(texts)]):
-        yield Block(texts[start:end], taggers)
+    _, starts = np.unique(np.cumsum(sizes) * scores_per_token // _BLOCK_SCORES, return_index=True)
+    return (texts[start:end] for start, end in zip(starts, [*starts[1:], len(texts)]))
 
 
 def map_blocks(
-    batches: Iterable[pa.RecordBatch], work: Callable[[Block], pa.Table]
+    batches: Iterable[pa.RecordBatch], work: Callable[[Block], pa.Table], settings: int = 1
 ) -> Iterator[pa.RecordBatch]:
-    """Run ``work`` over one partition of ``placement.side_by_side``, one tagger at a time."""
+    """Run ``work`` over one partition of ``placement.side_by_side``, one tagger at a time.
+
+    ``settings`` is the number of ways in which the work scores each token.
+    """
     current, shards, own, shared = None, [], None, None
     for use_case, rows in _by_use_case(batches):
         if use_case != current:
-            shared = _Tagger(shards) if current is None and shards else shared
+            if current is None and shards:
+                shared = _Tagger(shards)
             current, shards, own = use_case, [], None
-        texts = rows[len(rows) - rows["parameters"].null_count :]
         if own is None:
             shards.append(rows["parameters"].flatten())
+        texts = rows[len(rows) - rows["parameters"].null_count :]
         if len(texts):
             own = own or _Tagger(shards)
-            for block in _blocks(texts, own, shared):
-                yield from work(block).to_batches()
+            taggers = [own, shared] if shared and texts["pretrained"][0].as_py() else [own]
+            for part in _cut(texts, own.tag_count * settings):
+                yield from work(Block(part, taggers)).to_batches()
 
 
 class Block:
@@ -109,11 +113,15 @@ class Block:
         return np.flatnonzero(truth >= 0), truth[truth >= 0]
 
     def count_weights(self, n: np.ndarray, alpha: np.ndarray) -> np.ndarray:
-        """How far each count lifts its tag above the tag's overall share, smoothed by ``alpha``."""
-        sizes = 1 + np.bincount(self.columns[self._priors], n[self._priors], len(self.tags))
-        lift = (n * (sizes.sum() / sizes)[self.columns]).astype(alpha.dtype)
-        weights = TEMPER * np.log1p(lift / alpha)
-        weights[..., self._priors] = np.log1p(n[self._priors])
+        """How far each count lifts its tag above the tag's overall share, smoothed by ``alpha``.
+
+        The last axis of ``n`` runs over the parameters.
+        """
+        sizes = np.ones((*n.shape[:-1], len(self.tags)))
+        sizes[..., self.columns[self._priors]] += n[..., self._priors]
+        rarity = sizes.sum(axis=-1, keepdims=True) / sizes
+        weights = TEMPER * np.log1p((n * rarity[..., self.columns]).astype(alpha.dtype) / alpha)
+        weights[..., self._priors] = np.log1p(n[..., self._priors])
         return weights
 
     def scores(self) -> np.ndarray:
@@ -130,25 +138,25 @@ class Block:
 
 
 def _sum_rows(table: np.ndarray, token_rows: np.ndarray) -> np.ndarray:
-    total = table.take(token_rows[:, 0], axis=0)
-    for rows in token_rows.T[1:]:
-        total += table.take(rows, axis=0)
+    """Add up the rows of ``table`` that the last axis of ``token_rows`` lists."""
+    total = table.take(token_rows[..., 0], axis=0)
+    for template in range(1, token_rows.shape[-1]):
+        total += table.take(token_rows[..., template], axis=0)
     return total
 
 
-def _log_partition(scores: np.ndarray) -> np.ndarray:
-    by_tag = np.moveaxis(scores, 1, 0).copy()
+def _log_partition(by_tag: np.ndarray) -> np.ndarray:
     top = by_tag.max(axis=0)
-    by_tag -= top
-    return top + np.log(np.exp(by_tag, out=by_tag).sum(axis=0))
+    odds = by_tag - top
+    return top + np.log(np.exp(odds, out=odds).sum(axis=0))
 
 
 def _rounded(values: np.ndarray) -> np.ndarray:
     return np.rint(values * UNIT) / UNIT
 
 
-def _summed_loss(scores: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    losses = _log_partition(scores) - scores[np.arange(len(truth)), truth]
+def _summed_loss(by_tag: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    losses = _log_partition(by_tag) - by_tag[truth, np.arange(len(truth))]
     return _rounded(losses).sum(axis=0, dtype=np.float64)
 
 
@@ -157,25 +165,28 @@ def grid_losses(block: Block, alphas: Sequence[float]) -> pa.Table:
     learnable, truth = block.true_tags()
     if not len(truth):
         return block.labelled({"tokens": [0], "losses": [np.zeros(0)]})
-    token_rows = block.token_rows[learnable]
-    kept = pc.list_flatten(block.parameters["kept"]).to_numpy().reshape(len(block.rows), -1)
-    losses = np.zeros((len(alphas), kept.shape[1]))
-    table = np.zeros((*block.shape, len(alphas)), np.float32)
-    step = 1 + _CACHED_SCORES // table[0].size
-    for level, n in enumerate(kept.T):
-        table[block.rows, block.columns] = block.count_weights(n, np.float32(alphas)[:, None]).T
-        for first in range(0, len(truth), step):
-            chunk = slice(first, first + step)
-            losses[:, level] += _summed_loss(_sum_rows(table, token_rows[chunk]), truth[chunk])
-    return block.labelled({"tokens": [len(truth)], "losses": [losses.ravel()]})
-
-
-def _expectations(block: Block, scores: np.ndarray, token_rows: np.ndarray) -> pa.Table:
+    count = len(block.parameters)
+    kept = pc.list_flatten(block.parameters["kept"]).to_numpy().reshape(count, -1).T.copy()
+    by_setting = block.count_weights(kept, np.float32(alphas)[:, None, None]).reshape(-1, count)
+    # One row of weights per parameter, and a row of zeros for a feature never seen with a tag.
+    weights = np.zeros((count + 1, len(by_setting)), np.float32)
+    weights[:count] = by_setting.T
+    row_of = np.full(block.shape[::-1], count)
+    row_of[block.columns, block.rows] = np.arange(count)
+
+    token_rows, losses = block.token_rows[learnable], np.zeros(len(by_setting))
+    step = 1 + _CACHED_SCORES // (len(block.tags) * len(losses))
+    for chunk in (slice(first, first + step) for first in range(0, len(truth), step)):
+        losses += _summed_loss(_sum_rows(weights, row_of[:, token_rows[chunk]]), truth[chunk])
+    return block.labelled({"tokens": [len(truth)], "losses": [losses]})
+
+
+def _expectations(block: Block, by_tag: np.ndarray, token_rows: np.ndarray) -> pa.Table:
     """Per parameter, how often the tagger expects its feature to have its tag here."""
-    probabilities = _rounded(np.exp(scores - _log_partition(scores)[:, None]))
+    probabilities = _rounded(np.exp(by_tag - _log_partition(by_tag)))
     uses, per_token = token_rows.ravel(), token_rows.shape[1]
-    by_tag = [np.bincount(uses, p.repeat(per_token), block.shape[0]) for p in probabilities.T]
-    expected = np.array(by_tag, np.float64)[block.columns, block.rows]
+    sums = [np.bincount(uses, p.repeat(per_token), block.shape[0]) for p in probabilities]
+    expected = np.array(sums, np.float64)[block.columns, block.rows]
     keys = {name: block.parameters[name] for name in ("feature", "tag")}
     return block.labelled({**keys, "expected": expected})
 
@@ -184,10 +195,10 @@ def examine(block: Block) -> pa.Table:
     """All that a training pass wants to know, stacked: loss, expectations and best taggings."""
     scores = block.scores()
     learnable, truth = block.true_tags()
-    loss = _summed_loss(scores[learnable], truth)
+    by_tag = scores[learnable].T.copy()
     findings = [
-        block.labelled({"tokens": [len(truth)], "losses": [[loss]]}),
-        _expectations(block, scores[learnable], block.token_rows[learnable]),
+        block.labelled({"tokens": [len(truth)], "losses": [[_summed_loss(by_tag, truth)]]}),
+        _expectations(block, by_tag, block.token_rows[learnable]),
         block.labelled({"text": block.texts["text"], "hypotheses": _taggings(block, scores)}),
     ]
     return pa.concat_tables(findings, promote_options="default").combine_chunks()

@@ -2,7 +2,7 @@
 
 A small use case goes to one partition. A large one is cut into pieces for consecutive partitions,
 each of which gets a copy of its tagger. So the load is even whatever share one use case has, and
-there are at most a few more copies of taggers than use cases and partitions together.
+the extra copies come to a handful per partition.
 """
 
 from __future__ import annotations
@@ -14,22 +14,30 @@ from sortroom.operators.scaling import join_summary, measured, shuffle_partition
 
 # A piece holds at most one part in this many of a partition's fair share.
 _PIECES_PER_PARTITION = 6
-# A tagger travels in this many rows, so that no single task has to make all its copies.
-_SHARDS = 16
+# Copies cost more the larger a tagger is. So a use case of n times this many bytes of text has at
+# most the root of n pieces, however many partitions there are.
+_SMALLEST_PIECE = 16 << 10
+# A tagger travels in this many rows, so that no single task has to pack it or make all its copies.
+_SHARDS = 32
 
 
 def _piece_counts(texts: DataFrame, partitions: int) -> DataFrame:
     sizes = texts.groupBy("use_case_id").agg(F.sum(F.octet_length("sentence") + 1).alias("size"))
     share = F.col("size") / sizes.agg(F.sum("size")).scalar()
-    pieces = F.least(F.ceil(share * partitions * _PIECES_PER_PARTITION), F.lit(partitions))
+    wanted = F.least(share * _PIECES_PER_PARTITION, F.lit(1)) * partitions
+    pieces = F.ceil(F.least(wanted, F.sqrt(F.col("size") / _SMALLEST_PIECE)))
     return sizes.select("use_case_id", pieces.cast("int").alias("pieces"))
 
 
 def _packed(parameters: DataFrame, *owner: str) -> DataFrame:
     """The parameters as arrays. Features are hashed to a fixed range, which bounds each array."""
     fields = F.struct(*parameters.drop(*owner).columns)
-    shards = parameters.groupBy(*owner, F.pmod("feature", F.lit(_SHARDS)).alias("shard"))
-    return shards.agg(F.collect_list(fields).alias("parameters"))
+    return (
+        parameters.withColumn("shard", F.col("feature") % _SHARDS)
+        .repartition(shuffle_partitions(parameters), *owner, "shard")
+        .groupBy(*owner, "shard")
+        .agg(F.collect_list(fields).alias("parameters"))
+    )
 
 
 def _each_of(count: Column) -> Column:

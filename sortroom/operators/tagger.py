@@ -179,9 +179,14 @@ def apply_to_blocks(
     taggers: Taggers,
     work: Callable[[block_math.Block], pa.Table],
     schema: StructType | str,
+    settings: int = 1,
     **columns: Column,
 ) -> DataFrame:
-    """Run ``work`` on every block. It gets the texts' slots and token sizes, and ``columns``."""
+    """Run ``work`` on every block of texts, and return the rows of ``schema`` that it gives.
+
+    A block has its texts' slots and token sizes, and ``columns`` besides. ``settings`` is the
+    number of ways in which the work scores each token.
+    """
     if taggers.base is not None:
         origins = taggers.profiles.select("use_case_id", "pretrained")
         texts = join_summary(texts, origins, "use_case_id", "left", spread_by="example_id")
@@ -195,7 +200,7 @@ def apply_to_blocks(
         F.transform(spaced_tokens(F.col("sentence")), F.length).alias("spaced_sizes"),
         *(column.alias(name) for name, column in columns.items()),
     )
-    return rows.mapInArrow(partial(block_math.map_blocks, work=work), schema)
+    return rows.mapInArrow(partial(block_math.map_blocks, work=work, settings=settings), schema)
 
 
 def mean_losses(block_losses: DataFrame) -> DataFrame:

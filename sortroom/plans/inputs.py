@@ -115,6 +115,7 @@ def matrix_evaluation(spark: SparkSession, data: Data) -> Evaluation:
 
 def screened_evaluation(spark: SparkSession, data: Data, workspace: Workspace) -> Evaluation:
     """Inputs for an evaluation, after quarantining the examples and hypotheses it cannot use."""
-    stored = stored_predictions(spark, data)
-    workspace.quarantine("hypotheses", predictions.rejected_hypotheses(stored))
-    return Evaluation(screened_documents(spark, data, workspace), stored, models(spark, data))
+    faulty = predictions.rejected_hypotheses(read_table(spark, data, "predicted_docs"))
+    workspace.quarantine("hypotheses", faulty)
+    sound = screened_documents(spark, data, workspace)
+    return Evaluation(sound, stored_predictions(spark, data), models(spark, data))

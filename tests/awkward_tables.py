@@ -38,8 +38,11 @@ MATRICES = [
     *[f'{{"a": {{"a": 1, "b": {n}}}, "c": {{"d": 2}}}}' for n in (2**63 - 1, 2**63, -(2**63))],
     '[{"a": {"a": 1}}]', '{"a": {"a": 1,}}', '{"a": {"a": true}}', "",
 ]
+GOOD_CSV_TIMES = [
+    "2023-05-04 09:12:00.25+05:30", "2024-02-29 23:59:59.999999-08", "2023-05-04 09:12:00+18",
+]
 CSV_TIMES = [
-    *["2023-05-04 09:12:00.25+05:30", "2024-02-29 23:59:59.999999-08", "2023-05-04 09:12:00+18"] * 9,
+    *GOOD_CSV_TIMES * 9,
     "", "2023-02-29 00:00:00+00", "2023-05-04 09:12:00", "2023-05-04 24:00:00+00",
     "2023-05-04 09:12:60+00", "2023-05-04 09:12:00+18:01", "2023-05-04T09:12:00+00",
     "2023-05-04 09:12:00.1234567+00", "2023-05-04 09:12:00+00\n",
@@ -69,7 +72,8 @@ def _spans(rng: random.Random, sentence: str) -> list[tuple]:
 def _literal(rng: random.Random, spans: list[tuple]) -> str | None:
     if rng.random() < 0.15:
         return rng.choice(BAD_LITERALS)
-    gap, quote, brackets = rng.choice(["", " ", "\n\t"]), rng.choice("'\""), rng.choice(["()", "[]"])
+    gap, quote = rng.choice(["", " ", "\n\t"]), rng.choice("'\"")
+    brackets = rng.choice(["()", "[]"])
     triples = []
     for start, end, label in spans:
         escaped = label.replace("\\", "\\\\").replace(quote, "\\" + quote)
@@ -103,7 +107,8 @@ def _csv(rng: random.Random, fields: list) -> str:
         return rng.choice(BAD_RECORDS)
     texts = ["" if field is None else str(field) for field in fields]
     needs_quotes = [re.search('[",\r\n]', text) or rng.random() < 0.3 for text in texts]
-    return ",".join('"' + t.replace('"', '""') + '"' if q else t for t, q in zip(texts, needs_quotes))
+    quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
+    return ",".join(a if needed else b for a, b, needed in zip(quoted, texts, needs_quotes))
 
 
 def generate(seed: int) -> dict[str, list]:
@@ -166,10 +171,11 @@ def generate(seed: int) -> dict[str, list]:
             (prediction_id, model["model_id"], named, sometimes(sentence), sometimes(beams))
         )
 
-    folders = ["/m/modelfiles/u/1"] * 4 + [None, "/m/Modelfiles/u", "modelfiles", "amodelfilesb" * 2]
+    folders = ["/m/modelfiles/u/1"] * 4
+    folders += [None, "/m/Modelfiles/u", "modelfiles", "amodelfilesb" * 2]
     saves = [
-        (save_id, rng.choice(TIMES[1:]), use_case() or 12, rng.choice(names[:-1]), rng.choice(folders))
-        + tuple(sometimes(rng.random()) for _ in range(4))
+        (save_id, rng.choice(TIMES[1:]), use_case() or 12, rng.choice(names[:-1]))
+        + (rng.choice(folders), *(sometimes(rng.random()) for _ in range(4)))
         + (sometimes("score"), rng.choice(MATRICES), "[]")
         for save_id in rng.sample(range(-10, 200), 70)
     ]
@@ -205,7 +211,9 @@ def generate(seed: int) -> dict[str, list]:
         "predicted_docs": predictions,
         "model_saves": saves + rng.sample(saves, 15),
         "inbox_mails": mails + rng.sample(mails, 15),
-        "training_csv": [(i - 7, rng.choice([1, 1, 2]), text) for i, text in enumerate(training_texts)],
+        "training_csv": [
+            (i - 7, rng.choice([1, 1, 2]), text) for i, text in enumerate(training_texts)
+        ],
         "catalog_csv": list(enumerate(catalog_texts)),
         "build_requests": [
             (i, use_case(), application(), sometimes([step() for _ in range(rng.randint(0, 4))]))

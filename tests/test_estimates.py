@@ -27,7 +27,8 @@ def test_vocabulary_sizes(spark, data):
     for application, row in found.items():
         own = counts[application]
         terms = [count["term"] for count in own if count["n"]]
-        assert row["training_rows"] == sum({c["use_case_id"]: c["class_docs"] for c in own}.values())
+        class_sizes = {count["use_case_id"]: count["class_docs"] for count in own}
+        assert row["training_rows"] == sum(class_sizes.values())
         assert row["term_occurrences"] == sum(count["n"] for count in own)
         assert is_near(row["vocabulary_size"], len(set(terms)))
         assert is_near(row["class_term_pairs"], len(terms))
@@ -47,7 +48,7 @@ def test_model_metrics(spark, data):
 
 def test_score_quantiles(spark, data):
     models = keyed(sql_rows(data, "models"), "model_id")
-    best = grouped([h for h in sql_rows(data, "sound_hypotheses") if h["beam_rank"] == 1], "model_id")
+    best = grouped(grouped(sql_rows(data, "sound_hypotheses"), "beam_rank")[1], "model_id")
     found = keyed(rows(dashboards.approx_score_quantiles(spark, data)), "model_id")
     assert found.keys() == best.keys() & models.keys()
     for model, row in found.items():
@@ -77,7 +78,8 @@ def test_frequent_texts(spark, data):
 
 def test_frequent_texts_among_more_than_the_sketch_tracks(spark):
     text = "CASE WHEN id % 100 = 0 THEN 'often' WHEN id % 250 = 1 THEN 'seldom' ELSE string(id) END"
-    beam = f"""named_struct('score', 1D, 'ents', array(named_struct('ent_text', {text}, 'label', 'x')),
+    beam = f"""named_struct('score', 1D,
+                            'ents', array(named_struct('ent_text', {text}, 'label', 'x')),
                             'locs', array(named_struct('start_pos', 0, 'end_pos', 1)))"""
     predictions = spark.range(200_000).selectExpr(
         "id prediction_id", "1 model_id", "id example_id", f"array({beam}) beams"
@@ -90,7 +92,8 @@ def test_frequent_texts_among_more_than_the_sketch_tracks(spark):
 def test_bootstrap_intervals_match_plain_resampling(spark, large_scale_spark, data):
     found = rows(diagnostics.bootstrap_span_scores(spark, data))
     assert_same_rows(found, rows(diagnostics.bootstrap_span_scores(large_scale_spark, data)))
-    verdicts = Counter((v["model_id"], v["example_id"], v["verdict"]) for v in sql_rows(data, "span_verdicts"))
+    judged = sql_rows(data, "span_verdicts")
+    verdicts = Counter((span["model_id"], span["example_id"], span["verdict"]) for span in judged)
     scored = grouped(sql_rows(data, "scored_examples"), "model_id")
     assert keyed(found, "model_id").keys() == scored.keys()
 

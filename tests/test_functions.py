@@ -14,6 +14,7 @@ from sortroom.functions import arrays, csv_records, numbers, spans, tags, text,
 from tests.support import rows, utc
 
 ALPHABET = "aB zİΣß_09٣½²é́\n\r\t  \x85\x1c\x00'\"’,\\:-😀𝒜"
+TERM = r"[\p{L}\p{N}_]{2,}"
 TOKEN = r"[\p{L}\p{N}\p{M}_]+|\P{White_Space}"
 
 
@@ -39,14 +40,14 @@ def test_cleaning_and_terms(spark):
     expected = [cleaned(sentence) for sentence in texts]
     assert apply(spark, text.clean_text, [*texts, None]) == [*expected, None]
     assert apply(spark, text.clean_text, expected) == expected
-    assert apply(spark, text.terms, texts) == [regex.findall(r"[\p{L}\p{N}_]{2,}", e) for e in expected]
+    assert apply(spark, text.terms, texts) == [regex.findall(TERM, clean) for clean in expected]
 
 
 def test_tokens_carry_code_point_offsets(spark):
     texts = random_texts()
     matches = [list(regex.finditer(TOKEN, sentence)) for sentence in texts]
     assert apply(spark, text.tokens, texts) == [[match[0] for match in own] for own in matches]
-    assert apply(spark, text.token_ends, texts) == [[match.end() for match in own] for own in matches]
+    assert apply(spark, text.token_ends, texts) == [[m.end() for m in own] for own in matches]
 
 
 def tags_by_comparing_all(sentence, annotated):
@@ -105,7 +106,8 @@ def test_very_long_literals_and_records_parse_whole(spark):
     literal = "[" + "(1, 2, 'a'), " * 50_000 + "(1, 2, '" + "\\'x" * 50_000 + "')]"
     assert apply(spark, lambda x: F.size(spans.parse_spans(x)), [literal]) == [50_001]
     record = '1,"' + 'a""' * 100_000 + '"'
-    assert apply(spark, lambda x: csv_records.record_fields(x, 2), [record]) == [["1", 'a"' * 100_000]]
+    (fields,) = apply(spark, lambda x: csv_records.record_fields(x, 2), [record])
+    assert fields == ["1", 'a"' * 100_000]
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
@@ -130,7 +132,7 @@ def test_scores_round_by_their_exact_binary_value(spark):
 def test_fraction_keys_order_what_doubles_cannot(spark):
     big = 10**17
     pairs = [(big, big + 1), (big + 1, big + 2), (1, 3), (2, 6), (0, 5), (7, 2), (big, 1)]
-    keys = apply(spark, lambda x: numbers.fraction_key(x[0], x[1]), map(list, pairs), "array<bigint>")
+    keys = apply(spark, lambda x: numbers.fraction_key(x.a, x.b), pairs, "struct<a:long,b:long>")
     for (a, key_a), (b, key_b) in itertools.product(zip(pairs, keys), repeat=2):
         assert (key_a < key_b) == (Fraction(*a) < Fraction(*b))
 
@@ -138,7 +140,7 @@ def test_fraction_keys_order_what_doubles_cannot(spark):
 def test_runs_and_sorted_distinct(spark):
     lists = [[], [(1,)], [(2,), (2,), (1,), (2,)]]
     kind = "array<struct<k:int>>"
-    sizes = apply(spark, lambda x: F.transform(arrays.runs(x, "k"), lambda r: F.size(r)), lists, kind)
+    sizes = apply(spark, lambda x: F.transform(arrays.runs(x, "k"), F.size), lists, kind)
     assert sizes == [[], [1], [2, 1, 1]]
     assert apply(spark, lambda x: arrays.sorted_distinct(x)["k"], lists, kind) == [[], [1], [1, 2]]
 

@@ -46,12 +46,15 @@ def stored_registry(workspace, data):
         ("train_intent_classifiers_from_csv", "training_csv", "import_training_csv"),
     ],
 )
-def test_quarantine_holds_raw_rows_and_reasons(spark, awkward_data, workspace, job, table, statement):
+def test_quarantine_holds_raw_rows_and_reasons(
+    spark, awkward_data, workspace, job, table, statement
+):
     JOBS[job](spark, awkward_data, output_dir=workspace.root.path)
     originals = table_rows(awkward_data, table)
     key = next(iter(originals[0]))
     reasons = {row[key]: row["reject_reason"] for row in sql_rows(awkward_data, statement)}
-    expected = [row | {"reject_reason": reasons[row[key]]} for row in originals if reasons.get(row[key])]
+    rejected = [row for row in originals if reasons.get(row[key])]
+    expected = [row | {"reject_reason": reasons[row[key]]} for row in rejected]
     quarantined = workspace.table(f"quarantine/{table}").read().select(*expected[0])
     assert_same_rows(rows(quarantined), expected)
 
@@ -88,7 +91,9 @@ def test_retraining_one_application_leaves_the_others(spark, awkward_data, tmp_p
         use_cases=[(1, 1), (5, -2)],
         training_examples=[(1, "fresh", None, 1), (2, "unwanted", None, 5)],
     )
-    trained = classifiers.train_intent_classifiers(spark, newer, application_ids=[1], output_dir=tmp_path)
+    trained = classifiers.train_intent_classifiers(
+        spark, newer, application_ids=[1], output_dir=tmp_path
+    )
     assert values(trained, "application_id", "term") == [(1, "fresh")]
     assert (tmp_path / "modelfiles/classifiers/app--2-classifier.model").is_dir()
     assert_same_rows(rows(classifier_store(workspace).load().where("application_id != 1")), others)
@@ -96,10 +101,11 @@ def test_retraining_one_application_leaves_the_others(spark, awkward_data, tmp_p
 
 def test_routing_uses_the_saved_smoothing(spark, sample_data, tmp_path):
     sweep = rows(classifiers.intent_smoothing_sweep(spark, sample_data, output_dir=tmp_path))
-    held_out = keyed([row for row in sql_rows(sample_data, "intent_rows") if row["fold"] == 3], "example_id")
+    held_out = keyed(grouped(sql_rows(sample_data, "intent_rows"), "fold")[3], "example_id")
     mails = [(i, row["application_id"], row["sentence"]) for i, row in held_out.items()]
     as_inbox = write_tables(tmp_path / "inbox", inbox_mails=mails)
-    routes = grouped(rows(inbox.route_mails(spark, as_inbox, output_dir=tmp_path)), "application_id")
+    routed = inbox.route_mails(spark, as_inbox, output_dir=tmp_path)
+    routes = grouped(rows(routed), "application_id")
     best = [point for point in sweep if point["is_best"]]
     assert any(point["alpha"] != 1 for point in best)
     for point in best:
@@ -116,7 +122,9 @@ def test_unroutable_mails_are_kept_apart(spark, awkward_data, workspace):
         assert_same_rows(rows(workspace.table(table).read()), part)
 
 
-def test_split_takes_a_fifth_of_each_application(spark, large_scale_spark, awkward_data, workspace, tmp_path):
+def test_split_takes_a_fifth_of_each_application(
+    spark, large_scale_spark, awkward_data, workspace, tmp_path
+):
     split = rows(training_sets.train_test_split(spark, awkward_data, output_dir=tmp_path))
     assert len(keyed(split, "example_id")) == len(sql_rows(awkward_data, "intent_rows"))
     for own in grouped(split, "application_id").values():
@@ -128,7 +136,7 @@ def test_split_takes_a_fifth_of_each_application(spark, large_scale_spark, awkwa
 
     alone_and_reversed = write_tables(
         tmp_path / "alone",
-        use_cases=[row for row in table_rows(awkward_data, "use_cases") if row["application_id"] == 1],
+        use_cases=grouped(table_rows(awkward_data, "use_cases"), "application_id")[1],
         training_examples=table_rows(awkward_data, "training_examples")[::-1],
     )
     again = rows(training_sets.train_test_split(large_scale_spark, alone_and_reversed))
@@ -140,7 +148,8 @@ def test_split_takes_a_fifth_of_each_application(spark, large_scale_spark, awkwa
 def test_comparing_fewer_models_changes_no_figures(spark, awkward_data):
     metrics = keyed(sql_rows(awkward_data, "model_metrics"), "model_id")
     (row,) = rows(evaluation.compare_view(spark, awkward_data, model_ids=[-1]))
-    assert (row["model_ids"], row["efficiencies"]) == ([-1], [pytest.approx(metrics[-1]["efficiency"])])
+    assert row["model_ids"] == [-1]
+    assert row["efficiencies"] == [pytest.approx(metrics[-1]["efficiency"])]
 
 
 def test_json_texts_parse_back_to_matrix_and_summary(spark, awkward_data):
@@ -174,7 +183,8 @@ def strict_cells(text):
 @pytest.mark.parametrize("tables", ["awkward_data", "sample_data"])
 def test_only_strictly_valid_matrices_are_unpacked(spark, request, workspace, tables):
     data = request.getfixturevalue(tables)
-    parsed = {r["model_id"]: strict_cells(r["model_matrix"]) for r in table_rows(data, "model_registry")}
+    stored = table_rows(data, "model_registry")
+    parsed = {row["model_id"]: strict_cells(row["model_matrix"]) for row in stored}
     found = registry_upkeep.stored_matrix_cells(spark, data, output_dir=workspace.root.path)
     expected = sorted((model, *cell) for model, cells in parsed.items() for cell in cells or [])
     assert values(found, "model_id", "row_label", "column_label", "n") == expected
@@ -183,12 +193,13 @@ def test_only_strictly_valid_matrices_are_unpacked(spark, request, workspace, ta
 
 
 def test_refresh_changes_only_the_figures_and_only_once(spark, awkward_data, workspace, tmp_path):
-    result = rows(registry_upkeep.refresh_registry_metrics(spark, awkward_data, output_dir=tmp_path))
+    result = registry_upkeep.refresh_registry_metrics(spark, awkward_data, output_dir=tmp_path)
     texts = keyed(rows(evaluation.evaluation_json(spark, awkward_data)), "model_id")
     expected = keyed(table_rows(awkward_data, "model_registry"), "model_id")
-    for row in filter(lambda row: row["refreshed"], result):
+    figures = "precision_percentage", "efficiency", "recall_percentage"
+    for row in rows(result.where("refreshed")):
         fresh = row | texts[row["model_id"]]
-        for name in ("precision_percentage", "efficiency", "recall_percentage", "model_matrix", "model_summary"):
+        for name in (*figures, "model_matrix", "model_summary"):
             expected[row["model_id"]][name] = fresh[name]
     assert stored_registry(workspace, awkward_data) == expected
     registry_upkeep.refresh_registry_metrics(spark, awkward_data, output_dir=tmp_path)
@@ -196,7 +207,8 @@ def test_refresh_changes_only_the_figures_and_only_once(spark, awkward_data, wor
 
 
 def test_tuning_changes_only_thresholds_and_only_once(spark, awkward_data, workspace, tmp_path):
-    changed = rows(registry_upkeep.tune_thresholds(spark, awkward_data, output_dir=tmp_path).where("changed"))
+    choices = registry_upkeep.tune_thresholds(spark, awkward_data, output_dir=tmp_path)
+    changed = rows(choices.where("changed"))
     expected = keyed(table_rows(awkward_data, "model_registry"), "model_id")
     for row in changed:
         expected[row["model_id"]]["threshold"] = row["new_threshold"]
@@ -211,7 +223,8 @@ def test_default_outputs_go_to_the_shared_folder(spark):
 
 
 def test_command_line_passes_options_to_the_job(spark, awkward_data, tmp_path):
-    options = ["--application-ids", "2", "--source", "csv", "--output-dir", str(tmp_path / "models")]
+    options = ["--application-ids", "2", "--source", "csv"]
+    options += ["--output-dir", str(tmp_path / "models")]
     main(["train_intent_classifiers", awkward_data, "--result", str(tmp_path / "result"), *options])
     trained = spark.read.parquet(str(tmp_path / "result")).select("application_id").distinct()
     assert values(trained, "application_id") == [(2,)]

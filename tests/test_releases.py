@@ -19,11 +19,12 @@ CLOCK = utc(2025, 2, 3, 4, 5, 6, 700000)
 def released_tables(spark, data, folder, model_name):
     """The input tables, with the registry and predictions that a release wrote."""
     workspace = Workspace(spark, folder)
+    store = RegistryStore(workspace, read_table(spark, data, "model_registry"))
     return write_tables(
         folder / "after",
         training_examples=table_rows(data, "training_examples"),
         entity_catalog=table_rows(data, "entity_catalog"),
-        model_registry=rows(RegistryStore(workspace, read_table(spark, data, "model_registry")).read()),
+        model_registry=rows(store.read()),
         predicted_docs=rows(workspace.table(f"predicted_docs/{model_name}").read()),
     )
 
@@ -34,7 +35,9 @@ def first_rows(data, model_name):
     return {use_case: min(own, key=lambda row: row["model_id"]) for use_case, own in groups.items()}
 
 
-def test_registered_figures_agree_with_the_written_hypotheses(large_scale_spark, awkward_data, tmp_path):
+def test_registered_figures_agree_with_the_written_hypotheses(
+    large_scale_spark, awkward_data, tmp_path
+):
     spark = large_scale_spark
     job = releases.train_evaluate_register(spark, awkward_data, saved_at=CLOCK, output_dir=tmp_path)
     after = released_tables(spark, awkward_data, tmp_path, "Model1")
@@ -93,7 +96,8 @@ def test_sweep_releases_its_best_tagger(spark, sample_data, tmp_path):
     assert all((point["f1_pct"] is not None) == point["is_best"] for point in grid)
     for use_case in sizes:
         assert (tmp_path / f"modelfiles/usecases/{use_case}/Model2").is_dir()
-        assert best[use_case]["f1_pct"] == pytest.approx(spans[stored[use_case]["model_id"]]["f1_pct"])
+        model_id = stored[use_case]["model_id"]
+        assert best[use_case]["f1_pct"] == pytest.approx(spans[model_id]["f1_pct"])
     assert sum(best[u]["f1_pct"] * size for u, size in sizes.items()) / sizes.total() >= 80
 
 
@@ -112,7 +116,8 @@ def test_builds_save_what_they_built_and_tell_of_each_step(spark, awkward_data,
 
     failed = {step["build_id"] for step in steps if step["outcome"] == "failed"}
     outcomes = {(i, None): "failed" if i in failed else "built" for i in requested}
-    outcomes |= {(s["build_id"], s["step"]): s["outcome"] for s in steps if s["outcome"] != "not_run"}
+    attempted = [step for step in steps if step["outcome"] != "not_run"]
+    outcomes |= {(step["build_id"], step["step"]): step["outcome"] for step in attempted}
     status = keyed(rows(workspace.log("build_status").read()), "build_id", "step", "event")
     assert len(status) == 2 * len(outcomes)
     for (build, step), outcome in outcomes.items():

@@ -64,7 +64,9 @@ def workspace(spark, tmp_path):
         ("stream_intent_counts", ["saves/classifier"]),
     ],
 )
-def test_result_survives_stops_and_a_repeat(spark, awkward_data, tmp_path, run_with_stops, name, outputs):
+def test_result_survives_stops_and_a_repeat(
+    spark, awkward_data, tmp_path, run_with_stops, name, outputs
+):
     expected = sql_rows(awkward_data, name)
     assert_same_rows(run_with_stops(name, outputs), expected)
     assert_same_rows(rows(JOBS[name](spark, awkward_data, output_dir=tmp_path)), expected)
@@ -73,9 +75,11 @@ def test_result_survives_stops_and_a_repeat(spark, awkward_data, tmp_path, run_w
 def test_intake_loses_and_repeats_no_example(awkward_data, run_with_stops, workspace):
     tally = run_with_stops("stream_annotation_intake", ["live"])
     assert_same_rows(tally, sql_rows(awkward_data, "stream_annotation_intake"))
-    stored = [row for t in (examples.SOUND_TABLE, examples.REJECTED_TABLE) for row in rows(workspace.log(t).read())]
+    tables = examples.SOUND_TABLE, examples.REJECTED_TABLE
+    stored = [row for table in tables for row in rows(workspace.log(table).read())]
     reasons = {i: row.get("reject_reason") for i, row in keyed(stored, "example_id").items()}
-    assert reasons == {r["example_id"]: r["reject_reason"] for r in sql_rows(awkward_data, "judged_examples")}
+    judged = sql_rows(awkward_data, "judged_examples")
+    assert reasons == {row["example_id"]: row["reject_reason"] for row in judged}
 
 
 def test_no_prediction_is_counted_or_quarantined_twice(awkward_data, run_with_stops, workspace):
@@ -114,8 +118,8 @@ def test_training_ends_as_if_never_stopped(
     undisturbed = Workspace(spark, tmp_path_factory.mktemp("undisturbed"))
     expected = rows(JOBS[name](spark, awkward_data, output_dir=undisturbed.root.path, **options))
     assert_same_rows(run_with_stops(name, outputs, **options), expected)
-    stopped, whole = (rows(TaggerStore(w, "Model1").load().parameters) for w in (workspace, undisturbed))
-    assert_same_rows(stopped, whole)
+    stopped, whole = (TaggerStore(w, "Model1").load() for w in (workspace, undisturbed))
+    assert_same_rows(rows(stopped.parameters), rows(whole.parameters))
 
 
 def test_builds_repeat_no_training_and_no_status(awkward_data, run_with_stops, workspace):

@@ -46,7 +46,7 @@ def test_work_within_rows_needs_no_shuffle_and_no_python(spark, awkward_data, pl
 
 @pytest.mark.parametrize(
     "name",
-    ["basic_view", "advanced_view", "span_error_kinds", "intent_holdout_scores", "kbest_hypotheses"],
+    ["basic_view", "advanced_view", "span_scores", "intent_holdout_scores", "kbest_hypotheses"],
 )
 def test_no_join_insists_on_a_broadcast(large_scale_spark, awkward_data, plan_of, name):
     plan = plan_of(JOBS[name](large_scale_spark, awkward_data))
@@ -90,11 +90,12 @@ def test_running_totals_carry_over_between_ranges(large_scale_spark):
     for group in grouped(found, "use_case_id").values():
         group.sort(key=lambda row: row["example_id"])
         *before, total = itertools.accumulate((row["example_id"] % 7 for row in group), initial=0)
-        assert [(row["total_before"], row["total"]) for row in group] == [(n, total) for n in before]
+        assert [row["total_before"] for row in group] == before
+        assert {row["total"] for row in group} == {total}
 
 
 def test_texts_are_placed_evenly_and_each_behind_its_whole_tagger(spark):
-    texts = lopsided(spark, 12_000).withColumn("sentence", F.lit("a text"))
+    texts = lopsided(spark, 12_000).withColumn("sentence", F.lit("a text " * 100))
     owners = texts.select("use_case_id").distinct()
     parameters = owners.withColumn("feature", F.explode(F.lit(list(range(20)))))
     placed = side_by_side(texts, parameters, None).withColumn("partition", F.spark_partition_id())

@@ -22,7 +22,8 @@ def test_any_text_survives_the_csv_files(spark, tmp_path):
     examples = [(i, text, text[::-1], i) for i, text in enumerate(texts)]
     data = write_tables(tmp_path / "data", training_examples=examples)
     result = exchange.training_csv_round_trip(spark, data, output_dir=tmp_path)
-    assert values(result, *result.columns) == [(i, a or None, b or None, u) for i, a, b, u in examples]
+    expected = [(i, text or None, literal or None, owner) for i, text, literal, owner in examples]
+    assert values(result, *result.columns) == expected
     (path,) = tmp_path.glob("exported/training_csv/v*/*.csv")
     with path.open(newline="", encoding="utf-8") as file:
         header, *records = csv.reader(file, strict=True)
@@ -39,7 +40,7 @@ def test_jobs_run_on_csv_files(spark, tmp_path, line_end):
     ]
     for name, lines in (("training.csv", training), ("catalog.csv", catalog)):
         (tmp_path / name).write_bytes((line_end.join(lines) + line_end).encode())
-    files = CsvFiles(str(tmp_path / "training.csv"), str(tmp_path / "catalog.csv"), line_end=line_end)
+    files = CsvFiles(f"{tmp_path}/training.csv", f"{tmp_path}/catalog.csv", line_end=line_end)
     assert values(corpus.gold_spans(spark, files), "ent_text") == [("9 EUR",)]
     coverage = values(corpus.catalog_coverage(spark, files), "label", "coverage")
     assert coverage == [("Day", "catalog_only"), ("Fee", "annotated_only")]
@@ -62,7 +63,8 @@ def database(spark, awkward_data):
     for name in DATABASE_TABLES:
         stored = read_table(spark, awkward_data, name).withColumnRenamed("model_id", "id")
         stored.write.jdbc(f"{url};create=true", tables.get(name, name))
-    return Database(url, tables=tables, columns={"model_registry": {"model_id": "id"}}, connections=3)
+    columns = {"model_registry": {"model_id": "id"}}
+    return Database(url, tables=tables, columns=columns, connections=3)
 
 
 def test_database_is_read_in_parallel_with_filters_pushed(spark, awkward_data, database, capsys):
@@ -81,6 +83,8 @@ def test_release_writes_the_registry_back_once(spark, awkward_data, database, tm
     registry = RegistryStore(from_files, read_table(spark, awkward_data, "model_registry")).read()
     columns = "use_case_id", "was_registered", "model_version", "efficiency"
     for _ in range(2):
-        found = releases.release_to_database(spark, database, saved_at=clock, output_dir=tmp_path / "db")
+        found = releases.release_to_database(
+            spark, database, saved_at=clock, output_dir=tmp_path / "db"
+        )
         assert values(found, *columns) == values(expected, *columns)
         assert_same_rows(rows(database.read(spark, "model_registry")), rows(registry))

@@ -3,7 +3,6 @@
 import itertools
 import math
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,7 +43,10 @@ def assert_span_rules(entities, sentence, labels):
 
 
 def pooled_f1(tagged, documents):
-    pairs = [(spans_of(r["entities"]), spans_of(documents[r["example_id"]]["entities"])) for r in tagged]
+    pairs = [
+        (spans_of(row["entities"]), spans_of(documents[row["example_id"]]["entities"]))
+        for row in tagged
+    ]
     return 200 * sum(len(a & b) for a, b in pairs) / sum(len(a) + len(b) for a, b in pairs)
 
 
@@ -63,18 +65,20 @@ def test_one_pass_learns_its_examples(case, tmp_path):
     assert keyed(tagged, "example_id").keys() == documents.keys()
     for use_case, results in grouped(tagged, "use_case_id").items():
         path, labels = f"/usecases/{use_case}/Model1", labels_of(by_use_case[use_case])
-        assert list(Path(f"{tmp_path}/modelfiles{path}/usecase_{use_case}.model").rglob("*.parquet"))
+        assert list(tmp_path.glob(f"modelfiles{path}/usecase_{use_case}.model/*/*.parquet"))
         by_sentence = {}
         for row in results:
             sentence = documents[row["example_id"]]["sentence"]
-            assert (row["model_path"], row["trained_on"], row["labels"]) == (path, len(results), labels)
+            assert (row["model_path"], row["labels"]) == (path, labels)
+            assert row["trained_on"] == len(results)
             assert_span_rules(row["entities"], sentence, labels)
             assert by_sentence.setdefault(sentence, row["entities"]) == row["entities"]
     assert not is_sample or pooled_f1(tagged, documents) >= 85
 
 
 def test_taggers_learn_from_csv_exports(spark, sample_data, tmp_path):
-    records = [r | {"example_id": r["record_id"]} for r in sql_rows(sample_data, "import_training_csv")]
+    imported = sql_rows(sample_data, "import_training_csv")
+    records = [record | {"example_id": record["record_id"]} for record in imported]
     as_table = write_tables(tmp_path, training_examples=records)
     documents = keyed(sql_rows(as_table, "annotated_documents"), "example_id")
     from_csv = taggers.train_entity_taggers_from_csv(spark, sample_data)
@@ -93,7 +97,8 @@ def test_held_out_taggings_and_their_alternatives(case):
     for example_id, row in best.items():
         document = documents[example_id]
         wanted = spans_of(document["entities"])
-        assert (row["gold_spans"], row["hits"]) == (len(wanted), len(wanted & spans_of(row["entities"])))
+        assert row["gold_spans"] == len(wanted)
+        assert row["hits"] == len(wanted & spans_of(row["entities"]))
         ranked = sorted(beams[example_id], key=lambda h: h["beam_rank"])
         scores = [h["score"] for h in ranked]
         assert [h["beam_rank"] for h in ranked] == list(range(1, min(len(ranked), 16) + 1))
@@ -126,7 +131,8 @@ def test_model_report_scores_the_first_hypotheses(case):
         wanted, proposed = set(), set()
         for row in results:
             i, first = row["example_id"], row["beams"][0]
-            assert [e | place for e, place in zip(first["ents"], first["locs"])] == tagged[i]["entities"]
+            entities = [name | place for name, place in zip(first["ents"], first["locs"])]
+            assert entities == tagged[i]["entities"]
             proposed |= {(i, *span) for span in spans_of(first["locs"])}
             annotated = spans_of(documents[i]["entities"])
             wanted |= {(i, *span) for span in annotated if (use_case, span[2]) in declared}
@@ -146,7 +152,8 @@ def test_warm_start_keeps_what_was_learnt(case):
         first_run = [document for document in own if document["example_id"] in earlier]
         new_labels = sorted(set(labels_of(own)) - set(labels_of(first_run)))
         expected = (bool(first_run), len(own) + len(first_run), new_labels)
-        assert all((r["warm_started"], r["examples_seen"], r["new_labels"]) == expected for r in results)
+        for row in results:
+            assert (row["warm_started"], row["examples_seen"], row["new_labels"]) == expected
     for is_earlier in (True, False):
         period = [row for row in tagged if (row["example_id"] in earlier) == is_earlier]
         assert not is_sample or pooled_f1(period, documents) >= 85
@@ -202,7 +209,8 @@ def test_pretraining_helps_small_use_cases(spark, sample_data, tmp_path):
     results = rows(taggers.finetune_pretrained_taggers(spark, sample_data, output_dir=tmp_path))
     sizes = []
     for name in ("Model1", "Model2"):
-        small = [r for r in results if r["model_name"] == name and r["tested_on"] and r["trained_on"] < 40]
+        tested = [r for r in results if r["model_name"] == name and r["tested_on"]]
+        small = [r for r in tested if r["trained_on"] < 40]
         gains = sum((r["f1_pct"] - r["unaided_f1_pct"]) * r["tested_on"] for r in small)
         assert gains / sum(r["tested_on"] for r in small) > 5
         saved = TaggerStore(Workspace(spark, tmp_path), name).load()
@@ -222,7 +230,8 @@ def test_mail_is_tagged_alike_in_batch_and_stream(case):
         assert row["use_case_id"] == route["use_case_id"]
         assert row["tagged"] == (row["entities"] is not None) == (row["use_case_id"] in labels)
         assert_span_rules(row["entities"] or [], route["body"], labels.get(row["use_case_id"]))
-    tagged = [{k: r[k] for k in ("mail_id", "use_case_id", "entities")} for r in results if r["tagged"]]
+    columns = "mail_id", "use_case_id", "entities"
+    tagged = [{name: row[name] for name in columns} for row in results if row["tagged"]]
     assert_same_rows(rows(mail.stream_extract_entities(spark, data)), tagged)
     assert not is_sample or sum(bool(row["entities"]) for row in tagged) > len(tagged) / 2
 
@@ -230,9 +239,8 @@ def test_mail_is_tagged_alike_in_batch_and_stream(case):
 def test_a_very_long_text_is_learnt_and_tagged_to_its_end(spark):
     line, repeats = "Your order AB-17 has left our store. ", 5_000
     literal = repr([(len(line) * i + 11, len(line) * i + 16, "Order") for i in range(repeats)])
-    examples = spark.createDataFrame(
-        [(1, line * repeats, literal, 1)], "example_id long, sentence string, entities string, use_case_id long"
-    )
+    schema = "example_id long, sentence string, entities string, use_case_id long"
+    examples = spark.createDataFrame([(1, line * repeats, literal, 1)], schema)
     documents = gold.annotated_documents(examples)
     tagged = tagger.tag(documents, tagger.fit(documents))
     found = tagged.select(F.inline("entities")).groupBy("ent_text", "label").count()

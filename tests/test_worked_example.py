@@ -44,7 +44,8 @@ def data(tmp_path_factory):
 def test_matrix_in_both_scopes(spark, data):
     matrix = evaluation.confusion_matrix_by_document(spark, data)
     assert matrix.count() == 25
-    assert values(matrix.where("n + corpus_n > 0"), "row_label", "column_label", "corpus_n", "n") == [
+    filled = matrix.where("n + corpus_n > 0")
+    assert values(filled, "row_label", "column_label", "corpus_n", "n") == [
         ("IRNo", "IRNo", 3, 2),
         ("System", "Severity", 1, 1),
         ("System", "System", 1, 1),
@@ -65,7 +66,8 @@ def test_headline_figures(spark, data, scope, expected):
 
 
 def test_a_given_threshold_replaces_the_models_own(spark, data):
-    assert values(evaluation.basic_view(spark, data, threshold=0.1), "correct", "total") == [(5, 10)]
+    lenient = evaluation.basic_view(spark, data, threshold=0.1)
+    assert values(lenient, "correct", "total") == [(5, 10)]
     view = keyed(rows(evaluation.advanced_view(spark, data, threshold=0.65)), "example_id")
     assert [len(view[i]["prediction"]) for i in DOCUMENTS] == [0, 1, 0, 1]
 
