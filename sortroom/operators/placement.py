@@ -1,32 +1,54 @@
-"""Bringing texts and the parameters of their taggers together in the same tasks, in one shuffle.
+"""Bringing texts and their models together in the same tasks, without shuffling tokens or terms.
 
-A small use case goes to one partition. A large one is cut into pieces for consecutive partitions,
-each of which gets a copy of its tagger. So the load is even whatever share one use case has, and
-the extra copies come to a handful per partition.
+Texts are placed by their *owner*, a use case or an application. A small owner goes to one
+partition. A large one is cut into pieces for consecutive partitions, so the load is even whatever
+share one owner has. Each partition is then sent what its texts need of the models: whole taggers,
+whose size is bounded, or just the terms that it uses of a vocabulary, whose size is not.
+
+Partition counts are fixed here because texts are small next to the work they cause, which would
+mislead adaptive coalescing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sortroom.operators.scaling import join_summary, measured, shuffle_partitions
+from sortroom.functions.text import terms
+from sortroom.operators.scaling import fits_broadcast, join_summary, measured, shuffle_partitions
+
+# The column that holds a placed text's partition. A grouping that includes it needs no shuffle.
+PARTITION = "partition"
 
 # A piece holds at most one part in this many of a partition's fair share.
 _PIECES_PER_PARTITION = 6
-# Copies cost more the larger a tagger is. So a use case of n times this many bytes of text has at
-# most the root of n pieces, however many partitions there are.
+# Every piece costs a copy of a model. So an owner of n times this many bytes of text has at most
+# the root of n pieces, however many partitions there are.
 _SMALLEST_PIECE = 16 << 10
 # A tagger travels in this many rows, so that no single task has to pack it or make all its copies.
 _SHARDS = 32
 
 
-def _piece_counts(texts: DataFrame, partitions: int) -> DataFrame:
-    sizes = texts.groupBy("use_case_id").agg(F.sum(F.octet_length("sentence") + 1).alias("size"))
+def _piece_counts(texts: DataFrame, owner: str, text: str) -> DataFrame:
+    sizes = texts.groupBy(owner).agg(F.sum(F.zeroifnull(F.octet_length(text)) + 1).alias("size"))
     share = F.col("size") / sizes.agg(F.sum("size")).scalar()
-    wanted = F.least(share * _PIECES_PER_PARTITION, F.lit(1)) * partitions
+    wanted = F.least(share * _PIECES_PER_PARTITION, F.lit(1)) * shuffle_partitions(texts)
     pieces = F.ceil(F.least(wanted, F.sqrt(F.col("size") / _SMALLEST_PIECE)))
-    return sizes.select("use_case_id", pieces.cast("int").alias("pieces"))
+    return measured(sizes.select(owner, pieces.cast("int").alias("pieces")))
+
+
+def _in_pieces(texts: DataFrame, counts: DataFrame, owner: str, ids: Sequence[str]) -> DataFrame:
+    counted = join_summary(texts, counts, owner, spread_by=ids)
+    return counted.withColumn("piece", F.pmod(F.hash(*ids), F.col("pieces")))
+
+
+def _shuffled(pieces: DataFrame, owner: str) -> DataFrame:
+    partitions = shuffle_partitions(pieces)
+    partition = (F.pmod(F.hash(owner), F.lit(partitions)) + F.col("piece")) % partitions
+    placed = pieces.withColumn(PARTITION, partition).drop("piece", "pieces")
+    return placed.repartitionById(partitions, PARTITION)
 
 
 def _packed(parameters: DataFrame, *owner: str) -> DataFrame:
@@ -48,23 +70,42 @@ def side_by_side(texts: DataFrame, parameters: DataFrame, shared: DataFrame | No
     """The texts, with rows between them that hold an array of ``parameters`` in place of a text.
 
     A partition begins with all ``shared`` parameters, under a null use_case_id. Then comes each of
-    its use cases, the parameters ahead of the texts. The partition count is fixed because texts are
-    small next to the work they cause, which would mislead adaptive coalescing.
+    its use cases, the parameters ahead of the texts.
     """
-    partitions = shuffle_partitions(texts)
-    counts = measured(_piece_counts(texts, partitions))
-    dealt = join_summary(texts, counts, "use_case_id", spread_by="example_id")
-    dealt = dealt.withColumn("piece", F.pmod(F.hash("example_id"), F.col("pieces")))
-    shards = _packed(parameters, "use_case_id")
-    copies = join_summary(shards, counts, "use_case_id", spread_by="shard")
-    copies = copies.withColumn("piece", _each_of(F.col("pieces")))
+    owner = "use_case_id"
+    counts = _piece_counts(texts, owner, "sentence")
+    shards = join_summary(_packed(parameters, owner), counts, owner, spread_by="shard")
+    copies = shards.withColumn("piece", _each_of(F.col("pieces")))
     if shared is not None:
-        everywhere = _packed(shared).withColumn("piece", _each_of(F.lit(partitions)))
+        everywhere = _packed(shared).withColumn("piece", _each_of(F.lit(shuffle_partitions(texts))))
         copies = copies.unionByName(everywhere, allowMissingColumns=True)
-    partition = (F.pmod(F.hash("use_case_id"), F.lit(partitions)) + F.col("piece")) % partitions
-    return (
-        dealt.unionByName(copies, allowMissingColumns=True)
-        .repartitionById(partitions, partition)
-        .sortWithinPartitions("use_case_id", F.col("parameters").isNull())
-        .drop("shard", "piece", "pieces")
-    )
+    dealt = _in_pieces(texts, counts, owner, ["example_id"])
+    both = _shuffled(dealt.unionByName(copies.drop("shard"), allowMissingColumns=True), owner)
+    return both.sortWithinPartitions(owner, F.col("parameters").isNull())
+
+
+def look_up_terms(
+    texts: DataFrame, text: str, vocabulary: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """One row per term in each ``text``, with the columns of its entry in the ``vocabulary``.
+
+    ``keys`` say whose vocabulary applies. Unknown terms get nulls, and so does the single row of a
+    text without terms. The other columns of ``texts`` must identify a row; ``PARTITION`` is added.
+    """
+    ids, entry = texts.drop(text).columns, [*keys, "term"]
+
+    def occurrences(placed: DataFrame) -> DataFrame:
+        return placed.select(*ids, PARTITION, F.explode_outer(terms(F.col(text))).alias("term"))
+
+    if fits_broadcast(vocabulary):
+        # Any task can serve any text, so each text is its own owner.
+        scattered = texts.withColumns({"owner": F.xxhash64(*ids), "piece": F.lit(0)})
+        return occurrences(_shuffled(scattered, "owner")).join(vocabulary, entry, "left")
+
+    owned = texts.withColumn("owner", F.xxhash64(*keys))
+    pieces = _in_pieces(owned, _piece_counts(owned, "owner", text), "owner", ids)
+    used = occurrences(_shuffled(pieces, "owner"))
+    # A partition asks for each term once, so no term is a hotter key than there are partitions.
+    fetched = used.select(PARTITION, *entry).distinct().join(vocabulary, entry)
+    delivered = fetched.repartitionById(shuffle_partitions(texts), PARTITION)
+    return used.join(delivered, [PARTITION, *entry], "left")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from sortroom.folders import materialize
 from sortroom.functions.arrays import bind
 from sortroom.functions.numbers import sum_if, summable
-from sortroom.functions.text import terms
 from sortroom.operators.intents import APPLICATION, ROW_TERM, evidence, profiles, size_penalty
-from sortroom.operators.scaling import fits_broadcast, join_lookup, join_summary, shuffle_partitions
+from sortroom.operators.placement import PARTITION, look_up_terms
+from sortroom.operators.scaling import join_summary
 
 TIE_TOLERANCE = 1e-9
 
@@ -48,25 +48,8 @@ class Classifiers:
         return Classifiers(self.keys, materialize(self.vocabulary), materialize(self.profiles))
 
 
-def _look_up_terms(texts: DataFrame, classifiers: Classifiers) -> DataFrame:
-    """One row per term in each ``text``, with its vocabulary entry; a text's rows lie together.
-
-    Where the vocabulary can be broadcast, the texts are shuffled in place of their terms.
-    """
-    carried, partitions = texts.drop("text").columns, shuffle_partitions(texts)
-
-    def look_up(rows: DataFrame) -> DataFrame:
-        occurrences = rows.select(*carried, F.explode_outer(terms(F.col("text"))).alias("term"))
-        on = [*classifiers.keys, "term"]
-        return join_lookup(occurrences, classifiers.vocabulary, on, "left", spread_by=carried)
-
-    if fits_broadcast(classifiers.vocabulary):
-        return look_up(texts.repartition(partitions, *carried))
-    return look_up(texts).repartition(partitions, *carried)
-
-
 def _sum_evidence(
-    texts: DataFrame, classifiers: Classifiers, alphas: Sequence[Column]
+    texts: DataFrame, text: str, classifiers: Classifiers, alphas: Sequence[Column]
 ) -> DataFrame:
     """Replace each ``text`` by sums over those of its terms that its classifier knows.
 
@@ -75,14 +58,14 @@ def _sum_evidence(
     of term and class that occurred in training are ever touched, and they are spelled out after
     the last shuffle.
     """
-    carried = texts.drop("text").columns
+    carried = [PARTITION, *texts.drop(text).columns]
     n, term_n, once = F.col("seen.n"), F.col("term_n"), F.col("position") == 0
     unseen = [evidence(F.lit(0), term_n, alpha) for alpha in alphas]
     # The evidence beyond ``unseen``, as a single logarithm because it is taken so often.
     gains = [F.log((n + alpha) / (term_n - n + alpha) * (term_n / alpha + 1)) for alpha in alphas]
     class_gain = F.when(F.col("class_id").isNotNull(), F.struct("class_id", "gain"))
     return (
-        _look_up_terms(texts, classifiers)
+        look_up_terms(texts, text, classifiers.vocabulary, classifiers.keys)
         .select(*carried, "term_n", "alpha", F.posexplode_outer("seen").alias("position", "seen"))
         .groupBy(*carried, "seen.class_id")
         .agg(
@@ -138,8 +121,8 @@ def classify(
     """
     carried = texts.drop(text).columns
     strengths = [F.col("alpha")] if alphas is None else [F.lit(alpha) for alpha in alphas]
-    marked = texts.withColumn("has_text", F.col(text).isNotNull()).withColumnRenamed(text, "text")
-    summed = _sum_evidence(marked, classifiers, strengths)
+    marked = texts.withColumn("has_text", F.col(text).isNotNull())
+    summed = _sum_evidence(marked, text, classifiers, strengths)
     scores = F.array(*(_class_scores(i, alpha) for i, alpha in enumerate(strengths)))
     return (
         join_summary(summed, classifiers.profiles, classifiers.keys, "left", spread_by=carried)

@@ -7,19 +7,17 @@ from pyspark.sql import functions as F
 
 from sortroom.functions.arrays import list_by, runs
 from sortroom.functions.text import terms
-from sortroom.operators.scaling import join_lookup, join_summary, running_total
+from sortroom.operators.placement import PARTITION, look_up_terms
+from sortroom.operators.scaling import join_summary, running_total
 
 
-def term_counts(rows: DataFrame, *carried: str) -> DataFrame:
-    """Per row and distinct term, its occurrences ``n``; one row of nulls where there is no term.
-
-    The counting happens inside each row, without a shuffle.
-    """
+def term_counts(rows: DataFrame) -> DataFrame:
+    """Per example and distinct term, its occurrences ``n``, counted without a shuffle."""
     ordered = F.arrays_zip(F.sort_array(terms(F.col("sentence"))).alias("term"))
-    bags = rows.select(*carried, F.explode_outer(runs(ordered, "term")).alias("repeats"))
+    bags = rows.select("example_id", F.explode(runs(ordered, "term")).alias("repeats"))
     repeats = F.col("repeats")
     return bags.select(
-        *carried, repeats[0].term.alias("term"), F.array_size(repeats).cast("long").alias("n")
+        "example_id", repeats[0].term.alias("term"), F.size(repeats).cast("long").alias("n")
     )
 
 
@@ -33,16 +31,13 @@ def numbered_vocabulary(rows: DataFrame) -> DataFrame:
 def count_vectors(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per row, the ascending ``indices`` of its known terms and their ``counts``."""
     row = ["example_id", "application_id"]
-    indexed = join_lookup(
-        term_counts(rows, *row),
-        vocabulary,
-        ["application_id", "term"],
-        "left",
-        spread_by="example_id",
-    )
-    entries = list_by("term_index", F.struct("term_index", "n"))
-    vectors = indexed.groupBy(*row).agg(
-        entries["term_index"].alias("indices"), entries["n"].alias("counts")
+    entries = list_by("term_index", F.struct("term_index", "count"))
+    vectors = (
+        look_up_terms(rows.select(*row, "sentence"), "sentence", vocabulary, ["application_id"])
+        .groupBy(PARTITION, *row, "term_index")
+        .count()
+        .groupBy(PARTITION, *row)
+        .agg(entries["term_index"].alias("indices"), entries["count"].alias("counts"))
     )
     sizes = vocabulary.groupBy("application_id").agg(F.count("*").alias("vocabulary_size"))
     sized = join_summary(vectors, sizes, "application_id", "left", spread_by="example_id")

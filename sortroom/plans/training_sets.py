@@ -42,8 +42,7 @@ def term_counts(spark: SparkSession, data: Data) -> DataFrame:
     Returns one row per example and term with its count ``n``. A term is a run of two or more
     letters, numbers or underscores in the cleaned sentence.
     """
-    examples = read_table(spark, data, "training_examples")
-    return vectors.term_counts(examples, "example_id").dropna(subset="term")
+    return vectors.term_counts(read_table(spark, data, "training_examples"))
 
 
 def count_vectors(spark: SparkSession, data: Data, *, output_dir: OutputDir = None) -> DataFrame:

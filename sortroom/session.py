@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Shuffled rows are small next to the work they cause, so a little data already fills a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Join without sorting where every partition of the smaller side is measured to fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The default of 128 groups turns nearly every list or sketch aggregation into a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # The ids of all delivered mails are streaming state; keep them off the heap.

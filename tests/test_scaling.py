@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sortroom.jobs import all_jobs
 from sortroom.operators import scaling
-from sortroom.operators.placement import side_by_side
+from sortroom.operators.placement import PARTITION, look_up_terms, side_by_side
 from sortroom.sources.workspace import Workspace
 from sortroom.streaming import mail
 from tests.support import assert_same_rows, grouped, rows, sql_rows, values
@@ -98,18 +98,32 @@ def test_texts_are_placed_evenly_and_each_behind_its_whole_tagger(spark):
     texts = lopsided(spark, 12_000).withColumn("sentence", F.lit("a text " * 100))
     owners = texts.select("use_case_id").distinct()
     parameters = owners.withColumn("feature", F.explode(F.lit(list(range(20)))))
-    placed = side_by_side(texts, parameters, None).withColumn("partition", F.spark_partition_id())
+    placed = side_by_side(texts, parameters, None).withColumn("task", F.spark_partition_id())
     received, loads = Counter(), Counter()
     for row in rows(placed):
-        place = row["partition"], row["use_case_id"]
+        place = row["task"], row["use_case_id"]
         received[place] += len(row["parameters"] or [])
         if row["sentence"]:
             assert received[place] == 20
-            loads[row["partition"]] += 1
+            loads[row["task"]] += 1
     assert loads.total() == 12_000 and max(loads.values()) < 1.3 * 12_000 / 8
     assert len(received) <= owners.count() + 8
 
 
+def test_terms_meet_a_large_vocabulary_without_being_shuffled(large_scale_spark, plan_of):
+    owner = F.nullif(F.col("use_case_id"), F.lit(1))
+    texts = lopsided(large_scale_spark, 3_000).withColumns(
+        {"use_case_id": owner, "sentence": F.lit("known strange " * 100)}
+    )
+    vocabulary = large_scale_spark.range(500).selectExpr("id use_case_id", "'known' term", "7 n")
+    found = look_up_terms(texts, "sentence", vocabulary, ["use_case_id"])
+    sums = found.groupBy(PARTITION, "example_id").agg(F.sum("n").alias("n"))
+    shuffles = [step for step in plan_of(sums).split("\n\n") if ") Exchange" in step]
+    assert shuffles and not any("term#" in step and "example_id#" in step for step in shuffles)
+    assert values(sums.groupBy("n").count(), "n", "count") == [(None, 4), (700, 2_996)]
+    assert largest_share(sums) < 0.25
+
+
 def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_data, tmp_path):
     delivered = spark.read.parquet(f"{awkward_data}/inbox_mails.parquet")
     flood = delivered.where("mail_id = 1").withColumn("copy", F.explode(F.lit(list(range(50)))))
