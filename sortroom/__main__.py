@@ -1,16 +1,21 @@
-"""Run one job from the command line: ``python -m sortroom <job> <data folder> [options]``."""
+"""Run one job from the command line: ``python -m sortroom <job> <data> [options]``."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import typing
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 from typing import Any, Literal
 
 from sortroom.jobs import all_jobs
+from sortroom.plans.registry_upkeep import publish_registry
 from sortroom.session import build_session
+from sortroom.sources.csv_files import CsvFiles
+from sortroom.sources.database import Database
+from sortroom.sources.schemas import TRAINING_CSV_FIELDS
+from sortroom.sources.workspace import Workspace
 
 _CONVERTERS = {int: int, float: float, str: str, datetime: datetime.fromisoformat}
 
@@ -25,33 +30,61 @@ def _option(hint: Any) -> dict[str, Any]:
     return _option(members[0]) if members else {"type": _CONVERTERS[hint]}
 
 
+def _keywords(job: Callable) -> dict[str, Any]:
+    return inspect.getfullargspec(job).kwonlydefaults or {}
+
+
+def _source(text: str) -> str | Database:
+    return Database.from_settings(text) if text.endswith(".ini") else text
+
+
+def _common_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    add = parser.add_argument
+    add("data", type=_source, help="a folder of Parquet tables, or the .ini file of a database")
+    add("--training-csv", help="take the training examples from this CSV file or folder")
+    add("--training-header", nargs="+", default=TRAINING_CSV_FIELDS, help="the fields of those")
+    add("--catalog-csv", help="take the label catalogue from this CSV file or folder")
+    add("--publish-registry", action="store_true", help="write registry changes to the database")
+    add("--result", help="a new folder for the result, which is else shown")
+    return parser
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job, whose options are the job's keyword parameters."""
+    """A parser with one command per job, whose own options are the job's keyword parameters."""
     parser = argparse.ArgumentParser(prog="sortroom", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
+    common = _common_options()
     for name, job in all_jobs().items():
         description, hints = inspect.getdoc(job), typing.get_type_hints(job)
         summary = description.partition("\n")[0]
-        command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data", help="the folder that holds the input tables")
-        command.add_argument("--result", help="a new folder for the result, which is else shown")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                flag = "--" + parameter.name.replace("_", "-")
-                option = _option(hints[parameter.name])
-                command.add_argument(flag, default=parameter.default, **option)
+        command = commands.add_parser(name, help=summary, description=description, parents=[common])
+        for keyword, default in _keywords(job).items():
+            flag = "--" + keyword.replace("_", "-")
+            command.add_argument(flag, default=default, **_option(hints[keyword]))
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
-    name, data, result_dir = (options.pop(key) for key in ("job", "data", "result"))
-    result = all_jobs()[name](build_session(f"sortroom {name}"), data, **options)
-    if result_dir:
-        result.write.parquet(result_dir)
+    parser = build_parser()
+    given = parser.parse_args(arguments)
+    job, data = all_jobs()[given.job], given.data
+    options = {keyword: getattr(given, keyword) for keyword in _keywords(job)}
+    if given.publish_registry and not (isinstance(data, Database) and options.get("output_dir")):
+        parser.error("--publish-registry needs a database and --output-dir")
+    if given.training_csv or given.catalog_csv:
+        files = given.training_csv, given.catalog_csv
+        data = CsvFiles(*files, others=data, training_header=given.training_header)
+
+    spark = build_session(f"sortroom {given.job}")
+    result = job(spark, data, **options)
+    if given.result:
+        result.write.parquet(given.result)
     else:
         result.show(truncate=60)
+    if given.publish_registry:
+        publish_registry(Workspace(spark, options["output_dir"]), given.data)
 
 
 if __name__ == "__main__":

@@ -1,8 +1,8 @@
 """The arithmetic that a task does on a *block*: some texts of one use case, and their tagger.
 
 Spark tokenises, hashes features, counts, brings texts and parameters together and adds up what the
-blocks return. What is left here is dense: summing weights per tag, the softmax, and the search for
-the best taggings. The module is sent with the tasks, so the workers need not have it installed.
+blocks return. What is left here is dense: summing weights per tag, the softmax, and turning the
+best tag sequences into spans.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 
 from sortroom.functions.features import PRIOR_FEATURE, SLOTS
 from sortroom.functions.tags import OUTSIDE
+from sortroom.operators.path_search import best_paths
 
 # A token's features overlap, so each one's evidence counts half.
 TEMPER = 0.5
@@ -204,83 +205,6 @@ def examine(block: Block) -> pa.Table:
     return pa.concat_tables(findings, promote_options="default").combine_chunks()
 
 
-def best_paths(
-    scores: np.ndarray, lengths: np.ndarray, tags: Sequence[str], width: int, max_gap: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``width`` best tag sequences of each text, in which I-x only follows B-x or I-x.
-
-    ``scores`` holds integer scores for the tokens of consecutive texts of the given ``lengths``.
-    Returns the tag of every token in every sequence, and each sequence's gap to its text's best;
-    a gap above ``max_gap`` marks an unused place.
-
-    Most tokens are settled beforehand: turning any other tag into O, and a following I-x into B-x,
-    would gain more than ``max_gap``. Of a run of such tokens only the first needs searching.
-    """
-    index = {tag: i for i, tag in enumerate(tags)}
-    opening, inner = (np.array([index.get(role + tag[1:], 0) for tag in tags]) for role in "BI")
-    bond = np.roll(np.maximum(scores[:, inner] - scores[:, opening], 0) * (inner > 0), -1, axis=0)
-    is_settled = ((scores + bond)[:, 1:] < scores[:, :1] - max_gap).all(axis=1)
-    has_tokens = lengths > 0
-    firsts = (np.cumsum(lengths) - lengths)[has_tokens]
-    is_searched = ~(is_settled & np.roll(is_settled, 1))
-    is_searched[firsts] = True
-    paths = np.zeros((len(scores), width), np.int64)
-    gaps = _opening_gaps(len(lengths), width, max_gap)
-    shortened = np.add.reduceat(is_searched, firsts, dtype=np.int64)
-    found = _search(scores[is_searched], shortened, inner, width, max_gap)
-    paths[is_searched], gaps[has_tokens] = found
-    return paths, gaps
-
-
-def _opening_gaps(texts: int, width: int, max_gap: int) -> np.ndarray:
-    """Before its first token, a text has one sequence: the empty one."""
-    return np.tile(np.where(np.arange(width) == 0, 0, max_gap + 1), (texts, 1))
-
-
-def _search(
-    scores: np.ndarray, lengths: np.ndarray, inner: np.ndarray, width: int, max_gap: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Beam search over all texts at once; ``inner`` is the I tag that may follow each tag, or 0.
-
-    A backward pass finds the best completion of every prefix. Ranking prefixes by it makes the
-    search exact, and its first sequence the same at any width.
-    """
-    tags = np.arange(len(inner))
-    is_free = (inner != tags) | (tags == 0)
-    hopeless = max_gap + 1
-    barred = np.where(is_free | (inner[:, None] == tags), 0, 1 << 60)
-
-    longest_first = np.argsort(-lengths, kind="stable")
-    firsts = (np.cumsum(lengths) - lengths)[longest_first]
-    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    steps = [firsts[:count] + position for position, count in enumerate(running)]
-
-    totals = scores.copy()
-    for at in reversed(steps[1:]):
-        ahead = totals[at]
-        totals[at - 1] += np.maximum(ahead[:, is_free].max(axis=1, keepdims=True), ahead[:, inner])
-
-    gaps = _opening_gaps(len(lengths), width, max_gap)
-    last = np.zeros_like(gaps)
-    promised = totals[firsts][:, is_free].max(axis=1, keepdims=True)
-    choices = np.zeros((len(scores), width), np.int64)
-    moves = np.arange(width * len(tags))
-    for at in steps:
-        live = slice(len(at))
-        option = (gaps[live] + promised[live])[:, :, None] - totals[at, None] + barred[last[live]]
-        option[gaps[live] == hopeless] = hopeless
-        keys = np.minimum(option, hopeless).reshape(len(at), -1) * len(moves) + moves
-        gaps[live], choices[at] = np.divmod(np.sort(keys, axis=1)[:, :width], len(moves))
-        last = choices[at] % len(tags)
-        promised = totals[at[:, None], last] - scores[at[:, None], last]
-
-    paths = np.zeros_like(choices)
-    beam = np.tile(np.arange(width), (len(lengths), 1))
-    for at in reversed(steps):
-        beam[: len(at)], paths[at] = np.divmod(choices[at[:, None], beam[: len(at)]], len(tags))
-    return paths, gaps[np.argsort(longest_first)]
-
-
 def decode(block: Block, width: int, density: float) -> pa.Table:
     """Per text, its best taggings as (score, entities), with scores that add up to 1.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,20 +11,34 @@ from sortroom.folders import materialize
 from sortroom.operators import routing, tagger
 from sortroom.operators.scaling import join_summary
 
+_ROUTE = ("mail_id", "application_id", "use_case_id")
+
+
+class Extraction(NamedTuple):
+    """The mails with their routes, in two parts.
+
+    Attributes:
+        tagged: Those whose use case has a tagger, with their ``entities``.
+        untagged: The others, including those that got no use case.
+    """
+
+    tagged: DataFrame
+    untagged: DataFrame
+
 
 def route_and_extract(
     mails: DataFrame, classifiers: routing.Classifiers, taggers: tagger.Taggers
-) -> DataFrame:
-    """For distinct mails: the use case, whether it has a tagger, and if so the body's entities."""
+) -> Extraction:
+    """Route distinct mails, and tag the bodies of those that reach a tagger."""
     mails = mails.select("mail_id", "application_id", "body")
-    served = taggers.profiles.select("use_case_id", F.lit(True).alias("tagged"))
+    served = taggers.profiles.select("use_case_id", F.lit(True).alias("is_served"))
     routes = routing.route(mails, classifiers).select("mail_id", "use_case_id")
     routes = join_summary(routes, served, "use_case_id", "left", spread_by="mail_id")
-    routed = materialize(mails.join(routes, "mail_id").fillna({"tagged": False}))
-    texts = routed.where("tagged").withColumnsRenamed({"mail_id": "example_id", "body": "sentence"})
-    return (
-        tagger.tag(texts, taggers)
-        .withColumnRenamed("example_id", "mail_id")
-        .unionByName(routed.where(~F.col("tagged")), allowMissingColumns=True)
-        .select("mail_id", "application_id", "use_case_id", "tagged", "entities")
+    routed = materialize(mails.join(routes, "mail_id"))
+    texts = routed.where("is_served").select(
+        *_ROUTE, F.col("mail_id").alias("example_id"), F.col("body").alias("sentence")
+    )
+    return Extraction(
+        tagged=tagger.tag(texts, taggers).select(*_ROUTE, "entities"),
+        untagged=routed.where(F.col("is_served").isNull()).select(*_ROUTE),
     )

@@ -27,11 +27,13 @@ from sortroom.functions.arrays import bind, or_empty
 from sortroom.functions.spans import with_texts
 from sortroom.functions.tags import bio_tags
 from sortroom.functions.text import fixed_width, spaced_tokens, tokens
-from sortroom.operators import block_math
+from sortroom.operators import block_math, path_search
 from sortroom.operators.placement import side_by_side
 from sortroom.operators.scaling import join_summary, shuffle_partitions, top_rows, with_computed
 
+# These modules are sent with the tasks, so that the executors need not have the package installed.
 cloudpickle.register_pickle_by_value(block_math)
+cloudpickle.register_pickle_by_value(path_search)
 
 PARAMETER = ("use_case_id", "feature", "tag")
 DEFAULT_ALPHA = 0.1
@@ -65,6 +67,10 @@ class Taggers:
     parameters: DataFrame
     base: DataFrame | None = None
 
+    def built_on(self, base: DataFrame) -> Taggers:
+        """These taggers with a general one behind them."""
+        return Taggers(self.profiles.withColumn("pretrained", F.lit(True)), self.parameters, base)
+
     def materialized(self) -> Taggers:
         """The same taggers, computed or gathered once for repeated use."""
         return Taggers(materialize(self.profiles), materialize(self.parameters), self.base)

@@ -22,21 +22,23 @@ def _is_routed() -> Column:
     return F.col("use_case_id").isNotNull()
 
 
-def _deliver(results: DataFrame, workspace: Workspace, table: str) -> DataFrame:
-    results = materialize(results)
-    routed = workspace.table(table).replace(results.where(_is_routed()))
-    unroutable = workspace.table(f"unroutable/{table}").replace(results.where(~_is_routed()))
-    return routed.unionByName(unroutable)
+def _deliver(workspace: Workspace, table: str, routed: DataFrame, rest: DataFrame) -> DataFrame:
+    stored = workspace.table(table).replace(routed)
+    unroutable = workspace.table(f"unroutable/{table}").replace(rest)
+    return stored.unionByName(unroutable, allowMissingColumns=True)
 
 
 def route_mails(spark: SparkSession, data: Data, *, output_dir: OutputDir = None) -> DataFrame:
     """Route every mail, once however often it was delivered, to a use case of its application.
 
-    The classifiers in ``output_dir`` are used, and trained first if there are none.
+    The classifiers in ``output_dir`` are used, and trained first if there are none. A mail without
+    a body or a classifier gets no use case and is stored apart from the table ``routed_mails``.
     """
     workspace = Workspace(spark, output_dir)
     routes = routing.route(_distinct_mails(spark, data), saved_classifiers(workspace, data))
-    return _deliver(routes, workspace, "routed_mails")
+    routes = materialize(routes)
+    routed, rest = routes.where(_is_routed()), routes.where(~_is_routed())
+    return _deliver(workspace, "routed_mails", routed, rest)
 
 
 def routing_drift(spark: SparkSession, data: Data, *, output_dir: OutputDir = None) -> DataFrame:
@@ -55,9 +57,13 @@ def route_and_extract_mails(
 ) -> DataFrame:
     """Route every mail and extract its entities with the tagger of the use case it went to.
 
-    The classifiers and taggers in ``output_dir`` are used, and trained first if there are none.
+    The classifiers and taggers in ``output_dir`` are used, and trained first if there are none. A
+    mail that reaches no tagger has null entities. Routed mails go to the table ``mail_entities``.
     """
     workspace = Workspace(spark, output_dir)
     models = saved_classifiers(workspace, data), saved_taggers(workspace, data)
-    results = extraction.route_and_extract(_distinct_mails(spark, data), *models)
-    return _deliver(results, workspace, "mail_entities")
+    tagged, untagged = extraction.route_and_extract(_distinct_mails(spark, data), *models)
+    routed = tagged.unionByName(untagged.where(_is_routed()), allowMissingColumns=True)
+    results = _deliver(workspace, "mail_entities", routed, untagged.where(~_is_routed()))
+    is_tagged = F.col("entities").isNotNull().alias("tagged")
+    return results.select("mail_id", "application_id", "use_case_id", is_tagged, "entities")

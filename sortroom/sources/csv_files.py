@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sortroom.sources.schemas import CATALOG_CSV_FIELDS, SCHEMAS, TRAINING_CSV_FIELDS
 from sortroom.sources.tables import Data, read_table
@@ -32,24 +32,42 @@ def write_training_files(examples: DataFrame, path: str) -> None:
 
 
 def _read_files(
-    spark: SparkSession, path: str, table: str, header: Sequence[str], line_end: str
+    spark: SparkSession, path: str, header: Sequence[str], wanted: Mapping[str, StructField]
 ) -> DataFrame:
-    """The leading columns of a table. A wrong header or a malformed record fails the read."""
-    declared = StructType.fromDDL(SCHEMAS[table])[: len(header)]
-    schema = StructType([StructField(name, f.dataType) for name, f in zip(header, declared)])
+    """The ``wanted`` fields as table columns. Another header or a bad record fails the read."""
+    types = {name: column.dataType for name, column in wanted.items()}
+    schema = StructType([StructField(name, types.get(name, StringType())) for name in header])
     strict = {"enforceSchema": False, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+    line_end = _line_end(spark, path)
     rows = spark.read.csv(path, schema, multiLine=True, lineSep=line_end, **strict, **_DIALECT)
-    return rows.toDF(*declared.names)
+    return rows.select(*(F.col(name).alias(column.name) for name, column in wanted.items()))
 
 
-def read_training_files(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """Read training examples from a CSV file or folder. Each file is read by one task."""
-    return _read_files(spark, path, "training_examples", TRAINING_CSV_FIELDS, line_end)
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How a header ends. Left to itself, the reader would also rewrite line breaks in sentences."""
+    first = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if first and first.value.endswith("\r") else "\n"
 
 
-def read_catalog_files(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+def _columns_by_field(fields: Sequence[str], table: str) -> dict[str, StructField]:
+    return dict(zip(fields, StructType.fromDDL(SCHEMAS[table])))
+
+
+def read_training_files(
+    spark: SparkSession, path: str, header: Sequence[str] = TRAINING_CSV_FIELDS
+) -> DataFrame:
+    """Read training examples from a CSV file or folder. Each file is read by one task.
+
+    The ``header`` may have its fields in any order, and others besides, which are ignored.
+    """
+    wanted = _columns_by_field(TRAINING_CSV_FIELDS, "training_examples")
+    return _read_files(spark, path, header, wanted)
+
+
+def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a label catalogue from a CSV file or folder."""
-    return _read_files(spark, path, "entity_catalog", CATALOG_CSV_FIELDS, line_end)
+    wanted = _columns_by_field(CATALOG_CSV_FIELDS, "entity_catalog")
+    return _read_files(spark, path, CATALOG_CSV_FIELDS, wanted)
 
 
 @dataclass(frozen=True)
@@ -59,15 +77,15 @@ class CsvFiles:
     training: str | None = None
     catalog: str | None = None
     others: Data | None = None
-    line_end: str = "\n"
+    training_header: Sequence[str] = TRAINING_CSV_FIELDS
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """The named table. Examples from CSV have no time of creation."""
         if name == "training_examples" and self.training:
-            examples = read_training_files(spark, self.training, self.line_end)
+            examples = read_training_files(spark, self.training, self.training_header)
             return examples.withColumn("created", F.lit(None).cast("timestamp"))
         if name == "entity_catalog" and self.catalog:
-            return read_catalog_files(spark, self.catalog, self.line_end)
+            return read_catalog_files(spark, self.catalog)
         if self.others is None:
             raise ValueError(f"no source was given for the table {name}")
         return read_table(spark, self.others, name)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sortroom.folders import materialize
 from sortroom.operators import extraction, routing
 from sortroom.plans.classifiers import saved_classifiers
 from sortroom.plans.taggers import saved_taggers
@@ -51,10 +50,8 @@ def start_extraction(
     taggers = saved_taggers(workspace, data).materialized()
 
     def handle(batch: DataFrame, token: str) -> None:
-        results = materialize(extraction.route_and_extract(batch, classifiers, taggers))
-        tagged = results.where("tagged").select("mail_id", "use_case_id", "entities")
-        untagged = results.where(~F.col("tagged")).drop("tagged", "entities")
-        workspace.log(ENTITIES_TABLE).append(tagged, token)
+        tagged, untagged = extraction.route_and_extract(batch, classifiers, taggers)
+        workspace.log(ENTITIES_TABLE).append(tagged.drop("application_id"), token)
         workspace.log(UNTAGGED_TABLE).append(untagged, token)
 
     return start(first_deliveries(mails, "mail_id"), workspace, "extraction", handle, interval)

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sortroom.functions.features import PRIOR_FEATURE, SLOTS
-from sortroom.operators import block_math
+from sortroom.operators import block_math, path_search
 
 TAG_SETS = [["O"], ["O", "B-a"], ["O", "B-a", "B-b", "I-a"], ["O", "B-", "B-b", "I-", "I-b"]]
 
@@ -32,8 +32,8 @@ def is_valid(path, tags):
 )
 def test_best_paths_are_the_exact_best(tags, lengths, width, max_gap, spread, seed):
     scores = np.random.default_rng(seed).integers(-spread, spread, (sum(lengths), len(tags)))
-    paths, gaps = block_math.best_paths(scores, np.array(lengths), tags, width, max_gap)
-    single, _ = block_math.best_paths(scores, np.array(lengths), tags, 1, max_gap)
+    paths, gaps = path_search.best_paths(scores, np.array(lengths), tags, width, max_gap)
+    single, _ = path_search.best_paths(scores, np.array(lengths), tags, 1, max_gap)
     assert (paths[:, 0] == single[:, 0]).all()
     for text, (end, length) in enumerate(zip(np.cumsum(lengths), lengths)):
         own = scores[end - length : end]

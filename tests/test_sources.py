@@ -5,6 +5,7 @@ import uuid
 
 import pytest
 
+from sortroom.__main__ import main
 from sortroom.plans import corpus, exchange, releases
 from sortroom.sources.csv_files import CsvFiles
 from sortroom.sources.database import Database
@@ -40,7 +41,7 @@ def test_jobs_run_on_csv_files(spark, tmp_path, line_end):
     ]
     for name, lines in (("training.csv", training), ("catalog.csv", catalog)):
         (tmp_path / name).write_bytes((line_end.join(lines) + line_end).encode())
-    files = CsvFiles(f"{tmp_path}/training.csv", f"{tmp_path}/catalog.csv", line_end=line_end)
+    files = CsvFiles(f"{tmp_path}/training.csv", f"{tmp_path}/catalog.csv")
     assert values(corpus.gold_spans(spark, files), "ent_text") == [("9 EUR",)]
     coverage = values(corpus.catalog_coverage(spark, files), "label", "coverage")
     assert coverage == [("Day", "catalog_only"), ("Fee", "annotated_only")]
@@ -48,6 +49,15 @@ def test_jobs_run_on_csv_files(spark, tmp_path, line_end):
     assert entries == [(True, utc(2023, 5, 4, 3, 42, 0, 250000), None)]
 
 
+def test_command_line_reads_csv_files_with_further_fields(spark, tmp_path):
+    header = ["use_case_id", "status", "entities", "sentence", "id"]
+    (tmp_path / "wide.csv").write_text(",".join(header) + "\n3,t,\"[(4, 5, 'Fee')]\",Pay 9,1\n")
+    files = ["--training-csv", f"{tmp_path}/wide.csv", "--training-header", *header]
+    main(["gold_spans", str(tmp_path), "--result", f"{tmp_path}/result", *files])
+    result = spark.read.parquet(f"{tmp_path}/result")
+    assert values(result, "example_id", "use_case_id", "ent_text") == [(1, 3, "9")]
+
+
 def test_a_wrong_header_fails_the_read(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("id,entities,sentence,use_case_id\n1,[],hello,3\n")
     with pytest.raises(Exception, match="header does not conform"):
@@ -88,3 +98,16 @@ def test_release_writes_the_registry_back_once(spark, awkward_data, database, tm
         )
         assert values(found, *columns) == values(expected, *columns)
         assert_same_rows(rows(database.read(spark, "model_registry")), rows(registry))
+
+
+def test_command_line_trains_from_the_database_and_registers_there(spark, database, tmp_path):
+    settings = tmp_path / "database.ini"
+    settings.write_text(
+        f"[database]\nurl = {database.url}\nconnections = 2\n"
+        "[tables]\nmodel_registry = configs\n"
+        "[columns.model_registry]\nmodel_id = id\n"
+    )
+    options = ["--use-case-ids", "10", "--output-dir", f"{tmp_path}/work", "--publish-registry"]
+    main(["sweep_entity_taggers", str(settings), *options])
+    registered = database.read(spark, "model_registry").where("use_case_id = 10")
+    assert values(registered, "model_path") == [("/usecases/10/Model2",)]

@@ -207,14 +207,17 @@ def test_sweep_keeps_the_tagger_whose_loss_it_reports(case):
 
 def test_pretraining_helps_small_use_cases(spark, sample_data, tmp_path):
     results = rows(taggers.finetune_pretrained_taggers(spark, sample_data, output_dir=tmp_path))
+    examples = Counter(row["use_case_id"] for row in sql_rows(sample_data, "sound_examples"))
+    assert len(keyed(results, "use_case_id", "model_name")) == 2 * len(examples)
     sizes = []
     for name in ("Model1", "Model2"):
         tested = [r for r in results if r["model_name"] == name and r["tested_on"]]
-        small = [r for r in tested if r["trained_on"] < 40]
+        small = [r for r in tested if r["trained_on"] - r["tested_on"] < 40]
         gains = sum((r["f1_pct"] - r["unaided_f1_pct"]) * r["tested_on"] for r in small)
         assert gains / sum(r["tested_on"] for r in small) > 5
         saved = TaggerStore(Workspace(spark, tmp_path), name).load()
         assert all(profile["pretrained"] for profile in rows(saved.profiles))
+        assert dict(values(saved.profiles, "use_case_id", "examples_seen")) == examples
         sizes.append(saved.base.count())
     assert 0 < sizes[0] < sizes[1] / 2
 
