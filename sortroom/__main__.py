@@ -14,6 +14,7 @@ from sortroom.plans.registry_upkeep import publish_registry
 from sortroom.session import build_session
 from sortroom.sources.csv_files import CsvFiles
 from sortroom.sources.database import Database
+from sortroom.sources.released import Released
 from sortroom.sources.schemas import TRAINING_CSV_FIELDS
 from sortroom.sources.workspace import Workspace
 
@@ -45,6 +46,7 @@ def _common_options() -> argparse.ArgumentParser:
     add("--training-csv", help="take the training examples from this CSV file or folder")
     add("--training-header", nargs="+", default=TRAINING_CSV_FIELDS, help="the fields of those")
     add("--catalog-csv", help="take the label catalogue from this CSV file or folder")
+    add("--released-in", help="take the registry and predictions from this output folder")
     add("--publish-registry", action="store_true", help="write registry changes to the database")
     add("--result", help="a new folder for the result, which is else shown")
     return parser
@@ -57,8 +59,13 @@ def build_parser() -> argparse.ArgumentParser:
     common = _common_options()
     for name, job in all_jobs().items():
         description, hints = inspect.getdoc(job), typing.get_type_hints(job)
-        summary = description.partition("\n")[0]
-        command = commands.add_parser(name, help=summary, description=description, parents=[common])
+        command = commands.add_parser(
+            name,
+            help=description.partition("\n")[0],
+            description=description,
+            parents=[common],
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for keyword, default in _keywords(job).items():
             flag = "--" + keyword.replace("_", "-")
             command.add_argument(flag, default=default, **_option(hints[keyword]))
@@ -76,6 +83,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if given.training_csv or given.catalog_csv:
         files = given.training_csv, given.catalog_csv
         data = CsvFiles(*files, others=data, training_header=given.training_header)
+    if given.released_in:
+        data = Released(given.released_in, data)
 
     spark = build_session(f"sortroom {given.job}")
     result = job(spark, data, **options)

@@ -25,7 +25,7 @@ from sortroom.functions.numbers import f1_percent, fraction_key, percent, sum_if
 from sortroom.functions.spans import OTHERS
 from sortroom.operators.gold import gold_spans, label_counts
 from sortroom.operators.predictions import with_model
-from sortroom.operators.scaling import join_lookup, join_summary, top_rows
+from sortroom.operators.scaling import LOOKUP_SALTS, join_lookup, join_summary, top_rows
 
 # Where an entity's matches may lie: in any document of the use case, or only in its own.
 Scope = Literal["corpus", "document"]
@@ -53,7 +53,7 @@ def places_in_label_order(documents: DataFrame) -> DataFrame:
 
 
 def match_entities(
-    entities: DataFrame, documents: DataFrame, places: DataFrame, salts: int = 4
+    entities: DataFrame, documents: DataFrame, places: DataFrame, salts: int = LOOKUP_SALTS
 ) -> DataFrame:
     """Add the ``matches`` of ``places``, and whether the label ``is_annotated`` in the use case."""
     labels = label_counts(documents)

@@ -11,8 +11,8 @@ from sortroom.folders import materialize
 
 # How many ways a key is spread. Each salt costs a copy of the other side, so a summary with a row
 # per model or use case gets many, and a lookup with a row per term or annotation gets few.
-_SUMMARY_SALTS = 32
-_LOOKUP_SALTS = 4
+SUMMARY_SALTS = 32
+LOOKUP_SALTS = 4
 # Spark reads a file in splits of at least this size, though parsing far less already fills a task.
 _SMALLEST_SPLIT = 4 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
@@ -70,7 +70,7 @@ def join_lookup(
     how: str = "inner",
     *,
     spread_by: Names,
-    salts: int = _LOOKUP_SALTS,
+    salts: int = LOOKUP_SALTS,
 ) -> DataFrame:
     """Join rows whose key may be hot with a lookup that has few rows per key.
 
@@ -90,7 +90,7 @@ def join_summary(
     rows: DataFrame, summary: DataFrame, on: Names, how: str = "inner", *, spread_by: Names
 ) -> DataFrame:
     """As ``join_lookup``, for a table with a few rows per model, use case or application."""
-    return join_lookup(rows, measured(summary), on, how, spread_by=spread_by, salts=_SUMMARY_SALTS)
+    return join_lookup(rows, measured(summary), on, how, spread_by=spread_by, salts=SUMMARY_SALTS)
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:

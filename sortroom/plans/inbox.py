@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sortroom.folders import materialize
 from sortroom.operators import extraction, intent_quality, routing
+from sortroom.operators.builds import PLAIN_TAGGER
 from sortroom.plans.classifiers import saved_classifiers
 from sortroom.plans.taggers import saved_taggers
 from sortroom.sources.tables import Data, read_table
@@ -53,7 +54,7 @@ def routing_drift(spark: SparkSession, data: Data, *, output_dir: OutputDir = No
 
 
 def route_and_extract_mails(
-    spark: SparkSession, data: Data, *, output_dir: OutputDir = None
+    spark: SparkSession, data: Data, *, model_name: str = PLAIN_TAGGER, output_dir: OutputDir = None
 ) -> DataFrame:
     """Route every mail and extract its entities with the tagger of the use case it went to.
 
@@ -61,7 +62,7 @@ def route_and_extract_mails(
     mail that reaches no tagger has null entities. Routed mails go to the table ``mail_entities``.
     """
     workspace = Workspace(spark, output_dir)
-    models = saved_classifiers(workspace, data), saved_taggers(workspace, data)
+    models = saved_classifiers(workspace, data), saved_taggers(workspace, data, model_name)
     tagged, untagged = extraction.route_and_extract(_distinct_mails(spark, data), *models)
     routed = tagged.unionByName(untagged.where(_is_routed()), allowMissingColumns=True)
     results = _deliver(workspace, "mail_entities", routed, untagged.where(~_is_routed()))

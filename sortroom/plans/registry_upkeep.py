@@ -113,7 +113,12 @@ def stored_matrix_cells(
 
 
 def publish_registry(workspace: Workspace, database: Database) -> None:
-    """Write the rows in which the workspace's registry differs from the database's back to it."""
+    """Write the rows in which the workspace's registry differs from the database's back to it.
+
+    The workspace's next change then starts from the database again, so it cannot undo what others
+    do there in the meantime.
+    """
     stored = database.read(workspace.spark, "model_registry")
-    changed = RegistryStore(workspace, stored).read().subtract(stored)
-    database.merge(materialize(changed), "model_registry")
+    store = RegistryStore(workspace, stored)
+    database.merge(materialize(store.read().subtract(stored)), "model_registry")
+    store.follow_original()

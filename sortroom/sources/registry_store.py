@@ -27,10 +27,14 @@ class RegistryStore:
 
     def read(self) -> DataFrame:
         """The present registry."""
-        newest = [f"{version}/rows" for version in self._versions.committed()[-1:]]
-        if not newest:
-            return self._original
-        return read_parquet(self._versions.folder, newest, SCHEMAS["model_registry"])
+        folder, versions = self._versions.folder, self._versions.committed()
+        own = folder.glob(f"{versions[-1]}/rows") if versions else []
+        return read_parquet(folder, own, SCHEMAS["model_registry"]) if own else self._original
+
+    def follow_original(self) -> None:
+        """Go back to reading the original, once that has taken in the changes made here."""
+        with self._versions.new_version() as version:
+            version.touch("_FOLLOWS_ORIGINAL")
 
     def history(self) -> DataFrame:
         """Per saved model, its number of saves, the latest one and whether they inserted it."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sortroom.operators import extraction, routing
+from sortroom.operators.builds import PLAIN_TAGGER
 from sortroom.plans.classifiers import saved_classifiers
 from sortroom.plans.taggers import saved_taggers
 from sortroom.sources.tables import Data
@@ -43,11 +44,15 @@ def start_routing(
 
 
 def start_extraction(
-    mails: DataFrame, data: Data, workspace: Workspace, interval: str | None = None
+    mails: DataFrame,
+    data: Data,
+    workspace: Workspace,
+    interval: str | None = None,
+    model_name: str = PLAIN_TAGGER,
 ) -> StreamingQuery:
     """Append every new mail's entities to ``ENTITIES_TABLE``, or the mail to ``UNTAGGED_TABLE``."""
     classifiers = saved_classifiers(workspace, data).materialized()
-    taggers = saved_taggers(workspace, data).materialized()
+    taggers = saved_taggers(workspace, data, model_name).materialized()
 
     def handle(batch: DataFrame, token: str) -> None:
         tagged, untagged = extraction.route_and_extract(batch, classifiers, taggers)

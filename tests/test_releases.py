@@ -6,9 +6,10 @@ from decimal import Decimal
 
 import pytest
 
-from sortroom.plans import build_queue, releases
+from sortroom.plans import build_queue, evaluation, inbox, releases
 from sortroom.sources.models import TaggerStore, classifier_store
 from sortroom.sources.registry_store import RegistryStore
+from sortroom.sources.released import Released
 from sortroom.sources.tables import read_table
 from sortroom.sources.workspace import Workspace
 from tests.support import grouped, keyed, rows, sql_rows, table_rows, utc, values, write_tables
@@ -77,10 +78,14 @@ def test_a_later_release_continues_and_raises_the_version(spark, awkward_data, t
 
 
 def test_releases_of_other_use_cases_at_the_same_time_stay_apart(spark, awkward_data, tmp_path):
-    for use_case in (1, 2):
-        releases.train_evaluate_register(
+    registered = []
+    for use_case in (1, 2, 1):
+        job = releases.train_evaluate_register(
             spark, awkward_data, use_case_ids=[use_case], saved_at=CLOCK, output_dir=tmp_path
         )
+        registered += values(job, "use_case_id", "correct", "total")
+    judged = evaluation.model_metrics(spark, Released(tmp_path, awkward_data)).where("total > 0")
+    assert values(judged, "use_case_id", "correct", "total") == registered[:2]
     profiles = TaggerStore(Workspace(spark, tmp_path), "Model1").load().profiles
     assert values(profiles, "use_case_id", "runs") == [(1, 1), (2, 1)]
 
@@ -101,6 +106,11 @@ def test_sweep_releases_its_best_tagger(spark, sample_data, tmp_path):
     assert sum(best[u]["f1_pct"] * size for u, size in sizes.items()) / sizes.total() >= 80
 
 
+def test_swept_taggers_cannot_serve_before_their_release(spark, awkward_data):
+    with pytest.raises(FileNotFoundError, match="Model2"):
+        inbox.route_and_extract_mails(spark, awkward_data, model_name="Model2")
+
+
 def test_builds_save_what_they_built_and_tell_of_each_step(spark, awkward_data, tmp_path):
     steps = rows(build_queue.run_model_builds(spark, awkward_data, output_dir=tmp_path))
     workspace, requests = Workspace(spark, tmp_path), table_rows(awkward_data, "build_requests")

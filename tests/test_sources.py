@@ -4,9 +4,10 @@ import csv
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from sortroom.__main__ import main
-from sortroom.plans import corpus, exchange, releases
+from sortroom.plans import corpus, exchange, registry_upkeep, releases
 from sortroom.sources.csv_files import CsvFiles
 from sortroom.sources.database import Database
 from sortroom.sources.registry_store import RegistryStore
@@ -100,6 +101,26 @@ def test_release_writes_the_registry_back_once(spark, awkward_data, database, tm
         assert_same_rows(rows(database.read(spark, "model_registry")), rows(registry))
 
 
+def test_a_reused_workspace_keeps_what_others_changed(spark, awkward_data, database, tmp_path):
+    workspace = Workspace(spark, tmp_path)
+
+    def describe(registry, model_id, text):
+        description = F.when(F.col("model_id") == model_id, text).otherwise(F.col("description"))
+        return registry.withColumn("description", description)
+
+    def change_here(text):
+        store = RegistryStore(workspace, database.read(spark, "model_registry"))
+        store.replace(describe(store.read(), 1, text))
+        registry_upkeep.publish_registry(workspace, database)
+
+    change_here("first")
+    other_row = read_table(spark, awkward_data, "model_registry").where("model_id = 2")
+    database.merge(describe(other_row, 2, "by others"), "model_registry")
+    change_here("second")
+    described = database.read(spark, "model_registry").dropna(subset="description")
+    assert values(described, "model_id", "description") == [(1, "second"), (2, "by others")]
+
+
 def test_command_line_trains_from_the_database_and_registers_there(spark, database, tmp_path):
     settings = tmp_path / "database.ini"
     settings.write_text(
