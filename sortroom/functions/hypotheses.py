@@ -24,31 +24,43 @@ def defect(beam: Column) -> Column:
     )
 
 
-def sound_hypotheses(beams: Column, threshold: Column | float = 0.0) -> Column:
-    """The sound hypotheses that reach ``threshold``, as (beam_pos, score, entities), as stored."""
+def is_kept(beam: Column, threshold: Column) -> Column:
+    """Whether a stored hypothesis is sound and reaches the threshold."""
+    return (beam.score >= threshold) & defect(beam).isNull()
+
+
+def entities_of(beam: Column, **extras: Column) -> Column:
+    """A sound stored hypothesis's entities, each with the ``extras`` as further fields."""
 
     def paired(name: Column, place: Column) -> Column:
-        return entity(name.ent_text, name.label, place.start_pos, place.end_pos)
+        return entity(name.ent_text, name.label, place.start_pos, place.end_pos, **extras)
 
-    def hypothesis(beam: Column, position: Column) -> Column:
-        fields = F.struct(
-            position.alias("beam_pos"),
-            beam.score.alias("score"),
-            F.zip_with(beam.ents, beam.locs, paired).alias("entities"),
-        )
-        return F.when((beam.score >= threshold) & defect(beam).isNull(), fields)
+    return F.zip_with(beam.ents, beam.locs, paired)
+
+
+def _hypothesis(beam: Column, position: Column) -> Column:
+    entities = entities_of(beam).alias("entities")
+    return F.struct(position.alias("beam_pos"), beam.score.alias("score"), entities)
+
+
+def kept_in_order(beams: Column, threshold: Column) -> Column:
+    """The sound hypotheses that reach ``threshold``, as (beam_pos, score, entities), as stored."""
+
+    def if_kept(beam: Column, position: Column) -> Column:
+        return F.when(is_kept(beam, threshold), _hypothesis(beam, position))
 
-    return or_empty(F.array_compact(F.transform(beams, hypothesis)))
+    return or_empty(F.array_compact(F.transform(beams, if_kept)))
 
 
-def ranked_hypotheses(beams: Column) -> Column:
-    """The sound hypotheses by descending score, ties in stored order."""
+def ranked_hypotheses(beams: Column, depth: int | None = None) -> Column:
+    """The ``depth`` best sound hypotheses, or all, by descending score and then in stored order."""
 
-    def compare(a: Column, b: Column) -> Column:
-        by_score = F.when(a.score > b.score, -1).when(a.score < b.score, 1)
-        return by_score.otherwise(a.beam_pos - b.beam_pos)
+    def sort_key(beam: Column, position: Column) -> Column:
+        return F.when(defect(beam).isNull(), F.struct(-beam.score, position.alias("beam_pos")))
 
-    return F.array_sort(sound_hypotheses(beams), compare)
+    order = F.sort_array(F.array_compact(F.transform(beams, sort_key)))["beam_pos"]
+    wanted = order if depth is None else F.slice(order, 1, depth)
+    return or_empty(F.transform(wanted, lambda position: _hypothesis(beams[position], position)))
 
 
 def best_score(beams: Column) -> Column:

@@ -24,11 +24,10 @@ def span(start: Column, end: Column, label: Column) -> Column:
     return F.struct(start.alias("start_pos"), end.alias("end_pos"), label.alias("label"))
 
 
-def entity(text: Column, label: Column, start: Column, end: Column) -> Column:
-    """A span together with the text it covers."""
-    return F.struct(
-        text.alias("ent_text"), label.alias("label"), start.alias("start_pos"), end.alias("end_pos")
-    )
+def entity(text: Column, label: Column, start: Column, end: Column, **extras: Column) -> Column:
+    """A span together with the text it covers, and perhaps further fields."""
+    fields = {"ent_text": text, "label": label, "start_pos": start, "end_pos": end, **extras}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def parse_spans(literal: Column) -> Column:

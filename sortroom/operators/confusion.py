@@ -19,8 +19,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sortroom.functions.arrays import bind, list_by, or_empty, runs, sorted_distinct, sorted_list
-from sortroom.functions.hypotheses import sound_hypotheses
+from sortroom.functions.arrays import list_by, or_empty, runs, sorted_distinct, sorted_list
+from sortroom.functions.hypotheses import entities_of, is_kept
 from sortroom.functions.numbers import f1_percent, fraction_key, percent, sum_if
 from sortroom.functions.spans import OTHERS
 from sortroom.operators.gold import gold_spans, label_counts
@@ -95,14 +95,12 @@ def _mentions(predictions: DataFrame, models: DataFrame, scope: Scope) -> DataFr
     """
     thresholds = F.col("thresholds")
 
-    def entities_of(hypothesis: Column) -> Column:
-        reach = F.array_max(F.filter(thresholds, lambda level: level <= hypothesis.score))
-        return bind(
-            reach, lambda r: F.transform(hypothesis.entities, lambda e: e.withField("reach", r))
-        )
+    def with_reach(beam: Column) -> Column:
+        reach = F.array_max(F.filter(thresholds, lambda level: level <= beam.score))
+        return entities_of(beam, reach=reach)
 
-    kept = sound_hypotheses(F.col("beams"), F.array_min(thresholds))
-    mentions = runs(sorted_distinct(F.flatten(F.transform(kept, entities_of))), "ent_text")
+    kept = F.filter("beams", lambda beam: is_kept(beam, F.array_min(thresholds)))
+    mentions = runs(sorted_distinct(F.flatten(F.transform(kept, with_reach))), "ent_text")
     owners = ["model_id", "use_case_id", *_SCOPE_KEYS[scope]]
     return (
         with_model(predictions, models, "use_case_id", "thresholds")

@@ -6,11 +6,17 @@ model_id, use_case_id and a threshold that is never null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sortroom.functions.arrays import or_empty, runs, sorted_distinct
-from sortroom.functions.hypotheses import DEFECTS, defect, ranked_hypotheses, sound_hypotheses
+from sortroom.functions.arrays import or_empty
+from sortroom.functions.hypotheses import (
+    DEFECTS,
+    defect,
+    is_kept,
+    kept_in_order,
+    ranked_hypotheses,
+)
 from sortroom.operators.gold import ENTITY_FIELDS, gold_spans
 from sortroom.operators.scaling import join_lookup, join_summary, top_rows
 
@@ -47,19 +53,25 @@ def kept_hypotheses(predictions: DataFrame, models: DataFrame) -> DataFrame:
     """Replace beams by ``kept``, the sound hypotheses that reach the model's threshold."""
     return (
         with_model(predictions, models, "use_case_id", "threshold")
-        .withColumn("kept", sound_hypotheses(F.col("beams"), F.col("threshold")))
+        .withColumn("kept", kept_in_order(F.col("beams"), F.col("threshold")))
         .drop("beams", "threshold")
     )
 
 
 def kept_entities(predictions: DataFrame, models: DataFrame) -> DataFrame:
     """One row per entity of every kept hypothesis, with both their stored positions."""
-    owners = ("model_id", "use_case_id", "example_id")
+    beam = F.col("beam")
+    place = beam.locs[F.col("ent_pos")]
     return (
-        kept_hypotheses(predictions, models)
-        .select("prediction_id", *owners, F.inline("kept"))
-        .select("*", F.posexplode("entities").alias("ent_pos", "entity"))
-        .select("prediction_id", "beam_pos", "ent_pos", *owners, "score", "entity.*")
+        with_model(predictions, models, "use_case_id", "threshold")
+        .select("*", F.posexplode("beams").alias("beam_pos", "beam"))
+        .where(is_kept(beam, F.col("threshold")))
+        .select("*", F.posexplode(beam.ents).alias("ent_pos", "name"))
+        .select(
+            "prediction_id", "beam_pos", "ent_pos", "model_id", "use_case_id", "example_id",
+            "beam.score", "name.ent_text", "name.label",
+            place.start_pos.alias("start_pos"), place.end_pos.alias("end_pos"),
+        )
     )
 
 
@@ -92,9 +104,10 @@ def attach_by_text(documents: DataFrame, predictions: DataFrame, models: DataFra
     Texts meet by their SHA-256, so no text is shuffled.
     """
     digest = F.unhex(F.sha2(F.col("sentence"), 256))
-    outcome = F.struct("prediction_id", F.size("kept").alias("kept_hypotheses"))
+    kept = or_empty(F.filter("beams", lambda beam: is_kept(beam, F.col("threshold"))))
+    outcome = F.struct("prediction_id", F.size(kept).alias("kept_hypotheses"))
     by_text = (
-        kept_hypotheses(predictions.withColumn("digest", digest), models)
+        with_model(predictions.withColumn("digest", digest), models, "threshold")
         .groupBy("model_id", "digest")
         .agg(F.count("*").alias("candidates"), F.max(outcome).alias("last"))
     )
@@ -108,25 +121,20 @@ def attach_by_text(documents: DataFrame, predictions: DataFrame, models: DataFra
 
 
 def entity_confidence(predictions: DataFrame) -> DataFrame:
-    """Per prediction and entity, the summed scores of the sound hypotheses that contain it.
-
-    The grouping happens inside each row, without a shuffle.
-    """
-
-    def votes_of(hypothesis: Column, rank: Column) -> Column:
-        fields = rank.alias("rank"), hypothesis.score.alias("score")
-        return F.transform(hypothesis.entities, lambda e: F.struct(e.alias("entity"), *fields))
-
-    all_votes = F.flatten(F.transform(ranked_hypotheses(F.col("beams")), votes_of))
-    by_entity = F.explode(runs(sorted_distinct(all_votes), "entity")).alias("votes")
-    first = F.col("votes")[0]
-    return predictions.select("prediction_id", "model_id", by_entity).select(
-        "prediction_id",
-        *(first.entity[name].alias(name) for name in ENTITY_FIELDS),
-        "model_id",
-        F.size("votes").alias("hypotheses"),
-        F.aggregate("votes", F.lit(0.0), lambda total, v: total + v.score).alias("confidence"),
-        (first.rank == 0).alias("in_best"),
+    """Per prediction and entity, the summed scores of the sound hypotheses that contain it."""
+    ranked = F.posexplode(ranked_hypotheses(F.col("beams"))).alias("rank", "hypothesis")
+    # One shuffle of the nested rows serves both groupings, and costs less than grouping in arrays.
+    votes = (
+        predictions.repartition("prediction_id")
+        .select("prediction_id", "model_id", ranked)
+        .select("*", "hypothesis.score", F.inline("hypothesis.entities"))
+        .drop("hypothesis")
+        .distinct()
+    )
+    return votes.groupBy("prediction_id", *ENTITY_FIELDS, "model_id").agg(
+        F.count("*").cast("int").alias("hypotheses"),
+        F.sum("score").alias("confidence"),
+        (F.min("rank") == 0).alias("in_best"),
     )
 
 

@@ -28,10 +28,9 @@ def scored_examples(
     documents: DataFrame, predictions: DataFrame, models: DataFrame, depth: int | None = None
 ) -> DataFrame:
     """One row per model and document it has scored, with the ``depth`` best hypotheses or all."""
-    ranked = ranked_hypotheses(F.col("beams"))
+    ranked = ranked_hypotheses(F.col("beams"), depth)
     known = with_model(predictions.drop("sentence"), models, "use_case_id", "threshold").select(
-        *_EXAMPLE, "prediction_id", "threshold",
-        (ranked if depth is None else F.slice(ranked, 1, depth)).alias("hypotheses"),
+        *_EXAMPLE, "prediction_id", "threshold", ranked.alias("hypotheses")
     )
     annotated = documents.select("example_id", "use_case_id", "entities")
     return latest_predictions(known).join(annotated, ["example_id", "use_case_id"])

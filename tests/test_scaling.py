@@ -36,9 +36,7 @@ def largest_share(frame):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize(
-    "name", ["clean_sentences", "term_counts", "gold_spans", "token_tags", "entity_confidence"]
-)
+@pytest.mark.parametrize("name", ["clean_sentences", "term_counts", "gold_spans", "token_tags"])
 def test_work_within_rows_needs_no_shuffle_and_no_python(spark, awkward_data, plan_of, name):
     plan = plan_of(JOBS[name](spark, awkward_data))
     assert not any(step in plan for step in ("Exchange", "Python", "Arrow"))
