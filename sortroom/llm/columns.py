@@ -20,6 +20,11 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
 
 
+def fingerprint(*values: Column | str) -> Column:
+    """A 128-bit hash. With 64 bits, a corpus of some billion values would have collisions."""
+    return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
+
+
 def is_usable_vector(vector: Column) -> Column:
     """Whether all components are finite and not all are zero. Never null."""
     is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))

@@ -11,11 +11,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortroom.folders import new_shared_folder
-from sortroom.llm import bpe, buffers, html_text, licenses, token_files
+from sortroom.llm import (
+    bpe,
+    buffers,
+    curriculum,
+    embedding_dedup,
+    html_text,
+    jaccard,
+    licenses,
+    line_dedup,
+    neighbours,
+    token_files,
+    toxicity,
+)
 from sortroom.llm.tables import default_tokenizer, read_corpus_table
 from sortroom.operators.scaling import spread
 
@@ -39,6 +51,24 @@ def _ids_crc32(ids: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(row) for row in _as_uint32(ids)], pa.int64())
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, its links to others of its label at a cosine of 0.98, and their component."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return embedding_dedup.find_embedding_duplicates(embeddings, 0.98, group_column="label")
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model of the grades clean, mild, moderate and severe, from the ``toxic`` flags of the labels."""
+    labels = read_corpus_table(spark, folder, "labels")
+    return toxicity.train_toxicity_model(_texts(spark, folder), labels, grade_column="toxic", flag_grades=3)
+
+
+def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, whether it is toxic, how likely that is, and its expected and median grade."""
+    scored = toxicity.score_toxicity(_texts(spark, folder), toxicity_model(spark, folder))
+    return scored.select("doc_id", "toxic", "p_toxic", "severity", "grade")
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, all its license notices, and the license and coverage of the fullest one."""
     scanned = licenses.scan_licenses(_texts(spark, folder))
@@ -70,6 +100,27 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others of largest inner product."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    asked = embeddings.where(F.col("vec_id") % 20 == 0)
+    return neighbours.search(neighbours.build_index(embeddings), asked, 20, skip_own_id=True)
+
+
+def source_schedule(documents: DataFrame) -> DataFrame:
+    """A warm-up in which the sources, by code point and with null last, weigh 1, 2, 3, 1, 2, 3, ..."""
+    number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = documents.select("source").distinct().withColumn("weight", (number - 1) % 3 + 1)
+    return curriculum.warm_up_schedule(weights)
+
+
+def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the words that the mix takes of it and when, in the order of first reading."""
+    documents = spread(read_corpus_table(spark, folder, "documents"))
+    plan = curriculum.plan_mix(documents, source_schedule(documents), budget=1.0, max_epochs=3)
+    return plan.drop("text_hash").orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
+
+
 def token_file_contents(
     spark: SparkSession, folder: str, output_dir: str | None = None, tokenizer: str | None = None
 ) -> DataFrame:
@@ -84,3 +135,14 @@ def token_file_contents(
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.arrow_udf(_ids_crc32, "long")("ids").alias("ids_crc32")
     )
+
+
+def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its component under a Jaccard similarity of 0.85 on four-word shingles."""
+    return jaccard.jaccard_join(_texts(spark, folder), width=4, threshold=0.85).documents
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its text without later repeats of three lines or fifty words, and what went."""
+    cleaned = line_dedup.remove_repeated_runs(_texts(spark, folder))
+    return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))

@@ -8,16 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sortroom.sources.tables import table_path
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "pages": "page_id bigint, url string, html string",
-}
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The named table. Its files may have wider types and more columns than ``SCHEMAS`` asks for."""
+    """One of the tables ``documents``, ``labels``, ``embeddings`` and ``pages``."""
     return spark.read.parquet(table_path(folder, name))
 
 
