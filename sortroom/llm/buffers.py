@@ -7,6 +7,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+# Work on a batch of texts needs some twenty times its size in memory.
+SLICE_BYTES = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about one slice at a time, unless the session sets that size itself."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 7 // 8)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -44,7 +55,7 @@ def matrix_of(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
-def slices_by_bytes(texts: pa.Array, limit: int) -> Iterator[slice]:
+def slices_by_bytes(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of texts of at most ``limit`` bytes. A longer text is a run of its own."""
     offsets = offsets_of(pc.binary_length(texts).to_numpy())
     start = 0

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from sortroom.llm.buffers import prefer_small_batches
 from sortroom.llm.columns import costly_udf, whole_text
 from sortroom.llm.html_lines import HEADINGS, TEXT_BLOCKS, Element, Line, cut_into_lines
 
@@ -37,6 +38,7 @@ def extract_main_text(
     """
     if sigma <= 0:
         raise ValueError("sigma must be positive")
+    prefer_small_batches(pages.sparkSession)
 
     @costly_udf("string")
     def extract(html: pa.Array) -> pa.Array:

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from sortroom.llm.buffers import prefer_small_batches
 from sortroom.llm.columns import costly_udf, whole_text
 from sortroom.llm.license_templates import TEMPLATES, LicenseTemplate
 
@@ -63,6 +64,7 @@ def scan_licenses(
     Every row is handled alone, so repeated rows stay. Other columns are kept, but for one named
     ``matches_column``.
     """
+    prefer_small_batches(documents.sparkSession)
     prepared = [_prepare(template) for template in templates]
     cues = "|".join(sorted({re.escape(template.cue) for template in prepared}))
 

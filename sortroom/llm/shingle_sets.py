@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from sortroom.folders import materialize
 from sortroom.llm import buffers
 
-_SLICE_BYTES = 4 << 20
 _POSTINGS_PER_TASK = 1 << 21
 # A shingle in this many documents of one slice is common enough to overload the task that would
 # count it. The commonest of those, 4 MB at most, are sent to all tasks in place of that count.
@@ -51,6 +50,7 @@ class _Common(NamedTuple):
 def shingle_sets(texts: DataFrame, width: int) -> ShingleSets:
     """The sets of texts (``id``, ``text``), of which none may be null."""
     spark = texts.sparkSession
+    buffers.prefer_small_batches(spark)
     survey = materialize(texts.mapInArrow(lambda batches: _survey(batches, width), _SURVEY))
     counts = survey.where(F.col("shingle").isNotNull()).groupBy("shingle")
     commonest = counts.agg(F.sum("documents").alias("n")).orderBy(F.desc("n"), "shingle")
@@ -120,7 +120,7 @@ def _hashed_slices(
     batches: Iterator[pa.RecordBatch], width: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for part in buffers.slices_by_bytes(batch["text"], _SLICE_BYTES):
+        for part in buffers.slices_by_bytes(batch["text"]):
             yield batch["id"][part], *hash_shingles(batch["text"][part], width)
 
 

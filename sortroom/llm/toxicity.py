@@ -21,7 +21,6 @@ from sortroom.llm.columns import costly_udf, whole_text, with_fields
 from sortroom.llm.ordinal import SparseRows, exceedance, fit_ordinal
 
 _STEM_LENGTHS = (4, 5, 6, 7)
-_SLICE_BYTES = 4 << 20
 # The log-likelihood ratio from which a term counts as more frequent in abusive texts than in others.
 _LEAST_EVIDENCE = 6.0
 # The weight from which a term counts as abusive when flagged texts are graded.
@@ -62,6 +61,7 @@ def train_toxicity_model(
     Null or negative grades and null ids are ignored, and of several grades for an id the highest
     counts. Without any abusive example, the model finds every text clean.
     """
+    buffers.prefer_small_batches(documents.sparkSession)
     graded = labels.select(F.col(id_column).alias("id"), F.col(grade_column).cast("int").alias("grade"))
     graded = graded.where("id IS NOT NULL AND grade >= 0").groupBy("id").agg(F.max("grade").alias("grade"))
     sample = graded.orderBy(F.xxhash64("id"), "id").limit(max_examples)
@@ -90,12 +90,13 @@ def score_toxicity(
     scored like any text without known terms. Every row is handled alone, so repeated rows stay.
     Other columns are kept, but for those with one of these four names.
     """
+    buffers.prefer_small_batches(documents.sparkSession)
     terms = pa.array(model.terms, pa.large_string())
     weights, thresholds = np.array(model.weights), np.array(model.thresholds)
 
     @costly_udf("severity double, grade int, p_toxic double, toxic boolean")
     def judge(texts: pa.Array) -> pa.Array:
-        parts = buffers.slices_by_bytes(texts, _SLICE_BYTES)
+        parts = buffers.slices_by_bytes(texts)
         scores = [_features(count_terms(texts[part], terms)[0]).times(weights) for part in parts]
         above = exceedance(np.concatenate([[], *scores]), thresholds)
         p_toxic = above.max(axis=1, initial=0.0)
@@ -143,7 +144,7 @@ def _features(counts: SparseRows) -> SparseRows:
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many abusive and how many clean texts of each slice have each term."""
     for batch in batches:
-        for part in buffers.slices_by_bytes(batch["text"], _SLICE_BYTES):
+        for part in buffers.slices_by_bytes(batch["text"]):
             counts, terms = count_terms(batch["text"][part])
             is_abusive = batch["grade"][part].to_numpy()[counts.rows] > 0
             abusive, clean = (
@@ -172,7 +173,7 @@ def _collect_counts(examples: DataFrame, terms: pa.Array) -> tuple[SparseRows, n
     @costly_udf("columns array<bigint>, counts array<bigint>")
     def count(texts: pa.Array) -> pa.Array:
         parts = []
-        for part in buffers.slices_by_bytes(texts, _SLICE_BYTES):
+        for part in buffers.slices_by_bytes(texts):
             found, _ = count_terms(texts[part], terms)
             offsets = np.searchsorted(found.rows, np.arange(found.shape[0] + 1))
             lists = [buffers.cut_values(values, offsets) for values in (found.columns, found.values)]
