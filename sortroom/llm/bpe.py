@@ -19,7 +19,7 @@ from tokenizers import Regex, normalizers
 from sortroom.llm import buffers
 from sortroom.llm.bpe_automaton import Automaton, compile_merges, encode_words
 from sortroom.llm.columns import costly_udf, whole_text
-from sortroom.llm.text_chunks import encode_by_chunks, read_byte_level_tokenizer
+from sortroom.llm.text_chunks import ChunkEncoder, read_byte_level_tokenizer
 
 # The byte-level split pattern, with letters, numbers and white space left to be filled in.
 _WORDS = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -37,10 +37,11 @@ def encode_texts(
     alone, so repeated rows stay. Other columns are kept, but for one named ``ids_column``.
     """
     shared = rows.sparkSession.sparkContext.broadcast(_compiled(tokenizer_path))
+    encoder = ChunkEncoder(lambda chunks: _encode_chunks(chunks, *shared.value))
 
     @costly_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return encode_by_chunks(texts, lambda chunks: _encode_chunks(chunks, *shared.value))
+        return encoder(texts)
 
     return rows.withColumn(ids_column, encode(whole_text(text_column)))
 

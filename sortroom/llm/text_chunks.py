@@ -1,4 +1,4 @@
-"""Tokenising each distinct chunk of a batch of texts only once.
+"""Tokenising each distinct chunk of a task's texts only once.
 
 Byte-level BPE never merges across the words that its split pattern finds. A text can therefore be
 cut wherever that pattern is sure to cut, and most of the chunks so made are repeats.
@@ -7,6 +7,7 @@ cut wherever that pattern is sure to cut, and most of the chunks so made are rep
 from __future__ import annotations
 
 import json
+import string
 from collections.abc import Callable
 
 import numpy as np
@@ -14,16 +15,18 @@ import pyarrow as pa
 
 from sortroom.llm import buffers
 
-_SLICE_BYTES = 40 << 20
-_CHUNKS_AT_ONCE = 1 << 15
-_CUTS = b" ,."
-_LETTERS = bytes([*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
+_CHUNKS_AT_ONCE = 1 << 13
+# With the chunks themselves, this many ids take up about 100 MB.
+_REMEMBERED_IDS = 1 << 21
+_GAPS, _STOPS = b" \n", b",."
+_IS_MARK = np.isin(np.arange(256), list(_GAPS + _STOPS))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 def read_byte_level_tokenizer(path: str) -> dict:
     """The definition in a ``tokenizers`` JSON file, without truncation and padding.
 
-    It must be plain byte-level BPE, whose special tokens hold no space, comma or full stop.
+    It must be plain byte-level BPE, whose special tokens hold no space, LF, comma or full stop.
     """
     with open(path, encoding="utf-8") as file:
         definition = json.load(file) | {"truncation": None, "padding": None}
@@ -37,44 +40,72 @@ def read_byte_level_tokenizer(path: str) -> dict:
     )
     for token in definition["added_tokens"]:
         has_rules = token["single_word"] or token["lstrip"] or token["rstrip"]
-        is_plain = is_plain and not has_rules and set(_CUTS).isdisjoint(token["content"].encode())
+        has_marks = _IS_MARK[list(token["content"].encode())].any()
+        is_plain = is_plain and not has_rules and not has_marks
     if not is_plain:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     return definition
 
 
-def _sure_cuts() -> np.ndarray:
-    """For any two bytes in a row, whether the split pattern cuts between them in every context."""
-    table = np.zeros((256, 256), bool)
-    table[:, ord(" ")] = True
-    ends_white_space = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
-    table[ends_white_space, ord(" ")] = False
-    table[np.ix_(list(_LETTERS), list(_CUTS))] = True
-    return table
+class ChunkEncoder:
+    """Encodes texts with a function for lists of chunks, and remembers a bounded number of those."""
+
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray]) -> None:
+        self._encode = encode
+        self._numbers: dict[str, int] = {}
+        self._ids = _joined([])
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of texts without nulls."""
+        return _joined([self._encode_slice(texts[part]) for part in buffers.slices_by_bytes(texts)])
+
+    def _encode_slice(self, texts: pa.Array) -> pa.ListArray:
+        data, text_offsets = buffers.bytes_and_offsets(texts)
+        is_cut = _sure_cuts(data)
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        chunks = buffers.cut_bytes(data, cuts).view(pa.large_string()).dictionary_encode()
+        numbers = self._remember(chunks.dictionary.to_numpy(zero_copy_only=False))
+        ids = self._ids.take(numbers[chunks.indices.to_numpy()])
+        offsets = ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        return buffers.cut_values(ids.values, offsets)
+
+    def _remember(self, chunks: np.ndarray) -> np.ndarray:
+        """Encode those of some distinct chunks that are new, and tell where each one's ids are."""
+        if len(self._ids.values) > _REMEMBERED_IDS:
+            self._numbers, self._ids = {}, _joined([])
+        known = self._numbers
+        numbers = np.array([known.setdefault(chunk, len(known)) for chunk in chunks], np.int64)
+        new = chunks[numbers >= len(self._ids)].tolist()
+        parts = (new[at : at + _CHUNKS_AT_ONCE] for at in range(0, len(new), _CHUNKS_AT_ONCE))
+        self._ids = _joined([self._ids, *map(self._encode, parts)])
+        return numbers
+
 
+def _joined(parts: list[pa.ListArray]) -> pa.ListArray:
+    return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
 
-_IS_SURE_CUT = _sure_cuts()
 
+def _white_space_ends() -> np.ndarray:
+    """For any two bytes in a row, whether a white space character may end with them."""
+    table = np.zeros((256, 256), bool)
+    for spelled in (chr(code).encode() for code in range(0x3001) if chr(code).isspace()):
+        table[spelled[-2] if len(spelled) > 1 else slice(None), spelled[-1]] = True
+    return table
 
-def encode_by_chunks(texts: pa.Array, encode: Callable[[list[str]], pa.ListArray]) -> pa.ListArray:
-    """The token ids of texts without nulls, given a function that encodes a list of chunks."""
-    parts = [_encode_slice(texts[s], encode) for s in buffers.slices_by_bytes(texts, _SLICE_BYTES)]
-    return _joined(parts)
 
+_ENDS_WHITE_SPACE = _white_space_ends()
 
-def _joined(parts: list[pa.ListArray]) -> pa.ListArray:
-    return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
 
+def _sure_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place between bytes, whether the split pattern cuts there in any context.
 
-def _encode_slice(texts: pa.Array, encode: Callable[[list[str]], pa.ListArray]) -> pa.ListArray:
-    data, text_offsets = buffers.bytes_and_offsets(texts)
+    It does where white space begins, between a letter and a stop, and from a lone LF to a letter.
+    """
+    marks = 2 + np.flatnonzero(_IS_MARK[data[2:-1]])
+    follows_ink = ~_ENDS_WHITE_SPACE[data[marks - 2], data[marks - 1]]
+    marks = marks[np.where(data[marks] <= ord(" "), follows_ink, _IS_LETTER[data[marks - 1]])]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = _IS_SURE_CUT[data[:-1], data[1:]]
-    is_cut[text_offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    chunks = buffers.cut_bytes(data, cuts).dictionary_encode()
-    distinct = chunks.dictionary.cast(pa.large_string())
-    starts = range(0, len(distinct), _CHUNKS_AT_ONCE)
-    encoded = _joined([encode(distinct[at : at + _CHUNKS_AT_ONCE].to_pylist()) for at in starts])
-    ids = encoded.take(chunks.indices)
-    return buffers.cut_values(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])
+    is_cut[marks] = True
+    is_cut[1 + marks[(data[marks] == ord("\n")) & _IS_LETTER[data[marks + 1]]]] = True
+    return is_cut

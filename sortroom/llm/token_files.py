@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from sortroom.llm import buffers
 from sortroom.llm.columns import whole_text
-from sortroom.llm.text_chunks import encode_by_chunks, read_byte_level_tokenizer
+from sortroom.llm.text_chunks import ChunkEncoder, read_byte_level_tokenizer
 
 _TOKENS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 _SHARDS = "shard int, shard_start bigint, n_tokens bigint, first_doc_id bigint, last_doc_id bigint"
@@ -55,6 +55,7 @@ def write_token_files(
     if encoding not in _ENCODINGS:
         raise ValueError(f"encoding must be one of {', '.join(_ENCODINGS)}")
     spark = documents.sparkSession
+    buffers.prefer_small_batches(spark)
     definition = spark.sparkContext.broadcast(json.dumps(read_byte_level_tokenizer(tokenizer_path)))
     texts = documents.select(
         F.col(id_column).cast("long").alias("doc_id"), whole_text(text_column).alias("text")
@@ -107,12 +108,13 @@ def _encode_shard(
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer, shard, written = Tokenizer.from_str(definition), TaskContext.get().partitionId(), 0
 
+    @ChunkEncoder
     def encode(chunks: list[str]) -> pa.ListArray:
         encodings = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
     for batch in batches:
-        ids, offsets = buffers.values_and_offsets(encode_by_chunks(batch["text"], encode))
+        ids, offsets = buffers.values_and_offsets(encode(batch["text"]))
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         yield pa.record_batch(
             {
