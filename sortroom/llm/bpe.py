@@ -8,17 +8,19 @@ from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Callable
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Regex, normalizers
 
 from sortroom.llm import buffers
 from sortroom.llm.bpe_automaton import Automaton, compile_merges, encode_words
-from sortroom.llm.columns import costly_udf, whole_text
+from sortroom.llm.columns import costly_udf, whole_text, with_fields
 from sortroom.llm.text_chunks import ChunkEncoder, read_byte_level_tokenizer
 
 # The byte-level split pattern, with letters, numbers and white space left to be filled in.
@@ -27,40 +29,53 @@ _WORDS = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
-def encode_texts(
-    rows: DataFrame, tokenizer_path: str, *, text_column: str = "text", ids_column: str = "ids"
-) -> DataFrame:
-    """Add each whole text's token ids, as an array of integers.
+class BpeCodec(NamedTuple):
+    """Two functions on Arrow batches, for tasks to carry: from texts to lists of ids, and back."""
+
+    encode: Callable[[pa.Array], pa.ListArray]
+    decode: Callable[[pa.Array], pa.Array]
+
+
+def load_codec(spark: SparkSession, tokenizer_path: str) -> BpeCodec:
+    """Compile a ``tokenizers`` JSON file and broadcast the tables, whose size its vocabulary fixes."""
+    buffers.prefer_small_batches(spark)
+    tables, labels = map(spark.sparkContext.broadcast, _compiled(tokenizer_path))
+    return BpeCodec(
+        encode=ChunkEncoder(lambda chunks: _encode_chunks(chunks, *tables.value)),
+        decode=lambda ids: _spell(ids, labels.value),
+    )
+
+
+def encode_texts(rows: DataFrame, codec: BpeCodec, *, text_column: str = "text") -> DataFrame:
+    """Add each whole text's token ``ids``, and ``round_trip``: whether they decode to that text.
 
     A null or empty text has no ids. No special token is added, but one that is spelled out in a
     text gets its id. Time is linear in the text, however long a word is. Every row is handled
-    alone, so repeated rows stay. Other columns are kept, but for one named ``ids_column``.
+    alone, so repeated rows stay. Other columns are kept, but for those with one of the two names.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(_compiled(tokenizer_path))
-    encoder = ChunkEncoder(lambda chunks: _encode_chunks(chunks, *shared.value))
 
-    @costly_udf("array<int>")
+    @costly_udf("ids array<int>, round_trip boolean")
     def encode(texts: pa.Array) -> pa.Array:
-        return encoder(texts)
+        ids = codec.encode(texts)
+        fields = [ids, pc.equal(codec.decode(ids), texts)]
+        return pa.StructArray.from_arrays(fields, ["ids", "round_trip"])
 
-    return rows.withColumn(ids_column, encode(whole_text(text_column)))
+    return with_fields(rows, encode(whole_text(text_column)))
 
 
 def decode_ids(
-    rows: DataFrame, tokenizer_path: str, *, ids_column: str = "ids", text_column: str = "decoded"
+    rows: DataFrame, codec: BpeCodec, *, ids_column: str = "ids", text_column: str = "decoded"
 ) -> DataFrame:
-    """Add the text that each array of ids spells: the labels of its arcs, one after another.
+    """Add the text that each array of ids spells.
 
     Special tokens are spelled out. A null array gives the empty text, null and unknown ids give
     nothing, and bytes that are not UTF-8 give U+FFFD. Other columns are kept, but for one named
     ``text_column``.
     """
-    labels = _arc_labels(read_byte_level_tokenizer(tokenizer_path))
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array([*labels, b""], pa.large_binary()))
 
     @costly_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return _spell(ids, shared.value)
+        return codec.decode(ids)
 
     return rows.withColumn(text_column, decode(ids_column))
 
@@ -93,14 +108,15 @@ def _word_pattern() -> str:
 
 
 @lru_cache(maxsize=2)
-def _compiled(path: str) -> tuple[tuple[np.ndarray, ...], re.Pattern, dict[str, int]]:
-    """The automaton's tables, the split pattern and the special tokens, as plain values."""
+def _compiled(path: str) -> tuple[tuple, pa.Array]:
+    """As plain values: the automaton with the split pattern and special tokens, and the labels."""
     definition = read_byte_level_tokenizer(path)
-    ids = definition["model"]["vocab"]
+    ids, labels = definition["model"]["vocab"], _arc_labels(definition)
     pairs = (m.split(" ") if isinstance(m, str) else m for m in definition["model"]["merges"])
-    merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+    automaton = compile_merges(labels, [(ids[a], ids[b], ids[a + b]) for a, b in pairs])
     special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-    return tuple(compile_merges(_arc_labels(definition), merges)), re.compile(_word_pattern()), special
+    tables = tuple(automaton), re.compile(_word_pattern()), special
+    return tables, pa.array([*labels, b""], pa.large_binary())
 
 
 def _split(
@@ -134,7 +150,7 @@ def _encode_chunks(
 
 
 def _spell(ids: pa.Array, labels: pa.Array) -> pa.Array:
-    """``labels`` ends with an empty one, which stands for every id that has none."""
+    """Emit the label of each id's arc. The last label is empty and stands for all unknown ids."""
     tokens, unknown = pc.list_flatten(ids).fill_null(-1).to_numpy(), len(labels) - 1
     emitted = labels.take(np.where((tokens < 0) | (tokens > unknown), unknown, tokens))
     data, offsets = buffers.bytes_and_offsets(emitted)

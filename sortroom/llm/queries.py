@@ -28,6 +28,7 @@ from sortroom.llm import (
     token_files,
     toxicity,
 )
+from sortroom.llm.columns import costly_udf, whole_text, with_fields
 from sortroom.llm.tables import default_tokenizer, read_corpus_table
 from sortroom.operators.scaling import spread
 
@@ -43,10 +44,6 @@ def _as_uint32(ids: pa.Array) -> Iterator[np.ndarray]:
     return (values[start:end].astype("<u4") for start, end in zip(offsets, offsets[1:]))
 
 
-def _ids_sha256(ids: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(row).hexdigest() for row in _as_uint32(ids)], pa.string())
-
-
 def _ids_crc32(ids: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(row) for row in _as_uint32(ids)], pa.int64())
 
@@ -84,14 +81,20 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Per document, its number of tokens and the SHA-256 of its ids and of their decoded text."""
-    tokenizer = tokenizer or default_tokenizer()
-    encoded = bpe.encode_texts(_texts(spark, folder), tokenizer)
-    return bpe.decode_ids(encoded, tokenizer).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    codec = bpe.load_codec(spark, tokenizer or default_tokenizer())
+
+    @costly_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digest(texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
+        decoded = codec.decode(ids).cast(pa.binary()).to_pylist()
+        fields = {
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": [hashlib.sha256(row).hexdigest() for row in _as_uint32(ids)],
+            "decoded_sha256": [hashlib.sha256(text).hexdigest() for text in decoded],
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    return with_fields(_texts(spark, folder), digest(whole_text("text"))).drop("text")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
