@@ -52,15 +52,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ``ids``, and whether they decode to its text. A null text is empty."""
-    encoded = bpe.encode_texts(docs.select(*DOCUMENT_COLUMNS), default_tokenizer())
-    return bpe.decode_ids(encoded, default_tokenizer()).select(
-        "doc_id",
-        "lang",
-        "source",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    encoded = bpe.encode_texts(docs, bpe.load_codec(spark, default_tokenizer()))
+    length = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", length, "ids", "round_trip")
 
 
 STAGES = [
