@@ -1,7 +1,7 @@
 """Near-duplicate embeddings, found exactly by products of int8 tiles with error bounds.
 
-Each unit vector u is rounded to a multiple û of an int8 code, and its error e = |u - û| is measured.
-By the Cauchy-Schwarz inequality, |u·v - û·v̂| <= e_u + e_v + e_u e_v. So the integer products decide
+Each unit vector u is rounded to a multiple U of an int8 code, and its error e = |u - U| is measured.
+By the Cauchy-Schwarz inequality, |u·v - U·V| <= e_u + e_v + e_u e_v. So the integer products decide
 nearly all pairs, and only those that may lie on either side of the threshold are computed again in
 double precision. No link is missed and none is false.
 """

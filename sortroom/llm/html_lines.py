@@ -41,6 +41,8 @@ _FURNITURE_WORDS = _HEADER_WORDS | frozenset(
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits. Eight already exceed every code point.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -172,6 +174,6 @@ class _LineCutter(HTMLParser):
 def cut_into_lines(html: str) -> tuple[list[Line], list[Element]]:
     """A page's lines and block elements in page order. The first element is the whole page."""
     cutter = _LineCutter()
-    cutter.feed(html.removeprefix("﻿"))
+    cutter.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     cutter.close()
     return cutter.lines, cutter.blocks

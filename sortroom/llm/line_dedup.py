@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortroom.folders import materialize
+from sortroom.functions.arrays import bind
 from sortroom.llm.columns import fingerprint, unused_name, word_count
 from sortroom.operators.scaling import join_lookup, with_computed
 
@@ -34,7 +35,7 @@ def remove_repeated_runs(
     A run is long enough with ``min_lines`` lines, or with fewer that have ``min_words`` words.
     Earlier means under a smaller id, or further up in the same text; null ids come last. Lines end
     at LF and are compared without the white space around them, by 128-bit hashes. Blank lines are
-    passed over, and go only from inside a deleted run. The first occurrence of a line always stays.
+    passed over; those between two lines go if the upper one does. A line's first occurrence stays.
 
     Every row is returned, with its text cleaned and with ``removed_lines``, the numbers from 0 of
     the lines that went. A null text stays null, and a text that loses all lines is empty. Rows equal
@@ -57,18 +58,23 @@ def remove_repeated_runs(
 
 def _hashed_lines(text_column: str) -> Column:
     """The lines that are not blank. They sort by hash, and equal ones from the top down."""
-    trimmed = F.transform(
-        F.split(text_column, "\n"),
-        lambda line, at: F.struct(F.btrim(line, F.lit(_BLANKS)).alias("text"), at.alias("number")),
-    )
-    return F.transform(
-        F.filter(trimmed, lambda line: line["text"] != ""),
-        lambda line: F.struct(
-            fingerprint(line["text"]).alias("hash"),
-            line["number"].alias("number"),
-            word_count(line["text"]).alias("words"),
-        ),
-    )
+
+    def numbered(line: Column, at: Column) -> Column:
+        return F.struct(F.btrim(line, F.lit(_BLANKS)).alias("text"), at.alias("number"))
+
+    def described(lines: Column) -> Column:
+        return F.transform(
+            lines,
+            lambda line, at: F.struct(
+                fingerprint(line["text"]).alias("hash"),
+                line["number"].alias("number"),
+                F.coalesce(F.get(lines, at + 1)["number"] - 1, line["number"]).alias("through"),
+                word_count(line["text"]).alias("words"),
+            ),
+        )
+
+    every_line = F.transform(F.split(text_column, "\n"), numbered)
+    return bind(F.filter(every_line, lambda line: line["text"] != ""), described)
 
 
 def _windows_choosing(at: Column, min_lines: int, min_words: int | None) -> Column:
@@ -109,7 +115,7 @@ def _extended(matched: DataFrame, min_lines: int, min_words: int | None) -> Data
     return matched.select("doc", F.explode(F.flatten(windows)).alias("run")).select(
         fingerprint("run.hash").alias("content"),
         F.struct("doc", F.array_min("run.number").alias("line")).alias("start"),
-        F.array_max("run.number").alias("last_line"),
+        F.array_max("run.through").alias("last_line"),
     )
 
 

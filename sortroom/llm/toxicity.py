@@ -23,8 +23,6 @@ from sortroom.llm.ordinal import SparseRows, exceedance, fit_ordinal
 _STEM_LENGTHS = (4, 5, 6, 7)
 # The log-likelihood ratio from which a term counts as more frequent in abusive texts than in others.
 _LEAST_EVIDENCE = 6.0
-# The weight from which a term counts as abusive when flagged texts are graded.
-_ABUSIVE_WEIGHT = 1.0
 _BLANK_PUNCTUATION = np.array(
     [byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
 )
@@ -54,7 +52,7 @@ def train_toxicity_model(
     """Fit a model to the documents that ``labels`` gives an integer grade from 0.
 
     If the labels are mere flags, ``flag_grades`` divides the flagged texts into up to that many
-    grades of equal size, by how many abusive terms a first fit to the flags finds in them.
+    grades of equal size, by how much abuse a first fit to the flags finds in them.
 
     The fit uses at most ``max_examples`` labels, chosen by a hash of the id. Spark picks the
     ``max_terms`` terms that go most clearly with abuse, and only their counts leave the executors.
@@ -191,6 +189,6 @@ def _collect_counts(examples: DataFrame, terms: pa.Array) -> tuple[SparseRows, n
 
 def _graded_flags(counts: SparseRows, is_flagged: np.ndarray, grades: int, penalty: float) -> np.ndarray:
     weights, _ = fit_ordinal(_features(counts), is_flagged.astype(int), penalty)
-    abuse = counts.times(weights >= _ABUSIVE_WEIGHT)
+    abuse = _features(counts).times(weights)
     fences = np.unique(np.quantile(abuse[is_flagged], np.arange(1, grades) / grades, method="lower"))
     return is_flagged * (1 + np.searchsorted(fences, abuse))
