@@ -53,7 +53,7 @@ def jaccard_join(
     """Link the documents whose sets of ``width``-word shingles reach a Jaccard ``threshold``.
 
     Words are runs of anything but ASCII white space, with A to Z lower-cased. A text of fewer words
-    is one shingle. Shingles are compared by 64-bit hashes, and the threshold in exact arithmetic.
+    is one shingle. Shingles are compared by their hashes, and the threshold in exact arithmetic.
     ``leaders`` has the number of leading documents for each early round. It changes the work and
     not the components; without any, ``links`` holds every similar pair of different sets.
 
@@ -67,12 +67,8 @@ def jaccard_join(
     texts = documents.select(
         F.col(id_column).cast("long").alias("id"), whole_text(text_column).alias("text")
     )
-    members, shared = shingle_sets(texts, width)
-    distinct = members.where(F.col("digest").isNotNull()).groupBy("digest")
-    distinct = materialize(
-        distinct.agg(F.min("id").alias("id"), F.max("size").alias("size"), F.count("*").alias("copies"))
-    )
-    sets = materialize(_with_prefixes(distinct, shared, least, max_matches))
+    members, distinct, shared = shingle_sets(texts, width)
+    sets = materialize(_with_prefixes(shared, least, max_matches))
     links, components = _link(sets, least, leaders)
     copied = distinct.where("copies > 1").select("digest", F.col("id").alias("set_id"))
     members = join_lookup(members, copied, "digest", "left", spread_by="id")
@@ -94,15 +90,12 @@ def drop_near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", **o
     return documents.join(materialize(later), F.col(id_column) == F.col(name), "anti")
 
 
-def _with_prefixes(distinct: DataFrame, shared: DataFrame, least: Fraction, max_matches: int) -> DataFrame:
+def _with_prefixes(sets: DataFrame, least: Fraction, max_matches: int) -> DataFrame:
     """The sets with enough shared shingles to link at all.
 
     A partner must have one of the first ``base`` of the sorted ``tokens``, and ``matches`` of the
     first ``base + matches - 1``. The unshared shingles would come before them all.
     """
-    tokens = F.sort_array(F.array_distinct(F.flatten(F.collect_list("tokens"))))
-    sets = shared.join(distinct.select("id", "size"), "id").groupBy("id", "size")
-    sets = sets.agg(tokens.alias("tokens"))
     overlap = F.expr(f"(size * {least.numerator} - 1) DIV {least.denominator} + 1")
     sets = sets.withColumn("base", (F.size("tokens") - overlap + 1).cast("int")).where("base > 0")
     longest = F.slice("tokens", 1, F.col("base") + (max_matches - 1))
@@ -174,20 +167,27 @@ def _across_components(postings: DataFrame, shortest: int) -> DataFrame:
 
 
 def _candidates(meetings: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs of sets, not yet connected, that meet early enough to reach the threshold."""
+    """The pairs of sets, not yet connected, that meet early enough to reach the threshold.
+
+    ``a`` is the side that may have very many partners.
+    """
     can_link = _reaches(F.least("rest", "other.rest"), F.col("size") + F.col("other.size"), least)
     pairs = meetings.where((F.col("component") != F.col("other.component")) & can_link)
-    ends = F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")
-    return pairs.select(*ends).distinct()
+    ends = F.least("id", "other.id").alias("low"), F.greatest("id", "other.id").alias("high")
+    distinct = pairs.groupBy(*ends).agg(F.min("other.id").alias("a"))
+    return distinct.selectExpr("a", "if(a = low, high, low) AS b")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """The candidates that link. A whole set travels only with those that have enough matches."""
+    """The candidates that link. A whole set travels only with those that have enough matches.
+
+    Both sides of each join are plain shuffles, so adaptive execution splits a leader's many pairs.
+    """
     prefix = F.slice("tokens", 1, F.col("base") + F.col("matches") - 1)
     prefixes = sets.select(
         F.col("id").alias("a"), prefix.alias("prefix_a"), F.col("matches").alias("matches_a")
     )
-    probes = join_lookup(candidates, prefixes, "a", spread_by="b").join(sets, F.col("b") == F.col("id"))
+    probes = candidates.join(prefixes, "a").join(sets.withColumnRenamed("id", "b"), "b")
     has_matches = F.size(F.array_intersect("prefix_a", prefix)) >= F.least("matches_a", "matches")
     passed = probes.where(has_matches).select(
         "a", "b", F.col("size").alias("size_b"), F.col("tokens").alias("tokens_b")
@@ -196,7 +196,8 @@ def _verified(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataFr
     pairs = with_computed(pairs, overlap=F.size(F.array_intersect("tokens", "tokens_b")).cast("long"))
     overlap, sizes = F.col("overlap"), F.col("size") + F.col("size_b")
     similar = pairs.where(_reaches(overlap, sizes, least))
-    return similar.select("a", "b", (overlap / (sizes - overlap)).alias("jaccard"))
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return similar.select(*ends, (overlap / (sizes - overlap)).alias("jaccard"))
 
 
 def _reaches(overlap: Column, sizes: Column, least: Fraction) -> Column:

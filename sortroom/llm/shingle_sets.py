@@ -21,24 +21,33 @@ from sortroom.folders import materialize
 from sortroom.llm import buffers
 
 _POSTINGS_PER_TASK = 1 << 21
+# A hash picks the bucket, so only this much of it need travel. Buckets do not grow with the corpus,
+# and about one in a hundred has any two shingles that agree in so many bytes.
+_NAME_BYTES = 6
 # A shingle in this many documents of one slice is common enough to overload the task that would
 # count it. The commonest of those, 4 MB at most, are sent to all tasks in place of that count.
 _COMMON_IN_SLICE = 8
 _MAX_COMMON = 1 << 18
 # A token is a shingle's frequency on a logarithmic scale, followed by a serial number.
 _SERIAL_BITS = 48
-_STEPS_PER_DOUBLING = 256
+_STEPS_PER_DOUBLING = 64
 
-_SURVEY = "id bigint, digest binary, size bigint, shingle bigint, documents bigint"
+_CENSUS = "id bigint, digest binary, size bigint, shingle bigint, documents bigint"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 class ShingleSets(NamedTuple):
-    """``members`` has each ``id`` with its ``size`` and ``digest``, which is null if it cannot link.
+    """The sets of a corpus.
 
-    ``shared`` has an id's shared shingles as ``tokens``, over several rows and perhaps repeated.
+    Attributes:
+        members: Each ``id`` with its set's ``size`` and ``digest``, which is null if it cannot link.
+        distinct: Per digest, the smallest ``id``, the ``size`` and the number of ``copies``.
+        shared: The distinct sets that have shared shingles, with those as sorted ``tokens``.
     """
 
     members: DataFrame
+    distinct: DataFrame
     shared: DataFrame
 
 
@@ -49,32 +58,48 @@ class _Common(NamedTuple):
 
 def shingle_sets(texts: DataFrame, width: int) -> ShingleSets:
     """The sets of texts (``id``, ``text``), of which none may be null."""
-    spark = texts.sparkSession
-    buffers.prefer_small_batches(spark)
-    survey = materialize(texts.mapInArrow(lambda batches: _survey(batches, width), _SURVEY))
-    counts = survey.where(F.col("shingle").isNotNull()).groupBy("shingle")
-    commonest = counts.agg(F.sum("documents").alias("n")).orderBy(F.desc("n"), "shingle")
-    commonest = commonest.limit(_MAX_COMMON).toArrow().sort_by("shingle")
-    common = spark.sparkContext.broadcast([column.to_numpy() for column in commonest.columns])
-    postings = survey.agg(F.sum("size")).first()[0] or 0
-    buckets = max(spark.sparkContext.defaultParallelism, -(-postings // _POSTINGS_PER_TASK))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    context = texts.sparkSession.sparkContext
+    buffers.prefer_small_batches(texts.sparkSession)
+    census = materialize(texts.mapInArrow(lambda batches: _census(batches, width), _CENSUS))
+    members, distinct = _members(census)
+    common = context.broadcast(_commonest(census))
+    postings = census.agg(F.sum("size")).first()[0] or 0
+    buckets = max(context.defaultParallelism, -(-postings // _POSTINGS_PER_TASK))
+
+    def deal(batches: Batches) -> Batches:
         return _deal(batches, width, buckets, _Common(*common.value))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         if gathered := list(batches):
             yield _keep_shared(pa.Table.from_batches(gathered), buckets, _Common(*common.value))
 
-    dealt = texts.where(F.col("id").isNotNull()).mapInArrow(
-        deal, "bucket int, ids array<bigint>, shingles array<bigint>"
-    )
-    shared = dealt.repartitionById(buckets, "bucket").mapInArrow(count, "id long, tokens array<long>")
-    is_one_set = F.col("id").isNotNull() & (F.min("size") > 0) & (F.min("digest") == F.max("digest"))
-    members = survey.where(F.col("size").isNotNull()).groupBy("id").agg(
-        F.max("size").alias("size"), F.when(is_one_set, F.max("digest")).alias("digest")
+    wanted = distinct.select(_home(F.col("id"), buckets).cast("int").alias("bucket"), "id", "size")
+    shared = (
+        texts.where(F.col("id").isNotNull())
+        .mapInArrow(deal, "bucket int, ids array<bigint>, shingles binary")
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(count, "bucket int, ids array<bigint>, tokens array<bigint>")
+        .unionByName(wanted, allowMissingColumns=True)
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(_assemble, "id bigint, size bigint, tokens array<bigint>")
     )
-    return ShingleSets(materialize(members), shared)
+    return ShingleSets(members, distinct, shared)
+
+
+def _members(census: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_one_set = (F.min("size") > 0) & (F.min("digest") == F.max("digest"))
+    digest = F.when(F.col("id").isNotNull() & is_one_set, F.max("digest")).alias("digest")
+    size = F.max("size").alias("size")
+    members = materialize(census.where(F.col("size").isNotNull()).groupBy("id").agg(size, digest))
+    alike = members.where(F.col("digest").isNotNull()).groupBy("digest")
+    distinct = alike.agg(F.min("id").alias("id"), size, F.count("*").alias("copies"))
+    return members, materialize(distinct)
+
+
+def _commonest(census: DataFrame) -> list[np.ndarray]:
+    counts = census.where(F.col("shingle").isNotNull()).groupBy("shingle").sum("documents")
+    commonest = counts.orderBy(F.desc("sum(documents)"), "shingle").limit(_MAX_COMMON)
+    return [column.to_numpy() for column in commonest.toArrow().columns]
 
 
 def token_frequency(token: Column) -> Column:
@@ -108,76 +133,120 @@ def hash_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     shingles = shingles.view(np.int64)
     starts = buffers.offsets_of(counts + width)[:-1]
     ends = starts + np.maximum(counts - width + 1, counts > 0)
-    is_kept = np.zeros(len(shingles), bool)
+    return _distinct_within(shingles, starts, ends)
+
+
+def _distinct_within(
+    values: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of some ascending ranges, and the offsets between the ranges."""
+    is_kept = np.zeros(len(values), bool)
     for start, end in zip(starts.tolist(), ends.tolist()):
-        shingles[start:end].sort()
+        values[start:end].sort()
         is_kept[start:end] = True
-    is_kept[1:] &= ~is_kept[:-1] | (shingles[1:] != shingles[:-1])
-    return shingles[is_kept], buffers.offsets_of(is_kept)[[*starts, len(is_kept)]]
+    is_kept[1:] &= values[1:] != values[:-1]
+    is_kept[starts[starts < ends]] = True
+    return values[is_kept], buffers.offsets_of(is_kept)[[*starts, len(values)]]
 
 
-def _hashed_slices(
-    batches: Iterator[pa.RecordBatch], width: int
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+def _hashed_slices(batches: Batches, width: int) -> Iterator[tuple]:
     for batch in batches:
         for part in buffers.slices_by_bytes(batch["text"]):
             yield batch["id"][part], *hash_shingles(batch["text"][part], width)
 
 
-def _survey(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _census(batches: Batches, width: int) -> Batches:
     """Rows of two kinds: each text's set by digest and size, and each slice's common shingles."""
     kinds = {"id": pa.int64(), "digest": pa.binary()}
     kinds |= dict.fromkeys(("size", "shingle", "documents"), pa.int64())
 
     def rows(count: int, **columns) -> pa.RecordBatch:
-        return pa.record_batch({name: pa.nulls(count, kind) for name, kind in kinds.items()} | columns)
+        return pa.record_batch({name: pa.nulls(count, kinds[name]) for name in kinds} | columns)
 
     for ids, shingles, offsets in _hashed_slices(batches, width):
         digests = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in zip(offsets, offsets[1:])]
         yield rows(len(ids), id=ids, digest=pa.array(digests), size=np.diff(offsets))
-        distinct, counts = np.unique(shingles, return_counts=True)
+        distinct, counts = np.unique(_name(shingles), return_counts=True)
         if len(common := np.flatnonzero(counts >= _COMMON_IN_SLICE)):
             yield rows(len(common), shingle=distinct[common], documents=counts[common])
 
 
-def _place_among(common: _Common, shingles: np.ndarray) -> np.ndarray:
+def _name(shingles: np.ndarray) -> np.ndarray:
+    """The part of a hash that tells a shingle from the others in its bucket."""
+    return (shingles.view(np.uint64) >> 64 - 8 * _NAME_BYTES).astype("<i8")
+
+
+def _home(ids, buckets: int):
+    """The bucket of each document, alike for a column and for an array of ids."""
+    prime = (1 << 31) - 1
+    return (ids % prime + prime) * 1_103_515_245 % prime % buckets
+
+
+def _place_among(common: _Common, names: np.ndarray) -> np.ndarray:
     """Each shingle's index among the common ones, or -1."""
-    return pc.index_in(shingles, value_set=pa.array(common.shingles)).fill_null(-1).to_numpy()
+    return pc.index_in(names, value_set=pa.array(common.shingles)).fill_null(-1).to_numpy()
+
+
+def _by_bucket(homes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets that get anything, the order that sorts by them, and the offsets between them."""
+    homes = homes.astype(np.min_scalar_type(buckets))
+    sizes = np.bincount(homes)
+    used = np.flatnonzero(sizes).astype(np.int32)
+    return used, np.argsort(homes, kind="stable"), buffers.offsets_of(sizes[used])
 
 
-def _deal(
-    batches: Iterator[pa.RecordBatch], width: int, buckets: int, common: _Common
-) -> Iterator[pa.RecordBatch]:
-    """Pack the postings by bucket. A common shingle is salted: it goes to its document's bucket."""
+def _deal(batches: Batches, width: int, buckets: int, common: _Common) -> Batches:
+    """Pack the postings by bucket. A common shingle is salted with its document's id."""
     for ids, shingles, offsets in _hashed_slices(batches, width):
-        owners = np.repeat(ids.to_numpy(), np.diff(offsets))
-        keys, is_common = shingles.view(np.uint64).copy(), _place_among(common, shingles) >= 0
-        keys[is_common] += _mix(owners[is_common].view(np.uint64))
-        homes = (keys % buckets).astype(np.min_scalar_type(buckets))
-        order, sizes = np.argsort(homes, kind="stable"), np.bincount(homes)
-        used = np.flatnonzero(sizes)
-        cuts = buffers.offsets_of(sizes[used])
+        owners, names = np.repeat(ids.to_numpy(), np.diff(offsets)), _name(shingles)
+        is_common = _place_among(common, names) >= 0
+        shingles[is_common] += _home(owners[is_common], buckets)
+        used, order, cuts = _by_bucket(shingles % buckets, buckets)
+        packed = names[order].view(np.uint8).reshape(-1, 8)[:, :_NAME_BYTES].ravel()
         yield pa.record_batch(
             {
-                "bucket": used.astype(np.int32),
+                "bucket": used,
                 "ids": buffers.cut_values(owners[order], cuts),
-                "shingles": buffers.cut_values(shingles[order], cuts),
+                "shingles": buffers.cut_bytes(packed, cuts * _NAME_BYTES).cast(pa.binary()),
             }
         )
 
 
-def _keep_shared(postings: pa.Table, buckets: int, common: _Common) -> pa.RecordBatch:
-    """Count one bucket's shingles, and hand those that are shared back to their documents."""
-    owners, shingles = (pc.list_flatten(postings[name]).to_numpy() for name in ("ids", "shingles"))
-    distinct, which, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-    places = _place_among(common, distinct).astype(np.int64)
+def _tokens(postings: pa.Table, buckets: int, common: _Common) -> np.ndarray:
+    """Count one bucket's shingles. Each posting gets its token, or 0 if the shingle is unshared."""
+    packed, _ = buffers.bytes_and_offsets(postings["shingles"].combine_chunks())
+    names = np.pad(packed.reshape(-1, _NAME_BYTES), ((0, 0), (0, 8 - _NAME_BYTES)))
+    names, which, counts = np.unique(names.view("<i8")[:, 0], return_inverse=True, return_counts=True)
+    places = _place_among(common, names).astype(np.int64)
     counts[places >= 0] = common.documents[places[places >= 0]]
+    shared = np.flatnonzero(counts > 1)
     # Each bucket numbers its own shingles, and the common ones are numbered as one more bucket.
-    own_serials = np.cumsum(counts > 1) * (buckets + 1) + postings["bucket"][0].as_py()
-    serials = np.where(places >= 0, places * (buckets + 1) + buckets, own_serials)
-    shared = np.flatnonzero(counts[which] > 1)
-    shared = shared[np.argsort(owners[shared], kind="stable")]
-    frequencies = (np.log2(counts[which[shared]]) * _STEPS_PER_DOUBLING).astype(np.int64)
-    tokens = frequencies << _SERIAL_BITS | serials[which[shared]]
-    ids, sizes = np.unique(owners[shared], return_counts=True)
-    return pa.record_batch({"id": ids, "tokens": buffers.cut_values(tokens, buffers.offsets_of(sizes))})
+    own = np.arange(len(shared)) * (buckets + 1) + postings["bucket"][0].as_py()
+    serials = np.where(places[shared] >= 0, places[shared] * (buckets + 1) + buckets, own)
+    frequencies = (np.log2(counts[shared]) * _STEPS_PER_DOUBLING).astype(np.int64)
+    tokens = np.zeros(len(names), np.int64)
+    tokens[shared] = frequencies << _SERIAL_BITS | serials
+    return tokens[which]
+
+
+def _keep_shared(postings: pa.Table, buckets: int, common: _Common) -> pa.RecordBatch:
+    """Pack the tokens of one bucket's shared shingles for the buckets of their documents."""
+    tokens = _tokens(postings, buckets, common)
+    owners, tokens = pc.list_flatten(postings["ids"]).to_numpy()[tokens > 0], tokens[tokens > 0]
+    used, order, cuts = _by_bucket(_home(owners, buckets), buckets)
+    ids, tokens = (buffers.cut_values(values[order], cuts) for values in (owners, tokens))
+    return pa.record_batch({"bucket": used, "ids": ids, "tokens": tokens})
+
+
+def _assemble(batches: Batches) -> Batches:
+    """Give the wanted sets of one bucket, the rows with an ``id``, the tokens in the other rows."""
+    if gathered := list(batches):
+        rows = pa.Table.from_batches(gathered)
+        wanted = rows.select(["id", "size"]).drop_null().sort_by("id")
+        owners, tokens = (pc.list_flatten(rows[name]).to_numpy() for name in ("ids", "tokens"))
+        order = np.argsort(owners, kind="stable")
+        owners, tokens, ids = owners[order], tokens[order], wanted["id"].to_numpy()
+        starts, ends = (np.searchsorted(owners, ids, side) for side in ("left", "right"))
+        own, offsets = _distinct_within(tokens, starts, ends)
+        sets = wanted.append_column("tokens", buffers.cut_values(own, offsets))
+        yield from sets.filter(starts < ends).to_batches()
