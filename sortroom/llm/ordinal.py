@@ -6,12 +6,15 @@ P(grade > k) = sigmoid(score - thresholds[k]).
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-_STEPS = 400
-_LEARNING_RATE = 0.3
+_MAX_STEPS = 300
+_REMEMBERED_STEPS = 10
+_TOLERANCE = 0.01
 _LEAST_GAP = 1e-3
 
 
@@ -37,18 +40,19 @@ def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return _sigmoid(scores[:, None] - thresholds)
 
 
-def likelihood_gradients(
+def log_loss(
     scores: np.ndarray, thresholds: np.ndarray, grades: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The gradients of the negative log-likelihood, by score and by threshold."""
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The negative log-likelihood, and its gradients by score and by threshold."""
     fences = np.concatenate([[-np.inf], thresholds, [np.inf]])
     lower, upper = fences[grades], fences[grades + 1]
-    # P(grade) = sigmoid(score - lower) * sigmoid(upper - score) * (1 - exp(lower - upper)).
-    too_low, too_high = _sigmoid(lower - scores), _sigmoid(scores - upper)
-    crowding = 1 / np.expm1(np.minimum(upper - lower, 700))
+    # P(grade) = sigmoid(score - lower) * sigmoid(upper - score) * room.
+    room = -np.expm1(lower - upper)
+    losses = np.logaddexp(0, lower - scores) + np.logaddexp(0, scores - upper) - np.log(room)
+    too_low, too_high, crowding = _sigmoid(lower - scores), _sigmoid(scores - upper), 1 / room - 1
     by_fence = np.bincount(grades, too_low + crowding, len(fences))
     by_fence -= np.bincount(grades + 1, too_high + crowding, len(fences))
-    return too_high - too_low, by_fence[1:-1]
+    return losses.sum(), too_high - too_low, by_fence[1:-1]
 
 
 def fit_ordinal(
@@ -57,23 +61,56 @@ def fit_ordinal(
     """The weights and thresholds of the greatest likelihood, less ``penalty`` times all weights.
 
     Grades count from 0. Weights are not negative, so no feature can make up for another. The
-    problem is convex, and is solved by projected Adam steps that shrink to nothing.
+    thresholds are kept in order by fitting the first one and the positive gaps that follow it.
     """
     width, count = features.shape[1], int(grades.max())
-    above = (np.bincount(grades)[::-1].cumsum()[::-1][1:] + 0.5) / (len(grades) + 1)
-    spacing = _LEAST_GAP * np.arange(count)
-    point = np.concatenate([np.zeros(width), np.log((1 - above) / above) + spacing])
-    weights, thresholds = point[:width], point[width:]
-    mean, square = np.zeros_like(point), np.zeros_like(point)
-    for step in range(1, _STEPS + 1):
-        by_score, by_threshold = likelihood_gradients(features.times(weights), thresholds, grades)
-        gradient = np.concatenate([features.transposed_times(by_score) + penalty, by_threshold])
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        point -= _LEARNING_RATE * (1 - step / _STEPS) * direction
-        weights[:] = np.maximum(weights, 0)
-        thresholds[:] = np.maximum.accumulate(thresholds - spacing) + spacing
-    return weights, thresholds
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, thresholds = point[:width], np.cumsum(point[width:])
+        loss, by_score, by_threshold = log_loss(features.times(weights), thresholds, grades)
+        gradient = features.transposed_times(by_score) + penalty, np.cumsum(by_threshold[::-1])[::-1]
+        return loss + penalty * weights.sum(), np.concatenate(gradient)
+
+    floor = np.concatenate([np.zeros(width), [-np.inf], np.full(count - 1, _LEAST_GAP)])
+    best = _minimise(objective, np.concatenate([np.zeros(width), np.ones(count)]), floor)
+    return best[:width], np.cumsum(best[width:])
+
+
+def _minimise(objective: Callable, point: np.ndarray, floor: np.ndarray) -> np.ndarray:
+    """The minimum of a convex function above a floor, by L-BFGS on the coordinates that can move."""
+    (value, gradient), history = objective(point), deque(maxlen=_REMEMBERED_STEPS)
+    for _ in range(_MAX_STEPS):
+        is_free = (point > floor) | (gradient < 0)
+        if np.abs(gradient[is_free]).max() < _TOLERANCE:
+            break
+        direction = _quasi_newton_step(gradient * is_free, history) * is_free
+        for halvings in range(40):
+            trial = np.maximum(point - direction / 2**halvings, floor)
+            trial_value, trial_gradient = objective(trial)
+            if trial_value < value:
+                step, change = trial - point, (trial_gradient - gradient) * is_free
+                history += [(step, change)] if step @ change > 1e-12 else []
+                point, value, gradient = trial, trial_value, trial_gradient
+                break
+        else:
+            if not history:
+                break
+            history.clear()
+    return point
+
+
+def _quasi_newton_step(gradient: np.ndarray, history: deque) -> np.ndarray:
+    if not history:
+        return gradient / np.abs(gradient).max()
+    direction, shares = gradient.copy(), []
+    for step, change in reversed(history):
+        shares.append(step @ direction / (step @ change))
+        direction -= shares[-1] * change
+    step, change = history[-1]
+    direction *= step @ change / (change @ change)
+    for (step, change), share in zip(history, reversed(shares)):
+        direction += (share - change @ direction / (step @ change)) * step
+    return direction
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

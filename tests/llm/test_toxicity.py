@@ -23,8 +23,8 @@ def test_the_fit_recovers_weights_and_thresholds():
     features = ordinal.SparseRows(*np.nonzero(dense), dense[dense != 0], dense.shape)
     found = ordinal.fit_ordinal(features, grades, penalty=0.0)
     assert np.concatenate(found) == pytest.approx([*weights, *thresholds], abs=0.15)
-    _, by_threshold = ordinal.likelihood_gradients(features.times(found[0]), found[1], grades)
-    assert np.abs(by_threshold).max() < 0.5
+    *_, by_threshold = ordinal.log_loss(features.times(found[0]), found[1], grades)
+    assert np.abs(by_threshold).max() < 0.05
 
 
 def test_grades_of_unseen_texts(large_scale_spark):
