@@ -135,7 +135,8 @@ def _without_lines(
 ) -> DataFrame:
     key, lines = unused_name(documents, "_doc"), unused_name(documents, "_lines")
     rows = documents.withColumn(key, identity).drop("removed_lines")
-    rows = rows.join(removals.withColumnRenamed("doc", key), key, "left")
+    # The removals grow with the corpus, so they are joined by a shuffle whatever its size.
+    rows = rows.join(removals.withColumnRenamed("doc", key).hint("merge"), key, "left")
     is_changed = F.col("removed_lines").isNotNull()
     rows = with_computed(rows, **{lines: F.when(is_changed, F.split(text_column, "\n"))})
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
