@@ -21,7 +21,9 @@ from sortroom.llm.columns import costly_udf, whole_text, with_fields
 from sortroom.llm.ordinal import SparseRows, exceedance, fit_ordinal
 
 _STEM_LENGTHS = (4, 5, 6, 7)
-# The log-likelihood ratio from which a term counts as more frequent in abusive texts than in others.
+# A term is a candidate if abusive texts have it so many times as often as others do, and if that is
+# borne out by this log-likelihood ratio.
+_LEAST_LIFT = 4.0
 _LEAST_EVIDENCE = 6.0
 _BLANK_PUNCTUATION = np.array(
     [byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
@@ -160,7 +162,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     abusive, clean, both = F.col("a"), F.col("c"), F.col("a") + F.col("c")
     evidence = abusive * F.log(abusive / (both * share))
     evidence += clean * F.log(F.greatest(clean, F.lit(1)) / (both * (1 - share)))
-    telling = totals.where((abusive > both * share) & (evidence >= _LEAST_EVIDENCE))
+    is_lifted = abusive / share >= _LEAST_LIFT * clean / (1 - share)
+    telling = totals.where(is_lifted & (evidence >= _LEAST_EVIDENCE))
     best = telling.orderBy(evidence.desc(), "term").limit(max_terms).select("term")
     return pa.array(sorted(row.term for row in best.collect()), pa.large_string())
 
