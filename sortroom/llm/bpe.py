@@ -96,7 +96,7 @@ def _arc_labels(definition: dict) -> list[bytes]:
 @lru_cache(maxsize=1)
 def _word_pattern() -> str:
     """The split pattern, with the classes of the Unicode version that ``tokenizers`` has."""
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
 
     def ranges(character_class: str) -> str:
         members = normalizers.Replace(Regex(f"[^{character_class}]+"), "").normalize_str(everything)
