@@ -15,7 +15,6 @@ from sortroom.session import build_session
 from sortroom.sources.csv_files import CsvFiles
 from sortroom.sources.database import Database
 from sortroom.sources.released import Released
-from sortroom.sources.schemas import TRAINING_CSV_FIELDS
 from sortroom.sources.workspace import Workspace
 
 _CONVERTERS = {int: int, float: float, str: str, datetime: datetime.fromisoformat}
@@ -44,10 +43,9 @@ def _common_options() -> argparse.ArgumentParser:
     add = parser.add_argument
     add("data", type=_source, help="a folder of Parquet tables, or the .ini file of a database")
     add("--training-csv", help="take the training examples from this CSV file or folder")
-    add("--training-header", nargs="+", default=TRAINING_CSV_FIELDS, help="the fields of those")
     add("--catalog-csv", help="take the label catalogue from this CSV file or folder")
     add("--released-in", help="take the registry and predictions from this output folder")
-    add("--publish-registry", action="store_true", help="write registry changes to the database")
+    add("--publish-registry", action="store_true", help="write the changes to the database")
     add("--result", help="a new folder for the result, which is else shown")
     return parser
 
@@ -81,8 +79,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if given.publish_registry and not (isinstance(data, Database) and options.get("output_dir")):
         parser.error("--publish-registry needs a database and --output-dir")
     if given.training_csv or given.catalog_csv:
-        files = given.training_csv, given.catalog_csv
-        data = CsvFiles(*files, others=data, training_header=given.training_header)
+        data = CsvFiles(given.training_csv, given.catalog_csv, others=data)
     if given.released_in:
         data = Released(given.released_in, data)
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_SETTING = "spark.checkpoint.dir"
+_scratch_of_block: ContextVar[list[Folder]] = ContextVar("scratch_of_block")
 
 
 @dataclass(frozen=True)
@@ -43,27 +47,31 @@ class Folder:
         """Create an empty file."""
         self._files.create(self._locate(name), False).close()
 
-    def move(self, source: str, target: str) -> None:
-        """Move something within this folder to a place that is still free."""
-        self._make_folder(target.rpartition("/")[0])
-        if not self._files.rename(self._locate(source), self._locate(target)):
-            raise OSError(f"could not move {source} to {target} in {self.path}")
+    def has(self, name: str) -> bool:
+        """Whether something of this name is in the folder."""
+        return self._files.exists(self._locate(name))
 
-    def _remove_on_exit(self) -> None:
-        """Only for a scratch folder that this application has just made for itself."""
-        self._files.deleteOnExit(self._hadoop_path(self.path))
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a file."""
+        return self._files.isFile(self._hadoop_path(self.path))
 
-    def _make_folder(self, name: str) -> None:
-        # On a mounted file system, Hadoop would start a process for every level of the path.
-        if self._mounted_path:
-            os.makedirs(f"{self._mounted_path}/{name}", exist_ok=True)
-        else:
-            self._files.mkdirs(self._locate(name))
+    def write_note(self, name: str, text: str) -> None:
+        """Create or replace a small text file."""
+        with closing(self._files.create(self._locate(name), True)) as stream:
+            stream.write(text.encode())
+
+    def read_note(self, name: str) -> str:
+        """The text of a small file, empty if there is none."""
+        if not self.has(name):
+            return ""
+        with closing(self._files.open(self._locate(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     @cached_property
-    def _mounted_path(self) -> str | None:
+    def uri(self) -> str:
+        """The folder's address as PyArrow's file systems know it."""
         uri = self._files.makeQualified(self._hadoop_path(self.path)).toUri()
-        return uri.getPath() if uri.getScheme() == "file" else None
+        return uri.getPath() if uri.getScheme() == "file" else re.sub("^s3a:", "s3:", uri.toString())
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
@@ -102,9 +110,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This computes them once, cuts their lineage and survives the loss of any executor. Unlike a
     checkpoint it also lets each reader prune columns, and tells the planner their true size. The
-    folder that is made for them goes when the application ends.
+    folder that is made for them goes when the application or a ``short_lived_scratch`` block ends.
     """
     scratch = new_shared_folder(rows.sparkSession, "scratch")
     rows.write.parquet(scratch.path, mode="errorifexists")
-    scratch._remove_on_exit()
+    scratch._files.deleteOnExit(scratch._hadoop_path(scratch.path))
+    _scratch_of_block.get([]).append(scratch)
     return rows.sparkSession.read.schema(rows.schema).parquet(scratch.path)
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove, when the block ends, the folders that ``materialize`` has made inside it."""
+    made: list[Folder] = []
+    outer = _scratch_of_block.set(made)
+    try:
+        yield
+    finally:
+        _scratch_of_block.reset(outer)
+        for scratch in made:
+            path = scratch._hadoop_path(scratch.path)
+            scratch._files.delete(path, True)
+            scratch._files.cancelDeleteOnExit(path)

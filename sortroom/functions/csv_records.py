@@ -16,8 +16,13 @@ _ZONED_TIME = (
 )
 
 
-def record_fields(record: Column, width: int) -> Column:
-    """The unquoted fields of a record of ``width`` fields, empty ones null; else null."""
+def ends_in_quotes(start: Column) -> Column:
+    """Whether the start of a record is valid so far and breaks off inside a quoted field."""
+    return start.rlike(rf'\A(?:(?:{_FIELD}),)*+"(?:[^"]++|"")*+\z')
+
+
+def record_fields(record: Column) -> Column:
+    """The unquoted fields of a record, empty ones null. Null if the text is no record."""
 
     def unquoted(field: Column) -> Column:
         value = F.regexp_replace(field, r'\A"|"\z|"(")', "$1")
@@ -25,7 +30,7 @@ def record_fields(record: Column, width: int) -> Column:
 
     closed = F.concat(record, F.lit(","))
     fields = F.regexp_extract_all(closed, F.lit(f"({_FIELD}),"), 1)
-    is_record = closed.rlike(rf"\A(?:(?:{_FIELD}),){{{width}}}\z")
+    is_record = closed.rlike(rf"\A(?:(?:{_FIELD}),)++\z")
     return F.when(is_record, F.transform(fields, unquoted))
 
 

@@ -1,7 +1,7 @@
 """What an entity tagger knows about a token. Changing any of this invalidates saved taggers.
 
 A *template* is one way of looking at a token, such as "the word before it". What it sees is hashed
-to one of its ``SLOTS``, and the number of a *feature* is ``template * SLOTS + slot``.
+to a *slot*, a 64-bit number whose last three bits are free. A *feature* is ``slot + template``.
 """
 
 from __future__ import annotations
@@ -10,10 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sortroom.functions.arrays import bind
+from sortroom.functions.text import tokens as tokens_of
 from sortroom.functions.text import word_shape
 
-# This bounds a tagger's size, however much it has read.
-SLOTS = 1 << 16
 # The first template sees nothing. So every token has this feature, and its counts size the tags.
 PRIOR_FEATURE = 0
 _WORDS_BACK = 3
@@ -21,7 +20,7 @@ TEMPLATES = 4 + _WORDS_BACK
 
 
 def _slot(*values: Column) -> Column:
-    return F.hash(*values).bitwiseAND(SLOTS - 1)
+    return F.shiftleft(F.xxhash64(*values), 3)
 
 
 def word_slots(tokens: Column) -> Column:
@@ -48,7 +47,20 @@ def template_slots(words: Column, borders: Column) -> list[Column]:
     count = F.array_size(words)
     padded = F.concat(F.array_repeat(F.lit(0), _WORDS_BACK), words)
     return [
-        F.array_repeat(F.lit(PRIOR_FEATURE), count),
+        F.array_repeat(F.lit(PRIOR_FEATURE).cast("long"), count),
         *(F.slice(padded, 1 + shift, count) for shift in range(1 + _WORDS_BACK)),
         *(F.slice(borders, 1 + shift, count) for shift in (0, 1)),
     ]
+
+
+def features_of(text: Column) -> Column:
+    """All the features of all a text's tokens, with repeats."""
+
+    def numbered(slots: Column, template: Column) -> Column:
+        return F.transform(slots, lambda slot: slot + template)
+
+    def of_slots(both: Column) -> Column:
+        return F.flatten(F.transform(F.array(*template_slots(both[0], both[1])), numbered))
+
+    both = bind(tokens_of(text), lambda split: F.array(word_slots(split), border_slots(split)))
+    return bind(both, of_slots)

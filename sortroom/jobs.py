@@ -17,6 +17,7 @@ from sortroom.plans import (
     exchange,
     inbox,
     model_output,
+    onboarding,
     registry_upkeep,
     releases,
     taggers,
@@ -26,7 +27,7 @@ from sortroom.streaming import examples, mail, model_events
 
 _MODULES = (
     corpus, exchange, training_sets, classifiers, taggers, releases, build_queue, inbox,
-    model_output, evaluation, diagnostics, dashboards, registry_upkeep,
+    onboarding, model_output, evaluation, diagnostics, dashboards, registry_upkeep,
     examples, mail, model_events,
 )
 

@@ -13,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sortroom.functions.features import PRIOR_FEATURE, SLOTS
+from sortroom.functions.features import PRIOR_FEATURE
 from sortroom.functions.tags import OUTSIDE
-from sortroom.operators.path_search import best_paths
+from sortroom.operators.path_search import best_paths, log_totals
 
 # A token's features overlap, so each one's evidence counts half.
 TEMPER = 0.5
@@ -25,13 +25,16 @@ UNIT = 1 << 20
 # How many scores fit in a processor's cache, and how many a block may have.
 _CACHED_SCORES = 1 << 16
 _BLOCK_SCORES = 1 << 22
+_BLOCK_WEIGHTS = 1 << 23
+# The least logarithm of a best tagging's score. A very long text's would else round to zero.
+_LEAST_LOG_SCORE = -600.0
 
 
 class _Tagger:
     """Parameters in order of feature, from which a block picks the few that it uses."""
 
-    def __init__(self, shards: Sequence[pa.StructArray]):
-        self.parameters = pa.Table.from_struct_array(pa.concat_arrays(shards)).sort_by("feature")
+    def __init__(self, arrays: Sequence[pa.StructArray]):
+        self.parameters = pa.Table.from_struct_array(pa.concat_arrays(arrays)).sort_by("feature")
         self._features = self.parameters["feature"].to_numpy()
         self.tag_count = np.count_nonzero(self._features == PRIOR_FEATURE)
 
@@ -42,7 +45,7 @@ class _Tagger:
         return self.parameters.take(np.arange(len(skipped)) + skipped)
 
 
-def _by_use_case(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, pa.RecordBatch]]:
+def _by_use_case(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         runs = pc.run_end_encode(batch["use_case_id"])
         ends = runs.run_ends.to_pylist()
@@ -64,34 +67,33 @@ def map_blocks(
 
     ``settings`` is the number of ways in which the work scores each token.
     """
-    current, shards, own, shared = None, [], None, None
+    current, arrays, tagger = None, [], None
     for use_case, rows in _by_use_case(batches):
         if use_case != current:
-            if current is None and shards:
-                shared = _Tagger(shards)
-            current, shards, own = use_case, [], None
-        if own is None:
-            shards.append(rows["parameters"].flatten())
+            current, arrays, tagger = use_case, [], None
+        if tagger is None:
+            arrays.append(rows["parameters"].flatten())
         texts = rows[len(rows) - rows["parameters"].null_count :]
         if len(texts):
-            own = own or _Tagger(shards)
-            taggers = [own, shared] if shared and texts["pretrained"][0].as_py() else [own]
-            for part in _cut(texts, own.tag_count * settings):
-                yield from work(Block(part, taggers)).to_batches()
+            tagger = tagger or _Tagger(arrays)
+            # Each setting has its own weights. Only if they outgrow a block must blocks shrink.
+            shrinkage = settings if len(tagger.parameters) * settings > _BLOCK_WEIGHTS else 1
+            for part in _cut(texts, tagger.tag_count * shrinkage):
+                yield from work(Block(part, tagger)).to_batches()
 
 
 class Block:
     """Texts whose features are indexed into a table with a row per feature and a column per tag."""
 
-    def __init__(self, texts: pa.RecordBatch, taggers: Sequence[_Tagger]):
+    def __init__(self, texts: pa.RecordBatch, tagger: _Tagger):
         self.texts = texts
         self.lengths = pc.list_value_length(texts["token_sizes"]).to_numpy()
         slots = np.stack([lists.flatten().to_numpy() for lists in texts["slots"].flatten()], axis=1)
-        numbers = slots + SLOTS * np.arange(slots.shape[1], dtype=slots.dtype)
+        numbers = slots + np.arange(slots.shape[1], dtype=slots.dtype)
         uses = pa.array(numbers.ravel()).dictionary_encode()
         self.token_rows = uses.indices.to_numpy().reshape(slots.shape)
 
-        used = pa.concat_tables(tagger.pick(uses.dictionary.to_numpy()) for tagger in taggers)
+        used = tagger.pick(uses.dictionary.to_numpy())
         sized = used["tag"].filter(pc.equal(used["feature"], PRIOR_FEATURE))
         self.tags = [OUTSIDE, *sorted(set(sized.to_pylist()) - {OUTSIDE})]
         self.parameters = used.filter(pc.is_in(used["tag"], pa.array(self.tags)))
@@ -156,9 +158,9 @@ def _rounded(values: np.ndarray) -> np.ndarray:
     return np.rint(values * UNIT) / UNIT
 
 
-def _summed_loss(by_tag: np.ndarray, truth: np.ndarray) -> np.ndarray:
+def _losses(by_tag: np.ndarray, truth: np.ndarray) -> np.ndarray:
     losses = _log_partition(by_tag) - by_tag[truth, np.arange(len(truth))]
-    return _rounded(losses).sum(axis=0, dtype=np.float64)
+    return _rounded(losses).astype(np.float64)
 
 
 def grid_losses(block: Block, alphas: Sequence[float]) -> pa.Table:
@@ -175,10 +177,15 @@ def grid_losses(block: Block, alphas: Sequence[float]) -> pa.Table:
     row_of = np.full(block.shape[::-1], count)
     row_of[block.columns, block.rows] = np.arange(count)
 
-    token_rows, losses = block.token_rows[learnable], np.zeros(len(by_setting))
+    # Tokens that agree in features and tag, as those of repeated sentences do, are scored once.
+    cases = np.column_stack([block.token_rows[learnable], truth])
+    as_bytes = cases.view(f"V{cases[0].nbytes}")
+    _, firsts, repeats = np.unique(as_bytes, return_index=True, return_counts=True)
+    cases, losses = cases[firsts], np.zeros(len(by_setting))
     step = 1 + _CACHED_SCORES // (len(block.tags) * len(losses))
-    for chunk in (slice(first, first + step) for first in range(0, len(truth), step)):
-        losses += _summed_loss(_sum_rows(weights, row_of[:, token_rows[chunk]]), truth[chunk])
+    for chunk in (slice(first, first + step) for first in range(0, len(cases), step)):
+        by_tag = _sum_rows(weights, row_of[:, cases[chunk, :-1]])
+        losses += repeats[chunk] @ _losses(by_tag, cases[chunk, -1])
     return block.labelled({"tokens": [len(truth)], "losses": [losses]})
 
 
@@ -198,28 +205,40 @@ def examine(block: Block) -> pa.Table:
     learnable, truth = block.true_tags()
     by_tag = scores[learnable].T.copy()
     findings = [
-        block.labelled({"tokens": [len(truth)], "losses": [[_summed_loss(by_tag, truth)]]}),
+        block.labelled({"tokens": [len(truth)], "losses": [[_losses(by_tag, truth).sum()]]}),
         _expectations(block, by_tag, block.token_rows[learnable]),
         block.labelled({"text": block.texts["text"], "hypotheses": _taggings(block, scores)}),
     ]
     return pa.concat_tables(findings, promote_options="default").combine_chunks()
 
 
-def decode(block: Block, width: int, density: float) -> pa.Table:
-    """Per text, its best taggings as (score, entities), with scores that add up to 1.
+def decode(block: Block, width: int, density: float, scored: bool = True) -> pa.Table:
+    """Per text, its best taggings as (score, entities). Unless ``scored``, the scores are null.
 
     Taggings less probable than ``density`` times the best are left out.
     """
-    hypotheses = _taggings(block, block.scores(), width, density)
+    hypotheses = _taggings(block, block.scores(), width, density, scored)
     return pa.table({"text": block.texts["text"], "hypotheses": hypotheses})
 
 
-def _taggings(block: Block, scores: np.ndarray, width: int = 1, density: float = 1) -> pa.ListArray:
+def _probabilities(block: Block, units: np.ndarray, best: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """The share of each found tagging in all valid ones, given the tags of the best."""
+    beside_best = (units - units[np.arange(len(best)), best, None]) / UNIT
+    surprise = np.ceil(log_totals(beside_best, block.lengths, block.tags) * UNIT - 1e-3) / UNIT
+    return np.exp(np.maximum(-surprise, _LEAST_LOG_SCORE)[:, None] - gaps / UNIT)
+
+
+def _taggings(
+    block: Block, scores: np.ndarray, width: int = 1, density: float = 1, scored: bool = False
+) -> pa.ListArray:
     max_gap = int(-np.log(density) * UNIT) if width > 1 else 0
     units = np.rint(scores * UNIT).astype(np.int64)
     paths, gaps = best_paths(units, block.lengths, block.tags, width, max_gap)
     is_used = gaps <= max_gap
-    odds = np.exp(-gaps / UNIT) * is_used
+    if scored:
+        shares = _probabilities(block, units, paths[:, 0], gaps)[is_used]
+    else:
+        shares = pa.nulls(is_used.sum(), pa.float64())
 
     text_of = np.repeat(np.arange(len(gaps)), block.lengths)
     roles = np.array([tag[0] for tag in block.tags])[paths * is_used[text_of]].T
@@ -237,7 +256,7 @@ def _taggings(block: Block, scores: np.ndarray, width: int = 1, density: float =
     ).take(np.argsort(owner, kind="stable"))
     hypotheses = pa.table(
         {
-            "score": (odds / odds.sum(axis=1, keepdims=True))[is_used],
+            "score": shares,
             "entities": _nest(spans, np.bincount(owner, minlength=gaps.size)[is_used.ravel()]),
         }
     )

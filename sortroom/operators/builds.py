@@ -1,8 +1,8 @@
-"""Build requests: which steps can be carried out, and the status records that tell of them."""
+"""Build requests: their steps in order, and the status records that tell of them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortroom.operators.scaling import join_summary
@@ -11,24 +11,25 @@ from sortroom.operators.scaling import join_summary
 CLASSIFIER = "classifier"
 PLAIN_TAGGER = "Model1"
 SWEPT_TAGGER = "Model2"
+MODEL = ["model_name", "owner"]
 
-STATUS_SCHEMA = (
-    "build_id bigint, step int, model_name string, event string, outcome string, reason string,"
-    " recorded_at timestamp"
-)
+STATUS_SCHEMA = """
+    build_id bigint, seq int, use_case_id bigint, step int, step_name string, completed boolean,
+    success boolean, msg string, reason string, recorded_at timestamp
+"""
+# The messages that readers of the status expect, spelled as they expect them.
+_OF_BUILD, _STARTED = "Started build job", "Started build"
+_BUILT, _FAILED = "Build successfull", "Build failed"
 
 
 def plan_steps(requests: DataFrame, intent_rows: DataFrame, documents: DataFrame) -> DataFrame:
-    """Every enabled step with its ``outcome``, and the ``reason`` if it is the one that fails.
+    """Every enabled step, with its ``turn`` among those of its build and the model's ``owner``.
 
-    A step fails if the request is incomplete or there is nothing to train on. That can be told from
-    row counts, so all builds are settled before any model is trained.
+    ``size`` counts the rows to train on. ``problem`` says why the step is bound to fail, if it is.
     """
-    steps = (
-        requests.select("*", F.posexplode("models").alias("step", "model"))
-        .where("model.enabled")
-        .select("build_id", "step", "model.model_name", "use_case_id", "application_id")
-    )
+    numbered = F.transform("models", lambda model, step: model.withField("step", step))
+    enabled = F.posexplode(F.filter(numbered, lambda model: model.enabled)).alias("turn", "model")
+    steps = requests.select("build_id", "use_case_id", "application_id", enabled)
     for key, rows, size in (
         ("application_id", intent_rows, "intent_rows"),
         ("use_case_id", documents, "documents"),
@@ -36,7 +37,8 @@ def plan_steps(requests: DataFrame, intent_rows: DataFrame, documents: DataFrame
         sizes = rows.groupBy(key).agg(F.count("*").alias(size))
         steps = join_summary(steps, sizes, key, "left", spread_by="build_id")
 
-    name = F.col("model_name")
+    name = F.col("model.model_name")
+    owner = F.when(name == CLASSIFIER, F.col("application_id")).otherwise(F.col("use_case_id"))
     size = F.when(name == CLASSIFIER, F.col("intent_rows")).otherwise(F.col("documents"))
     problem = (
         F.when(F.col("use_case_id").isNull(), "no_use_case")
@@ -44,43 +46,55 @@ def plan_steps(requests: DataFrame, intent_rows: DataFrame, documents: DataFrame
         .when(name.isNull() | ~name.isin(CLASSIFIER, PLAIN_TAGGER, SWEPT_TAGGER), "unknown_model")
         .when(size.isNull(), "nothing_to_train")
     )
-    step, stop = F.col("step"), F.col("stop")
-    first_failure = F.min(F.when(problem.isNotNull(), step)).over(Window.partitionBy("build_id"))
-    outcome = F.when(step == stop, "failed").when(step > stop, "not_run").otherwise("built")
-    return steps.withColumn("stop", first_failure).select(
-        "build_id", "step", "model_name", "use_case_id", "application_id",
-        outcome.alias("outcome"),
-        F.when(outcome == "built", size).alias("trained_on"),
-        F.when(outcome == "failed", problem).alias("reason"),
+    return steps.select(
+        "build_id", "use_case_id", "turn", "model.step", "model.model_name",
+        owner.alias("owner"), size.alias("size"), problem.alias("problem"),
     )
 
 
-def build_outcomes(requests: DataFrame, steps: DataFrame) -> DataFrame:
-    """Every build as a whole, which is a row without a step: failed if one of its steps did."""
-    failures = steps.where(F.col("outcome") == "failed").select("build_id", "outcome", "reason")
-    return (
-        requests.select("build_id")
-        .join(failures, "build_id", "left")
-        .fillna({"outcome": "built"})
-        .withColumns({"step": F.lit(None).cast("int"), "model_name": F.lit(None).cast("string")})
-    )
+def _ended_steps(status: DataFrame) -> DataFrame:
+    return status.where(F.col("completed") & F.col("step").isNotNull())
 
 
-def status_records(work: DataFrame, event: str) -> DataFrame:
-    """A 'started' or 'finished' record for each of some builds or steps."""
-    is_over = F.lit(event == "finished")
-    return work.select(
-        "build_id", "step", "model_name",
-        F.lit(event).alias("event"),
-        *(F.when(is_over, F.col(name)).alias(name) for name in ("outcome", "reason")),
-        F.current_timestamp().alias("recorded_at"),
+def due_steps(steps: DataFrame, turn: int, status: DataFrame) -> DataFrame:
+    """The steps of one turn that have not ended, in the builds that have not failed."""
+    is_over = ~F.col("success") | (F.col("seq") == 2 * turn + 2)
+    over = _ended_steps(status).where(is_over)
+    return steps.where(F.col("turn") == turn).join(over, "build_id", "anti")
+
+
+def _records(work: DataFrame, completed: bool, **columns: Column) -> DataFrame:
+    reason = F.col("reason") if completed else F.lit(None).cast("string")
+    return work.withColumns(columns).select(
+        "build_id", F.col("seq").cast("int"), "use_case_id", F.col("step").cast("int"), "step_name",
+        F.lit(completed).alias("completed"), reason.isNull().alias("success"), "msg",
+        reason.alias("reason"), F.current_timestamp().alias("recorded_at"),
     )
 
 
-def not_yet(work: DataFrame, event: str, status: DataFrame) -> DataFrame:
-    """The builds or steps for which ``status`` holds no record of the event."""
-    recorded = status.where(F.col("event") == event).select(
-        F.col("build_id").alias("recorded_build"), F.col("step").alias("recorded_step")
+def step_records(steps: DataFrame, completed: bool) -> DataFrame:
+    """The start records of some steps, or their end records, for which they need a ``reason``."""
+    seq = 2 * F.col("turn") + (2 if completed else 1)
+    ending = F.when(F.col("reason").isNull(), _BUILT).otherwise(_FAILED)
+    message = ending if completed else F.lit(_STARTED)
+    return _records(steps, completed, seq=seq, step_name=F.col("model_name"), msg=message)
+
+
+def build_records(requests: DataFrame, status: DataFrame | None = None) -> DataFrame:
+    """The start records of the builds, or their end records given the ``status`` of all steps."""
+    whole = {"step": F.lit(None), "step_name": F.lit("build"), "msg": F.lit(_OF_BUILD)}
+    if status is None:
+        return _records(requests, False, seq=F.lit(0), **whole)
+    ends = _ended_steps(status).groupBy("build_id")
+    ends = ends.agg(F.max("seq").alias("seq"), F.max("reason").alias("reason"))
+    return _records(requests.join(ends, "build_id", "left"), True, seq=F.zeroifnull("seq") + 1, **whole)
+
+
+def step_outcomes(steps: DataFrame, status: DataFrame) -> DataFrame:
+    """Every step as built, failed or not_run, and if built the rows that it was ``trained_on``."""
+    ended, success = _ended_steps(status).select("build_id", "step", "success"), F.col("success")
+    return steps.join(ended, ["build_id", "step"], "left").select(
+        "build_id", "step", "model_name",
+        F.when(success, "built").when(~success, "failed").otherwise("not_run").alias("outcome"),
+        F.when(success, F.col("size")).alias("trained_on"),
     )
-    same = (F.col("build_id") == F.col("recorded_build")) & F.equal_null("step", "recorded_step")
-    return work.join(recorded, same, "anti")

@@ -117,17 +117,20 @@ def cell_entries(
     models: DataFrame,
     scope: Scope = "corpus",
     thresholds: Column | None = None,
+    places: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of (cell, ent_text, reach, n) whose ``n`` add up to the cells' counts.
 
     ``thresholds`` is an array, over the columns of ``models``, of several thresholds to judge at in
-    one pass. ``reach`` is the highest of them at which the entry still counts.
+    one pass. ``reach`` is the highest of them at which the entry still counts. ``places`` are the
+    annotated places of the scope, if they are at hand.
     """
     levels = F.array("threshold") if thresholds is None else thresholds
     entities = _mentions(predictions, models.withColumn("thresholds", levels), scope)
+    places = annotated_places(documents, scope) if places is None else places
     # Merging has removed the copies that make a place hot, so the places need not be copied.
     return (
-        match_entities(entities, documents, annotated_places(documents, scope), salts=1)
+        match_entities(entities, documents, places, salts=1)
         .select("model_id", "prediction_id", "ent_text", "reach", "n", F.inline(cells_of_entity()))
         .groupBy(*CELL, "prediction_id", "ent_text", "n")
         .agg(F.max("reach").alias("reach"))
@@ -136,10 +139,14 @@ def cell_entries(
 
 
 def cell_counts(
-    documents: DataFrame, predictions: DataFrame, models: DataFrame, scope: Scope = "corpus"
+    documents: DataFrame,
+    predictions: DataFrame,
+    models: DataFrame,
+    scope: Scope = "corpus",
+    places: DataFrame | None = None,
 ) -> DataFrame:
     """The cells that are not empty, with their count ``n``."""
-    entries = cell_entries(documents, predictions, models, scope)
+    entries = cell_entries(documents, predictions, models, scope, places=places)
     return entries.groupBy(*CELL).agg(F.sum("n").alias("n"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -15,48 +15,45 @@ from sortroom.sources.schemas import CATALOG_CSV_FIELDS, TRAINING_CSV_FIELDS
 
 
 def _split(records: DataFrame, header: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
-    """The records other than headers, and each of their fields by name."""
-    split = with_computed(records, fields=record_fields(F.col("csv_text"), len(header)))
+    """The records other than headers with any ``problem`` of their form, and their fields by name."""
+    split = with_computed(records, fields=record_fields(F.col("csv_text")))
     body = split.where(~F.col("fields").eqNullSafe(F.lit(list(header))))
-    return body, {name: F.col("fields")[i] for i, name in enumerate(header)}
+    problem = F.when(~F.array_size("fields").eqNullSafe(len(header)), "bad_record")
+    return body.withColumn("problem", problem), {n: F.get("fields", i) for i, n in enumerate(header)}
 
 
-def _unreadable(convert, *fields: Column) -> Column:
+def unreadable(convert: Callable[[Column], Column], *fields: Column) -> Column:
+    """Whether any of the fields has a value that cannot be converted."""
     return reduce(or_, (field.isNotNull() & convert(field).isNull() for field in fields))
 
 
 def _typed(body: DataFrame, values: Mapping[str, Column], reason: Column) -> DataFrame:
     accepted = F.col("reject_reason").isNull()
-    return body.withColumn("reject_reason", reason).select(
-        *(name for name in body.columns if name != "fields"),
+    return body.withColumn("reject_reason", F.coalesce("problem", reason)).select(
+        *body.drop("fields", "problem").columns,
         *(F.when(accepted, value).alias(name) for name, value in values.items()),
         "reject_reason",
     )
 
 
-def parse_training_records(records: DataFrame) -> DataFrame:
-    """Add sentence, entities, use_case_id and ``reject_reason``; drop header records."""
-    body, field = _split(records, TRAINING_CSV_FIELDS)
-    reason = F.when(F.col("fields").isNull(), "bad_record").when(
-        _unreadable(integer_field, field["use_case_id"]), "bad_use_case"
-    )
+def typed_training_records(body: DataFrame, field: Mapping[str, Column]) -> DataFrame:
+    """Replace the ``fields`` and ``problem`` of records by an example and its ``reject_reason``."""
     values = {
         "sentence": field["sentence"],
         "entities": field["entities"],
         "use_case_id": integer_field(field["use_case_id"]),
     }
+    reason = F.when(unreadable(integer_field, field["use_case_id"]), "bad_use_case")
     return _typed(body, values, reason)
 
 
-def parse_catalog_records(records: DataFrame) -> DataFrame:
-    """Add the columns of the label catalogue and ``reject_reason``; drop header records."""
-    body, field = _split(records, CATALOG_CSV_FIELDS)
+def typed_catalog_records(body: DataFrame, field: Mapping[str, Column]) -> DataFrame:
+    """As ``typed_training_records``, for the entries of a label catalogue."""
     ids = field["id"], field["use_case_id"], field["user_id"]
     reason = (
-        F.when(F.col("fields").isNull(), "bad_record")
-        .when(_unreadable(integer_field, *ids), "bad_number")
-        .when(_unreadable(flag_field, field["status"]), "bad_status")
-        .when(_unreadable(time_field, field["created"], field["updated"]), "bad_time")
+        F.when(unreadable(integer_field, *ids), "bad_number")
+        .when(unreadable(flag_field, field["status"]), "bad_status")
+        .when(unreadable(time_field, field["created"], field["updated"]), "bad_time")
     )
     values = {
         "entity_id": integer_field(field["id"]),
@@ -68,3 +65,13 @@ def parse_catalog_records(records: DataFrame) -> DataFrame:
         "user_id": integer_field(field["user_id"]),
     }
     return _typed(body, values, reason)
+
+
+def parse_training_records(records: DataFrame) -> DataFrame:
+    """Add sentence, entities, use_case_id and ``reject_reason``; drop header records."""
+    return typed_training_records(*_split(records, TRAINING_CSV_FIELDS))
+
+
+def parse_catalog_records(records: DataFrame) -> DataFrame:
+    """Add the columns of the label catalogue and ``reject_reason``; drop header records."""
+    return typed_catalog_records(*_split(records, CATALOG_CSV_FIELDS))

@@ -49,6 +49,32 @@ def best_paths(
     return paths, gaps
 
 
+def log_totals(scores: np.ndarray, lengths: np.ndarray, tags: Sequence[str]) -> np.ndarray:
+    """Per text, the logarithm of exp(summed score) added up over all its valid sequences."""
+    grammar, peaks = _Grammar(tags), scores.max(axis=1)
+    # Per token, the weight of the prefixes that end in each tag, if those before weigh 1 in all.
+    weights, sums = np.exp(scores - peaks[:, None]), np.ones(len(scores))
+    shares, has_opening = np.zeros((len(lengths), grammar.size)), grammar.opening > 0
+    for tokens in _lockstep(lengths)[2]:
+        shares = shares[: len(tokens)]
+        may_enter = np.where(grammar.is_free, 1, shares + shares[:, grammar.opening] * has_opening)
+        shares = weights[tokens] * may_enter
+        sums[tokens] = total = shares.sum(axis=1)
+        shares /= total[:, None]
+    return np.bincount(np.repeat(np.arange(len(lengths)), lengths), peaks + np.log(sums), len(lengths))
+
+
+def _lockstep(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The texts from the longest, their first tokens, and the tokens at each position.
+
+    In that order, the texts that are not finished at a position are the leading ones.
+    """
+    longest_first = np.argsort(-lengths, kind="stable")
+    firsts = (np.cumsum(lengths) - lengths)[longest_first]
+    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    return longest_first, firsts, [firsts[:count] + at for at, count in enumerate(running)]
+
+
 def _must_be_outside(scores: np.ndarray, grammar: _Grammar, max_gap: int) -> np.ndarray:
     """Whether O beats all other tags by over ``max_gap``, even if a next I-x must turn B-x."""
     continuing = np.maximum(scores[:, grammar.inner] - scores[:, grammar.opening], 0)
@@ -64,11 +90,7 @@ def _opening_gaps(texts: int, width: int, max_gap: int) -> np.ndarray:
 def _search(
     scores: np.ndarray, lengths: np.ndarray, grammar: _Grammar, width: int, max_gap: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Go through all texts in lockstep. With the longest first, the unfinished ones lead."""
-    longest_first = np.argsort(-lengths, kind="stable")
-    firsts = (np.cumsum(lengths) - lengths)[longest_first]
-    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    steps = [firsts[:count] + position for position, count in enumerate(running)]
+    longest_first, firsts, steps = _lockstep(lengths)
     totals = _best_completions(scores, steps, grammar)
 
     hopeless = max_gap + 1

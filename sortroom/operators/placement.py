@@ -2,8 +2,8 @@
 
 Texts are placed by their *owner*, a use case or an application. A small owner goes to one
 partition. A large one is cut into pieces for consecutive partitions, so the load is even whatever
-share one owner has. Each partition is then sent what its texts need of the models: whole taggers,
-whose size is bounded, or just the terms that it uses of a vocabulary, whose size is not.
+share one owner has. Each partition is then sent what its texts need of the models: just the terms
+or features that they have, since a vocabulary grows with the data.
 
 Partition counts are fixed here because texts are small next to the work they cause, which would
 mislead adaptive coalescing.
@@ -13,26 +13,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sortroom.functions.features import features_of
 from sortroom.functions.text import terms
 from sortroom.operators.scaling import fits_broadcast, join_summary, measured, shuffle_partitions
 
 # The column that holds a placed text's partition. A grouping that includes it needs no shuffle.
 PARTITION = "partition"
+# A stored column with the size of each text, which saves reading the texts to measure them.
+TEXT_BYTES = "text_bytes"
 
 # A piece holds at most one part in this many of a partition's fair share.
 _PIECES_PER_PARTITION = 6
 # Every piece costs a copy of a model. So an owner of n times this many bytes of text has at most
 # the root of n pieces, however many partitions there are.
 _SMALLEST_PIECE = 16 << 10
-# A tagger travels in this many rows, so that no single task has to pack it or make all its copies.
-_SHARDS = 32
+_USE_CASE = "use_case_id"
 
 
 def _piece_counts(texts: DataFrame, owner: str, text: str) -> DataFrame:
-    sizes = texts.groupBy(owner).agg(F.sum(F.zeroifnull(F.octet_length(text)) + 1).alias("size"))
+    length = F.col(TEXT_BYTES) if TEXT_BYTES in texts.columns else F.octet_length(text)
+    sizes = texts.groupBy(owner).agg(F.sum(F.zeroifnull(length) + 1).alias("size"))
     share = F.col("size") / sizes.agg(F.sum("size")).scalar()
     wanted = F.least(share * _PIECES_PER_PARTITION, F.lit(1)) * shuffle_partitions(texts)
     pieces = F.ceil(F.least(wanted, F.sqrt(F.col("size") / _SMALLEST_PIECE)))
@@ -44,44 +47,58 @@ def _in_pieces(texts: DataFrame, counts: DataFrame, owner: str, ids: Sequence[st
     return counted.withColumn("piece", F.pmod(F.hash(*ids), F.col("pieces")))
 
 
-def _shuffled(pieces: DataFrame, owner: str) -> DataFrame:
+def _located(pieces: DataFrame, owner: str) -> DataFrame:
     partitions = shuffle_partitions(pieces)
     partition = (F.pmod(F.hash(owner), F.lit(partitions)) + F.col("piece")) % partitions
-    placed = pieces.withColumn(PARTITION, partition).drop("piece", "pieces")
-    return placed.repartitionById(partitions, PARTITION)
+    return pieces.withColumn(PARTITION, partition).drop("piece", "pieces")
+
 
+def _shuffled(pieces: DataFrame, owner: str) -> DataFrame:
+    return _located(pieces, owner).repartitionById(shuffle_partitions(pieces), PARTITION)
 
-def _packed(parameters: DataFrame, *owner: str) -> DataFrame:
-    """The parameters as arrays. Features are hashed to a fixed range, which bounds each array."""
-    fields = F.struct(*parameters.drop(*owner).columns)
-    return (
-        parameters.withColumn("shard", F.col("feature") % _SHARDS)
-        .repartition(shuffle_partitions(parameters), *owner, "shard")
-        .groupBy(*owner, "shard")
-        .agg(F.collect_list(fields).alias("parameters"))
-    )
 
+def _whole_taggers(parameters: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every tagger, as one array, for each partition that holds a piece of its use case."""
+    fields = F.struct(*parameters.drop(_USE_CASE).columns)
+    packed = parameters.groupBy(_USE_CASE).agg(F.collect_list(fields).alias("parameters"))
+    copies = packed.join(counts, _USE_CASE)
+    return _located(copies.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))), _USE_CASE)
 
-def _each_of(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))
 
+def _fetched(wanted: DataFrame, parameters: DataFrame, key: list[str]) -> DataFrame:
+    """The parameters that partitions have asked for, each as an array of its own."""
+    fields = F.struct(*parameters.drop(_USE_CASE).columns)
+    return wanted.join(parameters, key).select(PARTITION, _USE_CASE, F.array(fields).alias("parameters"))
 
-def side_by_side(texts: DataFrame, parameters: DataFrame, shared: DataFrame | None) -> DataFrame:
+
+def side_by_side(
+    texts: DataFrame,
+    parameters: DataFrame,
+    base: DataFrame | None = None,
+    base_tags: DataFrame | None = None,
+) -> DataFrame:
     """The texts, with rows between them that hold an array of ``parameters`` in place of a text.
 
-    A partition begins with all ``shared`` parameters, under a null use_case_id. Then comes each of
-    its use cases, the parameters ahead of the texts.
+    A partition has its use cases one after another, the parameters ahead of the texts. Unless all
+    taggers together are small enough to broadcast, it gets only those of the features that its
+    texts have. Of a general ``base`` it always gets only those, and only with the tags that
+    ``base_tags`` lists for the use case.
     """
-    owner = "use_case_id"
-    counts = _piece_counts(texts, owner, "sentence")
-    shards = join_summary(_packed(parameters, owner), counts, owner, spread_by="shard")
-    copies = shards.withColumn("piece", _each_of(F.col("pieces")))
-    if shared is not None:
-        everywhere = _packed(shared).withColumn("piece", _each_of(F.lit(shuffle_partitions(texts))))
-        copies = copies.unionByName(everywhere, allowMissingColumns=True)
-    dealt = _in_pieces(texts, counts, owner, ["example_id"])
-    both = _shuffled(dealt.unionByName(copies.drop("shard"), allowMissingColumns=True), owner)
-    return both.sortWithinPartitions(owner, F.col("parameters").isNull())
+    counts = _piece_counts(texts, _USE_CASE, "sentence")
+    dealt = _in_pieces(texts, counts, _USE_CASE, ["example_id"])
+    feature = F.explode(features_of(F.col("sentence"))).alias("feature")
+    # A partition asks for each feature once, so none is a hotter key than there are pieces.
+    wanted = _shuffled(dealt, _USE_CASE).select(PARTITION, _USE_CASE, feature).distinct()
+    if fits_broadcast(parameters):
+        sent = _whole_taggers(parameters, counts)
+    else:
+        sent = _fetched(wanted, parameters, [_USE_CASE, "feature"])
+    if base is not None:
+        with_tags = join_summary(wanted, base_tags, _USE_CASE, spread_by="feature")
+        sent = sent.unionByName(_fetched(with_tags, base, ["feature", "tag"]))
+    both = _located(dealt, _USE_CASE).unionByName(sent, allowMissingColumns=True)
+    placed = both.repartitionById(shuffle_partitions(texts), PARTITION)
+    return placed.sortWithinPartitions(_USE_CASE, F.col("parameters").isNull())
 
 
 def look_up_terms(

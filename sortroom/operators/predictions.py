@@ -6,7 +6,7 @@ model_id, use_case_id and a threshold that is never null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortroom.functions.arrays import or_empty
@@ -161,3 +161,18 @@ def rejected_hypotheses(predictions: DataFrame) -> DataFrame:
         .withColumn("reject_reason", defect(F.col("hypothesis")))
         .where(F.col("reject_reason").isNotNull())
     )
+
+
+def sift_hypotheses(predictions: DataFrame, models: DataFrame) -> DataFrame:
+    """Each prediction without its sentence, with only its kept ``beams`` and the ``rejected`` ones."""
+
+    def if_faulty(beam: Column, position: Column) -> Column:
+        fields = position.alias("beam_pos"), beam.alias("hypothesis"), defect(beam).alias("reject_reason")
+        return F.when(defect(beam).isNotNull(), F.struct(*fields))
+
+    thresholds = models.select("model_id", "threshold")
+    return join_summary(predictions, thresholds, "model_id", "left", spread_by="prediction_id").select(
+        "prediction_id", "model_id", "example_id",
+        F.filter("beams", lambda beam: is_kept(beam, F.col("threshold"))).alias("beams"),
+        F.array_compact(F.transform("beams", if_faulty)).alias("rejected"),
+    )

@@ -57,12 +57,18 @@ def mark_inserts(saves: DataFrame, registry: DataFrame) -> DataFrame:
     return marked.fillna({"inserts": True})
 
 
-def save_history(applied: DataFrame) -> DataFrame:
-    """Per model: its applied ``saves``, the ``latest``, and whether they ``inserted`` it."""
-    return applied.groupBy(*MODEL_KEY).agg(
-        F.bool_or("inserts").alias("inserted"),
-        F.count("*").alias("saves"),
-        F.max(_save_order()).alias("latest"),
+def save_history(applied: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per model: its applied ``saves``, the ``latest``, and whether they ``inserted`` it.
+
+    ``earlier`` is the history before these saves.
+    """
+    added = applied.select(
+        *MODEL_KEY, F.col("inserts").alias("inserted"), F.lit(1).alias("saves"), _save_order().alias("latest")
+    )
+    return earlier.unionByName(added).groupBy(*MODEL_KEY).agg(
+        F.bool_or("inserted").alias("inserted"),
+        F.sum("saves").alias("saves"),
+        F.max("latest").alias("latest"),
     )
 
 
@@ -144,6 +150,40 @@ def overwrite_columns(registry: DataFrame, updates: DataFrame) -> DataFrame:
     return changed.select(registry.columns)
 
 
+def rebase(ours: DataFrame, start: DataFrame, theirs: DataFrame) -> DataFrame:
+    """The rows that we have changed since ``start``, as they must be to keep the changes of others.
+
+    Only the columns that we changed are ours, and a version never falls. A model that we inserted
+    updates one of the same use case and name if they have one by now, and else gets an id above
+    theirs. ``own_id`` is the id that it had with us, and ``was_saved`` tells of a new tagger.
+    """
+
+    def as_struct(rows: DataFrame, name: str, key: str) -> DataFrame:
+        return rows.select(F.col("model_id").alias(key), F.struct(*ours.columns).alias(name))
+
+    def merged(name: str) -> Column:
+        our, their, old = (F.col(side)[name] for side in ("our", "their", "old"))
+        rules = {"model_version": F.greatest(our, their), "created": F.least(our, their)}
+        return F.when(our.eqNullSafe(old), their).otherwise(rules.get(name, our)).alias(name)
+
+    highest, highest_then = (t.agg(F.zeroifnull(F.max("model_id"))).scalar() for t in (theirs, start))
+    free_id = F.col("own_id") + F.greatest(highest - highest_then, F.lit(0))
+    twins = registered_rows(theirs).select(*MODEL_KEY, F.col("model_id").alias("twin_id"))
+    is_new = F.col("old").isNull()
+    saved = [F.struct(f"{side}.model_version", f"{side}.updated") for side in ("our", "old")]
+    return (
+        as_struct(ours, "our", "own_id")
+        .join(as_struct(start, "old", "own_id"), "own_id", "left")
+        .where(~F.col("our").eqNullSafe(F.col("old")))
+        .withColumns({name: F.col("our")[name] for name in MODEL_KEY})
+        .join(twins, MODEL_KEY, "left")
+        .withColumn("model_id", F.when(is_new, F.coalesce("twin_id", free_id)).otherwise(F.col("own_id")))
+        .join(as_struct(theirs, "their", "model_id"), "model_id", "left")
+        .where(is_new | F.col("their").isNotNull())
+        .select("model_id", *map(merged, ours.columns[1:]), "own_id", (saved[0] != saved[1]).alias("was_saved"))
+    )
+
+
 def check_matrices(registry: DataFrame) -> DataFrame:
     """Each row's stored matrix text with the parsed ``matrix``, or with a ``reject_reason``."""
     stored = registry.select("model_id", "use_case_id", "model_matrix")

@@ -22,6 +22,10 @@ from sortroom.operators.tagger import Taggers
 LEARN_RATE = 0.001
 ALPHAS = tuple(0.001 + 0.01 * step for step in range(10))
 DROPOUTS = tuple(0.10 + 0.05 * step for step in range(16))
+GRID_SCHEMA = """
+    use_case_id bigint, grid_index int, learn_rate double, alpha double, dropout double,
+    loss double, is_best boolean
+"""
 
 
 def _dropout_counts(documents: DataFrame, seed: int) -> DataFrame:

@@ -5,8 +5,8 @@ two parts. The first follows from its count ``n``, as in naive Bayes, so a first
 ``groupBy`` and a saved tagger is continued by adding counts. The second is a ``correction`` that
 further passes adjust; see ``passes``.
 
-Features are hashed to a fixed range, so a tagger's size is bounded however many texts it has seen.
-To apply taggers, Spark deals the texts out evenly and sends each task the taggers of its share.
+A tagger keeps every word apart, and so grows with its vocabulary. To apply taggers, Spark deals the
+texts out evenly and sends each task the parameters that its share can use.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -29,7 +29,7 @@ from sortroom.functions.tags import bio_tags
 from sortroom.functions.text import fixed_width, spaced_tokens, tokens
 from sortroom.operators import block_math, path_search
 from sortroom.operators.placement import side_by_side
-from sortroom.operators.scaling import join_summary, shuffle_partitions, top_rows, with_computed
+from sortroom.operators.scaling import join_lookup, join_summary, with_computed
 
 # These modules are sent with the tasks, so that the executors need not have the package installed.
 cloudpickle.register_pickle_by_value(block_math)
@@ -42,8 +42,6 @@ BEAM_WIDTH = 16
 BEAM_DENSITY = 0.0001
 # Counts from other use cases are smoothed more heavily, so that a use case's own outweigh them.
 BASE_ALPHA = 30.0
-# A general tagger remembers this many tags per feature, so its size does not grow with the labels.
-BASE_TAGS = 16
 
 LOSSES_SCHEMA = "use_case_id bigint, tokens bigint, losses array<double>"
 TAGGINGS_TYPE = (
@@ -71,6 +69,11 @@ class Taggers:
         """These taggers with a general one behind them."""
         return Taggers(self.profiles.withColumn("pretrained", F.lit(True)), self.parameters, base)
 
+    def without(self, use_cases: DataFrame) -> Taggers:
+        """The taggers of all other use cases."""
+        others = join_summary(self.parameters, use_cases, "use_case_id", "anti", spread_by="feature")
+        return Taggers(self.profiles.join(use_cases, "use_case_id", "anti"), others, self.base)
+
     def materialized(self) -> Taggers:
         """The same taggers, computed or gathered once for repeated use."""
         return Taggers(materialize(self.profiles), materialize(self.parameters), self.base)
@@ -107,17 +110,13 @@ def true_tags() -> Column:
 
 
 def feature_uses(documents: DataFrame) -> DataFrame:
-    """One row for each ``feature`` of each token that has a ``tag`` to learn.
-
-    The documents are first cut into even ranges of use case and id. That splits a large use case
-    and keeps a small one together, so that counting the rows mostly happens before the shuffle.
-    """
+    """One row for each ``feature`` of each token that has a ``tag`` to learn."""
     ids = ["use_case_id", "example_id"]
-    ranges, slots = _with_slots(documents.repartitionByRange(shuffle_partitions(documents), *ids))
+    hashed, slots = _with_slots(documents)
     zipped = F.arrays_zip("tags", *(array.alias(f"slot_{i}") for i, array in enumerate(slots)))
-    numbers = (i * features.SLOTS + F.col(f"token.slot_{i}") for i in range(len(slots)))
+    numbers = (F.col(f"token.slot_{i}") + i for i in range(len(slots)))
     return (
-        with_computed(ranges, tags=true_tags())
+        with_computed(hashed, tags=true_tags())
         .select(*ids, F.posexplode(zipped).alias("token_pos", "token"))
         .withColumn("tag", F.col("token.tags"))
         .where(F.col("tag").isNotNull())
@@ -171,15 +170,21 @@ def pretrain(taggers: Taggers, min_use_cases: int) -> DataFrame:
     pooled = specific.groupBy("feature", "tag").agg(
         F.sum("n").alias("n"), F.count("*").alias("use_cases")
     )
+    agreed = pooled.where(F.col("use_cases") >= min_use_cases).select("feature").distinct()
     return (
-        top_rows(pooled, ["feature"], [F.desc("n"), "tag"], BASE_TAGS, "place")
-        .withColumn("reach", F.max("use_cases").over(Window.partitionBy("feature")))
-        .where(F.col("reach") >= min_use_cases)
+        join_lookup(pooled, agreed, "feature", "semi", spread_by="tag")
         .select("feature", "tag", "n", F.lit(BASE_ALPHA).alias("alpha"))
         .withColumn("correction", F.lit(0.0))
     )
 
 
+def _pretrained_tags(taggers: Taggers) -> DataFrame:
+    """The tags of each use case whose tagger builds on the general one."""
+    priors = taggers.parameters.where(F.col("feature") == features.PRIOR_FEATURE)
+    pretrained = taggers.profiles.where("pretrained")
+    return priors.join(pretrained, "use_case_id", "semi").select("use_case_id", "tag")
+
+
 def apply_to_blocks(
     texts: DataFrame,
     taggers: Taggers,
@@ -193,11 +198,8 @@ def apply_to_blocks(
     A block has its texts' slots and token sizes, and ``columns`` besides. ``settings`` is the
     number of ways in which the work scores each token.
     """
-    if taggers.base is not None:
-        origins = taggers.profiles.select("use_case_id", "pretrained")
-        texts = join_summary(texts, origins, "use_case_id", "left", spread_by="example_id")
-        columns["pretrained"] = F.col("pretrained")
-    placed, slots = _with_slots(side_by_side(texts, taggers.parameters, taggers.base))
+    general = () if taggers.base is None else (taggers.base, _pretrained_tags(taggers))
+    placed, slots = _with_slots(side_by_side(texts, taggers.parameters, *general))
     rows = placed.select(
         "use_case_id",
         "parameters",
@@ -229,23 +231,33 @@ def _spelled_out(hypotheses: Column, text: Column) -> Column:
     return bind(fixed_width(text), cut_from)
 
 
+def _decoded(texts: DataFrame, taggers: Taggers, **search) -> DataFrame:
+    decode = partial(block_math.decode, **search)
+    schema = StructType().add("text", texts.schema.toNullable())
+    schema = schema.add("hypotheses", DataType.fromDDL(TAGGINGS_TYPE))
+    decoded = apply_to_blocks(texts, taggers, decode, schema, text=F.struct(*texts.columns))
+    hypotheses = _spelled_out(F.col("hypotheses"), F.col("text.sentence"))
+    return decoded.select("text.*", hypotheses.alias("hypotheses"))
+
+
 def hypothesize(
     texts: DataFrame, taggers: Taggers, width: int = BEAM_WIDTH, density: float = BEAM_DENSITY
 ) -> DataFrame:
     """Add ``hypotheses``, the exact ``width`` best taggings as (score, entities), best first.
 
+    A score is the tagging's probability among all valid ones, so it does not depend on ``width``.
     ``texts`` needs an example_id, and a use_case_id and sentence that are not null. A text without
     tokens, or whose use case has no tagger, gets one hypothesis without entities.
     """
-    decode = partial(block_math.decode, width=width, density=density)
-    schema = StructType().add("text", texts.schema.toNullable())
-    schema = schema.add("hypotheses", DataType.fromDDL(TAGGINGS_TYPE))
-    decoded = apply_to_blocks(texts, taggers, decode, schema, text=F.struct(*texts.columns))
-    hypotheses = _spelled_out(F.col("hypotheses"), F.col("text.sentence"))
-    return decoded.select("text.*", hypotheses.alias("hypotheses"))
+    return _decoded(texts, taggers, width=width, density=density)
+
+
+def best_hypothesis(texts: DataFrame, taggers: Taggers) -> DataFrame:
+    """As ``hypothesize`` for the best tagging alone, and without the work of finding its score."""
+    return _decoded(texts, taggers, width=1, density=1.0, scored=False)
 
 
 def tag(texts: DataFrame, taggers: Taggers) -> DataFrame:
     """Set ``entities`` to the best tagging of each text."""
-    tagged = hypothesize(texts.drop("entities"), taggers, width=1)
+    tagged = best_hypothesis(texts.drop("entities"), taggers)
     return tagged.withColumn("entities", F.col("hypotheses")[0].entities).drop("hypotheses")

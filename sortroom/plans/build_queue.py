@@ -1,72 +1,156 @@
-"""The job that works off requests to train models."""
+"""The jobs that work off requests to train models.
+
+All builds advance together, one step each per turn. A turn trains, in one go per kind, the models
+that its steps ask for and that this run has not tried yet.
+"""
 
 from __future__ import annotations
 
+import logging
+from collections import deque
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortroom.folders import materialize
-from sortroom.operators import builds, intents, splits, sweep
-from sortroom.operators.builds import CLASSIFIER, PLAIN_TAGGER, SWEPT_TAGGER
-from sortroom.operators.scaling import join_summary
+from sortroom.operators import builds, intents, splits, sweep, tagger
+from sortroom.operators.builds import CLASSIFIER, MODEL, PLAIN_TAGGER
+from sortroom.operators.scaling import join_lookup, join_summary
 from sortroom.plans import inputs
-from sortroom.plans.taggers import train_and_save
-from sortroom.sources.models import TaggerStore, classifier_store
+from sortroom.sources.models import ClassifierStore, TaggerStore, tagger_rows, taggers_in
 from sortroom.sources.tables import Data, read_table
 from sortroom.sources.versions import content_token
 from sortroom.sources.workspace import OutputDir, Workspace
 
+STATUS_TABLE = "build_status"
+_ATTEMPTS = "model_name string, owner bigint, error string"
+# Enough to single out one faulty owner among billions, or several among thousands.
+_MAX_HALVINGS = 32
 
-def _build(
-    workspace: Workspace, name: str, steps: DataFrame, intent_rows: DataFrame, documents: DataFrame
-) -> None:
-    """Train and save, in one go, the models of one name that some steps ask for."""
 
-    def requested(rows: DataFrame, owner: str) -> DataFrame:
-        owners = materialize(steps.select(owner).distinct())
-        return join_summary(rows, owners, owner, "semi", spread_by="example_id")
+def _train_apart(
+    train: Callable[[DataFrame], DataFrame], owners: DataFrame
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Train models for all owners, halving a group whose training fails to find who is at fault.
 
-    token = f"builds-{content_token(steps.select('build_id', 'step'))}"
-    if name == CLASSIFIER:
-        counts = intents.fit(requested(intent_rows, "application_id"))
-        classifier_store(workspace).save(counts, token)
-    elif name == PLAIN_TAGGER:
-        train_and_save(requested(documents, "use_case_id"), TaggerStore(workspace, name), token)
-    else:
-        _, best = sweep.sweep(requested(documents, "use_case_id"))
-        TaggerStore(workspace, name).save(best, token)
+    Returns the results of the groups that succeeded, and the owners that failed with their ``error``.
+    """
+    trained, failed, groups, halvings = [], [], deque([owners]), 0
+    while groups:
+        group = groups.popleft()
+        try:
+            trained.append(materialize(train(group)))
+        except Exception as error:
+            logging.getLogger(__name__).warning("training has failed", exc_info=True)
+            middle, highest = group.agg(F.percentile_approx("owner", 0.5), F.max("owner")).first()
+            if middle != highest and halvings < _MAX_HALVINGS:
+                groups += [group.where(F.col("owner") <= middle), group.where(F.col("owner") > middle)]
+                halvings += 1
+            else:
+                failed.append(group.withColumn("error", F.lit(f"training_error: {error!s:.300}")))
+    return trained, failed
 
 
-def run_model_builds(spark: SparkSession, data: Data, *, output_dir: OutputDir = None) -> DataFrame:
-    """Work off the build requests: train their enabled models, each build up to its first failure.
+def _stacked(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower), parts)
 
-    Returns every enabled step as built, failed or not_run. A model that many builds ask for is
-    trained once. The start and end of every build and step go to the table ``build_status``; a
-    later call skips what that table shows as finished.
-    """
-    workspace = Workspace(spark, output_dir)
+
+@dataclass(frozen=True)
+class _Builder:
+    workspace: Workspace
+    intent_rows: DataFrame
+    documents: DataFrame
+
+    def build(self, name: str, owners: DataFrame, token: str) -> DataFrame:
+        """Train and save the owners' models of one name. Returns each owner with any ``error``."""
+        if name == CLASSIFIER:
+            failed = self._classifiers(owners, token)
+        else:
+            failed = self._taggers(name, owners, token)
+        tried = _stacked([owners.withColumn("error", F.lit(None).cast("string")), *failed])
+        return tried.groupBy(F.lit(name).alias("model_name"), "owner").agg(F.max("error").alias("error"))
+
+    def _classifiers(self, owners: DataFrame, token: str) -> list[DataFrame]:
+        def rows_of(group: DataFrame) -> DataFrame:
+            return _owned_by(self.intent_rows, "application_id", group)
+
+        trained, failed = _train_apart(lambda group: intents.fit(rows_of(group)), owners)
+        if trained:
+            built = reduce(lambda rest, group: rest.join(group, "owner", "anti"), failed, owners)
+            ClassifierStore(self.workspace).save(_stacked(trained), rows_of(built), token)
+        return failed
+
+    def _taggers(self, name: str, owners: DataFrame, token: str) -> list[DataFrame]:
+        store = TaggerStore(self.workspace, name)
+        saved, errors = store.try_load(owners)
+        damaged = errors.toDF("owner", "error")
+
+        def train(group: DataFrame) -> DataFrame:
+            documents = _owned_by(self.documents, "use_case_id", group)
+            if name == PLAIN_TAGGER:
+                return tagger_rows(tagger.continue_from(saved, tagger.fit(documents)))
+            return tagger_rows(sweep.sweep(documents)[1])
+
+        trained, failed = _train_apart(train, materialize(owners.join(damaged, "owner", "anti")))
+        if trained:
+            store.save(taggers_in(_stacked(trained)), token)
+        return [damaged, *failed]
+
+
+def _owned_by(rows: DataFrame, column: str, owners: DataFrame) -> DataFrame:
+    return join_summary(rows, owners.toDF(column), column, "semi", spread_by="example_id")
+
+
+def _work_off(spark: SparkSession, data: Data, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Run all builds to their end. Returns their steps and the status table."""
     requests = read_table(spark, data, "build_requests")
     intent_rows, _ = splits.hold_out(inputs.intent_rows(spark, data))
-    documents = inputs.screened_documents(spark, data, workspace)
-    steps = materialize(builds.plan_steps(requests, intent_rows, documents))
-    whole_builds = builds.build_outcomes(requests, steps)
-    status = workspace.log("build_status")
-
-    def pending(work: DataFrame, event: str) -> DataFrame:
-        return builds.not_yet(work, event, status.read(builds.STATUS_SCHEMA))
-
-    def news(work: DataFrame, event: str) -> DataFrame:
-        return builds.status_records(pending(work, event), event)
-
-    status.append(news(whole_builds, "started"))
-    for name in (CLASSIFIER, PLAIN_TAGGER, SWEPT_TAGGER):
-        is_due = (F.col("model_name") == name) & (F.col("outcome") == "built")
-        due = pending(steps.where(is_due), "finished")
-        if not due.isEmpty():
-            status.append(news(due, "started"))
-            _build(workspace, name, due, intent_rows, documents)
-            status.append(news(due, "finished"))
-    failed = steps.where(F.col("outcome") == "failed")
-    failures = news(failed, "started").unionByName(news(failed, "finished"))
-    status.append(failures.unionByName(news(whole_builds, "finished")))
-    return steps.select("build_id", "step", "model_name", "outcome", "trained_on")
+    builder = _Builder(workspace, intent_rows, inputs.screened_documents(spark, data, workspace))
+    steps = materialize(builds.plan_steps(requests, intent_rows, builder.documents))
+    run = content_token(requests)
+    status, attempts = workspace.log(STATUS_TABLE), workspace.log(f"build_attempts/{run}")
+
+    def record(news: DataFrame, token: str) -> None:
+        unrecorded = news.join(status.read(builds.STATUS_SCHEMA), ["build_id", "seq"], "anti")
+        status.append(unrecorded, f"{run}-{token}")
+
+    record(builds.build_records(requests), "started")
+    for turn in range(steps.agg(F.zeroifnull(F.max("turn") + 1)).first()[0]):
+        if status.has(f"{run}-{turn}-ended"):
+            continue
+        due = materialize(builds.due_steps(steps, turn, status.read(builds.STATUS_SCHEMA)))
+        record(builds.step_records(due, completed=False), f"{turn}-started")
+        untried = due.where(F.col("problem").isNull()).select(*MODEL).distinct()
+        untried = materialize(untried.join(attempts.read(_ATTEMPTS), MODEL, "anti"))
+        for name in untried.agg(F.sort_array(F.collect_set("model_name"))).first()[0]:
+            owners = untried.where(F.col("model_name") == name).select("owner")
+            attempts.append(builder.build(name, owners, f"builds-{run}-{turn}"))
+        ended = join_lookup(due, attempts.read(_ATTEMPTS), MODEL, "left", spread_by="build_id")
+        ended = ended.withColumn("reason", F.coalesce("problem", "error"))
+        record(builds.step_records(ended, completed=True), f"{turn}-ended")
+    record(builds.build_records(requests, status.read(builds.STATUS_SCHEMA)), "ended")
+    return steps, status.read(builds.STATUS_SCHEMA)
+
+
+def run_model_builds(spark: SparkSession, data: Data, *, output_dir: OutputDir = None) -> DataFrame:
+    """Work off the build requests: train their enabled models in order, each up to its first failure.
+
+    Returns every enabled step as built, failed or not_run. A step fails if its request is
+    incomplete, there is nothing to train on, its saved tagger cannot be loaded, or training raises
+    an error. That ends only the builds that need this model. A model that many builds ask for is
+    trained once. A later call skips what the table ``build_status`` shows as ended.
+    """
+    return builds.step_outcomes(*_work_off(spark, data, Workspace(spark, output_dir)))
+
+
+def build_progress(spark: SparkSession, data: Data, *, output_dir: OutputDir = None) -> DataFrame:
+    """Work off the build requests, and return the status records that tell of their progress.
+
+    Each build has a start and an end record, and between them a pair for each step that was tried.
+    ``seq`` numbers them as they happened. The stored table also has each one's time and reason.
+    """
+    _, status = _work_off(spark, data, Workspace(spark, output_dir))
+    return status.drop("reason", "recorded_at")

@@ -13,9 +13,8 @@ from sortroom.operators.routing import Classifiers, classify
 from sortroom.operators.scaling import add_up, join_summary
 from sortroom.plans import inputs
 from sortroom.plans.inputs import Ids, TrainingSource
-from sortroom.sources.models import classifier_store
+from sortroom.sources.models import ClassifierStore
 from sortroom.sources.tables import Data, read_table
-from sortroom.sources.versions import content_token
 from sortroom.sources.workspace import OutputDir, Workspace
 
 
@@ -28,8 +27,10 @@ def _train(
         rows = intents.with_application(rows, read_table(spark, data, "use_cases"), "left")
     checked = intents.check_rows(inputs.only(rows, "application_id", ids))
     training, held_out = splits.hold_out(inputs.keep_accepted(checked, workspace, "intent_rows"))
-    store = classifier_store(workspace)
-    store.save(intents.fit(training))
+    store = ClassifierStore(workspace)
+    # The ids of CSV records are not those of stored examples.
+    counted = training.withColumn("example_id", F.when(F.lit(source == "tables"), F.col("example_id")))
+    store.save(intents.fit(training), counted)
     return store.load(ids), held_out
 
 
@@ -41,8 +42,8 @@ def _fit(spark: SparkSession, data: Data) -> tuple[DataFrame, DataFrame]:
 
 def saved_classifiers(workspace: Workspace, data: Data) -> Classifiers:
     """The workspace's classifiers, which are trained first if it has none."""
-    store = classifier_store(workspace)
-    if store.saves.committed():
+    store = ClassifierStore(workspace)
+    if store.saves.newest():
         counts = store.load()
     else:
         counts, _ = _train(workspace.spark, data, workspace, "tables", None)
@@ -89,23 +90,21 @@ def merge_intent_counts(
     cutoff: datetime = inputs.DEFAULT_CUTOFF,
     output_dir: OutputDir = None,
 ) -> DataFrame:
-    """Merge the examples created since ``cutoff`` into the saved classifiers.
+    """Merge into the saved classifiers the examples that they have not counted yet.
 
-    If none are saved yet, they are first trained on the earlier examples. An update is known by its
-    content, so merging the same one again changes nothing.
+    If none are saved, they are first trained on the examples from before ``cutoff``. An example is
+    known by its id, so it counts once however late it arrives and however often this job runs.
 
-    Pass the time up to which the classifiers are trained. Returns each term's count before the
-    update, in it and after it.
+    Returns each term's count in the examples from before ``cutoff``, in the others, and in all.
     """
-    store = classifier_store(Workspace(spark, output_dir))
+    store = ClassifierStore(Workspace(spark, output_dir))
     training, _ = splits.hold_out(inputs.intent_rows(spark, data))
-    if not store.saves.committed():
-        store.save(intents.fit(training.where(inputs.predates(cutoff))))
-    newer = training.where(~inputs.predates(cutoff))
-    update = materialize(intents.fit(newer))
-    token = content_token(newer.select("example_id", "use_case_id", "sentence"))
-    store.save(intents.merge(store.load(), update), f"update-{token}")
+    if not store.saves.newest():
+        older = training.where(inputs.predates(cutoff))
+        store.save(intents.fit(older), older)
+    store.merge(training)
 
+    update = intents.fit(training.where(~inputs.predates(cutoff)))
     merged = intents.with_class_sizes(store.load()).drop("class_terms")
     added = update.where(F.col("term") != intents.ROW_TERM).select(
         *intents.COUNT_KEY, F.col("n").alias("new_n")
@@ -180,7 +179,8 @@ def intent_smoothing_sweep(
     best = errors.where("is_best").select("application_id", F.col("alpha").alias("best"))
     tuned = join_summary(counts, best, "application_id", "left", spread_by="term")
     tuned = tuned.withColumn("alpha", F.coalesce("best", "alpha")).drop("best")
-    classifier_store(workspace).save(tuned)
+    training, _ = splits.hold_out(inputs.intent_rows(spark, data))
+    ClassifierStore(workspace).save(tuned, training)
     return errors
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sortroom.folders import materialize
 from sortroom.operators import confusion, reports
 from sortroom.operators.confusion import Scope
 from sortroom.operators.scaling import add_up
@@ -99,8 +100,8 @@ def basic_view(
 
     A ``threshold`` replaces the models' own. Unusable examples and hypotheses are quarantined.
     """
-    given = inputs.screened_evaluation(spark, data, Workspace(spark, output_dir))
-    return reports.basic_view(*given, threshold)
+    given = inputs.screened_evaluation(spark, data, Workspace(spark, output_dir), threshold)
+    return reports.basic_view(*given)
 
 
 def advanced_view(
@@ -112,10 +113,12 @@ def advanced_view(
     replaces the models' own. Unusable examples and hypotheses are quarantined.
     """
     workspace = Workspace(spark, output_dir)
-    documents, predictions, models = inputs.screened_evaluation(spark, data, workspace)
-    given = documents, predictions, reports.at_threshold(models, threshold)
-    workspace.table("confusion_matrix").replace(confusion.confusion_matrix(*given))
-    return reports.advanced_view(*given)
+    given = inputs.screened_evaluation(spark, data, workspace, threshold)
+    places = materialize(confusion.places_in_label_order(given.documents))
+    cells = confusion.cell_counts(*given, places=places)
+    matrix = confusion.full_matrix(cells, given.documents, given.models)
+    workspace.table("confusion_matrix").replace(matrix.select(*confusion.CELL, "n"))
+    return reports.advanced_view(*given, places)
 
 
 def compare_view(spark: SparkSession, data: Data, *, model_ids: inputs.Ids = None) -> DataFrame:

@@ -54,4 +54,4 @@ def training_csv_round_trip(
     exports = Versions(Workspace(spark, output_dir).root / "exported/training_csv")
     with exports.new_version() as folder:
         csv_files.write_training_files(read_table(spark, data, "training_examples"), folder.path)
-    return csv_files.read_training_files(spark, folder.path)
+    return csv_files.CsvFiles(folder.path).read(spark, "training_examples").drop("created")

@@ -15,8 +15,8 @@ from sortroom.sources.workspace import OutputDir, Workspace
 
 
 def _distinct_mails(spark: SparkSession, data: Data) -> DataFrame:
-    mails = read_table(spark, data, "inbox_mails")
-    return mails.select("mail_id", "application_id", "body").distinct()
+    mails = read_table(spark, data, "inbox_mails").select("mail_id", "application_id", "body")
+    return materialize(mails.dropDuplicates(["mail_id"]))
 
 
 def _is_routed() -> Column:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from sortroom.folders import materialize
 from sortroom.functions.times import instant
-from sortroom.operators import csv_import, gold, intents, predictions
+from sortroom.operators import csv_import, gold, intents, predictions, reports
+from sortroom.operators.placement import TEXT_BYTES
 from sortroom.operators.scaling import spread
-from sortroom.sources.tables import Data, read_table
+from sortroom.sources.tables import Data, read_table, readable_rows, source_of
 from sortroom.sources.workspace import Workspace
 
 # Where a training job finds its examples: in training_examples, or in the exports of training_csv.
@@ -49,6 +50,22 @@ def keep_accepted(checked: DataFrame, workspace: Workspace, name: str) -> DataFr
     return checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
+def screened_table(spark: SparkSession, data: Data, workspace: Workspace, name: str) -> DataFrame:
+    """A table, after quarantining any records of its files that cannot be read."""
+    records = source_of(data).records(spark, name)
+    if "reject_reason" in records.columns:
+        workspace.quarantine(f"{name}_files", records.where(F.col("reject_reason").isNotNull()))
+    return readable_rows(records, name)
+
+
+def highest_prediction_id(spark: SparkSession, data: Data) -> Column:
+    """The id of the last stored prediction, or 0 if there is none or no table of them."""
+    if not source_of(data).has(spark, "predicted_docs"):
+        return F.lit(0)
+    stored = read_table(spark, data, "predicted_docs")
+    return stored.agg(F.zeroifnull(F.max("prediction_id"))).scalar()
+
+
 def stored_examples(spark: SparkSession, data: Data) -> DataFrame:
     """The table of raw training examples."""
     return spread(read_table(spark, data, "training_examples"))
@@ -64,7 +81,7 @@ def examples(
 ) -> DataFrame:
     """The raw examples of a source. A CSV record's id serves as its example_id."""
     if source == "tables":
-        return stored_examples(spark, data)
+        return spread(screened_table(spark, data, workspace, "training_examples"))
     if source != "csv":
         raise ValueError(f"the source must be 'tables' or 'csv', not {source!r}")
     records = csv_import.parse_training_records(read_table(spark, data, "training_csv"))
@@ -77,6 +94,13 @@ def documents(spark: SparkSession, data: Data) -> DataFrame:
     return gold.annotated_documents(stored_examples(spark, data))
 
 
+def screen(raw: DataFrame, workspace: Workspace) -> DataFrame:
+    """The sound examples as annotated documents, parsed once; the others are quarantined."""
+    checked = materialize(gold.check_examples(raw).withColumn(TEXT_BYTES, F.octet_length("sentence")))
+    workspace.quarantine("training_examples", gold.rejected_examples(checked).drop(TEXT_BYTES))
+    return gold.accepted_documents(checked)
+
+
 def screened_documents(
     spark: SparkSession,
     data: Data,
@@ -84,11 +108,9 @@ def screened_documents(
     source: TrainingSource = "tables",
     use_case_ids: Ids = None,
 ) -> DataFrame:
-    """The sound examples as annotated documents, parsed once; the others are quarantined."""
+    """The annotated documents of a source, as ``screen`` gives them."""
     wanted = only(examples(spark, data, workspace, source), "use_case_id", use_case_ids)
-    checked = materialize(gold.check_examples(wanted))
-    workspace.quarantine("training_examples", gold.rejected_examples(checked))
-    return gold.accepted_documents(checked)
+    return screen(wanted, workspace)
 
 
 def intent_rows(spark: SparkSession, data: Data) -> DataFrame:
@@ -113,9 +135,15 @@ def matrix_evaluation(spark: SparkSession, data: Data) -> Evaluation:
     return lazy._replace(documents=materialize(lazy.documents.drop("sentence", "created")))
 
 
-def screened_evaluation(spark: SparkSession, data: Data, workspace: Workspace) -> Evaluation:
-    """Inputs for an evaluation, after quarantining the examples and hypotheses it cannot use."""
-    faulty = predictions.rejected_hypotheses(read_table(spark, data, "predicted_docs"))
-    workspace.quarantine("hypotheses", faulty)
-    sound = screened_documents(spark, data, workspace)
-    return Evaluation(sound, stored_predictions(spark, data), models(spark, data))
+def screened_evaluation(
+    spark: SparkSession, data: Data, workspace: Workspace, threshold: float | None = None
+) -> Evaluation:
+    """Inputs for an evaluation, after quarantining the examples and hypotheses it cannot use.
+
+    The predictions are read once, and only their kept hypotheses are passed on. A ``threshold``
+    replaces the models' own.
+    """
+    judges = reports.at_threshold(models(spark, data), threshold)
+    sifted = materialize(predictions.sift_hypotheses(stored_predictions(spark, data), judges))
+    workspace.quarantine("hypotheses", sifted.select("prediction_id", "model_id", F.inline("rejected")))
+    return Evaluation(screened_documents(spark, data, workspace), sifted.drop("rejected"), judges)

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from sortroom.folders import materialize
 from sortroom.functions.times import utc_text
 from sortroom.operators import registry, reports, selection
-from sortroom.operators.predictions import registered_models
+from sortroom.operators.predictions import registered_models, with_model
+from sortroom.operators.scaling import join_summary
 from sortroom.plans import inputs
 from sortroom.sources.database import Database
 from sortroom.sources.registry_store import RegistryStore
+from sortroom.sources.released import released_predictions
 from sortroom.sources.tables import Data, read_table
 from sortroom.sources.workspace import OutputDir, Workspace
 
@@ -113,12 +115,30 @@ def stored_matrix_cells(
 
 
 def publish_registry(workspace: Workspace, database: Database) -> None:
-    """Write the rows in which the workspace's registry differs from the database's back to it.
+    """Write the workspace's changes to the registry, and its new taggers' hypotheses, to the database.
 
-    The workspace's next change then starts from the database again, so it cannot undo what others
-    do there in the meantime.
+    What others have changed there in the meantime stays. The workspace's next change then starts
+    from the database again. After a stop, calling this again is harmless.
     """
-    stored = database.read(workspace.spark, "model_registry")
-    store = RegistryStore(workspace, stored)
-    database.merge(materialize(store.read().subtract(stored)), "model_registry")
+    theirs = database.read(workspace.spark, "model_registry")
+    store = RegistryStore(workspace, theirs)
+    if not store.has_changes():
+        return
+    changes = materialize(registry.rebase(store.read(), store.starting_point(), materialize(theirs)))
+    database.merge(changes, "model_registry", registry.MODEL_KEY)
+    if released_predictions(workspace).newest():
+        _publish_hypotheses(workspace, database, changes, f"published-{store.versions.newest()}")
     store.follow_original()
+
+
+def _publish_hypotheses(workspace: Workspace, database: Database, changes: DataFrame, token: str) -> None:
+    """Give the released predictions their models' ids in the database, and store the new ones there."""
+    table = released_predictions(workspace)
+    own = table.read().withColumnRenamed("model_id", "own_id")
+    own = join_summary(own, changes.select("own_id", "model_id"), "own_id", "left", spread_by="prediction_id")
+    own = table.replace(own.withColumn("model_id", F.coalesce("model_id", "own_id")).drop("own_id"), token)
+    new = with_model(own, changes.where("was_saved"))
+    highest = inputs.highest_prediction_id(workspace.spark, database)
+    shift = F.greatest(highest + 1 - new.agg(F.min("prediction_id")).scalar(), F.lit(0))
+    new = materialize(new.withColumn("prediction_id", F.col("prediction_id") + shift))
+    database.replace_groups(new, "predicted_docs", "model_id")

@@ -1,16 +1,24 @@
-"""Training sets and label catalogues as CSV files."""
+"""Training sets and label catalogues as CSV files.
+
+Columns are found by the names in each file's own header, and others are ignored. Files with LF and
+with CRLF line ends can be mixed. A record that cannot be read keeps its raw text and gets a reason.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from sortroom.sources.schemas import CATALOG_CSV_FIELDS, SCHEMAS, TRAINING_CSV_FIELDS
-from sortroom.sources.tables import Data, read_table
+from sortroom.folders import materialize
+from sortroom.functions.csv_records import record_fields
+from sortroom.operators import csv_import
+from sortroom.operators.scaling import running_total, with_computed
+from sortroom.sources.csv_scan import scan_records
+from sortroom.sources.schemas import CATALOG_CSV_FIELDS, TRAINING_CSV_FIELDS
+from sortroom.sources.tables import Data, TableSource, source_of
 
 # Quotes are doubled and nothing is trimmed, so that annotation offsets still fit afterwards.
 _DIALECT = {
@@ -18,7 +26,6 @@ _DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    # Left unset, this is the NUL character, which the reader then drops after a doubled quote.
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -31,61 +38,73 @@ def write_training_files(examples: DataFrame, path: str) -> None:
     columns.write.csv(path, quoteAll=True, lineSep="\n", **_DIALECT)
 
 
-def _read_files(
-    spark: SparkSession, path: str, header: Sequence[str], wanted: Mapping[str, StructField]
-) -> DataFrame:
-    """The ``wanted`` fields as table columns. Another header or a bad record fails the read."""
-    types = {name: column.dataType for name, column in wanted.items()}
-    schema = StructType([StructField(name, types.get(name, StringType())) for name in header])
-    strict = {"enforceSchema": False, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
-    line_end = _line_end(spark, path)
-    rows = spark.read.csv(path, schema, multiLine=True, lineSep=line_end, **strict, **_DIALECT)
-    return rows.select(*(F.col(name).alias(column.name) for name, column in wanted.items()))
-
-
-def _line_end(spark: SparkSession, path: str) -> str:
-    """How a header ends. Left to itself, the reader would also rewrite line breaks in sentences."""
-    first = spark.read.text(path, lineSep="\n").first()
-    return "\r\n" if first and first.value.endswith("\r") else "\n"
+def _named_fields(
+    spark: SparkSession, path: str, names: Sequence[str], needed: Sequence[str]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The records with any ``problem`` of their form, and their fields by name, null if absent."""
+    records = with_computed(scan_records(spark, str(path)), fields=record_fields(F.col("csv_text")))
+    missing = F.array_size(F.array_except(F.lit(list(needed)), "header"))
+    problem = F.when(~missing.eqNullSafe(0), "bad_header").when(
+        ~F.array_size("fields").eqNullSafe(F.array_size("header")), "bad_record"
+    )
+    places = {name: F.array_position("header", name).cast("int") - 1 for name in names}
+    fields = {name: F.get("fields", place) for name, place in places.items()}
+    return records.withColumn("problem", problem), fields
 
 
-def _columns_by_field(fields: Sequence[str], table: str) -> dict[str, StructField]:
-    return dict(zip(fields, StructType.fromDDL(SCHEMAS[table])))
+def _id_field(field: Column) -> Column:
+    return field.try_cast("bigint")
 
 
-def read_training_files(
-    spark: SparkSession, path: str, header: Sequence[str] = TRAINING_CSV_FIELDS
-) -> DataFrame:
-    """Read training examples from a CSV file or folder. Each file is read by one task.
+def read_training_files(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a CSV file or folder as training examples, or with a ``reject_reason``.
 
-    The ``header`` may have its fields in any order, and others besides, which are ignored.
+    A header needs ``sentence`` and ``use_case_id``. A record without an ``id`` gets one from its
+    content, so it does not depend on how the files are named or cut. Copies get different ones.
     """
-    wanted = _columns_by_field(TRAINING_CSV_FIELDS, "training_examples")
-    return _read_files(spark, path, header, wanted)
+    records, fields = _named_fields(spark, path, TRAINING_CSV_FIELDS, ["sentence", "use_case_id"])
+    problem = F.coalesce("problem", F.when(csv_import.unreadable(_id_field, fields["id"]), "bad_id"))
+    records = records.withColumns({"example_id": _id_field(fields["id"]), "problem": problem})
+    typed = csv_import.typed_training_records(records, fields).drop("header")
+    content = "sentence", "entities", "use_case_id"
+    typed = materialize(typed.withColumn("content", F.xxhash64(*content)))
+    counted = running_total(typed, ["content"], ["file", "record_no"], F.lit(1))
+    added = {
+        "example_id": F.coalesce("example_id", F.xxhash64("total_before", *content)),
+        "created": F.lit(None).cast("timestamp"),
+    }
+    return counted.withColumns(added).drop("content", "total_before", "total")
 
 
 def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a label catalogue from a CSV file or folder."""
-    wanted = _columns_by_field(CATALOG_CSV_FIELDS, "entity_catalog")
-    return _read_files(spark, path, CATALOG_CSV_FIELDS, wanted)
+    """The records of a CSV file or folder as catalogue entries, or with a ``reject_reason``.
+
+    A header needs ``name`` and ``use_case_id``.
+    """
+    records, fields = _named_fields(spark, path, CATALOG_CSV_FIELDS, ["name", "use_case_id"])
+    entries = csv_import.typed_catalog_records(records, fields).drop("header")
+    return entries.withColumn("entity_id", F.coalesce("entity_id", F.xxhash64("file", "record_no")))
 
 
 @dataclass(frozen=True)
-class CsvFiles:
+class CsvFiles(TableSource):
     """A source that takes the examples, the catalogue or both from CSV, and the rest elsewhere."""
 
     training: str | None = None
     catalog: str | None = None
     others: Data | None = None
-    training_header: Sequence[str] = TRAINING_CSV_FIELDS
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
+    def has(self, spark: SparkSession, name: str) -> bool:
+        """Whether there is such a table."""
+        is_csv = {"training_examples": self.training, "entity_catalog": self.catalog}.get(name)
+        return bool(is_csv or self.others and source_of(self.others).has(spark, name))
+
+    def records(self, spark: SparkSession, name: str) -> DataFrame:
         """The named table. Examples from CSV have no time of creation."""
         if name == "training_examples" and self.training:
-            examples = read_training_files(spark, self.training, self.training_header)
-            return examples.withColumn("created", F.lit(None).cast("timestamp"))
+            return materialize(read_training_files(spark, self.training))
         if name == "entity_catalog" and self.catalog:
             return read_catalog_files(spark, self.catalog)
         if self.others is None:
             raise ValueError(f"no source was given for the table {name}")
-        return read_table(spark, self.others, name)
+        return source_of(self.others).records(spark, name)

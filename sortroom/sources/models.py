@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sortroom.folders import materialize
+from sortroom.operators import intents
 from sortroom.operators.registry import MODELS_FOLDER
+from sortroom.operators.scaling import join_summary
 from sortroom.operators.tagger import Taggers
-from sortroom.sources.model_files import ModelFiles
-from sortroom.sources.versions import Versions
+from sortroom.sources.parted import Owners, PartedTable
+from sortroom.sources.versions import Versions, read_parquet
 from sortroom.sources.workspace import Workspace
 
 _COUNTS = "application_id bigint, use_case_id bigint, term string, n bigint, alpha double"
-_PARAMETERS = "feature int, tag string, n bigint, alpha double, correction double"
+_EXAMPLE = ["application_id", "example_id"]
+_COUNTED = "application_id bigint, example_id bigint, is_fresh boolean, version string"
+_PARAMETERS = "feature bigint, tag string, n bigint, alpha double, correction double"
 _PROFILE = (
     "struct<labels:array<string>,new_labels:array<string>,"
     "trained_on:bigint,examples_seen:bigint,runs:int,pretrained:boolean>"
@@ -22,20 +25,57 @@ _PROFILE = (
 _TAGGER_ROWS = f"use_case_id bigint, {_PARAMETERS}, profile {_PROFILE}"
 
 
-def classifier_store(workspace: Workspace) -> ModelFiles:
-    """The classifiers' counts, each under ``classifiers/app-<id>-classifier.model``."""
-    root, layout = workspace.root / MODELS_FOLDER, "classifiers/app-{}-classifier.model"
-    return ModelFiles(root, "classifier", layout, "application_id", _COUNTS)
+class ClassifierStore:
+    """The classifiers' counts, each under ``classifiers/app-<id>-classifier.model``.
+
+    The ids of the examples that a save has counted are committed with it, so none is merged twice.
+    A ``stream`` that meets each example once gives its name, and its own ids are not read again.
+    """
+
+    def __init__(self, workspace: Workspace, stream: str | None = None):
+        root, layout = workspace.root / MODELS_FOLDER, "classifiers/app-{}-classifier.model"
+        self._table = PartedTable(root, "classifier", layout, "application_id", _COUNTS)
+        self.saves = self._table.saves
+        self._note = f"examples-{stream or 'batch'}"
+        self._counted_by_others = materialize(self._counted(but=self._note)) if stream else None
+
+    def load(self, owners: Owners = None) -> DataFrame:
+        """The counts of some applications or of all."""
+        return self._table.load(owners)
+
+    def save(self, counts: DataFrame, rows: DataFrame, token: str | None = None) -> None:
+        """Replace classifiers with ones fitted afresh on ``rows``, unless the token is already in."""
+        self._save(counts, rows, token, is_fresh=True)
+
+    def merge(self, rows: DataFrame, token: str | None = None) -> None:
+        """Add to the classifiers those of some training rows that they have not counted yet."""
+        if not self.saves.has(token):
+            counted = self._counted() if self._counted_by_others is None else self._counted_by_others
+            new = materialize(rows.join(counted, _EXAMPLE, "anti").select(*_EXAMPLE, "use_case_id", "sentence"))
+            merged = intents.merge(self.load(new.select("application_id")), intents.fit(new))
+            self._save(merged, new, token, is_fresh=False)
 
+    def _save(self, counts: DataFrame, rows: DataFrame, token: str | None, is_fresh: bool) -> None:
+        ids = rows.select(*_EXAMPLE, F.lit(is_fresh).alias("is_fresh"))
+        self._table.save(counts, token, notes={self._note: ids})
 
-def _to_rows(taggers: Taggers) -> DataFrame:
+    def _counted(self, but: str | None = None) -> DataFrame:
+        """The examples of each classifier's last fresh fit, and those merged into it since."""
+        ids = read_parquet(self.saves.folder, self.saves.all_parts("examples-*", but), _COUNTED)
+        fits = ids.where("is_fresh").groupBy("application_id").agg(F.max("version").alias("fitted"))
+        ids = join_summary(ids, fits, "application_id", "left", spread_by="example_id")
+        return ids.where("fitted IS NULL OR version >= fitted").select(*_EXAMPLE)
+
+
+def tagger_rows(taggers: Taggers) -> DataFrame:
     """Taggers as one table: their parameters, and one more row for each profile."""
     details = F.struct(*taggers.profiles.drop("use_case_id").columns)
     profiles = taggers.profiles.select("use_case_id", details.alias("profile"))
     return taggers.parameters.unionByName(profiles, allowMissingColumns=True)
 
 
-def _from_rows(rows: DataFrame, base: DataFrame | None = None) -> Taggers:
+def taggers_in(rows: DataFrame, base: DataFrame | None = None) -> Taggers:
+    """The inverse of ``tagger_rows``."""
     is_profile = F.col("feature").isNull()
     profiles = rows.where(is_profile).select("use_case_id", "profile.*")
     return Taggers(profiles, rows.where(~is_profile).drop("profile"), base)
@@ -47,9 +87,9 @@ class TaggerStore:
     def __init__(self, workspace: Workspace, model_name: str):
         root = workspace.root / MODELS_FOLDER
         layout = f"usecases/{{}}/{model_name}/usecase_{{}}.model"
-        self._files = ModelFiles(root, model_name, layout, "use_case_id", _TAGGER_ROWS)
+        self.table = PartedTable(root, model_name, layout, "use_case_id", _TAGGER_ROWS)
         self.model_name = model_name
-        self.saves = self._files.saves
+        self.saves = self.table.saves
         self.base = workspace.table(f"{MODELS_FOLDER}/pretrained/{model_name}")
 
     def model_path(self) -> Column:
@@ -57,17 +97,33 @@ class TaggerStore:
         use_case = F.col("use_case_id").cast("string")
         return F.concat(F.lit("/usecases/"), use_case, F.lit(f"/{self.model_name}"))
 
-    def save(self, taggers: Taggers, token: str | None = None) -> None:
-        """Replace the taggers of these use cases, unless the token is already in."""
-        self._files.save(_to_rows(taggers), token)
+    def save(self, taggers: Taggers, token: str | None = None, released: bool = False) -> None:
+        """Save the newest taggers of these use cases, unless the token is already in.
+
+        ``released`` ones are being registered, and are served until the next release.
+        """
+        self.table.save(tagger_rows(taggers), token, pinned=released)
 
-    def load(self, owners: Collection[int] | None = None, token: str | None = None) -> Taggers:
+    def use_cases(self) -> DataFrame:
+        """The use cases that have a tagger."""
+        return self.table.manifest().select(F.col("owner").alias("use_case_id")).distinct()
+
+    def load(self, owners: Owners = None, token: str | None = None) -> Taggers:
         """The newest taggers of some use cases or of all, or those saved with a token."""
-        return _from_rows(self._files.load(owners, token), self.load_base())
+        return taggers_in(self.table.load(owners, token), self.load_base())
+
+    def load_served(self) -> Taggers:
+        """Each use case's released tagger, which the registry describes, or else its newest."""
+        return taggers_in(self.table.load_pinned(), self.load_base())
+
+    def try_load(self, owners: Owners) -> tuple[Taggers, DataFrame]:
+        """The newest taggers as far as they load, and the use cases with a ``load_error``."""
+        rows, errors = self.table.try_load(owners)
+        return taggers_in(rows, self.load_base()), errors
 
     def load_base(self) -> DataFrame | None:
         """The general tagger that pretrained taggers of this name build on, if there is one."""
-        return self.base.read(_PARAMETERS) if self.base.committed() else None
+        return self.base.read(_PARAMETERS) if self.base.newest() else None
 
 
 class TaggerDrafts:
@@ -78,8 +134,8 @@ class TaggerDrafts:
 
     def save(self, taggers: Taggers, token: str) -> None:
         """Store a state, unless its token is already in."""
-        self._states.write(_to_rows(taggers), token)
+        self._states.write(tagger_rows(taggers), token)
 
     def load(self, token: str) -> Taggers:
         """The state that was saved with a token."""
-        return _from_rows(self._states.read_version(token, _TAGGER_ROWS))
+        return taggers_in(self._states.read_version(token, _TAGGER_ROWS))

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
+from sortroom.folders import Folder, materialize
 from sortroom.operators import registry
 from sortroom.sources.schemas import SCHEMAS
 from sortroom.sources.versions import Versions, read_parquet, write_parquet
@@ -12,33 +16,51 @@ from sortroom.sources.workspace import Workspace
 _APPLIED = """
     save_id bigint, saved_at timestamp, use_case_id bigint, model_name string, inserts boolean
 """
+_HISTORY = """
+    use_case_id bigint, model_name string, inserted boolean, saves bigint,
+    latest struct<saved_at:timestamp,save_id:bigint>
+"""
 
 
 class RegistryStore:
     """The registry as it stands after the changes made in a workspace; at first, ``original``.
 
-    A version holds the whole table under ``rows``, and under ``saves`` the saves that led to it.
-    Both are committed together, so no save is ever applied twice or recorded without effect.
+    A version holds the whole table, the saves that led to it, and a summary of all earlier ones.
+    They are committed together, so no save is ever applied twice or recorded without effect.
+
+    A ``stream`` that drops repeated saves itself gives its name. Its own earlier saves are then
+    never read again, so a batch costs the same however many came before.
     """
 
-    def __init__(self, workspace: Workspace, original: DataFrame):
-        self._original = original
-        self._versions = Versions(workspace.root / "model_registry")
+    def __init__(self, workspace: Workspace, original: DataFrame, stream: str | None = None):
+        # A table that is not made of files may change between two readings.
+        self._is_live = not original.inputFiles()
+        self._original = materialize(original) if self._is_live else original
+        self.versions = Versions(workspace.root / "model_registry")
+        self._part = f"saves-{stream or 'batch'}"
+        self._applied_by_others = self._applied(but=self._part) if stream else None
 
     def read(self) -> DataFrame:
         """The present registry."""
-        folder, versions = self._versions.folder, self._versions.committed()
-        own = folder.glob(f"{versions[-1]}/rows") if versions else []
-        return read_parquet(folder, own, SCHEMAS["model_registry"]) if own else self._original
+        return self._newest("rows", SCHEMAS["model_registry"]) if self.has_changes() else self._original
+
+    def has_changes(self) -> bool:
+        """Whether the registry has parted from the original."""
+        return bool(self.versions.newest_parts("rows"))
+
+    def starting_point(self) -> DataFrame:
+        """The original as it was when the registry last parted from it."""
+        kept = self.versions.all_parts("start")[-1:]
+        return read_parquet(self.versions.folder, kept, SCHEMAS["model_registry"]) if kept else self._original
 
     def follow_original(self) -> None:
         """Go back to reading the original, once that has taken in the changes made here."""
-        with self._versions.new_version() as version:
-            version.touch("_FOLLOWS_ORIGINAL")
+        with self.versions.new_version() as version:
+            write_parquet(self.history(), version / "history")
 
     def history(self) -> DataFrame:
         """Per saved model, its number of saves, the latest one and whether they inserted it."""
-        return registry.save_history(self._applied())
+        return registry.save_history(self._newest("saves-*", _APPLIED), self._newest("history", _HISTORY))
 
     def inserts(self) -> DataFrame:
         """The applied saves whose model was not yet registered when they came in."""
@@ -46,21 +68,33 @@ class RegistryStore:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the registry and read it back."""
-        with self._versions.new_version() as version:
+        with self._new_version() as version:
             write_parquet(rows, version / "rows")
         return self.read()
 
-    def apply(self, saves: DataFrame) -> DataFrame:
+    def apply(self, saves: DataFrame, token: str | None = None) -> DataFrame:
         """Upsert valid, distinct saves, except those applied before, and read the result back."""
-        present = self.read()
-        unapplied = registry.mark_inserts(saves.join(self._applied(), "save_id", "anti"), present)
-        with self._versions.new_version() as version:
-            write_parquet(unapplied, version / "saves")
-            new_saves = read_parquet(version, ["saves"], saves.schema)
-            write_parquet(registry.upsert(present, new_saves, self.history()), version / "rows")
+        if not self.versions.has(token):
+            present = self.read()
+            applied = self._applied() if self._applied_by_others is None else self._applied_by_others
+            unapplied = registry.mark_inserts(saves.join(applied, "save_id", "anti"), present)
+            with self._new_version(token) as version:
+                write_parquet(unapplied, version / self._part)
+                new_saves = read_parquet(version, [self._part], saves.schema)
+                write_parquet(registry.upsert(present, new_saves, self.history()), version / "rows")
         return self.read()
 
-    def _applied(self) -> DataFrame:
-        folder, committed = self._versions.folder, set(self._versions.committed())
-        parts = [path for path in folder.glob("v*/saves") if path.partition("/")[0] in committed]
-        return read_parquet(folder, parts, _APPLIED)
+    @contextmanager
+    def _new_version(self, token: str | None = None) -> Iterator[Folder]:
+        with self.versions.new_version(token) as version:
+            if self.versions.newest():
+                write_parquet(self.history(), version / "history")
+            if self._is_live and not self.has_changes():
+                write_parquet(self._original, version / "start")
+            yield version
+
+    def _newest(self, part: str, schema: str) -> DataFrame:
+        return read_parquet(self.versions.folder, self.versions.newest_parts(part), schema)
+
+    def _applied(self, but: str | None = None) -> DataFrame:
+        return read_parquet(self.versions.folder, self.versions.all_parts("saves-*", but), _APPLIED)

@@ -2,37 +2,75 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
 from os import PathLike
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from sortroom.folders import Folder
 from sortroom.sources.schemas import SCHEMAS
 
 
-class TableSource(Protocol):
+class TableSource(ABC):
     """Anything that can supply the input tables."""
 
+    @abstractmethod
+    def has(self, spark: SparkSession, name: str) -> bool:
+        """Whether there is such a table."""
+
+    @abstractmethod
+    def records(self, spark: SparkSession, name: str) -> DataFrame:
+        """The named table. If it can have unreadable records, they come with a ``reject_reason``."""
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """The named table, with its declared schema."""
+        """The readable rows of the named table, with its declared schema."""
+        return readable_rows(self.records(spark, name), name)
+
+
+@dataclass(frozen=True)
+class ParquetFolder(TableSource):
+    """A folder that holds each table as ``<table>.parquet``."""
+
+    path: str | PathLike
+
+    def has(self, spark: SparkSession, name: str) -> bool:
+        """Whether there is such a table."""
+        return Folder(spark, str(self.path)).has(f"{name}.parquet")
 
+    def records(self, spark: SparkSession, name: str) -> DataFrame:
+        """The named table."""
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(self.path, name))
 
-# What a job reads from: a folder that holds ``<table>.parquet``, or another source.
+
+# What a job reads from: the path of a ``ParquetFolder``, or another source.
 Data = str | PathLike | TableSource
 
 
 def is_folder(data: Data) -> bool:
-    """Whether the tables are Parquet files in a folder."""
+    """Whether the tables are given by the path of a folder."""
     return isinstance(data, str | PathLike)
 
 
+def source_of(data: Data) -> TableSource:
+    """The source behind what a job was given."""
+    return ParquetFolder(data) if is_folder(data) else data
+
+
 def table_path(folder: str | PathLike, name: str) -> str:
     """The Parquet file or folder of a table."""
     return f"{folder}/{name}.parquet"
 
 
+def readable_rows(records: DataFrame, name: str) -> DataFrame:
+    """A table's records without those that have a ``reject_reason``."""
+    if "reject_reason" not in records.columns:
+        return records
+    return records.where(F.col("reject_reason").isNull()).select(StructType.fromDDL(SCHEMAS[name]).names)
+
+
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """The named table, with its declared schema."""
-    if is_folder(data):
-        return spark.read.schema(SCHEMAS[name]).parquet(table_path(data, name))
-    return data.read(spark, name)
+    return source_of(data).read(spark, name)

@@ -1,13 +1,13 @@
 """Parquet outputs that a stopped job cannot damage.
 
-Every write goes to a new numbered folder and counts only once a marker file is in it. Nothing is
+Every write goes to a new numbered folder and counts only once a marker file is in it. No data is
 overwritten or removed, so readers see the old state or the new one. A write may carry a *token*, a
 name for the change it makes, by which a restarted job finds out that the change is already in.
+Small notes lead to the newest version and to each token's, however many versions there are.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from sortroom.folders import Folder
 
 _MARKER = "_COMMITTED"
+_HINT = "_HIGHEST"
+_TOKENS = "_tokens"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -60,29 +62,63 @@ def write_parquet(rows: DataFrame, folder: Folder, partition_by: str | None = No
     rows.write.parquet(folder.path, partitionBy=partition_by)
 
 
+def _version_name(number: int) -> str:
+    return f"v{number:08d}"
+
+
 class Versions:
     """The numbered subfolders of one output."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
 
-    def committed(self, token: str | None = None) -> list[str]:
-        """The names of all finished versions, or of those with a token, oldest first."""
-        markers = self.folder.glob(f"v????????-{token or '*'}/{_MARKER}")
-        return [path.partition("/")[0] for path in markers]
+    def committed(self) -> list[str]:
+        """The names of all finished versions, oldest first."""
+        return [path.partition("/")[0] for path in self.folder.glob(f"v????????/{_MARKER}")]
+
+    def newest(self, token: str | None = None) -> str | None:
+        """The name of the last finished version, or of the one with a token. Nothing is listed."""
+        if token is None:
+            names = map(_version_name, range(self._highest_number(), 0, -1))
+        else:
+            names = self.folder.read_note(f"{_TOKENS}/{token}").split()
+        return next((name for name in names if self.folder.has(f"{name}/{_MARKER}")), None)
 
     def has(self, token: str | None) -> bool:
         """Whether a finished version carries this token."""
-        return token is not None and bool(self.committed(token))
+        return token is not None and self.newest(token) is not None
+
+    def newest_parts(self, pattern: str) -> list[str]:
+        """The paths of the matching subfolders of the last finished version."""
+        version = self.newest()
+        return self.folder.glob(f"{version}/{pattern}") if version else []
+
+    def all_parts(self, pattern: str, but: str | None = None) -> list[str]:
+        """The paths of the matching subfolders of all finished versions, but for those of one name."""
+        committed = set(self.committed())
+        paths = (path.split("/") for path in self.folder.glob(f"v????????/{pattern}"))
+        return [f"{version}/{part}" for version, part in paths if version in committed and part != but]
 
     @contextmanager
     def new_version(self, token: str | None = None) -> Iterator[Folder]:
         """Yield the folder to fill, and commit it if the block ends without an error."""
-        number = 1 + max((int(name[1:9]) for name in self.folder.glob("v*")), default=0)
-        version = self.folder / f"v{number:08d}-{token or uuid.uuid4().hex[:12]}"
+        number = self._highest_number() + 1
+        version = self.folder / _version_name(number)
         yield version
+        if token is not None:
+            self.folder.write_note(f"{_TOKENS}/{token}", version.name)
+        if number > 1:
+            self.folder.write_note(_HINT, str(number))
         version.touch(_MARKER)
 
+    def _highest_number(self) -> int:
+        """That of the last version that was begun. Writes that failed may lie beyond the hint."""
+        hint = self.folder.read_note(_HINT)
+        number = int(hint or max(self.folder.glob("v????????"), default="v0")[1:])
+        while self.folder.has(_version_name(number + 1)):
+            number += 1
+        return number
+
     def write(
         self, rows: DataFrame, token: str | None = None, partition_by: str | None = None
     ) -> None:
@@ -91,9 +127,10 @@ class Versions:
             with self.new_version(token) as version:
                 write_parquet(rows, version, partition_by)
 
-    def read_version(self, token: str, schema: StructType | str) -> DataFrame:
-        """The rows that were written with a token."""
-        return read_parquet(self.folder, self.committed(token), schema)
+    def read_version(self, token: str | None, schema: StructType | str | None = None) -> DataFrame:
+        """The rows that were written with a token, or without one the newest."""
+        version = self.newest(token)
+        return read_parquet(self.folder, [version] if version else [], schema)
 
 
 class SnapshotTable(Versions):
@@ -101,7 +138,7 @@ class SnapshotTable(Versions):
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The present content."""
-        return read_parquet(self.folder, self.committed()[-1:], schema)
+        return self.read_version(None, schema)
 
     def replace(
         self, rows: DataFrame, token: str | None = None, partition_by: str | None = None

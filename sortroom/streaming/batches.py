@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sortroom.folders import Folder
+from sortroom.folders import Folder, short_lived_scratch
 from sortroom.operators.scaling import add_up
 from sortroom.sources.schemas import SCHEMAS
 from sortroom.sources.tables import Data, is_folder, read_table, table_path
@@ -46,21 +44,6 @@ def replay_table(workspace: Workspace, data: Data, name: str, batches: int) -> D
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder.path)
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """The stream without the rows whose ``key``, which is never null, has come before.
-
-    Spark keeps the keys in its state store but does not combine copies before it shuffles them. So
-    each task first drops the copies it sees itself, lest a flood of them all go to one task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
-
-
 def start(
     stream: DataFrame,
     workspace: Workspace,
@@ -71,7 +54,8 @@ def start(
     """Call ``handle(rows, token)`` for every batch, at ``interval`` or until the input is used up.
 
     A batch is first stored under its token. So it is computed once however many tables it feeds, a
-    replay sees exactly the same rows, and its joins are planned adaptively with true sizes.
+    replay sees exactly the same rows, and its joins are planned adaptively with true sizes. Its
+    working data is removed once it is handled.
     """
     home = workspace.root / f"streams/{name}"
     arrivals = Versions(home / "batches")
@@ -82,7 +66,8 @@ def start(
             # Stateful steps commit their state only when the batch is read.
             batch.write.format("noop").mode("append").save()
         arrivals.write(batch, token)
-        handle(arrivals.read_version(token, batch.schema), token)
+        with short_lived_scratch():
+            handle(arrivals.read_version(token, batch.schema), token)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

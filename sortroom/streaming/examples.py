@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sortroom.operators import gold, intents, splits
-from sortroom.sources.models import classifier_store
+from sortroom.sources.models import ClassifierStore
 from sortroom.sources.tables import Data, read_table
 from sortroom.sources.workspace import OutputDir, Workspace
 from sortroom.streaming.batches import REPLAY_BATCHES, replay_table, start
@@ -56,15 +56,20 @@ def start_intake(
 def start_intent_training(
     examples: DataFrame, data: Data, workspace: Workspace, interval: str | None = None
 ) -> StreamingQuery:
-    """Merge every batch of examples into the saved classifiers of the applications it touches."""
-    use_cases, store = read_table(workspace.spark, data, "use_cases"), classifier_store(workspace)
+    """Merge every batch of examples into the saved classifiers of the applications it touches.
+
+    Examples that those have already counted, in this stream or in another job, are skipped.
+    """
+    use_cases, name = read_table(workspace.spark, data, "use_cases"), "intent-training"
+    store = ClassifierStore(workspace, stream=name)
 
     def handle(batch: DataFrame, token: str) -> None:
         rows = intents.usable_rows(intents.with_application(batch, use_cases))
         training, _ = splits.hold_out(rows)
-        store.save(intents.merge(store.load(), intents.fit(training)), token)
+        store.merge(training, token)
 
-    return start(examples.drop("entities"), workspace, "intent-training", handle, interval)
+    distinct = examples.drop("entities").dropDuplicates(["example_id"])
+    return start(distinct, workspace, name, handle, interval)
 
 
 def stream_annotation_intake(
@@ -91,4 +96,4 @@ def stream_intent_counts(
     workspace = Workspace(spark, output_dir)
     examples = replay_table(workspace, data, "training_examples", batches)
     start_intent_training(examples, data, workspace).awaitTermination()
-    return intents.with_class_sizes(classifier_store(workspace).load())
+    return intents.with_class_sizes(ClassifierStore(workspace).load())

@@ -10,25 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sortroom.folders import materialize
 from sortroom.operators import extraction, routing
 from sortroom.operators.builds import PLAIN_TAGGER
+from sortroom.operators.scaling import add_up
 from sortroom.plans.classifiers import saved_classifiers
 from sortroom.plans.taggers import saved_taggers
+from sortroom.sources.parted import PartedTable
 from sortroom.sources.tables import Data
 from sortroom.sources.workspace import OutputDir, Workspace
-from sortroom.streaming.batches import (
-    REPLAY_BATCHES,
-    add_to_totals,
-    first_deliveries,
-    replay_table,
-    start,
-)
+from sortroom.streaming.batches import REPLAY_BATCHES, replay_table, start
 
 ROUTED_TABLE = "live/routed_mails"
 ENTITIES_TABLE = "live/mail_entities"
 UNTAGGED_TABLE = "live/untagged_mails"
 VOLUME_TABLE = "live/routing_volume"
-_HOUR_KEY = ("use_case_id", "hour_start", "application_id")
+_HOUR_KEY = ("use_case_id", "hour_start", "application_id", "hour")
+_VOLUME = """
+    use_case_id bigint, hour_start timestamp, application_id bigint, hour bigint,
+    mails bigint, doubtful bigint, late bigint
+"""
 
 
 def start_routing(
@@ -40,7 +41,7 @@ def start_routing(
     def handle(batch: DataFrame, token: str) -> None:
         workspace.log(ROUTED_TABLE).append(routing.route(batch.drop("sent_at"), classifiers), token)
 
-    return start(first_deliveries(mails, "mail_id"), workspace, "routing", handle, interval)
+    return start(mails.dropDuplicates(["mail_id"]), workspace, "routing", handle, interval)
 
 
 def start_extraction(
@@ -52,14 +53,14 @@ def start_extraction(
 ) -> StreamingQuery:
     """Append every new mail's entities to ``ENTITIES_TABLE``, or the mail to ``UNTAGGED_TABLE``."""
     classifiers = saved_classifiers(workspace, data).materialized()
-    taggers = saved_taggers(workspace, data, model_name).materialized()
+    taggers = saved_taggers(workspace, data, model_name)
 
     def handle(batch: DataFrame, token: str) -> None:
         tagged, untagged = extraction.route_and_extract(batch, classifiers, taggers)
         workspace.log(ENTITIES_TABLE).append(tagged.drop("application_id"), token)
         workspace.log(UNTAGGED_TABLE).append(untagged, token)
 
-    return start(first_deliveries(mails, "mail_id"), workspace, "extraction", handle, interval)
+    return start(mails.dropDuplicates(["mail_id"]), workspace, "extraction", handle, interval)
 
 
 def _hourly_volume(routed: DataFrame) -> DataFrame:
@@ -69,6 +70,7 @@ def _hourly_volume(routed: DataFrame) -> DataFrame:
     return (
         routed.where(F.col("use_case_id").isNotNull())
         .withColumn("hour_start", hour)
+        .withColumn("hour", F.expr("unix_seconds(hour_start) DIV 3600"))
         .groupBy(*_HOUR_KEY)
         .agg(
             F.count("*").alias("mails"),
@@ -78,17 +80,25 @@ def _hourly_volume(routed: DataFrame) -> DataFrame:
     )
 
 
+def volume_table(workspace: Workspace) -> PartedTable:
+    """``VOLUME_TABLE``, which has a part for each ``hour`` since 1970."""
+    return PartedTable(workspace.root / VOLUME_TABLE, "hours", "hours/{}", "hour", _VOLUME)
+
+
 def start_volume_counts(
     mails: DataFrame, data: Data, workspace: Workspace, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``VOLUME_TABLE`` current: routed mails per use case and hour of sending."""
-    classifiers = saved_classifiers(workspace, data).materialized()
+    """Keep ``VOLUME_TABLE`` current: routed mails per use case and hour of sending.
+
+    A batch rewrites only the hours that it has mails of, however long ago they are.
+    """
+    classifiers, table = saved_classifiers(workspace, data).materialized(), volume_table(workspace)
 
     def handle(batch: DataFrame, token: str) -> None:
-        volume = _hourly_volume(routing.route(batch, classifiers))
-        add_to_totals(workspace.table(VOLUME_TABLE), volume, _HOUR_KEY, token)
+        volume = materialize(_hourly_volume(routing.route(batch, classifiers)))
+        table.save(add_up([table.load(volume.select("hour")), volume], _HOUR_KEY), token)
 
-    return start(first_deliveries(mails, "mail_id"), workspace, "volume", handle, interval)
+    return start(mails.dropDuplicates(["mail_id"]), workspace, "volume", handle, interval)
 
 
 def stream_route_mails(
@@ -128,4 +138,4 @@ def stream_routing_volume(
     workspace = Workspace(spark, output_dir)
     mails = replay_table(workspace, data, "inbox_mails", batches)
     start_volume_counts(mails, data, workspace).awaitTermination()
-    return workspace.table(VOLUME_TABLE).read()
+    return volume_table(workspace).load().drop("hour")

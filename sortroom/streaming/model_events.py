@@ -12,13 +12,7 @@ from sortroom.plans import inputs
 from sortroom.sources.registry_store import RegistryStore
 from sortroom.sources.tables import Data, read_table
 from sortroom.sources.workspace import OutputDir, Workspace
-from sortroom.streaming.batches import (
-    REPLAY_BATCHES,
-    add_to_totals,
-    first_deliveries,
-    replay_table,
-    start,
-)
+from sortroom.streaming.batches import REPLAY_BATCHES, add_to_totals, replay_table, start
 
 CELLS_TABLE = "live/confusion_cells"
 REJECTED_HYPOTHESES_TABLE = "live/quarantine/hypotheses"
@@ -26,17 +20,19 @@ REJECTED_SAVES_TABLE = "live/quarantine/model_saves"
 
 
 def start_registry_upserts(
-    saves: DataFrame, store: RegistryStore, workspace: Workspace, interval: str | None = None
+    saves: DataFrame, data: Data, workspace: Workspace, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert save requests, which may come late, out of order or twice, into a registry."""
+    """Upsert save requests, which may come late, out of order or twice, into the registry."""
+    name, original = "registry", read_table(workspace.spark, data, "model_registry")
+    store = RegistryStore(workspace, original, stream=name)
     is_valid = F.col("reject_reason").isNull()
 
     def handle(batch: DataFrame, token: str) -> None:
         checked = registry.check_saves(batch)
         workspace.log(REJECTED_SAVES_TABLE).append(checked.where(~is_valid), token)
-        store.apply(checked.where(is_valid))
+        store.apply(checked.where(is_valid), token)
 
-    return start(first_deliveries(saves, "save_id"), workspace, "registry", handle, interval)
+    return start(saves.dropDuplicates(["save_id"]), workspace, name, handle, interval)
 
 
 def start_confusion_counts(
@@ -64,9 +60,9 @@ def stream_registry_upsert(
     Each save raises its model's version once. One that comes late overwrites no newer figures.
     """
     workspace = Workspace(spark, output_dir)
-    store = RegistryStore(workspace, read_table(spark, data, "model_registry"))
     saves = replay_table(workspace, data, "model_saves", batches)
-    start_registry_upserts(saves, store, workspace).awaitTermination()
+    start_registry_upserts(saves, data, workspace).awaitTermination()
+    store = RegistryStore(workspace, read_table(spark, data, "model_registry"))
     rows = store.read()
     return (
         rows.join(registry.registered_rows(rows), "model_id", "semi")

@@ -11,6 +11,15 @@ from sortroom.session import build_session
 from tests import awkward_tables
 from tests.support import write_tables
 
+# On small tables, the optimising compiler costs more time than it saves, and so does the usual way
+# of starting the process that Hadoop runs for each local file.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=vfork",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,8 +27,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(home / "checkpoints"),
         "spark.driver.memory": "6g",
-        # On small tables, the optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
     }
@@ -38,6 +46,7 @@ def large_scale_spark(spark):
     session.conf.set("spark.sql.shuffle.partitions", "5")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     session.conf.set("spark.sql.ansi.enabled", "false")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     return session
 
 

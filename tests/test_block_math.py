@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sortroom.functions.features import PRIOR_FEATURE, SLOTS
+from sortroom.functions.features import PRIOR_FEATURE
 from sortroom.operators import block_math, path_search
 
 TAG_SETS = [["O"], ["O", "B-a"], ["O", "B-a", "B-b", "I-a"], ["O", "B-", "B-b", "I-", "I-b"]]
@@ -35,12 +35,14 @@ def test_best_paths_are_the_exact_best(tags, lengths, width, max_gap, spread, se
     paths, gaps = path_search.best_paths(scores, np.array(lengths), tags, width, max_gap)
     single, _ = path_search.best_paths(scores, np.array(lengths), tags, 1, max_gap)
     assert (paths[:, 0] == single[:, 0]).all()
+    log_totals = path_search.log_totals(scores, np.array(lengths), tags)
     for text, (end, length) in enumerate(zip(np.cumsum(lengths), lengths)):
         own = scores[end - length : end]
         every = itertools.product(range(len(tags)), repeat=length)
         valid = (path for path in every if is_valid(path, tags))
         totals = {path: sum(own[i, tag] for i, tag in enumerate(path)) for path in valid}
         best = max(totals.values())
+        assert log_totals[text] == pytest.approx(np.logaddexp.reduce(np.array([*totals.values()], float)))
         expected = sorted(best - total for total in totals.values() if best - total <= max_gap)
         used = np.flatnonzero(gaps[text] <= max_gap)
         found = [tuple(paths[end - length : end, beam]) for beam in used]
@@ -54,22 +56,21 @@ def parameter(feature, tag, n, kept):
 
 
 SIZES = [parameter(PRIOR_FEATURE, "O", 5, [5, 5]), parameter(PRIOR_FEATURE, "B-Day", 1, [1, 1])]
-DAY_FEATURE = [parameter(SLOTS + 11, "B-Day", 1, [1, 0])]
-# Sizes 6 and 2 give the odds 1/3; word slot 11 multiplies them by the root of 1 + 1 / (0.1 * 2/8).
+DAY_FEATURE = [parameter(89, "B-Day", 1, [1, 0])]
+# Sizes 6 and 2 give the odds 1/3; word slot 88 multiplies them by the root of 1 + 1 / (0.1 * 2/8).
 DAY_ODDS = math.sqrt(41) / 3
 DAY = {"start_pos": 4, "end_pos": 7, "label": "Day"}
 
 
-def text_row(use_case, pretrained=False):
+def text_row(use_case):
     return {
         "use_case_id": use_case,
         "parameters": None,
-        "slots": {"prior": [0, 0], "word": [99, 11]},
+        "slots": {"prior": [0, 0], "word": [-16, 88]},
         "token_sizes": [3, 3],
         "spaced_sizes": [3, 4],
         "tags": ["O", "B-Day"],
         "text": "for Mon",
-        "pretrained": pretrained,
     }
 
 
@@ -94,23 +95,31 @@ def test_expectations_add_up_the_probabilities_of_a_features_tokens():
     found = {(r["feature"], r["tag"]): r["expected"] for r in run(block_math.examine) if r["tag"]}
     day = DAY_ODDS / (1 + DAY_ODDS)
     sizes = {(PRIOR_FEATURE, "B-Day"): 0.25 + day, (PRIOR_FEATURE, "O"): 1.75 - day}
-    assert found == pytest.approx({(SLOTS + 11, "B-Day"): day, **sizes}, abs=1e-4)
+    assert found == pytest.approx({(89, "B-Day"): day, **sizes}, abs=1e-4)
 
 
-def test_decoding_gives_the_probability_of_the_whole_tagging():
-    (row,) = run(partial(block_math.decode, width=16, density=0.0001))
+@pytest.mark.parametrize("width", [1, 2, 16])
+def test_decoding_gives_the_probability_of_the_whole_tagging(width):
+    (row,) = run(partial(block_math.decode, width=width, density=0.0001))
     best, *others = row["hypotheses"]
-    assert (best["entities"], len(others)) == ([DAY], 3)
+    assert (best["entities"], len(others)) == ([DAY], min(3, width - 1))
     assert best["score"] == pytest.approx(0.75 * DAY_ODDS / (1 + DAY_ODDS), abs=1e-4)
 
 
+def test_a_very_long_doubtful_text_keeps_positive_scores():
+    long_text = text_row(1) | {name: text_row(1)[name] * 3_000 for name in ("token_sizes", "spaced_sizes")}
+    long_text["slots"] = {name: slots * 3_000 for name, slots in long_text["slots"].items()}
+    given_rows = [tagger_row(1, SIZES + DAY_FEATURE), long_text]
+    (row,) = run(partial(block_math.decode, width=16, density=0.0001), given_rows)
+    assert [0 < hypothesis["score"] < 1e-200 for hypothesis in row["hypotheses"]] == [True] * 16
+
+
 @pytest.mark.parametrize("batch_size", [1, 2, 3, 100])
 @pytest.mark.parametrize("block_scores", [1, 1000])
 def test_each_text_meets_its_own_tagger_however_rows_are_cut(monkeypatch, batch_size, block_scores):
     monkeypatch.setattr(block_math, "_BLOCK_SCORES", block_scores)
-    rows = [tagger_row(None, DAY_FEATURE)]
-    rows += [tagger_row(1, SIZES), tagger_row(1, DAY_FEATURE), text_row(1), text_row(1)]
+    rows = [tagger_row(1, SIZES), tagger_row(1, DAY_FEATURE), text_row(1), text_row(1)]
     rows += [tagger_row(2, SIZES + DAY_FEATURE), text_row(3)]
-    rows += [tagger_row(4, SIZES), text_row(4), tagger_row(5, SIZES), text_row(5, pretrained=True)]
+    rows += [tagger_row(4, SIZES), text_row(4), tagger_row(5, DAY_FEATURE + SIZES), text_row(5)]
     decoded = run(partial(block_math.decode, width=1, density=1.0), rows, batch_size)
     assert [row["hypotheses"][0]["entities"] for row in decoded] == [[DAY], [DAY], [], [], [DAY]]

@@ -8,7 +8,7 @@ import pytest
 from sortroom.__main__ import main
 from sortroom.jobs import all_jobs
 from sortroom.plans import classifiers, evaluation, inbox, registry_upkeep, training_sets
-from sortroom.sources.models import classifier_store
+from sortroom.sources.models import ClassifierStore
 from sortroom.sources.registry_store import RegistryStore
 from sortroom.sources.tables import read_table
 from sortroom.sources.workspace import Workspace
@@ -85,7 +85,7 @@ def test_one_owners_rows_can_be_read_alone(spark, awkward_data, tmp_path, job, t
 
 def test_retraining_one_application_leaves_the_others(spark, awkward_data, tmp_path, workspace):
     classifiers.train_intent_classifiers(spark, awkward_data, output_dir=tmp_path)
-    others = rows(classifier_store(workspace).load().where("application_id != 1"))
+    others = rows(ClassifierStore(workspace).load().where("application_id != 1"))
     newer = write_tables(
         tmp_path / "newer",
         use_cases=[(1, 1), (5, -2)],
@@ -96,7 +96,7 @@ def test_retraining_one_application_leaves_the_others(spark, awkward_data, tmp_p
     )
     assert values(trained, "application_id", "term") == [(1, "fresh")]
     assert (tmp_path / "modelfiles/classifiers/app--2-classifier.model").is_dir()
-    assert_same_rows(rows(classifier_store(workspace).load().where("application_id != 1")), others)
+    assert_same_rows(rows(ClassifierStore(workspace).load().where("application_id != 1")), others)
 
 
 def test_routing_uses_the_saved_smoothing(spark, sample_data, tmp_path):

@@ -6,18 +6,28 @@ from decimal import Decimal
 
 import pytest
 
-from sortroom.plans import build_queue, evaluation, inbox, releases
-from sortroom.sources.models import TaggerStore, classifier_store
+from sortroom.plans import evaluation, inbox, releases, taggers
+from sortroom.sources.models import TaggerStore
 from sortroom.sources.registry_store import RegistryStore
 from sortroom.sources.released import Released
 from sortroom.sources.tables import read_table
 from sortroom.sources.workspace import Workspace
-from tests.support import grouped, keyed, rows, sql_rows, table_rows, utc, values, write_tables
+from tests.support import (
+    assert_same_rows,
+    grouped,
+    keyed,
+    rows,
+    sql_rows,
+    table_rows,
+    utc,
+    values,
+    write_tables,
+)
 
 CLOCK = utc(2025, 2, 3, 4, 5, 6, 700000)
 
 
-def released_tables(spark, data, folder, model_name):
+def released_tables(spark, data, folder):
     """The input tables, with the registry and predictions that a release wrote."""
     workspace = Workspace(spark, folder)
     store = RegistryStore(workspace, read_table(spark, data, "model_registry"))
@@ -26,7 +36,7 @@ def released_tables(spark, data, folder, model_name):
         training_examples=table_rows(data, "training_examples"),
         entity_catalog=table_rows(data, "entity_catalog"),
         model_registry=rows(store.read()),
-        predicted_docs=rows(workspace.table(f"predicted_docs/{model_name}").read()),
+        predicted_docs=rows(workspace.table("predicted_docs").read()),
     )
 
 
@@ -41,7 +51,7 @@ def test_registered_figures_agree_with_the_written_hypotheses(
 ):
     spark = large_scale_spark
     job = releases.train_evaluate_register(spark, awkward_data, saved_at=CLOCK, output_dir=tmp_path)
-    after = released_tables(spark, awkward_data, tmp_path, "Model1")
+    after = released_tables(spark, awkward_data, tmp_path)
     before, stored = first_rows(awkward_data, "Model1"), first_rows(after, "Model1")
     metrics = keyed(sql_rows(after, "model_metrics"), "model_id")
     spans = keyed([row for row in sql_rows(after, "span_scores") if row["is_total"]], "model_id")
@@ -92,7 +102,7 @@ def test_releases_of_other_use_cases_at_the_same_time_stay_apart(spark, awkward_
 
 def test_sweep_releases_its_best_tagger(spark, sample_data, tmp_path):
     grid = rows(releases.sweep_entity_taggers(spark, sample_data, output_dir=tmp_path))
-    after = released_tables(spark, sample_data, tmp_path, "Model2")
+    after = released_tables(spark, sample_data, tmp_path)
     stored = first_rows(after, "Model2")
     spans = keyed([row for row in sql_rows(after, "span_scores") if row["is_total"]], "model_id")
     sizes = Counter(row["use_case_id"] for row in sql_rows(sample_data, "sound_examples"))
@@ -111,26 +121,47 @@ def test_swept_taggers_cannot_serve_before_their_release(spark, awkward_data):
         inbox.route_and_extract_mails(spark, awkward_data, model_name="Model2")
 
 
-def test_builds_save_what_they_built_and_tell_of_each_step(spark, awkward_data, tmp_path):
-    steps = rows(build_queue.run_model_builds(spark, awkward_data, output_dir=tmp_path))
-    workspace, requests = Workspace(spark, tmp_path), table_rows(awkward_data, "build_requests")
-    requested = keyed(requests, "build_id")
-    built = grouped([step for step in steps if step["outcome"] == "built"], "model_name")
-    for name, owner, saved in (
-        ("classifier", "application_id", classifier_store(workspace).load()),
-        ("Model1", "use_case_id", TaggerStore(workspace, "Model1").load().profiles),
-        ("Model2", "use_case_id", TaggerStore(workspace, "Model2").load().profiles),
-    ):
-        owners = {requested[step["build_id"]][owner] for step in built[name]}
-        assert {row[owner] for row in rows(saved)} == owners
-
-    failed = {step["build_id"] for step in steps if step["outcome"] == "failed"}
-    outcomes = {(i, None): "failed" if i in failed else "built" for i in requested}
-    attempted = [step for step in steps if step["outcome"] != "not_run"]
-    outcomes |= {(step["build_id"], step["step"]): step["outcome"] for step in attempted}
-    status = keyed(rows(workspace.log("build_status").read()), "build_id", "step", "event")
-    assert len(status) == 2 * len(outcomes)
-    for (build, step), outcome in outcomes.items():
-        started, finished = status[build, step, "started"], status[build, step, "finished"]
-        assert finished["outcome"] == outcome and started["recorded_at"] <= finished["recorded_at"]
-        assert (finished["reason"] is not None) == (outcome == "failed")
+def test_prediction_ids_are_unique_and_rise_with_each_release(spark, awkward_data, tmp_path):
+    highest = max(row["prediction_id"] for row in table_rows(awkward_data, "predicted_docs"))
+    size = len(grouped(sql_rows(awkward_data, "sound_examples"), "use_case_id")[2])
+    for job in (releases.train_evaluate_register, releases.sweep_entity_taggers):
+        job(spark, awkward_data, use_case_ids=[2], output_dir=tmp_path)
+    stored = values(Released(tmp_path, awkward_data).read(spark, "predicted_docs"), "prediction_id", "model_id")
+    assert [i for i, _ in stored] == list(range(highest + 1, highest + 1 + 2 * size))
+    assert len({model for _, model in stored[:size]}) == 1
+
+    workspace = Workspace(spark, tmp_path)
+
+    def served(name):
+        return rows(taggers.saved_taggers(workspace, awkward_data, name).parameters.where("use_case_id = 2"))
+
+    registered = served("Model1"), served("Model2")
+    adapted = taggers.finetune_pretrained_taggers(spark, awkward_data, output_dir=tmp_path)
+    assert values(adapted.where("NOT is_new").select("use_case_id"), "use_case_id") == [(2,), (2,)]
+    taggers.train_entity_taggers(spark, awkward_data, use_case_ids=[2], output_dir=tmp_path)
+    assert_same_rows(served("Model1"), registered[0])
+    assert_same_rows(rows(TaggerStore(workspace, "Model2").load([2]).parameters), registered[1])
+
+
+def test_only_stale_taggers_are_retrained_and_only_once(spark, awkward_data, tmp_path):
+    found = keyed(rows(releases.retrain_stale_models(spark, awkward_data, output_dir=tmp_path)), "model_id")
+    after = released_tables(spark, awkward_data, tmp_path)
+    stale = {row["model_id"]: row for row in sql_rows(awkward_data, "stale_models") if row["needs_retraining"]}
+    firsts = {row["model_id"] for name in ("Model1", "Model2") for row in first_rows(awkward_data, name).values()}
+    old_rows, new_rows = (keyed(table_rows(d, "model_registry"), "model_id") for d in (awkward_data, after))
+    old_figures, new_figures = (keyed(sql_rows(d, "model_metrics"), "model_id") for d in (awkward_data, after))
+    old_ids, new_ids = (keyed(table_rows(d, "predicted_docs"), "prediction_id") for d in (awkward_data, after))
+    due = stale.keys() & firsts
+    assert due and found.keys() == old_figures.keys()
+    assert {i for i, row in old_ids.items() if row["model_id"] not in due} == old_ids.keys() & new_ids.keys()
+    for model, row in found.items():
+        old, new = old_rows[model], new_rows[model]
+        assert row["retrained"] == (model in due) == (old != new)
+        assert row["previous_efficiency"] == pytest.approx(old_figures[model]["efficiency"])
+        assert row["efficiency"] == pytest.approx(new_figures[model]["efficiency"])
+        if model in due:
+            assert row["predictions"] == stale[model]["examples"] and row["first_prediction_id"] > max(old_ids)
+            assert row["model_version"] == (old["model_version"] and old["model_version"] + Decimal("0.1"))
+            assert (new["threshold"], new["efficiency"]) == (old["threshold"], pytest.approx(row["efficiency"]))
+    again = releases.retrain_stale_models(spark, awkward_data, output_dir=tmp_path)
+    assert_same_rows(rows(again), list(found.values()))

@@ -1,12 +1,14 @@
 """A job that is stopped just before any of its commits and started again does everything once."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from sortroom.folders import Folder
 from sortroom.jobs import all_jobs
+from sortroom.operators import sweep
 from sortroom.sources.models import TaggerStore
 from sortroom.sources.workspace import Workspace
 from sortroom.streaming import examples, mail, model_events
@@ -125,7 +127,14 @@ def test_training_ends_as_if_never_stopped(
 def test_builds_repeat_no_training_and_no_status(awkward_data, run_with_stops, workspace):
     steps = run_with_stops("run_model_builds", ["build_status", "saves/Model2"])
     assert_same_rows(steps, sql_rows(awkward_data, "run_model_builds"))
-    status = keyed(rows(workspace.log("build_status").read()), "build_id", "step", "event")
-    events = Counter(event for _, _, event in status)
-    assert events["started"] == events["finished"]
-    assert len(TaggerStore(workspace, "Model1").saves.committed()) == 1
+    status = keyed(rows(workspace.log("build_status").read()), "build_id", "step", "completed")
+    ends = Counter(completed for _, _, completed in status)
+    assert ends[False] == ends[True]
+    assert {row["runs"] for row in rows(TaggerStore(workspace, "Model1").load().profiles)} == {1}
+
+
+def test_a_restarted_sweep_skips_the_grid(run_with_stops, monkeypatch):
+    sweeps = Mock(wraps=sweep.sweep)
+    monkeypatch.setattr(sweep, "sweep", sweeps)
+    grid = run_with_stops("sweep_entity_taggers", ["evaluations"], use_case_ids=[2])
+    assert (len(grid), sweeps.call_count) == (160, 1)

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from sortroom.functions.features import features_of
 from sortroom.jobs import all_jobs
 from sortroom.operators import scaling
 from sortroom.operators.placement import PARTITION, look_up_terms, side_by_side
@@ -108,6 +109,38 @@ def test_texts_are_placed_evenly_and_each_behind_its_whole_tagger(spark):
     assert len(received) <= owners.count() + 8
 
 
+def test_a_partition_gets_only_the_parameters_that_it_can_use(large_scale_spark):
+    texts = large_scale_spark.sql("SELECT 1L example_id, 1L use_case_id, 'Pay 9' sentence")
+    used = texts.select("use_case_id", F.explode(features_of(F.col("sentence"))).alias("feature"))
+    unused = large_scale_spark.range(8, 50_000).selectExpr("1L use_case_id", "id feature")
+    own = used.distinct().unionByName(unused).withColumn("tag", F.lit("O"))
+    base = own.drop("use_case_id").withColumn("tag", F.explode(F.lit(["B-Fee", "B-Foreign"])))
+    placed = side_by_side(texts, own, base, texts.select("use_case_id", F.lit("B-Fee").alias("tag")))
+    received = values(placed.select(F.inline("parameters")), "feature", "tag")
+    assert received == [(f, tag) for (f,) in values(used.distinct(), "feature") for tag in ("B-Fee", "O")]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("advanced_view", "predicted_docs"), ("basic_view", "predicted_docs"), ("route_and_extract_mails", "inbox_mails")],
+)
+def test_the_largest_table_is_scanned_once(large_scale_spark, awkward_data, monkeypatch, name, table):
+    writer, scans = type(large_scale_spark.range(0).write), []
+    write = writer.parquet
+
+    def note_scans(frame):
+        plan = frame._jdf.queryExecution().sparkPlan().toString()
+        scans.extend(line for line in plan.splitlines() if f"/{table}.parquet" in line)
+
+    def noting_write(self, *arguments, **options):
+        note_scans(self._df)
+        write(self, *arguments, **options)
+
+    monkeypatch.setattr(writer, "parquet", noting_write)
+    note_scans(JOBS[name](large_scale_spark, awkward_data))
+    assert len(scans) == 1
+
+
 def test_terms_meet_a_large_vocabulary_without_being_shuffled(large_scale_spark, plan_of):
     owner = F.nullif(F.col("use_case_id"), F.lit(1))
     texts = lopsided(large_scale_spark, 3_000).withColumns(

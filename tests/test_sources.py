@@ -1,14 +1,17 @@
 """CSV files and the SQL database as sources. The file contents are made up for the tests."""
 
 import csv
+import io
+import random
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from sortroom.__main__ import main
-from sortroom.plans import corpus, exchange, registry_upkeep, releases
+from sortroom.plans import corpus, evaluation, exchange, onboarding, registry_upkeep, releases
 from sortroom.sources.csv_files import CsvFiles
+from sortroom.sources.csv_scan import scan_records
 from sortroom.sources.database import Database
 from sortroom.sources.registry_store import RegistryStore
 from sortroom.sources.tables import read_table
@@ -53,16 +56,50 @@ def test_jobs_run_on_csv_files(spark, tmp_path, line_end):
 def test_command_line_reads_csv_files_with_further_fields(spark, tmp_path):
     header = ["use_case_id", "status", "entities", "sentence", "id"]
     (tmp_path / "wide.csv").write_text(",".join(header) + "\n3,t,\"[(4, 5, 'Fee')]\",Pay 9,1\n")
-    files = ["--training-csv", f"{tmp_path}/wide.csv", "--training-header", *header]
+    files = ["--training-csv", f"{tmp_path}/wide.csv"]
     main(["gold_spans", str(tmp_path), "--result", f"{tmp_path}/result", *files])
     result = spark.read.parquet(f"{tmp_path}/result")
     assert values(result, "example_id", "use_case_id", "ent_text") == [(1, 3, "9")]
 
 
-def test_a_wrong_header_fails_the_read(spark, tmp_path):
-    (tmp_path / "swapped.csv").write_text("id,entities,sentence,use_case_id\n1,[],hello,3\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        CsvFiles(str(tmp_path)).read(spark, "training_examples").collect()
+def test_records_are_found_however_a_file_is_split(spark, tmp_path):
+    chance, text = random.Random(5), io.StringIO()
+    fields = [["".join(chance.choices('a,"\n\n\r', k=chance.choice([0, 3, 40]))) for _ in "ab"] for _ in range(60)]
+    csv.writer(text).writerows([["a", "b"], *fields, ["x\n" * 300, "y"]])
+    (tmp_path / "one.dat").write_bytes(text.getvalue().encode() + b'stray " quote\r\nlast,"open')
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 120)
+    found = scan_records(session, f"{tmp_path}/one.dat")
+    *whole, stray, cut = [record for _, record in values(found, "record_no", "csv_text")]
+    assert [next(csv.reader([record])) for record in whole] == [*fields, ["x\n" * 300, "y"]]
+    assert (stray, cut) == ('stray " quote', 'last,"open')
+
+
+def test_an_application_is_set_up_from_mixed_files_alone(spark, tmp_path):
+    files = {
+        "a.csv": "use_case_id,entities,sentence\n" + "1,\"[(4, 7, 'Fee')]\",pay fee\n" * 5 + "x,[],hm\ncut",
+        "b.csv": "sentence,note,use_case_id\r\n" + '"server\r\ndown",,2\r\n' * 5 + ",,2\r\n",
+        "c.csv": "text,intent\nhello,1\n",
+    }
+    (tmp_path / "in").mkdir()
+    for name, content in files.items():
+        (tmp_path / "in" / name).write_bytes(content.encode("utf-8-sig"))
+    found = onboarding.train_from_csv_files(spark, f"{tmp_path}/in", application_id=7, output_dir=tmp_path)
+    assert values(found, *found.columns) == [(7, 11, 3, 95, 8, 2, 2, 1, 5, 5, 5)]
+    rejected = Workspace(spark, tmp_path).table("quarantine/training_examples_files").read()
+    assert values(rejected, "csv_text", "reject_reason") == [
+        ("cut", "bad_record"), ("hello,1", "bad_header"), ("x,[],hm", "bad_use_case"),
+    ]
+    assert (tmp_path / "modelfiles/classifiers/app-7-classifier.model").is_dir()
+    assert (tmp_path / "modelfiles/usecases/1/Model1/usecase_1.model").is_dir()
+
+
+def test_a_job_on_csv_files_quarantines_their_bad_records(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('id,sentence,entities,use_case_id\n1,ok,[],3\n2,a"b,[],3\nx,b,[],3\n')
+    judged = corpus.validate_training_examples(spark, CsvFiles(f"{tmp_path}/t.csv"), output_dir=tmp_path)
+    rejected = Workspace(spark, tmp_path).table("quarantine/training_examples_files").read()
+    assert values(judged, "example_id") == [(1,)]
+    assert values(rejected, "record_no", "reject_reason") == [(2, "bad_record"), (3, "bad_id")]
 
 
 @pytest.fixture
@@ -99,6 +136,23 @@ def test_release_writes_the_registry_back_once(spark, awkward_data, database, tm
         )
         assert values(found, *columns) == values(expected, *columns)
         assert_same_rows(rows(database.read(spark, "model_registry")), rows(registry))
+    judged = evaluation.model_metrics(spark, database).where("total > 0")
+    assert values(judged, "use_case_id", "efficiency") == values(expected.where("total > 0"), "use_case_id", "efficiency")
+
+
+def test_what_others_write_during_a_release_survives_it(spark, awkward_data, database, tmp_path):
+    releases.train_evaluate_register(spark, database, use_case_ids=[1, 10], output_dir=tmp_path)
+    before = read_table(spark, awkward_data, "model_registry")
+    (next_id,) = before.agg(F.max("model_id") + 1).first()
+    changed = before.where("model_id = 2").withColumn("description", F.lit("by others"))
+    inserted = changed.withColumns({"model_id": F.lit(next_id), "use_case_id": F.lit(77)})
+    database.merge(changed.unionByName(inserted), "model_registry")
+    registry_upkeep.publish_registry(Workspace(spark, tmp_path), database)
+    after = database.read(spark, "model_registry")
+    assert [i for i, text in values(after, "model_id", "description") if text == "by others"] == [2, next_id]
+    assert values(after.where("use_case_id = 10"), "model_id") == [(next_id + 1,)]
+    predicting = database.read(spark, "predicted_docs").select("model_id").distinct()
+    assert values(predicting, "model_id") == [(-2,), (next_id + 1,)]
 
 
 def test_a_reused_workspace_keeps_what_others_changed(spark, awkward_data, database, tmp_path):

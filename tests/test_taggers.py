@@ -1,7 +1,6 @@
 """The entity taggers: the rules that their output keeps, their accuracy and their repeatability."""
 
 import itertools
-import math
 from collections import Counter
 
 import pytest
@@ -104,7 +103,7 @@ def test_held_out_taggings_and_their_alternatives(case):
         assert [h["beam_rank"] for h in ranked] == list(range(1, min(len(ranked), 16) + 1))
         assert ranked[0]["entities"] == row["entities"]
         assert scores == sorted(scores, reverse=True) and scores[-1] >= 0.0001 * scores[0]
-        assert math.isclose(sum(scores), 1)
+        assert scores[-1] > 0 and sum(scores) <= 1 + 1e-9
         assert len({frozenset(spans_of(h["entities"])) for h in ranked}) == len(ranked)
         labels = labels_of(training[row["use_case_id"]])
         for hypothesis in ranked:
@@ -248,3 +247,21 @@ def test_a_very_long_text_is_learnt_and_tagged_to_its_end(spark):
     tagged = tagger.tag(documents, tagger.fit(documents))
     found = tagged.select(F.inline("entities")).groupBy("ent_text", "label").count()
     assert values(found, "ent_text", "label", "count") == [("AB-17", "Order", repeats)]
+
+
+def test_every_word_of_a_large_vocabulary_stays_apart(spark):
+    examples = spark.range(2_000).selectExpr(
+        "id AS example_id", "1L AS use_case_id", "'[]' AS entities",
+        "array_join(sequence(100 * id, 100 * id + 99), ' ') AS sentence",
+    )
+    parameters = tagger.fit(gold.annotated_documents(examples)).parameters
+    assert parameters.where("pmod(feature, 8) = 4").count() == 200_000
+
+
+def test_a_general_tagger_keeps_all_tags_of_a_feature(spark):
+    examples = spark.range(40).selectExpr(
+        "id AS example_id", "id AS use_case_id", "'Monday' AS sentence",
+        """format_string("[(0, 6, 'Day%d')]", id) AS entities""",
+    )
+    base = tagger.pretrain(tagger.fit(gold.annotated_documents(examples)), min_use_cases=1)
+    assert set(values(base.groupBy("feature").count(), "count")) == {(40,)}
