@@ -25,12 +25,15 @@ HYPOTHESES = {
 }
 
 
+def prediction(prediction_id, model_id, example_id, hypotheses):
+    sentence, _ = DOCUMENTS[example_id]
+    beams = [(p, [(sentence[a:b], label) for a, b, label in s], s) for p, s in hypotheses]
+    return prediction_id, model_id, example_id, sentence, beams
+
+
 @pytest.fixture(scope="module")
 def data(tmp_path_factory):
-    predictions = []
-    for i, (sentence, _) in DOCUMENTS.items():
-        beams = [(p, [(sentence[a:b], label) for a, b, label in s], s) for p, s in HYPOTHESES[i]]
-        predictions.append((i, 1, i, sentence, beams))
+    predictions = [prediction(i, 1, i, HYPOTHESES[i]) for i in DOCUMENTS]
     labels = ["IRNo", "Severity", "System", "StartDate"]
     return write_tables(
         tmp_path_factory.mktemp("tickets"),
