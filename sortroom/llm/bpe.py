@@ -37,7 +37,7 @@ class BpeCodec(NamedTuple):
 
 
 def load_codec(spark: SparkSession, tokenizer_path: str) -> BpeCodec:
-    """Compile a ``tokenizers`` JSON file and broadcast the tables, whose size its vocabulary fixes."""
+    """Compile a ``tokenizers`` file and broadcast the tables, whose size its vocabulary fixes."""
     buffers.prefer_small_batches(spark)
     tables, labels = map(spark.sparkContext.broadcast, _compiled(tokenizer_path))
     return BpeCodec(

@@ -3,8 +3,8 @@
 It starts as one state with a loop for every byte, and each merge rewires it with a small gadget
 (Berglund, Martens and van der Merwe, "Constructing a BPE Tokenization DFA", 2024). Of all the paths
 whose arc labels spell a word, exactly one is left: the word's encoding. No merge is ever looked at
-again. To find that path, a second table steps through the word's bytes and names the arc labels that
-end at each of them.
+again. To find that path, a second table steps through the word's bytes and names the arc labels
+that end at each of them.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ _LOCKSTEP_BYTES = 96
 
 
 class Automaton(NamedTuple):
-    """The transition tables. Their size depends on the vocabulary alone: 32 MB for 50,000 merges."""
+    """The transition tables, whose size the vocabulary fixes: 32 MB for 50,000 merges."""
 
     # Every arc labelled with a token leads to the state target[token]. Tokens that leave the same
     # states share a column. The arc exists if bit (column % 8) of arcs[column // 8, state] is set.
@@ -46,7 +46,7 @@ class Automaton(NamedTuple):
 
 
 class _Shared:
-    """The row or column of the arc table that each token uses. Tokens share one until they differ."""
+    """Each token's row or column of the arc table. Tokens share one until they differ."""
 
     def __init__(self, token_count: int, first_users: int) -> None:
         self.of = [0] * token_count
@@ -115,7 +115,7 @@ def _add_gadget(
 
 
 def _label_matcher(labels: Sequence[bytes], tokens: Sequence[int]) -> list[np.ndarray]:
-    """An Aho-Corasick automaton over the labels. Nodes share the 16-byte blocks that they agree in."""
+    """An Aho-Corasick automaton over the labels. Nodes share the blocks that they agree in."""
     children: list[dict[int, int]] = [{}]
     ending = {}
     for token in tokens:

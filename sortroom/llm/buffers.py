@@ -15,7 +15,7 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
-    """Have Spark send Python about one slice at a time, unless the session sets that size itself."""
+    """Have Spark send Python about one slice at a time, unless the session sets that size."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 7 // 8)
 

@@ -11,7 +11,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 
 
 def whole_text(text: Column | str) -> Column:
-    """A text as Python can take it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    """A text as Python can take it: empty for null, with U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 

@@ -41,7 +41,9 @@ def connected_components(links: DataFrame, links_per_task: int = 1 << 20) -> Dat
 
 def with_components(rows: DataFrame, components: DataFrame, node: str, spread_by: str) -> DataFrame:
     """Add the ``component`` of the ids in the column ``node``, any of which may be hot."""
-    found = join_lookup(rows, components.withColumnRenamed("id", node), node, "left", spread_by=spread_by)
+    found = join_lookup(
+        rows, components.withColumnRenamed("id", node), node, "left", spread_by=spread_by
+    )
     return found.withColumn("component", F.coalesce("component", node))
 
 
@@ -73,7 +75,7 @@ def _stars(links: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _batch_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Leaves an id at most one link per batch as ``a``, so a hub does not flood the next shuffle."""
+    """Leaves an id at most one link per batch as ``a``, so a hub cannot flood the shuffle."""
     return map(_stars, batches)
 
 

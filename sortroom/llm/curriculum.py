@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortroom.folders import materialize
+from sortroom.functions.arrays import sorted_list
 from sortroom.llm.columns import unused_name, word_count
 from sortroom.operators.scaling import join_summary, running_total
 
@@ -51,19 +52,22 @@ def plan_mix(
     units = materialize(units.withColumn("group", F.struct("key.source")))
     words = F.col("size") * F.col("copies")
     sources = units.groupBy("group").agg(F.sum(words).alias("source_size"))
-    sources = _with_targets(sources.join(_integrated(schedule), "group", "left"), budget, max_epochs)
+    sources = _with_targets(
+        sources.join(_integrated(schedule), "group", "left"), budget, max_epochs
+    )
     lined_up = running_total(units, ["group"], [F.xxhash64(F.lit(seed), "key"), "key"], words)
     middles = F.transform(
         F.sequence(F.lit(0), F.lit(math.ceil(max_epochs) - 1)),
         lambda epoch: epoch * F.col("source_size") + F.col("total_before") + words / 2,
     )
     demanded = F.filter(middles, lambda middle: (words > 0) & (middle < F.col("target")))
+    positions = F.transform(demanded, lambda middle: _progress_at(middle / F.col("target")))
     placed = join_summary(lined_up, sources, "group", spread_by="key").select(
         "key.*",
         "size",
         "source_size",
         "target",
-        F.transform(demanded, lambda middle: _progress_at(middle / F.col("target"))).alias("positions"),
+        positions.alias("positions"),
         F.explode(F.sequence(F.lit(1), "copies")),
     )
     taken = (F.col("size") * F.size("positions")).alias("taken")
@@ -75,7 +79,8 @@ def plan_mix(
 def in_training_order(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents of a plan, once for each reading, range-sorted by the added ``position``.
 
-    Equal positions are ordered by ``doc_id``. Other columns are kept, but for one named ``position``.
+    Equal positions are ordered by ``doc_id``. Other columns are kept, but for one named
+    ``position``.
     """
     key, positions = unused_name(documents, "_key"), unused_name(documents, "_positions")
     identity = F.struct("doc_id", "source", "text_hash").alias(key)
@@ -93,8 +98,12 @@ def warm_up_schedule(weights: DataFrame) -> DataFrame:
     """
     mean, least = (total("weight").over(Window.partitionBy()) for total in (F.avg, F.min))
     tilt = F.least(F.lit(1.0), F.try_divide(least, mean - least)) * (mean - F.col("weight"))
-    ends = F.array(F.col("weight") + F.col("tilt"), F.greatest(F.col("weight") - F.col("tilt"), F.lit(0.0)))
-    return weights.withColumn("tilt", tilt).select("source", F.posexplode(ends).alias("progress", "weight"))
+    ends = F.array(
+        F.col("weight") + F.col("tilt"), F.greatest(F.col("weight") - F.col("tilt"), F.lit(0.0))
+    )
+    return weights.withColumn("tilt", tilt).select(
+        "source", F.posexplode(ends).alias("progress", "weight")
+    )
 
 
 def _identity() -> Column:
@@ -102,9 +111,11 @@ def _identity() -> Column:
 
 
 def _integrated(schedule: DataFrame) -> DataFrame:
-    """Per source, the ``area`` under its weights, and its straight ``pieces`` with the area before."""
+    """Per source, the ``area`` under its weights, and its ``pieces`` with the area before."""
     points = schedule.select(
-        F.struct("source").alias("group"), F.col("progress").cast("double"), F.col("weight").cast("double")
+        F.struct("source").alias("group"),
+        F.col("progress").cast("double"),
+        F.col("weight").cast("double"),
     ).where("progress BETWEEN 0 AND 1 AND weight >= 0 AND weight < double('inf')")
     in_time = Window.partitionBy("group").orderBy("progress", "weight")
     first_weight = F.min(F.struct("progress", "weight"))["weight"]
@@ -112,13 +123,15 @@ def _integrated(schedule: DataFrame) -> DataFrame:
     width = F.lead("progress", 1, 1.0).over(in_time) - F.col("progress")
     rise = F.coalesce(F.lead("weight").over(in_time) - F.col("weight"), F.lit(0.0))
     pieces = points.unionByName(starts).select(
-        "*", F.try_divide(rise, width).alias("slope"), (width * (F.col("weight") + rise / 2)).alias("area")
+        "*",
+        F.try_divide(rise, width).alias("slope"),
+        (width * (F.col("weight") + rise / 2)).alias("area"),
     )
     earlier = F.sum("area").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     pieces = pieces.where("area > 0").withColumn("before", F.coalesce(earlier, F.lit(0.0)))
+    piece = F.struct("before", "progress", "weight", "slope")
     return pieces.groupBy("group").agg(
-        F.max(F.col("before") + F.col("area")).alias("area"),
-        F.sort_array(F.collect_list(F.struct("before", "progress", "weight", "slope"))).alias("pieces"),
+        F.max(F.col("before") + F.col("area")).alias("area"), sorted_list(piece).alias("pieces")
     )
 
 

@@ -1,9 +1,9 @@
 """Near-duplicate embeddings, found exactly by products of int8 tiles with error bounds.
 
-Each unit vector u is rounded to a multiple U of an int8 code, and its error e = |u - U| is measured.
-By the Cauchy-Schwarz inequality, |u·v - U·V| <= e_u + e_v + e_u e_v. So the integer products decide
-nearly all pairs, and only those that may lie on either side of the threshold are computed again in
-double precision. No link is missed and none is false.
+Each unit vector u is rounded to a multiple U of an int8 code, and its error e = |u - U| is
+measured. By the Cauchy-Schwarz inequality, |u·v - U·V| <= e_u + e_v + e_u e_v. So the integer
+products decide nearly all pairs, and only those that may lie on either side of the threshold are
+computed again in double precision. No link is missed and none is false.
 """
 
 from __future__ import annotations
@@ -90,7 +90,7 @@ def find_embedding_duplicates(
 def _items(
     embeddings: DataFrame, id_column: str, vector_column: str, group_column: str | None
 ) -> DataFrame:
-    """One row per id. ``key`` is equal for exact copies, and null for a vector that takes no part."""
+    """One row per id. ``key`` is equal for exact copies, and null if the vector takes no part."""
     label = F.col(group_column) if group_column else F.lit(0)
     item = F.struct(label.alias("label"), F.col(vector_column).alias("vector"))
     rows = embeddings.select(F.col(id_column).cast("long").alias("id"), item.alias("item"))
@@ -128,7 +128,7 @@ def cosine_bounds(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The least and the greatest cosine that each pair of a row and a column can have."""
     codes, scales, errors = quantised
-    # BLAS has no int8 product. A float holds these integer sums exactly while they fit its mantissa.
+    # BLAS has no int8 product. Floats hold these integer sums exactly while they fit the mantissa.
     exact = np.float32 if codes.shape[1] * 127**2 < 1 << 24 else np.float64
     products = codes[rows].astype(exact) @ codes[columns].astype(exact).T
     estimates = products * np.outer(scales[rows], scales[columns])
@@ -145,7 +145,8 @@ def _links(
     norms = np.sqrt((vectors * vectors).sum(axis=1))
     quantised = quantise(vectors / norms[:, None])
     for start in range(0, len(rows), _SLAB_ROWS):
-        slab, others = rows[start : start + _SLAB_ROWS], rows[start:] if columns is None else columns
+        slab = rows[start : start + _SLAB_ROWS]
+        others = rows[start:] if columns is None else columns
         least, greatest = cosine_bounds(quantised, slab, others)
         is_possible = greatest >= threshold
         at = np.nonzero(np.triu(is_possible, 1) if columns is None else is_possible)
@@ -157,7 +158,7 @@ def _links(
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each vector ``a`` with links in the tile: their number, and a vector ``b`` that it reaches."""
+    """Per vector ``a`` with links in the tile: their number, and some ``b`` that it reaches."""
     ids, copies, own, low, high = (
         tile[name].to_numpy() for name in ("id", "copies", "own", "low", "high")
     )

@@ -22,7 +22,9 @@ _BLOCKS = TEXT_BLOCKS | frozenset(
     "section td".split()
 )
 _BREAKS = frozenset({"br", "hr"})
-_VOID = _BREAKS | frozenset("area base col embed img input link meta param source track wbr".split())
+_VOID = _BREAKS | frozenset(
+    "area base col embed img input link meta param source track wbr".split()
+)
 # Elements whose text is code, metadata, a fallback or the label of a control.
 _UNREAD = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "

@@ -111,7 +111,9 @@ def _prose_lines(lines: list[Line], blocks: list[Element]) -> np.ndarray:
     # The header of an article holds its headings, which belong to the text.
     strict = [block for block in furniture if not (block.is_header and in_article[block.first])]
     is_heading = np.array([line.block.tag in HEADINGS for line in lines], bool)
-    is_set_aside = np.where(is_heading, _covered(strict, len(lines)), _covered(furniture, len(lines)))
+    is_set_aside = np.where(
+        is_heading, _covered(strict, len(lines)), _covered(furniture, len(lines))
+    )
     has_text = np.array([bool(line.text) for line in lines], bool)
     is_links = np.array([2 * line.unlinked < len(line.text) for line in lines], bool)
     is_paragraph = is_heading | np.array([line.block.tag == "p" for line in lines], bool)

@@ -1,9 +1,9 @@
 """An exact Jaccard self-join on word shingles, with adaptive multi-match prefixes.
 
-With shingles ordered from the rarest, two sets that overlap enough share a shingle among their first
-few. If both prefixes are lengthened by m - 1, they share m (Wang, Li and Feng, "Can We Beat the
-Prefix Filtering?", 2012). Each document picks the m for which its estimated cost is least, and a
-candidate is verified only if it has as many matches as the shorter of the two prefixes promises.
+With shingles ordered from the rarest, two sets that overlap enough share a shingle among their
+first few. If both prefixes are lengthened by m - 1, they share m (Wang, Li and Feng, "Can We Beat
+the Prefix Filtering?", 2012). Each document picks the m for which its estimated cost is least, and
+a candidate is verified only if it has as many matches as the shorter of the two prefixes promises.
 
 Groups of near copies are not expanded into pairs. A prefix shingle's documents are first tried
 against its leading few. Of all other candidates, only those that could still join two components
@@ -82,11 +82,13 @@ def jaccard_join(
     return JaccardJoin(members, links)
 
 
-def drop_near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", **options) -> DataFrame:
-    """Keep the rows with each component's smallest id. ``options`` are those of ``jaccard_join``."""
+def drop_near_duplicates(
+    documents: DataFrame, *, id_column: str = "doc_id", **options
+) -> DataFrame:
+    """Keep the rows with each component's smallest id. ``options`` go to ``jaccard_join``."""
     found = jaccard_join(documents, id_column=id_column, **options).documents
     name = unused_name(documents, "_duplicate")
-    later = found.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias(name))
+    later = found.where(F.col(id_column) != F.col("component_id")).select(id_column).toDF(name)
     return documents.join(materialize(later), F.col(id_column) == F.col(name), "anti")
 
 
@@ -108,7 +110,8 @@ def _with_prefixes(sets: DataFrame, least: Fraction, max_matches: int) -> DataFr
         return F.struct(postings + postings / matches * F.col("size"), matches.alias("matches"))
 
     choices = F.sequence(F.lit(1), F.size("partners") - F.col("base") + 1)
-    return sets.withColumn("matches", F.array_min(F.transform(choices, cost))["matches"]).drop("partners")
+    cheapest = F.array_min(F.transform(choices, cost))
+    return sets.withColumn("matches", cheapest["matches"]).drop("partners")
 
 
 def _link(sets: DataFrame, least: Fraction, leaders: Sequence[int]) -> tuple[DataFrame, DataFrame]:
@@ -163,7 +166,8 @@ def _across_components(postings: DataFrame, shortest: int) -> DataFrame:
     outsiders = mixed.where("component != largest").select(
         "token", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), _as_other()
     )
-    return mixed.withColumn("slice", F.pmod(F.xxhash64("id"), slices)).join(outsiders, ["token", "slice"])
+    sliced = mixed.withColumn("slice", F.pmod(F.xxhash64("id"), slices))
+    return sliced.join(outsiders, ["token", "slice"])
 
 
 def _candidates(meetings: DataFrame, least: Fraction) -> DataFrame:
@@ -193,7 +197,9 @@ def _verified(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataFr
         "a", "b", F.col("size").alias("size_b"), F.col("tokens").alias("tokens_b")
     )
     pairs = passed.join(sets.select(F.col("id").alias("a"), "size", "tokens"), "a")
-    pairs = with_computed(pairs, overlap=F.size(F.array_intersect("tokens", "tokens_b")).cast("long"))
+    pairs = with_computed(
+        pairs, overlap=F.size(F.array_intersect("tokens", "tokens_b")).cast("long")
+    )
     overlap, sizes = F.col("overlap"), F.col("size") + F.col("size_b")
     similar = pairs.where(_reaches(overlap, sizes, least))
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")

@@ -32,16 +32,16 @@ permitted provided that the following conditions are met: Redistributions of sou
 the above copyright notice, this list of conditions and the following disclaimer. Redistributions in
 binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution."""
-_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may
-be used to endorse or promote products derived from this software without specific prior written
+_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors
+may be used to endorse or promote products derived from this software without specific prior written
 permission."""
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
 file except in compliance with the License."""
-_MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."""
+_MOZILLA = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
 _UNLICENSE = """This is free and unencumbered software released into the public domain."""
-_GNU = """is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}
-General Public License as published by the Free Software Foundation, either version {version} of the
-License"""
+_GNU = """is free software: you can redistribute it and/or modify it under the terms of the GNU
+{kind} General Public License as published by the Free Software Foundation, either version {version}
+of the License"""
 
 # Each GNU license's SPDX name, the word before "General" in its title, and its version.
 _GNU_LICENSES = (

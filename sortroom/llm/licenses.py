@@ -3,7 +3,8 @@
 Words that occur once in a passage and once in the template are anchors. The longest run of anchors
 that keeps its order in both is aligned, and the gaps between them are aligned in the same way. The
 share of the template's words that get aligned is the coverage. Inserted names, changed words, line
-wrapping and comment marks therefore cost little, while the same words in another order do not match.
+wrapping and comment marks therefore cost little, while the same words in another order do not
+match.
 """
 
 from __future__ import annotations
@@ -89,7 +90,9 @@ def patience_alignment(text: Sequence[str], template: Sequence[str]) -> list[tup
         if not ours or not theirs:
             continue
         here, there = _unique_words(text, ours), _unique_words(template, theirs)
-        anchors = longest_increasing([(at, there[word]) for word, at in here.items() if word in there])
+        anchors = longest_increasing(
+            [(at, there[word]) for word, at in here.items() if word in there]
+        )
         if not anchors:
             # No word is unique, but equal words at either edge of the gap still belong together.
             edges = [(ours[edge], theirs[edge]) for edge in (0, -1)]
@@ -97,7 +100,9 @@ def patience_alignment(text: Sequence[str], template: Sequence[str]) -> list[tup
         if anchors:
             aligned += anchors
             fences = [(ours.start - 1, theirs.start - 1), *anchors, (ours.stop, theirs.stop)]
-            gaps += [(range(i + 1, k), range(j + 1, m)) for (i, j), (k, m) in zip(fences, fences[1:])]
+            gaps += [
+                (range(i + 1, k), range(j + 1, m)) for (i, j), (k, m) in zip(fences, fences[1:])
+            ]
     return sorted(aligned)
 
 
@@ -149,7 +154,9 @@ def _matches(words: list[str], cues: list[int], template: _Template) -> Iterator
             continue
         found = [start + i for i, _ in patience_alignment(passage, template.words)]
         if template.key_words.issubset(words[i] for i in found):
-            yield _Match(2 * len(found) - size, template.license, len(found) / size, found[0], found[-1])
+            yield _Match(
+                2 * len(found) - size, template.license, len(found) / size, found[0], found[-1]
+            )
 
 
 def _notices(text: str, templates: list[_Template], min_coverage: float) -> list[tuple]:

@@ -5,8 +5,8 @@ enough to count, and its line with the least hash is a fingerprint. Equal window
 line, so two copies of a run are sure to share a fingerprint. Positions with equal fingerprints are
 joined, and each match is extended both ways, over all the windows that chose it.
 
-Positions are never paired with each other. Each extension is compared with its own first occurrence,
-so a line that a third of all documents hold costs no more than any other lines.
+Positions are never paired with each other. Each extension is compared with its own first
+occurrence, so a line that a third of all documents hold costs no more than any other lines.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def remove_repeated_runs(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Delete every line that lies in a long enough run of lines which also starts somewhere earlier.
+    """Delete every line of each long enough run of lines that also starts somewhere earlier.
 
     A run is long enough with ``min_lines`` lines, or with fewer that have ``min_words`` words.
     Earlier means under a smaller id, or further up in the same text; null ids come last. Lines end
@@ -38,9 +38,9 @@ def remove_repeated_runs(
     passed over; those between two lines go if the upper one does. A line's first occurrence stays.
 
     Every row is returned, with its text cleaned and with ``removed_lines``, the numbers from 0 of
-    the lines that went. A null text stays null, and a text that loses all lines is empty. Rows equal
-    in id and text are one document and get the same result; other texts under one id are ordered by
-    their hash. Other columns are kept, but for one named ``removed_lines``.
+    the lines that went. A null text stays null, and a text that loses all lines is empty. Rows
+    equal in id and text are one document and get the same result; other texts under one id are
+    ordered by their hash. Other columns are kept, but for one named ``removed_lines``.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
@@ -83,12 +83,15 @@ def _windows_choosing(at: Column, min_lines: int, min_words: int | None) -> Colu
 
     def windows_from(first: Column) -> Column:
         lasts = F.sequence(at, F.least(first + min_lines, F.size(lines)) - 1)
-        return F.transform(lasts, lambda last: F.transform(F.sequence(first, last), lambda i: lines[i]))
+        return F.transform(
+            lasts, lambda last: F.transform(F.sequence(first, last), lambda i: lines[i])
+        )
 
     def is_chosen(run: Column) -> Column:
         is_long = F.size(run) == min_lines
         if min_words is not None:
-            is_long |= F.aggregate(run["words"], F.lit(0).cast("long"), lambda a, b: a + b) >= min_words
+            words = F.aggregate(run["words"], F.lit(0).cast("long"), lambda total, n: total + n)
+            is_long |= words >= min_words
         return is_long & (F.array_min(run) == lines[at])
 
     firsts = F.sequence(F.greatest(at - min_lines + 1, F.lit(0)), at)
@@ -102,7 +105,9 @@ def _shared_fingerprints(hashed: DataFrame, min_lines: int, min_words: int | Non
         is_chosen = F.size(_windows_choosing(at, min_lines, min_words)) > 0
         return F.when(is_chosen, F.xxhash64(line["hash"]))
 
-    chosen = hashed.select("doc", F.posexplode(F.transform("lines", if_chosen)).alias("at", "print"))
+    chosen = hashed.select(
+        "doc", F.posexplode(F.transform("lines", if_chosen)).alias("at", "print")
+    )
     chosen = materialize(chosen.where(F.col("print").isNotNull()))
     shared = chosen.groupBy("print").count().where("count > 1").select("print")
     matches = join_lookup(chosen, shared, "print", "semi", spread_by=["doc", "at"])
@@ -125,8 +130,9 @@ def _later_lines(runs: DataFrame) -> DataFrame:
     Overlapping windows chain up here, so a repeated run of any length goes whole.
     """
     firsts = runs.groupBy("content").agg(F.min("start").alias("first"), F.count("*").alias("n"))
-    later = join_lookup(runs, firsts.where("n > 1"), "content", spread_by="start").where("start > first")
-    lines = later.select("start.doc", F.explode(F.sequence("start.line", "last_line")).alias("line"))
+    repeated = join_lookup(runs, firsts.where("n > 1"), "content", spread_by="start")
+    line = F.explode(F.sequence("start.line", "last_line")).alias("line")
+    lines = repeated.where("start > first").select("start.doc", line)
     return lines.groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
 
 

@@ -30,7 +30,7 @@ _QUERIES_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class OneBitIndex:
-    """``codes`` has a row per vector. ``spaces`` has the centre and block count per vector length."""
+    """``codes`` has a row per vector, and ``spaces`` the centre and block count per length."""
 
     codes: DataFrame
     spaces: DataFrame
@@ -56,7 +56,9 @@ def build_index(
     """
     vectors = materialize(_usable(embeddings, id_column, vector_column))
     components = vectors.select("length", F.posexplode("vector").alias("axis", "value"))
-    means = components.groupBy("length", "axis").agg(F.avg("value").alias("mean"), F.count("*").alias("n"))
+    means = components.groupBy("length", "axis").agg(
+        F.avg("value").alias("mean"), F.count("*").alias("n")
+    )
     spaces = means.groupBy("length").agg(
         F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre"),
         F.ceil(F.max("n") / block_rows).alias("blocks"),
@@ -127,9 +129,15 @@ def random_rotation(length: int, min_bits: int, seed: int) -> np.ndarray:
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    rows = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    rows = rows.select(
+        F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")
+    )
     rows = rows.where(F.col("id").isNotNull() & is_usable_vector(F.col("vector")))
-    return rows.groupBy("id").agg(F.max("vector").alias("vector")).withColumn("length", F.size("vector"))
+    return (
+        rows.groupBy("id")
+        .agg(F.max("vector").alias("vector"))
+        .withColumn("length", F.size("vector"))
+    )
 
 
 def _hashed_below(count: str) -> Column:
@@ -179,7 +187,9 @@ def _search_block(
 ) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(block):
-        ids, scales, shifts, errors = (block[n].to_numpy() for n in ("id", "scale", "shift", "error"))
+        ids, scales, shifts, errors = (
+            block[n].to_numpy() for n in ("id", "scale", "shift", "error")
+        )
         packed, _ = buffers.bytes_and_offsets(block["bits"].combine_chunks())
         signs = np.unpackbits(packed).reshape(len(block), -1).astype(np.float32) * 2 - 1
         vectors = buffers.matrix_of(block["vector"])

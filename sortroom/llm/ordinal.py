@@ -68,8 +68,9 @@ def fit_ordinal(
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = point[:width], np.cumsum(point[width:])
         loss, by_score, by_threshold = log_loss(features.times(weights), thresholds, grades)
-        gradient = features.transposed_times(by_score) + penalty, np.cumsum(by_threshold[::-1])[::-1]
-        return loss + penalty * weights.sum(), np.concatenate(gradient)
+        by_weight = features.transposed_times(by_score) + penalty
+        by_gap = np.cumsum(by_threshold[::-1])[::-1]
+        return loss + penalty * weights.sum(), np.concatenate([by_weight, by_gap])
 
     floor = np.concatenate([np.zeros(width), [-np.inf], np.full(count - 1, _LEAST_GAP)])
     best = _minimise(objective, np.concatenate([np.zeros(width), np.ones(count)]), floor)
@@ -77,7 +78,7 @@ def fit_ordinal(
 
 
 def _minimise(objective: Callable, point: np.ndarray, floor: np.ndarray) -> np.ndarray:
-    """The minimum of a convex function above a floor, by L-BFGS on the coordinates that can move."""
+    """The minimum of a convex function above a floor, by L-BFGS on the free coordinates."""
     (value, gradient), history = objective(point), deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(_MAX_STEPS):
         is_free = (point > floor) | (gradient < 0)

@@ -55,9 +55,11 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
-    """A model of the grades clean, mild, moderate and severe, from the ``toxic`` flags of the labels."""
+    """A model of the grades clean, mild, moderate and severe, from the labels' ``toxic`` flags."""
     labels = read_corpus_table(spark, folder, "labels")
-    return toxicity.train_toxicity_model(_texts(spark, folder), labels, grade_column="toxic", flag_grades=3)
+    return toxicity.train_toxicity_model(
+        _texts(spark, folder), labels, grade_column="toxic", flag_grades=3
+    )
 
 
 def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +102,9 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = Non
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page, its main text and the length of that in code points."""
     extracted = html_text.extract_main_text(spread(read_corpus_table(spark, folder, "pages")))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +115,7 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_schedule(documents: DataFrame) -> DataFrame:
-    """A warm-up in which the sources, by code point and with null last, weigh 1, 2, 3, 1, 2, 3, ..."""
+    """A warm-up in which the sources, by code point and null last, weigh 1, 2, 3, 1, 2, 3, ..."""
     number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
     weights = documents.select("source").distinct().withColumn("weight", (number - 1) % 3 + 1)
     return curriculum.warm_up_schedule(weights)

@@ -41,7 +41,7 @@ class ShingleSets(NamedTuple):
     """The sets of a corpus.
 
     Attributes:
-        members: Each ``id`` with its set's ``size`` and ``digest``, which is null if it cannot link.
+        members: Each ``id`` with its ``size`` and ``digest``, which is null if it cannot link.
         distinct: Per digest, the smallest ``id``, the ``size`` and the number of ``copies``.
         shared: The distinct sets that have shared shingles, with those as sorted ``tokens``.
     """
@@ -216,7 +216,9 @@ def _tokens(postings: pa.Table, buckets: int, common: _Common) -> np.ndarray:
     """Count one bucket's shingles. Each posting gets its token, or 0 if the shingle is unshared."""
     packed, _ = buffers.bytes_and_offsets(postings["shingles"].combine_chunks())
     names = np.pad(packed.reshape(-1, _NAME_BYTES), ((0, 0), (0, 8 - _NAME_BYTES)))
-    names, which, counts = np.unique(names.view("<i8")[:, 0], return_inverse=True, return_counts=True)
+    names, which, counts = np.unique(
+        names.view("<i8")[:, 0], return_inverse=True, return_counts=True
+    )
     places = _place_among(common, names).astype(np.int64)
     counts[places >= 0] = common.documents[places[places >= 0]]
     shared = np.flatnonzero(counts > 1)

@@ -48,7 +48,7 @@ def read_byte_level_tokenizer(path: str) -> dict:
 
 
 class ChunkEncoder:
-    """Encodes texts with a function for lists of chunks, and remembers a bounded number of those."""
+    """Encodes texts with a function for lists of chunks, and remembers a bounded number."""
 
     def __init__(self, encode: Callable[[list[str]], pa.ListArray]) -> None:
         self._encode = encode

@@ -1,8 +1,8 @@
 """The severity of abuse in texts, predicted by ordinal regression on their terms.
 
 A text's terms are its lower-cased words and their first four to seven letters, so that inflected
-forms share evidence. A term that occurs n times has the value log2(1 + n). Values are not divided by
-the text's length and weights are never negative, so no amount of harmless text can hide abuse.
+forms share evidence. A term that occurs n times has the value log2(1 + n). Values are not divided
+by the text's length and weights are never negative, so no amount of harmless text can hide abuse.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ _BLANK_PUNCTUATION = np.array(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """One weight per term, shared by all the ascending thresholds between grades. Grade 0 is clean."""
+    """One weight per term, shared by the ascending thresholds between grades. Grade 0 is clean."""
 
     terms: tuple[str, ...]
     weights: tuple[float, ...]
@@ -62,8 +62,14 @@ def train_toxicity_model(
     counts. Without any abusive example, the model finds every text clean.
     """
     buffers.prefer_small_batches(documents.sparkSession)
-    graded = labels.select(F.col(id_column).alias("id"), F.col(grade_column).cast("int").alias("grade"))
-    graded = graded.where("id IS NOT NULL AND grade >= 0").groupBy("id").agg(F.max("grade").alias("grade"))
+    graded = labels.select(
+        F.col(id_column).alias("id"), F.col(grade_column).cast("int").alias("grade")
+    )
+    graded = (
+        graded.where("id IS NOT NULL AND grade >= 0")
+        .groupBy("id")
+        .agg(F.max("grade").alias("grade"))
+    )
     sample = graded.orderBy(F.xxhash64("id"), "id").limit(max_examples)
     texts = documents.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
     examples = texts.join(F.broadcast(sample), "id")
@@ -76,7 +82,9 @@ def train_toxicity_model(
     weights, thresholds = fit_ordinal(_features(counts), grades, penalty)
     used = weights > 0
     return ToxicityModel(
-        tuple(terms.filter(used).to_pylist()), tuple(weights[used].tolist()), tuple(thresholds.tolist())
+        tuple(terms.filter(used).to_pylist()),
+        tuple(weights[used].tolist()),
+        tuple(thresholds.tolist()),
     )
 
 
@@ -86,8 +94,8 @@ def score_toxicity(
     """Add what the model makes of each whole text.
 
     ``severity`` is the expected grade and ``grade`` the median one. ``p_toxic`` is the probability
-    of any grade above 0, and ``toxic`` says whether that exceeds ``cutoff``. A null or empty text is
-    scored like any text without known terms. Every row is handled alone, so repeated rows stay.
+    of any grade above 0, and ``toxic`` says whether that exceeds ``cutoff``. A null or empty text
+    is scored like any text without known terms. Every row is handled alone, so repeated rows stay.
     Other columns are kept, but for those with one of these four names.
     """
     buffers.prefer_small_batches(documents.sparkSession)
@@ -100,7 +108,9 @@ def score_toxicity(
         scores = [_features(count_terms(texts[part], terms)[0]).times(weights) for part in parts]
         above = exceedance(np.concatenate([[], *scores]), thresholds)
         p_toxic = above.max(axis=1, initial=0.0)
-        fields = [above.sum(axis=1), (above > 0.5).sum(axis=1, dtype=np.int32), p_toxic, p_toxic > cutoff]
+        fields = [
+            above.sum(axis=1), (above > 0.5).sum(axis=1, dtype=np.int32), p_toxic, p_toxic > cutoff
+        ]
         return pa.StructArray.from_arrays(fields, ["severity", "grade", "p_toxic", "toxic"])
 
     return with_fields(documents, judge(whole_text(text_column)))
@@ -148,16 +158,21 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts, terms = count_terms(batch["text"][part])
             is_abusive = batch["grade"][part].to_numpy()[counts.rows] > 0
             abusive, clean = (
-                np.bincount(counts.columns[side], minlength=len(terms)) for side in (is_abusive, ~is_abusive)
+                np.bincount(counts.columns[side], minlength=len(terms))
+                for side in (is_abusive, ~is_abusive)
+            )
+            yield pa.record_batch(
+                {"term": terms.cast(pa.string()), "abusive": abusive, "clean": clean}
             )
-            yield pa.record_batch({"term": terms.cast(pa.string()), "abusive": abusive, "clean": clean})
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     share = examples.agg(F.avg((F.col("grade") > 0).cast("double"))).first()[0]
     if not share or share == 1:
         return pa.array([], pa.large_string())
-    tallies = examples.select("text", "grade").mapInArrow(_tally, "term string, abusive long, clean long")
+    tallies = examples.select("text", "grade").mapInArrow(
+        _tally, "term string, abusive long, clean long"
+    )
     totals = tallies.groupBy("term").agg(F.sum("abusive").alias("a"), F.sum("clean").alias("c"))
     abusive, clean, both = F.col("a"), F.col("c"), F.col("a") + F.col("c")
     evidence = abusive * F.log(abusive / (both * share))
@@ -177,7 +192,9 @@ def _collect_counts(examples: DataFrame, terms: pa.Array) -> tuple[SparseRows, n
         for part in buffers.slices_by_bytes(texts):
             found, _ = count_terms(texts[part], terms)
             offsets = np.searchsorted(found.rows, np.arange(found.shape[0] + 1))
-            lists = [buffers.cut_values(values, offsets) for values in (found.columns, found.values)]
+            lists = [
+                buffers.cut_values(values, offsets) for values in (found.columns, found.values)
+            ]
             parts.append(pa.StructArray.from_arrays(lists, ["columns", "counts"]))
         return pa.concat_arrays(parts)
 
@@ -190,8 +207,12 @@ def _collect_counts(examples: DataFrame, terms: pa.Array) -> tuple[SparseRows, n
     return SparseRows(rows, columns, counts, (len(table), len(terms))), table["grade"].to_numpy()
 
 
-def _graded_flags(counts: SparseRows, is_flagged: np.ndarray, grades: int, penalty: float) -> np.ndarray:
+def _graded_flags(
+    counts: SparseRows, is_flagged: np.ndarray, grades: int, penalty: float
+) -> np.ndarray:
     weights, _ = fit_ordinal(_features(counts), is_flagged.astype(int), penalty)
     abuse = _features(counts).times(weights)
-    fences = np.unique(np.quantile(abuse[is_flagged], np.arange(1, grades) / grades, method="lower"))
+    fences = np.unique(
+        np.quantile(abuse[is_flagged], np.arange(1, grades) / grades, method="lower")
+    )
     return is_flagged * (1 + np.searchsorted(fences, abuse))

@@ -83,14 +83,18 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, codec, library):
 def test_any_ids_decode_as_in_the_library(spark, codec, library):
     chance = random.Random(2)
     lists = [chance.choices([*range(256), 50256, 60000, 8582], k=6) for _ in range(500)]
-    given_ids = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -1, 0]]], "ids array<int>")
+    given_ids = spark.createDataFrame(
+        [(ids,) for ids in [*lists, None, [None, -1, 0]]], "ids array<int>"
+    )
     for row in rows(bpe.decode_ids(given_ids, codec)):
         usable = [i for i in row["ids"] or [] if i is not None and i >= 0]
         assert row["decoded"] == library.decode(usable, skip_special_tokens=False)
 
 
 def test_bytes_that_are_not_utf8_become_the_replacement_character(spark, codec, library):
-    (row,) = rows(bpe.encode_texts(spark.sql("SELECT string(x'61ff62') AS text"), codec).select("ids"))
+    (row,) = rows(
+        bpe.encode_texts(spark.sql("SELECT string(x'61ff62') AS text"), codec).select("ids")
+    )
     assert row["ids"] == library.encode("a\ufffdb").ids
 
 

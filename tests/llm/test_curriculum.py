@@ -37,7 +37,13 @@ def test_targets_and_positions_follow_the_schedule(spark, large_scale_spark):
     chance = random.Random(11)
     sources = chance.choices([*POINTS, "unscheduled"], [40, 8, 20, 1, 20, 5], k=1_500)
     given = [(i, "word " * chance.randrange(30), None, source) for i, source in enumerate(sources)]
-    plan = rows(plan_mix(frame(large_scale_spark, "documents", given), schedule(large_scale_spark), max_epochs=2.5))
+    plan = rows(
+        plan_mix(
+            frame(large_scale_spark, "documents", given),
+            schedule(large_scale_spark),
+            max_epochs=2.5,
+        )
+    )
     by_source = grouped(plan, "source")
     sizes = {source: sum(row["size"] for row in own) for source, own in by_source.items()}
     demand = {s: np.cumsum(np.interp(CLOCK, *zip(*own))) / len(CLOCK) for s, own in POINTS.items()}
@@ -46,23 +52,44 @@ def test_targets_and_positions_follow_the_schedule(spark, large_scale_spark):
     assert targets["scarce"] == caps["scarce"] and targets["late"] == caps["late"]
     assert {(row["target"], row["taken"]) for row in by_source.pop("unscheduled")} == {(0, 0)}
     for source, own in by_source.items():
-        assert (own[0]["source_size"], own[0]["target"]) == (sizes[source], pytest.approx(targets[source], 1e-4))
+        assert (own[0]["source_size"], own[0]["target"]) == (
+            sizes[source], pytest.approx(targets[source], 1e-4)
+        )
         assert abs(sum(row["taken"] for row in own) - own[0]["target"]) <= 15
-        assert all(row["taken"] == row["size"] * len(row["positions"]) <= 3 * row["size"] for row in own)
-        positions, words = np.array(sorted((p, row["size"]) for row in own for p in row["positions"])).T
+        assert all(
+            row["taken"] == row["size"] * len(row["positions"]) <= 3 * row["size"] for row in own
+        )
+        positions, words = np.array(
+            sorted((p, row["size"]) for row in own for p in row["positions"])
+        ).T
         wanted = np.interp(positions, CLOCK, demand[source]) / demand[source][-1] * targets[source]
         assert wanted == pytest.approx(np.cumsum(words) - words / 2, abs=1)
-    assert_same_rows(rows(plan_mix(frame(spark, "documents", given[::-1]), schedule(spark), max_epochs=2.5)), plan)
+    assert_same_rows(
+        rows(plan_mix(frame(spark, "documents", given[::-1]), schedule(spark), max_epochs=2.5)),
+        plan,
+    )
 
 
 def test_odd_rows_in_training_order(spark):
-    given = [(1, None, None, "a"), (2, " ", None, "a"), (3, "x y", None, "a"), (3, "x y", None, "a")]
+    given = [
+        (1, None, None, "a"), (2, " ", None, "a"), (3, "x y", None, "a"), (3, "x y", None, "a")
+    ]
     given += [(None, "no id", None, None), (4, "long " * 100_000, None, "b"), (5, "", None, "c")]
-    points = {"a": [(0.0, 1.0)], None: [(0.0, 1.0)], "b": [(0.0, 1.0), (2.0, 9.0), (None, 1.0)], "c": [(0.0, 1.0)]}
+    points = {
+        "a": [(0.0, 1.0)],
+        None: [(0.0, 1.0)],
+        "b": [(0.0, 1.0), (2.0, 9.0), (None, 1.0)],
+        "c": [(0.0, 1.0)],
+    }
     documents = frame(spark, "documents", given)
     plan = plan_mix(documents, schedule(spark, points), budget=5, max_epochs=2)
-    assert values(plan, "doc_id", "taken") == [(None, 4), (1, 0), (2, 0), (3, 4), (3, 4), (4, 200_000), (5, 0)]
-    ordered = [(row["position"], row["doc_id"], row["_key"]) for row in rows(in_training_order(documents, plan))]
+    assert values(plan, "doc_id", "taken") == [
+        (None, 4), (1, 0), (2, 0), (3, 4), (3, 4), (4, 200_000), (5, 0)
+    ]
+    ordered = [
+        (row["position"], row["doc_id"], row["_key"])
+        for row in rows(in_training_order(documents, plan))
+    ]
     assert ordered == [(position, i, "extra") for position in (0.25, 0.75) for i in (None, 3, 3, 4)]
 
 
@@ -71,5 +98,7 @@ def test_odd_rows_in_training_order(spark):
     [([1, 2, 3], [2, 0, 2, 2, 2, 4]), ([1, 9], [2, 0, 8, 10]), ([4, 4], [4, 4, 4, 4])],
 )
 def test_a_warm_up_keeps_each_weight_and_the_total(spark, weights, ends):
-    found = warm_up_schedule(spark.createDataFrame(list(enumerate(weights)), "source int, weight int"))
+    found = warm_up_schedule(
+        spark.createDataFrame(list(enumerate(weights)), "source int, weight int")
+    )
     assert [weight for *_, weight in values(found, "source", "progress", "weight")] == ends

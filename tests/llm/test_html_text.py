@@ -9,7 +9,9 @@ from sortroom.llm.html_text import extract_main_text, main_text, smooth, split_t
 from tests.llm.corpus import frame
 from tests.support import values
 
-LONG = " ".join(["The harbour was rebuilt after the storm, and the ferries now run twice a day."] * 3)
+LONG = " ".join(
+    ["The harbour was rebuilt after the storm, and the ferries now run twice a day."] * 3
+)
 OTHER = " ".join(["Timetables are posted at the pier and change with the season."] * 3)
 BODY = f"<h1>Ferries</h1><p>{LONG}</p><p>Yes.</p><h2>Times</h2><p>{OTHER}</p><p>End.</p>"
 TEXT = f"Ferries {LONG} Yes. Times {OTHER} End."
@@ -22,11 +24,12 @@ LAYOUTS = {
         <div class="post">{BODY}<div class="ad_slot">Buy now</div></div>
         <div id="comments"><article><p>{CHATTER}</p></article></div>""",
     "no hints": f"""<div class="k1">{MENU}</div><div class="k2"><div class="k3">{BODY}</div>
-        <div class="k4"><b>Weather</b>: <i>sun</i>{MENU}</div></div><div class="k5"><b>Legal</b></div>""",
+        <div class="k4"><b>Weather</b>: <i>sun</i>{MENU}</div></div>
+        <div class="k5"><b>Legal</b></div>""",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td><b>Offers</b><br><i>today</i></table>",
     "flat": f"<div><b>Welcome</b></div>{MENU}{BODY}{MENU}<div><i>Legal</i></div>",
     "page-wide form": f"<form><div class='menu'>{MENU}</div><div>{BODY}</div></form>",
-    "named after its sidebar": f"<div class='sidebar-left'><main>{BODY}</main><aside>x</aside></div>",
+    "misleading name": f"<div class='sidebar-left'><main>{BODY}</main><aside>x</aside></div>",
     "never closed": f"<head><title>Site</title><nav>{MENU}<article>{BODY.replace('</p>', '')}",
     "sections": f"""{MENU}<section><h1>Ferries</h1><p>{LONG}</p><p>Yes.</p></section>
         <section><h2 id="related-times">Times</h2><p>{OTHER}</p><p>End.</p></section>{MENU}""",
@@ -46,7 +49,10 @@ def test_the_whole_article_and_nothing_else(layout):
         ("<p>a<script>x = '</p>'</script><!-- b --><style>p {}</style>c</p>", "ac"),
         ("<p>a <span class=ad><span>b</span> c</span>d <span hidden>e</span></p>", "a d"),
         ("<header><h1>Title</h1><p>By someone</p></header><p>Text</p>", "Title Text"),
-        ("<p>See:</p><p><a href=x>a paragraph that is a link</a></p>", "See: a paragraph that is a link"),
+        (
+            "<p>See:</p><p><a href=x>a paragraph that is a link</a></p>",
+            "See: a paragraph that is a link",
+        ),
         ("<b><p>mis</b>nested</p></div></span><![odd]><p>1 < 2</p>", "misnested 1 < 2"),
     ],
 )
@@ -60,7 +66,13 @@ def test_smoothing_keeps_the_total_and_clustering_finds_the_gap():
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- & &# x <p> </p> <a> <nav> <li> <h1> <svg> <main>".split())))
+@given(
+    st.lists(
+        st.sampled_from(
+            "< > </ <! <![ <!-- & &# x <p> </p> <a> <nav> <li> <h1> <svg> <main>".split()
+        )
+    )
+)
 def test_no_markup_is_too_broken(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

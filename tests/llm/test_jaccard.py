@@ -52,26 +52,40 @@ def test_components_are_those_of_all_pairs(large_scale_spark, width, threshold,
 
 def test_without_leaders_every_link_between_different_sets_is_returned(spark):
     texts = edited_families(7)
-    found = jaccard_join(frame(spark, "documents", list(texts.items())), width=3, threshold=0.6, leaders=())
+    found = jaccard_join(
+        frame(spark, "documents", list(texts.items())), width=3, threshold=0.6, leaders=()
+    )
     firsts = {frozenset(shingles(texts[i], 3)): i for i in sorted(texts, reverse=True)}
     sets = {i: content for content, i in firsts.items()}
-    expected = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in similar_pairs(sets, 0.6)]
+    expected = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in similar_pairs(sets, 0.6)
+    ]
     assert values(found.links, "a", "b", "jaccard") == expected and len(expected) > 500
 
 
 def test_a_large_group_of_copies_and_near_copies_costs_few_links(spark):
     words = prose(random.Random(8), 200)
     near = [" ".join([*words[: i % 200], f"edit{i}", *words[i % 200 :]]) for i in range(1_000)]
-    found = jaccard_join(frame(spark, "documents", list(enumerate(near + [" ".join(words)] * 1_000))))
-    assert values(found.documents.groupBy("component_id").count(), "component_id", "count") == [(0, 2_000)]
+    found = jaccard_join(
+        frame(spark, "documents", list(enumerate(near + [" ".join(words)] * 1_000)))
+    )
+    assert values(
+        found.documents.groupBy("component_id").count(), "component_id", "count"
+    ) == [(0, 2_000)]
     assert found.links.count() < 20_000
 
 
 def test_odd_rows_and_a_similarity_exactly_at_the_threshold(spark):
     words, long_text = prose(random.Random(9), 24), prose(random.Random(10), 60_000)
-    given = [(1, None), (2, ""), (3, " \t\n"), (4, "Two Words"), (5, " two\x0bwords\r"), (5, "two words")]
+    given = [
+        (1, None), (2, ""), (3, " \t\n"), (4, "Two Words"), (5, " two\x0bwords\r"), (5, "two words")
+    ]
     given += [(6, "two\xa0words"), (7, "Été"), (8, "été"), (9, "two words"), (9, "other words")]
     given += [(10, " ".join(words)), (11, " ".join(words[:20])), (12, " ".join(words[5:]))]
-    given += [(13, " ".join(long_text)), (2**63 - 1, " ".join(long_text[900:])), (None, "two words")]
+    given += [
+        (13, " ".join(long_text)), (2**63 - 1, " ".join(long_text[900:])), (None, "two words")
+    ]
     kept = drop_near_duplicates(frame(spark, "documents", given))
-    assert [i for i, _ in values(kept, "doc_id", "_duplicate")] == [None, 1, 2, 3, 4, 6, 7, 8, 9, 9, 10, 12, 13]
+    assert [
+        i for i, _ in values(kept, "doc_id", "_duplicate")
+    ] == [None, 1, 2, 3, 4, 6, 7, 8, 9, 9, 10, 12, 13]

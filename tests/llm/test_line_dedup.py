@@ -17,7 +17,9 @@ def without_repeats(texts, min_lines, min_words):
         for first in range(len(numbers)):
             for last in range(first, len(numbers)):
                 run = tuple(lines[number].strip() for number in numbers[first : last + 1])
-                is_long = len(run) >= min_lines or min_words and len(" ".join(run).split()) >= min_words
+                is_long = (
+                    len(run) >= min_lines or min_words and len(" ".join(run).split()) >= min_words
+                )
                 if is_long and run in seen:
                     removed.update(range(numbers[first], [*numbers, numbers[-1] + 1][last + 1]))
                 seen.add(run)
@@ -43,7 +45,9 @@ def test_exactly_the_later_runs_go(large_scale_spark, min_lines, min_words):
 
 def test_odd_rows_without_any_python(spark, capsys):
     run, many = "a\nb\nc", "\n".join(f"line {i}" for i in range(20_000))
-    given = [(None, run), (1, None), (2, ""), (3, "\n\n\n\n"), (4, run), (4, run), (5, f"x\n{run}\n")]
+    given = [
+        (None, run), (1, None), (2, ""), (3, "\n\n\n\n"), (4, run), (4, run), (5, f"x\n{run}\n")
+    ]
     given += [(6, "same\n" * 9), (7, many), (8, f"{many}\nend")]
     found = remove_repeated_runs(frame(spark, "documents", given))
     assert values(found, "doc_id", "text") == [

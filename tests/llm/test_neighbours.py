@@ -28,11 +28,15 @@ def test_recall_on_vectors_of_uneven_length_away_from_the_origin(large_scale_spa
     vectors = vectors.astype(np.float32).astype(np.float64)
     embeddings = frame(large_scale_spark, "embeddings", list(enumerate(vectors.tolist())))
     index = build_index(embeddings, block_rows=1_000)
-    found = rows(search(index, embeddings.where("vec_id % 20 = 0"), 10, skip_own_id=True, block_rows=80))
+    found = rows(
+        search(index, embeddings.where("vec_id % 20 = 0"), 10, skip_own_id=True, block_rows=80)
+    )
     assert len(found) == 150 * 10 and recall_of(found, vectors, 10) >= 0.99
 
     codes, centre = rows(index.codes.orderBy("id")), vectors.mean(axis=0)
-    signs = np.unpackbits(np.array([list(row["bits"]) for row in codes], np.uint8), axis=1) * 2.0 - 1
+    signs = np.unpackbits(
+        np.array([list(row["bits"]) for row in codes], np.uint8), axis=1
+    ) * 2.0 - 1
     scale, shift, error = (np.array([row[n] for row in codes]) for n in ("scale", "shift", "error"))
     offset = (vectors[0] - centre) @ random_rotation(48, index.min_bits, index.seed)
     estimates = vectors[0] @ centre + shift + scale * (signs @ offset)
@@ -45,7 +49,9 @@ def test_ties_few_candidates_and_odd_rows(spark):
     given += [(20, None), (21, []), (22, [0.0, 0.0]), (23, [float("nan"), 1.0]), (24, [9.0, None])]
     given += [(30, [1.0, 2.0, 3.0]), (31, [1.0, 2.0, 3.0]), (40, [2.0])]
     embeddings = frame(spark, "embeddings", given)
-    asked = embeddings.where("vec_id IS NULL OR vec_id = 4 OR vec_id BETWEEN 20 AND 30 OR vec_id = 40")
+    asked = embeddings.where(
+        "vec_id IS NULL OR vec_id = 4 OR vec_id BETWEEN 20 AND 30 OR vec_id = 40"
+    )
     found = search(build_index(embeddings, block_rows=1), asked, 2, skip_own_id=True, block_rows=1)
     assert values(found, "query_id", "rank", "vec_id", "score") == [
         (4, 1, 2, 1.0), (4, 2, 7, 1.0), (30, 1, 31, 14.0),

@@ -20,7 +20,10 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     texts[101] = texts[51].partition("\n")[0] + "\nits own ending"
     texts[102] = texts[52].replace("\n", " edited\n") + " too"
     texts |= {103: None, 104: "", 105: " ".join(prose(chance, 30_000)), None: "no id"}
-    given = [(i, text, None, ["a", "b", None][(i or 0) % 3], text and len(text) or 0) for i, text in texts.items()]
+    given = [
+        (i, text, None, ["a", "b", None][(i or 0) % 3], text and len(text) or 0)
+        for i, text in texts.items()
+    ]
     given.append(given[60])
     labels = [(i, None, int(i < 20)) for i in [*range(15), *range(20, 70)]]
     folder, outputs = write_corpus(tmp_path, documents=given, labels=labels), []
@@ -35,7 +38,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert clean == Counter([*texts, 60]) - Counter(range(20))
     assert (clean - unrepeated, unrepeated - distinct) == ({100: 1}, {102: 1})
     assert not mixed - distinct - distinct - distinct and max(mixed.values()) == 3
-    assert mixed.keys().isdisjoint([103, 104]) and (101, "its own ending") in {row[:2] for row in given}
+    assert mixed.keys().isdisjoint([103, 104]) and (101, "its own ending") in {
+        row[:2] for row in given
+    }
     encoded = rows(corpus_pipeline.STAGES[-1][1](spark, frame(spark, "documents", given), folder))
     expected = Tokenizer.from_file(default_tokenizer()).encode_batch([row[1] for row in given])
     assert [(row["ids"], row["round_trip"]) for row in encoded] == [(e.ids, True) for e in expected]

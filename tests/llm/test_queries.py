@@ -26,7 +26,9 @@ QUERIES = (
 
 @pytest.fixture(scope="module")
 def texts(sample_data):
-    return dict(sorted((row["doc_id"], row["text"]) for row in table_rows(sample_data, "documents")))
+    return dict(
+        sorted((row["doc_id"], row["text"]) for row in table_rows(sample_data, "documents"))
+    )
 
 
 @pytest.mark.parametrize(
@@ -42,8 +44,12 @@ def test_result_equals_the_statement(spark, sample_data, query, statement):
 
 
 def test_embedding_duplicates_equal_the_statement(spark, tmp_path):
-    vectors = [*np.random.default_rng(0).standard_normal((300, 3)).tolist(), None, [0.0] * 3, [None] * 3]
-    folder = write_corpus(tmp_path, embeddings=[(i, v, i % 3 or None) for i, v in enumerate(vectors)])
+    vectors = [
+        *np.random.default_rng(0).standard_normal((300, 3)).tolist(), None, [0.0] * 3, [None] * 3
+    ]
+    folder = write_corpus(
+        tmp_path, embeddings=[(i, v, i % 3 or None) for i, v in enumerate(vectors)]
+    )
     found = rows(queries.embedding_duplicates(spark, folder))
     assert_same_rows(found, corpus_sql(folder, statements.EMBEDDING_DUPLICATES))
     assert any(row["n_links"] > 1 for row in found)
@@ -66,12 +72,16 @@ def test_pages_give_their_articles(spark, sample_data):
     for page in table_rows(sample_data, "pages"):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        assert list(found[page["page_id"]].values()) == [page["page_id"], page["url"], text, len(text)]
+        assert list(found[page["page_id"]].values()) == [
+            page["page_id"], page["url"], text, len(text)
+        ]
 
 
 def test_documents_with_a_license_line_and_no_others_are_reported(spark, sample_data, texts):
     for row in rows(queries.license_scan(spark, sample_data)):
-        has_notice = bool(re.search("(icensed|Released) under|rights reserved", texts[row["doc_id"]]))
+        has_notice = bool(
+            re.search("(icensed|Released) under|rights reserved", texts[row["doc_id"]])
+        )
         assert (row["license"] is not None) == (row["coverage"] > 0) == has_notice
 
 
@@ -84,9 +94,14 @@ def test_neighbours_have_high_recall(spark, sample_data):
 
 def test_sources_weigh_one_two_three(spark, sample_data, texts):
     by_source = grouped(rows(queries.curriculum_mix(spark, sample_data)), "source")
-    sizes = {s: [len(texts[row["doc_id"]].encode().split()) for row in own] for s, own in by_source.items()}
+    sizes = {
+        s: [len(texts[row["doc_id"]].encode().split()) for row in own]
+        for s, own in by_source.items()
+    }
     weights = {source: 1 + number % 3 for number, source in enumerate(sorted(by_source))}
-    targets = shared_out(sum(map(sum, sizes.values())), weights, {s: 3 * sum(own) for s, own in sizes.items()})
+    targets = shared_out(
+        sum(map(sum, sizes.values())), weights, {s: 3 * sum(own) for s, own in sizes.items()}
+    )
     for source, own in by_source.items():
         assert [row["size"] for row in own] == sizes[source]
         assert own[0]["target"] == pytest.approx(targets[source])
@@ -96,4 +111,6 @@ def test_sources_weigh_one_two_three(spark, sample_data, texts):
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = write_corpus(tmp_path)
     with ThreadPoolExecutor(5) as pool:
-        assert list(pool.map(lambda query: rows(query(spark, folder)), QUERIES)) == [[]] * len(QUERIES)
+        assert list(
+            pool.map(lambda query: rows(query(spark, folder)), QUERIES)
+        ) == [[]] * len(QUERIES)

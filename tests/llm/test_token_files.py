@@ -16,7 +16,9 @@ from tests.support import rows
 
 
 def write(spark, given, path, **options):
-    write_token_files(frame(spark, "documents", given), str(path), default_tokenizer(), end_id=2, **options)
+    write_token_files(
+        frame(spark, "documents", given), str(path), default_tokenizer(), end_id=2, **options
+    )
 
 
 def test_documents_follow_each_other_across_shards(large_scale_spark, tmp_path):
@@ -24,7 +26,9 @@ def test_documents_follow_each_other_across_shards(large_scale_spark, tmp_path):
     given += [(2**62, None), (5_000, ""), (5_001, "twice"), (5_001, "twice"), (None, "no id")]
     given.append((5_002, "A very long text. " * 20_000))
     write(large_scale_spark, random.Random(0).sample(given, len(given)), tmp_path)
-    found = sorted(rows(read_token_files(large_scale_spark, str(tmp_path))), key=lambda row: row["start"])
+    found = sorted(
+        rows(read_token_files(large_scale_spark, str(tmp_path))), key=lambda row: row["start"]
+    )
     library, start = Tokenizer.from_file(default_tokenizer()), 0
     in_order = sorted(given, key=lambda row: (row[0] is None, row[0]))
     for row, (doc_id, text) in zip(found, in_order, strict=True):

@@ -48,23 +48,43 @@ def test_grades_of_unseen_texts(large_scale_spark):
 def test_flags_become_grades_and_hold_on_unseen_documents(spark, sample_data):
     folder = sample_data.replace("sf0.01", "sf0.1")
     documents, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
-    model = train_toxicity_model(documents, labels.where("doc_id % 4 != 0"), grade_column="toxic", flag_grades=3)
-    held_out = documents.join(labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic AS flag"), "doc_id")
+    model = train_toxicity_model(
+        documents, labels.where("doc_id % 4 != 0"), grade_column="toxic", flag_grades=3
+    )
+    held_out = documents.join(
+        labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic AS flag"), "doc_id"
+    )
     outcomes = score_toxicity(held_out, model).selectExpr("flag", "int(toxic) AS rejected")
-    (_, false_alarms), (_, recall) = values(outcomes.groupBy("flag").avg("rejected"), "flag", "avg(rejected)")
+    (_, false_alarms), (_, recall) = values(
+        outcomes.groupBy("flag").avg("rejected"), "flag", "avg(rejected)"
+    )
     assert len(model.thresholds) == 3 and recall > 0.88 and false_alarms < 0.01
 
 
 def test_odd_rows_by_hand(spark):
     model = ToxicityModel(("vrenth.", "quax"), (4.0, 2.0), (3.0, 4.0))
-    given = [(1, None), (2, ""), (3, "«VRENTH»"), (3, "«VRENTH»"), (4, "vrenths quaxed,quaxes quax")]
+    given = [
+        (1, None), (2, ""), (3, "«VRENTH»"), (3, "«VRENTH»"), (4, "vrenths quaxed,quaxes quax")
+    ]
     given.append((None, "calm " * 1_000_000 + "vrenth"))
-    found = values(score_toxicity(frame(spark, "documents", given), model), "doc_id", "toxic", "grade", "severity")
-    clean, abusive = (False, 0, pytest.approx(0.0654, abs=1e-4)), (True, 1, pytest.approx(1.2311, abs=1e-4))
-    assert found == [(None, *abusive), (1, *clean), (2, *clean), *[(3, *abusive)] * 2, (4, *abusive)]
+    found = values(
+        score_toxicity(frame(spark, "documents", given), model),
+        "doc_id",
+        "toxic",
+        "grade",
+        "severity",
+    )
+    clean, abusive = (
+        False, 0, pytest.approx(0.0654, abs=1e-4)
+    ), (True, 1, pytest.approx(1.2311, abs=1e-4))
+    assert found == [
+        (None, *abusive), (1, *clean), (2, *clean), *[(3, *abusive)] * 2, (4, *abusive)
+    ]
 
 
 def test_without_abusive_examples_everything_is_clean(spark):
     documents = frame(spark, "documents", [(1, "vrenth"), (2, None)])
-    model = train_toxicity_model(documents, spark.createDataFrame([(1, 0)], "doc_id long, grade int"))
+    model = train_toxicity_model(
+        documents, spark.createDataFrame([(1, 0)], "doc_id long, grade int")
+    )
     assert values(score_toxicity(documents, model), "toxic", "severity") == [(False, 0.0)] * 2
