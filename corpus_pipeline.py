@@ -1,7 +1,7 @@
 """From raw documents to token ids in training order.
 
-Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the corpus tables. It works
-on all that the stage before it kept. All but the last return the columns of the documents.
+Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the corpus tables. It
+works on all that the stage before it kept. All but the last return the columns of the documents.
 """
 
 from __future__ import annotations
@@ -34,11 +34,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by a Jaccard similarity of 0.8 on five-word shingles.
+    """Keep the smallest id of each group linked by a similarity of 0.8 on five-word shingles.
 
     Null and wordless texts are in no group and stay.
     """
-    return jaccard.drop_near_duplicates(spread(docs.select(*DOCUMENT_COLUMNS)), width=5, threshold=0.8)
+    return jaccard.drop_near_duplicates(
+        spread(docs.select(*DOCUMENT_COLUMNS)), width=5, threshold=0.8
+    )
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
