@@ -71,7 +71,8 @@ class Folder:
     def uri(self) -> str:
         """The folder's address as PyArrow's file systems know it."""
         uri = self._files.makeQualified(self._hadoop_path(self.path)).toUri()
-        return uri.getPath() if uri.getScheme() == "file" else re.sub("^s3a:", "s3:", uri.toString())
+        is_mounted = uri.getScheme() == "file"
+        return uri.getPath() if is_mounted else re.sub("^s3a:", "s3:", uri.toString())
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)

@@ -221,7 +221,9 @@ def decode(block: Block, width: int, density: float, scored: bool = True) -> pa.
     return pa.table({"text": block.texts["text"], "hypotheses": hypotheses})
 
 
-def _probabilities(block: Block, units: np.ndarray, best: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+def _probabilities(
+    block: Block, units: np.ndarray, best: np.ndarray, gaps: np.ndarray
+) -> np.ndarray:
     """The share of each found tagging in all valid ones, given the tags of the best."""
     beside_best = (units - units[np.arange(len(best)), best, None]) / UNIT
     surprise = np.ceil(log_totals(beside_best, block.lengths, block.tags) * UNIT - 1e-3) / UNIT

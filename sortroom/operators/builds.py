@@ -87,7 +87,9 @@ def build_records(requests: DataFrame, status: DataFrame | None = None) -> DataF
         return _records(requests, False, seq=F.lit(0), **whole)
     ends = _ended_steps(status).groupBy("build_id")
     ends = ends.agg(F.max("seq").alias("seq"), F.max("reason").alias("reason"))
-    return _records(requests.join(ends, "build_id", "left"), True, seq=F.zeroifnull("seq") + 1, **whole)
+    return _records(
+        requests.join(ends, "build_id", "left"), True, seq=F.zeroifnull("seq") + 1, **whole
+    )
 
 
 def step_outcomes(steps: DataFrame, status: DataFrame) -> DataFrame:

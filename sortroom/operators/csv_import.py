@@ -15,11 +15,12 @@ from sortroom.sources.schemas import CATALOG_CSV_FIELDS, TRAINING_CSV_FIELDS
 
 
 def _split(records: DataFrame, header: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
-    """The records other than headers with any ``problem`` of their form, and their fields by name."""
+    """The records other than headers with any ``problem`` of their form, and their named fields."""
     split = with_computed(records, fields=record_fields(F.col("csv_text")))
     body = split.where(~F.col("fields").eqNullSafe(F.lit(list(header))))
     problem = F.when(~F.array_size("fields").eqNullSafe(len(header)), "bad_record")
-    return body.withColumn("problem", problem), {n: F.get("fields", i) for i, n in enumerate(header)}
+    fields = {name: F.get("fields", i) for i, name in enumerate(header)}
+    return body.withColumn("problem", problem), fields
 
 
 def unreadable(convert: Callable[[Column], Column], *fields: Column) -> Column:

@@ -61,7 +61,9 @@ def log_totals(scores: np.ndarray, lengths: np.ndarray, tags: Sequence[str]) ->
         shares = weights[tokens] * may_enter
         sums[tokens] = total = shares.sum(axis=1)
         shares /= total[:, None]
-    return np.bincount(np.repeat(np.arange(len(lengths)), lengths), peaks + np.log(sums), len(lengths))
+    return np.bincount(
+        np.repeat(np.arange(len(lengths)), lengths), peaks + np.log(sums), len(lengths)
+    )
 
 
 def _lockstep(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:

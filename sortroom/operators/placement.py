@@ -62,13 +62,17 @@ def _whole_taggers(parameters: DataFrame, counts: DataFrame) -> DataFrame:
     fields = F.struct(*parameters.drop(_USE_CASE).columns)
     packed = parameters.groupBy(_USE_CASE).agg(F.collect_list(fields).alias("parameters"))
     copies = packed.join(counts, _USE_CASE)
-    return _located(copies.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))), _USE_CASE)
+    return _located(
+        copies.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))), _USE_CASE
+    )
 
 
 def _fetched(wanted: DataFrame, parameters: DataFrame, key: list[str]) -> DataFrame:
     """The parameters that partitions have asked for, each as an array of its own."""
     fields = F.struct(*parameters.drop(_USE_CASE).columns)
-    return wanted.join(parameters, key).select(PARTITION, _USE_CASE, F.array(fields).alias("parameters"))
+    return wanted.join(parameters, key).select(
+        PARTITION, _USE_CASE, F.array(fields).alias("parameters")
+    )
 
 
 def side_by_side(

@@ -164,14 +164,19 @@ def rejected_hypotheses(predictions: DataFrame) -> DataFrame:
 
 
 def sift_hypotheses(predictions: DataFrame, models: DataFrame) -> DataFrame:
-    """Each prediction without its sentence, with only its kept ``beams`` and the ``rejected`` ones."""
+    """Each prediction's ids, with only its kept ``beams`` and its ``rejected`` ones."""
 
     def if_faulty(beam: Column, position: Column) -> Column:
-        fields = position.alias("beam_pos"), beam.alias("hypothesis"), defect(beam).alias("reject_reason")
+        fields = (
+            position.alias("beam_pos"),
+            beam.alias("hypothesis"),
+            defect(beam).alias("reject_reason"),
+        )
         return F.when(defect(beam).isNotNull(), F.struct(*fields))
 
     thresholds = models.select("model_id", "threshold")
-    return join_summary(predictions, thresholds, "model_id", "left", spread_by="prediction_id").select(
+    judged = join_summary(predictions, thresholds, "model_id", "left", spread_by="prediction_id")
+    return judged.select(
         "prediction_id", "model_id", "example_id",
         F.filter("beams", lambda beam: is_kept(beam, F.col("threshold"))).alias("beams"),
         F.array_compact(F.transform("beams", if_faulty)).alias("rejected"),

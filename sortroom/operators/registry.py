@@ -63,7 +63,10 @@ def save_history(applied: DataFrame, earlier: DataFrame) -> DataFrame:
     ``earlier`` is the history before these saves.
     """
     added = applied.select(
-        *MODEL_KEY, F.col("inserts").alias("inserted"), F.lit(1).alias("saves"), _save_order().alias("latest")
+        *MODEL_KEY,
+        F.col("inserts").alias("inserted"),
+        F.lit(1).alias("saves"),
+        _save_order().alias("latest"),
     )
     return earlier.unionByName(added).groupBy(*MODEL_KEY).agg(
         F.bool_or("inserted").alias("inserted"),
@@ -166,7 +169,9 @@ def rebase(ours: DataFrame, start: DataFrame, theirs: DataFrame) -> DataFrame:
         rules = {"model_version": F.greatest(our, their), "created": F.least(our, their)}
         return F.when(our.eqNullSafe(old), their).otherwise(rules.get(name, our)).alias(name)
 
-    highest, highest_then = (t.agg(F.zeroifnull(F.max("model_id"))).scalar() for t in (theirs, start))
+    highest, highest_then = (
+        t.agg(F.zeroifnull(F.max("model_id"))).scalar() for t in (theirs, start)
+    )
     free_id = F.col("own_id") + F.greatest(highest - highest_then, F.lit(0))
     twins = registered_rows(theirs).select(*MODEL_KEY, F.col("model_id").alias("twin_id"))
     is_new = F.col("old").isNull()
@@ -177,10 +182,17 @@ def rebase(ours: DataFrame, start: DataFrame, theirs: DataFrame) -> DataFrame:
         .where(~F.col("our").eqNullSafe(F.col("old")))
         .withColumns({name: F.col("our")[name] for name in MODEL_KEY})
         .join(twins, MODEL_KEY, "left")
-        .withColumn("model_id", F.when(is_new, F.coalesce("twin_id", free_id)).otherwise(F.col("own_id")))
+        .withColumn(
+            "model_id", F.when(is_new, F.coalesce("twin_id", free_id)).otherwise(F.col("own_id"))
+        )
         .join(as_struct(theirs, "their", "model_id"), "model_id", "left")
         .where(is_new | F.col("their").isNotNull())
-        .select("model_id", *map(merged, ours.columns[1:]), "own_id", (saved[0] != saved[1]).alias("was_saved"))
+        .select(
+            "model_id",
+            *map(merged, ours.columns[1:]),
+            "own_id",
+            (saved[0] != saved[1]).alias("was_saved"),
+        )
     )
 
 

@@ -71,7 +71,9 @@ class Taggers:
 
     def without(self, use_cases: DataFrame) -> Taggers:
         """The taggers of all other use cases."""
-        others = join_summary(self.parameters, use_cases, "use_case_id", "anti", spread_by="feature")
+        others = join_summary(
+            self.parameters, use_cases, "use_case_id", "anti", spread_by="feature"
+        )
         return Taggers(self.profiles.join(use_cases, "use_case_id", "anti"), others, self.base)
 
     def materialized(self) -> Taggers:

@@ -36,7 +36,8 @@ def _train_apart(
 ) -> tuple[list[DataFrame], list[DataFrame]]:
     """Train models for all owners, halving a group whose training fails to find who is at fault.
 
-    Returns the results of the groups that succeeded, and the owners that failed with their ``error``.
+    Returns the results of the groups that succeeded, and the owners that failed with their
+    ``error``.
     """
     trained, failed, groups, halvings = [], [], deque([owners]), 0
     while groups:
@@ -47,7 +48,9 @@ def _train_apart(
             logging.getLogger(__name__).warning("training has failed", exc_info=True)
             middle, highest = group.agg(F.percentile_approx("owner", 0.5), F.max("owner")).first()
             if middle != highest and halvings < _MAX_HALVINGS:
-                groups += [group.where(F.col("owner") <= middle), group.where(F.col("owner") > middle)]
+                groups += [
+                    group.where(F.col("owner") <= middle), group.where(F.col("owner") > middle)
+                ]
                 halvings += 1
             else:
                 failed.append(group.withColumn("error", F.lit(f"training_error: {error!s:.300}")))
@@ -71,7 +74,8 @@ class _Builder:
         else:
             failed = self._taggers(name, owners, token)
         tried = _stacked([owners.withColumn("error", F.lit(None).cast("string")), *failed])
-        return tried.groupBy(F.lit(name).alias("model_name"), "owner").agg(F.max("error").alias("error"))
+        errors = tried.groupBy("owner").agg(F.max("error").alias("error"))
+        return errors.withColumn("model_name", F.lit(name))
 
     def _classifiers(self, owners: DataFrame, token: str) -> list[DataFrame]:
         def rows_of(group: DataFrame) -> DataFrame:
@@ -136,7 +140,7 @@ def _work_off(spark: SparkSession, data: Data, workspace: Workspace) -> tuple[Da
 
 
 def run_model_builds(spark: SparkSession, data: Data, *, output_dir: OutputDir = None) -> DataFrame:
-    """Work off the build requests: train their enabled models in order, each up to its first failure.
+    """Work off the build requests: train each one's enabled models in order until one fails.
 
     Returns every enabled step as built, failed or not_run. A step fails if its request is
     incomplete, there is nothing to train on, its saved tagger cannot be loaded, or training raises

@@ -29,7 +29,9 @@ def _train(
     training, held_out = splits.hold_out(inputs.keep_accepted(checked, workspace, "intent_rows"))
     store = ClassifierStore(workspace)
     # The ids of CSV records are not those of stored examples.
-    counted = training.withColumn("example_id", F.when(F.lit(source == "tables"), F.col("example_id")))
+    counted = training.withColumn(
+        "example_id", F.when(F.lit(source == "tables"), F.col("example_id"))
+    )
     store.save(intents.fit(training), counted)
     return store.load(ids), held_out
 

@@ -96,7 +96,9 @@ def documents(spark: SparkSession, data: Data) -> DataFrame:
 
 def screen(raw: DataFrame, workspace: Workspace) -> DataFrame:
     """The sound examples as annotated documents, parsed once; the others are quarantined."""
-    checked = materialize(gold.check_examples(raw).withColumn(TEXT_BYTES, F.octet_length("sentence")))
+    checked = materialize(
+        gold.check_examples(raw).withColumn(TEXT_BYTES, F.octet_length("sentence"))
+    )
     workspace.quarantine("training_examples", gold.rejected_examples(checked).drop(TEXT_BYTES))
     return gold.accepted_documents(checked)
 
@@ -145,5 +147,7 @@ def screened_evaluation(
     """
     judges = reports.at_threshold(models(spark, data), threshold)
     sifted = materialize(predictions.sift_hypotheses(stored_predictions(spark, data), judges))
-    workspace.quarantine("hypotheses", sifted.select("prediction_id", "model_id", F.inline("rejected")))
+    workspace.quarantine(
+        "hypotheses", sifted.select("prediction_id", "model_id", F.inline("rejected"))
+    )
     return Evaluation(screened_documents(spark, data, workspace), sifted.drop("rejected"), judges)

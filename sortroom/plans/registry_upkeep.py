@@ -115,7 +115,7 @@ def stored_matrix_cells(
 
 
 def publish_registry(workspace: Workspace, database: Database) -> None:
-    """Write the workspace's changes to the registry, and its new taggers' hypotheses, to the database.
+    """Write the workspace's registry changes and new taggers' hypotheses to the database.
 
     What others have changed there in the meantime stays. The workspace's next change then starts
     from the database again. After a stop, calling this again is harmless.
@@ -124,19 +124,27 @@ def publish_registry(workspace: Workspace, database: Database) -> None:
     store = RegistryStore(workspace, theirs)
     if not store.has_changes():
         return
-    changes = materialize(registry.rebase(store.read(), store.starting_point(), materialize(theirs)))
+    changes = materialize(
+        registry.rebase(store.read(), store.starting_point(), materialize(theirs))
+    )
     database.merge(changes, "model_registry", registry.MODEL_KEY)
     if released_predictions(workspace).newest():
         _publish_hypotheses(workspace, database, changes, f"published-{store.versions.newest()}")
     store.follow_original()
 
 
-def _publish_hypotheses(workspace: Workspace, database: Database, changes: DataFrame, token: str) -> None:
-    """Give the released predictions their models' ids in the database, and store the new ones there."""
+def _publish_hypotheses(
+    workspace: Workspace, database: Database, changes: DataFrame, token: str
+) -> None:
+    """Give the predictions their models' ids in the database, and store the new ones there."""
     table = released_predictions(workspace)
     own = table.read().withColumnRenamed("model_id", "own_id")
-    own = join_summary(own, changes.select("own_id", "model_id"), "own_id", "left", spread_by="prediction_id")
-    own = table.replace(own.withColumn("model_id", F.coalesce("model_id", "own_id")).drop("own_id"), token)
+    own = join_summary(
+        own, changes.select("own_id", "model_id"), "own_id", "left", spread_by="prediction_id"
+    )
+    own = table.replace(
+        own.withColumn("model_id", F.coalesce("model_id", "own_id")).drop("own_id"), token
+    )
     new = with_model(own, changes.where("was_saved"))
     highest = inputs.highest_prediction_id(workspace.spark, database)
     shift = F.greatest(highest + 1 - new.agg(F.min("prediction_id")).scalar(), F.lit(0))

@@ -63,7 +63,9 @@ def read_training_files(spark: SparkSession, path: str) -> DataFrame:
     content, so it does not depend on how the files are named or cut. Copies get different ones.
     """
     records, fields = _named_fields(spark, path, TRAINING_CSV_FIELDS, ["sentence", "use_case_id"])
-    problem = F.coalesce("problem", F.when(csv_import.unreadable(_id_field, fields["id"]), "bad_id"))
+    problem = F.coalesce(
+        "problem", F.when(csv_import.unreadable(_id_field, fields["id"]), "bad_id")
+    )
     records = records.withColumns({"example_id": _id_field(fields["id"]), "problem": problem})
     typed = csv_import.typed_training_records(records, fields).drop("header")
     content = "sentence", "entities", "use_case_id"

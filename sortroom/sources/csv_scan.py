@@ -44,7 +44,9 @@ def _chained(steps: DataFrame, group: list[str], order: str) -> DataFrame:
     steps = steps.withColumn("is_flipped", F.count_if(if_out & ~if_in).over(so_far) % 2 == 1)
     settled = F.last(F.when(if_out == if_in, if_out != is_flipped), ignorenulls=True).over(so_far)
     cases = {"open_if_out": False, "open_if_in": True}
-    states = {name: F.coalesce(settled, F.lit(begun)) != is_flipped for name, begun in cases.items()}
+    states = {
+        name: F.coalesce(settled, F.lit(begun)) != is_flipped for name, begun in cases.items()
+    }
     return steps.withColumns(states).drop("is_flipped")
 
 
@@ -73,7 +75,9 @@ def _as_begun(if_out: str, if_in: str) -> Column:
 
 def _split_beginnings(lines: DataFrame) -> DataFrame:
     """Per split, whether it ``begins_in`` quotes, and the file's ``records_before`` it."""
-    last_line = F.max(F.struct("line_no", "open_if_out", "open_if_in", "records_if_out", "records_if_in"))
+    last_line = F.max(
+        F.struct("line_no", "open_if_out", "open_if_in", "records_if_out", "records_if_in")
+    )
     splits = lines.groupBy("file", "split").agg(last_line.alias("own")).select("*", "own.*")
     in_order = Window.partitionBy("file").orderBy("split")
     splits = _chained(splits, ["file"], "split")

@@ -44,14 +44,18 @@ class ClassifierStore:
         return self._table.load(owners)
 
     def save(self, counts: DataFrame, rows: DataFrame, token: str | None = None) -> None:
-        """Replace classifiers with ones fitted afresh on ``rows``, unless the token is already in."""
+        """Save classifiers that were fitted afresh on ``rows``, unless the token is already in."""
         self._save(counts, rows, token, is_fresh=True)
 
     def merge(self, rows: DataFrame, token: str | None = None) -> None:
         """Add to the classifiers those of some training rows that they have not counted yet."""
         if not self.saves.has(token):
-            counted = self._counted() if self._counted_by_others is None else self._counted_by_others
-            new = materialize(rows.join(counted, _EXAMPLE, "anti").select(*_EXAMPLE, "use_case_id", "sentence"))
+            counted = (
+                self._counted() if self._counted_by_others is None else self._counted_by_others
+            )
+            new = materialize(
+                rows.join(counted, _EXAMPLE, "anti").select(*_EXAMPLE, "use_case_id", "sentence")
+            )
             merged = intents.merge(self.load(new.select("application_id")), intents.fit(new))
             self._save(merged, new, token, is_fresh=False)
 

@@ -45,7 +45,9 @@ def write_parts(batches: Batches, root: str, layout: str, column: str) -> Batche
         yield pa.RecordBatch.from_pylist(written)
 
 
-def read_parts(entries: Batches, root: str, schema: pa.Schema, column: str, strict: bool) -> Batches:
+def read_parts(
+    entries: Batches, root: str, schema: pa.Schema, column: str, strict: bool
+) -> Batches:
     """The rows of the files that some entries name, with one more column, the last of ``schema``.
 
     Unless reading is ``strict``, a file that fails gives a row with its owner and there the error.
@@ -62,4 +64,6 @@ def read_parts(entries: Batches, root: str, schema: pa.Schema, column: str, stri
             message = f"{entry['path']} cannot be loaded: {error}"
             if strict:
                 raise OSError(message) from error
-            yield pa.RecordBatch.from_pylist([{column: entry["owner"], error_column: message}], schema)
+            yield pa.RecordBatch.from_pylist(
+                [{column: entry["owner"], error_column: message}], schema
+            )

@@ -56,7 +56,9 @@ class PartedTable:
         earlier = self.manifest() if self.saves.newest() else None
         columns = (F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self._schema))
         # Rebalancing gives a small owner one file and a large one many.
-        parts = rows.select(*columns).hint("rebalance", self._owner).sortWithinPartitions(self._owner)
+        parts = (
+            rows.select(*columns).hint("rebalance", self._owner).sortWithinPartitions(self._owner)
+        )
         with self.saves.new_version(token) as version:
             place = {"root": self.root.uri, "layout": f"{self._layout}/{version.name}"}
             write = partial(part_files.write_parts, column=self._owner, **place)
@@ -71,8 +73,7 @@ class PartedTable:
 
     def manifest(self, token: str | None = None) -> DataFrame:
         """The files that count now, or those that were added with a token."""
-        version = self.saves.newest(token)
-        names = self.saves.folder.glob(f"{version}/files-{'added' if token else '*'}") if version else []
+        names = self.saves.newest_parts("files-added" if token else "files-*", token)
         return read_parquet(self.saves.folder, names, _MANIFEST)
 
     def load(self, owners: Owners = None, token: str | None = None) -> DataFrame:
@@ -86,10 +87,12 @@ class PartedTable:
         return self._read(entries, None).drop("load_error")
 
     def try_load(self, owners: Owners) -> tuple[DataFrame, DataFrame]:
-        """The rows of the newest parts that load, and a ``load_error`` per owner whose part fails."""
+        """The newest parts that load, and a ``load_error`` per owner whose part fails."""
         rows = self._read(self.manifest().where("is_newest"), owners, strict=False)
         has_failed = F.col("load_error").isNotNull()
-        errors = rows.where(has_failed).groupBy(self._owner).agg(F.min("load_error").alias("load_error"))
+        errors = (
+            rows.where(has_failed).groupBy(self._owner).agg(F.min("load_error").alias("load_error"))
+        )
         return rows.where(~has_failed).drop("load_error"), errors
 
     def _read(self, entries: DataFrame, owners: Owners, strict: bool = True) -> DataFrame:
@@ -103,7 +106,9 @@ class PartedTable:
             entries = entries.where(F.col("owner").isin(list(owners)))
         options = {"schema": to_arrow_schema(schema), "column": self._owner, "strict": strict}
         dealt = entries.repartition(spark.sparkContext.defaultParallelism, "path")
-        return materialize(dealt.mapInArrow(partial(part_files.read_parts, root=self.root.uri, **options), schema))
+        return materialize(
+            dealt.mapInArrow(partial(part_files.read_parts, root=self.root.uri, **options), schema)
+        )
 
 
 def _still_valid(earlier: DataFrame, added: DataFrame, pinned: bool) -> DataFrame:

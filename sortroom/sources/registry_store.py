@@ -42,7 +42,7 @@ class RegistryStore:
 
     def read(self) -> DataFrame:
         """The present registry."""
-        return self._newest("rows", SCHEMAS["model_registry"]) if self.has_changes() else self._original
+        return self._stored_or_original(self.versions.newest_parts("rows"))
 
     def has_changes(self) -> bool:
         """Whether the registry has parted from the original."""
@@ -50,8 +50,7 @@ class RegistryStore:
 
     def starting_point(self) -> DataFrame:
         """The original as it was when the registry last parted from it."""
-        kept = self.versions.all_parts("start")[-1:]
-        return read_parquet(self.versions.folder, kept, SCHEMAS["model_registry"]) if kept else self._original
+        return self._stored_or_original(self.versions.all_parts("start")[-1:])
 
     def follow_original(self) -> None:
         """Go back to reading the original, once that has taken in the changes made here."""
@@ -60,7 +59,9 @@ class RegistryStore:
 
     def history(self) -> DataFrame:
         """Per saved model, its number of saves, the latest one and whether they inserted it."""
-        return registry.save_history(self._newest("saves-*", _APPLIED), self._newest("history", _HISTORY))
+        return registry.save_history(
+            self._newest("saves-*", _APPLIED), self._newest("history", _HISTORY)
+        )
 
     def inserts(self) -> DataFrame:
         """The applied saves whose model was not yet registered when they came in."""
@@ -76,7 +77,9 @@ class RegistryStore:
         """Upsert valid, distinct saves, except those applied before, and read the result back."""
         if not self.versions.has(token):
             present = self.read()
-            applied = self._applied() if self._applied_by_others is None else self._applied_by_others
+            applied = (
+                self._applied() if self._applied_by_others is None else self._applied_by_others
+            )
             unapplied = registry.mark_inserts(saves.join(applied, "save_id", "anti"), present)
             with self._new_version(token) as version:
                 write_parquet(unapplied, version / self._part)
@@ -93,6 +96,11 @@ class RegistryStore:
                 write_parquet(self._original, version / "start")
             yield version
 
+    def _stored_or_original(self, parts: list[str]) -> DataFrame:
+        if not parts:
+            return self._original
+        return read_parquet(self.versions.folder, parts, SCHEMAS["model_registry"])
+
     def _newest(self, part: str, schema: str) -> DataFrame:
         return read_parquet(self.versions.folder, self.versions.newest_parts(part), schema)
 

@@ -23,7 +23,7 @@ class TableSource(ABC):
 
     @abstractmethod
     def records(self, spark: SparkSession, name: str) -> DataFrame:
-        """The named table. If it can have unreadable records, they come with a ``reject_reason``."""
+        """The named table. Any unreadable records come with a ``reject_reason``."""
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """The readable rows of the named table, with its declared schema."""
@@ -68,7 +68,9 @@ def readable_rows(records: DataFrame, name: str) -> DataFrame:
     """A table's records without those that have a ``reject_reason``."""
     if "reject_reason" not in records.columns:
         return records
-    return records.where(F.col("reject_reason").isNull()).select(StructType.fromDDL(SCHEMAS[name]).names)
+    return records.where(F.col("reject_reason").isNull()).select(
+        StructType.fromDDL(SCHEMAS[name]).names
+    )
 
 
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:

@@ -88,16 +88,18 @@ class Versions:
         """Whether a finished version carries this token."""
         return token is not None and self.newest(token) is not None
 
-    def newest_parts(self, pattern: str) -> list[str]:
-        """The paths of the matching subfolders of the last finished version."""
-        version = self.newest()
+    def newest_parts(self, pattern: str, token: str | None = None) -> list[str]:
+        """The paths of the matching subfolders of the version that ``newest`` names."""
+        version = self.newest(token)
         return self.folder.glob(f"{version}/{pattern}") if version else []
 
     def all_parts(self, pattern: str, but: str | None = None) -> list[str]:
-        """The paths of the matching subfolders of all finished versions, but for those of one name."""
+        """The paths of the matching subfolders of all finished versions, except one name."""
         committed = set(self.committed())
         paths = (path.split("/") for path in self.folder.glob(f"v????????/{pattern}"))
-        return [f"{version}/{part}" for version, part in paths if version in committed and part != but]
+        return [
+            f"{version}/{part}" for version, part in paths if version in committed and part != but
+        ]
 
     @contextmanager
     def new_version(self, token: str | None = None) -> Iterator[Folder]:

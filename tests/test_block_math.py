@@ -42,7 +42,9 @@ def test_best_paths_are_the_exact_best(tags, lengths, width, max_gap, spread, se
         valid = (path for path in every if is_valid(path, tags))
         totals = {path: sum(own[i, tag] for i, tag in enumerate(path)) for path in valid}
         best = max(totals.values())
-        assert log_totals[text] == pytest.approx(np.logaddexp.reduce(np.array([*totals.values()], float)))
+        assert log_totals[text] == pytest.approx(
+            np.logaddexp.reduce(np.array([*totals.values()], float))
+        )
         expected = sorted(best - total for total in totals.values() if best - total <= max_gap)
         used = np.flatnonzero(gaps[text] <= max_gap)
         found = [tuple(paths[end - length : end, beam]) for beam in used]
@@ -107,7 +109,9 @@ def test_decoding_gives_the_probability_of_the_whole_tagging(width):
 
 
 def test_a_very_long_doubtful_text_keeps_positive_scores():
-    long_text = text_row(1) | {name: text_row(1)[name] * 3_000 for name in ("token_sizes", "spaced_sizes")}
+    long_text = text_row(1) | {
+        name: text_row(1)[name] * 3_000 for name in ("token_sizes", "spaced_sizes")
+    }
     long_text["slots"] = {name: slots * 3_000 for name, slots in long_text["slots"].items()}
     given_rows = [tagger_row(1, SIZES + DAY_FEATURE), long_text]
     (row,) = run(partial(block_math.decode, width=16, density=0.0001), given_rows)

@@ -24,7 +24,12 @@ def tables(folder, orders):
 
 
 def test_steps_are_logged_in_order_and_a_damaged_tagger_fails_its_builds(spark, tmp_path):
-    orders = [(1, ["Model2", "off", "classifier"]), (2, ["Model1", "classifier"]), (3, ["Model1"] * 2), (3, [])]
+    orders = [
+        (1, ["Model2", "off", "classifier"]),
+        (2, ["Model1", "classifier"]),
+        (3, ["Model1"] * 2),
+        (3, []),
+    ]
     data, workspace = tables(tmp_path, orders), Workspace(spark, tmp_path)
     taggers.train_entity_taggers(spark, data, use_case_ids=[2], output_dir=tmp_path)
     # The damage is made up for the test.
@@ -32,7 +37,8 @@ def test_steps_are_logged_in_order_and_a_damaged_tagger_fails_its_builds(spark,
     damaged.write_bytes(b"garbage")
     found = build_queue.build_progress(spark, data, output_dir=tmp_path)
     whole, started, built = "Started build job", "Started build", "Build successfull"
-    assert values(found.where("build_id != 2"), "build_id", "seq", "step", "completed", "success", "msg") == [
+    columns = "build_id", "seq", "step", "completed", "success", "msg"
+    assert values(found.where("build_id != 2"), *columns) == [
         (0, 0, None, False, True, whole),
         (0, 1, 0, False, True, started), (0, 2, 0, True, True, built),
         (0, 3, 2, False, True, started), (0, 4, 2, True, True, built),
@@ -42,10 +48,14 @@ def test_steps_are_logged_in_order_and_a_damaged_tagger_fails_its_builds(spark,
         (1, 3, None, True, False, whole),
         (3, 0, None, False, True, whole), (3, 1, None, True, True, whole),
     ]
-    status = grouped(rows(workspace.log(build_queue.STATUS_TABLE).read().orderBy("recorded_at")), "build_id")
+    status = grouped(
+        rows(workspace.log(build_queue.STATUS_TABLE).read().orderBy("recorded_at")), "build_id"
+    )
     assert all([row["seq"] for row in own] == list(range(len(own))) for own in status.values())
     assert "cannot be loaded" in status[1][-1]["reason"] and damaged.read_bytes() == b"garbage"
-    assert values(TaggerStore(workspace, "Model1").load([1, 3]).profiles, "use_case_id", "runs") == [(3, 1)]
+    assert values(
+        TaggerStore(workspace, "Model1").load([1, 3]).profiles, "use_case_id", "runs"
+    ) == [(3, 1)]
     assert values(TaggerStore(workspace, "Model2").use_cases(), "use_case_id") == [(1,)]
     assert set(values(ClassifierStore(workspace).load(), "application_id")) == {(1,)}
 
@@ -54,7 +64,9 @@ def test_steps_are_logged_in_order_and_a_damaged_tagger_fails_its_builds(spark,
 def faulty_training(monkeypatch):
     """Makes the fit of application 2's classifier raise an error in its task."""
     fit = intents.fit
-    sentence = F.when(F.col("application_id") == 2, F.raise_error(F.lit("made up"))).otherwise(F.col("sentence"))
+    sentence = F.when(
+        F.col("application_id") == 2, F.raise_error(F.lit("made up"))
+    ).otherwise(F.col("sentence"))
     monkeypatch.setattr(intents, "fit", lambda given: fit(given.withColumn("sentence", sentence)))
 
 

@@ -126,14 +126,18 @@ def test_prediction_ids_are_unique_and_rise_with_each_release(spark, awkward_dat
     size = len(grouped(sql_rows(awkward_data, "sound_examples"), "use_case_id")[2])
     for job in (releases.train_evaluate_register, releases.sweep_entity_taggers):
         job(spark, awkward_data, use_case_ids=[2], output_dir=tmp_path)
-    stored = values(Released(tmp_path, awkward_data).read(spark, "predicted_docs"), "prediction_id", "model_id")
+    stored = values(
+        Released(tmp_path, awkward_data).read(spark, "predicted_docs"), "prediction_id", "model_id"
+    )
     assert [i for i, _ in stored] == list(range(highest + 1, highest + 1 + 2 * size))
     assert len({model for _, model in stored[:size]}) == 1
 
     workspace = Workspace(spark, tmp_path)
 
     def served(name):
-        return rows(taggers.saved_taggers(workspace, awkward_data, name).parameters.where("use_case_id = 2"))
+        return rows(
+            taggers.saved_taggers(workspace, awkward_data, name).parameters.where("use_case_id = 2")
+        )
 
     registered = served("Model1"), served("Model2")
     adapted = taggers.finetune_pretrained_taggers(spark, awkward_data, output_dir=tmp_path)
@@ -144,24 +148,49 @@ def test_prediction_ids_are_unique_and_rise_with_each_release(spark, awkward_dat
 
 
 def test_only_stale_taggers_are_retrained_and_only_once(spark, awkward_data, tmp_path):
-    found = keyed(rows(releases.retrain_stale_models(spark, awkward_data, output_dir=tmp_path)), "model_id")
+    found = keyed(
+        rows(releases.retrain_stale_models(spark, awkward_data, output_dir=tmp_path)), "model_id"
+    )
     after = released_tables(spark, awkward_data, tmp_path)
-    stale = {row["model_id"]: row for row in sql_rows(awkward_data, "stale_models") if row["needs_retraining"]}
-    firsts = {row["model_id"] for name in ("Model1", "Model2") for row in first_rows(awkward_data, name).values()}
-    old_rows, new_rows = (keyed(table_rows(d, "model_registry"), "model_id") for d in (awkward_data, after))
-    old_figures, new_figures = (keyed(sql_rows(d, "model_metrics"), "model_id") for d in (awkward_data, after))
-    old_ids, new_ids = (keyed(table_rows(d, "predicted_docs"), "prediction_id") for d in (awkward_data, after))
+    stale = {
+        row["model_id"]: row
+        for row in sql_rows(awkward_data, "stale_models")
+        if row["needs_retraining"]
+    }
+    firsts = {
+        row["model_id"]
+        for name in ("Model1", "Model2")
+        for row in first_rows(awkward_data, name).values()
+    }
+    old_rows, new_rows = (
+        keyed(table_rows(d, "model_registry"), "model_id") for d in (awkward_data, after)
+    )
+    old_figures, new_figures = (
+        keyed(sql_rows(d, "model_metrics"), "model_id") for d in (awkward_data, after)
+    )
+    old_ids, new_ids = (
+        keyed(table_rows(d, "predicted_docs"), "prediction_id") for d in (awkward_data, after)
+    )
     due = stale.keys() & firsts
     assert due and found.keys() == old_figures.keys()
-    assert {i for i, row in old_ids.items() if row["model_id"] not in due} == old_ids.keys() & new_ids.keys()
+    assert {
+        i for i, row in old_ids.items() if row["model_id"] not in due
+    } == old_ids.keys() & new_ids.keys()
     for model, row in found.items():
         old, new = old_rows[model], new_rows[model]
         assert row["retrained"] == (model in due) == (old != new)
         assert row["previous_efficiency"] == pytest.approx(old_figures[model]["efficiency"])
         assert row["efficiency"] == pytest.approx(new_figures[model]["efficiency"])
         if model in due:
-            assert row["predictions"] == stale[model]["examples"] and row["first_prediction_id"] > max(old_ids)
-            assert row["model_version"] == (old["model_version"] and old["model_version"] + Decimal("0.1"))
-            assert (new["threshold"], new["efficiency"]) == (old["threshold"], pytest.approx(row["efficiency"]))
+            assert (
+                row["predictions"] == stale[model]["examples"]
+                and row["first_prediction_id"] > max(old_ids)
+            )
+            assert row["model_version"] == (
+                old["model_version"] and old["model_version"] + Decimal("0.1")
+            )
+            assert (new["threshold"], new["efficiency"]) == (
+                old["threshold"], pytest.approx(row["efficiency"])
+            )
     again = releases.retrain_stale_models(spark, awkward_data, output_dir=tmp_path)
     assert_same_rows(rows(again), list(found.values()))

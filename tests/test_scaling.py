@@ -115,16 +115,26 @@ def test_a_partition_gets_only_the_parameters_that_it_can_use(large_scale_spark)
     unused = large_scale_spark.range(8, 50_000).selectExpr("1L use_case_id", "id feature")
     own = used.distinct().unionByName(unused).withColumn("tag", F.lit("O"))
     base = own.drop("use_case_id").withColumn("tag", F.explode(F.lit(["B-Fee", "B-Foreign"])))
-    placed = side_by_side(texts, own, base, texts.select("use_case_id", F.lit("B-Fee").alias("tag")))
+    placed = side_by_side(
+        texts, own, base, texts.select("use_case_id", F.lit("B-Fee").alias("tag"))
+    )
     received = values(placed.select(F.inline("parameters")), "feature", "tag")
-    assert received == [(f, tag) for (f,) in values(used.distinct(), "feature") for tag in ("B-Fee", "O")]
+    assert received == [
+        (f, tag) for (f,) in values(used.distinct(), "feature") for tag in ("B-Fee", "O")
+    ]
 
 
 @pytest.mark.parametrize(
     ("name", "table"),
-    [("advanced_view", "predicted_docs"), ("basic_view", "predicted_docs"), ("route_and_extract_mails", "inbox_mails")],
+    [
+        ("advanced_view", "predicted_docs"),
+        ("basic_view", "predicted_docs"),
+        ("route_and_extract_mails", "inbox_mails"),
+    ],
 )
-def test_the_largest_table_is_scanned_once(large_scale_spark, awkward_data, monkeypatch, name, table):
+def test_the_largest_table_is_scanned_once(
+    large_scale_spark, awkward_data, monkeypatch, name, table
+):
     writer, scans = type(large_scale_spark.range(0).write), []
     write = writer.parquet
 

@@ -64,7 +64,10 @@ def test_command_line_reads_csv_files_with_further_fields(spark, tmp_path):
 
 def test_records_are_found_however_a_file_is_split(spark, tmp_path):
     chance, text = random.Random(5), io.StringIO()
-    fields = [["".join(chance.choices('a,"\n\n\r', k=chance.choice([0, 3, 40]))) for _ in "ab"] for _ in range(60)]
+    fields = [
+        ["".join(chance.choices('a,"\n\n\r', k=chance.choice([0, 3, 40]))) for _ in "ab"]
+        for _ in range(60)
+    ]
     csv.writer(text).writerows([["a", "b"], *fields, ["x\n" * 300, "y"]])
     (tmp_path / "one.dat").write_bytes(text.getvalue().encode() + b'stray " quote\r\nlast,"open')
     session = spark.newSession()
@@ -77,14 +80,18 @@ def test_records_are_found_however_a_file_is_split(spark, tmp_path):
 
 def test_an_application_is_set_up_from_mixed_files_alone(spark, tmp_path):
     files = {
-        "a.csv": "use_case_id,entities,sentence\n" + "1,\"[(4, 7, 'Fee')]\",pay fee\n" * 5 + "x,[],hm\ncut",
+        "a.csv": "use_case_id,entities,sentence\n"
+        + "1,\"[(4, 7, 'Fee')]\",pay fee\n" * 5
+        + "x,[],hm\ncut",
         "b.csv": "sentence,note,use_case_id\r\n" + '"server\r\ndown",,2\r\n' * 5 + ",,2\r\n",
         "c.csv": "text,intent\nhello,1\n",
     }
     (tmp_path / "in").mkdir()
     for name, content in files.items():
         (tmp_path / "in" / name).write_bytes(content.encode("utf-8-sig"))
-    found = onboarding.train_from_csv_files(spark, f"{tmp_path}/in", application_id=7, output_dir=tmp_path)
+    found = onboarding.train_from_csv_files(
+        spark, f"{tmp_path}/in", application_id=7, output_dir=tmp_path
+    )
     assert values(found, *found.columns) == [(7, 11, 3, 95, 8, 2, 2, 1, 5, 5, 5)]
     rejected = Workspace(spark, tmp_path).table("quarantine/training_examples_files").read()
     assert values(rejected, "csv_text", "reject_reason") == [
@@ -95,8 +102,12 @@ def test_an_application_is_set_up_from_mixed_files_alone(spark, tmp_path):
 
 
 def test_a_job_on_csv_files_quarantines_their_bad_records(spark, tmp_path):
-    (tmp_path / "t.csv").write_text('id,sentence,entities,use_case_id\n1,ok,[],3\n2,a"b,[],3\nx,b,[],3\n')
-    judged = corpus.validate_training_examples(spark, CsvFiles(f"{tmp_path}/t.csv"), output_dir=tmp_path)
+    (tmp_path / "t.csv").write_text(
+        'id,sentence,entities,use_case_id\n1,ok,[],3\n2,a"b,[],3\nx,b,[],3\n'
+    )
+    judged = corpus.validate_training_examples(
+        spark, CsvFiles(f"{tmp_path}/t.csv"), output_dir=tmp_path
+    )
     rejected = Workspace(spark, tmp_path).table("quarantine/training_examples_files").read()
     assert values(judged, "example_id") == [(1,)]
     assert values(rejected, "record_no", "reject_reason") == [(2, "bad_record"), (3, "bad_id")]
@@ -137,7 +148,9 @@ def test_release_writes_the_registry_back_once(spark, awkward_data, database, tm
         assert values(found, *columns) == values(expected, *columns)
         assert_same_rows(rows(database.read(spark, "model_registry")), rows(registry))
     judged = evaluation.model_metrics(spark, database).where("total > 0")
-    assert values(judged, "use_case_id", "efficiency") == values(expected.where("total > 0"), "use_case_id", "efficiency")
+    assert values(judged, "use_case_id", "efficiency") == values(
+        expected.where("total > 0"), "use_case_id", "efficiency"
+    )
 
 
 def test_what_others_write_during_a_release_survives_it(spark, awkward_data, database, tmp_path):
@@ -149,7 +162,9 @@ def test_what_others_write_during_a_release_survives_it(spark, awkward_data, dat
     database.merge(changed.unionByName(inserted), "model_registry")
     registry_upkeep.publish_registry(Workspace(spark, tmp_path), database)
     after = database.read(spark, "model_registry")
-    assert [i for i, text in values(after, "model_id", "description") if text == "by others"] == [2, next_id]
+    assert [
+        i for i, text in values(after, "model_id", "description") if text == "by others"
+    ] == [2, next_id]
     assert values(after.where("use_case_id = 10"), "model_id") == [(next_id + 1,)]
     predicting = database.read(spark, "predicted_docs").select("model_id").distinct()
     assert values(predicting, "model_id") == [(-2,), (next_id + 1,)]

@@ -38,7 +38,9 @@ def file_calls(monkeypatch):
 
 
 def parted(spark, folder):
-    return PartedTable(Folder(spark, str(folder)), "kind", "of {}/{}.model", "id", "id bigint, n int")
+    return PartedTable(
+        Folder(spark, str(folder)), "kind", "of {}/{}.model", "id", "id bigint, n int"
+    )
 
 
 def test_file_calls_do_not_grow_with_the_owners(spark, tmp_path, file_calls):
@@ -76,10 +78,14 @@ def test_finding_the_newest_of_many_versions_lists_none(spark, tmp_path, file_ca
     assert versions.newest() == "v00000030" and not versions.has("batch-31")
 
 
-def test_a_stream_batch_costs_the_same_however_old_the_stream(spark, tmp_path, file_calls, monkeypatch):
+def test_a_stream_batch_costs_the_same_however_old_the_stream(
+    spark, tmp_path, file_calls, monkeypatch
+):
     session, noon, batches = spark.newSession(), utc(2024, 12, 20, 12), 30
     session.conf.set("spark.sql.shuffle.partitions", 1)
-    data = write_tables(tmp_path / "data", use_cases=[(1, 1)], training_examples=[(1, "pay fee", None, 1)])
+    data = write_tables(
+        tmp_path / "data", use_cases=[(1, 1)], training_examples=[(1, "pay fee", None, 1)]
+    )
     for i in range(batches):
         hour = noon + timedelta(hours=i + 1)
         late_and_prompt = [(2 * i, 1, "fee", noon, hour), (2 * i + 1, 1, "fee", hour, hour)]
