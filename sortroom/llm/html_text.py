@@ -22,8 +22,9 @@ from sortroom.llm.columns import costly_udf, whole_text
 from sortroom.llm.html_lines import HEADINGS, TEXT_BLOCKS, Element, Line, cut_into_lines
 
 # The share of the high cluster's text that makes an element the holder of the content. Less is
-# enough where the element is an <article> or has the page's main heading.
+# enough where the element is a landmark or has the page's main heading.
 _MOST, _MUCH = 0.6, 0.25
+_LANDMARKS = ("article", "main")
 
 
 def extract_main_text(
@@ -55,7 +56,8 @@ def main_text(html: str, sigma: float = 1.0) -> str:
         return ""
     characters = is_prose * np.array([max(1, line.unlinked) for line in lines])
     ratios = smooth(characters / np.array([max(1, line.tags) for line in lines]), sigma)
-    is_high = is_prose & (ratios >= split_threshold(ratios))
+    # On the scale of roots, one huge block does not push ordinary prose into the low cluster.
+    is_high = is_prose & (np.sqrt(ratios) >= split_threshold(np.sqrt(ratios)))
     if not is_high.any():
         is_high = is_prose
     chosen = is_prose & _content_region(lines, blocks, characters * is_high)
@@ -70,14 +72,9 @@ def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
 
 
 def split_threshold(values: np.ndarray) -> float:
-    """The least value of the upper cluster in the best division into two (exact 2-means)."""
-    ordered = np.sort(values)
-    if len(ordered) == 1:
-        return ordered[0]
-    below, sums = np.arange(1, len(ordered)), np.cumsum(ordered)
-    above = len(ordered) - below
-    gaps = (sums[-1] - sums[:-1]) / above - sums[:-1] / below
-    return ordered[1 + np.argmax(below * above * gaps**2)]
+    """The least value of the upper cluster, by exact 2-means with the lower centre fixed at 0."""
+    descending = np.sort(values)[::-1]
+    return descending[np.argmax(np.cumsum(descending) ** 2 / np.arange(1, len(values) + 1))]
 
 
 def _covered(elements: Iterable[Element], line_count: int) -> np.ndarray:
@@ -98,14 +95,14 @@ def _prose_lines(lines: list[Line], blocks: list[Element]) -> np.ndarray:
     length = _sum_within([line.unlinked for line in lines])
     titles = _sum_within([line.block.tag == "h1" for line in lines])
     main = next((block for block in blocks if block.tag == "main"), None)
-    in_article = _covered((block for block in blocks if block.tag == "article"), len(lines) + 1)
+    in_article = _covered((block for block in blocks if block.tag in _LANDMARKS), len(lines) + 1)
 
     def wraps_page(block: Element) -> bool:
         # A page-wide form, a layout named after its sidebar, or a menu that is never closed.
         if main and block.first <= main.first and main.end <= block.end:
             return True
-        is_large = 2 * length(block) > length(blocks[0])
-        return is_large and titles(block) > 0 and not block.furniture & {"header", "banner"}
+        is_main = block.tag == "article" or 2 * length(block) > length(blocks[0])
+        return is_main and titles(block) > 0 and not block.furniture & {"header", "banner"}
 
     furniture = [block for block in blocks if block.furniture and not wraps_page(block)]
     # The header of an article holds its headings, which belong to the text.
@@ -120,28 +117,50 @@ def _prose_lines(lines: list[Line], blocks: list[Element]) -> np.ndarray:
     return has_text & ~is_set_aside & (is_paragraph | ~is_links)
 
 
-def _content_region(lines: list[Line], blocks: list[Element], high_text: np.ndarray) -> np.ndarray:
-    """The lines of the element that holds the high cluster, and of further sections like it."""
+def _holder(lines: list[Line], blocks: list[Element], high_text: np.ndarray) -> Element | None:
+    """The element that holds the high cluster: one that claims to, or else the smallest."""
     held, total = _sum_within(high_text), high_text.sum()
     titles = _sum_within([line.block.tag == "h1" for line in lines])
     texts = _sum_within([bool(line.text) for line in lines])
+    titled = {block.parent for block in blocks if block.tag == "h1"}
+
+    def claims_content(block: Element) -> bool:
+        if block.tag == "article" and titles(block):
+            return True
+        return (block.tag in _LANDMARKS or block in titled) and held(block) >= total * _MUCH
+
+    def credibility(block: Element) -> tuple:
+        return block.tag == "article", block.tag != "main", titles(block) > 0, held(block)
 
     def holds_content(block: Element) -> bool:
         is_container = block.tag not in TEXT_BLOCKS and texts(block) > 1
         return is_container and held(block) >= total * (_MUCH if titles(block) else _MOST)
 
-    articles = [b for b in blocks if b.tag == "article" and (titles(b) or held(b) >= total * _MUCH)]
-    if articles:
-        holder = max(articles, key=lambda block: (titles(block) > 0, held(block)))
-    else:
-        holder = min(filter(holds_content, blocks[1:]), key=lambda b: b.end - b.first, default=None)
+    if claimants := list(filter(claims_content, blocks[1:])):
+        return max(claimants, key=credibility)
+    return min(filter(holds_content, blocks[1:]), key=lambda b: b.end - b.first, default=None)
+
+
+def _content_region(lines: list[Line], blocks: list[Element], high_text: np.ndarray) -> np.ndarray:
+    """The lines of the element that holds the high cluster, and of further sections like it."""
+    holder, held = _holder(lines, blocks, high_text), _sum_within(high_text)
     if holder is None:
         return _with_neighbouring_blocks(lines, high_text > 0)
-    if not holder.classes and holder.tag not in ("article", "section"):
-        return _covered([holder], len(lines))
-    kind = (holder.parent, holder.tag, holder.classes)
-    sections = [b for b in blocks if (b.parent, b.tag, b.classes) == kind and held(b)]
-    return _covered([holder, *sections], len(lines))
+    kind, sections = (holder.parent, holder.tag, holder.classes), [holder]
+    if holder.classes or holder.tag in ("article", "section"):
+        sections += [b for b in blocks if (b.parent, b.tag, b.classes) == kind and held(b)]
+    region = _covered(sections, len(lines))
+    has_title = any(line.block.tag == "h1" for line in lines[holder.first : holder.end])
+    return region if has_title else _with_leading_headings(lines, region)
+
+
+def _with_leading_headings(lines: list[Line], region: np.ndarray) -> np.ndarray:
+    """A title often stands just before the element that holds the text."""
+    above = np.argmax(region) - 1
+    while above >= 0 and (lines[above].block.tag in HEADINGS or not lines[above].text):
+        region[above] = True
+        above -= 1
+    return region
 
 
 def _with_neighbouring_blocks(lines: list[Line], is_high: np.ndarray) -> np.ndarray:

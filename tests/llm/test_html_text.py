@@ -26,6 +26,12 @@ LAYOUTS = {
     "no hints": f"""<div class="k1">{MENU}</div><div class="k2"><div class="k3">{BODY}</div>
         <div class="k4"><b>Weather</b>: <i>sun</i>{MENU}</div></div>
         <div class="k5"><b>Legal</b></div>""",
+    "title outside": f"{MENU}<h1>Ferries</h1><div>{BODY.removeprefix('<h1>Ferries</h1>')}</div>",
+    "comments inside": f"""<article class="post comments-open">{BODY}
+        <section class="comments"><p>{CHATTER}</p></section></article>""",
+    "short lead": f"""{MENU}<main><header><h1>Ferries</h1></header><div><p>{LONG}</p><p>Yes.</p>
+        <h2>Times</h2><p>{OTHER}</p></div><section><p>End.</p></section></main>""",
+    "wordy neighbour": f"<div><div>{BODY}</div><div><b>A reader</b><p>{CHATTER}</p></div></div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td><b>Offers</b><br><i>today</i></table>",
     "flat": f"<div><b>Welcome</b></div>{MENU}{BODY}{MENU}<div><i>Legal</i></div>",
     "page-wide form": f"<form><div class='menu'>{MENU}</div><div>{BODY}</div></form>",
