@@ -90,6 +90,22 @@ def in_training_order(documents: DataFrame, plan: DataFrame) -> DataFrame:
     return readings.orderBy("position", "doc_id")
 
 
+def with_steps(stored: DataFrame) -> DataFrame:
+    """Add to a table that was written in training order each row's ``step`` in it, from 0.
+
+    Spark reads files in any order, but their names and their splits' offsets still tell the true
+    one. Only a row per split is sorted. Other columns are kept, but for one named ``step``.
+    """
+    split, shift = unused_name(stored, "_split"), unused_name(stored, "_shift")
+    place = F.struct(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
+    rows = stored.withColumns({split: place, "step": F.monotonically_increasing_id()})
+    splits = rows.groupBy(split).agg(F.min("step").alias("first"), F.count("*").alias("rows"))
+    earlier = F.sum("rows").over(Window.orderBy(split)) - F.col("rows")
+    shifts = materialize(splits.select(split, (earlier - F.col("first")).alias(shift)))
+    numbered = rows.join(shifts, split).withColumn("step", F.col("step") + F.col(shift))
+    return numbered.drop(split, shift)
+
+
 def warm_up_schedule(weights: DataFrame) -> DataFrame:
     """A schedule from an even mix to a sharpened one, given each ``source``'s overall ``weight``.
 

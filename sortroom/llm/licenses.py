@@ -67,7 +67,9 @@ def scan_licenses(
     """
     prefer_small_batches(documents.sparkSession)
     prepared = [_prepare(template) for template in templates]
-    cues = "|".join(sorted({re.escape(template.cue) for template in prepared}))
+    cue_words = {template.cue for template in prepared}
+    cue_words |= {other for other, usual in _SPELLINGS.items() if usual in cue_words}
+    cues = "|".join(map(re.escape, sorted(cue_words)))
 
     @costly_udf(_MATCHES)
     def scan(texts: pa.Array) -> pa.Array:

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from sortroom.llm.curriculum import in_training_order, plan_mix, warm_up_schedule
+from sortroom.llm.curriculum import in_training_order, plan_mix, warm_up_schedule, with_steps
 from tests.llm.corpus import frame
 from tests.support import assert_same_rows, grouped, rows, values
 
@@ -93,6 +93,15 @@ def test_odd_rows_in_training_order(spark):
     assert ordered == [(position, i, "extra") for position in (0.25, 0.75) for i in (None, 3, 3, 4)]
 
 
+def test_the_stored_order_is_recovered_from_files_and_splits(spark, tmp_path):
+    uneven = spark.range(9_000, numPartitions=4).where("id >= 2000")
+    uneven.write.option("parquet.block.size", 2_000).parquet(f"{tmp_path}/ordered")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 3_000)
+    found = with_steps(session.read.parquet(f"{tmp_path}/ordered"))
+    assert values(found, "step", "id") == list(enumerate(range(2_000, 9_000)))
+
+
 @pytest.mark.parametrize(
     ("weights", "ends"),
     [([1, 2, 3], [2, 0, 2, 2, 2, 4]), ([1, 9], [2, 0, 8, 10]), ([4, 4], [4, 4, 4, 4])],

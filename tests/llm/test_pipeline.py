@@ -42,6 +42,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         row[:2] for row in given
     }
     encoded = rows(corpus_pipeline.STAGES[-1][1](spark, frame(spark, "documents", given), folder))
+    encoded.sort(key=lambda row: row["step"])
     expected = Tokenizer.from_file(default_tokenizer()).encode_batch([row[1] for row in given])
     assert [(row["ids"], row["round_trip"]) for row in encoded] == [(e.ids, True) for e in expected]
 
