@@ -53,10 +53,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's token ``ids``, and whether they decode to its text. A null text is empty."""
-    encoded = bpe.encode_texts(docs, bpe.load_codec(spark, default_tokenizer()))
+    """Give each row's ``step`` in training, its token ``ids`` and whether they decode to its text.
+
+    A null text is empty.
+    """
+    ordered = curriculum.with_steps(docs.select(*DOCUMENT_COLUMNS))
+    encoded = bpe.encode_texts(ordered, bpe.load_codec(spark, default_tokenizer()))
     length = F.size("ids").cast("long").alias("n_tokens")
-    return encoded.select("doc_id", "lang", "source", length, "ids", "round_trip")
+    return encoded.select("step", "doc_id", "lang", "source", length, "ids", "round_trip")
 
 
 STAGES = [
