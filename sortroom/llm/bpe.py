@@ -21,12 +21,10 @@ from tokenizers import Regex, normalizers
 from sortroom.llm import buffers
 from sortroom.llm.bpe_automaton import Automaton, compile_merges, encode_words
 from sortroom.llm.columns import costly_udf, whole_text, with_fields
-from sortroom.llm.text_chunks import ChunkEncoder, read_byte_level_tokenizer
+from sortroom.llm.text_chunks import ChunkEncoder, read_byte_level_tokenizer, token_bytes
 
 # The byte-level split pattern, with letters, numbers and white space left to be filled in.
 _WORDS = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-# The bytes that stand for themselves in a vocabulary file. The others are numbered from U+0100.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 class BpeCodec(NamedTuple):
@@ -80,19 +78,6 @@ def decode_ids(
     return rows.withColumn(text_column, decode(ids_column))
 
 
-def _arc_labels(definition: dict) -> list[bytes]:
-    """The bytes of each token, by id."""
-    others = sorted(set(range(256)) - set(_PRINTABLE))
-    to_byte = {0x100 + number: byte for number, byte in enumerate(others)}
-    special = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
-    labels = special | {
-        token: written.translate(to_byte).encode("latin-1")
-        for written, token in definition["model"]["vocab"].items()
-        if token not in special
-    }
-    return [labels.get(token, b"") for token in range(max(labels) + 1)]
-
-
 @lru_cache(maxsize=1)
 def _word_pattern() -> str:
     """The split pattern, with the classes of the Unicode version that ``tokenizers`` has."""
@@ -111,7 +96,7 @@ def _word_pattern() -> str:
 def _compiled(path: str) -> tuple[tuple, pa.Array]:
     """As plain values: the automaton with the split pattern and special tokens, and the labels."""
     definition = read_byte_level_tokenizer(path)
-    ids, labels = definition["model"]["vocab"], _arc_labels(definition)
+    ids, labels = definition["model"]["vocab"], token_bytes(definition)
     pairs = (m.split(" ") if isinstance(m, str) else m for m in definition["model"]["merges"])
     automaton = compile_merges(labels, [(ids[a], ids[b], ids[a + b]) for a, b in pairs])
     special = {token["content"]: token["id"] for token in definition["added_tokens"]}

@@ -15,7 +15,10 @@ import pyarrow as pa
 
 from sortroom.llm import buffers
 
+# The bytes that stand for themselves in a vocabulary file. The others are numbered from U+0100.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _CHUNKS_AT_ONCE = 1 << 13
+_CHUNKS_PER_TEXT = 64
 # With the chunks themselves, this many ids take up about 100 MB.
 _REMEMBERED_IDS = 1 << 21
 _GAPS, _STOPS = b" \n", b",."
@@ -47,6 +50,27 @@ def read_byte_level_tokenizer(path: str) -> dict:
     return definition
 
 
+def token_bytes(definition: dict) -> list[bytes]:
+    """The bytes of each token, by id."""
+    others = sorted(set(range(256)) - set(_PRINTABLE))
+    to_byte = {0x100 + number: byte for number, byte in enumerate(others)}
+    special = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+    labels = special | {
+        token: written.translate(to_byte).encode("latin-1")
+        for written, token in definition["model"]["vocab"].items()
+        if token not in special
+    }
+    return [labels.get(token, b"") for token in range(max(labels) + 1)]
+
+
+def rejoined(chunks: list[str]) -> tuple[list[str], np.ndarray]:
+    """A few texts that give the same tokens as many chunks, and the chunks' offsets in bytes."""
+    data, offsets = buffers.bytes_and_offsets(pa.array(chunks, pa.large_string()))
+    may_join = _sure_cuts(data)[offsets]
+    may_join[::_CHUNKS_PER_TEXT] = False
+    return buffers.cut_bytes(data, offsets[~may_join]).view(pa.large_string()).to_pylist(), offsets
+
+
 class ChunkEncoder:
     """Encodes texts with a function for lists of chunks, and remembers a bounded number."""
 

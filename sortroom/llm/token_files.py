@@ -12,6 +12,8 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from tokenizers import Tokenizer
 
 from sortroom.llm import buffers
 from sortroom.llm.columns import whole_text
-from sortroom.llm.text_chunks import ChunkEncoder, read_byte_level_tokenizer
+from sortroom.llm.text_chunks import ChunkEncoder, read_byte_level_tokenizer, rejoined, token_bytes
 
 _TOKENS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 _SHARDS = "shard int, shard_start bigint, n_tokens bigint, first_doc_id bigint, last_doc_id bigint"
@@ -56,7 +58,13 @@ def write_token_files(
         raise ValueError(f"encoding must be one of {', '.join(_ENCODINGS)}")
     spark = documents.sparkSession
     buffers.prefer_small_batches(spark)
-    definition = spark.sparkContext.broadcast(json.dumps(read_byte_level_tokenizer(tokenizer_path)))
+    definition = read_byte_level_tokenizer(tokenizer_path)
+    lengths = np.array([len(spelled) for spelled in token_bytes(definition)])
+    tokenizer = spark.sparkContext.broadcast((json.dumps(definition), lengths))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _encode_shard(batches, _library_encoder(*tokenizer.value), end_id)
+
     texts = documents.select(
         F.col(id_column).cast("long").alias("doc_id"), whole_text(text_column).alias("text")
     )
@@ -69,7 +77,7 @@ def write_token_files(
         "parquet.page.size.row.check.min": 1,
     }
     (
-        shards.mapInArrow(lambda batches: _encode_shard(batches, definition.value, end_id), _TOKENS)
+        shards.mapInArrow(encode, _TOKENS)
         .write.options(**layout, **_ENCODINGS[encoding])
         .parquet(f"{path}/tokens", mode="errorifexists", compression="zstd")
     )
@@ -101,18 +109,29 @@ def _shard_table(spark: SparkSession, path: str) -> DataFrame:
     return totals.withColumn("shard_start", so_far - F.col("n_tokens"))
 
 
-def _encode_shard(
-    batches: Iterator[pa.RecordBatch], definition: str, end_id: int
-) -> Iterator[pa.RecordBatch]:
+def _library_encoder(definition: str, token_lengths: np.ndarray) -> ChunkEncoder:
+    """Each call of the library is costly. So chunks go in together, and are told apart by size."""
     # Spark already runs one task for each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer, shard, written = Tokenizer.from_str(definition), TaskContext.get().partitionId(), 0
+    encode_text = partial(
+        Tokenizer.from_str(definition).encode_batch_fast, add_special_tokens=False
+    )
 
-    @ChunkEncoder
     def encode(chunks: list[str]) -> pa.ListArray:
-        encodings = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        texts, byte_offsets = rejoined(chunks)
+        ids = np.fromiter(
+            chain.from_iterable(encode_text([text])[0].ids for text in texts), np.int32
+        )
+        token_offsets = np.searchsorted(buffers.offsets_of(token_lengths[ids]), byte_offsets)
+        return buffers.cut_values(ids, token_offsets)
+
+    return ChunkEncoder(encode)
+
 
+def _encode_shard(
+    batches: Iterator[pa.RecordBatch], encode: ChunkEncoder, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    shard, written = TaskContext.get().partitionId(), 0
     for batch in batches:
         ids, offsets = buffers.values_and_offsets(encode(batch["text"]))
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
