@@ -16,6 +16,7 @@ from sortroom.functions.text import word_shape
 # The first template sees nothing. So every token has this feature, and its counts size the tags.
 PRIOR_FEATURE = 0
 _WORDS_BACK = 3
+WORD_TEMPLATES = range(1, 2 + _WORDS_BACK)
 TEMPLATES = 4 + _WORDS_BACK
 
 

@@ -11,7 +11,7 @@ mislead adaptive coalescing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,39 +67,31 @@ def _whole_taggers(parameters: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def _fetched(wanted: DataFrame, parameters: DataFrame, key: list[str]) -> DataFrame:
-    """The parameters that partitions have asked for, each as an array of its own."""
-    fields = F.struct(*parameters.drop(_USE_CASE).columns)
-    return wanted.join(parameters, key).select(
-        PARTITION, _USE_CASE, F.array(fields).alias("parameters")
-    )
+def _one_by_one(fetched: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return fetched.select(PARTITION, _USE_CASE, F.array(F.struct(*fields)).alias("parameters"))
 
 
 def side_by_side(
-    texts: DataFrame,
-    parameters: DataFrame,
-    base: DataFrame | None = None,
-    base_tags: DataFrame | None = None,
+    texts: DataFrame, parameters: DataFrame, lend: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
     """The texts, with rows between them that hold an array of ``parameters`` in place of a text.
 
     A partition has its use cases one after another, the parameters ahead of the texts. Unless all
     taggers together are small enough to broadcast, it gets only those of the features that its
-    texts have. Of a general ``base`` it always gets only those, and only with the tags that
-    ``base_tags`` lists for the use case.
+    texts have. ``lend`` finds further parameters for those features.
     """
     counts = _piece_counts(texts, _USE_CASE, "sentence")
     dealt = _in_pieces(texts, counts, _USE_CASE, ["example_id"])
     feature = F.explode(features_of(F.col("sentence"))).alias("feature")
     # A partition asks for each feature once, so none is a hotter key than there are pieces.
     wanted = _shuffled(dealt, _USE_CASE).select(PARTITION, _USE_CASE, feature).distinct()
+    fields = parameters.drop(_USE_CASE).columns
     if fits_broadcast(parameters):
         sent = _whole_taggers(parameters, counts)
     else:
-        sent = _fetched(wanted, parameters, [_USE_CASE, "feature"])
-    if base is not None:
-        with_tags = join_summary(wanted, base_tags, _USE_CASE, spread_by="feature")
-        sent = sent.unionByName(_fetched(with_tags, base, ["feature", "tag"]))
+        sent = _one_by_one(wanted.join(parameters, [_USE_CASE, "feature"]), fields)
+    if lend is not None:
+        sent = sent.unionByName(_one_by_one(lend(wanted), fields))
     both = _located(dealt, _USE_CASE).unionByName(sent, allowMissingColumns=True)
     placed = both.repartitionById(shuffle_partitions(texts), PARTITION)
     return placed.sortWithinPartitions(_USE_CASE, F.col("parameters").isNull())

@@ -29,7 +29,8 @@ from sortroom.functions.tags import bio_tags
 from sortroom.functions.text import fixed_width, spaced_tokens, tokens
 from sortroom.operators import block_math, path_search
 from sortroom.operators.placement import side_by_side
-from sortroom.operators.scaling import join_lookup, join_summary, with_computed
+from sortroom.operators.pretraining import GeneralModel
+from sortroom.operators.scaling import join_summary, with_computed
 
 # These modules are sent with the tasks, so that the executors need not have the package installed.
 cloudpickle.register_pickle_by_value(block_math)
@@ -40,8 +41,6 @@ DEFAULT_ALPHA = 0.1
 # How many alternative taggings a text gets at most, and how improbable one may be beside the best.
 BEAM_WIDTH = 16
 BEAM_DENSITY = 0.0001
-# Counts from other use cases are smoothed more heavily, so that a use case's own outweigh them.
-BASE_ALPHA = 30.0
 
 LOSSES_SCHEMA = "use_case_id bigint, tokens bigint, losses array<double>"
 TAGGINGS_TYPE = (
@@ -58,14 +57,14 @@ class Taggers:
             added, the examples ``trained_on`` in that run, and the ``runs`` and ``examples_seen``
             over its whole life.
         parameters: Rows of use_case_id, feature, tag, n, alpha and correction.
-        base: The parameters of a general tagger, shared by those whose profile says ``pretrained``.
+        base: A general model, shared by the taggers whose profile says ``pretrained``.
     """
 
     profiles: DataFrame
     parameters: DataFrame
-    base: DataFrame | None = None
+    base: GeneralModel | None = None
 
-    def built_on(self, base: DataFrame) -> Taggers:
+    def built_on(self, base: GeneralModel) -> Taggers:
         """These taggers with a general one behind them."""
         return Taggers(self.profiles.withColumn("pretrained", F.lit(True)), self.parameters, base)
 
@@ -166,25 +165,12 @@ def merged_parameter(step: Column | float = 0.0) -> list[Column]:
     return [F.sum("n").alias("n"), F.max("alpha").alias("alpha"), correction.alias("correction")]
 
 
-def pretrain(taggers: Taggers, min_use_cases: int) -> DataFrame:
-    """A general tagger: the pooled counts of the features on which enough use cases agree."""
-    specific = taggers.parameters.where(F.col("feature") != features.PRIOR_FEATURE)
-    pooled = specific.groupBy("feature", "tag").agg(
-        F.sum("n").alias("n"), F.count("*").alias("use_cases")
-    )
-    agreed = pooled.where(F.col("use_cases") >= min_use_cases).select("feature").distinct()
-    return (
-        join_lookup(pooled, agreed, "feature", "semi", spread_by="tag")
-        .select("feature", "tag", "n", F.lit(BASE_ALPHA).alias("alpha"))
-        .withColumn("correction", F.lit(0.0))
-    )
-
-
-def _pretrained_tags(taggers: Taggers) -> DataFrame:
-    """The tags of each use case whose tagger builds on the general one."""
-    priors = taggers.parameters.where(F.col("feature") == features.PRIOR_FEATURE)
-    pretrained = taggers.profiles.where("pretrained")
-    return priors.join(pretrained, "use_case_id", "semi").select("use_case_id", "tag")
+def _lender(taggers: Taggers) -> Callable[[DataFrame], DataFrame] | None:
+    if taggers.base is None:
+        return None
+    pretrained = taggers.profiles.where("pretrained").select("use_case_id")
+    own = join_summary(taggers.parameters, pretrained, "use_case_id", "semi", spread_by="feature")
+    return partial(taggers.base.lend, parameters=own)
 
 
 def apply_to_blocks(
@@ -200,8 +186,7 @@ def apply_to_blocks(
     A block has its texts' slots and token sizes, and ``columns`` besides. ``settings`` is the
     number of ways in which the work scores each token.
     """
-    general = () if taggers.base is None else (taggers.base, _pretrained_tags(taggers))
-    placed, slots = _with_slots(side_by_side(texts, taggers.parameters, *general))
+    placed, slots = _with_slots(side_by_side(texts, taggers.parameters, _lender(taggers)))
     rows = placed.select(
         "use_case_id",
         "parameters",

@@ -14,6 +14,7 @@ from sortroom.functions.times import instant
 from sortroom.operators import csv_import, gold, intents, predictions, reports
 from sortroom.operators.placement import TEXT_BYTES
 from sortroom.operators.scaling import spread
+from sortroom.sources.schemas import SCHEMAS
 from sortroom.sources.tables import Data, read_table, readable_rows, source_of
 from sortroom.sources.workspace import Workspace
 
@@ -58,11 +59,16 @@ def screened_table(spark: SparkSession, data: Data, workspace: Workspace, name:
     return readable_rows(records, name)
 
 
+def optional_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    """A table, which is empty if the source has none of that name."""
+    if not source_of(data).has(spark, name):
+        return spark.createDataFrame([], SCHEMAS[name]).limit(0)
+    return read_table(spark, data, name)
+
+
 def highest_prediction_id(spark: SparkSession, data: Data) -> Column:
-    """The id of the last stored prediction, or 0 if there is none or no table of them."""
-    if not source_of(data).has(spark, "predicted_docs"):
-        return F.lit(0)
-    stored = read_table(spark, data, "predicted_docs")
+    """The id of the last stored prediction, or 0 if there is none."""
+    stored = optional_table(spark, data, "predicted_docs")
     return stored.agg(F.zeroifnull(F.max("prediction_id"))).scalar()
 
 

@@ -120,13 +120,11 @@ def publish_registry(workspace: Workspace, database: Database) -> None:
     What others have changed there in the meantime stays. The workspace's next change then starts
     from the database again. After a stop, calling this again is harmless.
     """
-    theirs = database.read(workspace.spark, "model_registry")
+    theirs = materialize(database.read(workspace.spark, "model_registry"))
     store = RegistryStore(workspace, theirs)
     if not store.has_changes():
         return
-    changes = materialize(
-        registry.rebase(store.read(), store.starting_point(), materialize(theirs))
-    )
+    changes = materialize(registry.rebase(store.read(), store.starting_point(), theirs))
     database.merge(changes, "model_registry", registry.MODEL_KEY)
     if released_predictions(workspace).newest():
         _publish_hypotheses(workspace, database, changes, f"published-{store.versions.newest()}")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from sortroom.folders import materialize
 from sortroom.operators import intents
+from sortroom.operators.pretraining import GeneralModel
 from sortroom.operators.registry import MODELS_FOLDER
 from sortroom.operators.scaling import join_summary
 from sortroom.operators.tagger import Taggers
 from sortroom.sources.parted import Owners, PartedTable
-from sortroom.sources.versions import Versions, read_parquet
+from sortroom.sources.versions import Versions, read_parquet, write_parquet
 from sortroom.sources.workspace import Workspace
 
 _COUNTS = "application_id bigint, use_case_id bigint, term string, n bigint, alpha double"
@@ -78,7 +79,7 @@ def tagger_rows(taggers: Taggers) -> DataFrame:
     return taggers.parameters.unionByName(profiles, allowMissingColumns=True)
 
 
-def taggers_in(rows: DataFrame, base: DataFrame | None = None) -> Taggers:
+def taggers_in(rows: DataFrame, base: GeneralModel | None = None) -> Taggers:
     """The inverse of ``tagger_rows``."""
     is_profile = F.col("feature").isNull()
     profiles = rows.where(is_profile).select("use_case_id", "profile.*")
@@ -94,7 +95,7 @@ class TaggerStore:
         self.table = PartedTable(root, model_name, layout, "use_case_id", _TAGGER_ROWS)
         self.model_name = model_name
         self.saves = self.table.saves
-        self.base = workspace.table(f"{MODELS_FOLDER}/pretrained/{model_name}")
+        self._bases = Versions(root / f"pretrained/{model_name}")
 
     def model_path(self) -> Column:
         """The path of each use case's tagger as the registry stores it."""
@@ -125,9 +126,18 @@ class TaggerStore:
         rows, errors = self.table.try_load(owners)
         return taggers_in(rows, self.load_base()), errors
 
-    def load_base(self) -> DataFrame | None:
-        """The general tagger that pretrained taggers of this name build on, if there is one."""
-        return self.base.read(_PARAMETERS) if self.base.newest() else None
+    def save_base(self, base: GeneralModel) -> None:
+        """Store the general model that pretrained taggers of this name build on."""
+        with self._bases.new_version() as version:
+            for name, rows in base._asdict().items():
+                write_parquet(rows, version / name)
+
+    def load_base(self) -> GeneralModel | None:
+        """The general model, if there is one."""
+        if not self._bases.newest():
+            return None
+        parts = map(self._bases.newest_parts, GeneralModel._fields)
+        return GeneralModel(*(read_parquet(self._bases.folder, part, None) for part in parts))
 
 
 class TaggerDrafts:

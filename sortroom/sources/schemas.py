@@ -39,6 +39,7 @@ SCHEMAS = {
         build_id bigint, use_case_id bigint, application_id bigint,
         models array<struct<model_name:string,enabled:boolean>>
     """,
+    "word_vectors": "entry_id bigint, base_model string, word string, vector array<float>",
 }
 
 # The header lines of the two kinds of CSV export.

@@ -21,6 +21,7 @@ def utc(*parts: int) -> datetime:
 
 def _arrow_schema(ddl: str) -> pa.Schema:
     columns = ddl.replace("array<struct<", "struct(").replace(">>", ")[]").replace(":", " ")
+    columns = columns.replace("array<float>", "float[]")
     with duckdb.connect() as database:
         database.execute(f"CREATE TABLE t ({columns.replace('timestamp', 'timestamptz')})")
         return database.sql("FROM t").to_arrow_table().schema

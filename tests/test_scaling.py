@@ -10,6 +10,7 @@ from sortroom.functions.features import features_of
 from sortroom.jobs import all_jobs
 from sortroom.operators import scaling
 from sortroom.operators.placement import PARTITION, look_up_terms, side_by_side
+from sortroom.operators.pretraining import GeneralModel
 from sortroom.sources.workspace import Workspace
 from sortroom.streaming import mail
 from tests.support import assert_same_rows, grouped, rows, sql_rows, values
@@ -114,14 +115,14 @@ def test_a_partition_gets_only_the_parameters_that_it_can_use(large_scale_spark)
     used = texts.select("use_case_id", F.explode(features_of(F.col("sentence"))).alias("feature"))
     unused = large_scale_spark.range(8, 50_000).selectExpr("1L use_case_id", "id feature")
     own = used.distinct().unionByName(unused).withColumn("tag", F.lit("O"))
-    base = own.drop("use_case_id").withColumn("tag", F.explode(F.lit(["B-Fee", "B-Foreign"])))
+    own = own.withColumns({"n": F.lit(1), "alpha": F.lit(0.1), "correction": F.lit(0.0)})
+    pooled = own.select("feature", F.explode(F.lit(["O", "B-Foreign"])).alias("tag"), "n")
+    lexicon = own.limit(0).selectExpr("feature", "0 word_class", "0 template")
     placed = side_by_side(
-        texts, own, base, texts.select("use_case_id", F.lit("B-Fee").alias("tag"))
+        texts, own, lambda wanted: GeneralModel(pooled, lexicon).lend(wanted, own)
     )
     received = values(placed.select(F.inline("parameters")), "feature", "tag")
-    assert received == [
-        (f, tag) for (f,) in values(used.distinct(), "feature") for tag in ("B-Fee", "O")
-    ]
+    assert received == sorted([(f, "O") for (f,) in values(used.distinct(), "feature")] * 2)
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from sortroom.operators import gold, sweep, tagger
+from sortroom.operators import gold, pretraining, sweep, tagger
 from sortroom.operators.passes import examine
 from sortroom.plans import inbox, inputs, taggers
 from sortroom.sources.models import TaggerStore
@@ -217,7 +217,7 @@ def test_pretraining_helps_small_use_cases(spark, sample_data, tmp_path):
         saved = TaggerStore(Workspace(spark, tmp_path), name).load()
         assert all(profile["pretrained"] for profile in rows(saved.profiles))
         assert dict(values(saved.profiles, "use_case_id", "examples_seen")) == examples
-        sizes.append(saved.base.count())
+        sizes.append(saved.base.pooled.count() + saved.base.lexicon.count())
     assert 0 < sizes[0] < sizes[1] / 2
 
 
@@ -263,5 +263,25 @@ def test_a_general_tagger_keeps_all_tags_of_a_feature(spark):
         "id AS example_id", "id AS use_case_id", "'Monday' AS sentence",
         """format_string("[(0, 6, 'Day%d')]", id) AS entities""",
     )
-    base = tagger.pretrain(tagger.fit(gold.annotated_documents(examples)), min_use_cases=1)
+    parameters = tagger.fit(gold.annotated_documents(examples)).parameters
+    base = pretraining.pool_counts(parameters, min_use_cases=1)
     assert set(values(base.groupBy("feature").count(), "count")) == {(40,)}
+
+
+def test_an_unseen_word_is_tagged_like_its_relatives(spark, tmp_path):
+    def vector(*start):
+        return [*start, *[0.0] * (16 - len(start))]
+
+    # Made-up vectors: two days, two fillers, and entries that must not count.
+    entries = [("tue", vector(float("nan"), 1)), ("tue", [0.0, 1.0]), ("mon", vector(1, 0.1))]
+    entries += [("tue", vector(1)), ("tue", vector(0, 1)), ("and", vector(0, 1))]
+    entries += [("but", vector(0.1, 1)), ("nil", vector()), (None, vector(1)), ("odd", None)]
+    texts = {0: "mon", 1: "mon", 2: "and", 4: "and", 3: "tue", 8: "but"}
+    day = "[(0, 3, 'Day')]"
+    data = write_tables(
+        tmp_path,
+        word_vectors=[(i, "small", *entry) for i, entry in enumerate(entries)],
+        training_examples=[(i, t, day if t in "mon tue" else "[]", 1) for i, t in texts.items()],
+    )
+    found = taggers.finetune_pretrained_taggers(spark, data)
+    assert values(found, "model_name", "f1_pct") == [("Model1", 100), ("Model2", 0)]
