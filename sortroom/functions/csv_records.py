@@ -39,6 +39,11 @@ def integer_field(field: Column) -> Column:
     return F.when(field.rlike(r"\A[0-9]++\z"), field.try_cast("bigint"))
 
 
+def signed_field(field: Column) -> Column:
+    """A bigint written with digits and perhaps a minus sign, else null."""
+    return F.when(field.rlike(r"\A-?[0-9]++\z"), field.try_cast("bigint"))
+
+
 def flag_field(field: Column) -> Column:
     """Exactly ``True`` or ``False``, else null."""
     return F.when(field == "True", True).when(field == "False", False)

@@ -13,6 +13,8 @@ from sortroom.functions.csv_records import flag_field, integer_field, record_fie
 from sortroom.operators.scaling import with_computed
 from sortroom.sources.schemas import CATALOG_CSV_FIELDS, TRAINING_CSV_FIELDS
 
+Converter = Callable[[Column], Column]
+
 
 def _split(records: DataFrame, header: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
     """The records other than headers with any ``problem`` of their form, and their named fields."""
@@ -23,7 +25,7 @@ def _split(records: DataFrame, header: Sequence[str]) -> tuple[DataFrame, dict[s
     return body.withColumn("problem", problem), fields
 
 
-def unreadable(convert: Callable[[Column], Column], *fields: Column) -> Column:
+def unreadable(convert: Converter, *fields: Column) -> Column:
     """Whether any of the fields has a value that cannot be converted."""
     return reduce(or_, (field.isNotNull() & convert(field).isNull() for field in fields))
 
@@ -37,33 +39,37 @@ def _typed(body: DataFrame, values: Mapping[str, Column], reason: Column) -> Dat
     )
 
 
-def typed_training_records(body: DataFrame, field: Mapping[str, Column]) -> DataFrame:
+def typed_training_records(
+    body: DataFrame, field: Mapping[str, Column], integer: Converter = integer_field
+) -> DataFrame:
     """Replace the ``fields`` and ``problem`` of records by an example and its ``reject_reason``."""
     values = {
         "sentence": field["sentence"],
         "entities": field["entities"],
-        "use_case_id": integer_field(field["use_case_id"]),
+        "use_case_id": integer(field["use_case_id"]),
     }
-    reason = F.when(unreadable(integer_field, field["use_case_id"]), "bad_use_case")
+    reason = F.when(unreadable(integer, field["use_case_id"]), "bad_use_case")
     return _typed(body, values, reason)
 
 
-def typed_catalog_records(body: DataFrame, field: Mapping[str, Column]) -> DataFrame:
+def typed_catalog_records(
+    body: DataFrame, field: Mapping[str, Column], integer: Converter = integer_field
+) -> DataFrame:
     """As ``typed_training_records``, for the entries of a label catalogue."""
     ids = field["id"], field["use_case_id"], field["user_id"]
     reason = (
-        F.when(unreadable(integer_field, *ids), "bad_number")
+        F.when(unreadable(integer, *ids), "bad_number")
         .when(unreadable(flag_field, field["status"]), "bad_status")
         .when(unreadable(time_field, field["created"], field["updated"]), "bad_time")
     )
     values = {
-        "entity_id": integer_field(field["id"]),
+        "entity_id": integer(field["id"]),
         "entity_name": field["name"],
         "status": flag_field(field["status"]),
         "created": time_field(field["created"]),
         "updated": time_field(field["updated"]),
-        "use_case_id": integer_field(field["use_case_id"]),
-        "user_id": integer_field(field["user_id"]),
+        "use_case_id": integer(field["use_case_id"]),
+        "user_id": integer(field["user_id"]),
     }
     return _typed(body, values, reason)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortroom.folders import materialize
-from sortroom.functions.csv_records import record_fields
+from sortroom.functions.csv_records import record_fields, signed_field
 from sortroom.operators import csv_import
 from sortroom.operators.scaling import running_total, with_computed
 from sortroom.sources.csv_scan import scan_records
@@ -52,10 +52,6 @@ def _named_fields(
     return records.withColumn("problem", problem), fields
 
 
-def _id_field(field: Column) -> Column:
-    return field.try_cast("bigint")
-
-
 def read_training_files(spark: SparkSession, path: str) -> DataFrame:
     """The records of a CSV file or folder as training examples, or with a ``reject_reason``.
 
@@ -64,10 +60,10 @@ def read_training_files(spark: SparkSession, path: str) -> DataFrame:
     """
     records, fields = _named_fields(spark, path, TRAINING_CSV_FIELDS, ["sentence", "use_case_id"])
     problem = F.coalesce(
-        "problem", F.when(csv_import.unreadable(_id_field, fields["id"]), "bad_id")
+        "problem", F.when(csv_import.unreadable(signed_field, fields["id"]), "bad_id")
     )
-    records = records.withColumns({"example_id": _id_field(fields["id"]), "problem": problem})
-    typed = csv_import.typed_training_records(records, fields).drop("header")
+    records = records.withColumns({"example_id": signed_field(fields["id"]), "problem": problem})
+    typed = csv_import.typed_training_records(records, fields, signed_field).drop("header")
     content = "sentence", "entities", "use_case_id"
     typed = materialize(typed.withColumn("content", F.xxhash64(*content)))
     counted = running_total(typed, ["content"], ["file", "record_no"], F.lit(1))
@@ -84,7 +80,7 @@ def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
     A header needs ``name`` and ``use_case_id``.
     """
     records, fields = _named_fields(spark, path, CATALOG_CSV_FIELDS, ["name", "use_case_id"])
-    entries = csv_import.typed_catalog_records(records, fields).drop("header")
+    entries = csv_import.typed_catalog_records(records, fields, signed_field).drop("header")
     return entries.withColumn("entity_id", F.coalesce("entity_id", F.xxhash64("file", "record_no")))
 
 
