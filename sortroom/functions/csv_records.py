@@ -21,8 +21,8 @@ def ends_in_quotes(start: Column) -> Column:
     return start.rlike(rf'\A(?:(?:{_FIELD}),)*+"(?:[^"]++|"")*+\z')
 
 
-def record_fields(record: Column) -> Column:
-    """The unquoted fields of a record, empty ones null. Null if the text is no record."""
+def record_fields(record: Column, width: int | None = None) -> Column:
+    """The unquoted fields of a record of ``width`` fields or of any, empty ones null; else null."""
 
     def unquoted(field: Column) -> Column:
         value = F.regexp_replace(field, r'\A"|"\z|"(")', "$1")
@@ -30,7 +30,8 @@ def record_fields(record: Column) -> Column:
 
     closed = F.concat(record, F.lit(","))
     fields = F.regexp_extract_all(closed, F.lit(f"({_FIELD}),"), 1)
-    is_record = closed.rlike(rf"\A(?:(?:{_FIELD}),)++\z")
+    repeats = "++" if width is None else f"{{{width}}}"
+    is_record = closed.rlike(rf"\A(?:(?:{_FIELD}),){repeats}\z")
     return F.when(is_record, F.transform(fields, unquoted))
 
 

@@ -18,9 +18,9 @@ Converter = Callable[[Column], Column]
 
 def _split(records: DataFrame, header: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
     """The records other than headers with any ``problem`` of their form, and their named fields."""
-    split = with_computed(records, fields=record_fields(F.col("csv_text")))
+    split = with_computed(records, fields=record_fields(F.col("csv_text"), len(header)))
     body = split.where(~F.col("fields").eqNullSafe(F.lit(list(header))))
-    problem = F.when(~F.array_size("fields").eqNullSafe(len(header)), "bad_record")
+    problem = F.when(F.col("fields").isNull(), "bad_record")
     fields = {name: F.get("fields", i) for i, name in enumerate(header)}
     return body.withColumn("problem", problem), fields
 
