@@ -57,7 +57,7 @@ def remove_repeated_runs(
 
 
 def _hashed_lines(text_column: str) -> Column:
-    """The lines that are not blank. They sort by hash, and equal ones from the top down."""
+    """The lines that are not blank, each with the blank ones ``through`` to the next."""
 
     def numbered(line: Column, at: Column) -> Column:
         return F.struct(F.btrim(line, F.lit(_BLANKS)).alias("text"), at.alias("number"))
@@ -77,32 +77,54 @@ def _hashed_lines(text_column: str) -> Column:
     return bind(F.filter(every_line, lambda line: line["text"] != ""), described)
 
 
+def _reach(at: Column, step: int, min_lines: int) -> Column:
+    """Over how many neighbours upwards (-1) or downwards (1) the line at this index is the least.
+
+    Of equal lines the upper one is less. No window reaches further than ``min_lines`` - 1.
+    """
+    own, reach = F.col("lines")[at]["hash"]["high"], F.when(F.lit(False), 0)
+    for passed in range(min_lines - 1):
+        other = F.get("lines", at + step * (passed + 1))["hash"]["high"]
+        is_less = other <= own if step < 0 else other < own
+        reach = reach.when(F.coalesce(is_less, F.lit(True)), passed)
+    return reach.otherwise(min_lines - 1)
+
+
+def _is_long(first: Column, last: Column, min_lines: int, min_words: int | None) -> Column:
+    """Whether the run between these indexes of the column ``lines`` is long enough to count."""
+    has_lines = last - first + 1 >= min_lines
+    if min_words is None:
+        return has_lines
+    words = F.aggregate(
+        F.sequence(first, last), F.lit(0).cast("long"), lambda n, i: n + F.col("lines")[i]["words"]
+    )
+    return has_lines | (words >= min_words)
+
+
+def _stretch(at: Column, min_lines: int) -> tuple[Column, Column]:
+    """The indexes between which every window that holds this line chooses it."""
+    return at - _reach(at, -1, min_lines), at + _reach(at, 1, min_lines)
+
+
 def _windows_choosing(at: Column, min_lines: int, min_words: int | None) -> Column:
     """The windows of the column ``lines`` whose least line is the one at this index."""
-    lines = F.col("lines")
+    lines, (top, bottom) = F.col("lines"), _stretch(at, min_lines)
 
     def windows_from(first: Column) -> Column:
-        lasts = F.sequence(at, F.least(first + min_lines, F.size(lines)) - 1)
+        lasts = F.sequence(at, F.least(first + min_lines - 1, bottom))
         return F.transform(
-            lasts, lambda last: F.transform(F.sequence(first, last), lambda i: lines[i])
+            F.filter(lasts, lambda last: _is_long(first, last, min_lines, min_words)),
+            lambda last: F.transform(F.sequence(first, last), lambda i: lines[i]),
         )
 
-    def is_chosen(run: Column) -> Column:
-        is_long = F.size(run) == min_lines
-        if min_words is not None:
-            words = F.aggregate(run["words"], F.lit(0).cast("long"), lambda total, n: total + n)
-            is_long |= words >= min_words
-        return is_long & (F.array_min(run) == lines[at])
-
-    firsts = F.sequence(F.greatest(at - min_lines + 1, F.lit(0)), at)
-    return F.filter(F.flatten(F.transform(firsts, windows_from)), is_chosen)
+    return F.flatten(F.transform(F.sequence(top, at), windows_from))
 
 
 def _shared_fingerprints(hashed: DataFrame, min_lines: int, min_words: int | None) -> DataFrame:
     """Per document, the indexes of its fingerprints that some other position has too."""
 
     def if_chosen(line: Column, at: Column) -> Column:
-        is_chosen = F.size(_windows_choosing(at, min_lines, min_words)) > 0
+        is_chosen = _is_long(*_stretch(at, min_lines), min_lines, min_words)
         return F.when(is_chosen, F.xxhash64(line["hash"]))
 
     chosen = hashed.select(
