@@ -56,6 +56,15 @@ def remove_repeated_runs(
     return _without_lines(documents, identity, text_column, materialize(_later_lines(runs)))
 
 
+def _line_words(line: Column) -> Column:
+    """The words of a trimmed line that is not blank. Single spaces are far cheaper to count."""
+    is_irregular = F.contains(line, F.lit("  "))
+    for blank in _BLANKS.replace(" ", ""):
+        is_irregular |= F.contains(line, F.lit(blank))
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+    return F.when(is_irregular, word_count(line)).otherwise(spaces + 1)
+
+
 def _hashed_lines(text_column: str) -> Column:
     """The lines that are not blank, each with the blank ones ``through`` to the next."""
 
@@ -69,7 +78,7 @@ def _hashed_lines(text_column: str) -> Column:
                 fingerprint(line["text"]).alias("hash"),
                 line["number"].alias("number"),
                 F.coalesce(F.get(lines, at + 1)["number"] - 1, line["number"]).alias("through"),
-                word_count(line["text"]).alias("words"),
+                _line_words(line["text"]).alias("words"),
             ),
         )
 

@@ -43,6 +43,14 @@ def test_exactly_the_later_runs_go(large_scale_spark, min_lines, min_words):
     assert sum(bool(removed) for *_, removed in expected) > 5
 
 
+def test_the_word_limit_is_exact_whatever_separates_the_words(spark):
+    gaps = [" ", "  ", "\t", " \r ", "\x0b", "\x0c", " \xa0"]
+    lines = [gap.join(["é"] * words) for gap in gaps for words in (49, 50)]
+    found = remove_repeated_runs(frame(spark, "documents", list(enumerate(lines * 2))))
+    later = [line if number % 2 == 0 else "" for number, line in enumerate(lines)]
+    assert values(found, "doc_id", "text") == list(enumerate(lines + later))
+
+
 def test_odd_rows_without_any_python(spark, capsys):
     run, many = "a\nb\nc", "\n".join(f"line {i}" for i in range(20_000))
     given = [
