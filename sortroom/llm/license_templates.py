@@ -39,6 +39,14 @@ _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you
 file except in compliance with the License."""
 _MOZILLA = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
 _UNLICENSE = """This is free and unencumbered software released into the public domain."""
+_ZLIB = """Permission is granted to anyone to use this software for any purpose, including
+commercial applications, and to alter it and redistribute it freely, subject to the following
+restrictions: The origin of this software must not be misrepresented; you must not claim that you
+wrote the original software."""
+_BOOST = "Distributed under the Boost Software License, Version 1.0."
+_ECLIPSE = """This program and the accompanying materials are made available under the terms of the
+Eclipse Public License 2.0"""
+_CC0 = "has waived all copyright and related or neighboring rights to this work"
 _GNU = """is free software: you can redistribute it and/or modify it under the terms of the GNU
 {kind} General Public License as published by the Free Software Foundation, either version {version}
 of the License"""
@@ -80,7 +88,12 @@ def _creative_commons_templates() -> list[LicenseTemplate]:
     ]
 
 
-TEMPLATES = (
+def _identifier_templates(names: set[str]) -> list[LicenseTemplate]:
+    tags = {name: f"SPDX-License-Identifier: {name}" for name in sorted(names)}
+    return [LicenseTemplate(name, tag, tag) for name, tag in tags.items()]
+
+
+_NOTICES = (
     LicenseTemplate("MIT", _MIT, "sublicense furnished"),
     LicenseTemplate("MIT", "Released under the MIT License", "MIT under license"),
     LicenseTemplate("ISC", _ISC, "hereby fee appear"),
@@ -90,7 +103,15 @@ TEMPLATES = (
     LicenseTemplate("Apache-2.0", "Licensed under the Apache License, Version 2.0", "Apache 2.0"),
     LicenseTemplate("MPL-2.0", _MOZILLA, "Mozilla 2.0"),
     LicenseTemplate("Unlicense", _UNLICENSE, "unencumbered domain"),
-    LicenseTemplate("All-Rights-Reserved", "All rights reserved", "reserved rights all"),
+    LicenseTemplate("Zlib", _ZLIB, "misrepresented alter freely"),
+    LicenseTemplate("BSL-1.0", _BOOST, "Boost license 1.0"),
+    LicenseTemplate("EPL-2.0", _ECLIPSE, "Eclipse license 2.0"),
+    LicenseTemplate("CC0-1.0", _CC0, "waived copyright neighboring"),
     *_gnu_templates(),
     *_creative_commons_templates(),
 )
+TEMPLATES = (
+    *_NOTICES,
+    *_identifier_templates({notice.license for notice in _NOTICES}),
+    LicenseTemplate("All-Rights-Reserved", "All rights reserved", "reserved rights all"),
+)

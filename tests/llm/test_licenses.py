@@ -78,3 +78,11 @@ def test_own_templates_tie_by_name_and_are_checked(spark):
     assert rows(scan_licenses(documents, twins))[0]["licenses"][0]["license"] == "A"
     with pytest.raises(ValueError, match="key words"):
         scan_licenses(documents, [LicenseTemplate("A", "use and use", "use")])
+
+
+def test_identifier_tags_tell_similar_licenses_apart(spark):
+    names = ["MIT", "GPL-3.0", "LGPL-3.0", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-NC-SA-4.0"]
+    texts = [f"// SPDX-License-Identifier: {name}\nint main();" for name in names]
+    texts += ["SPDX-License-Identifier: MadeUp-1.0", "an eclipse may boost sales; fees are waived"]
+    found = [[notice["license"] for notice in notices] for notices in scan(spark, texts)]
+    assert found == [*([name] for name in names), [], []]
