@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ITEMS = frozenset("dd dt li td th".split())
 # Blocks that are parts of a text, and blocks that may hold a whole one.
 TEXT_BLOCKS = HEADINGS | frozenset(
     "address blockquote caption dd dl dt figcaption figure legend li ol p pre summary table tbody "
@@ -34,11 +35,13 @@ _UNREAD = frozenset(
 _HEADER_WORDS = frozenset({"header", "masthead"})
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = _HEADER_WORDS | frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies share sidebar "
-    "social sponsor sponsored subscribe".split()
+    "ad ads adslot advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies dialog footer menu "
+    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
+    "share sidebar social sponsor sponsored subscribe".split()
 )
+# These mark furniture only as roles. As words of a class they may well describe content.
+_FURNITURE_ROLES = frozenset("alert alertdialog form menubar search toolbar".split())
 # Names such as "has-sidebar" or "tag-social" describe a layout or a topic, not the element.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -77,8 +80,12 @@ class Line:
 
 def _furniture_marks(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
     marks = _FURNITURE_TAGS & {tag}
+    if not attributes:
+        return marks
+    marks |= _FURNITURE_ROLES & {attributes.get("role")}
+    marks |= _FURNITURE_WORDS & {(attributes.get("aria-label") or "").lower()}
     # The id of a heading is usually made from its words.
-    for attribute in ("role", "class") if tag in HEADINGS else ("role", "class", "id"):
+    for attribute in ("role", "class", "itemprop", *(() if tag in HEADINGS else ("id",))):
         for name in (attributes.get(attribute) or "").split():
             words = [word.lower() for word in _NAME_WORD.findall(name)]
             if _QUALIFIERS.isdisjoint(words):
@@ -99,17 +106,19 @@ class _LineCutter(HTMLParser):
         self._open: list[Element] = []
         self._open_tags: Counter[str] = Counter()
         self._unread_depth = 0
+        self._article_has_prose = False
         self._pieces: list[str] = []
         self._linked = self._tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in _BLOCKS and not self._unread_depth
-        if is_block:
+        if tag in _BLOCKS and not self._is_in_unread_tag():
+            # As in a browser, this also ends any inline element that was left open in there.
             self._close("p")
-            if tag == self._block.tag and tag in ("li", "dd", "dt", "td", "th"):
+            if tag == self._block.tag and tag in ITEMS and not self._unread_depth:
                 self._close(tag)
         elif tag == "a":
             self._close("a")
+        is_block = tag in _BLOCKS and not self._unread_depth
         if is_block or tag in _BREAKS and not self._unread_depth:
             self._end_line()
         self._tags += 1
@@ -138,10 +147,20 @@ class _LineCutter(HTMLParser):
         for element in [self.blocks[0], *self._open]:
             element.end = len(self.lines)
 
+    def _is_in_unread_tag(self) -> bool:
+        return bool(self._unread_depth) and any(self._open_tags[tag] for tag in _UNREAD)
+
     def _open_element(self, tag: str, attributes: dict[str, str | None], is_block: bool) -> None:
-        marks = _furniture_marks(tag, attributes)
+        # In a listing, a class such as "comment" only colours the code.
+        is_code = not is_block and self._open_tags["pre"]
+        marks = frozenset() if is_code else _furniture_marks(tag, attributes)
         if _is_hidden(attributes):
             marks |= {"hidden"}
+        if tag == "article" and not self._open_tags[tag]:
+            self._article_has_prose = False
+        elif tag == "article" and self._article_has_prose:
+            # The HTML standard writes a reader's comment as an article within the article.
+            marks |= {"comment"}
         element = Element(tag, attributes.get("class") or "", marks, self._block, len(self.lines))
         if is_block:
             self.blocks.append(element)
@@ -170,6 +189,8 @@ class _LineCutter(HTMLParser):
         text = " ".join("".join(self._pieces).split())
         if text or self._tags:
             self.lines.append(Line(text, max(0, len(text) - self._linked), self._tags, self._block))
+        if text and self._block.tag == "p" and not self._open_tags["header"]:
+            self._article_has_prose = True
         self._pieces, self._linked, self._tags = [], 0, 0
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from sortroom.llm.buffers import prefer_small_batches
 from sortroom.llm.columns import costly_udf, whole_text
-from sortroom.llm.html_lines import HEADINGS, TEXT_BLOCKS, Element, Line, cut_into_lines
+from sortroom.llm.html_lines import HEADINGS, ITEMS, TEXT_BLOCKS, Element, Line, cut_into_lines
 
 # The share of the high cluster's text that makes an element the holder of the content. Less is
 # enough where the element is a landmark or has the page's main heading.
@@ -112,9 +112,22 @@ def _prose_lines(lines: list[Line], blocks: list[Element]) -> np.ndarray:
         is_heading, _covered(strict, len(lines)), _covered(furniture, len(lines))
     )
     has_text = np.array([bool(line.text) for line in lines], bool)
-    is_links = np.array([2 * line.unlinked < len(line.text) for line in lines], bool)
     is_paragraph = is_heading | np.array([line.block.tag == "p" for line in lines], bool)
-    return has_text & ~is_set_aside & (is_paragraph | ~is_links)
+    return has_text & ~is_set_aside & (is_paragraph | ~_link_lists(lines, length))
+
+
+def _link_lists(lines: list[Line], unlinked: Callable[[Element], int]) -> np.ndarray:
+    """Which lines are mostly links, but for single items of a list or row with text of its own."""
+    length = _sum_within([len(line.text) for line in lines])
+
+    def is_among_text(block: Element) -> bool:
+        is_item = block.tag in ITEMS and block.end - block.first == 1
+        return is_item and 4 * unlinked(block.parent) >= length(block.parent)
+
+    return np.array(
+        [2 * line.unlinked < len(line.text) and not is_among_text(line.block) for line in lines],
+        bool,
+    )
 
 
 def _holder(lines: list[Line], blocks: list[Element], high_text: np.ndarray) -> Element | None:

@@ -29,6 +29,11 @@ LAYOUTS = {
     "title outside": f"{MENU}<h1>Ferries</h1><div>{BODY.removeprefix('<h1>Ferries</h1>')}</div>",
     "comments inside": f"""<article class="post comments-open">{BODY}
         <section class="comments"><p>{CHATTER}</p></section></article>""",
+    "nested comments": f"<article>{BODY}{f'<article><p>{CHATTER}</p></article>' * 2}</article>",
+    "wrapped article": f"<p>Welcome</p><article><article>{BODY}</article></article>",
+    "roles and labels": f"""<main><div role="alertdialog"><p>{CHATTER}</p></div>
+        <div role="search">Search this site</div>{BODY}<div aria-label="Advertisement">Buy</div>
+        <div itemprop="comment">{CHATTER}</div><ol class="commentlist"><li>No.</ol></main>""",
     "short lead": f"""{MENU}<main><header><h1>Ferries</h1></header><div><p>{LONG}</p><p>Yes.</p>
         <h2>Times</h2><p>{OTHER}</p></div><section><p>End.</p></section></main>""",
     "wordy neighbour": f"<div><div>{BODY}</div><div><b>A reader</b><p>{CHATTER}</p></div></div>",
@@ -59,6 +64,12 @@ def test_the_whole_article_and_nothing_else(layout):
             "<p>See:</p><p><a href=x>a paragraph that is a link</a></p>",
             "See: a paragraph that is a link",
         ),
+        ("<p>a <span class=ad>never closed<p>b<p>c", "a b c"),
+        ("<p>a <button><div>Like</div></button> b</p>", "a b"),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
+        ("<ul><li>See <a href=x>the report</a><li>Ask</ul>", "See the report Ask"),
+        ("<table><tr><td><a href=x>Pier</a><td>twice a day</table>", "Pier twice a day"),
+        (f"<p>Text</p>{MENU}", "Text"),
         ("<b><p>mis</b>nested</p></div></span><![odd]><p>1 < 2</p>", "misnested 1 < 2"),
     ],
 )
