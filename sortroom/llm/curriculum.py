@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,17 +94,22 @@ def in_training_order(documents: DataFrame, plan: DataFrame) -> DataFrame:
 def with_steps(stored: DataFrame) -> DataFrame:
     """Add to a table that was written in training order each row's ``step`` in it, from 0.
 
-    Spark reads files in any order, but their names and their splits' offsets still tell the true
-    one. Only a row per split is sorted. Other columns are kept, but for one named ``step``.
+    A row's place is its Parquet file and its index there. That holds however Spark splits the
+    files, which changes as executors come and go. Rows that are not read from Parquet are written
+    first, in their present order. Only a row per file is sorted. Other columns are kept, but for
+    one named ``step``.
     """
-    split, shift = unused_name(stored, "_split"), unused_name(stored, "_shift")
-    place = F.struct(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
-    rows = stored.withColumns({split: place, "step": F.monotonically_increasing_id()})
-    splits = rows.groupBy(split).agg(F.min("step").alias("first"), F.count("*").alias("rows"))
-    earlier = F.sum("rows").over(Window.orderBy(split)) - F.col("rows")
-    shifts = materialize(splits.select(split, (earlier - F.col("first")).alias(shift)))
-    numbered = rows.join(shifts, split).withColumn("step", F.col("step") + F.col(shift))
-    return numbered.drop(split, shift)
+    file, before = unused_name(stored, "_file"), unused_name(stored, "_before")
+    try:
+        rows = _with_places(stored, file)
+    except AnalysisException:
+        rows = _with_places(materialize(stored), file)
+    files = rows.groupBy(file).agg((F.max("step") + 1).alias("rows"))
+    # As text, the file of task 100000 would come before that of task 20000.
+    task = F.regexp_extract(file, r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    earlier = F.sum("rows").over(Window.orderBy(task, F.length(file), file)) - F.col("rows")
+    numbered = rows.join(materialize(files.select(file, earlier.alias(before))), file)
+    return numbered.withColumn("step", F.col("step") + F.col(before)).drop(file, before)
 
 
 def warm_up_schedule(weights: DataFrame) -> DataFrame:
@@ -126,6 +132,12 @@ def _identity() -> Column:
     return F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
 
 
+def _with_places(stored: DataFrame, file: str) -> DataFrame:
+    """Add each row's ``file``, and its index in that file as ``step``."""
+    origin = stored.metadataColumn("_metadata")
+    return stored.withColumns({file: origin["file_path"], "step": origin["row_index"]})
+
+
 def _integrated(schedule: DataFrame) -> DataFrame:
     """Per source, the ``area`` under its weights, and its ``pieces`` with the area before."""
     points = schedule.select(

@@ -3,7 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sortroom.llm.curriculum import in_training_order, plan_mix, warm_up_schedule, with_steps
 from tests.llm.corpus import frame
@@ -102,6 +105,31 @@ def test_the_stored_order_is_recovered_from_files_and_splits(spark, tmp_path):
     assert values(found, "step", "id") == list(enumerate(range(2_000, 9_000)))
 
 
+def test_steps_do_not_depend_on_how_the_files_are_split(spark, tmp_path):
+    spark.range(600, numPartitions=6).write.parquet(f"{tmp_path}/ordered")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 6)
+    found = with_steps(session.read.parquet(f"{tmp_path}/ordered"))
+    # By default this setting follows the live cores, so it falls when an executor is lost.
+    session.conf.set("spark.sql.files.minPartitionNum", 2)
+    assert values(found, "step", "id") == list(enumerate(range(600)))
+
+
+def test_steps_follow_the_numbers_of_the_files_beyond_five_digits(spark, tmp_path):
+    names = ["20000-a-c999", "20000-a-c1000", "99999-a-c000", "100000-a-c000"]
+    for number, name in enumerate(names):
+        table = pa.table({"id": [number], "_metadata": ["own"], "step": ["old"]})
+        pq.write_table(table, tmp_path / f"part-{name}.parquet")
+    found = with_steps(spark.read.parquet(str(tmp_path)))
+    assert values(found, "step", "id", "_metadata") == [(i, i, "own") for i in range(4)]
+
+
+def test_rows_that_are_not_stored_yet_are_numbered_as_they_come(spark):
+    found = with_steps(spark.range(50, numPartitions=3).orderBy(F.desc("id")))
+    assert values(found, "step", "id") == list(enumerate(reversed(range(50))))
+    assert with_steps(spark.range(0)).count() == 0
+
+
 @pytest.mark.parametrize(
     ("weights", "ends"),
     [([1, 2, 3], [2, 0, 2, 2, 2, 4]), ([1, 9], [2, 0, 8, 10]), ([4, 4], [4, 4, 4, 4])],

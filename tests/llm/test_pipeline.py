@@ -3,12 +3,13 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sortroom.llm.tables import DOCUMENT_COLUMNS, default_tokenizer
 from tests.llm.corpus import frame, prose, write_corpus
-from tests.support import rows
+from tests.support import rows, values
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
@@ -47,5 +48,14 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert [(row["ids"], row["round_trip"]) for row in encoded] == [(e.ids, True) for e in expected]
 
 
+def test_tokens_keep_the_stored_order_though_larger_files_are_read_first(spark, tmp_path):
+    chance = random.Random(15)
+    given = [(40 - step, " ".join(prose(chance, 1 + 20 * step))) for step in range(40)]
+    ordered = frame(spark, "documents", given).repartitionByRange(4, F.desc("doc_id"))
+    ordered.sortWithinPartitions(F.desc("doc_id")).write.parquet(f"{tmp_path}/mixed")
+    encoded = corpus_pipeline.tokenize(spark, spark.read.parquet(f"{tmp_path}/mixed"), "")
+    assert values(encoded, "step", "doc_id") == [(step, 40 - step) for step in range(40)]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).count() == 0
