@@ -32,6 +32,10 @@ _MATCH_FIELDS = [
 ]
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
+# In "SPDX-License-Identifier: A OR B", the operator is read as the tag again, so B is found like A.
+_TAG = "SPDX-License-Identifier"
+_TAG_LINE = re.compile(rf"{_TAG}:[^\r\n]*", re.IGNORECASE)
+_OPERATOR = re.compile(r"(?<=[\s)])(?:AND|OR)(?=[\s(])", re.IGNORECASE)
 
 
 class _Template(NamedTuple):
@@ -61,9 +65,9 @@ def scan_licenses(
 
     A notice has a ``license``, a ``coverage``, and ``start_pos`` and ``end_pos`` in code points.
     Case and punctuation are ignored. Where matches overlap, the one with the most aligned less
-    missed words wins, and of equals the first by license name. A null or empty text has no notices.
-    Every row is handled alone, so repeated rows stay. Other columns are kept, but for one named
-    ``matches_column``.
+    missed words wins, and of equals the first by license name. An SPDX expression gives a notice
+    for each of its licenses. A null or empty text has no notices. Every row is handled alone, so
+    repeated rows stay. Other columns are kept, but for one named ``matches_column``.
     """
     prefer_small_batches(documents.sparkSession)
     prepared = [_prepare(template) for template in templates]
@@ -134,6 +138,18 @@ def _words(text: str) -> list[str]:
     return [_SPELLINGS.get(word, word) for word in lowered]
 
 
+def _with_repeated_tags(text: str) -> str:
+    return _TAG_LINE.sub(lambda line: _OPERATOR.sub(_TAG, line[0]), text)
+
+
+def _word_spans(text: str) -> list[tuple[int, int]]:
+    """Where each word stands in a text. The words of a repeated tag stand at its operator."""
+    lines, tag_length = _TAG_LINE.finditer(text), len(_words(_TAG))
+    operators = {found.span() for line in lines for found in _OPERATOR.finditer(text, *line.span())}
+    spans = (word.span() for word in _WORD.finditer(text))
+    return [span for span in spans for _ in range(tag_length if span in operators else 1)]
+
+
 def _prepare(template: LicenseTemplate) -> _Template:
     words, keys = _words(template.text), _words(template.key_words)
     if not keys or words.count(keys[0]) != 1 or not set(keys) <= set(words):
@@ -162,7 +178,8 @@ def _matches(words: list[str], cues: list[int], template: _Template) -> Iterator
 
 
 def _notices(text: str, templates: list[_Template], min_coverage: float) -> list[tuple]:
-    words, cue_words, places = _words(text), {t.cue for t in templates}, defaultdict(list)
+    words = _words(_with_repeated_tags(text))
+    cue_words, places = {t.cue for t in templates}, defaultdict(list)
     for at, word in enumerate(words):
         if word in cue_words:
             places[word].append(at)
@@ -173,7 +190,7 @@ def _notices(text: str, templates: list[_Template], min_coverage: float) -> list
         if match.coverage >= min_coverage and not any(is_taken[span]):
             is_taken[span] = b"\1" * (span.stop - span.start)
             chosen.append(match)
-    spans = [word.span() for word in _WORD.finditer(text)] if chosen else []
+    spans = _word_spans(text) if chosen else []
     return [
         (match.license, match.coverage, spans[match.first_word][0], spans[match.last_word][1])
         for match in sorted(chosen, key=lambda match: match.first_word)

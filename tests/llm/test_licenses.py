@@ -86,3 +86,17 @@ def test_identifier_tags_tell_similar_licenses_apart(spark):
     texts += ["SPDX-License-Identifier: MadeUp-1.0", "an eclipse may boost sales; fees are waived"]
     found = [[notice["license"] for notice in notices] for notices in scan(spark, texts)]
     assert found == [*([name] for name in names), [], []]
+
+
+def test_every_license_of_an_identifier_expression_is_reported(spark):
+    text = (
+        "# SPDX-License-Identifier: (GPL-2.0-or-later OR MIT) AND Apache-2.0\n"
+        "# Ask us or MIT for help. All rights reserved."
+    )
+    (notices,) = scan(spark, [text])
+    assert [(n["license"], text[n["start_pos"] : n["end_pos"]]) for n in notices] == [
+        ("GPL-2.0", "SPDX-License-Identifier: (GPL-2.0"),
+        ("MIT", "OR MIT"),
+        ("Apache-2.0", "AND Apache-2.0"),
+        ("All-Rights-Reserved", "All rights reserved"),
+    ]
