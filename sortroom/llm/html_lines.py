@@ -61,6 +61,7 @@ class Element:
     first: int
     end: int = 0
     is_unread: bool = False
+    id: str = ""
 
     @property
     def is_header(self) -> bool:
@@ -78,6 +79,10 @@ class Line:
     block: Element
 
 
+def _name_words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
 def _furniture_marks(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
     marks = _FURNITURE_TAGS & {tag}
     if not attributes:
@@ -87,7 +92,7 @@ def _furniture_marks(tag: str, attributes: dict[str, str | None]) -> frozenset[s
     # The id of a heading is usually made from its words.
     for attribute in ("role", "class", "itemprop", *(() if tag in HEADINGS else ("id",))):
         for name in (attributes.get(attribute) or "").split():
-            words = [word.lower() for word in _NAME_WORD.findall(name)]
+            words = _name_words(name)
             if _QUALIFIERS.isdisjoint(words):
                 marks |= _FURNITURE_WORDS.intersection(words)
     return marks
@@ -163,6 +168,7 @@ class _LineCutter(HTMLParser):
             marks |= {"comment"}
         element = Element(tag, attributes.get("class") or "", marks, self._block, len(self.lines))
         if is_block:
+            element.id = attributes.get("id") or ""
             self.blocks.append(element)
             self._block = element
         elif tag in _UNREAD or marks:
@@ -194,9 +200,25 @@ class _LineCutter(HTMLParser):
         self._pieces, self._linked, self._tags = [], 0, 0
 
 
+def _unmark_topics(lines: list[Line], blocks: list[Element]) -> None:
+    """Among sections that take their ids from their headings, "related-work" is only a topic.
+
+    An id that ends in a furniture word, such as "reader-comments", still says what the section is.
+    """
+    headings = (b for b in blocks if b.tag in HEADINGS and b.parent.id and b.first < b.end)
+    titled = ((heading.parent, _name_words(lines[heading.first].text)) for heading in headings)
+    sections = [(block, words) for block, words in titled if words == _name_words(block.id)]
+    kinds = {(b.parent, b.tag, b.classes) for b, words in sections if words and not b.furniture}
+    for block, words in sections:
+        is_topic = _FURNITURE_WORDS.isdisjoint(words[-1:])
+        if is_topic and (block.parent, block.tag, block.classes) in kinds:
+            block.furniture = block.furniture.difference(words)
+
+
 def cut_into_lines(html: str) -> tuple[list[Line], list[Element]]:
     """A page's lines and block elements in page order. The first element is the whole page."""
     cutter = _LineCutter()
     cutter.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     cutter.close()
+    _unmark_topics(cutter.lines, cutter.blocks)
     return cutter.lines, cutter.blocks

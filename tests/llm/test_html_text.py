@@ -77,6 +77,16 @@ def test_markup_and_white_space(inside, expected):
     assert main_text(f"<article>{inside}</article>") == expected
 
 
+def test_a_section_named_after_its_heading_is_not_furniture():
+    def section(title, text):
+        return f"<section id={title.lower().replace(' ', '-')}><h2>{title}</h2>{text}</section>"
+
+    own = section("Overview", LONG) + section("Related work", OTHER)
+    page = f"<article>{own}{section('Reader comments', CHATTER)}</article>"
+    assert main_text(page) == f"Overview {LONG} Related work {OTHER}"
+    assert main_text(f"<article>{BODY}{section('Related posts', CHATTER)}</article>") == TEXT
+
+
 def test_smoothing_keeps_the_total_and_clustering_finds_the_gap():
     assert smooth(np.array([0, 0, 0, 6.0, 0, 0, 0]), 1.0).sum() == pytest.approx(6)
     assert split_threshold(np.array([1, 40, 0, 3, 55, 2.0])) == 40
