@@ -7,6 +7,7 @@ pooled, so that a label which others use too is not learnt from nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sortroom.folders import materialize
 from sortroom.functions import features
 from sortroom.operators.scaling import join_lookup, join_summary, top_rows
 
@@ -23,6 +25,8 @@ CLASS_ALPHA = 3.0
 POOLED_ALPHA = 30.0
 # The cosine from which two words are related.
 _RELATED = 0.65
+# So many words at a time are compared with the leaders or centres of a pass.
+_BLOCK_ROWS = 256
 
 
 class GeneralModel(NamedTuple):
@@ -76,41 +80,119 @@ def known_words(word_vectors: DataFrame, base_model: str) -> DataFrame:
 
 
 def word_classes(words: DataFrame, sample_size: int = 20_000) -> DataFrame:
-    """Give every ``word`` the ``word_class`` of the nearest centre, if it is related to that.
+    """Sort all words into classes by leader clustering: each ``word`` with its ``word_class``.
 
-    The centres are fitted on at most ``sample_size`` words, chosen by their hash.
-    """
-
-    def units(vectors: pa.Array) -> np.ndarray:
-        matrix = np.stack(vectors.to_numpy(zero_copy_only=False)).astype(np.float64)
-        return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
-
-    sample = words.orderBy(F.xxhash64("word")).limit(sample_size).toArrow()["vector"]
-    centres = _centres(units(sample.combine_chunks())) if len(sample) else []
-    if not centres:
-        return words.limit(0).select("word", F.lit(0).alias("word_class"))
-
-    @F.arrow_udf("int")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        cosines = units(vectors) @ np.array(centres).T
-        return pa.array(cosines.argmax(axis=1), pa.int32(), mask=cosines.max(axis=1) < _RELATED)
+    A pass picks leaders among the next ``sample_size`` open words, in the order of their hash. The
+    executors compare all open words with them, and the relatives that a leader gathers make a
+    centre. Passes repeat until no word is open, so ``sample_size`` bounds memory, not the classes.
 
-    return words.select("word", nearest.asNondeterministic()("vector").alias("word_class")).dropna()
-
-
-def _centres(units: np.ndarray) -> list[np.ndarray]:
-    """Leader clustering: the first word that is left gathers its relatives, if it has any."""
-    centres = []
+    A word gets the class of the nearest centre if it is related to that, and else of the leader
+    that took it. The others have nobody to borrow from and get no row: no two of them are related.
+    """
+    if sample_size < 1:
+        raise ValueError("sample_size must be at least 1")
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
+    state = words.select("word", "vector", F.sqrt(squares).alias("norm")).where("norm > 0")
+    unplaced = {"is_open": F.lit(True), "word_class": F.lit(-1), "cosine": F.lit(-1.0)}
+    state, class_count = materialize(state.withColumns(unplaced)), 0
+    while True:
+        upcoming = state.where("is_open").orderBy(F.xxhash64("word"), "word").limit(sample_size)
+        vectors = upcoming.select("vector").toArrow()["vector"]
+        if not len(vectors):
+            return state.where("word_class >= 0").select("word", "word_class")
+        leaders, drafts = _leaders(_units(vectors.combine_chunks()))
+        state = _with_leaders(state, leaders, drafts)
+        founders, centres = _centres(state, leaders.shape[1])
+        state = state.withColumn("is_open", F.col("is_open") & (F.col("leader") < 0))
+        if len(centres):
+            state = _with_nearest(state, founders, centres, class_count)
+        state = materialize(state.drop("leader", "is_relative"))
+        class_count += len(centres)
+
+
+def _units(vectors: pa.Array) -> np.ndarray:
+    matrix = np.stack(vectors.to_numpy(zero_copy_only=False)).astype(np.float64)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _blocks(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[start : start + _BLOCK_ROWS] for start in range(0, len(rows), _BLOCK_ROWS))
+
+
+def _leaders(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The leaders among some words, each with a draft of its centre from these words alone.
+
+    The first word that is left leads, even if its relatives are all elsewhere. It takes the words
+    related to it or to its draft, so that the rim of a class does not found a second one.
+    """
+    leaders, drafts = [], []
     while len(units):
-        is_taken = units @ units[0] >= _RELATED
-        if is_taken.sum() > 1:
-            total = units[is_taken].sum(axis=0)
-            centres.append(total / np.linalg.norm(total))
-            is_taken |= units @ centres[-1] >= _RELATED
-            units = units[~is_taken]
-        else:
-            units = units[1:]
-    return centres
+        leader, units = units[0].copy(), units[1:]
+        draft, is_relative = leader, units @ leader >= _RELATED
+        if is_relative.any():
+            total = leader + units[is_relative].sum(axis=0)
+            draft = total / np.linalg.norm(total)
+            units = units[~is_relative & (units @ draft < _RELATED)]
+        leaders.append(leader)
+        drafts.append(draft)
+    return np.array(leaders), np.array(drafts)
+
+
+def _with_leaders(state: DataFrame, leaders: np.ndarray, drafts: np.ndarray) -> DataFrame:
+    """Add the first ``leader`` to take an open word, or -1, and if it ``is_relative`` of that."""
+
+    @F.arrow_udf("leader int, is_relative boolean")
+    def follow(vectors: pa.Array, is_open: pa.Array) -> pa.Array:
+        units = _units(vectors)
+        leader, is_relative = np.full(len(units), -1, np.int32), np.zeros(len(units), bool)
+        for rows in _blocks(np.flatnonzero(is_open.to_numpy(zero_copy_only=False))):
+            related = units[rows] @ leaders.T >= _RELATED
+            taken = related | (units[rows] @ drafts.T >= _RELATED)
+            first = taken.argmax(axis=1)
+            leader[rows] = np.where(taken.any(axis=1), first, -1)
+            is_relative[rows] = related[np.arange(len(rows)), first]
+        return pa.StructArray.from_arrays([leader, is_relative], ["leader", "is_relative"])
+
+    followed = state.withColumn("followed", follow.asNondeterministic()("vector", "is_open"))
+    return followed.select(*state.columns, "followed.*")
+
+
+def _centres(state: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The leaders that have a relative besides themselves, ascending, and their centres."""
+    total = F.array(*(F.sum(F.col("vector")[i] / F.col("norm")) for i in range(length)))
+    sums = state.where("is_relative").groupBy("leader")
+    sums = sums.agg(total.alias("total"), F.count("*").alias("n"))
+    found = sums.where("n > 1").toArrow().sort_by("leader")
+    centres = _units(found["total"].combine_chunks()) if len(found) else np.empty((0, length))
+    return found["leader"].to_numpy(), centres
+
+
+def _with_nearest(
+    state: DataFrame, founders: np.ndarray, centres: np.ndarray, first_class: int
+) -> DataFrame:
+    """Offer every word the new classes. It moves if that brings it nearer to a centre."""
+
+    @F.arrow_udf("centre int, cosine double")
+    def nearest(vectors: pa.Array, leaders: pa.Array) -> pa.Array:
+        units, leader = _units(vectors), leaders.to_numpy()
+        centre = np.where(np.isin(leader, founders), np.searchsorted(founders, leader), -1)
+        centre, cosine = centre.astype(np.int32), np.zeros(len(units))
+        for rows in _blocks(np.arange(len(units))):
+            cosines = units[rows] @ centres.T
+            is_related = cosines.max(axis=1) >= _RELATED
+            centre[rows] = np.where(is_related, cosines.argmax(axis=1), centre[rows])
+            cosine[rows] = cosines[np.arange(len(rows)), centre[rows]]
+        return pa.StructArray.from_arrays([centre, cosine], ["centre", "cosine"])
+
+    offer = F.col("offer")
+    moves = (offer["centre"] >= 0) & (offer["cosine"] > F.col("cosine"))
+    moved = {
+        "is_open": F.col("is_open") & ~moves,
+        "word_class": F.when(moves, offer["centre"] + first_class).otherwise(F.col("word_class")),
+        "cosine": F.when(moves, offer["cosine"]).otherwise(F.col("cosine")),
+    }
+    offered = state.withColumn("offer", nearest.asNondeterministic()("vector", "leader"))
+    return offered.withColumns(moved).drop("offer")
 
 
 def lexicon(classes: DataFrame) -> DataFrame:

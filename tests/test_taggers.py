@@ -3,6 +3,7 @@
 import itertools
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -268,6 +269,36 @@ def test_a_general_tagger_keeps_all_tags_of_a_feature(spark):
     assert set(values(base.groupBy("feature").count(), "count")) == {(40,)}
 
 
+def classes_of(spark, vectors, sample_size):
+    entries = [(word, vector.tolist()) for word, vector in vectors.items()]
+    words = spark.createDataFrame(entries, "word string, vector array<float>")
+    found = grouped(rows(pretraining.word_classes(words, sample_size)), "word_class")
+    return sorted(sorted(row["word"] for row in members) for members in found.values())
+
+
+@pytest.mark.parametrize("sample_size", [8, 1_000])
+def test_small_word_classes_are_found_in_a_large_vocabulary(spark, sample_size):
+    # Made-up vectors: one large class, ten small ones, three loners and a zero vector.
+    chance, sizes = np.random.default_rng(1), [300, *[2, 3] * 5, 1, 1, 1]
+    planted = [[f"w{kind}-{i}" for i in range(size)] for kind, size in enumerate(sizes)]
+    vectors = {
+        word: np.eye(16)[kind] + chance.normal(0, 0.05, 16)
+        for kind, members in enumerate(planted)
+        for word in members
+    }
+    found = classes_of(spark, vectors | {"nil": np.zeros(16)}, sample_size)
+    assert found == sorted(sorted(members) for members in planted if len(members) > 1)
+
+
+def test_no_two_related_words_are_left_without_a_class(spark):
+    # Made-up vectors without any planted classes.
+    units = np.random.default_rng(2).normal(size=(150, 16))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    found = classes_of(spark, {str(i): unit for i, unit in enumerate(units)}, sample_size=40)
+    left = np.delete(units, [int(word) for members in found for word in members], axis=0)
+    assert len(left) > 1 and np.triu(left @ left.T, 1).max() < 0.65
+
+
 def test_an_unseen_word_is_tagged_like_its_relatives(spark, tmp_path):
     def vector(*start):
         return [*start, *[0.0] * (16 - len(start))]
