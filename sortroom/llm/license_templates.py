@@ -8,13 +8,18 @@ from typing import NamedTuple
 class LicenseTemplate(NamedTuple):
     """One wording of a license.
 
-    A match must include every word of ``key_words``. The first of them is what the scan looks for,
-    so it should be rare in other texts, and it must occur only once in ``text``.
+    A match must include every word of ``key_words``, such as the license's name and version. The
+    first of them is what the scan looks for, so it should be rare in other texts, and it must occur
+    only once in ``text``. A long wording needs no key words; its coverage alone decides.
+
+    On each side of the word that the scan finds, a notice may be half as long again as the wording,
+    or have ``slack`` inserted words if that is more.
     """
 
     license: str
     text: str
-    key_words: str
+    key_words: str = ""
+    slack: int = 8
 
 
 # The operative passages of public license texts, as their stewards publish them.
@@ -90,20 +95,21 @@ def _creative_commons_templates() -> list[LicenseTemplate]:
 
 def _identifier_templates(names: set[str]) -> list[LicenseTemplate]:
     tags = {name: f"SPDX-License-Identifier: {name}" for name in sorted(names)}
-    return [LicenseTemplate(name, tag, tag) for name, tag in tags.items()]
+    # A tag is not prose: a name some words further on is not its value.
+    return [LicenseTemplate(name, tag, tag, slack=0) for name, tag in tags.items()]
 
 
 _NOTICES = (
-    LicenseTemplate("MIT", _MIT, "sublicense furnished"),
+    LicenseTemplate("MIT", _MIT),
     LicenseTemplate("MIT", "Released under the MIT License", "MIT under license"),
-    LicenseTemplate("ISC", _ISC, "hereby fee appear"),
-    LicenseTemplate("BSD-2-Clause", _BSD, "redistribution retain reproduce"),
-    LicenseTemplate("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", "redistribution retain endorse"),
+    LicenseTemplate("ISC", _ISC),
+    LicenseTemplate("BSD-2-Clause", _BSD),
+    LicenseTemplate("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
     LicenseTemplate("Apache-2.0", _APACHE, "Apache 2.0"),
     LicenseTemplate("Apache-2.0", "Licensed under the Apache License, Version 2.0", "Apache 2.0"),
     LicenseTemplate("MPL-2.0", _MOZILLA, "Mozilla 2.0"),
     LicenseTemplate("Unlicense", _UNLICENSE, "unencumbered domain"),
-    LicenseTemplate("Zlib", _ZLIB, "misrepresented alter freely"),
+    LicenseTemplate("Zlib", _ZLIB),
     LicenseTemplate("BSL-1.0", _BOOST, "Boost license 1.0"),
     LicenseTemplate("EPL-2.0", _ECLIPSE, "Eclipse license 2.0"),
     LicenseTemplate("CC0-1.0", _CC0, "waived copyright neighboring"),
@@ -113,5 +119,6 @@ _NOTICES = (
 TEMPLATES = (
     *_NOTICES,
     *_identifier_templates({notice.license for notice in _NOTICES}),
-    LicenseTemplate("All-Rights-Reserved", "All rights reserved", "reserved rights all"),
+    # Three everyday words meet by chance in a longer sentence.
+    LicenseTemplate("All-Rights-Reserved", "All rights reserved", "reserved rights all", slack=4),
 )

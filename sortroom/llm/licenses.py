@@ -41,8 +41,10 @@ _OPERATOR = re.compile(r"(?<=[\s)])(?:AND|OR)(?=[\s(])", re.IGNORECASE)
 class _Template(NamedTuple):
     license: str
     words: list[str]
-    cue: str
+    cues: list[int]
     key_words: frozenset[str]
+    slack: int
+    least_aligned: int
 
 
 class _Match(NamedTuple):
@@ -51,6 +53,8 @@ class _Match(NamedTuple):
     coverage: float
     first_word: int
     last_word: int
+    cue_word: int
+    needs_slack: bool
 
 
 def scan_licenses(
@@ -65,13 +69,14 @@ def scan_licenses(
 
     A notice has a ``license``, a ``coverage``, and ``start_pos`` and ``end_pos`` in code points.
     Case and punctuation are ignored. Where matches overlap, the one with the most aligned less
-    missed words wins, and of equals the first by license name. An SPDX expression gives a notice
-    for each of its licenses. A null or empty text has no notices. Every row is handled alone, so
-    repeated rows stay. Other columns are kept, but for one named ``matches_column``.
+    missed words wins, of equals the shortest, and then the first by license name. A match that
+    needs its template's slack never takes words from another notice. An SPDX expression gives a
+    notice for each of its licenses. A null or empty text has no notices. Every row is handled
+    alone, so repeated rows stay. Other columns are kept, but for one named ``matches_column``.
     """
     prefer_small_batches(documents.sparkSession)
-    prepared = [_prepare(template) for template in templates]
-    cue_words = {template.cue for template in prepared}
+    prepared = [_prepare(template, min_coverage) for template in templates]
+    cue_words = {template.words[cue] for template in prepared for cue in template.cues}
     cue_words |= {other for other, usual in _SPELLINGS.items() if usual in cue_words}
     cues = "|".join(map(re.escape, sorted(cue_words)))
 
@@ -80,7 +85,7 @@ def scan_licenses(
         # Most texts hold no template's cue, and Arrow tells so without cutting them into words.
         has_cue = pc.match_substring_regex(texts, f"(?i)(^|[^a-z])({cues})([^a-z]|$)").to_pylist()
         notices = [
-            _notices(text.as_py(), prepared, min_coverage) if is_cued else []
+            _notices(text.as_py(), prepared, cue_words) if is_cued else []
             for text, is_cued in zip(texts, has_cue)
         ]
         return pa.array(notices, pa.list_(pa.struct(_MATCH_FIELDS)))
@@ -150,46 +155,108 @@ def _word_spans(text: str) -> list[tuple[int, int]]:
     return [span for span in spans for _ in range(tag_length if span in operators else 1)]
 
 
-def _prepare(template: LicenseTemplate) -> _Template:
+def _prepare(template: LicenseTemplate, min_coverage: float) -> _Template:
+    """A template with its cues: positions of which every match aligns at least one.
+
+    One key word is enough for that. Otherwise it takes one more word than a match may miss, and the
+    longest are chosen as the rarest.
+    """
     words, keys = _words(template.text), _words(template.key_words)
-    if not keys or words.count(keys[0]) != 1 or not set(keys) <= set(words):
+    if not words or (keys and words.count(keys[0]) != 1) or not set(keys) <= set(words):
         raise ValueError(f"{template.license}: key words must be in the text, the first just once")
-    return _Template(template.license, words, keys[0], frozenset(keys))
+    size = len(words)
+    least = sum(aligned / size < min_coverage for aligned in range(size + 1))
+    longest = sorted(range(size), key=lambda at: -len(words[at]))[: size - least + 1]
+    cues = [words.index(keys[0])] if keys else longest
+    # Words that stand once in the template go first: they cannot be set against the wrong place.
+    cues.sort(key=lambda at: words.count(words[at]))
+    return _Template(template.license, words, cues, frozenset(keys), template.slack, least)
 
 
-def _stretched(word_count: int) -> int:
+def _stretched(word_count: int, slack: int) -> int:
     """How many words of a text may stand for so many of a template."""
-    return word_count + word_count // 2
+    return word_count + max((word_count + 1) // 2, slack)
 
 
-def _matches(words: list[str], cues: list[int], template: _Template) -> Iterator[_Match]:
-    """Align the template with the passage around each cue, as far as the neighbouring cues."""
-    size, before = len(template.words), template.words.index(template.cue)
-    for previous, at, following in zip([-1, *cues], cues, [*cues[1:], len(words)]):
-        start = max(previous + 1, at - _stretched(before))
-        passage = words[start : min(following, at + _stretched(size - before))]
-        if not template.key_words.issubset(passage):
-            continue
-        found = [start + i for i, _ in patience_alignment(passage, template.words)]
-        if template.key_words.issubset(words[i] for i in found):
-            yield _Match(
-                2 * len(found) - size, template.license, len(found) / size, found[0], found[-1]
-            )
+def _aligned_outwards(passage: list[str], wanted: list[str], keys: frozenset[str]) -> list[int]:
+    """The aligned positions on one side of a cue, with both sides given from the cue outwards.
 
-
-def _notices(text: str, templates: list[_Template], min_coverage: float) -> list[tuple]:
-    words = _words(_with_repeated_tags(text))
-    cue_words, places = {t.cue for t in templates}, defaultdict(list)
+    The passage is widened word by word, since a repeat further out can spoil an anchor.
+    """
+    best = []
+    wider = (at + 1 for at in range(len(wanted), len(passage)) if passage[at] in wanted)
+    for length in (len(wanted), *wider):
+        found = [i for i, _ in patience_alignment(passage[:length], wanted)]
+        best = max(best, found, key=lambda run: (len(keys & {passage[i] for i in run}), len(run)))
+        if len(best) == len(wanted):
+            break
+    return best
+
+
+def _aligned(words: list[str], at: int, template: _Template, cue: int, slack: int) -> list[int]:
+    """The aligned positions if the word at ``at`` stands for a cue; none if that is no match."""
+    before, after, keys = template.words[:cue][::-1], template.words[cue + 1 :], template.key_words
+    left = words[max(0, at - _stretched(len(before), slack)) : at][::-1]
+    right = words[at + 1 : at + 1 + _stretched(len(after), slack)]
+    if not _could_match({*left, words[at], *right}, template):
+        return []
+    found = [at - 1 - i for i in reversed(_aligned_outwards(left, before, keys))]
+    found += [at, *(at + 1 + i for i in _aligned_outwards(right, after, keys))]
+    is_match = len(found) >= template.least_aligned and keys <= {words[i] for i in found}
+    return found if is_match else []
+
+
+def _could_match(present: set[str], template: _Template) -> bool:
+    """Whether these words would be enough in the best order."""
+    return (
+        template.key_words <= present
+        and sum(map(present.__contains__, template.words)) >= template.least_aligned
+    )
+
+
+def _matches(
+    words: list[str], places: dict[str, list[int]], template: _Template
+) -> Iterator[_Match]:
+    """Align the template around each cue that no match holds yet, without slack and with it."""
+    size = len(template.words)
+    for slack in {0, template.slack}:
+        held = set()
+        for cue in template.cues:
+            for at in places[template.words[cue]]:
+                if at not in held and (found := _aligned(words, at, template, cue, slack)):
+                    held.update(found)
+                    merit, coverage = 2 * len(found) - size, len(found) / size
+                    yield _Match(
+                        merit, template.license, coverage, found[0], found[-1], at, slack > 0
+                    )
+
+
+def _precedence(match: _Match) -> tuple:
+    length = match.last_word - match.first_word
+    return match.needs_slack, -match.merit, length, match.license, match.first_word
+
+
+def _improves(match: _Match, rival: _Match) -> bool:
+    """Whether a match is a fuller reading of the same notice."""
+    is_inside = rival.first_word <= match.cue_word <= rival.last_word
+    return is_inside and match.license == rival.license and match.merit > rival.merit
+
+
+def _notices(text: str, templates: list[_Template], cue_words: set[str]) -> list[tuple]:
+    words, places = _words(_with_repeated_tags(text)), defaultdict(list)
     for at, word in enumerate(words):
         if word in cue_words:
             places[word].append(at)
-    found = (m for t in templates if t.cue in places for m in _matches(words, places[t.cue], t))
-    chosen, is_taken = [], bytearray(len(words))
-    for match in sorted(found, key=lambda m: (-m.merit, m.license, m.first_word)):
+    present = set(words)
+    found = (m for t in templates if _could_match(present, t) for m in _matches(words, places, t))
+    chosen, owners = set(), [None] * len(words)
+    for match in sorted(found, key=_precedence):
         span = slice(match.first_word, match.last_word + 1)
-        if match.coverage >= min_coverage and not any(is_taken[span]):
-            is_taken[span] = b"\1" * (span.stop - span.start)
-            chosen.append(match)
+        rivals = chosen.intersection(owners[span])
+        if all(_improves(match, rival) for rival in rivals):
+            owners[span] = [match] * (span.stop - span.start)
+            chosen -= rivals
+            chosen.add(match)
     spans = _word_spans(text) if chosen else []
     return [
         (match.license, match.coverage, spans[match.first_word][0], spans[match.last_word][1])

@@ -60,6 +60,51 @@ def test_edits_lower_the_coverage_and_disorder_ends_the_match(spark):
     assert others == [[], [], []]
 
 
+def test_short_notices_are_found_with_several_inserted_words(spark):
+    # Made-up notices.
+    notices = [
+        ("MIT", "Released under the terms of the MIT License"),
+        ("MIT", "Released under the terms and conditions of the MIT open source License"),
+        ("Apache-2.0", "Licensed under the terms of the Apache License, Version 2.0"),
+        ("Apache-2.0", "Licensed under the Apache Foundation's Apache License, Version 2.0"),
+        ("GPL-3.0", "licensed under the terms of the GNU General Public License, version 3"),
+        ("All-Rights-Reserved", "All rights are hereby expressly reserved"),
+    ]
+    texts = [f"{FILLER}{text} (see part 2 of the license). {FILLER}" for _, text in notices]
+    for (name, wording), text, found in zip(notices, texts, scan(spark, texts)):
+        read = [(n["license"], n["coverage"], text[n["start_pos"] : n["end_pos"]]) for n in found]
+        assert read == [(name, 1.0, wording)]
+
+
+def test_no_single_word_of_a_long_wording_is_needed(spark):
+    # License texts that are damaged on purpose, made up for the test.
+    cases = [("MIT", TEMPLATES[0].text.replace("sublicense", "sub-license"))]
+    for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Zlib"):
+        words = next(template for template in TEMPLATES if template.license == name).text.split()
+        cases += [(name, " ".join(words[:at] + words[at + 1 :])) for at in range(len(words))]
+        longest = sorted(range(len(words)), key=lambda at: -len(words[at]))[: len(words) // 6]
+        cases += [(name, " ".join("x" if at in longest else w for at, w in enumerate(words)))]
+    found = scan(spark, [f"{FILLER}{text} {FILLER}" for _, text in cases])
+    assert [[n["license"] for n in notices] for notices in found] == [[name] for name, _ in cases]
+
+
+def test_slack_takes_nothing_from_neighbouring_words(spark):
+    # Made-up notices and a lookalike.
+    expected = {
+        "Released in 2020. All rights reserved. Licensed under the MIT License": [
+            "All-Rights-Reserved", "MIT",
+        ],
+        "Licensed under the MIT License rather than Apache License, Version 2.0": ["MIT"],
+        "SPDX-License-Identifier: MIT\nThis runs on Apache 2.0": ["MIT"],
+        "Licensed under CC BY 4.0, not CC BY-SA 4.0": ["CC-BY-4.0"],
+        "Given under terms of the MIT License. " * 3: ["MIT"] * 3,
+        f"{TEMPLATES[0].text}\n" * 3: ["MIT"] * 3,
+        "All members have voting rights and their seats are reserved": [],
+    }
+    found = [[n["license"] for n in notices] for notices in scan(spark, list(expected))]
+    assert found == list(expected.values())
+
+
 def test_odd_rows_and_several_notices(spark):
     several = "😀 İ All rights reserved. All rights reserved.\nLicenced under CC BY-NC 4.0."
     long_text = FILLER * 400 + "Released under the MIT License."
