@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from sortroom.folders import materialize
 from sortroom.functions.features import features_of
 from sortroom.jobs import all_jobs
 from sortroom.operators import scaling
@@ -125,6 +126,21 @@ def test_a_partition_gets_only_the_parameters_that_it_can_use(large_scale_spark)
     assert received == sorted([(f, "O") for (f,) in values(used.distinct(), "feature")] * 2)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "20k", "10m"])
+def test_parameters_travel_in_few_arrays_of_bounded_size(spark, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    given = [(1, 1, " ".join(f"w{i}" for i in range(3_000))), (2, 2, "Pay 9")]
+    texts = session.createDataFrame(given, "example_id long, use_case_id long, sentence string")
+    used = texts.select("use_case_id", F.explode(features_of(F.col("sentence"))).alias("feature"))
+    parameters = materialize(used.distinct())
+    packs = [row for row in rows(side_by_side(texts, parameters)) if row["parameters"]]
+    received = [(row["use_case_id"], p["feature"]) for row in packs for p in row["parameters"]]
+    assert sorted(received) == values(parameters, "use_case_id", "feature")
+    assert len(packs) <= 4
+    assert broadcast_limit != "10m" or all(len(row["parameters"]) < 5_000 for row in packs)
+
+
 @pytest.mark.parametrize(
     ("name", "table"),
     [
