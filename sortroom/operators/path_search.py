@@ -11,6 +11,8 @@ from collections.abc import Sequence
 import numpy as np
 
 _BARRED = 1 << 60
+# Beyond any gap, yet small enough to be added to the cost of a barred move.
+_RULED_OUT = 1 << 56
 
 
 class _Grammar:
@@ -34,18 +36,22 @@ def best_paths(
     ``scores`` has a row for each token of consecutive texts of the given ``lengths``, and a column
     for each tag. A gap above ``max_gap`` marks a place that holds no sequence.
     """
-    grammar, has_tokens = _Grammar(tags), lengths > 0
-    firsts = (np.cumsum(lengths) - lengths)[has_tokens]
-    # Of a run of tokens that can only be O, just the first needs searching.
-    is_settled = _must_be_outside(scores, grammar, max_gap)
-    is_searched = ~(is_settled & np.roll(is_settled, 1))
-    is_searched[firsts] = True
-    shortened = np.add.reduceat(is_searched, firsts, dtype=np.int64)
-
+    grammar, text_of = _Grammar(tags), np.repeat(np.arange(len(lengths)), lengths)
     paths = np.zeros((len(scores), width), np.int64)
     gaps = _opening_gaps(len(lengths), width, max_gap)
-    found = _search(scores[is_searched], shortened, grammar, width, max_gap)
-    paths[is_searched], gaps[has_tokens] = found
+    # Tokens that can only be O cut a text into independent stretches. None can open with I-x.
+    tokens = np.flatnonzero(~_must_be_outside(scores, grammar, max_gap))
+    opens = np.diff(tokens + text_of[tokens], prepend=-2) > 1
+    scores, stretch_of = scores[tokens], np.cumsum(opens) - 1
+    scores[opens] -= np.where(grammar.is_free, 0, _RULED_OUT)
+
+    best, own_gaps = _search(scores, np.bincount(stretch_of), grammar, min(width, 2), max_gap)
+    paths[tokens] = best[:, :1]
+    if width > 1:
+        varies = _may_vary(own_gaps[:, 1], text_of[tokens[opens]], width, max_gap)[stretch_of]
+        texts, shortened = np.unique(text_of[tokens[varies]], return_counts=True)
+        found = _search(scores[varies], shortened, grammar, width, max_gap)
+        paths[tokens[varies]], gaps[texts] = found
     return paths, gaps
 
 
@@ -84,6 +90,18 @@ def _must_be_outside(scores: np.ndarray, grammar: _Grammar, max_gap: int) -> np.
     return ((scores + bond)[:, 1:] < scores[:, :1] - max_gap).all(axis=1)
 
 
+def _may_vary(second_gaps: np.ndarray, texts: np.ndarray, width: int, max_gap: int) -> np.ndarray:
+    """Whether a stretch can differ among the ``width`` best sequences of its text.
+
+    It cannot if ``width`` - 1 others have a cheaper second choice. ``texts`` is ascending.
+    """
+    ordered = second_gaps[np.lexsort((second_gaps, texts))]
+    last = np.searchsorted(texts, texts) + width - 2
+    has_enough = last < np.searchsorted(texts, texts, side="right")
+    bounds = np.where(has_enough, ordered.take(last, mode="clip"), max_gap)
+    return second_gaps <= np.minimum(bounds, max_gap)
+
+
 def _opening_gaps(texts: int, width: int, max_gap: int) -> np.ndarray:
     """Before its first token, a text has one sequence: the empty one."""
     return np.tile(np.where(np.arange(width) == 0, 0, max_gap + 1), (texts, 1))

@@ -53,6 +53,13 @@ def test_best_paths_are_the_exact_best(tags, lengths, width, max_gap, spread, se
         assert len(set(found)) == len(found)
 
 
+@pytest.mark.parametrize(("width", "max_gap"), [(1, 0), (16, 2)])
+def test_no_span_reaches_across_tokens_that_can_only_be_outside(width, max_gap):
+    scores = np.array([[0, -3, -99], [0, -99, -99], [0, -20, 20]])
+    paths, gaps = path_search.best_paths(scores, np.array([3]), ["O", "B-a", "I-a"], width, max_gap)
+    assert paths[:, gaps[0] <= max_gap].T.tolist() == [[0, 0, 0]]
+
+
 def parameter(feature, tag, n, kept):
     return {"feature": feature, "tag": tag, "n": n, "kept": kept, "alpha": 0.1, "correction": 0.0}
 
@@ -108,6 +115,17 @@ def test_decoding_gives_the_probability_of_the_whole_tagging(width):
     assert best["score"] == pytest.approx(0.75 * DAY_ODDS / (1 + DAY_ODDS), abs=1e-4)
 
 
+def test_a_word_that_usually_continues_a_span_is_decoded_without_its_start():
+    sizes = [parameter(PRIOR_FEATURE, tag, 1, [1, 1]) for tag in ("O", "B-Day", "I-Day")]
+    corrections = {(9, "O"): 3.0, (17, "O"): 99.0, (25, "I-Day"): 20.0, (25, "O"): 1.0}
+    words = [parameter(*key, 0, [0, 0]) | {"correction": c} for key, c in corrections.items()]
+    text = text_row(1) | {"token_sizes": [3, 3, 3], "spaced_sizes": [3, 4, 4]}
+    text["slots"] = {"prior": [0, 0, 0], "word": [8, 16, 24]}
+    given_rows = [tagger_row(1, sizes + words), text]
+    (row,) = run(partial(block_math.decode, width=1, density=1.0), given_rows)
+    assert [hypothesis["entities"] for hypothesis in row["hypotheses"]] == [[]]
+
+
 def test_a_very_long_doubtful_text_keeps_positive_scores():
     long_text = text_row(1) | {
         name: text_row(1)[name] * 3_000 for name in ("token_sizes", "spaced_sizes")
