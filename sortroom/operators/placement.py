@@ -69,6 +69,13 @@ def _shuffled(pieces: DataFrame, owner: str) -> DataFrame:
     return _located(pieces, owner).repartitionById(shuffle_partitions(pieces), PARTITION)
 
 
+def by_use_case(texts: DataFrame) -> DataFrame:
+    """The texts dealt out evenly, with those of a use case together in few partitions."""
+    counts = _piece_counts(texts, _USE_CASE, "sentence")
+    dealt = _in_pieces(texts, counts, _USE_CASE, ["example_id"])
+    return _shuffled(dealt, _USE_CASE).sortWithinPartitions(_USE_CASE).select(*texts.columns)
+
+
 def _packed(parameters: DataFrame, fields: Sequence[str], *keys: str) -> DataFrame:
     """The ``parameters`` of each use case and ``keys``, dealt into as many arrays as ``packs``.
 

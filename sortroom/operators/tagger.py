@@ -28,7 +28,7 @@ from sortroom.functions.spans import with_texts
 from sortroom.functions.tags import bio_tags
 from sortroom.functions.text import fixed_width, spaced_tokens, tokens
 from sortroom.operators import block_math, path_search
-from sortroom.operators.placement import side_by_side
+from sortroom.operators.placement import by_use_case, side_by_side
 from sortroom.operators.pretraining import GeneralModel
 from sortroom.operators.scaling import join_summary, with_computed
 
@@ -111,9 +111,12 @@ def true_tags() -> Column:
 
 
 def feature_uses(documents: DataFrame) -> DataFrame:
-    """One row for each ``feature`` of each token that has a ``tag`` to learn."""
+    """One row for each ``feature`` of each token that has a ``tag`` to learn.
+
+    A use case's rows arise together, so most of their counting is done before they are shuffled.
+    """
     ids = ["use_case_id", "example_id"]
-    hashed, slots = _with_slots(documents)
+    hashed, slots = _with_slots(by_use_case(documents))
     zipped = F.arrays_zip("tags", *(array.alias(f"slot_{i}") for i, array in enumerate(slots)))
     numbers = (F.col(f"token.slot_{i}") + i for i in range(len(slots)))
     return (

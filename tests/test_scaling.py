@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sortroom.folders import materialize
 from sortroom.functions.features import features_of
 from sortroom.jobs import all_jobs
-from sortroom.operators import scaling
+from sortroom.operators import scaling, tagger
 from sortroom.operators.placement import PARTITION, look_up_terms, side_by_side
 from sortroom.operators.pretraining import GeneralModel
 from sortroom.sources.workspace import Workspace
@@ -141,6 +141,15 @@ def test_parameters_travel_in_few_arrays_of_bounded_size(spark, broadcast_limit)
     assert broadcast_limit != "10m" or all(len(row["parameters"]) < 5_000 for row in packs)
 
 
+def test_a_use_cases_features_are_counted_in_few_partitions(spark):
+    spans = F.array().cast("array<struct<ent_text:string,label:string,start_pos:int,end_pos:int>>")
+    documents = lopsided(spark, 6_000).withColumns({"sentence": F.lit("Pay 9"), "entities": spans})
+    uses = tagger.feature_uses(documents).groupBy("use_case_id", F.spark_partition_id()).count()
+    places = rows(uses)
+    assert sum(row["count"] for row in places) == 6_000 * 2 * 7
+    assert len(places) <= 500 + 8
+
+
 @pytest.mark.parametrize(
     ("name", "table"),
     [
