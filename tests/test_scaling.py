@@ -11,7 +11,7 @@ from sortroom.functions.features import features_of
 from sortroom.jobs import all_jobs
 from sortroom.operators import scaling, tagger
 from sortroom.operators.placement import PARTITION, look_up_terms, side_by_side
-from sortroom.operators.pretraining import GeneralModel
+from sortroom.operators.pretraining import GeneralModel, pool_counts
 from sortroom.sources.workspace import Workspace
 from sortroom.streaming import mail
 from tests.support import assert_same_rows, grouped, rows, sql_rows, values
@@ -150,6 +150,14 @@ def test_a_use_cases_features_are_counted_in_few_partitions(spark):
     assert len(places) <= 500 + 8
 
 
+def test_a_general_model_broadcasts_nothing_by_feature(spark, plan_of):
+    own = spark.range(100).selectExpr("1L use_case_id", "id feature", "string(id % 2) tag", "1L n")
+    lexicon = own.selectExpr("feature", "feature % 3 word_class", "1 template")
+    general = GeneralModel(pool_counts(own, 1), lexicon)
+    steps = plan_of(general.lend(own.select("use_case_id", "feature"), own)).split("\n\n")
+    assert not any(") BroadcastHashJoin" in step and "feature#" in step for step in steps)
+
+
 @pytest.mark.parametrize(
     ("name", "table"),
     [
