@@ -107,7 +107,10 @@ class TaggerStore:
 
         ``released`` ones are being registered, and are served until the next release.
         """
-        self.table.save(tagger_rows(taggers), token, pinned=released)
+        # Spark hands a run of null arrays to Python in quadratic time, but not one of empty arrays.
+        blank = F.from_json(F.lit('{"labels": [], "new_labels": []}'), _PROFILE)
+        profile = F.coalesce(F.col("profile").cast(_PROFILE), blank)
+        self.table.save(tagger_rows(taggers).withColumn("profile", profile), token, pinned=released)
 
     def use_cases(self) -> DataFrame:
         """The use cases that have a tagger."""

@@ -12,6 +12,7 @@ from sortroom.jobs import all_jobs
 from sortroom.operators import scaling, tagger
 from sortroom.operators.placement import PARTITION, look_up_terms, side_by_side
 from sortroom.operators.pretraining import GeneralModel, pool_counts
+from sortroom.sources.models import TaggerStore
 from sortroom.sources.workspace import Workspace
 from sortroom.streaming import mail
 from tests.support import assert_same_rows, grouped, rows, sql_rows, values
@@ -158,6 +159,15 @@ def test_a_general_model_broadcasts_nothing_by_feature(spark, plan_of):
     assert not any(") BroadcastHashJoin" in step and "feature#" in step for step in steps)
 
 
+def test_taggers_are_saved_without_runs_of_null_arrays(spark, tmp_path):
+    spans = "array(struct('9' ent_text, 'Fee' label, 4 start_pos, 5 end_pos)) entities"
+    documents = spark.sql(f"SELECT 1L example_id, 1L use_case_id, 'Pay 9' sentence, {spans}")
+    store = TaggerStore(Workspace(spark, tmp_path), "Model1")
+    store.save(tagger.fit(documents))
+    assert store.table.load().where("profile.labels IS NULL").isEmpty()
+    assert values(store.load().profiles, "labels", "trained_on") == [(["Fee"], 1)]
+
+
 @pytest.mark.parametrize(
     ("name", "table"),
     [
