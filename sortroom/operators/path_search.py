@@ -13,6 +13,9 @@ import numpy as np
 _BARRED = 1 << 60
 # Beyond any gap, yet small enough to be added to the cost of a barred move.
 _RULED_OUT = 1 << 56
+# A long text is summed in legs of this many tokens, at a cost that is quadratic in the tags.
+_LEG = 64
+_MOST_TAGS_IN_LEGS = 48
 
 
 class _Grammar:
@@ -26,6 +29,11 @@ class _Grammar:
         self.is_free = np.array([tag[0] != "I" for tag in tags])
         may_follow = self.is_free | (self.inner[:, None] == np.arange(self.size))
         self.move_costs = np.where(may_follow, 0, _BARRED)
+        self._has_opening = self.opening > 0
+
+    def entering(self, shares: np.ndarray, total: np.ndarray | float) -> np.ndarray:
+        """Per tag, how much of the ``total`` weight is in the ``shares`` of tags it may follow."""
+        return np.where(self.is_free, total, shares + shares[..., self.opening] * self._has_opening)
 
 
 def best_paths(
@@ -60,11 +68,11 @@ def log_totals(scores: np.ndarray, lengths: np.ndarray, tags: Sequence[str]) ->
     grammar, peaks = _Grammar(tags), scores.max(axis=1)
     # Per token, the weight of the prefixes that end in each tag, if those before weigh 1 in all.
     weights, sums = np.exp(scores - peaks[:, None]), np.ones(len(scores))
-    shares, has_opening = np.zeros((len(lengths), grammar.size)), grammar.opening > 0
-    for tokens in _lockstep(lengths)[2]:
-        shares = shares[: len(tokens)]
-        may_enter = np.where(grammar.is_free, 1, shares + shares[:, grammar.opening] * has_opening)
-        shares = weights[tokens] * may_enter
+    legs, shares = _legs(weights, lengths, grammar)
+    longest_first, _, steps = _lockstep(legs)
+    shares = shares[longest_first]
+    for tokens in steps:
+        shares = weights[tokens] * grammar.entering(shares[: len(tokens)], 1)
         sums[tokens] = total = shares.sum(axis=1)
         shares /= total[:, None]
     return np.bincount(
@@ -72,6 +80,32 @@ def log_totals(scores: np.ndarray, lengths: np.ndarray, tags: Sequence[str]) ->
     )
 
 
+def _legs(
+    weights: np.ndarray, lengths: np.ndarray, grammar: _Grammar
+) -> tuple[np.ndarray, np.ndarray]:
+    """Cut long texts into legs: their lengths, and the share of each tag just before them.
+
+    A leg maps the shares before it linearly to those after it, and all these maps are found at
+    once. So a long text does not cost a step for each of its tokens.
+    """
+    is_long = (lengths > 4 * _LEG) & (grammar.size <= _MOST_TAGS_IN_LEGS)
+    counts = np.where(is_long, -(-lengths // _LEG), 1)
+    legs, finals = np.full(counts.sum(), _LEG), np.cumsum(counts) - 1
+    legs[finals] = lengths - (counts - 1) * _LEG
+    shares = np.tile(np.eye(1, grammar.size), (len(legs), 1))
+    if is_long.any():
+        continued = np.delete(np.arange(len(legs)), finals)
+        firsts = (np.cumsum(legs) - legs)[continued]
+        maps = np.eye(grammar.size)
+        for at in range(_LEG):
+            maps = weights[firsts + at, None] * grammar.entering(maps, maps.sum(-1, keepdims=True))
+            maps /= maps.sum(axis=(1, 2), keepdims=True)
+        for leg, through in zip(continued, maps):
+            after = shares[leg] @ through
+            shares[leg + 1] = after / after.sum()
+    return legs, shares
+
+
 def _lockstep(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The texts from the longest, their first tokens, and the tokens at each position.
 

@@ -60,6 +60,22 @@ def test_no_span_reaches_across_tokens_that_can_only_be_outside(width, max_gap):
     assert paths[:, gaps[0] <= max_gap].T.tolist() == [[0, 0, 0]]
 
 
+def test_long_texts_are_summed_in_few_steps_to_the_same_totals(monkeypatch):
+    tags, lengths = TAG_SETS[2], np.array([5, 0, 3_000, 320, 257, 0])
+    scores = np.random.default_rng(1).normal(0, 3, (lengths.sum(), len(tags)))
+    lockstep, longest = path_search._lockstep, []
+    monkeypatch.setattr(path_search, "_lockstep", lambda n: longest.append(n.max()) or lockstep(n))
+    may_follow = np.array([[b[0] != "I" or a[1:] == b[1:] for b in tags] for a in tags])
+    moves, expected = np.where(may_follow, 0, -np.inf), []
+    for text in np.split(scores, np.cumsum(lengths)[:-1]):
+        totals = np.array([0, -np.inf, -np.inf, -np.inf])
+        for token in text:
+            totals = token + np.logaddexp.reduce(totals[:, None] + moves)
+        expected.append(np.logaddexp.reduce(totals))
+    assert path_search.log_totals(scores, lengths, tags) == pytest.approx(expected, rel=1e-12)
+    assert max(longest) <= 256
+
+
 def parameter(feature, tag, n, kept):
     return {"feature": feature, "tag": tag, "n": n, "kept": kept, "alpha": 0.1, "correction": 0.0}
 
