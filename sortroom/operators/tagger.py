@@ -27,7 +27,7 @@ from sortroom.functions.arrays import bind, or_empty
 from sortroom.functions.spans import with_texts
 from sortroom.functions.tags import bio_tags
 from sortroom.functions.text import fixed_width, spaced_tokens, tokens
-from sortroom.operators import block_math, path_search
+from sortroom.operators import block_math, path_search, token_arrays
 from sortroom.operators.placement import by_use_case, side_by_side
 from sortroom.operators.pretraining import GeneralModel
 from sortroom.operators.scaling import join_summary, with_computed
@@ -35,6 +35,7 @@ from sortroom.operators.scaling import join_summary, with_computed
 # These modules are sent with the tasks, so that the executors need not have the package installed.
 cloudpickle.register_pickle_by_value(block_math)
 cloudpickle.register_pickle_by_value(path_search)
+cloudpickle.register_pickle_by_value(token_arrays)
 
 PARAMETER = ("use_case_id", "feature", "tag")
 DEFAULT_ALPHA = 0.1
@@ -42,6 +43,7 @@ DEFAULT_ALPHA = 0.1
 BEAM_WIDTH = 16
 BEAM_DENSITY = 0.0001
 
+_COUNTS_SCHEMA = "use_case_id bigint, feature bigint, tag string, n bigint"
 LOSSES_SCHEMA = "use_case_id bigint, tokens bigint, losses array<double>"
 TAGGINGS_TYPE = (
     "array<struct<score:double,entities:array<struct<start_pos:int,end_pos:int,label:string>>>>"
@@ -105,6 +107,18 @@ def _with_slots(texts: DataFrame) -> tuple[DataFrame, list[Column]]:
     return hashed, features.template_slots(F.col("words"), F.col("borders"))
 
 
+def _token_arrays(texts: DataFrame, **columns: Column) -> DataFrame:
+    """The texts in the form that ``token_arrays`` takes, and ``columns`` besides."""
+    hashed, slots = _with_slots(texts)
+    return hashed.select(
+        F.col("use_case_id").cast("long"),
+        F.struct(*slots).alias("slots"),
+        F.transform("tokens", F.length).alias("token_sizes"),
+        fixed_width(F.col("sentence")).alias("wide"),
+        *(column.alias(name) for name, column in columns.items()),
+    )
+
+
 def true_tags() -> Column:
     """The tags to learn for the tokens of an annotated document."""
     return bio_tags(F.col("entities"), F.col("sentence"))
@@ -130,7 +144,9 @@ def feature_uses(documents: DataFrame) -> DataFrame:
 
 def fit(documents: DataFrame, alpha: float = DEFAULT_ALPHA) -> Taggers:
     """Train a fresh tagger for every use case in one pass."""
-    counts = feature_uses(documents).groupBy(*PARAMETER).agg(F.count("*").alias("n"))
+    annotated = _token_arrays(by_use_case(documents), spans=F.col("entities"))
+    subtotals = annotated.mapInArrow(token_arrays.count_features, _COUNTS_SCHEMA)
+    counts = subtotals.groupBy(*PARAMETER).agg(F.sum("n").alias("n"))
     parameters = counts.withColumns({"alpha": F.lit(alpha), "correction": F.lit(0.0)})
     return Taggers(describe(documents), parameters)
 
