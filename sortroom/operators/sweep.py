@@ -44,7 +44,7 @@ def _grid_losses(documents: DataFrame, candidates: Taggers) -> DataFrame:
     losses = partial(block_math.grid_losses, alphas=ALPHAS)
     settings = len(ALPHAS) * len(DROPOUTS)
     sums = tagger.apply_to_blocks(
-        documents, candidates, losses, tagger.LOSSES_SCHEMA, settings, tags=tagger.true_tags()
+        documents, candidates, losses, tagger.LOSSES_SCHEMA, settings, spans=F.col("entities")
     )
     return tagger.mean_losses(sums).withColumnRenamed("setting", "grid_index")
 

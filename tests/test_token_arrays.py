@@ -3,13 +3,14 @@
 import random
 import sys
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sortroom.folders import materialize
-from sortroom.functions import text
+from sortroom.functions import tags, text
 from sortroom.operators import gold, tagger
-from tests.support import values
+from tests.support import assert_same_rows, rows, values
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +48,24 @@ def test_fitting_counts_every_use_of_a_feature(documents, chosen):
 def test_fitting_makes_no_row_per_token(documents, capsys):
     tagger.fit(documents).parameters.explain()
     assert "explode" not in capsys.readouterr().out
+
+
+def test_blocks_get_offsets_and_tags_from_a_single_search_for_tokens(documents, capsys):
+    sentence = F.col("sentence")
+    expected = documents.select(
+        "example_id",
+        F.transform(text.spaced_tokens(sentence), F.length).alias("spaced_sizes"),
+        tags.bio_tags(F.col("entities"), sentence).alias("tags"),
+    )
+    names = expected.columns
+    received = tagger.apply_to_blocks(
+        documents,
+        tagger.fit(documents).materialized(),
+        lambda block: pa.table(block.texts.select(names)),
+        "example_id long, spaced_sizes array<long>, tags array<string>",
+        example_id=F.col("example_id"),
+        spans=F.col("entities"),
+    )
+    received.explain()
+    assert capsys.readouterr().out.partition("Exchange")[0].count("regexp_extract_all") == 1
+    assert_same_rows(rows(received), rows(expected))
