@@ -73,7 +73,8 @@ def map_blocks(
             current, arrays, tagger = use_case, [], None
         if tagger is None:
             arrays.append(rows["parameters"].flatten())
-        texts = rows[len(rows) - rows["parameters"].null_count :]
+        packs = np.count_nonzero(pc.list_value_length(rows["parameters"]).fill_null(0))
+        texts = rows[packs:]
         if len(texts):
             tagger = tagger or _Tagger(arrays)
             # Each setting has its own weights. Only if they outgrow a block must blocks shrink.

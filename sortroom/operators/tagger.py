@@ -207,7 +207,8 @@ def apply_to_blocks(
         return map_blocks(map(completed, batches), work, settings)
 
     placed = side_by_side(texts, taggers.parameters, _lender(taggers))
-    rows = _token_arrays(placed, parameters=F.col("parameters"), **columns)
+    # Spark hands a run of null arrays to Python in quadratic time, but not one of empty arrays.
+    rows = _token_arrays(placed, parameters=or_empty("parameters"), **columns)
     return rows.mapInArrow(in_blocks, schema)
 
 

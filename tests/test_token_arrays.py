@@ -69,3 +69,12 @@ def test_blocks_get_offsets_and_tags_from_a_single_search_for_tokens(documents,
     received.explain()
     assert capsys.readouterr().out.partition("Exchange")[0].count("regexp_extract_all") == 1
     assert_same_rows(rows(received), rows(expected))
+
+
+def test_texts_reach_their_blocks_without_runs_of_null_arrays(documents):
+    def tally(block):
+        return pa.table({"n": [len(block.texts)], "nulls": [block.texts["parameters"].null_count]})
+
+    taggers = tagger.fit(documents.where("use_case_id > 3")).materialized()
+    tallies = tagger.apply_to_blocks(documents, taggers, tally, "n long, nulls long")
+    assert tallies.agg(F.sum("n"), F.sum("nulls")).first() == (603, 0)
