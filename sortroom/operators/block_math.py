@@ -28,6 +28,8 @@ _BLOCK_SCORES = 1 << 22
 _BLOCK_WEIGHTS = 1 << 23
 # The least logarithm of a best tagging's score. A very long text's would else round to zero.
 _LEAST_LOG_SCORE = -600.0
+# Adding odds that are lower by this logarithm leaves a sum in single precision as it is.
+_FAR_BEHIND = 18
 
 
 class _Tagger:
@@ -116,23 +118,13 @@ class Block:
         truth = known.fill_null(-1).to_numpy()
         return np.flatnonzero(truth >= 0), truth[truth >= 0]
 
-    def count_weights(self, n: np.ndarray, alpha: np.ndarray) -> np.ndarray:
-        """How far each count lifts its tag above the tag's overall share, smoothed by ``alpha``.
-
-        The last axis of ``n`` runs over the parameters.
-        """
-        sizes = np.ones((*n.shape[:-1], len(self.tags)))
-        sizes[..., self.columns[self._priors]] += n[..., self._priors]
-        rarity = sizes.sum(axis=-1, keepdims=True) / sizes
-        weights = TEMPER * np.log1p((n * rarity[..., self.columns]).astype(alpha.dtype) / alpha)
-        weights[..., self._priors] = np.log1p(n[..., self._priors])
-        return weights
-
     def scores(self) -> np.ndarray:
         """The summed weights of every token for every tag."""
         n, alpha, correction = (self.parameters[c].to_numpy() for c in ("n", "alpha", "correction"))
+        weights = _smoothed(_lifts(n, self.columns, self._priors, len(self.tags)), alpha)
+        weights[self._priors] = np.log1p(n[self._priors])
         table = np.zeros(self.shape)
-        np.add.at(table, (self.rows, self.columns), self.count_weights(n, alpha) + correction)
+        np.add.at(table, (self.rows, self.columns), weights + correction)
         return _sum_rows(table, self.token_rows)
 
     def labelled(self, columns: dict) -> pa.Table:
@@ -141,6 +133,22 @@ class Block:
         return pa.table({"use_case_id": pa.repeat(self.texts["use_case_id"][0], size), **columns})
 
 
+def _lifts(n: np.ndarray, tags: np.ndarray, priors: np.ndarray, tag_count: int) -> np.ndarray:
+    """Each count divided by its tag's overall share.
+
+    The first axis of ``n`` runs over parameters with the given ``tags``. Those at the places
+    ``priors`` hold the tags' sizes.
+    """
+    sizes = np.ones((tag_count, *n.shape[1:]))
+    sizes[tags[priors]] += n[priors]
+    return n * (sizes.sum(axis=0) / sizes)[tags]
+
+
+def _smoothed(lifts: np.ndarray, alpha: np.ndarray) -> np.ndarray:
+    """The weights that some lifts earn."""
+    return TEMPER * np.log1p(lifts / alpha)
+
+
 def _sum_rows(table: np.ndarray, token_rows: np.ndarray) -> np.ndarray:
     """Add up the rows of ``table`` that the last axis of ``token_rows`` lists."""
     total = table.take(token_rows[..., 0], axis=0)
@@ -164,30 +172,74 @@ def _losses(by_tag: np.ndarray, truth: np.ndarray) -> np.ndarray:
     return _rounded(losses).astype(np.float64)
 
 
+def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of some integers, and each row's place among them. Nothing is sorted."""
+    rows = np.ascontiguousarray(rows)
+    packed = pa.Array.from_buffers(pa.binary(rows[0].nbytes), len(rows), [None, pa.py_buffer(rows)])
+    places = packed.dictionary_encode().indices.to_numpy()
+    samples = np.zeros(places.max() + 1, np.intp)
+    samples[places] = np.arange(len(rows))
+    return rows[samples], places
+
+
+def _grid_weights(block: Block, alphas: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows with a weight for each setting, and per tag and feature the row that applies.
+
+    A row has all alphas for each count in turn. Most parameters are rare, so many agree in tag and
+    counts and can share a row. The last row is of zeros, for a feature never seen with a tag.
+    """
+    kept = pc.list_flatten(block.parameters["kept"]).to_numpy().reshape(len(block.parameters), -1)
+    is_prior = block.parameters["feature"].to_numpy() == PRIOR_FEATURE
+    kinds, kind_of = _distinct(np.column_stack([block.columns, is_prior, kept]))
+    tags, priors, n = kinds[:, 0], np.flatnonzero(kinds[:, 1]), kinds[:, 2:]
+    lifts = np.float32(_lifts(n, tags, priors, len(block.tags)))
+    lifts = pa.array(lifts.ravel()).dictionary_encode()
+    by_alpha = _smoothed(lifts.dictionary.to_numpy()[:, None], np.float32(alphas))
+    weights = np.zeros((len(kinds) + 1, n.shape[1], len(alphas)), np.float32)
+    by_alpha.take(lifts.indices.to_numpy().reshape(n.shape), axis=0, out=weights[:-1], mode="clip")
+    weights[priors] = np.log1p(n[priors])[..., None]
+    row_of = np.full(block.shape[::-1], len(kinds), np.int32)
+    row_of[block.columns, block.rows] = kind_of
+    return weights.reshape(len(weights), -1), row_of
+
+
+def _case_losses(scores: np.ndarray, score_rows: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """As ``_losses``, where ``score_rows`` names the row of ``scores`` for each tag and token.
+
+    A tag that is far behind O at every setting adds less to a token's odds than their precision
+    holds. Passing it over gives the same bits.
+    """
+    outside = scores.take(score_rows[0], axis=0)
+    top, floor, rivals = outside.copy(), outside - _FAR_BEHIND, []
+    for rows in score_rows[1:]:
+        own = scores.take(rows, axis=0)
+        near = np.flatnonzero((own > floor).any(axis=1))
+        rivals.append((near, own := own[near]))
+        top[near] = np.maximum(top[near], own)
+    odds = np.exp(outside - top)
+    for near, own in rivals:
+        odds[near] += np.exp(own - top[near])
+    losses = top + np.log(odds) - scores[score_rows[truth, np.arange(len(truth))]]
+    return _rounded(losses).astype(np.float64)
+
+
 def grid_losses(block: Block, alphas: Sequence[float]) -> pa.Table:
     """The summed loss for each alpha and each of the alternative counts in ``kept``."""
     learnable, truth = block.true_tags()
     if not len(truth):
         return block.labelled({"tokens": [0], "losses": [np.zeros(0)]})
-    count = len(block.parameters)
-    kept = pc.list_flatten(block.parameters["kept"]).to_numpy().reshape(count, -1).T.copy()
-    by_setting = block.count_weights(kept, np.float32(alphas)[:, None, None]).reshape(-1, count)
-    # One row of weights per parameter, and a row of zeros for a feature never seen with a tag.
-    weights = np.zeros((count + 1, len(by_setting)), np.float32)
-    weights[:count] = by_setting.T
-    row_of = np.full(block.shape[::-1], count)
-    row_of[block.columns, block.rows] = np.arange(count)
-
+    weights, row_of = _grid_weights(block, alphas)
     # Tokens that agree in features and tag, as those of repeated sentences do, are scored once.
-    cases = np.column_stack([block.token_rows[learnable], truth])
-    as_bytes = cases.view(f"V{cases[0].nbytes}")
-    _, firsts, repeats = np.unique(as_bytes, return_index=True, return_counts=True)
-    cases, losses = cases[firsts], np.zeros(len(by_setting))
-    step = 1 + _CACHED_SCORES // (len(block.tags) * len(losses))
+    cases, case_of = _distinct(np.column_stack([block.token_rows[learnable], truth]))
+    repeats, losses = np.bincount(case_of), np.zeros(weights.shape[1])
+    step = 1 + min(_CACHED_SCORES, _BLOCK_SCORES // len(block.tags)) // len(losses)
     for chunk in (slice(first, first + step) for first in range(0, len(cases), step)):
-        by_tag = _sum_rows(weights, row_of[:, cases[chunk, :-1]])
-        losses += repeats[chunk] @ _losses(by_tag, cases[chunk, -1])
-    return block.labelled({"tokens": [len(truth)], "losses": [losses]})
+        # A tag has seen few of the features, so for it many tokens add up the same rows.
+        terms, sum_of = _distinct(row_of[:, cases[chunk, :-1]].reshape(-1, cases.shape[1] - 1))
+        scores, score_rows = _sum_rows(weights, terms), sum_of.reshape(len(block.tags), -1)
+        losses += repeats[chunk] @ _case_losses(scores, score_rows, cases[chunk, -1])
+    by_alpha = losses.reshape(-1, len(alphas)).T.ravel()
+    return block.labelled({"tokens": [len(truth)], "losses": [by_alpha]})
 
 
 def _expectations(block: Block, by_tag: np.ndarray, token_rows: np.ndarray) -> pa.Table:

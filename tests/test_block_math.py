@@ -161,3 +161,24 @@ def test_each_text_meets_its_own_tagger_however_rows_are_cut(monkeypatch, batch_
     rows += [tagger_row(4, SIZES), text_row(4), tagger_row(5, DAY_FEATURE + SIZES), text_row(5)]
     decoded = run(partial(block_math.decode, width=1, density=1.0), rows, batch_size)
     assert [row["hypotheses"][0]["entities"] for row in decoded] == [[DAY], [DAY], [], [], [DAY]]
+
+
+def test_parameters_with_equal_counts_share_their_grid_weights():
+    words = [8 * word for word in range(1, 501)]
+    parameters = SIZES + [parameter(slot + 1, "O", 1, [1, 0]) for slot in words]
+    text = text_row(1) | {"slots": {"prior": [0] * 500, "word": words}, "token_sizes": [1] * 500}
+
+    def weight_rows(block):
+        return pa.table({"rows": [len(block_math._grid_weights(block, [0.1, 0.2])[0])]})
+
+    assert run(weight_rows, [tagger_row(1, parameters), text]) == [{"rows": 4}]
+
+
+@pytest.mark.parametrize("tag_count", [1, 2, 12])
+def test_passing_over_hopeless_tags_changes_no_bit_of_a_loss(tag_count):
+    draw = np.random.default_rng(tag_count)
+    scores = np.float32(draw.uniform(0, 50, (300, 1)) + draw.normal(0, 1, (300, 20)))
+    score_rows = draw.integers(0, 300, (tag_count, 5_000))
+    truth = draw.integers(0, tag_count, 5_000)
+    found = block_math._case_losses(scores, score_rows, truth)
+    assert (found == block_math._losses(scores[score_rows], truth)).all()
