@@ -23,10 +23,10 @@ from pyspark.sql.types import DataType, StructType
 
 from sortroom.folders import materialize
 from sortroom.functions import features
-from sortroom.functions.arrays import bind, or_empty
+from sortroom.functions.arrays import or_empty
 from sortroom.functions.spans import with_texts
 from sortroom.functions.tags import bio_tags
-from sortroom.functions.text import fixed_width, spaced_tokens, tokens
+from sortroom.functions.text import Slicer, fixed_width, slicing, tokens
 from sortroom.operators import block_math, path_search, token_arrays
 from sortroom.operators.placement import by_use_case, side_by_side
 from sortroom.operators.pretraining import GeneralModel
@@ -224,12 +224,12 @@ def mean_losses(block_losses: DataFrame) -> DataFrame:
 def _spelled_out(hypotheses: Column, text: Column) -> Column:
     """The hypotheses with each span's text filled in."""
 
-    def cut_from(wide: Column) -> Column:
+    def filled_in(cut: Slicer) -> Column:
         return F.transform(
-            hypotheses, lambda h: h.withField("entities", with_texts(h.entities, wide))
+            hypotheses, lambda h: h.withField("entities", with_texts(h.entities, cut))
         )
 
-    return bind(fixed_width(text), cut_from)
+    return slicing(text, filled_in)
 
 
 def _decoded(texts: DataFrame, taggers: Taggers, **search) -> DataFrame:

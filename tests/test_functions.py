@@ -151,3 +151,14 @@ def test_calendar_functions_ignore_the_session_zone(large_scale_spark):
     quarters = apply(large_scale_spark, times.utc_quarter, moments, "timestamp")
     assert texts == ["2024-03-31 23:59:59", "1969-12-31 23:59:59"]
     assert [str(day) for day in quarters] == ["2024-01-01", "1969-10-01"]
+
+
+def test_short_and_long_texts_are_sliced_alike(spark):
+    """The texts are made up for the test."""
+    given = [("\ufeffa😀é\r\n" + "x" * size,) for size in (1, 1_011, 1_012, 1_013, 5_000)]
+    bounds = [(0, 1), (0, 7), (2, 3), (3, 6), (4, 4)]
+    slices = text.slicing(
+        F.col("sentence"), lambda cut: F.array(*(cut(F.lit(a), F.lit(b)) for a, b in bounds))
+    )
+    found = spark.createDataFrame(given, "sentence string").select(slices).collect()
+    assert [row[0] for row in found] == [[whole[a:b] for a, b in bounds] for (whole,) in given]
