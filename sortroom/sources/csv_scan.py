@@ -14,6 +14,7 @@ from sortroom.folders import Folder, materialize
 from sortroom.functions.arrays import list_by
 from sortroom.functions.csv_records import ends_in_quotes, record_fields
 from sortroom.operators.scaling import join_summary
+from sortroom.sources.versions import few_listing_tasks
 
 
 def scan_records(spark: SparkSession, path: str) -> DataFrame:
@@ -53,7 +54,10 @@ def _chained(steps: DataFrame, group: list[str], order: str) -> DataFrame:
 def _lines_both_ways(spark: SparkSession, path: str) -> DataFrame:
     """Each line with the state after it and the records that ended before it in its split."""
     pattern = None if Folder(spark, path).is_file() else "*.{csv,CSV,txt}*"
-    lines = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+    with few_listing_tasks(spark):
+        lines = spark.read.text(
+            path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True
+        )
     lines = lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),

@@ -201,3 +201,20 @@ def test_command_line_trains_from_the_database_and_registers_there(spark, databa
     main(["sweep_entity_taggers", str(settings), *options])
     registered = database.read(spark, "model_registry").where("use_case_id = 10")
     assert values(registered, "model_path") == [("/usecases/10/Model2",)]
+
+
+def test_many_folders_are_not_listed_by_a_task_each(spark, tmp_path):
+    context = spark.sparkContext
+    count = 40 + 4 * context.defaultParallelism
+    for number in range(count):
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / f"{number}/part.csv").write_text("sentence,use_case_id\nPay 9,1\n")
+    context.setLocalProperty("spark.jobGroup.id", "many folders")
+    try:
+        assert scan_records(spark, str(tmp_path)).count() == count
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("many folders"))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) < count
