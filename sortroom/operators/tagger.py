@@ -25,7 +25,6 @@ from sortroom.folders import materialize
 from sortroom.functions import features
 from sortroom.functions.arrays import or_empty
 from sortroom.functions.spans import with_texts
-from sortroom.functions.tags import bio_tags
 from sortroom.functions.text import Slicer, fixed_width, slicing, tokens
 from sortroom.operators import block_math, path_search, token_arrays
 from sortroom.operators.placement import by_use_case, side_by_side
@@ -99,18 +98,12 @@ def describe(documents: DataFrame) -> DataFrame:
     )
 
 
-def _with_slots(texts: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """The texts, and over them each template's array of the tokens' slots."""
-    split = texts.withColumn("tokens", tokens(F.col("sentence")))
-    words, borders = features.word_slots(F.col("tokens")), features.border_slots(F.col("tokens"))
-    hashed = with_computed(split, words=words, borders=borders)
-    return hashed, features.template_slots(F.col("words"), F.col("borders"))
-
-
 def _token_arrays(texts: DataFrame, **columns: Column) -> DataFrame:
     """The texts in the form that ``token_arrays`` takes, and ``columns`` besides."""
-    hashed, slots = _with_slots(texts)
-    return hashed.select(
+    split = texts.withColumn("tokens", tokens(F.col("sentence")))
+    words, borders = features.word_slots(F.col("tokens")), features.border_slots(F.col("tokens"))
+    slots = features.template_slots(F.col("words"), F.col("borders"))
+    return with_computed(split, words=words, borders=borders).select(
         F.col("use_case_id").cast("long"),
         F.struct(*slots).alias("slots"),
         F.transform("tokens", F.length).alias("token_sizes"),
@@ -124,17 +117,15 @@ def feature_uses(documents: DataFrame) -> DataFrame:
 
     A use case's rows arise together, so most of their counting is done before they are shuffled.
     """
-    ids = ["use_case_id", "example_id"]
-    hashed, slots = _with_slots(by_use_case(documents))
-    zipped = F.arrays_zip("tags", *(array.alias(f"slot_{i}") for i, array in enumerate(slots)))
-    numbers = (F.col(f"token.slot_{i}") + i for i in range(len(slots)))
-    return (
-        with_computed(hashed, tags=bio_tags(F.col("entities"), F.col("sentence")))
-        .select(*ids, F.posexplode(zipped).alias("token_pos", "token"))
-        .withColumn("tag", F.col("token.tags"))
-        .where(F.col("tag").isNotNull())
-        .select(*ids, "token_pos", "tag", F.explode(F.array(*numbers)).alias("feature"))
-    )
+    columns = {"example_id": F.col("example_id"), "spans": F.col("entities")}
+    annotated = _token_arrays(by_use_case(documents), **columns)
+    names = [f"feature_{template}" for template in range(features.TEMPLATES)]
+    schema = annotated.select("use_case_id", "example_id").schema.toNullable()
+    kept = schema.add("token_pos", "integer").add("tag", "string").fieldNames()
+    for name in names:
+        schema.add(name, "long")
+    learnable = annotated.mapInArrow(token_arrays.learnable_tokens, schema)
+    return learnable.select(*kept, F.explode(F.array(*names)).alias("feature"))
 
 
 def fit(documents: DataFrame, alpha: float = DEFAULT_ALPHA) -> Taggers:

@@ -56,6 +56,20 @@ class _Tokens:
         return pa.DictionaryArray.from_arrays(known, [OUTSIDE, *names])
 
 
+def learnable_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per token that has a ``tag`` to learn, with a column for each of its features."""
+    for batch in batches:
+        tokens = _Tokens(batch)
+        counts, tags = tokens.counts, tokens.tags(batch["spans"]).dictionary_decode()
+        text_of = np.arange(len(batch)).repeat(counts)
+        columns = {name: batch[name].take(text_of) for name in ("use_case_id", "example_id")}
+        positions = np.arange(len(tags)) - (np.cumsum(counts) - counts)[text_of]
+        columns |= {"token_pos": positions.astype(np.int32), "tag": tags}
+        for template, slots in enumerate(batch["slots"].flatten()):
+            columns[f"feature_{template}"] = slots.flatten().to_numpy() + template
+        yield pa.record_batch(columns).filter(tags.is_valid())
+
+
 def count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch, the number ``n`` of tokens of each use case that have a feature and a tag."""
     for batch in batches:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sortroom.folders import materialize
-from sortroom.functions import tags, text
+from sortroom.functions import features, tags, text
 from sortroom.operators import gold, tagger
 from tests.support import assert_same_rows, rows, values
 
@@ -78,3 +78,22 @@ def test_texts_reach_their_blocks_without_runs_of_null_arrays(documents):
     taggers = tagger.fit(documents.where("use_case_id > 3")).materialized()
     tallies = tagger.apply_to_blocks(documents, taggers, tally, "n long, nulls long")
     assert tallies.agg(F.sum("n"), F.sum("nulls")).first() == (603, 0)
+
+
+def test_feature_uses_come_from_a_single_search_for_tokens(documents, capsys):
+    described = documents.select(
+        "example_id",
+        tags.bio_tags(F.col("entities"), F.col("sentence")).alias("tags"),
+        features.features_of(F.col("sentence")).alias("features"),
+    )
+    expected = sorted(
+        (row["example_id"], position, tag, feature)
+        for row in rows(described)
+        for position, tag in enumerate(row["tags"])
+        for feature in row["features"][position :: len(row["tags"])]
+        if tag is not None
+    )
+    uses = tagger.feature_uses(documents)
+    uses.explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
+    assert values(uses, "example_id", "token_pos", "tag", "feature") == expected
