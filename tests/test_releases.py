@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from sortroom.operators import reports
 from sortroom.plans import evaluation, inbox, releases, taggers
 from sortroom.sources.models import TaggerStore
 from sortroom.sources.registry_store import RegistryStore
@@ -194,3 +195,31 @@ def test_only_stale_taggers_are_retrained_and_only_once(spark, awkward_data, tmp
             )
     again = releases.retrain_stale_models(spark, awkward_data, output_dir=tmp_path)
     assert_same_rows(rows(again), list(found.values()))
+
+
+def test_hypotheses_below_the_threshold_are_not_evaluated_and_are_shuffled_once(
+    large_scale_spark, awkward_data, tmp_path, monkeypatch, capsys
+):
+    writer, evaluated = type(large_scale_spark.range(0).write), []
+    write, view = writer.parquet, reports.basic_view
+
+    def explaining_write(self, path, **options):
+        if "/predicted_docs/" in path:
+            self._df.explain("formatted")
+        write(self, path, **options)
+
+    def noting_view(documents, predictions, models):
+        evaluated.extend(rows(predictions))
+        return view(documents, predictions, models)
+
+    monkeypatch.setattr(writer, "parquet", explaining_write)
+    monkeypatch.setattr(reports, "basic_view", noting_view)
+    releases.train_evaluate_register(large_scale_spark, awkward_data, output_dir=tmp_path)
+    shuffles = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange" in step]
+    assert sum("hypotheses#" in step for step in shuffles) == 1
+    stored = rows(Workspace(large_scale_spark, tmp_path).table("predicted_docs").read())
+    assert any(beam["score"] < 0.3 for row in stored for beam in row["beams"][1:])
+    assert {row["example_id"]: row["beams"] for row in evaluated} == {
+        row["example_id"]: row["beams"][:1] + [b for b in row["beams"][1:] if b["score"] >= 0.3]
+        for row in stored
+    }

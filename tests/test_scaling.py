@@ -10,7 +10,7 @@ from sortroom.folders import materialize
 from sortroom.functions.features import features_of
 from sortroom.jobs import all_jobs
 from sortroom.operators import scaling, tagger
-from sortroom.operators.placement import PARTITION, look_up_terms, side_by_side
+from sortroom.operators.placement import PARTITION, by_use_case, look_up_terms, side_by_side
 from sortroom.operators.pretraining import GeneralModel, pool_counts
 from sortroom.sources.models import TaggerStore
 from sortroom.sources.workspace import Workspace
@@ -112,6 +112,31 @@ def test_texts_are_placed_evenly_and_each_behind_its_whole_tagger(spark):
     assert len(received) <= owners.count() + 8
 
 
+def test_more_use_cases_than_fit_a_broadcast_cost_no_further_shuffle(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    owners = session.range(4_000).select(F.xxhash64("id").alias("use_case_id"), "id")
+    texts = owners.where("id > 1").select(
+        F.col("id").alias("example_id"),
+        "use_case_id",
+        F.repeat(F.lit("a "), F.when(F.col("id") == 2, 20_000).otherwise(1)).alias("sentence"),
+    )
+    size = F.when(F.col("id") == 0, 5_000).when(F.col("id") == 3, 1_000).otherwise(2)
+    feature = F.explode(F.sequence(F.lit(0).cast("long"), size - 1)).alias("feature")
+    texts, parameters = materialize(texts), materialize(owners.select("use_case_id", feature))
+    placed = side_by_side(texts, parameters)
+    assert "_salt" not in plan_of(placed) + plan_of(by_use_case(texts))
+    received, ahead = Counter(), []
+    for row in rows(placed):
+        place = row[PARTITION], row["use_case_id"]
+        received[place] += len(row["parameters"] or [])
+        if row["sentence"]:
+            ahead.append((row["example_id"], received[place]))
+    # Of the large tagger, its text uses the prior and the three features for "no word before".
+    assert sorted(ahead) == [(number, 4 if number == 3 else 2) for number in range(2, 4_000)]
+    assert max(received.values()) == 4
+
+
 def test_a_partition_gets_only_the_parameters_that_it_can_use(large_scale_spark):
     texts = large_scale_spark.sql("SELECT 1L example_id, 1L use_case_id, 'Pay 9' sentence")
     used = texts.select("use_case_id", F.explode(features_of(F.col("sentence"))).alias("feature"))
