@@ -133,3 +133,16 @@ def test_new_and_late_examples_count_once(spark, awkward_data, tmp_path, first,
     first(spark, earlier, output_dir=tmp_path)
     merged = second(spark, awkward_data, output_dir=tmp_path)
     assert_same_rows(rows(merged), sql_rows(awkward_data, second.__name__))
+
+
+def test_small_owners_keep_one_file_when_the_table_outgrows_its_partitions(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    given = session.range(0, 40_000, 1, 8).selectExpr("least(id % 100, 50) key", "xxhash64(id) n")
+    table = PartedTable(Workspace(session, tmp_path).root, "sums", "{}", "key", "key long, n long")
+    table.save(given)
+    *small, (_, large) = values(table.manifest().groupBy("owner").count(), "owner", "count")
+    assert small == [(owner, 1) for owner in range(50)] and large > 1
+    assert values(table.load(), "key", "n") == values(given, "key", "n")
