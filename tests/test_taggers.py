@@ -115,6 +115,19 @@ def test_held_out_taggings_and_their_alternatives(case):
         assert found_by_any > sum(row["hits"] for row in best.values())
 
 
+def test_held_out_words_of_one_span_are_not_joined_across_plain_words(spark, tmp_path):
+    # Made-up examples. The ids 3 and 8 are held out, and 3 has the two words of a fee far apart.
+    fee = "pay 20 EUR", "[(4, 10, 'Fee')]"
+    examples = {0: fee, 1: fee, 2: ("pay 20 bills in time", "[]")}
+    examples |= {3: ("20 bills in time EUR", "[]"), 8: fee}
+    data = write_tables(tmp_path, training_examples=[(i, *e, 1) for i, e in examples.items()])
+    found = taggers.tagger_holdout_spans(spark, data)
+    assert values(found, "example_id", "gold_spans", "entities", "hits") == [
+        (3, 0, [], 0),
+        (8, 1, [{"ent_text": "20 EUR", "label": "Fee", "start_pos": 4, "end_pos": 10}], 1),
+    ]
+
+
 def test_results_do_not_depend_on_partitioning(spark, large_scale_spark, sample_data):
     columns = "example_id", "beam_rank", "score", "entities"
     first, second = (taggers.kbest_hypotheses(s, sample_data) for s in (spark, large_scale_spark))
